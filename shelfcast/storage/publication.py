@@ -1,0 +1,34 @@
+"""CSV folders for readers outside Spark."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings
+from shelfcast.sources.files import EXACT_CSV, scan_csv
+
+
+class CsvPublication:
+    """A new folder below `parent` that holds UTF-8 CSV with a header, in one subfolder per store.
+
+    The folder is always a fresh one, so an overwrite can only discard what this object wrote before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self.path = f"{parent}/{uuid4().hex}"
+
+    def write(self, rows: DataFrame) -> None:
+        """Overwrite the subfolders of the stores in `rows` and leave all others."""
+        writer = rows.select(self.schema.names).hint("rebalance", "store_id").write.partitionBy("store_id")
+        with default_settings(rows.sparkSession, STORE_FOLDER_SETTINGS):
+            writer.save(self.path, "csv", mode="overwrite", partitionOverwriteMode="dynamic", **EXACT_CSV)
+
+    def read(self) -> DataFrame:
+        """All stores' rows, with `store_id` taken from the folder names."""
+        with default_settings(self.spark, STORE_FOLDER_SETTINGS):
+            return scan_csv(self.spark, self.path, self.schema)
