@@ -5,7 +5,7 @@ following fortnights have since been seen. One ridge regression over all stores
 store's model is that one rescaled to the store's own errors. A model is a row of an ordinary table.
 
 `history` has any number of rows per series and `sale_date`, with `qty` and a flag `usable` that is false where
-the day's sales say nothing about demand. A day without a row sold nothing.
+the day's sales say nothing about demand. After a series' first row, a day without one sold nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ledger import SALE_DAY
@@ -25,52 +25,90 @@ from shelfcast.storage.scratch import checkpoint
 
 HORIZON_DAYS = 14
 TRAINING_ORIGINS = 3
-# A series is forecast if it has a row within this many days up to the origin.
+# A series is forecast if it has a row within the first span up to the origin; its levels use the second.
 ACTIVE_DAYS = 28
-LEVEL_DAYS = (7, 28, 56)
-RIDGE_PENALTY = 0.002
-# The weight of the chain's evidence against a store's own when rescaling; about 100 days of one sale a day.
-CHAIN_PRIOR = 50.0
+LEVEL_DAYS = 112
 
+# Both are in units of squared error: against the size of the weights, and against rescaling a store.
+RIDGE_PENALTY = 2.5
+CHAIN_PRIOR = 200.0
+
+# Each day's departure from the series' `base` level is a weighted sum of these. A factor on demand moves
+# ln(1 + units) by `response` times its logarithm, which is why effects are scaled by it.
 FEATURES = {
-    "last_week": "level_7",
-    "last_month": "level_28",
-    "regular": "regular_level",
-    "promo": "on_promo",
-    "promo_regular": "on_promo * regular_level",
-    "promo_own_lift": "on_promo * (promo_level - regular_level)",
-    "discount": "discount",
-    "discount_regular": "discount * regular_level",
-    "holiday": "IF(holiday, level_28, 0)",
-    "eve": "IF(before_holiday, level_28, 0)",
-    **{f"weekday_{day}": f"IF(weekday(forecast_date) = {day}, level_28, 0)" for day in range(1, 7)},
+    "base": "base",
+    "week_trend": "week_level - base",
+    "month_trend": "month_level - base",
+    "promo": "IF(discount IS NULL, 0, response)",
+    "own_promo_lift": "IF(discount IS NULL, 0, promo_lift)",
+    "discount": "coalesce(discount, 0) * response",
+    "holiday": "IF(holiday, response, 0)",
+    "eve": "IF(before_holiday, response, 0)",
+    **{f"weekday_{day}": f"IF(weekday(forecast_date) = {day}, response, 0)" for day in range(7)},
 }
 
 
 def history_start(origin: date) -> date:
     """The first day that training and forecasting from `origin` look at."""
-    return origin - timedelta(days=TRAINING_ORIGINS * HORIZON_DAYS + max(LEVEL_DAYS) - 1)
+    return origin - timedelta(days=TRAINING_ORIGINS * HORIZON_DAYS + LEVEL_DAYS - 1)
 
 
-def train_models(history: DataFrame, promos: DataFrame, stores: DataFrame, origin: date) -> DataFrame:
-    """One model per row of `stores`, from the sales up to `origin`.
+def series_outlooks(history: DataFrame, promos: DataFrame, origin: date, for_training: bool) -> DataFrame:
+    """Each active series' levels at `origin`, and at the training origins if wanted, with its days ahead.
 
-    The regression explains how a day departs from the last month's level, so where there is little or nothing
-    to learn from, the model falls back on that level.
+    Later sales are cut off here. The result is computed now, since training and scoring both read it.
     """
-    origins = [origin - timedelta(days=HORIZON_DAYS * back) for back in range(1, TRAINING_ORIGINS + 1)]
-    examples = checkpoint(
-        _forecast_days(history, promos, stores, origins)
-        .where("target IS NOT NULL")
-        .selectExpr("store_id", "target", *(f"double({value}) AS {name}" for name, value in FEATURES.items()))
+    replayed = TRAINING_ORIGINS if for_training else 0
+    origins = [origin - timedelta(days=HORIZON_DAYS * back) for back in range(replayed + 1)]
+    days = _days_by_origin(history.where(F.col("sale_date") <= origin), promos, origins)
+
+    def regular(name: str, length: int) -> list[str]:
+        within = f"age BETWEEN 0 AND {length - 1}"
+        irregular = f"count_if({within} AND (level IS NULL OR discount IS NOT NULL))"
+        return [
+            f"coalesce(sum(level) FILTER (WHERE {within} AND discount IS NULL), 0) AS {name}_sum",
+            f"least(max(age) + 1, {length}) - {irregular} AS {name}_days",
+        ]
+
+    sums = [
+        *regular("week", 7),
+        *regular("month", 28),
+        *regular("long", LEVEL_DAYS),
+        "coalesce(sum(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL), 0) AS promo_sum",
+        "count(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL) AS promo_days",
+        f"bool_or(has_row AND age BETWEEN 0 AND {ACTIVE_DAYS - 1}) AS is_active",
+        "map_from_entries(collect_list(CASE WHEN age < 0 THEN struct(-age, struct(level, discount)) END)) AS ahead",
+    ]
+    # Each level counts a broader one as a few more days, which steadies it where it has few of its own.
+    return checkpoint(
+        days.groupBy(*SERIES, "origin")
+        .agg(*map(F.expr, sums))
+        .where("is_active")
+        .selectExpr("*", "(long_sum + promo_sum) / greatest(long_days + promo_days, 1) AS overall")
+        .selectExpr("*", "(long_sum + overall) / (long_days + 1) AS long_level")
+        .selectExpr(
+            *SERIES,
+            "origin",
+            "ahead",
+            "(week_sum + 3 * long_level) / (week_days + 3) AS week_level",
+            "(month_sum + 3 * long_level) / (month_days + 3) AS month_level",
+            "(promo_sum - promo_days * long_level) / (promo_days + 3) AS promo_lift",
+            "long_level",
+        )
+        .withColumn("base", F.expr("(month_level + long_level) / 2"))
+        .withColumn("response", F.expr("1 - exp(-base)"))
     )
-    weights = dict.fromkeys(("intercept", *FEATURES), 0.0)
-    if not examples.isEmpty():
-        features = array_to_vector(F.array(*FEATURES)).alias("features")
-        regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-        fit = regression.fit(examples.select(features, F.expr("target - last_month AS label")))
-        weights = dict(zip(weights, (fit.intercept, *fit.coefficients.toArray().tolist())))
-    weights["last_month"] += 1
+
+
+def train_models(outlooks: DataFrame, stores: DataFrame, origin: date) -> DataFrame:
+    """One model per row of `stores`, from the outlooks before `origin`.
+
+    With little or nothing to learn from, a model predicts the base level.
+    """
+    days = _days_ahead(outlooks.where(F.col("origin") < origin), stores)
+    examples = checkpoint(days.where("target IS NOT NULL").select("store_id", "target", *FEATURES))
+    weights = dict(zip(("intercept", *FEATURES), _fit_departures(examples)))
+    weights["base"] += 1
 
     fitted = " + ".join([f"{weights['intercept']}D", *(f"{weights[name]}D * {name}" for name in FEATURES)])
     scales = (
@@ -84,20 +122,32 @@ def train_models(history: DataFrame, promos: DataFrame, stores: DataFrame, origi
     )
 
 
-def forecast(models: DataFrame, history: DataFrame, promos: DataFrame, stores: DataFrame, origin: date) -> DataFrame:
+def forecast(models: DataFrame, outlooks: DataFrame, stores: DataFrame, origin: date) -> DataFrame:
     """Predicted units for each active series and each day of the fortnight after `origin`."""
-    known = history.where(F.col("sale_date") <= origin)
-    level = " + ".join(["weights.intercept", *(f"weights.{name} * ({value})" for name, value in FEATURES.items())])
-    days = join_per_store(_forecast_days(known, promos, stores, [origin]), models)
+    level = " + ".join(["weights.intercept", *(f"weights.{name} * {name}" for name in FEATURES)])
+    days = join_per_store(_days_ahead(outlooks.where(F.col("origin") == origin), stores), models)
+    # The upper bound only keeps the exponential finite.
     return days.selectExpr(*SERIES, "forecast_date", f"expm1(least(greatest({level}, 0), 700)) AS prediction")
 
 
-def _forecast_days(history: DataFrame, promos: DataFrame, stores: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """A row per origin, series active at it and day ahead: what `FEATURES` need, and the day's `target`."""
-    longest = max(LEVEL_DAYS)
-    span = (min(origins) - timedelta(days=longest - 1), max(origins) + timedelta(days=HORIZON_DAYS))
+def _fit_departures(examples: DataFrame) -> list[float]:
+    """The intercept and the weights of `FEATURES` that best explain how targets depart from the base level."""
+    labelled = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("target - base AS label"))
+    count, spread = labelled.agg(F.count("*"), F.stddev_pop("label")).first()
+    if not spread:
+        return [0.0] * (1 + len(FEATURES))
+    # MLlib penalises the mean error of a standardised label. Undoing both lets the penalty fade as data grows.
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY * spread / count, standardization=False)
+    fit = regression.fit(labelled)
+    return [fit.intercept, *fit.coefficients.toArray().tolist()]
+
+
+def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[date]) -> DataFrame:
+    """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it."""
+    span = (min(origins) - timedelta(days=LEVEL_DAYS - 1), max(origins) + timedelta(days=HORIZON_DAYS))
     offers = promos.selectExpr(*SERIES, "promo_date AS sale_date", "least(coalesce(discount, 0), 1) AS discount")
-    days = (
+    first_row_age = F.expr("max(CASE WHEN has_row THEN age END)").over(Window.partitionBy(*SERIES, "origin"))
+    return (
         stack(history.select(*SALE_DAY, "qty", "usable"), offers)
         .where(F.col("sale_date").between(*span))
         .groupBy(*SALE_DAY)
@@ -106,40 +156,22 @@ def _forecast_days(history: DataFrame, promos: DataFrame, stores: DataFrame, ori
             F.expr("count(usable) > 0 AS has_row"),
             F.max("discount").alias("discount"),
         )
+        .repartition(*SERIES)
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.datediff("origin", "sale_date"))
-        .where(F.col("age").between(-HORIZON_DAYS, longest - 1))
+        .where(F.col("age").between(-HORIZON_DAYS, LEVEL_DAYS - 1))
+        .withColumn("first_row_age", first_row_age)
+        .where("age <= first_row_age")
     )
 
-    def within(length: int) -> str:
-        return f"age BETWEEN 0 AND {length - 1}"
 
-    sums = [
-        *(f"coalesce(sum(level) FILTER (WHERE {within(n)}), 0) AS sum_{n}" for n in LEVEL_DAYS),
-        *(f"{n} - count_if({within(n)} AND level IS NULL) AS days_{n}" for n in LEVEL_DAYS),
-        "coalesce(sum(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL), 0) AS promo_sum",
-        "count(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL) AS promo_days",
-        f"bool_or(has_row AND {within(ACTIVE_DAYS)}) AS is_active",
-        "map_from_entries(collect_list(CASE WHEN age < 0 THEN struct(-age, struct(level, discount)) END)) AS ahead",
-    ]
-    # Each level counts the wider one as a further day, which keeps it defined when no day was usable.
-    series = (
-        days.groupBy(*SERIES, "origin")
-        .agg(*map(F.expr, sums))
-        .where("is_active")
-        .withColumn("overall", F.expr(f"sum_{longest} / greatest(days_{longest}, 1)"))
-        .withColumns({f"level_{n}": F.expr(f"(sum_{n} + overall) / (days_{n} + 1)") for n in LEVEL_DAYS})
-        .withColumn("regular_level", F.expr(f"(sum_{longest} - promo_sum + overall) / (days_{longest} - promo_days + 1)"))
-        .withColumn("promo_level", F.expr("(promo_sum + regular_level) / (promo_days + 1)"))
-    )
-    ahead = series.selectExpr("*", f"explode(sequence(1, {HORIZON_DAYS})) AS step").selectExpr(
-        *SERIES,
-        *(f"level_{n}" for n in LEVEL_DAYS),
-        "regular_level",
-        "promo_level",
+def _days_ahead(outlooks: DataFrame, stores: DataFrame) -> DataFrame:
+    """A row per outlook and day ahead, with its `FEATURES` and, where it is known and usable, its `target`."""
+    days = outlooks.selectExpr("*", f"explode(sequence(1, {HORIZON_DAYS})) AS step").selectExpr(
+        "*",
         "date_add(origin, step) AS forecast_date",
-        "IF(ahead[step].discount IS NULL, 0, 1) AS on_promo",
-        "coalesce(ahead[step].discount, 0) AS discount",
+        "ahead[step].discount AS discount",
         "IF(ahead[step] IS NULL, 0, ahead[step].level) AS target",
     )
-    return with_holidays(ahead, stores, "forecast_date")
+    features = (f"{value} AS {name}" for name, value in FEATURES.items())
+    return with_holidays(days, stores, "forecast_date").selectExpr(*SERIES, "forecast_date", "target", *features)

@@ -20,7 +20,6 @@ from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.session import run_together
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
 
 FEATURE_COLUMNS = (
@@ -96,12 +95,13 @@ def demand_forecast(
     stores = _or_switched_on(feeds, stores)
     store_list = feeds.table("stores", stores)
     origin = run_date - timedelta(days=forecast.HORIZON_DAYS + 1)
-    sales = _recent(till_rows(feeds.table("daily_sales", stores)), origin)
-    history = sales.withColumn("usable", F.lit(True))
-    promos = _recent_promos(ChainState(feeds, workspace).calendar(stores), sales, origin)
+    sales = till_rows(feeds.table("daily_sales", stores))
+    sales = sales.where(F.col("sale_date").between(forecast.history_start(origin), origin))
+    promos = promo_features(ChainState(feeds, workspace).calendar(stores), sales)
+    outlooks = forecast.series_outlooks(sales.withColumn("usable", F.lit(True)), promos, origin, for_training=True)
 
-    models = workspace.table("trial_models").save(forecast.train_models(history, promos, store_list, origin))
-    predictions = forecast.forecast(models, history, promos, store_list, origin)
+    models = workspace.table("trial_models").save(forecast.train_models(outlooks, store_list, origin))
+    predictions = forecast.forecast(models, outlooks, store_list, origin)
     return workspace.store_table("trial_forecasts").save(predictions, stores)
 
 
@@ -125,20 +125,17 @@ def daily_forecast_run(
     state, inbox = ChainState(feeds, workspace), PromoInbox(feeds, workspace, stores)
     run_together(spark, lambda: state.refresh_assortment(run_date, stores), lambda: state.apply_inbox(inbox))
 
-    origin = run_date - timedelta(days=1)
+    origin, store_list = run_date - timedelta(days=1), feeds.table("stores", stores)
+    models = workspace.store_table("forecast_models")
+    untrained = [store for store in stores if retrain or str(store) not in models.partitions]
     usable = ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE")
-    days = _recent(_sales_with_stock(feeds, state.known_assortment(stores), stores), origin)
-    history, promos = run_together(
-        spark,
-        lambda: checkpoint(days.select(*SERIES, "sale_date", "qty", usable.alias("usable"))),
-        lambda: _recent_promos(state.calendar(stores), feeds.table("daily_sales", stores), origin),
-    )
+    history = _sales_with_stock(feeds, state.known_assortment(stores), stores).withColumn("usable", usable)
+    promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
+    outlooks = forecast.series_outlooks(history, promos, origin, for_training=bool(untrained))
 
-    models = workspace.store_table("forecast_models")
-    if untrained := [store for store in stores if retrain or str(store) not in models.partitions]:
-        trained = forecast.train_models(history, promos, feeds.table("stores"), origin)
-        models.replace(select_stores(trained, untrained), untrained)
-    predictions = forecast.forecast(models.read(stores), history, promos, feeds.table("stores", stores), origin)
+    if untrained or not models.exists():
+        models.replace(select_stores(forecast.train_models(outlooks, store_list, origin), untrained), untrained)
+    predictions = forecast.forecast(models.read(stores), outlooks, store_list, origin)
     published = workspace.table("forecasts", "store_id", file_format="csv").save(predictions, stores)
     inbox.mark_consumed()
     return published
@@ -154,11 +151,3 @@ def _sales_with_stock(feeds: Feeds, known: DataFrame, stores: Sequence[int], *da
     stock = last_received(feeds.table("stock_levels", stores), STOCK_DAY, "stock_qty")
     facts = [stock.withColumnRenamed("stock_date", "sale_date"), *day_facts]
     return coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, facts)
-
-
-def _recent(sales: DataFrame, origin: date) -> DataFrame:
-    return sales.where(F.col("sale_date").between(forecast.history_start(origin), origin))
-
-
-def _recent_promos(calendar: DataFrame, sales: DataFrame, origin: date) -> DataFrame:
-    return checkpoint(promo_features(calendar.where(F.col("promo_date") >= forecast.history_start(origin)), sales))

@@ -13,6 +13,7 @@ from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings
 from shelfcast.sources.files import EXACT_CSV, empty_table
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.journal import Journal
+from shelfcast.storage.scratch import checkpoint
 
 _WHOLE_TABLE = ""
 _FORMAT_OPTIONS = {"parquet": {}, "csv": EXACT_CSV}
@@ -96,12 +97,11 @@ class SavedTable:
         if not self.exists():
             self.replace(changes, position=position)
             return
-        changes = changes.persist()
-        try:
-            touched = distinct_values(changes, self._partition_by[0]) if self._partition_by else None
-            self.replace(combine(self.read(touched), changes), touched, position)
-        finally:
-            changes.unpersist()
+        touched = None
+        if self._partition_by:
+            changes = checkpoint(changes)
+            touched = distinct_values(changes, self._partition_by[0])
+        self.replace(combine(self.read(touched), changes), touched, position)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are not current. They can be expired while no job is using the table."""

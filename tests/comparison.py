@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from shelfcast import plain_sql
 from shelfcast.sources.schemas import TABLE_SCHEMAS
 
 
@@ -46,6 +47,17 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted rows as tuples of the named columns, or the bare values of a single column."""
+    found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def expected_rows(data_dir: Path | str, name: str, where: str = "true") -> pa.Table:
+    """What the plain SQL of that name gives."""
+    return run_sql(data_dir, f"SELECT * FROM ({plain_sql.statement(name)}) WHERE {where}")
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Ordered by the exact columns first, so that noise in a double cannot swap two rows."""
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -19,6 +19,30 @@ from shelfcast.sources.schemas import TABLE_SCHEMAS
 day = date.fromisoformat
 
 
+def days_from(first: str, count: int) -> list[date]:
+    return [day(first) + timedelta(days=step) for step in range(count)]
+
+
+def sales(first: str, quantities: Sequence[float | None], **columns) -> list[dict]:
+    """Till rows of item 1 in store 1 on consecutive days, unless `columns` say otherwise."""
+    base = {"channel": "till", "store_id": 1, "item_id": 1, "price_base": 100.0}
+    dates = days_from(first, len(quantities))
+    return [base | {"sale_date": sale_date, "qty": qty} | columns for sale_date, qty in zip(dates, quantities)]
+
+
+def promotion(first: str, length: int, **columns) -> list[dict]:
+    """The calendar rows of one promotion of item 1 in store 1."""
+    base = {"store_id": 1, "item_id": 1, "promo_type": 5, "price_before": 100.0, "price_promo": 80.0, "doc_id": "A"}
+    dates = enumerate(days_from(first, length), 1)
+    return [base | {"promo_date": promo_date, "promo_day": number} | columns for number, promo_date in dates]
+
+
+def document(begin: str, end: str, **columns) -> dict:
+    """An inbox row for item 1 in store 1."""
+    base = {"feed": "inbox", "batch_no": 1, "store_id": 1, "item_id": 1, "promo_code": 2, "doc_id": "A"}
+    return base | {"begin_text": begin, "date_end": day(end), "price_before": 100.0, "price_promo": 70.0} | columns
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows under a table's schema, with `seq` counting them where they do not give one."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
