@@ -72,7 +72,7 @@ def coded_daily_sales(
     facts = [name for table in day_facts for name in table.columns if name not in SALE_DAY]
     notes = select_stores(_day_notes(sales, known, price_history, day_facts, facts), stores)
     own_ends = _under_successors(last_till_dates(sales), successors)
-    store_ends = own_ends.groupBy("store_id").agg(F.max("last_date").alias("last_date"))
+    store_ends = own_ends.groupBy("store_id").agg(F.max("last_day").alias("last_day"))
 
     till = select_stores(merge_stores(sales, successors), stores)
     series_sizes = select_stores(till_rows(sales), stores).groupBy(*SERIES).count()
@@ -155,13 +155,13 @@ def _fill_and_carry(till: DataFrame, notes: DataFrame, store_ends: DataFrame) ->
         {
             "note": F.last("note", ignorenulls=True).over(running),
             "listed": F.max("note.listed").over(running),
-            "last_day": F.least(F.date_sub(F.lead("sale_date").over(in_order), 1), "last_date"),
+            "until": F.least(F.date_sub(F.lead("sale_date").over(in_order), 1), "last_day"),
         }
     )
     spans = entries.selectExpr(
         *_TILL_COLUMNS,
         "CASE WHEN note.day = sale_date THEN note END AS note",
-        "greatest(IF(listed, datediff(last_day, sale_date) + 1, 0), IF(seq IS NULL, 0, 1)) AS span",
+        "greatest(IF(listed, datediff(until, sale_date) + 1, 0), IF(seq IS NULL, 0, 1)) AS span",
     ).where("span > 0")
 
     placed = spans.withColumn("position", F.sum("span").over(running) - F.col("span"))

@@ -11,8 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ledger import SALE_DAY, spell_out_days
-from shelfcast.operators.rows import SERIES, fill_forward_backward, join_per_store, series_window, so_far, throughout
+from shelfcast.operators.ledger import SALE_DAY, Ledger, spell_out_days
+from shelfcast.operators.rows import SERIES, fill_forward_backward, item_first, join_per_store, series_window, so_far
 from shelfcast.storage.scratch import checkpoint
 
 RECENT_DAYS = 180
@@ -27,52 +27,59 @@ def is_kept_day(run_date: date) -> Column:
     return (F.col("sale_date") >= first_recent_day(run_date)) | F.col("promo_type").isNotNull()
 
 
-def kept_days(ledger: DataFrame, run_date: date, *facts: str) -> DataFrame:
+def kept_days(ledger: Ledger, run_date: date, *facts: str) -> DataFrame:
     """One row per kept day with `qty`, `promo_type` (0 on a regular day) and the ledger's named `facts`."""
-    columns = {"qty": 0.0} | dict.fromkeys(("promo_type", *facts))
-    days = spell_out_days(ledger, columns, first_recent_day(run_date))
-    return days.where(is_kept_day(run_date)).withColumn("promo_type", F.expr("coalesce(promo_type, 0)"))
+    days = spell_out_days(ledger.where(is_kept_day(run_date)), first_recent_day(run_date))
+    return days.where(is_kept_day(run_date)).selectExpr(*SALE_DAY, "qty", "coalesce(promo_type, 0) AS promo_type", *facts)
 
 
-def baseline_demand(ledger: DataFrame, run_date: date, frame_days: int = FRAME_DAYS) -> DataFrame:
+def baseline_demand(ledger: Ledger, run_date: date, frame_days: int = FRAME_DAYS) -> DataFrame:
     """What a series sells per day now: over its last regular days, and over its last promotional days.
 
-    Only series that have a kept day on their store's latest one count as current. Days without a record add
-    to a frame's length but not to its sum, so they are counted instead of generated.
+    Days without a record add to a frame's length but not to its sum, so they are counted instead of generated.
+    Going back from a series' end, every recent day is taken for a regular one, and a `correction` takes off
+    those on promotion and adds the older regular ones.
     """
-    first_quiet = F.greatest(F.date_add("sale_date", 1), F.lit(first_recent_day(run_date)))
-    days = ledger.where("observed").withColumns(
-        {
-            "is_kept": is_kept_day(run_date),
-            "promo_days": F.expr("IF(promo_type != 0, 1, 0)"),
-            "quiet_days": F.greatest(F.datediff("quiet_until", first_quiet) + 1, F.lit(0)),
-        }
-    )
-    days = days.withColumn("regular_days", F.expr("IF(is_kept, 1 - promo_days, 0) + quiet_days"))
-    by_date = series_window("sale_date")
-
-    def qty_in_frame(is_of_kind: str, count: str) -> Column:
-        place_from_end = F.sum(count).over(throughout(by_date)) - F.sum(count).over(so_far(by_date)) + F.col(count)
-        return F.when(F.expr(is_of_kind) & (place_from_end <= frame_days), F.col("qty"))
-
-    framed = days.where("is_kept OR quiet_days > 0").withColumns(
-        {
-            "regular_qty": qty_in_frame("is_kept AND promo_days = 0", "regular_days"),
-            "promo_qty": qty_in_frame("promo_days = 1", "promo_days"),
-        }
-    )
-    series = checkpoint(
-        framed.groupBy(*SERIES).agg(
-            F.expr(f"try_divide(coalesce(sum(regular_qty), 0), least(sum(regular_days), {frame_days}))").alias(
-                "regular_mean"
-            ),
+    recent_from = F.lit(first_recent_day(run_date))
+
+    def recent_days_since(day: str) -> Column:
+        return F.greatest(F.datediff("last_day", F.greatest(day, recent_from)) + 1, F.lit(0))
+
+    is_kept, is_promo = is_kept_day(run_date), F.col("promo_type") != 0
+    correction = F.when(F.col("sale_date") >= recent_from, F.expr("IF(promo_type != 0, -1, 0)"))
+    correction = correction.otherwise(F.expr("IF(promo_type = 0, 1, 0)"))
+    from_end = so_far(series_window(F.desc("sale_date")))
+    regular_place = recent_days_since("sale_date") + F.sum("correction").over(from_end)
+    promo_place = F.count_if(is_promo).over(from_end)
+    regular_days = F.max(recent_days_since("first_day")) + F.sum("correction")
+    series = (
+        ledger.where(is_kept)
+        .observed()
+        .withColumn("correction", correction)
+        .withColumns(
+            {
+                "regular_qty": F.when(is_promo | (regular_place > frame_days), 0.0).otherwise(F.col("qty")),
+                "promo_qty": F.when(is_promo & (promo_place <= frame_days), F.col("qty")),
+            }
+        )
+        .groupBy(*SERIES)
+        .agg(
+            F.try_divide(F.sum("regular_qty"), F.least(regular_days, F.lit(frame_days))).alias("regular_mean"),
             F.avg("promo_qty").alias("promo_mean"),
             F.stddev_samp("promo_qty").alias("promo_std"),
-            F.expr("max(IF(quiet_days > 0, quiet_until, sale_date))").alias("last_kept"),
+            F.max(F.when(F.col("last_day") >= recent_from, F.col("last_day")).when(is_kept, F.col("sale_date"))).alias(
+                "last_kept"
+            ),
         )
     )
-    latest = series.groupBy("store_id").agg(F.max("last_kept").alias("store_last_kept"))
-    return join_per_store(series, latest).where("last_kept = store_last_kept").drop("last_kept", "store_last_kept")
+    return latest_snapshot(series, "last_kept")
+
+
+def latest_snapshot(series: DataFrame, day: str) -> DataFrame:
+    """The rows whose `day` is the latest of their store, without that column. The others are out of date."""
+    series = checkpoint(series)
+    latest = series.groupBy("store_id").agg(F.max(day).alias("latest"))
+    return join_per_store(series, latest).where(F.col(day) == F.col("latest")).drop(day, "latest")
 
 
 def rolling_demand(days: DataFrame, frame_days: int = FRAME_DAYS) -> DataFrame:
@@ -80,7 +87,7 @@ def rolling_demand(days: DataFrame, frame_days: int = FRAME_DAYS) -> DataFrame:
 
     Each rolls over the last days of its own kind, however far apart, and is carried across the other days.
     """
-    frame = Window.partitionBy(*SERIES, "is_promo").orderBy("sale_date").rowsBetween(1 - frame_days, 0)
+    frame = Window.partitionBy(*item_first(SERIES), "is_promo").orderBy("sale_date").rowsBetween(1 - frame_days, 0)
     rolled = days.withColumn("is_promo", F.col("promo_type") != 0).withColumns(
         {"mean": F.avg("qty").over(frame), "std": F.stddev_samp("qty").over(frame)}
     )
@@ -108,7 +115,7 @@ def rolling_median(days: DataFrame, frame_days: int = FRAME_DAYS) -> DataFrame:
     )
 
 
-def lost_sales(ledger: DataFrame, run_date: date) -> DataFrame:
+def lost_sales(ledger: Ledger, run_date: date) -> DataFrame:
     """Units by which each series fell short of its rolling demand on days counted as out of stock."""
     out_days = rolling_demand(kept_days(ledger, run_date, "stock_qty")).where("stock_qty <= 0")
     return out_days.groupBy(*SERIES).agg(

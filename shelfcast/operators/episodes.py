@@ -1,6 +1,6 @@
-"""What each promotion sold in each store, from a day ledger with the promotion calendar and stock.
+"""What each promotion sold in each store, from a day ledger with prices, the promotion calendar and stock.
 
-Every step works within a series, so all of them run on the ledger's partitioning without another shuffle.
+The steps up to `promo_episodes` all work within a series, so they share one shuffle and one sort.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.prices import discount_depth, repair_regular_price
 from shelfcast.functions.quantities import is_out_of_stock
 from shelfcast.operators.demand import is_kept_day
-from shelfcast.operators.ledger import SALE_DAY
+from shelfcast.operators.ledger import SALE_DAY, Ledger
 from shelfcast.operators.promo_calendar import assign_episodes
-from shelfcast.operators.rows import SERIES, fill_forward_backward, series_window, throughout
+from shelfcast.operators.rows import SERIES, fill_forward_backward, join_on_dates, series_window, throughout
 
 # Above this share of promotion days in stock, a series' stock counts are trusted.
 TRUSTED_STOCK_SHARE = 0.8
@@ -26,17 +26,23 @@ DAYS_BEFORE_PROMO = 14
 DAYS_AFTER_PROMO = 7
 
 
-def priced_promo_days(ledger: DataFrame, run_date: date) -> DataFrame:
+def bears_on_episodes(run_date: date) -> Column:
+    """The recorded days that episodes need: the kept ones, and all calendar days for their numbering."""
+    return is_kept_day(run_date) | F.col("promo_day").isNotNull()
+
+
+def priced_promo_days(ledger: Ledger, run_date: date) -> DataFrame:
     """Every kept promotion day with its episode, sales, repaired regular price, discount and stock.
 
     The till rings up reduced prices during a promotion, so the base price for a repair comes from the nearest
     kept day outside one.
     """
-    days = assign_episodes(ledger.where("item_id > 0"), "sale_date").where(F.col("observed") & is_kept_day(run_date))
-    normal_price = F.expr("CASE WHEN promo_day IS NULL AND price_base != 0 THEN price_base END")
+    is_needed = bears_on_episodes(run_date) & F.expr("item_id > 0 AND (promo_day IS NOT NULL OR price_base != 0)")
     before, promo = F.col("price_before"), F.col("price_promo")
     return (
-        days.withColumn("price_base", normal_price)
+        assign_episodes(ledger.where(is_needed).with_spans(), "sale_date")
+        .where(F.expr("sale_date BETWEEN first_day AND last_day") & is_kept_day(run_date))
+        .withColumn("price_base", F.expr("CASE WHEN promo_day IS NULL THEN price_base END"))
         .withColumn("price_base", fill_forward_backward("price_base", series_window("sale_date")))
         .where("promo_day IS NOT NULL")
         .withColumn("price_before", repair_regular_price(before, promo, F.col("price_base")))
@@ -95,45 +101,38 @@ def summarize_episodes(promo_days: DataFrame) -> DataFrame:
     )
 
 
-def promo_episodes(ledger: DataFrame, run_date: date) -> DataFrame:
+def promo_episodes(ledger: Ledger, run_date: date) -> DataFrame:
     """Mean daily sales of every promotion, over the days on which customers could have bought the item."""
     return summarize_episodes(drop_fast_mover_zeros(drop_stockout_days(priced_promo_days(ledger, run_date))))
 
 
 def promo_uplift(
-    episodes: DataFrame, ledger: DataFrame, days_before: int = DAYS_BEFORE_PROMO, days_after: int = DAYS_AFTER_PROMO
+    episodes: DataFrame, ledger: Ledger, days_before: int = DAYS_BEFORE_PROMO, days_after: int = DAYS_AFTER_PROMO
 ) -> DataFrame:
     """Each episode's sales, and those of the regular days just after it, against the regular days before it.
 
-    A series travels as one array with a slot per observed day, null on promotion days, so each episode cuts
-    out its two stretches by position and no range join is needed.
+    The regular days of a side are its observed days less those in the calendar, so empty days are only counted.
     """
-    own_day = "array(CASE WHEN promo_day IS NULL THEN qty END)"
-    run = f"struct(sale_date, concat({own_day}, array_repeat(0D, datediff(quiet_until, sale_date))) AS slots)"
-    history = (
-        ledger.where("observed")
-        .groupBy(*SERIES)
-        .agg(F.min("sale_date").alias("first_day"), F.expr(f"flatten(sort_array(collect_list({run})).slots) AS slots"))
+    report = (*SERIES, "episode_no", "date_begin", "date_end", "qty_mean")
+    sides = episodes.join(ledger.spans, list(SERIES)).selectExpr(
+        *report,
+        f"greatest(date_sub(date_begin, {days_before}), first_day) AS before_first",
+        "date_sub(date_begin, 1) AS before_last",
+        "date_add(date_end, 1) AS after_first",
+        f"least(date_add(date_end, {days_after}), last_day) AS after_last",
     )
 
-    def regular_mean(first: Column, length: int) -> Column:
-        offset = F.datediff(first, "first_day")
-        skipped = F.least(F.greatest(-offset, F.lit(0)), F.lit(length))
-        days = F.array_compact(F.slice("slots", F.greatest(offset, F.lit(0)) + 1, length - skipped))
-        return F.try_divide(F.aggregate(days, F.lit(0.0), lambda total, qty: total + qty), F.size(days))
+    def regular_mean(side: str) -> Column:
+        within = f"sale_date BETWEEN {side}_first AND {side}_last"
+        observed = f"greatest(max(datediff({side}_last, {side}_first)) + 1, 0)"
+        promoted = f"count_if({within} AND promo_day IS NOT NULL)"
+        return F.expr(f"try_divide(sum(IF({within} AND promo_day IS NULL, qty, 0)), {observed} - {promoted})")
 
+    # The interval includes the episode's own last day, so no episode is lost in the join.
     return (
-        episodes.join(history, list(SERIES))
-        .select(
-            *SERIES,
-            "episode_no",
-            "date_begin",
-            "date_end",
-            "qty_mean",
-            regular_mean(F.date_sub("date_begin", days_before), days_before).alias("before_mean"),
-            regular_mean(F.date_add("date_end", 1), days_after).alias("after_mean"),
-        )
-        .selectExpr(
-            "*", "try_divide(qty_mean, before_mean) AS uplift", "try_divide(after_mean, before_mean) AS after_ratio"
-        )
+        join_on_dates(ledger.days.select(*SALE_DAY, "qty", "promo_day"), "sale_date", sides, "before_first", "after_last")
+        .groupBy(*report)
+        .agg(regular_mean("before").alias("before_mean"), regular_mean("after").alias("after_mean"))
+        .withColumn("uplift", F.try_divide("qty_mean", "before_mean"))
+        .withColumn("after_ratio", F.try_divide("after_mean", "before_mean"))
     )

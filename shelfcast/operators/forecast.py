@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import SERIES, join_per_store, stack
+from shelfcast.operators.rows import SERIES, item_first, join_per_store, stack
 from shelfcast.operators.stores import with_holidays
 from shelfcast.storage.scratch import checkpoint
 
@@ -81,7 +81,7 @@ def series_outlooks(history: DataFrame, promos: DataFrame, origin: date, for_tra
     ]
     # Each level counts a broader one as a few more days, which steadies it where it has few of its own.
     return checkpoint(
-        days.groupBy(*SERIES, "origin")
+        days.groupBy(*item_first(SERIES), "origin")
         .agg(*map(F.expr, sums))
         .where("is_active")
         .selectExpr("*", "(long_sum + promo_sum) / greatest(long_days + promo_days, 1) AS overall")
@@ -146,7 +146,7 @@ def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[dat
     """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it."""
     span = (min(origins) - timedelta(days=LEVEL_DAYS - 1), max(origins) + timedelta(days=HORIZON_DAYS))
     offers = promos.selectExpr(*SERIES, "promo_date AS sale_date", "least(coalesce(discount, 0), 1) AS discount")
-    first_row_age = F.expr("max(CASE WHEN has_row THEN age END)").over(Window.partitionBy(*SERIES, "origin"))
+    first_row_age = F.expr("max(CASE WHEN has_row THEN age END)").over(Window.partitionBy(*item_first(SERIES), "origin"))
     return (
         stack(history.select(*SALE_DAY, "qty", "usable"), offers)
         .where(F.col("sale_date").between(*span))

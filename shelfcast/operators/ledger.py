@@ -1,34 +1,77 @@
 """The day ledger: all that is recorded about each series and day, on which demand planning builds.
 
-Planning needs every day of a series, most of which saw no sale. The ledger holds only the days with a record
-and notes how long the silence after each one lasts. The feeds are stacked and aggregated rather than joined,
-so they meet in two shuffles, by day and then by series. The empty days are spelled out after that, if at all.
+Planning reasons about every day of a series, and most of those saw no sale. The ledger holds only the days
+with a record, plus the span over which each series was observed. The feeds are stacked and aggregated rather
+than joined, so they meet in one shuffle by day and one by series. Empty days are generated after both, if at all.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
-from shelfcast.operators.rows import SERIES, join_lookup, join_per_store, series_window, so_far, stack
+from shelfcast.operators.rows import SERIES, join_lookup, join_per_store, series_window, stack
 from shelfcast.settings import CHILD_ITEMS_SINCE
 
 SALE_DAY = (*SERIES, "sale_date")
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
 
 
+@dataclass(frozen=True)
+class Ledger:
+    """`days` has a row per series and day with a record. `spans` has a row per series that was ever sold.
+
+    A series is *observed* from `first_day` to `last_day`, the last till date of its store. `first_day` is the
+    day of its `first_sale`, or earlier if it includes a child item.
+    """
+
+    days: DataFrame
+    spans: DataFrame
+
+    @property
+    def facts(self) -> list[str]:
+        """What the days hold besides their quantity."""
+        return [name for name in self.days.columns if name not in (*SALE_DAY, "qty")]
+
+    def where(self, condition: Column) -> Ledger:
+        """Forget the recorded days that a job has no use for, before they are shuffled by series."""
+        return replace(self, days=self.days.where(condition))
+
+    def with_spans(self) -> DataFrame:
+        """All recorded days of the sold series, each with its span, placed by series."""
+        # A hash join spares a sort that the windows after it could not use; a task holds a span per series.
+        return self.days.join(self.spans.hint("shuffle_hash"), list(SERIES))
+
+    def observed(self) -> DataFrame:
+        """Like `with_spans`, but only the days within the span. A series without any gets its last day."""
+        same_series = " AND ".join(f"day.{key} = span.{key}" for key in SERIES)
+        within = F.expr(f"{same_series} AND sale_date BETWEEN first_day AND last_day")
+        return (
+            self.days.alias("day")
+            .join(self.spans.hint("shuffle_hash").alias("span"), within, "right")
+            .selectExpr("span.*", "coalesce(sale_date, last_day) AS sale_date", "coalesce(qty, 0) AS qty", *self.facts)
+        )
+
+
 def till_rows(sales: DataFrame) -> DataFrame:
     return sales.where("channel = 'till'")
 
 
 def last_till_dates(sales: DataFrame) -> DataFrame:
-    """Each store's `last_date` with a till row. Closed and lagging stores end before the others."""
-    return till_rows(sales).groupBy("store_id").agg(F.max("sale_date").alias("last_date"))
+    """Each store's `last_day` with a till row. Closed and lagging stores end before the others."""
+    return till_rows(sales).groupBy("store_id").agg(F.max("sale_date").alias("last_day"))
+
+
+def roll_up_to_parent(sales: DataFrame, item_links: DataFrame) -> DataFrame:
+    """Book the till rows of child items to their parent, one hop only. `child_id` says which child it was."""
+    linked = join_lookup(sales, direct_parents(item_links), F.expr("item_id = child_id AND channel = 'till'"), "left")
+    return linked.withColumn("item_id", F.coalesce("parent_id", "item_id")).drop("parent_id")
 
 
 def day_ledger(
@@ -36,97 +79,85 @@ def day_ledger(
     item_links: DataFrame,
     calendar: DataFrame | None = None,
     stock: DataFrame | None = None,
+    with_prices: bool = False,
     children_since: date = CHILD_ITEMS_SINCE,
-) -> DataFrame:
-    """One row per series and day on which any of the feeds has a row.
-
-    - `observed`: whether the day lies between the series' first till row and its store's last.
-    - `quiet_until`: the last observed day before the next row. The days up to it sold nothing.
-    - `qty`: till sales with child items rolled into their parent, less markdowns, plus online sales.
-    - `price_base`: the day's greatest base price, where an item without one counts with 0.
-    - With `calendar`, the type, day number and prices of the day's first calendar row.
-    - With `stock`, the day's last count as `stock_qty`.
-    """
-    parents = direct_parents(item_links)
-    store_ends = last_till_dates(sales)
+) -> Ledger:
+    """The ledger of the given feeds. A day's `qty` is its till sales less markdowns plus online sales.
 
-    own = join_lookup(sales, parents, F.expr("item_id = child_id AND channel = 'till'"), "left_anti")
+    - With `calendar`, a day has the type, day number and prices of its first calendar row.
+    - With `stock`, it has its last count as `stock_qty`.
+    - `with_prices` adds `price_base`, the greatest at the till, where an item without one counts with 0.
+    """
+    rolled = roll_up_to_parent(sales, item_links)
     quantities = channel_quantities()
-    own_price = F.expr("CASE WHEN channel = 'till' THEN coalesce(price_base, 0) END AS own_price")
-    feeds = [
-        own.withColumns(quantities).select(*SALE_DAY, *quantities, own_price),
-        _children_as_parents(sales, parents, store_ends, children_since),
-    ]
-    totals = {name: F.sum(name) for name in (*quantities, "child_qty")}
-    totals |= {name: F.max(name) for name in ("own_price", "child_price")}
-
-    facts = {}
+    price = F.expr("CASE WHEN channel = 'till' THEN coalesce(price_base, 0) END AS price_base")
+    feeds = [rolled.withColumns(quantities).select(*SALE_DAY, *quantities, price)]
+    facts = {"qty": net_quantity(F.expr("coalesce(sum(till_qty), 0)"), F.sum("markdown_qty"), F.sum("online_qty"))}
+    if with_prices:
+        facts["price_base"] = F.max("price_base")
+        if not till_rows(sales).where("price_base < 0").isEmpty():
+            feeds.append(_idle_item_prices(till_rows(rolled)))
     if calendar is not None:
         feeds.append(calendar.selectExpr(*SERIES, "promo_date AS sale_date", "seq AS promo_seq", *_PROMO_FACTS))
         facts |= {name: F.min_by(name, "promo_seq") for name in _PROMO_FACTS}
     if stock is not None:
         feeds.append(stock.selectExpr(*SERIES, "stock_date AS sale_date", "seq AS stock_seq", "stock_qty"))
         facts["stock_qty"] = F.max_by("stock_qty", "stock_seq")
+    days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in facts.items()))
 
-    days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in (totals | facts).items()))
-    by_date = series_window("sale_date")
-    days = join_per_store(days, store_ends).withColumns(
-        {"on_sale": F.count("till_qty").over(so_far(by_date)) > 0, "next_date": F.lead("sale_date").over(by_date)}
-    )
-    family_qty = F.expr("coalesce(till_qty, 0) + coalesce(child_qty, 0)")
-    return days.select(
-        *SALE_DAY,
-        F.expr("(on_sale OR child_qty IS NOT NULL) AND sale_date <= last_date AS observed"),
-        F.expr("least(date_sub(next_date, 1), last_date) AS quiet_until"),
-        net_quantity(family_qty, F.col("markdown_qty"), F.col("online_qty")).alias("qty"),
-        F.expr("greatest(CASE WHEN on_sale THEN coalesce(own_price, 0) END, child_price) AS price_base"),
-        *facts,
+    on_offer = F.when(F.col("child_id").isNotNull(), F.lit(children_since))
+    starts = (
+        till_rows(rolled)
+        .groupBy(*SERIES)
+        .agg(F.min("sale_date").alias("first_sale"), F.min(F.least("sale_date", on_offer)).alias("first_day"))
     )
+    return Ledger(days, join_per_store(starts, last_till_dates(sales)))
 
 
-def _children_as_parents(sales: DataFrame, parents: DataFrame, store_ends: DataFrame, since: date) -> DataFrame:
-    """Every day of each child item that a store has sold, under its parent's id.
+def _idle_item_prices(till: DataFrame) -> DataFrame:
+    """A price of 0 for the days with a negative price on which another item of the series has no such price.
 
-    A child is observed from `since` at the latest. Before its first sale it has no price, not even 0.
+    An item counts with 0 on the days without a row after its first sale. Beside prices of 0 and more that never
+    shows, so these rows are only needed where a feed has negative ones.
     """
-    sold = (
-        join_lookup(till_rows(sales), parents, F.expr("item_id = child_id"))
-        .groupBy("store_id", "child_id", "parent_id", "sale_date")
-        .agg(F.sum("qty").alias("qty"), F.expr("max(coalesce(price_base, 0)) AS price"))
+    starts = till.groupBy(*SERIES, "child_id").agg(F.min("sale_date").alias("sale_date"), F.lit(1).alias("started"))
+    negatives = till.where("price_base < 0").select(*SALE_DAY, "child_id", F.lit(1).alias("negative")).distinct()
+    return (
+        stack(starts, negatives)
+        .groupBy(*SALE_DAY)
+        .agg(F.sum("started").alias("started"), F.sum("negative").alias("negative"))
+        .withColumn("on_sale", F.sum("started").over(series_window("sale_date")))
+        .where("negative < on_sale")
+        .selectExpr(*SALE_DAY, "0D AS price_base")
     )
-    by_date = Window.partitionBy("store_id", "child_id").orderBy("sale_date")
-    spans = join_per_store(sold, store_ends).withColumns(
+
+
+def spell_out_days(ledger: Ledger, empty_from: date | None = None) -> DataFrame:
+    """One row per observed day, with its span. A day without a record has `qty` 0 and no other facts.
+
+    With `empty_from`, earlier days without a record are never generated.
+    """
+    by_date = series_window("sale_date")
+    # A row brings the empty days after it, and a series' first row also those before it.
+    rows = ledger.observed().withColumns(
         {
-            "first_day": F.least("sale_date", F.when(F.row_number().over(by_date) == 1, F.lit(since))),
-            "last_day": F.least("last_date", F.date_sub(F.lead("sale_date").over(by_date), 1)),
+            "since": F.when(F.row_number().over(by_date) == 1, F.col("first_day")).otherwise(F.col("sale_date")),
+            "until": F.coalesce(F.date_sub(F.lead("sale_date").over(by_date), 1), "last_day"),
         }
     )
-    return spans.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).selectExpr(
-        "store_id",
-        "parent_id AS item_id",
+    days = F.sequence("since", "until")
+    if empty_from is not None:
+        later = F.coalesce(date_spine(F.greatest("since", F.lit(empty_from)), F.col("until")), F.array())
+        days = F.when(F.col("sale_date") < empty_from, F.concat(F.array("sale_date"), later)).otherwise(later)
+    return rows.withColumn("day", F.explode(days)).selectExpr(
+        *ledger.spans.columns,
         "day AS sale_date",
-        "IF(day = sale_date, coalesce(qty, 0), 0) AS child_qty",
-        "CASE WHEN day = sale_date THEN price WHEN day > sale_date THEN 0 END AS child_price",
+        "IF(day = sale_date, qty, 0) AS qty",
+        *(f"IF(day = sale_date, {name}, NULL) AS {name}" for name in ledger.facts),
     )
 
 
-def spell_out_days(ledger: DataFrame, columns: dict[str, object], quiet_from: date | None = None) -> DataFrame:
-    """One row per observed day. `columns` maps each wanted column to its value on a day without a record.
-
-    With `quiet_from`, earlier days without a record are left out and never generated.
-    """
-    first_quiet: Column = F.date_add("sale_date", 1)
-    if quiet_from is not None:
-        first_quiet = F.greatest(first_quiet, F.lit(quiet_from))
-    # The first element stands for the recorded day itself, whatever its date.
-    start = F.date_sub(first_quiet, 1)
-    days = F.posexplode(date_spine(start, F.greatest(start, "quiet_until"))).alias("step", "day")
-    fillers = {"sale_date": F.col("day")} | {name: F.lit(value) for name, value in columns.items()}
-    is_recorded = F.col("step") == 0
-    values = [F.when(is_recorded, F.col(name)).otherwise(filler).alias(name) for name, filler in fillers.items()]
-    return ledger.where("observed").select("*", days).select(*SERIES, *values)
-
-
-def gap_free_demand(ledger: DataFrame) -> DataFrame:
-    """Quantity and base price of every observed day."""
-    return spell_out_days(ledger, {"qty": 0.0, "price_base": 0.0})
+def gap_free_demand(ledger: Ledger) -> DataFrame:
+    """Quantity and base price of every observed day. Before its first sale a series has no price, not even 0."""
+    price = "CASE WHEN sale_date >= first_sale THEN coalesce(price_base, 0) END AS price_base"
+    return spell_out_days(ledger).selectExpr(*SALE_DAY, "qty", price)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import local_time
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.operators.ledger import SALE_DAY, last_till_dates, till_rows
-from shelfcast.operators.rows import dedupe_ordered, join_per_store, stack
+from shelfcast.operators.rows import ARRIVAL, dedupe_ordered, join_per_store, stack
 from shelfcast.operators.stores import forecast_stores
 from shelfcast.storage.scratch import checkpoint
 
@@ -52,8 +52,8 @@ def freshness_report(
 def forecast_accuracy(forecast_lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Each store's forecast error over the days that its tills have reported. A day's last forecast counts."""
     lines = forecast_lines.withColumnRenamed("forecast_date", "sale_date")
-    due = join_per_store(lines, last_till_dates(sales)).where("sale_date <= last_date")
-    forecasts = checkpoint(dedupe_ordered(due, SALE_DAY, F.desc("seq"), F.desc("line_no")).select(*SALE_DAY, "prediction"))
+    due = join_per_store(lines, last_till_dates(sales)).where("sale_date <= last_day")
+    forecasts = checkpoint(dedupe_ordered(due, SALE_DAY, *map(F.desc, ARRIVAL)).select(*SALE_DAY, "prediction"))
     # Forecasts cover weeks and sales cover years, so most till rows can go before the shuffle.
     starts = forecasts.groupBy("store_id").agg(F.min("sale_date").alias("first_date"))
     sold = join_per_store(till_rows(sales), starts).where("sale_date >= first_date").select(*SALE_DAY, "qty")

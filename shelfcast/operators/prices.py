@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ledger import last_till_dates, till_rows
-from shelfcast.operators.rows import SERIES, join_per_store, last_received, series_window
+from shelfcast.operators.rows import SERIES, join_on_dates, join_per_store, last_received, series_window
 
 # Two prices within half a kopeck are the same price.
 PRICE_TOLERANCE = 0.005
-# Periods meet till rows within stretches of this many days.
-_STRETCH_DAYS = 64
 
 
 def price_periods(price_history: DataFrame) -> DataFrame:
@@ -29,27 +27,11 @@ def price_periods(price_history: DataFrame) -> DataFrame:
 
 
 def audit_till_prices(sales: DataFrame, price_history: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
-    """Per series, how many till rows rang up another base price than the one in force, and how far off.
-
-    This as-of lookup is a join on the series and a stretch of days. A row meets only the periods of its own
-    stretch, and no task has to sort all rows of a series.
-    """
-
-    def stretch_of(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / _STRETCH_DAYS)
-
-    periods = (
-        join_per_store(price_periods(price_history), last_till_dates(sales))
-        .withColumn("valid_to", F.least("valid_to", "last_date"))
-        .where("valid_from <= valid_to AND price IS NOT NULL")
-        .withColumn("stretch", F.explode(F.sequence(stretch_of("valid_from"), stretch_of("valid_to"))))
-        .alias("period")
-    )
-    till = till_rows(sales).withColumn("stretch", stretch_of("sale_date")).alias("till")
-    same_keys = " AND ".join(f"till.{key} = period.{key}" for key in (*SERIES, "stretch"))
-    gaps = till.join(periods, F.expr(f"{same_keys} AND sale_date BETWEEN valid_from AND valid_to"), "left").selectExpr(
-        "till.store_id", "till.item_id", "sale_date", "abs(price_base - price) AS gap"
-    )
+    """Per series, how many till rows rang up another base price than the one in force, and how far off."""
+    periods = join_per_store(price_periods(price_history), last_till_dates(sales))
+    closed = periods.withColumn("valid_to", F.least("valid_to", "last_day"))
+    priced = join_on_dates(till_rows(sales), "sale_date", closed, "valid_from", "valid_to", "left", stretch_days=128)
+    gaps = priced.withColumn("gap", F.expr("abs(price_base - price)"))
     is_mismatch = F.col("gap") > tolerance
     return gaps.groupBy(*SERIES).agg(
         F.count("*").alias("till_rows"),

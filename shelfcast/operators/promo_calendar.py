@@ -16,7 +16,9 @@ from shelfcast.operators.rows import (
     SERIES,
     dedupe_ordered,
     first_received,
+    item_first,
     join_lookup,
+    join_per_store,
     select_stores,
     series_window,
     so_far,
@@ -62,28 +64,60 @@ def alias_promo_stores(batch: DataFrame, lenders: Mapping[int, int] = PROMO_LEND
     return batch.withColumn("store_id", F.explode(F.coalesce(look_up("store_id", readers), F.array("store_id"))))
 
 
+def batch_days(batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, int] = PROMO_LENDERS) -> DataFrame:
+    """The calendar rows that a batch of inbox documents brings for the `changed` stores, overlaps unresolved."""
+    offers = (
+        select_stores(alias_promo_stores(batch, lenders), changed)
+        .where(~F.col("begin_text").startswith(SENTINEL_BEGIN[:10]))
+        .withColumns({"date_begin": leading_date("begin_text"), "promo_type": promo_code_to_type("promo_code")})
+    )
+    return explode_promos(offers).selectExpr(*CALENDAR_COLUMNS, "true AS from_batch")
+
+
+def mark_withdrawn(calendar: DataFrame, batch: DataFrame) -> DataFrame:
+    """Flag as `withdrawn` the stored days of every document that the batch mentions, for whichever store."""
+    mentioned = batch.selectExpr("doc_id", "true AS mentioned").distinct()
+    marked = join_lookup(calendar, mentioned, ["doc_id"], "left")
+    return marked.selectExpr(*CALENDAR_COLUMNS, "false AS from_batch", "mentioned IS NOT NULL AS withdrawn")
+
+
 def upsert_promo_calendar(
-    calendar: DataFrame, batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, int] = PROMO_LENDERS
+    calendar: DataFrame,
+    batch: DataFrame,
+    changed: Sequence[int],
+    lenders: Mapping[int, int] = PROMO_LENDERS,
+    has_repeats: bool = True,
 ) -> DataFrame:
     """The new calendar of the `changed` stores, which the batch must reach; see `stores_reached`.
 
-    A document that the batch mentions for any store loses its stored days, so a re-send replaces it and a
-    cancellation removes it. Of what remains for a day, the batch beats the calendar and a later row an
-    earlier one. Applying a batch twice gives the same calendar as applying it once.
+    Withdrawn days go, so a re-send replaces a document and a cancellation removes it. Of what remains for a
+    day, the batch beats the calendar and a later row an earlier one. Applying a batch twice gives the same
+    calendar as applying it once.
+
+    A calendar that came out of this function has no repeated days. Saying so spares sorting its history.
     """
-    standing = _candidate_days(calendar, batch, changed, lenders).where("NOT withdrawn")
-    return dedupe_ordered(standing, PROMO_DAY, F.desc("from_batch"), F.desc("seq")).select(*CALENDAR_COLUMNS)
+    stored = mark_withdrawn(select_stores(calendar, changed), batch).where("NOT withdrawn")
+    new = batch_days(batch, changed, lenders)
+    if has_repeats:
+        days = dedupe_ordered(stack(stored, new), PROMO_DAY, F.desc("from_batch"), F.desc("seq"))
+    else:
+        days = stack(stored.join(new, list(PROMO_DAY), "left_anti"), dedupe_ordered(new, PROMO_DAY, F.desc("seq")))
+    return days.select(*CALENDAR_COLUMNS)
 
 
 def calendar_changes(
     calendar: DataFrame, batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, int] = PROMO_LENDERS
 ) -> DataFrame:
     """The days that `upsert_promo_calendar` would add, remove or change, both sides from one aggregation."""
+    stored = mark_withdrawn(select_stores(calendar, changed).where("item_id IS NOT NULL"), batch)
+    days = stack(stored, batch_days(batch, changed, lenders).withColumn("withdrawn", F.lit(False)))
+    # A batch seldom reaches far back, so most of the history can go before the shuffle.
+    reach = days.where("from_batch OR withdrawn").groupBy("store_id").agg(F.min("promo_date").alias("first_touched"))
     terms = F.struct(*PROMO_TERMS)
     return (
-        _candidate_days(calendar, batch, changed, lenders)
-        .where("item_id IS NOT NULL")
-        .groupBy(*PROMO_DAY)
+        join_per_store(days, reach)
+        .where("promo_date >= first_touched")
+        .groupBy(*item_first(PROMO_DAY))
         .agg(
             F.max_by(terms, F.expr("CASE WHEN NOT from_batch THEN seq END")).alias("old"),
             F.max_by(terms, F.expr("CASE WHEN NOT withdrawn THEN struct(from_batch, seq) END")).alias("new"),
@@ -100,23 +134,6 @@ def calendar_changes(
     )
 
 
-def _candidate_days(
-    calendar: DataFrame, batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, int]
-) -> DataFrame:
-    """The changed stores' stored and new days, marked `from_batch` and, if the batch retracts them, `withdrawn`."""
-    mentioned = batch.select("doc_id").distinct().withColumn("mentioned", F.lit(True))
-    stored = join_lookup(select_stores(calendar, changed), mentioned, ["doc_id"], "left")
-    offers = (
-        select_stores(alias_promo_stores(batch, lenders), changed)
-        .where(~F.col("begin_text").startswith(SENTINEL_BEGIN[:10]))
-        .withColumns({"date_begin": leading_date("begin_text"), "promo_type": promo_code_to_type("promo_code")})
-    )
-    return stack(
-        stored.selectExpr(*CALENDAR_COLUMNS, "false AS from_batch", "mentioned IS NOT NULL AS withdrawn"),
-        explode_promos(offers).selectExpr(*CALENDAR_COLUMNS, "true AS from_batch", "false AS withdrawn"),
-    )
-
-
 def promo_days(calendar: DataFrame) -> DataFrame:
     """The calendar as its readers see it: real items only, and the first row of a repeated day."""
     terms = ("promo_type", "promo_day", "price_before", "price_promo")
@@ -157,7 +174,7 @@ def promo_features(calendar: DataFrame, sales: DataFrame, ignored_type: int = UN
     """
     base_prices = (
         sales.where("channel = 'till' AND price_base IS NOT NULL")
-        .groupBy(*SERIES)
+        .groupBy(*item_first(SERIES))
         .agg(F.max_by("price_base", F.struct("sale_date", "seq")).alias("price_base"))
     )
     return (

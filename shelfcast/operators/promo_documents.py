@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import promo_label_to_code
 from shelfcast.functions.prices import is_bad_regular_price
 from shelfcast.functions.text import parse_date
-from shelfcast.operators.rows import SERIES, dedupe_ordered
+from shelfcast.operators.rows import SERIES, dedupe_ordered, join_on_dates
 
 # What the source system writes for "no begin date", the item id that cancels a document, and the document
 # id given to legacy rows, which have none.
@@ -80,25 +80,19 @@ def overlap_conflicts(merged: DataFrame) -> DataFrame:
     """Each two merged offers that share a store, item and day, with the one that a rebuild prefers.
 
     The winner never begins before the loser, so they overlap exactly if the winner's first day lies within
-    the loser. Joining on the week of that day finds each conflict once and never pairs up a whole series.
+    the loser. Joining on that day finds each conflict once and never pairs up a whole series.
     """
-
-    def week_of(day: str) -> Column:
-        return F.floor(F.unix_date(day) / 7)
-
-    offers = real_offers(merged).select(*SERIES, "seq", "date_begin", "date_end", "price_promo", "feed")
-    offers = offers.withColumn("precedence", precedence())
-    winners = offers.withColumn("week", week_of("date_begin")).alias("winner")
-    losers = offers.withColumn("week", F.explode(F.sequence(week_of("date_begin"), week_of("date_end"))))
+    offers = real_offers(merged).withColumn("rank", precedence())
+    winners = offers.selectExpr(*SERIES, "date_begin AS overlap_begin", "struct(rank, date_end, price_promo) AS winner")
     return (
-        winners.join(losers.alias("loser"), [*SERIES, "week"])
-        .where("winner.precedence > loser.precedence AND winner.date_begin <= loser.date_end")
+        join_on_dates(winners, "overlap_begin", offers, "date_begin", "date_end", stretch_days=4)
+        .where("winner.rank > rank")
         .selectExpr(
-            "winner.seq AS winner_seq",
-            "loser.seq AS loser_seq",
+            "winner.rank.seq AS winner_seq",
+            "seq AS loser_seq",
             *SERIES,
-            "winner.date_begin AS overlap_begin",
-            "least(winner.date_end, loser.date_end) AS overlap_end",
-            "winner.price_promo IS DISTINCT FROM loser.price_promo AS price_differs",
+            "overlap_begin",
+            "least(winner.date_end, date_end) AS overlap_end",
+            "winner.price_promo IS DISTINCT FROM price_promo AS price_differs",
         )
     )

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 SERIES = ("store_id", "item_id")
 
+# The order in which the lines of files arrived. The path parts files of a drop folder that share a time.
+ARRIVAL = ("seq", "file_path", "line_no")
+
 # Stores, deliveries and months are the only things that a job ever lists in memory.
 MAX_LISTED = 100_000
 
 
+def item_first(keys: Sequence[str]) -> list[str]:
+    """`keys` in the order that sorts fastest. Spark compares the first key cheaply, and stores mostly tie."""
+    return sorted(keys, key=lambda key: key != "item_id")
+
+
 def series_window(*order: Column | str) -> WindowSpec:
-    """The rows of a series in the given order."""
-    return Window.partitionBy(*SERIES).orderBy(*order)
+    """The rows of a series, in the given order if any."""
+    return Window.partitionBy(*item_first(SERIES)).orderBy(*order)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -57,7 +65,7 @@ def select_stores(rows: DataFrame, stores: Iterable[int] | None) -> DataFrame:
 
 def dedupe_ordered(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """The first whole row per key in the given order. Spark keeps one row per key before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*item_first(keys)).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -89,6 +97,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Column | Sequence[str],
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
 
 
+def join_on_dates(
+    rows: DataFrame, day: str, intervals: DataFrame, first: str, last: str, how: str = "inner", stretch_days: int = 32
+) -> DataFrame:
+    """Join each row to the intervals of its series that contain its `day`, ends included.
+
+    The calendar is cut into stretches that join the key. So a row meets only the intervals near it, and even
+    the rows of one series spread over many tasks.
+    """
+
+    def stretch_of(column: str) -> Column:
+        return F.floor(F.unix_date(column) / stretch_days)
+
+    keys = {key: f"_interval_{key}" for key in (*SERIES, "_stretch")}
+    pieces = (
+        intervals.where(F.col(first) <= F.col(last))
+        .withColumn("_stretch", F.explode(F.sequence(stretch_of(first), stretch_of(last))))
+        .withColumnsRenamed(keys)
+    )
+    matches = " AND ".join([*(f"{key} = {keys[key]}" for key in item_first(keys)), f"{day} BETWEEN {first} AND {last}"])
+    return rows.withColumn("_stretch", stretch_of(day)).join(pieces, F.expr(matches), how).drop("_stretch", *keys.values())
+
+
 def collect_bounded(rows: DataFrame) -> list:
     """Collect a list that is short by nature, and fail if the data says otherwise."""
     found = rows.limit(MAX_LISTED + 1).collect()

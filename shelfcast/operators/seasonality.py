@@ -13,9 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import all_seasons, day_of_year_to_date, half_month_season
+from shelfcast.functions.dates import SEASONS_PER_YEAR, all_seasons, day_of_year_to_date, half_month_season
 from shelfcast.operators.campaigns import CAMPAIGN
-from shelfcast.operators.rows import SERIES, join_per_store
+from shelfcast.operators.rows import SERIES, item_first, join_per_store, series_window
 from shelfcast.operators.stores import mean_by_format
 from shelfcast.settings import SEASON_CURVE_STORE
 
@@ -40,33 +40,34 @@ def season_cells(live: DataFrame, split_by: str) -> DataFrame:
     return live.groupBy(*SERIES, split_by, "season").agg(F.expr("sum(qty_sum) / sum(promos) AS cell"))
 
 
-def year_drift(cells: DataFrame) -> DataFrame:
-    """Each item's level per year, and the `coef` that lifts that year to the latest one.
-
-    The last season of the year, the run-up to New Year, says nothing about a trend and is left out.
-    """
-    relative = F.try_divide("cell", F.avg("cell").over(Window.partitionBy(*SERIES)))
-    years = (
-        cells.withColumn("relative", relative)
-        .where("season != 24")
-        .groupBy("item_id", "begin_year", "season")
-        .agg(F.avg("relative").alias("relative"))
-        .groupBy("item_id", "begin_year")
-        .agg(F.avg("relative").alias("year_level"))
-    )
-    latest = F.expr("max_by(year_level, CASE WHEN year_level IS NOT NULL THEN begin_year END)")
-    lift = F.try_divide(latest.over(Window.partitionBy("item_id")), "year_level")
-    return years.withColumn("coef", F.coalesce(lift, F.lit(1.0)))
+def year_drift(live: DataFrame) -> DataFrame:
+    """Each item's `year_level`, and the `coef` that lifts that year to the latest one."""
+    cells = _with_drift(season_cells(live, "begin_year")).where(F.col("season") != SEASONS_PER_YEAR)
+    return cells.select("item_id", "begin_year", "year_level", "coef").distinct()
 
 
 def drift_corrected_cells(live: DataFrame) -> DataFrame:
     """The cells per year, restated at the level of the item's latest year."""
-    cells = season_cells(live, "begin_year")
-    # One row per item, so that the join runs on the partitioning that both sides already have.
-    by_year = F.map_from_entries(F.collect_list(F.struct("begin_year", "coef")))
-    coefs = year_drift(cells).groupBy("item_id").agg(by_year.alias("coefs"))
-    corrected = F.expr("cell * coalesce(try_element_at(coefs, begin_year), 1)")
-    return cells.join(coefs, "item_id", "left").withColumn("cell", corrected).select(cells.columns)
+    return _with_drift(season_cells(live, "begin_year")).selectExpr(*SERIES, "season", "cell * coef AS cell")
+
+
+def _with_drift(cells: DataFrame) -> DataFrame:
+    """Add `year_level` and `coef` to yearly cells, by windows, so that the cells are computed only once.
+
+    A year's level is the mean over its seasons of the mean over stores of each cell relative to its series.
+    The last season, the run-up to New Year, says nothing about a trend and is left out.
+    """
+    item = Window.partitionBy("item_id")
+    year = Window.partitionBy("item_id", "begin_year")
+    season = Window.partitionBy("item_id", "begin_year", "season")
+    relative = F.try_divide("cell", F.avg("cell").over(series_window()))
+    latest = F.expr("max_by(year_level, CASE WHEN year_level IS NOT NULL THEN begin_year END)").over(item)
+    return (
+        cells.withColumn("relative", F.when(F.col("season") != SEASONS_PER_YEAR, relative))
+        .withColumn("weight", F.when(F.col("relative").isNotNull(), 1 / F.count("relative").over(season)))
+        .withColumn("year_level", F.expr("sum(relative * weight)").over(year) / F.sum("weight").over(year))
+        .withColumn("coef", F.coalesce(F.try_divide(latest, "year_level"), F.lit(1.0)))
+    )
 
 
 def promo_levels(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -101,7 +102,7 @@ def class_season_curve(stores: DataFrame, source_store: int = SEASON_CURVE_STORE
 
 def seasonal_index(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `factor` of each season in which an item was promoted, averaging 1 over those seasons."""
-    relative = F.try_divide("cell", F.avg("cell").over(Window.partitionBy(*SERIES, *by)))
+    relative = F.try_divide("cell", F.avg("cell").over(Window.partitionBy(*item_first(SERIES), *by)))
     seasons = cells.withColumn("relative", relative).groupBy("item_id", *by, "season").agg(F.avg("relative").alias("mean"))
     factor = F.try_divide("mean", F.avg("mean").over(Window.partitionBy("item_id", *by)))
     return seasons.select("item_id", *by, "season", factor.alias("factor"))

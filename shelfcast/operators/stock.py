@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import is_out_of_stock
-from shelfcast.operators.rows import SERIES, dedupe_ordered, last_received, series_window, stack
+from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, item_first, last_received, series_window, stack
 
 STOCK_DAY = (*SERIES, "stock_date")
 
@@ -14,11 +14,11 @@ STOCK_DAY = (*SERIES, "stock_date")
 def upsert_stock(stock: DataFrame, file_lines: DataFrame) -> DataFrame:
     """One count per series and day: a file's beats the table's, and a later one an earlier one.
 
-    The result keeps `seq` and `line_no`, so its rows from files can compete again with later files.
+    The result keeps the `ARRIVAL` columns, so its rows from files can compete again with later files.
     """
-    lines = file_lines.selectExpr(*STOCK_DAY, "stock_qty", "true AS from_file", "seq", "line_no")
+    lines = file_lines.selectExpr(*STOCK_DAY, "stock_qty", "true AS from_file", *ARRIVAL)
     counts = stack(lines, stock.selectExpr(*STOCK_DAY, "stock_qty", "false AS from_file", "seq"))
-    return dedupe_ordered(counts, STOCK_DAY, F.desc("from_file"), F.desc("seq"), F.desc("line_no"))
+    return dedupe_ordered(counts, STOCK_DAY, F.desc("from_file"), *map(F.desc, ARRIVAL))
 
 
 def latest_stock(stock: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def latest_stock(stock: DataFrame) -> DataFrame:
     This is a plain aggregation, so it runs on a stream as well.
     """
     return (
-        stock.groupBy(*SERIES)
+        stock.groupBy(*item_first(SERIES))
         .agg(F.max(F.struct("stock_date", "seq", "stock_qty")).alias("latest"), F.count("*").alias("reports"))
         .select(
             *SERIES,

@@ -13,19 +13,24 @@ from shelfcast.operators.stores import mean_by_format, of_stores, planning_store
 from shelfcast.plans.state import ChainState
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
 
 
 def read_ledger(
-    feeds: Feeds, stores: Sequence[int] | None = None, state: ChainState | None = None, with_stock: bool = False
-) -> DataFrame:
+    feeds: Feeds,
+    stores: Sequence[int] | None = None,
+    state: ChainState | None = None,
+    *,
+    with_stock: bool = False,
+    with_prices: bool = False,
+) -> ledger.Ledger:
     """The day ledger with the calendar of `state`, or else with the delivered one."""
     return ledger.day_ledger(
         feeds.table("daily_sales", stores),
         feeds.table("item_links"),
         feeds.table("promo_calendar", stores) if state is None else state.calendar(stores),
         feeds.table("stock_levels", stores) if with_stock else None,
+        with_prices,
     )
 
 
@@ -38,7 +43,8 @@ def save_chain_baselines(workspace: Workspace, baselines: DataFrame, stores: Dat
 def gap_free_demand(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
     """Give every series a row of full-price demand for every day, with child items counted as their parent."""
     feeds = Feeds(spark, data_dir)
-    return ledger.gap_free_demand(ledger.day_ledger(feeds.table("daily_sales", stores), feeds.table("item_links")))
+    days = ledger.day_ledger(feeds.table("daily_sales", stores), feeds.table("item_links"), with_prices=True)
+    return ledger.gap_free_demand(days)
 
 
 def baseline_demand(
@@ -82,7 +88,7 @@ def lost_sales(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_R
 
 def priced_promo_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """List each promotion day with its sales, stock, repaired regular price and discount."""
-    return episodes.priced_promo_days(read_ledger(Feeds(spark, data_dir), with_stock=True), run_date)
+    return episodes.priced_promo_days(read_ledger(Feeds(spark, data_dir), with_stock=True, with_prices=True), run_date)
 
 
 def promo_in_stock_share(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -100,11 +106,12 @@ def promo_episodes(
 ) -> DataFrame:
     """Measure the mean daily sales of every promotion in every store, and save them per store."""
     feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
-    days = read_ledger(feeds, stores, ChainState(feeds, workspace), with_stock=True)
+    days = read_ledger(feeds, stores, ChainState(feeds, workspace), with_stock=True, with_prices=True)
     return workspace.store_table("promo_episodes").save(episodes.promo_episodes(days, run_date), stores)
 
 
 def promo_uplift(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Show how far each promotion lifted sales, and how far they dipped in the week after it."""
-    days = checkpoint(read_ledger(Feeds(spark, data_dir), with_stock=True))
-    return episodes.promo_uplift(episodes.promo_episodes(days, run_date), days)
+    feeds = Feeds(spark, data_dir)
+    measured = episodes.promo_episodes(read_ledger(feeds, with_stock=True, with_prices=True), run_date)
+    return episodes.promo_uplift(measured, read_ledger(feeds))

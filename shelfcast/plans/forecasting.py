@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import forecast
 from shelfcast.operators import stores as store_files
 from shelfcast.operators.assortment import edition
-from shelfcast.operators.clean_sales import coded_daily_sales, drop_price_code_days, has_special_price
+from shelfcast.operators.clean_sales import CODE_CARRY_ROWS, coded_daily_sales, drop_price_code_days, has_special_price
 from shelfcast.operators.ledger import till_rows
 from shelfcast.operators.promo_calendar import promo_features
 from shelfcast.operators.rows import SERIES, distinct_values, first_received, last_received, select_stores
@@ -67,8 +67,9 @@ def forecast_feature_table(
     stores, state, store_list = _or_switched_on(feeds, stores), ChainState(feeds, workspace), feeds.table("stores")
     known = state.known_assortment(stores)
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
+    day_facts = [_stock_by_sale_day(feeds, stores), promos.withColumnRenamed("promo_date", "sale_date")]
     features = (
-        _sales_with_stock(feeds, known, stores, promos.withColumnRenamed("promo_date", "sale_date"))
+        coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
         .transform(drop_price_code_days)
         .join(first_received(known, SERIES, "item_class"), list(SERIES), "left")
         .transform(store_files.with_holidays, store_list, "sale_date")
@@ -127,9 +128,8 @@ def daily_forecast_run(
 
     origin, store_list = run_date - timedelta(days=1), feeds.table("stores", stores)
     models = workspace.store_table("forecast_models")
-    untrained = [store for store in stores if retrain or str(store) not in models.partitions]
-    usable = ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE")
-    history = _sales_with_stock(feeds, state.known_assortment(stores), stores).withColumn("usable", usable)
+    untrained = [store for store in stores if retrain or not models.has_partitions([store])]
+    history = _demand_history(feeds, state, stores, forecast.history_start(origin))
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
     outlooks = forecast.series_outlooks(history, promos, origin, for_training=bool(untrained))
 
@@ -147,7 +147,20 @@ def _or_switched_on(feeds: Feeds, stores: Sequence[int] | None) -> Sequence[int]
     return distinct_values(store_files.forecast_stores(feeds.table("stores")), "store_id")
 
 
-def _sales_with_stock(feeds: Feeds, known: DataFrame, stores: Sequence[int], *day_facts: DataFrame) -> DataFrame:
-    stock = last_received(feeds.table("stock_levels", stores), STOCK_DAY, "stock_qty")
-    facts = [stock.withColumnRenamed("stock_date", "sale_date"), *day_facts]
-    return coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, facts)
+def _stock_by_sale_day(feeds: Feeds, stores: Sequence[int]) -> DataFrame:
+    counts = last_received(feeds.table("stock_levels", stores), STOCK_DAY, "stock_qty")
+    return counts.withColumnRenamed("stock_date", "sale_date")
+
+
+def _demand_history(feeds: Feeds, state: ChainState, stores: Sequence[int], first_day: date) -> DataFrame:
+    """Clean sales from `first_day` on, flagged `usable`. The feeds are read only that far back, plus a price code."""
+    since = F.lit(first_day - timedelta(days=CODE_CARRY_ROWS))
+    listed = state.known_assortment(stores).where("first_seen IS NOT NULL")
+    days = coded_daily_sales(
+        feeds.table("daily_sales").where(F.col("sale_date") >= since),
+        listed.withColumn("first_seen", F.greatest("first_seen", since)),
+        feeds.table("price_history").where(F.col("price_date") >= since),
+        stores,
+        [_stock_by_sale_day(feeds, stores).where(F.col("sale_date") >= since)],
+    )
+    return days.withColumn("usable", ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import select_stores, stack
+from shelfcast.operators.rows import ARRIVAL, select_stores, stack
 from shelfcast.operators.stock import upsert_stock
 from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, STOCK, TILL, read_feed, refused_lines
 from shelfcast.sources.feeds import Feeds
@@ -46,7 +46,7 @@ def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = read_feed(feeds.table("landing_files"), STOCK)
     if table.exists():
         lines = stack(lines, table.read().where("from_file"))
-    return table.save(upsert_stock(feeds.table("stock_levels"), lines)).drop("seq", "line_no")
+    return table.save(upsert_stock(feeds.table("stock_levels"), lines)).drop(*ARRIVAL)
 
 
 def positive_forecasts(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:

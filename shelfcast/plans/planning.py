@@ -121,8 +121,7 @@ def campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each item's promotional demand moved from year to year."""
-    live = PromoRecord.read(Feeds(spark, data_dir)).live()
-    return seasonality.year_drift(seasonality.season_cells(live, "begin_year"))
+    return seasonality.year_drift(PromoRecord.read(Feeds(spark, data_dir)).live())
 
 
 def promo_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,9 @@ class ChainState:
 
     def apply_batch(self, batch: DataFrame, changed: Sequence[int], delivery: int | None = None) -> None:
         """Save the new calendar of the stores that a batch changes, in one step with the delivery's number."""
-        self._calendar.replace(upsert_promo_calendar(self.calendar(changed), batch, changed), changed, delivery)
+        is_as_delivered = not self._calendar.has_partitions(changed)
+        updated = upsert_promo_calendar(self.calendar(changed), batch, changed, has_repeats=is_as_delivered)
+        self._calendar.replace(updated, changed, delivery)
 
     def apply_inbox(self, inbox: PromoInbox) -> None:
         for batch, changed in inbox.waiting():
@@ -89,6 +91,6 @@ class ChainState:
 def _saved_or_delivered(saved: SavedTable, delivered: DataFrame, stores: Sequence[int] | None) -> DataFrame:
     if not saved.exists():
         return delivered
-    if stores is not None and set(map(str, stores)) <= set(saved.partitions):
+    if stores is not None and saved.has_partitions(stores):
         return saved.read(stores)
     return saved.read(stores).unionByName(delivered.where(~in_stores(saved.partitions)))

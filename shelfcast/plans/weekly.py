@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import half_month_season
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.operators.demand import baseline_demand
-from shelfcast.operators.episodes import promo_episodes
+from shelfcast.operators.episodes import bears_on_episodes, promo_episodes
+from shelfcast.operators.ledger import Ledger
 from shelfcast.operators.response import discount_response, response_points
 from shelfcast.operators.rows import SERIES, distinct_values
 from shelfcast.operators.stores import planning_stores
@@ -57,7 +58,8 @@ def measure_stores(
     feeds: Feeds, workspace: Workspace, state: ChainState, run_date: date, stores: Sequence[int]
 ) -> None:
     """Save the listed stores' baselines and episodes, both from one pass over their feeds."""
-    days = checkpoint(read_ledger(feeds, stores, state, with_stock=True))
+    ledger = read_ledger(feeds, stores, state, with_stock=True, with_prices=True).where(bears_on_episodes(run_date))
+    days = Ledger(*run_together(workspace.spark, lambda: checkpoint(ledger.days), lambda: checkpoint(ledger.spans)))
     run_together(
         workspace.spark,
         lambda: workspace.store_table("baseline_demand").replace(baseline_demand(days, run_date), stores),

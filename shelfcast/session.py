@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs of a run share most of their generated code, which the default cache is too small to keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A task stacks several sorts and aggregations, and each claims a whole page before it has seen a row.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every column costs more than planning the queries does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +36,9 @@ STORE_FOLDER_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
+_borrowers: Counter = Counter()
+_borrowers_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -38,15 +48,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of `settings` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, inside the block only, those of `settings` that the session's owner has not chosen.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
+    """
+    with _borrowers_lock:
+        borrowed = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
+            _borrowers[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _borrowers_lock:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -54,6 +73,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with default_settings(spark, STORE_FOLDER_SETTINGS), ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

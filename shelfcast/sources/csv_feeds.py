@@ -7,9 +7,10 @@ split and checked here with column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ DATE = Kind(text.parse_date, "bad_date", required=True)
 DECIMAL = Kind(text.parse_decimal, "bad_number")
 COUNT = Kind(text.parse_count, "bad_number")
 TEXT = Kind(lambda value: value)
+STORE = Kind(text.parse_store_id)
+TIME = Kind(text.parse_timestamp)
 
 # A line with several faults is refused for the first of these.
 _CHECK_ORDER = (ITEM, DATE, DECIMAL, COUNT)
@@ -64,6 +67,20 @@ class CsvFeed:
     def has_header(self) -> bool:
         return self.fields[0].header is not None
 
+    def path_values(self) -> dict[str, Column]:
+        """`store_id` and the `path_fields`, read from `file_path`."""
+        pattern = rf"\A{self.folder}/([0-9]+)" + "/([^/]+)" * max(len(self.path_fields), 1) + r"\.csv\z"
+        return {
+            field.column: field.kind.parse(F.regexp_extract("file_path", pattern, group))
+            for group, field in enumerate((Field("store_id", STORE), *self.path_fields), 1)
+        }
+
+    def is_in_folder(self) -> Column:
+        return F.col("file_path").startswith(f"{self.folder}/")
+
+    def path_fits(self) -> Column:
+        return reduce(and_, (value.isNotNull() for value in self.path_values().values()))
+
 
 TILL = CsvFeed(
     "check",
@@ -109,80 +126,91 @@ SUPPLIER_CHANGES = CsvFeed(
         Field("lead_days", COUNT, "LeadDays"),
         Field("cost", DECIMAL, "Cost"),
     ),
-    path_fields=(Field("operation", TEXT), Field("change_time", Kind(text.parse_timestamp))),
+    path_fields=(Field("operation", TEXT), Field("change_time", TIME)),
 )
 CSV_FEEDS = (TILL, MARKDOWNS, STOCK, FORECASTS, SUPPLIER_CHANGES)
 
 
 def feed_files(landing: DataFrame, feed: CsvFeed) -> DataFrame:
     """The landing files whose path fits `feed`, with `store_id` and the other values in the path."""
-    return _with_path_values(landing, feed).where("path_fits").drop("path_fits")
+    values = feed.path_values()
+    return landing.where(feed.is_in_folder()).withColumns(values).dropna(subset=list(values))
 
 
 def read_feed(landing: DataFrame, feed: CsvFeed) -> DataFrame:
     """One typed row per well-formed line, with its file's `seq` and `file_path` and its `line_no`."""
-    return _checked_lines(feed_files(landing, feed), feed).where("reason IS NULL").drop("reason", "line")
-
-
-def refused_lines(landing: DataFrame, feeds: tuple[CsvFeed, ...] = CSV_FEEDS) -> DataFrame:
-    """Everything that `read_feed` leaves out, with the reason. A file with a bad path is listed as line 0."""
-    parts = []
-    for feed in feeds:
-        files = _with_path_values(landing, feed)
-        lines = _checked_lines(files.where("path_fits"), feed).where("reason IS NOT NULL")
-        parts.append(lines.select("file_path", "line_no", "reason", "line"))
-        parts.append(files.where("NOT path_fits").selectExpr("file_path", "0", "'bad_path'", "NULL"))
-    return reduce(DataFrame.union, parts)
-
-
-def _with_path_values(landing: DataFrame, feed: CsvFeed) -> DataFrame:
-    pattern = rf"\A{feed.folder}/([0-9]+)" + "/([^/]+)" * max(len(feed.path_fields), 1) + r"\.csv\z"
-    fields = (Field("store_id", Kind(text.parse_store_id)), *feed.path_fields)
-    values = {
-        field.column: field.kind.parse(F.regexp_extract("file_path", pattern, group))
-        for group, field in enumerate(fields, 1)
-    }
-    files = landing.where(F.col("file_path").startswith(f"{feed.folder}/")).withColumns(values)
-    return files.withColumn("path_fits", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in values)))
-
-
-def _with_layout(files: DataFrame, feed: CsvFeed) -> DataFrame:
-    """Add each file's field count, `width`, and the `positions` of the feed's fields, -1 for an absent one."""
-    if not feed.has_header:
-        width = len(feed.fields)
-        return files.withColumns({"width": F.lit(width), "positions": F.lit(list(range(width)))})
-    first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
-    positions = [F.array_position("header", field.header).cast("int") - 1 for field in feed.fields]
-    files = files.withColumn("header", F.transform(text.split_fields(first_line), text.field_text))
-    return files.withColumns({"width": F.size("header"), "positions": F.array(*positions)})
+    typed = [_value(field, place).alias(field.column) for place, field in enumerate(feed.fields)]
+    in_path = [field.column for field in feed.path_fields]
+    return (
+        _data_lines(feed_files(landing, feed), [feed])
+        .select("seq", "file_path", "line_no", "store_id", *in_path, _once(*typed, _reason(feed).alias("reason")))
+        .where("reason IS NULL")
+        .drop("reason")
+    )
+
+
+def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = CSV_FEEDS) -> DataFrame:
+    """All that `read_feed` leaves out of any feed, with the reason. A file with a bad path is listed as line 0."""
+    files = landing.where(reduce(or_, (feed.is_in_folder() for feed in feeds)))
+    path_fits = _by_feed(feeds, CsvFeed.path_fits)
+    return (
+        _data_lines(files.where(path_fits), feeds)
+        .select("file_path", "line_no", _once(_by_feed(feeds, _reason).alias("reason")), "line")
+        .where("reason IS NOT NULL")
+        .union(files.where(~path_fits).selectExpr("file_path", "0", "'bad_path'", "NULL"))
+    )
 
 
-def _data_lines(files: DataFrame, feed: CsvFeed) -> DataFrame:
-    def lines_of(some: DataFrame) -> DataFrame:
-        return some.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")).drop("body")
+def _data_lines(files: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
+    """A row per non-empty data line: `line_no`, `line`, its `fields`, and its feed's fields as `text_0` and so on."""
+    first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
+    files = files.withColumn("header", F.transform(text.split_fields(first_line), text.field_text))
+    files = files.withColumn("layout", _by_feed(feeds, _layout))
 
-    files = _with_layout(files, feed)
+    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
     is_long = F.octet_length("body") > LONG_FILE_BYTES
-    lines = lines_of(files.where(~is_long)).union(lines_of(files.where(is_long)).hint("rebalance"))
-    return lines.where(f"index >= {int(feed.has_header)} AND line != ''").selectExpr("*", "index + 1 AS line_no")
-
-
-def _checked_lines(files: DataFrame, feed: CsvFeed) -> DataFrame:
-    """Every data line with its typed fields and the `reason` for refusing it, null if there is none."""
-    raw = {field: f"{field.column}_text" for field in feed.fields}
-    lines = (
-        _data_lines(files, feed)
-        .withColumn("fields", text.split_fields(F.col("line")))
-        .withColumns(
-            {name: text.field_text(F.expr(f"get(fields, positions[{i}])")) for i, name in enumerate(raw.values())}
-        )
-        .withColumns({field.column: field.kind.parse(F.col(name)) for field, name in raw.items()})
+    short, long = (files.where(size).select("*", numbered).drop("body") for size in (~is_long, is_long))
+    places = range(max(len(feed.fields) for feed in feeds))
+    return (
+        short.union(long.hint("rebalance"))
+        .where("index >= layout.header_lines AND line != ''")
+        .withColumns({"line_no": F.expr("index + 1"), "fields": text.split_fields(F.col("line"))})
+        .withColumns({f"text_{place}": F.expr(f"get(fields, get(layout.positions, {place}))") for place in places})
+        .withColumns({f"text_{place}": text.field_text(F.col(f"text_{place}")) for place in places})
     )
-    reason = F.when(F.expr("size(fields) != width"), "field_count")
-    for field in (field for kind in _CHECK_ORDER for field in feed.fields if field.kind is kind):
-        expected = "true" if field.kind.required else f"{raw[field]} IS NOT NULL"
-        reason = reason.when(F.expr(f"{field.column} IS NULL AND {expected}"), field.kind.fault)
-    # Filters stop at a generator. Pushed further down, they would split the line again for every field.
-    parsed = F.inline(F.array(F.struct(*(field.column for field in feed.fields), reason.alias("reason"))))
-    in_path = [field.column for field in feed.path_fields]
-    return lines.select("seq", "file_path", "line_no", "line", "store_id", *in_path, parsed)
+
+
+def _layout(feed: CsvFeed) -> Column:
+    """A file's number of `header_lines`, its `width` in fields, and the `positions` of the feed's, -1 if absent."""
+    if feed.has_header:
+        width, positions = "size(header)", [f"array_position(header, '{field.header}') - 1" for field in feed.fields]
+    else:
+        width, positions = len(feed.fields), map(str, range(len(feed.fields)))
+    listed = f"CAST(array({', '.join(positions)}) AS array<int>)"
+    return F.expr(f"struct({int(feed.has_header)} AS header_lines, {width} AS width, {listed} AS positions)")
+
+
+def _value(field: Field, place: int) -> Column:
+    return field.kind.parse(F.col(f"text_{place}"))
+
+
+def _reason(feed: CsvFeed) -> Column:
+    """Why a line of the feed is refused, or null."""
+    reason = F.when(F.expr("size(fields) != layout.width"), "field_count")
+    for kind in _CHECK_ORDER:
+        for place, field in enumerate(feed.fields):
+            if field.kind is kind:
+                is_expected = F.expr("true" if kind.required else f"text_{place} IS NOT NULL")
+                reason = reason.when(is_expected & _value(field, place).isNull(), kind.fault)
+    return reason
+
+
+def _by_feed(feeds: Sequence[CsvFeed], build: Callable[[CsvFeed], Column]) -> Column:
+    """`build` of the feed in whose folder a row's file lies."""
+    first, *others = feeds
+    return F.when(first.is_in_folder(), build(first)).otherwise(_by_feed(others, build)) if others else build(first)
+
+
+def _once(*columns: Column) -> Column:
+    """The columns behind a generator. A filter pushed past them would split the line anew for every field."""
+    return F.inline(F.array(F.struct(*columns)))

@@ -46,6 +46,9 @@ class SavedTable:
         """The partitions saved so far, including those that were saved without rows."""
         return list(self._versions)
 
+    def has_partitions(self, partitions: Iterable) -> bool:
+        return all(str(key) in self._versions for key in partitions)
+
     @property
     def position(self) -> int | None:
         """How far the table has got in its input, as given with the last write."""
@@ -133,7 +136,7 @@ class SavedTable:
             # Rebalancing splits a large store over many tasks and gives a small one a single file.
             rows = rows.hint("rebalance", self._partition_by[0])
         writer = rows.write.partitionBy(self._partition_by).options(**_FORMAT_OPTIONS[self._format])
-        with default_settings(rows.sparkSession, STORE_FOLDER_SETTINGS):
+        with default_settings(rows.sparkSession, STORE_FOLDER_SETTINGS if self._partition_by else {}):
             writer.save(self._folder(version), self._format)
         return {key: [version] for key in self._keys_in(version)}
 

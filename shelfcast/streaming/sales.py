@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.demand import FRAME_DAYS
 from shelfcast.operators.ledger import SALE_DAY, till_rows
 from shelfcast.operators.promo_calendar import PROMO_DAY
-from shelfcast.operators.rows import SERIES, first_received
+from shelfcast.operators.rows import SERIES, first_received, item_first, series_window
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.runner import fold_into
@@ -69,7 +69,7 @@ def _net_days(rows: DataFrame) -> DataFrame:
 
 
 def _recent_frames(rows: DataFrame) -> DataFrame:
-    series = Window.partitionBy(*SERIES)
+    series = series_window()
     spread_of_sold = "aggregate(days, 0D, (total, day) -> total + pow(day.qty - mean_qty, 2))"
     spread_of_empty = "(frame_days - size(days)) * mean_qty * mean_qty"
     return (
@@ -89,11 +89,13 @@ def _recent_frames(rows: DataFrame) -> DataFrame:
 def _promo_day_sales(batch: DataFrame, calendar: DataFrame) -> DataFrame:
     """The batch's sales per day on promotion, with the day's document. Only its dates of the calendar are read."""
     first, last = batch.agg(F.min("sale_date"), F.max("sale_date")).first()
-    documents = first_received(calendar.where(F.col("promo_date").between(first, last)), PROMO_DAY, "doc_id")
+    day = item_first(PROMO_DAY)
+    documents = first_received(calendar.where(F.col("promo_date").between(first, last)), day, "doc_id")
     return (
-        batch.groupBy(*SERIES, F.col("sale_date").alias("promo_date"))
+        batch.withColumnRenamed("sale_date", "promo_date")
+        .groupBy(*day)
         .agg(F.count("*").alias("till_rows"), F.sum("qty").alias("qty"), F.sum("sum_total").alias("takings"))
-        .join(documents.where("doc_id IS NOT NULL"), list(PROMO_DAY))
+        .join(documents.where("doc_id IS NOT NULL"), day)
         .selectExpr("*", "promo_date AS first_sale", "promo_date AS last_sale")
     )
 

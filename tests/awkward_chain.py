@@ -16,6 +16,7 @@ from tests.tables import day, workbook
 STORES = (57, 561, 571, 956, 1354, 1463, 1521, 2000)
 CLOSED_STORE, UNKNOWN_STORE = 2000, 9999
 ITEMS = (1, 2, 3, 4, 5, 6, 7, 2100000012073)
+RARE_ITEMS = (20, 22, 30)
 CLASSES = ("Хлеб", "хлеб", "Хлеб ", "Сыр", None)
 DOC_IDS = ("0", "7", "007", *(f"d{number}" for number in range(40)), "", None)
 PRICES = (100.0, 100.0, 80.0, 92.5, 95.0, 40.0, 0.0, -8.0, None)
@@ -58,6 +59,9 @@ class AwkwardChain:
         tables = {name: [make() for _ in range(count)] for name, (make, count) in makers.items()}
         busy_day = {"channel": "till", "store_id": 57, "item_id": 1, "sale_date": day("2022-08-20")}
         tables["daily_sales"] += [self.sale() | busy_day for _ in range(40)]
+        # Items with a row or two in all, so that some series have no recent day, or no day on promotion.
+        for name in ("daily_sales", "promo_calendar", "stock_levels", "price_history", "assortment"):
+            tables[name] += [makers[name][0]() | {"item_id": self.pick(*RARE_ITEMS)} for _ in range(60)]
         tables["item_links"] += [
             {"link_kind": "parent", "entity_id": child, "item_id": parent}
             for child, parent in [(2, 1), (3, 1), (3, 5), (4, 2), (6, 6), (20, 21), (21, 20), (22, 20), (2, 1)]
