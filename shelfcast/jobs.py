@@ -30,6 +30,7 @@ JOBS = {
         promotions.calendar_episodes,
         promotions.promo_features,
         items.assortment_refresh,
+        items.assortment_changes,
         items.item_master,
         items.item_root_parents,
         items.store_folder_overwrite,
@@ -56,6 +57,7 @@ JOBS = {
         planning.class_season_curve,
         planning.level_season_fit,
         planning.item_season_clusters,
+        planning.seasonal_factor_backtest,
         planning.planned_promo_volume,
         planning.response_points,
         planning.ridge_alpha_errors,
@@ -76,6 +78,7 @@ JOBS = {
         production.write_off_share,
         ingest.till_file_ingest,
         ingest.markdown_file_ingest,
+        ingest.landed_sales_rows,
         ingest.stock_file_upsert,
         ingest.positive_forecasts,
         ingest.landing_quarantine,

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import SERIES, dedupe_ordered, join_per_store, stack
+from shelfcast.operators.rows import SERIES, dedupe_ordered, first_received, join_per_store, stack
 from shelfcast.operators.stores import planning_stores
 
 LISTING_COLUMNS = ("seq", "store_id", "item_id", "item_class", "item_name", "first_seen")
@@ -36,6 +36,21 @@ def refresh_assortment(known: DataFrame, current: DataFrame, run_date: date) ->
     )
 
 
+def assortment_changes(known: DataFrame, current: DataFrame) -> DataFrame:
+    """The series that are 'new' in today's export, 'delisted' from it, or 'reclassified' in it.
+
+    A refresh keeps an item's first class for good, so the last kind is otherwise never noticed.
+    """
+    before = first_received(known, SERIES, "item_class").selectExpr(*SERIES, "item_class AS known_class", "1 AS was")
+    now = first_received(current, SERIES, "item_class").selectExpr(*SERIES, "item_class AS current_class", "1 AS stays")
+    kind = "CASE WHEN was IS NULL THEN 'new' WHEN stays IS NULL THEN 'delisted' ELSE 'reclassified' END"
+    return (
+        before.join(now, list(SERIES), "full")
+        .where("was IS NULL OR stays IS NULL OR known_class IS DISTINCT FROM current_class")
+        .selectExpr(*SERIES, f"{kind} AS change_kind", "known_class", "current_class")
+    )
+
+
 def item_master(assortment: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per item that a planning store lists today, from the first such store on the planning list."""
     places = planning_stores(stores).select("store_id", "planning_pos")

@@ -30,7 +30,7 @@ def is_kept_day(run_date: date) -> Column:
 def kept_days(ledger: Ledger, run_date: date, *facts: str) -> DataFrame:
     """One row per kept day with `qty`, `promo_type` (0 on a regular day) and the ledger's named `facts`."""
     days = spell_out_days(ledger.where(is_kept_day(run_date)), first_recent_day(run_date))
-    return days.where(is_kept_day(run_date)).selectExpr(*SALE_DAY, "qty", "coalesce(promo_type, 0) AS promo_type", *facts)
+    return days.where(is_kept_day(run_date)).select(*SALE_DAY, "qty", "promo_type", *facts).fillna({"promo_type": 0})
 
 
 def baseline_demand(ledger: Ledger, run_date: date, frame_days: int = FRAME_DAYS) -> DataFrame:
@@ -45,31 +45,28 @@ def baseline_demand(ledger: Ledger, run_date: date, frame_days: int = FRAME_DAYS
     def recent_days_since(day: str) -> Column:
         return F.greatest(F.datediff("last_day", F.greatest(day, recent_from)) + 1, F.lit(0))
 
-    is_kept, is_promo = is_kept_day(run_date), F.col("promo_type") != 0
-    correction = F.when(F.col("sale_date") >= recent_from, F.expr("IF(promo_type != 0, -1, 0)"))
-    correction = correction.otherwise(F.expr("IF(promo_type = 0, 1, 0)"))
+    is_kept, is_recent, is_promo = is_kept_day(run_date), F.col("sale_date") >= recent_from, F.col("promo_type") != 0
+    correction = F.when(is_recent & is_promo, -1).when(~is_recent & ~is_promo, 1).otherwise(0)
     from_end = so_far(series_window(F.desc("sale_date")))
-    regular_place = recent_days_since("sale_date") + F.sum("correction").over(from_end)
+    regular_place = recent_days_since("sale_date") + F.sum(correction).over(from_end)
     promo_place = F.count_if(is_promo).over(from_end)
-    regular_days = F.max(recent_days_since("first_day")) + F.sum("correction")
+    in_frame = {
+        "regular_qty": F.when(is_promo | (regular_place > frame_days), 0.0).otherwise(F.col("qty")),
+        "promo_qty": F.when(is_promo & (promo_place <= frame_days), F.col("qty")),
+    }
+
+    regular_days = F.max(recent_days_since("first_day")) + F.sum(correction)
+    last_kept = F.when(F.col("last_day") >= recent_from, F.col("last_day")).when(is_kept, F.col("sale_date"))
     series = (
         ledger.where(is_kept)
         .observed()
-        .withColumn("correction", correction)
-        .withColumns(
-            {
-                "regular_qty": F.when(is_promo | (regular_place > frame_days), 0.0).otherwise(F.col("qty")),
-                "promo_qty": F.when(is_promo & (promo_place <= frame_days), F.col("qty")),
-            }
-        )
+        .withColumns(in_frame)
         .groupBy(*SERIES)
         .agg(
             F.try_divide(F.sum("regular_qty"), F.least(regular_days, F.lit(frame_days))).alias("regular_mean"),
             F.avg("promo_qty").alias("promo_mean"),
             F.stddev_samp("promo_qty").alias("promo_std"),
-            F.max(F.when(F.col("last_day") >= recent_from, F.col("last_day")).when(is_kept, F.col("sale_date"))).alias(
-                "last_kept"
-            ),
+            F.max(last_kept).alias("last_kept"),
         )
     )
     return latest_snapshot(series, "last_kept")

@@ -130,7 +130,7 @@ def promo_uplift(
 
     # The interval includes the episode's own last day, so no episode is lost in the join.
     return (
-        join_on_dates(ledger.days.select(*SALE_DAY, "qty", "promo_day"), "sale_date", sides, "before_first", "after_last")
+        join_on_dates(ledger.days, "sale_date", sides, "before_first", "after_last")
         .groupBy(*report)
         .agg(regular_mean("before").alias("before_mean"), regular_mean("after").alias("after_mean"))
         .withColumn("uplift", F.try_divide("qty_mean", "before_mean"))

@@ -146,7 +146,7 @@ def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[dat
     """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it."""
     span = (min(origins) - timedelta(days=LEVEL_DAYS - 1), max(origins) + timedelta(days=HORIZON_DAYS))
     offers = promos.selectExpr(*SERIES, "promo_date AS sale_date", "least(coalesce(discount, 0), 1) AS discount")
-    first_row_age = F.expr("max(CASE WHEN has_row THEN age END)").over(Window.partitionBy(*item_first(SERIES), "origin"))
+    outlook = Window.partitionBy(*item_first(SERIES), "origin")
     return (
         stack(history.select(*SALE_DAY, "qty", "usable"), offers)
         .where(F.col("sale_date").between(*span))
@@ -160,7 +160,7 @@ def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[dat
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.datediff("origin", "sale_date"))
         .where(F.col("age").between(-HORIZON_DAYS, LEVEL_DAYS - 1))
-        .withColumn("first_row_age", first_row_age)
+        .withColumn("first_row_age", F.expr("max(CASE WHEN has_row THEN age END)").over(outlook))
         .where("age <= first_row_age")
     )
 

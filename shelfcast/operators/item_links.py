@@ -6,11 +6,15 @@ work be read back, and a loop ends when the data says so rather than at a fixed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.rows import stack
-from shelfcast.storage.scratch import checkpoint, checkpoint_and_count
+from shelfcast.storage.scratch import checkpoint
+
+LINK = ("store_id", "entity_id", "item_id")
 
 
 def direct_parents(item_links: DataFrame) -> DataFrame:
@@ -25,20 +29,18 @@ def root_parents(item_links: DataFrame) -> DataFrame:
     Each pass sends a child to the ancestor of its ancestor, so the passes grow with the logarithm of the depth.
     While any chain with an end is unfinished, a pass finishes some of it; what is left then runs in circles.
     """
-    walks = direct_parents(item_links).selectExpr("child_id", "parent_id AS reached", "1L AS hops", "true AS is_open")
-    walks, still_open = checkpoint_and_count(walks, "is_open")
-    was_open = None
-    while 0 < still_open != was_open:
+
+    def jump(walks: DataFrame) -> DataFrame:
         onward = walks.selectExpr("child_id AS via", "reached AS beyond", "hops AS more", "is_open AS goes_on")
-        walks = walks.join(onward, F.expr("reached = via AND is_open"), "left").selectExpr(
+        return walks.join(onward, F.expr("reached = via AND is_open"), "left").selectExpr(
             "child_id",
             "coalesce(beyond, reached) AS reached",
             "hops + coalesce(more, 0) AS hops",
             "coalesce(goes_on, false) AS is_open",
         )
-        was_open = still_open
-        walks, still_open = checkpoint_and_count(walks, "is_open")
-    return walks.selectExpr(
+
+    start = direct_parents(item_links).selectExpr("child_id", "parent_id AS reached", "1L AS hops", "true AS is_open")
+    return _until_stable(start, jump, "is_open").selectExpr(
         "child_id AS item_id",
         "CASE WHEN NOT is_open THEN reached END AS root_id",
         "CASE WHEN NOT is_open THEN int(hops) END AS hops",
@@ -50,7 +52,7 @@ def production_links(item_links: DataFrame) -> DataFrame:
     """Each store's production catalog with repeated links folded: their summed `coeff`, and how many had one."""
     return (
         item_links.where("link_kind = 'catalog' AND catalog_type = 1 AND store_id IS NOT NULL")
-        .groupBy("store_id", "entity_id", "item_id")
+        .groupBy(*LINK)
         .agg(F.sum("replacement_coeff").alias("coeff"), F.count("replacement_coeff").alias("copies"))
     )
 
@@ -63,57 +65,61 @@ def explode_recipes(item_links: DataFrame) -> DataFrame:
     those are summed into one row, which keeps the work small where their number is exponential.
     """
     links = checkpoint(production_links(item_links).where("copies > 0"))
-    steps = checkpoint(
-        links.join(_looping_links(links), ["store_id", "entity_id", "item_id"], "left").selectExpr(
-            "store_id", "entity_id AS source", "item_id AS entity_id", "coeff", "copies", "loops IS NOT NULL AS loops"
-        )
-    )
+    steps = checkpoint(_mark_loops(links).withColumnsRenamed({"entity_id": "source", "item_id": "entity_id"}))
     finals = links.join(links.selectExpr("store_id", "entity_id AS item_id"), ["store_id", "item_id"], "left_anti")
     frontier = (
         finals.select("store_id", "item_id")
         .distinct()
         .selectExpr("*", "item_id AS entity_id", "array(item_id) AS seen", "1L AS paths", "1D AS total_coeff")
     )
-    lengths = []
-    found = None
-    while found != 0:
-        longer = (
-            frontier.join(steps, ["store_id", "entity_id"])
-            .where("NOT array_contains(seen, source)")
-            .groupBy(
-                "store_id",
-                "item_id",
-                F.col("source").alias("entity_id"),
-                F.expr("IF(loops, sort_array(array_append(seen, source)), array(source)) AS seen"),
-            )
-            .agg(F.expr("sum(paths * copies) AS paths"), F.expr("sum(total_coeff * coeff) AS total_coeff"))
-        )
-        frontier, found = checkpoint_and_count(longer)
-        lengths.append(frontier.withColumn("hops", F.lit(len(lengths) + 1)))
+    by_length = []
+    while not by_length or not frontier.isEmpty():
+        frontier = checkpoint(_one_link_longer(frontier, steps))
+        by_length.append(frontier.withColumn("hops", F.lit(len(by_length) + 1)))
     return (
-        stack(*lengths)
-        .groupBy("store_id", "entity_id", "item_id")
+        stack(*by_length)
+        .groupBy(*LINK)
         .agg(F.sum("paths").alias("paths"), F.max("hops").alias("max_hops"), F.sum("total_coeff").alias("total_coeff"))
     )
 
 
-def _looping_links(links: DataFrame) -> DataFrame:
-    """Pairs of `entity_id` and `item_id`, marked `loops`, that include exactly the links on a cycle."""
-    core, size = links.select("store_id", "entity_id", "item_id"), None
-    # A link that nothing leads to, or that leads to nothing, is on no cycle. Peeling those leaves very few.
-    previous = -1
-    while 0 != size != previous:
-        entered = core.selectExpr("store_id", "item_id AS entity_id")
-        left = core.selectExpr("store_id", "entity_id AS item_id")
-        inner = core.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
-        previous = size
-        core, size = checkpoint_and_count(inner)
-
-    # Among the rest, a link is on a cycle if its item leads back to its entity.
-    reach, previous = core, -1
-    while 0 != size != previous:
-        first = reach.withColumnRenamed("item_id", "via")
-        joined = first.join(reach.withColumnRenamed("entity_id", "via"), ["store_id", "via"]).drop("via")
-        previous = size
-        reach, size = checkpoint_and_count(reach.unionByName(joined).distinct())
-    return reach.selectExpr("store_id", "item_id AS entity_id", "entity_id AS item_id", "true AS loops")
+def _one_link_longer(frontier: DataFrame, steps: DataFrame) -> DataFrame:
+    seen = F.expr("IF(loops, sort_array(array_append(seen, source)), array(source)) AS seen")
+    return (
+        frontier.join(steps, ["store_id", "entity_id"])
+        .where("NOT array_contains(seen, source)")
+        .groupBy("store_id", "item_id", F.col("source").alias("entity_id"), seen)
+        .agg(F.expr("sum(paths * copies) AS paths"), F.expr("sum(total_coeff * coeff) AS total_coeff"))
+    )
+
+
+def _mark_loops(links: DataFrame) -> DataFrame:
+    """Add `loops`: whether a link's item leads back to its entity.
+
+    A link that nothing leads to, or that leads to nothing, is on no loop. Peeling those off leaves very few, so
+    only among these is it worked out what leads where.
+    """
+
+    def peel(rest: DataFrame) -> DataFrame:
+        entered = rest.selectExpr("store_id", "item_id AS entity_id")
+        left = rest.selectExpr("store_id", "entity_id AS item_id")
+        return rest.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
+
+    def double_reach(reach: DataFrame) -> DataFrame:
+        first, second = (reach.withColumnRenamed(end, "via") for end in ("item_id", "entity_id"))
+        return reach.unionByName(first.join(second, ["store_id", "via"]).drop("via")).distinct()
+
+    reach = _until_stable(_until_stable(links.select(*LINK), peel), double_reach)
+    back = reach.selectExpr("store_id", "item_id AS entity_id", "entity_id AS item_id", "true AS loops")
+    return links.join(back, list(LINK), "left").fillna({"loops": False})
+
+
+def _until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], condition: str = "true") -> DataFrame:
+    """Repeat `step` until the number of rows that meet `condition` is 0 or stops changing."""
+    previous = None
+    while True:
+        rows = checkpoint(step(rows))
+        count = rows.where(condition).count()
+        if count in (0, previous):
+            return rows
+        previous = count

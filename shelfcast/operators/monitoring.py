@@ -37,6 +37,7 @@ def freshness_report(
         forecast_files.select("store_id", F.timestamp_add("HOUR", F.lit(offset_hours), "modified_at").alias("updated")),
         forecast_stores(stores).select("store_id", "forecast_on"),
     )
+    status = "CASE WHEN files = 0 THEN 'missing' WHEN fresh_files > 0 THEN 'fresh' ELSE 'stale' END"
     return (
         entries.groupBy("store_id")
         .agg(
@@ -45,7 +46,7 @@ def freshness_report(
             F.count_if(F.col("updated") > local_time(cutoff)).alias("fresh_files"),
             F.max("updated").alias("last_updated"),
         )
-        .selectExpr("*", "CASE WHEN files = 0 THEN 'missing' WHEN fresh_files > 0 THEN 'fresh' ELSE 'stale' END AS status")
+        .withColumn("status", F.expr(status))
     )
 
 
@@ -69,5 +70,8 @@ def forecast_accuracy(forecast_lines: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.max("prediction").alias("prediction"), F.expr("coalesce(sum(qty), 0) AS actual"))
         .where("prediction IS NOT NULL")
         .groupBy("store_id")
-        .agg(F.count("*").alias("forecasts"), *(snap_to_zero(F.expr(sql)).alias(name) for name, sql in measures.items()))
+        .agg(
+            F.count("*").alias("forecasts"),
+            *(snap_to_zero(F.expr(measure)).alias(name) for name, measure in measures.items()),
+        )
     )

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.operators.campaigns import CAMPAIGN, campaign_totals, discount_band, exclude_seasons
 from shelfcast.operators.rows import dedupe_ordered
+from shelfcast.settings import BACKTEST_START
 
 MIN_CAMPAIGN_STORES = 11
 # The candidate penalties, in tenths.
 ALPHA_TENTHS = tuple(range(1, 10))
 SCENARIO_PERCENTS = tuple(range(5, 61, 5))
-BACKTEST_START = date(2020, 1, 1)
 
 
 def response_points(promos: DataFrame, min_stores: int = MIN_CAMPAIGN_STORES) -> DataFrame:

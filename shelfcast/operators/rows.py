@@ -12,12 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfcast.storage.scratch import checkpoint
+
 SERIES = ("store_id", "item_id")
 
 # The order in which the lines of files arrived. The path parts files of a drop folder that share a time.
 ARRIVAL = ("seq", "file_path", "line_no")
 
-# Stores, deliveries and months are the only things that a job ever lists in memory.
+# Stores, deliveries, months and partitions are the only things that a job ever lists in memory.
 MAX_LISTED = 100_000
 
 
@@ -116,7 +118,24 @@ def join_on_dates(
         .withColumnsRenamed(keys)
     )
     matches = " AND ".join([*(f"{key} = {keys[key]}" for key in item_first(keys)), f"{day} BETWEEN {first} AND {last}"])
-    return rows.withColumn("_stretch", stretch_of(day)).join(pieces, F.expr(matches), how).drop("_stretch", *keys.values())
+    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces, F.expr(matches), how)
+    return joined.drop("_stretch", *keys.values())
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Add a column that counts all rows in the given order, without passing them through one task.
+
+    The rows are sorted across partitions and numbered within each. Only the partitions' sizes meet in one place.
+    """
+    placed = checkpoint(
+        rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    shifts = []
+    for part, lowest, size in sorted(collect_bounded(placed.groupBy("_part").agg(F.min("_id"), F.count("*")))):
+        shifts += [0] * (part - len(shifts)) + [first - lowest]
+        first += size
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    return placed.withColumn(name, F.expr(f"_id + get(array({listed}), _part)")).drop("_part", "_id")
 
 
 def collect_bounded(rows: DataFrame) -> list:

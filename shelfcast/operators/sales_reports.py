@@ -84,14 +84,15 @@ def holiday_lift(sales: DataFrame, stores: DataFrame, items: DataFrame) -> DataF
     store_days = by_day_kind(till.select("store_id", "sale_date").distinct())
     three_kinds = store_days.groupBy("day_kind").agg(F.count("*").alias("trading_days"))
     per_item = by_day_kind(till).groupBy("item_id", "day_kind").agg(F.sum("qty").alias("qty"))
-    ordinary_rate = F.expr("max(CASE WHEN day_kind = 'ordinary' THEN qty / trading_days END)")
+    rate = F.col("qty") / F.col("trading_days")
+    ordinary_rate = F.max(F.when(F.col("day_kind") == "ordinary", rate)).over(Window.partitionBy("item_class"))
     return (
         _with_class(per_item, items)
         .groupBy("item_class", "day_kind")
         .agg(F.expr("coalesce(sum(qty), 0) AS qty"))
         .join(F.broadcast(three_kinds), "day_kind")
         .select("item_class", "day_kind", "qty", "trading_days")
-        .withColumn("lift", F.try_divide(F.expr("qty / trading_days"), ordinary_rate.over(Window.partitionBy("item_class"))))
+        .withColumn("lift", F.try_divide(rate, ordinary_rate))
     )
 
 
@@ -151,7 +152,8 @@ def active_items(sales: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
         .groupBy("store_id", F.trunc("sale_date", "month").alias("sale_month"))
         .agg(F.count("*").alias("till_rows"), F.hll_sketch_agg("item_id", sketch_bits).alias("items"))
     )
-    quarter = Window.partitionBy("store_id").orderBy(F.year("sale_month") * 12 + F.month("sale_month")).rangeBetween(-2, 0)
+    month_number = F.year("sale_month") * 12 + F.month("sale_month")
+    quarter = Window.partitionBy("store_id").orderBy(month_number).rangeBetween(-2, 0)
     return months.select(
         "store_id",
         "sale_month",

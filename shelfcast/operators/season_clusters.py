@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import SEASONS_PER_YEAR
@@ -38,20 +38,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[Dat
     No cluster is empty, so there are fewer than `clusters` if there are fewer different profiles.
     """
     # Profiles that differ only by the noise of summation are one shape, and must not be parted.
-    items = checkpoint(profiles.withColumn("shape", F.transform("profile", lambda factor: F.rint(factor * 1e11) / 1e11)))
+    items = checkpoint(profiles.withColumn("shape", F.expr("transform(profile, factor -> rint(factor * 1e11) / 1e11)")))
     centres, means = ([], []) if items.isEmpty() else _settle(items, _first_centres(items, clusters), clusters)
-    members = items.withColumn("cluster_no", _nearest(centres)).select(
-        "item_id",
-        "cluster_no",
-        F.sqrt(_squared_distance(F.col("profile"), _matrix(means)[F.col("cluster_no")])).alias("distance"),
-    )
+    members = items.withColumn("cluster_no", _nearest(centres))
+    distance = F.sqrt(_squared_distance(F.col("profile"), _matrix(means)[F.col("cluster_no")]))
     mean_factors = (
-        items.sparkSession.range(1)
-        .select(F.posexplode(_matrix(means)).alias("cluster_no", "mean"))
-        .select("cluster_no", F.posexplode("mean").alias("index", "factor"))
-        .selectExpr("cluster_no", "index + 1 AS season", "factor")
+        members.select("cluster_no", F.posexplode("profile").alias("index", "factor"))
+        .groupBy("cluster_no", F.expr("index + 1 AS season"))
+        .agg(F.avg("factor").alias("factor"))
     )
-    return members, mean_factors
+    return members.select("item_id", "cluster_no", distance.alias("distance")), mean_factors
 
 
 def _first_centres(items: DataFrame, clusters: int) -> list[list[float]]:
@@ -73,30 +69,39 @@ def _first_centres(items: DataFrame, clusters: int) -> list[list[float]]:
 
 
 def _settle(items: DataFrame, centres: list, clusters: int) -> tuple[list, list]:
-    """Lloyd passes, each one aggregation. Returns the centres that define the clusters, and their means."""
+    """Lloyd passes. Returns the centres that define the settled clusters, and those clusters' means."""
     earlier = None
     while True:
-        assigned = items.withColumn("cluster_no", _nearest(centres))
-        moved = F.lit(True) if earlier is None else F.col("cluster_no") != _nearest(earlier)
-        gap = _squared_distance(F.col("shape"), _matrix(centres)[F.col("cluster_no")])
-        summary = assigned.groupBy("cluster_no").agg(
-            F.count("*").alias("items"),
-            F.count_if(moved).alias("moved"),
-            F.expr(f"array({', '.join(f'avg(profile[{i}])' for i in range(SEASONS_PER_YEAR))}) AS mean"),
-            F.max(F.struct(gap.alias("gap"), "shape")).alias("farthest"),
-            F.expr("min(shape) != max(shape) AS is_mixed"),
-        )
-        groups = sorted(summary.collect())
+        groups = _describe_clusters(items, centres, earlier)
         means = [group.mean for group in groups]
-        mixed = [group.farthest for group in groups if group.is_mixed]
-        if len(groups) < clusters and mixed:
-            earlier, centres = None, [*means, max(mixed).shape]
-        elif sum(group.moved for group in groups) <= UNSETTLED_SHARE * sum(group["items"] for group in groups):
+        strays = [group.farthest for group in groups if group.is_mixed]
+        if len(groups) < clusters and strays:
+            # A cluster is missing: the item that fits its own worst founds it.
+            earlier, centres = None, [*means, max(strays).shape]
+        elif sum(group.moved for group in groups) <= UNSETTLED_SHARE * sum(group.size for group in groups):
             return earlier, centres
         else:
             earlier, centres = [centres[group.cluster_no] for group in groups], means
 
 
+def _describe_clusters(items: DataFrame, centres: list, earlier: list | None) -> list[Row]:
+    """A row per centre that has items, in order. `moved` counts those that the `earlier` centres put elsewhere."""
+    moved = F.lit(True) if earlier is None else F.col("cluster_no") != _nearest(earlier)
+    gap = _squared_distance(F.col("shape"), _matrix(centres)[F.col("cluster_no")])
+    summary = (
+        items.withColumn("cluster_no", _nearest(centres))
+        .groupBy("cluster_no")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(moved).alias("moved"),
+            F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in range(SEASONS_PER_YEAR))}) AS mean"),
+            F.max(F.struct(gap.alias("gap"), "shape")).alias("farthest"),
+            F.expr("min(shape) != max(shape) AS is_mixed"),
+        )
+    )
+    return sorted(summary.collect())
+
+
 def _matrix(rows: list[list[float]]) -> Column:
     text = ", ".join(f"array({', '.join(f'{value!r}D' for value in row)})" for row in rows)
     return F.expr(f"CAST(array({text}) AS array<array<double>>)")

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import SEASONS_PER_YEAR, all_seasons, day_of_year_to_date, half_month_season
 from shelfcast.operators.campaigns import CAMPAIGN
-from shelfcast.operators.rows import SERIES, item_first, join_per_store, series_window
+from shelfcast.operators.rows import SERIES, item_first, join_lookup, join_per_store, series_window
 from shelfcast.operators.stores import mean_by_format
 from shelfcast.settings import SEASON_CURVE_STORE
 
-FIT_SWEEPS = 10
-
 
 def live_promotions(promos: DataFrame, items: DataFrame) -> DataFrame:
     """Promotions summed per series, first day and type, without dead campaigns and delisted items."""
@@ -103,9 +101,13 @@ def class_season_curve(stores: DataFrame, source_store: int = SEASON_CURVE_STORE
 def seasonal_index(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `factor` of each season in which an item was promoted, averaging 1 over those seasons."""
     relative = F.try_divide("cell", F.avg("cell").over(Window.partitionBy(*item_first(SERIES), *by)))
-    seasons = cells.withColumn("relative", relative).groupBy("item_id", *by, "season").agg(F.avg("relative").alias("mean"))
     factor = F.try_divide("mean", F.avg("mean").over(Window.partitionBy("item_id", *by)))
-    return seasons.select("item_id", *by, "season", factor.alias("factor"))
+    return (
+        cells.withColumn("relative", relative)
+        .groupBy("item_id", *by, "season")
+        .agg(F.avg("relative").alias("mean"))
+        .select("item_id", *by, "season", factor.alias("factor"))
+    )
 
 
 def seasonal_factors(cells: DataFrame, items: DataFrame, class_curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -130,50 +132,17 @@ def seasonal_factors(cells: DataFrame, items: DataFrame, class_curve: DataFrame,
     )
 
 
-def level_season_fit(promos: DataFrame, sweeps: int = FIT_SWEEPS) -> DataFrame:
-    """Seasonal factors fitted in turn with store levels, as cell = level of the store x factor of the season.
-
-    A store that promotes only in strong seasons has too high a plain mean, which flattens the plain factors.
-    An item's table of stores by seasons fits in one row, so all sweeps run inside one expression instead of
-    shuffling twice each.
-    """
-    cells = (
-        promos.groupBy(*SERIES, half_month_season("date_begin").alias("season"))
-        .agg(F.avg("qty_mean").alias("cell"))
-        .where("cell > 0")
-        .repartition("item_id")
-    )
-    stores = cells.groupBy(*SERIES).agg(
-        F.expr("struct(sum(cell) AS total, map_from_entries(collect_list(struct(season, cell))) AS cells) AS store")
-    )
-    items = stores.groupBy("item_id").agg(F.collect_list("store").alias("stores"))
-
-    def total(values, term):
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
-
-    def season_column(season):
-        members = F.filter(
-            F.sequence(F.lit(0), F.size("stores") - 1), lambda i: F.col("stores")[i].cells[season].isNotNull()
-        )
-        season_total = total(members, lambda i: F.col("stores")[i].cells[season])
-        return F.struct(members.alias("members"), season_total.alias("total"))
-
-    def sweep(factors, _):
-        levels = F.transform("stores", lambda s: s.total / total(F.map_keys(s.cells), lambda n: factors[n - 1]))
-        # Passing the levels through a one-element array has them computed once, not once per season.
-        return F.transform(
-            F.array(levels),
-            lambda known: F.transform("seasons", lambda s: F.try_divide(s.total, total(s.members, lambda i: known[i]))),
-        )[0]
-
-    start = F.transform(all_seasons(), lambda _: F.lit(1.0)).cast("array<double>")
+def planning_errors(promos: DataFrame, levels: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per item, how far `promos` sold from their series' level, with the seasonal factor and without it."""
+    planned = join_lookup(promos.withColumn("season", half_month_season("date_begin")), levels, SERIES)
     return (
-        items.withColumn("seasons", F.transform(all_seasons(), season_column))
-        .withColumn("factors", F.aggregate(F.array_repeat(F.lit(0), sweeps), start, sweep))
-        .select("item_id", F.posexplode(F.arrays_zip("seasons", "factors")).alias("index", "fit"))
-        .selectExpr("item_id", "index + 1 AS season", "bigint(size(fit.seasons.members)) AS cells", "fit.factors AS factor")
-        .where("cells > 0")
-        .withColumn("factor", F.col("factor") / F.avg("factor").over(Window.partitionBy("item_id")))
+        join_lookup(planned, factors, ["item_id", "season"], "left")
+        .groupBy("item_id")
+        .agg(
+            F.count("*").alias("test_promos"),
+            F.expr("avg(abs(qty_mean - promo_level * coalesce(factor, 1))) AS seasonal_mae"),
+            F.expr("avg(abs(qty_mean - promo_level)) AS level_mae"),
+        )
     )
 
 

@@ -52,19 +52,25 @@ def supplier_history(changes: DataFrame) -> DataFrame:
     first change of the series' next day, which closes its last period.
     """
     kept = dedupe_ordered(changes, [*SERIES, "change_time"], F.desc("file_path"), F.desc("line_no"))
-    kept = checkpoint(kept.selectExpr(*SERIES, "date(change_time) AS day", "struct(change_time, operation) AS event", *TERMS))
+    events = checkpoint(
+        kept.selectExpr(*SERIES, "date(change_time) AS day", "struct(change_time, operation) AS event", *TERMS)
+    )
     closers = (
-        kept.groupBy(*SERIES, "day")
+        events.groupBy(*SERIES, "day")
         .agg(F.min("event").alias("event"))
         .withColumn("event", F.lead("event").over(series_window("day")))
         .where("event IS NOT NULL")
     )
     within_day = Window.partitionBy(*SERIES, "day").orderBy("event.change_time")
     return (
-        stack(kept, closers)
+        stack(events, closers)
         .withColumn("next", F.lead("event").over(within_day))
         .where(f"event.operation = '{INSERT}' AND date(event.change_time) = day")
         .selectExpr(
-            *SERIES, "event.change_time AS valid_from", "next.change_time AS valid_to", "next.operation AS ended_by", *TERMS
+            *SERIES,
+            "event.change_time AS valid_from",
+            "next.change_time AS valid_to",
+            "next.operation AS ended_by",
+            *TERMS,
         )
     )

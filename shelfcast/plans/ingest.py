@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import ARRIVAL, select_stores, stack
+from shelfcast.operators.rows import ARRIVAL, number_rows, select_stores, stack
 from shelfcast.operators.stock import upsert_stock
-from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, STOCK, TILL, read_feed, refused_lines
+from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, ONLINE, STOCK, TILL, read_feed, refused_lines
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import read_store_formats
 from shelfcast.storage.saved_table import SavedTable
@@ -37,6 +38,24 @@ def markdown_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_path", "line_no", *SALE_DAY, "price_normal", "price", "qty")
 
 
+def landed_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the till, markdown and online files into the rows that continue the `daily_sales` table.
+
+    Their `seq` goes on from the table's highest, in the order in which files and lines arrived.
+    """
+    feeds = Feeds(spark, data_dir)
+    landing, loaded = feeds.table("landing_files"), feeds.table("daily_sales")
+    shared = (*ARRIVAL, *SALE_DAY, "qty", "modified_at AS loaded_at")
+    channels = {
+        TILL: ("'till' AS channel", "price_base", "sum_total"),
+        MARKDOWNS: ("'markdown' AS channel", "price_normal AS price_base", "price * qty AS sum_total"),
+        ONLINE: ("'online' AS channel",),
+    }
+    lines = [read_feed(landing, feed, "modified_at").selectExpr(*shared, *own) for feed, own in channels.items()]
+    highest = loaded.agg(F.max("seq")).first()[0] or 0
+    return number_rows(stack(*lines), ARRIVAL, "seq", first=highest + 1).select(loaded.columns)
+
+
 def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the stock files into the stock table and save one count per series and day.
 

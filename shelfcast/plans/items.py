@@ -30,6 +30,12 @@ def assortment_refresh(
     return state.known_assortment(stores).drop("seq")
 
 
+def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview which items a refresh would add or drop, and which it would keep under an outdated class."""
+    listings = Feeds(spark, data_dir).table("assortment")
+    return assortment.assortment_changes(assortment.edition(listings, "known"), assortment.edition(listings, "current"))
+
+
 def item_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle one class and name per item for the whole chain."""
     feeds = Feeds(spark, data_dir)

@@ -7,15 +7,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import campaigns, response, season_clusters, seasonality
 from shelfcast.operators.assortment import item_master
+from shelfcast.operators.level_season_fit import fit_levels_and_seasons
 from shelfcast.operators.promo_calendar import upsert_promo_calendar
 from shelfcast.operators.rows import in_stores, stack
 from shelfcast.operators.stores import mean_by_format, of_stores, planning_stores
 from shelfcast.plans.promotions import whole_inbox
 from shelfcast.session import run_together
-from shelfcast.settings import DEFAULT_RUN_DATE
+from shelfcast.settings import BACKTEST_START, DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import read_store_formats
 from shelfcast.storage.scratch import checkpoint
@@ -152,7 +154,7 @@ def class_season_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_season_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit seasonal factors jointly with store levels, free of the bias of when each store promotes."""
-    return seasonality.level_season_fit(planning_promos(Feeds(spark, data_dir)))
+    return fit_levels_and_seasons(planning_promos(Feeds(spark, data_dir)))
 
 
 def item_season_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -164,6 +166,15 @@ def item_season_clusters(spark: SparkSession, data_dir: str, out_dir: str | None
     return workspace.table("item_season_clusters").read()
 
 
+def seasonal_factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check on later promotions whether each item's seasonal factors improve on its plain levels."""
+    record = PromoRecord.read(Feeds(spark, data_dir))
+    is_earlier = F.col("date_begin") < BACKTEST_START
+    cells = checkpoint(replace(record, promos=record.promos.where(is_earlier)).cells())
+    later = record.promos.where(~is_earlier)
+    return seasonality.planning_errors(later, seasonality.promo_levels(cells), record.factors(cells))
+
+
 def planned_promo_volume(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Estimate each series' sales over its coming promotion days, those in the inbox included."""
     feeds = Feeds(spark, data_dir)

@@ -1,6 +1,7 @@
 -- Monthly quantities per channel for stores, formats and the chain.
 SELECT sale_month,
-       CASE WHEN grouping(store_id) = 0 THEN 'store' WHEN grouping(store_format) = 0 THEN 'format' ELSE 'chain' END AS grain,
+       CASE WHEN grouping(store_id) = 0 THEN 'store'
+            WHEN grouping(store_format) = 0 THEN 'format' ELSE 'chain' END AS grain,
        store_format, store_id,
        coalesce(sum(qty) FILTER (channel = 'till'), 0) AS till_qty,
        coalesce(sum(qty) FILTER (channel = 'markdown'), 0) AS markdown_qty,

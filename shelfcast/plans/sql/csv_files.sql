@@ -1,4 +1,4 @@
--- The files below the five CSV folders, with the values in their path and whether the path fits.
+-- The files below the CSV folders, with the values in their path and whether the path fits.
 SELECT seq, file_path, modified_at, body, split_part(file_path, '/', 1) AS feed,
        try_cast(split_part(file_path, '/', 2) AS bigint) AS store_id,
        split_part(file_path, '/', 3) AS operation,
@@ -8,4 +8,4 @@ SELECT seq, file_path, modified_at, body, split_part(file_path, '/', 1) AS feed,
                AND regexp_full_match(file_path, 'provider/\d+/[^/]+/\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}\.csv')
            ELSE regexp_full_match(file_path, '[a-z]+/\d+/[^/]+\.csv')
        END AS path_fits
-FROM landing_files WHERE regexp_matches(file_path, '^(check|markdown|stock|provider|predictions)/')
+FROM landing_files WHERE regexp_matches(file_path, '^(check|markdown|online|stock|provider|predictions)/')

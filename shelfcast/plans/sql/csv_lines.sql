@@ -13,9 +13,12 @@ split AS (
 headed AS (
     SELECT *, CASE WHEN feed = 'markdown' THEN ['date', 'Item', 'normal', 'price', 'quantity']
                    ELSE first_value(fields) OVER (PARTITION BY seq ORDER BY line_no) END AS header,
-           CASE feed WHEN 'check' THEN 'DateFact' WHEN 'stock' THEN 'DateEnd' ELSE 'date' END AS date_name,
-           CASE feed WHEN 'check' THEN ['Qnty', 'PriceBase', 'SumTotal'] WHEN 'markdown' THEN ['normal', 'price', 'quantity']
-                     WHEN 'stock' THEN ['StockQuantity'] WHEN 'predictions' THEN ['prediction'] ELSE ['Cost'] END AS number_names
+           CASE WHEN feed IN ('check', 'online') THEN 'DateFact' WHEN feed = 'stock' THEN 'DateEnd'
+                ELSE 'date' END AS date_name,
+           CASE feed WHEN 'check' THEN ['Qnty', 'PriceBase', 'SumTotal']
+                     WHEN 'markdown' THEN ['normal', 'price', 'quantity']
+                     WHEN 'online' THEN ['Qnty'] WHEN 'stock' THEN ['StockQuantity']
+                     WHEN 'predictions' THEN ['prediction'] ELSE ['Cost'] END AS number_names
     FROM split
 ),
 named AS (
@@ -27,7 +30,8 @@ named AS (
     FROM headed WHERE line != '' AND (line_no > 1 OR feed = 'markdown')
 )
 SELECT seq, feed, file_path, modified_at, line_no, line, store_id, operation, change_time, supplier,
-       CASE WHEN regexp_full_match(item_text, '\d+(\.0)?') THEN try_cast(split_part(item_text, '.', 1) AS bigint) END AS item_id,
+       CASE WHEN regexp_full_match(item_text, '\d+(\.0)?')
+            THEN try_cast(split_part(item_text, '.', 1) AS bigint) END AS item_id,
        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d') THEN try_cast(date_text AS date) END AS line_date,
        try_cast(lead_text AS int) AS lead_days,
        [try_cast(number AS double) FOR number IN number_texts] AS numbers,

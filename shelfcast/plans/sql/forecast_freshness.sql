@@ -1,6 +1,7 @@
 -- Each store's forecast files against 15:00 local time on the run date.
 WITH files AS (
-    SELECT store_id, modified_at + INTERVAL 3 HOUR AS updated FROM {{csv_files}} WHERE feed = 'predictions' AND path_fits
+    SELECT store_id, modified_at + INTERVAL 3 HOUR AS updated
+    FROM {{csv_files}} WHERE feed = 'predictions' AND path_fits
 )
 SELECT store_id, coalesce(bool_or(forecast_on), false) AS expected, count(updated) AS files,
        count(*) FILTER (updated > TIMESTAMP '2022-09-05 15:00:00') AS fresh_files, max(updated) AS last_updated,

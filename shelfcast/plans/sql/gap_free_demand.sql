@@ -23,6 +23,7 @@ rolled AS (
     FROM filled LEFT JOIN parents USING (item_id) GROUP BY 1, 2, 3
 )
 SELECT store_id, item_id, sale_date,
-       CASE WHEN markdown_qty IS NULL THEN qty ELSE greatest(qty - markdown_qty, 0) END + coalesce(online_qty, 0) AS qty,
+       CASE WHEN markdown_qty IS NULL THEN qty ELSE greatest(qty - markdown_qty, 0) END
+           + coalesce(online_qty, 0) AS qty,
        price_base
 FROM rolled LEFT JOIN {{side_channel_days}} USING (store_id, item_id, sale_date)

@@ -7,7 +7,8 @@ WITH till AS (
 totals AS (
     SELECT item_class, day_kind, sum(coalesce(qty, 0)) AS qty, trading_days
     FROM till JOIN {{item_master}} USING (item_id)
-    JOIN (SELECT day_kind, count(DISTINCT (store_id, sale_date)) AS trading_days FROM till GROUP BY ALL) USING (day_kind)
+    JOIN (SELECT day_kind, count(DISTINCT (store_id, sale_date)) AS trading_days FROM till GROUP BY ALL)
+        USING (day_kind)
     WHERE item_class IS NOT NULL GROUP BY item_class, day_kind, trading_days
 )
 SELECT t.*, t.qty / t.trading_days / nullif(o.qty / o.trading_days, 0) AS lift

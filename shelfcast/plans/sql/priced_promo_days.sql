@@ -16,7 +16,8 @@ repaired AS (
            later AS (PARTITION BY store_id, item_id ORDER BY sale_date DESC)
 )
 SELECT d.store_id, d.item_id, sale_date, episode_no, episode_day, coalesce(promo_type, 0) AS promo_type, qty,
-       regular AS price_before, price_promo, (regular - price_promo) / nullif(regular + 0.00001, 0) AS discount, stock_qty
+       regular AS price_before, price_promo,
+       (regular - price_promo) / nullif(regular + 0.00001, 0) AS discount, stock_qty
 FROM repaired d
 LEFT JOIN {{last_stock_counts}} s ON d.store_id = s.store_id AND d.item_id = s.item_id AND sale_date = stock_date
 WHERE episode_no IS NOT NULL

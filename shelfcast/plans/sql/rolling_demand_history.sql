@@ -8,9 +8,12 @@ WITH rolled AS (
     WINDOW frame AS (PARTITION BY store_id, item_id, promo_type = 0 ORDER BY sale_date ROWS 13 PRECEDING)
 )
 SELECT store_id, item_id, sale_date, qty, promo_type,
-       coalesce(last_value(regular IGNORE NULLS) OVER earlier, last_value(regular IGNORE NULLS) OVER later) AS regular_mean,
-       coalesce(last_value(promo IGNORE NULLS) OVER earlier, last_value(promo IGNORE NULLS) OVER later) AS promo_mean,
-       coalesce(last_value(spread IGNORE NULLS) OVER earlier, last_value(spread IGNORE NULLS) OVER later) AS promo_std
+       coalesce(last_value(regular IGNORE NULLS) OVER earlier,
+                last_value(regular IGNORE NULLS) OVER later) AS regular_mean,
+       coalesce(last_value(promo IGNORE NULLS) OVER earlier,
+                last_value(promo IGNORE NULLS) OVER later) AS promo_mean,
+       coalesce(last_value(spread IGNORE NULLS) OVER earlier,
+                last_value(spread IGNORE NULLS) OVER later) AS promo_std
 FROM rolled
 WINDOW earlier AS (PARTITION BY store_id, item_id ORDER BY sale_date),
        later AS (PARTITION BY store_id, item_id ORDER BY sale_date DESC)

@@ -1,6 +1,7 @@
 -- Each item and type's own factors, with the item's class coefficients in the gaps.
 WITH relatives AS (
-    SELECT *, cell / nullif(avg(cell) OVER (PARTITION BY store_id, item_id, promo_type), 0) AS share FROM {{typed_cells}}
+    SELECT *, cell / nullif(avg(cell) OVER (PARTITION BY store_id, item_id, promo_type), 0) AS share
+    FROM {{typed_cells}}
 ),
 own AS (
     SELECT item_id, promo_type, season,

@@ -6,4 +6,5 @@ FROM (
     SELECT seq, line_no, store_id, item_id, line_date, numbers[1], true
     FROM {{csv_lines}} WHERE feed = 'stock' AND reason IS NULL
 )
-QUALIFY row_number() OVER (PARTITION BY store_id, item_id, stock_date ORDER BY from_file DESC, seq DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY store_id, item_id, stock_date ORDER BY from_file DESC, seq DESC, line_no DESC) = 1

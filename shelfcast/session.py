@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # A task stacks several sorts and aggregations, and each claims a whole page before it has seen a row.
     "spark.buffer.pageSize": "4m",
+    # Let Spark drop a checkpoint once no plan uses it, or a long stream would fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning the queries does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

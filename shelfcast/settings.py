@@ -18,5 +18,8 @@ SEASON_CURVE_STORE = 1354
 # The day from which child items were on offer, whether or not they sold at once.
 CHILD_ITEMS_SINCE = date(2021, 3, 9)
 
+# Backtests learn from the promotions that began before this day and are scored on the others.
+BACKTEST_START = date(2020, 1, 1)
+
 # Times of the past supplier merges that a catch-up from an empty state repeats.
 PAST_SUPPLIER_MERGES = (datetime(2022, 8, 1),)

@@ -102,6 +102,14 @@ MARKDOWNS = CsvFeed(
         Field("qty", DECIMAL),
     ),
 )
+ONLINE = CsvFeed(
+    "online",
+    (
+        Field("item_id", ITEM, "Item"),
+        Field("sale_date", DATE, "DateFact"),
+        Field("qty", DECIMAL, "Qnty"),
+    ),
+)
 STOCK = CsvFeed(
     "stock",
     (
@@ -128,7 +136,9 @@ SUPPLIER_CHANGES = CsvFeed(
     ),
     path_fields=(Field("operation", TEXT), Field("change_time", TIME)),
 )
-CSV_FEEDS = (TILL, MARKDOWNS, STOCK, FORECASTS, SUPPLIER_CHANGES)
+
+# The feeds whose refused lines are quarantined unless a caller names others.
+QUARANTINED_FEEDS = (TILL, MARKDOWNS, STOCK, FORECASTS, SUPPLIER_CHANGES)
 
 
 def feed_files(landing: DataFrame, feed: CsvFeed) -> DataFrame:
@@ -137,19 +147,19 @@ def feed_files(landing: DataFrame, feed: CsvFeed) -> DataFrame:
     return landing.where(feed.is_in_folder()).withColumns(values).dropna(subset=list(values))
 
 
-def read_feed(landing: DataFrame, feed: CsvFeed) -> DataFrame:
-    """One typed row per well-formed line, with its file's `seq` and `file_path` and its `line_no`."""
+def read_feed(landing: DataFrame, feed: CsvFeed, *file_columns: str) -> DataFrame:
+    """One typed row per well-formed line, with where it came from and any further `file_columns` of its file."""
     typed = [_value(field, place).alias(field.column) for place, field in enumerate(feed.fields)]
-    in_path = [field.column for field in feed.path_fields]
+    origin = ("seq", "file_path", "line_no", "store_id", *(field.column for field in feed.path_fields), *file_columns)
     return (
         _data_lines(feed_files(landing, feed), [feed])
-        .select("seq", "file_path", "line_no", "store_id", *in_path, _once(*typed, _reason(feed).alias("reason")))
+        .select(*origin, _once(*typed, _reason(feed).alias("reason")))
         .where("reason IS NULL")
         .drop("reason")
     )
 
 
-def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = CSV_FEEDS) -> DataFrame:
+def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = QUARANTINED_FEEDS) -> DataFrame:
     """All that `read_feed` leaves out of any feed, with the reason. A file with a bad path is listed as line 0."""
     files = landing.where(reduce(or_, (feed.is_in_folder() for feed in feeds)))
     path_fits = _by_feed(feeds, CsvFeed.path_fits)

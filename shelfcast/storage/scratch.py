@@ -32,9 +32,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from the stored copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def checkpoint_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`checkpoint`, with the number of rows that meet a condition, for a loop to decide whether to go on."""
-    stored = checkpoint(rows)
-    return stored, stored.where(condition).count()

@@ -94,8 +94,8 @@ class AwkwardChain:
             for _ in range(150)
         ]
         curve = [
-            {"item_class": self.pick(*CLASSES), "dayofyear": self.pick(None, *range(6, 367, 5)), "y": self.pick(*PRICES)}
-            for _ in range(900)
+            {"item_class": self.pick(*CLASSES), "dayofyear": number, "y": self.pick(*PRICES)}
+            for number in self.random.choices([None, *range(6, 367, 5)], k=900)
         ]
         return {
             "store_id": store,
@@ -197,6 +197,7 @@ class AwkwardChain:
         layouts = {
             "check": ["DateFact", "Item", "Qnty", "PriceBase", "SumTotal"],
             "markdown": ["date", "Item", "normal", "price", "quantity"],
+            "online": ["DateFact", "Item", "Qnty"],
             "stock": ["DateEnd", "Item", "StockQuantity"],
             "predictions": ["date", "Item", "prediction"],
         }
@@ -206,7 +207,8 @@ class AwkwardChain:
             for number in range(25)
         }
         for _ in range(90):
-            operation, moment = self.pick("insert", "insert", "delete", "Insert", "a=b %"), self.near("2022-07-30", spread=4)
+            operation = self.pick("insert", "insert", "delete", "Insert", "a=b %")
+            moment = self.near("2022-07-30", spread=4)
             path = f"provider/{self.pick(57, 571, 1354)}/{operation}/{moment} {self.pick(10, 23)}:00:00.000001.csv"
             bodies[path] = self.csv_body(["Item", "Supplier", "LeadDays", "Cost"], True)
         bodies |= dict.fromkeys(BROKEN_PATHS, "Item\n1\n")

@@ -99,4 +99,5 @@ def test_a_missing_price_feed_leaves_the_columns_but_a_missing_sales_feed_fails(
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         forecasting.clean_daily_sales(spark, str(tmp_path))
     deliver(tmp_path, "daily_sales", arrow_table("daily_sales", sales("2022-08-01", [5])))
-    assert values(forecasting.clean_daily_sales(spark, str(tmp_path)), "qty", "price", "price_code") == [(5, None, None)]
+    cleaned = forecasting.clean_daily_sales(spark, str(tmp_path))
+    assert values(cleaned, "qty", "price", "price_code") == [(5, None, None)]

@@ -98,7 +98,8 @@ def test_the_daily_run_scores_with_saved_models_and_trains_only_missing_ones(spa
     models.replace(models.read().withColumn("weights", F.col("weights").withField("intercept", F.lit(-99.0))))
 
     def stores_expecting_sales(**options) -> set[int]:
-        return set(values(daily_forecast_run(spark, promoted_chain, out_dir, **options).where("prediction > 0"), "store_id"))
+        forecast = daily_forecast_run(spark, promoted_chain, out_dir, **options)
+        return set(values(forecast.where("prediction > 0"), "store_id"))
 
     assert stores_expecting_sales() == {1}
     assert stores_expecting_sales(retrain=True) == {1, 2}

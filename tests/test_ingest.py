@@ -44,7 +44,8 @@ def test_every_line_is_either_loaded_or_quarantined_with_its_first_fault(spark,
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.till_file_ingest, ingest.landing_quarantine, suppliers.supplier_change_archive, ingest.stock_file_upsert]
+    "job",
+    [ingest.till_file_ingest, ingest.landing_quarantine, suppliers.supplier_change_archive, ingest.stock_file_upsert],
 )
 def test_overlapping_loads_add_up_to_one_load_of_all_files(spark, chain, awkward_chain, out_dir, job):
     landed = read_table(awkward_chain, "landing_files").to_pylist()

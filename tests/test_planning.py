@@ -128,4 +128,4 @@ def test_the_sample_chains_items_are_clustered_and_the_mean_profiles_saved(spark
     check_clusters(table.to_numpy(), members, 8)
     saved = Workspace(spark, out_dir).table("season_cluster_profiles").read().toPandas()
     means = table.groupby(dict(values(members, "item_id", "cluster_no"))).mean()
-    assert saved.pivot(index="cluster_no", columns="season", values="factor").to_numpy() == pytest.approx(means.to_numpy())
+    assert np.allclose(saved.pivot(index="cluster_no", columns="season", values="factor"), means, rtol=1e-9)

@@ -30,8 +30,8 @@ def test_ingredients_count_as_their_items_and_unknown_ones_go(spark, chain):
 @pytest.mark.parametrize("run_date, last_rate", [("2022-01-11", 2), ("2022-02-05", 1)])
 def test_the_last_delivery_counts_only_once_it_has_lasted(spark, chain, run_date, last_rate):
     data = chain(consumption=[use("2022-01-01", 10), use("2022-01-06", 30)])
-    days = values(production.daily_consumption(spark, data, run_date=day(run_date), stores=[1]), "use_date", "daily_qty")
-    assert [qty for _, qty in days] == [2, 2, 2, 2, 2, last_rate]
+    days = production.daily_consumption(spark, data, run_date=day(run_date), stores=[1])
+    assert [qty for _, qty in values(days, "use_date", "daily_qty")] == [2, 2, 2, 2, 2, last_rate]
 
 
 def test_a_write_off_takes_every_later_coefficient_change(spark, chain):
@@ -45,7 +45,8 @@ def test_a_write_off_takes_every_later_coefficient_change(spark, chain):
 
 
 def test_long_chains_of_parents_end_and_chains_into_a_loop_do_not(spark, chain):
-    pairs = [*((child, child + 1) for child in range(1, 131)), (200, 201), (201, 202), (202, 203), (203, 201), (300, 300)]
+    pairs = [(child, child + 1) for child in range(1, 131)]
+    pairs += [(200, 201), (201, 202), (202, 203), (203, 201), (300, 300)]
     data = chain(item_links=[{"link_kind": "parent", "entity_id": child, "item_id": parent} for child, parent in pairs])
     assert values(items.item_root_parents(spark, data), "item_id", "root_id", "hops", "cyclic") == [
         *((child, 131, 131 - child, False) for child in range(1, 131)),
@@ -71,7 +72,7 @@ def test_recipes_equal_a_walk_of_every_path(request, spark, data):
 
     for store, entity in onward:
         walk(store, [entity], 1.0)
-    rows = [(*key, len(found), max(hops for hops, _ in found), sum(c for _, c in found)) for key, found in paths.items()]
+    rows = [(*key, len(found), max(found)[0], sum(coeff for _, coeff in found)) for key, found in paths.items()]
     schema = "store_id long, entity_id long, item_id long, paths long, max_hops int, total_coeff double"
     assert_same_rows(production.recipe_explosion(spark, data_dir), spark.createDataFrame(rows, schema))
 
