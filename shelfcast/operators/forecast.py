@@ -107,7 +107,7 @@ def train_models(outlooks: DataFrame, stores: DataFrame, origin: date) -> DataFr
     """
     days = _days_ahead(outlooks.where(F.col("origin") < origin), stores)
     examples = checkpoint(days.where("target IS NOT NULL").select("store_id", "target", *FEATURES))
-    weights = dict(zip(("intercept", *FEATURES), _fit_departures(examples)))
+    weights = dict.fromkeys(("intercept", *FEATURES), 0.0) | _fit_departures(examples)
     weights["base"] += 1
 
     fitted = " + ".join([f"{weights['intercept']}D", *(f"{weights[name]}D * {name}" for name in FEATURES)])
@@ -130,16 +130,22 @@ def forecast(models: DataFrame, outlooks: DataFrame, stores: DataFrame, origin:
     return days.selectExpr(*SERIES, "forecast_date", f"expm1(least(greatest({level}, 0), 700)) AS prediction")
 
 
-def _fit_departures(examples: DataFrame) -> list[float]:
-    """The intercept and the weights of `FEATURES` that best explain how targets depart from the base level."""
-    labelled = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("target - base AS label"))
-    count, spread = labelled.agg(F.count("*"), F.stddev_pop("label")).first()
-    if not spread:
-        return [0.0] * (1 + len(FEATURES))
+def _fit_departures(examples: DataFrame) -> dict[str, float]:
+    """The intercept and weights that best explain how targets depart from the base level.
+
+    A feature that never varies, such as the holiday flag in weeks without one, gets no weight.
+    """
+    labelled = examples.withColumn("label", F.expr("target - base"))
+    deviations = [f"stddev_pop({name}) AS {name}" for name in ("label", *FEATURES)]
+    spread = labelled.selectExpr("count(*) AS size", *deviations).first()
+    varying = [name for name in FEATURES if spread[name]]
+    if not spread.label or not varying:
+        return {}
     # MLlib penalises the mean error of a standardised label. Undoing both lets the penalty fade as data grows.
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY * spread / count, standardization=False)
-    fit = regression.fit(labelled)
-    return [fit.intercept, *fit.coefficients.toArray().tolist()]
+    penalty = RIDGE_PENALTY * spread.label / spread.size
+    regression = LinearRegression(solver="normal", regParam=penalty, standardization=False)
+    fit = regression.fit(labelled.select(array_to_vector(F.array(*varying)).alias("features"), "label"))
+    return {"intercept": fit.intercept, **dict(zip(varying, fit.coefficients.toArray().tolist()))}
 
 
 def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[date]) -> DataFrame:

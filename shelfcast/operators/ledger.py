@@ -104,14 +104,19 @@ def day_ledger(
         feeds.append(stock.selectExpr(*SERIES, "stock_date AS sale_date", "seq AS stock_seq", "stock_qty"))
         facts["stock_qty"] = F.max_by("stock_qty", "stock_seq")
     days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in facts.items()))
+    return Ledger(days, series_spans(sales, item_links, children_since))
 
+
+def series_spans(sales: DataFrame, item_links: DataFrame, children_since: date = CHILD_ITEMS_SINCE) -> DataFrame:
+    """The `spans` of a ledger. A series that includes a child item is observed from `children_since` at the latest."""
+    first_sales = till_rows(sales).groupBy(*SERIES).agg(F.min("sale_date").alias("sale_date"))
     on_offer = F.when(F.col("child_id").isNotNull(), F.lit(children_since))
     starts = (
-        till_rows(rolled)
+        roll_up_to_parent(first_sales.withColumn("channel", F.lit("till")), item_links)
         .groupBy(*SERIES)
         .agg(F.min("sale_date").alias("first_sale"), F.min(F.least("sale_date", on_offer)).alias("first_day"))
     )
-    return Ledger(days, join_per_store(starts, last_till_dates(sales)))
+    return join_per_store(starts, last_till_dates(sales))
 
 
 def _idle_item_prices(till: DataFrame) -> DataFrame:

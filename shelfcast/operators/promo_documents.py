@@ -85,7 +85,7 @@ def overlap_conflicts(merged: DataFrame) -> DataFrame:
     offers = real_offers(merged).withColumn("rank", precedence())
     winners = offers.selectExpr(*SERIES, "date_begin AS overlap_begin", "struct(rank, date_end, price_promo) AS winner")
     return (
-        join_on_dates(winners, "overlap_begin", offers, "date_begin", "date_end", stretch_days=4)
+        join_on_dates(winners, "overlap_begin", offers, "date_begin", "date_end", stretch_days=8)
         .where("winner.rank > rank")
         .selectExpr(
             "winner.rank.seq AS winner_seq",

@@ -118,7 +118,8 @@ def join_on_dates(
         .withColumnsRenamed(keys)
     )
     matches = " AND ".join([*(f"{key} = {keys[key]}" for key in item_first(keys)), f"{day} BETWEEN {first} AND {last}"])
-    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces, F.expr(matches), how)
+    # Spark's size estimate overlooks what an explode adds, so it must not be the reason for a broadcast.
+    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces.hint("shuffle_hash"), F.expr(matches), how)
     return joined.drop("_stretch", *keys.values())
 
 
@@ -138,6 +139,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return placed.withColumn(name, F.expr(f"_id + get(array({listed}), _part)")).drop("_part", "_id")
 
 
+def highest_seq(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("seq")).first()[0]
+
+
 def collect_bounded(rows: DataFrame) -> list:
     """Collect a list that is short by nature, and fail if the data says otherwise."""
     found = rows.limit(MAX_LISTED + 1).collect()

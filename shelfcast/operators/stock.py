@@ -11,14 +11,17 @@ from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, item_first
 STOCK_DAY = (*SERIES, "stock_date")
 
 
-def upsert_stock(stock: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """One count per series and day: a file's beats the table's, and a later one an earlier one.
+def pooled_counts(stock: DataFrame, file_lines: DataFrame) -> DataFrame:
+    """The counts of the stock table and of stock files in one shape, with their month and order of arrival."""
+    return stack(
+        file_lines.selectExpr(*STOCK_DAY, "stock_qty", "true AS from_file", *ARRIVAL),
+        stock.selectExpr(*STOCK_DAY, "stock_qty", "false AS from_file", "seq"),
+    ).withColumn("stock_month", F.trunc("stock_date", "month"))
 
-    The result keeps the `ARRIVAL` columns, so its rows from files can compete again with later files.
-    """
-    lines = file_lines.selectExpr(*STOCK_DAY, "stock_qty", "true AS from_file", *ARRIVAL)
-    counts = stack(lines, stock.selectExpr(*STOCK_DAY, "stock_qty", "false AS from_file", "seq"))
-    return dedupe_ordered(counts, STOCK_DAY, F.desc("from_file"), *map(F.desc, ARRIVAL))
+
+def standing_counts(pooled: DataFrame) -> DataFrame:
+    """One of the pooled counts per series and day: a file's beats the table's, and a later one an earlier one."""
+    return dedupe_ordered(pooled, STOCK_DAY, F.desc("from_file"), *map(F.desc, ARRIVAL))
 
 
 def latest_stock(stock: DataFrame) -> DataFrame:

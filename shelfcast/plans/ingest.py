@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import ARRIVAL, number_rows, select_stores, stack
-from shelfcast.operators.stock import upsert_stock
+from shelfcast.operators.rows import ARRIVAL, highest_seq, number_rows, select_stores, stack
+from shelfcast.operators.stock import pooled_counts, standing_counts
 from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, ONLINE, STOCK, TILL, read_feed, refused_lines
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import read_store_formats
@@ -52,20 +52,21 @@ def landed_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ONLINE: ("'online' AS channel",),
     }
     lines = [read_feed(landing, feed, "modified_at").selectExpr(*shared, *own) for feed, own in channels.items()]
-    highest = loaded.agg(F.max("seq")).first()[0] or 0
-    return number_rows(stack(*lines), ARRIVAL, "seq", first=highest + 1).select(loaded.columns)
+    return number_rows(stack(*lines), ARRIVAL, "seq", first=(highest_seq(loaded) or 0) + 1).select(loaded.columns)
 
 
 def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the stock files into the stock table and save one count per series and day.
 
-    Counts that earlier runs took from files stay, even once those files have left the drop folder.
+    A later run takes only the stock table's new rows, and rewrites only the months that they or the files touch.
     """
-    feeds, table = Feeds(spark, data_dir), Workspace(spark, out_dir).table("stock")
-    lines = read_feed(feeds.table("landing_files"), STOCK)
-    if table.exists():
-        lines = stack(lines, table.read().where("from_file"))
-    return table.save(upsert_stock(feeds.table("stock_levels"), lines)).drop(*ARRIVAL)
+    feeds, table = Feeds(spark, data_dir), Workspace(spark, out_dir).table("stock", "stock_month")
+    stock = feeds.table("stock_levels")
+    if table.position is not None:
+        stock = stock.where(F.col("seq") > table.position)
+    counts = standing_counts(pooled_counts(stock, read_feed(feeds.table("landing_files"), STOCK)))
+    table.merge(counts, lambda saved, new: standing_counts(stack(saved, new)), highest_seq(stock))
+    return table.read().drop("stock_month", *ARRIVAL)
 
 
 def positive_forecasts(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:

@@ -21,6 +21,8 @@ class Feeds:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        if not Folder(spark, self.data_dir).exists():
+            raise FileNotFoundError(f"there is no data folder {self.data_dir}")
 
     def table(self, name: str, stores: Sequence[int] | None = None) -> DataFrame:
         """A whole table, or the rows of some stores."""
@@ -36,6 +38,8 @@ class Feeds:
         options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         if name == "landing_files" and not self._has(name):
             return scan_drop_folder(self.spark, f"{self.data_dir}/landing", options)
+        if not self._has(name):
+            raise FileNotFoundError(f"there is no table {name}.parquet in {self.data_dir}")
         # A plain path would have to be a folder; a pattern matches a single file as well.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)

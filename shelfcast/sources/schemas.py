@@ -49,4 +49,4 @@ TABLE_SCHEMAS = {
 }
 
 # A chain that lacks one of these has nothing to apply from it. Any other missing table is an error.
-OPTIONAL_TABLES = frozenset({"price_history", "promo_docs"})
+OPTIONAL_TABLES = frozenset({"price_history"})

@@ -28,8 +28,8 @@ def scan_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [row for workbook in batch["workbook"] for row in read_columns(workbook, names)]
-            yield pd.DataFrame(rows, columns=columns, dtype=object)
+            for workbook in batch["workbook"]:
+                yield pd.DataFrame(read_columns(workbook, names), columns=columns, dtype=object)
 
     workbooks = files.select("workbook").where("workbook IS NOT NULL")
     return workbooks.mapInPandas(decode, ", ".join(f"{column} string" for column in columns))

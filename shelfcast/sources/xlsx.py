@@ -25,7 +25,7 @@ _UNREADABLE = (
 
 
 def read_columns(workbook: bytes, headers: Sequence[str]) -> list[list[str | None]]:
-    """The rows below the header row, as the text under each of `headers`. None for an unreadable workbook."""
+    """The rows below the header row, as the text under each of `headers`. An unreadable workbook has none."""
     try:
         rows = dict(_sheet_rows(zipfile.ZipFile(io.BytesIO(workbook))))
     except _UNREADABLE:

@@ -59,8 +59,7 @@ class SavedTable:
         if not self.exists():
             raise FileNotFoundError(f"nothing has been saved to {self.path}")
         schema = StructType.fromJson(self._journal.record["schema"])
-        wanted = self._versions if partitions is None else {str(key) for key in partitions}
-        folders = [self._folder(version, key) for key in wanted for version in self._versions.get(key, ())]
+        folders = self.current_folders(partitions)
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
@@ -106,6 +105,11 @@ class SavedTable:
             touched = distinct_values(changes, self._partition_by[0])
         self.replace(combine(self.read(touched), changes), touched, position)
 
+    def current_folders(self, partitions: Iterable | None = None) -> list[str]:
+        """The folders that hold the current rows, for readers outside Spark."""
+        wanted = self._versions if partitions is None else dict.fromkeys(map(str, partitions))
+        return [self._folder(version, key) for key in wanted for version in self._versions.get(key, ())]
+
     def superseded_folders(self) -> list[str]:
         """The data folders that are not current. They can be expired while no job is using the table."""
         on_disk = [name.partition("=") for name in Folder(self.spark, self.path).names()]

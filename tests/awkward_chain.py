@@ -207,7 +207,7 @@ class AwkwardChain:
             for number in range(25)
         }
         for _ in range(90):
-            operation = self.pick("insert", "insert", "delete", "Insert", "a=b %")
+            operation = self.pick("insert", "insert", "delete", self.pick("Insert", " a=b % ", "007", "замена"))
             moment = self.near("2022-07-30", spread=4)
             path = f"provider/{self.pick(57, 571, 1354)}/{operation}/{moment} {self.pick(10, 23)}:00:00.000001.csv"
             bodies[path] = self.csv_body(["Item", "Supplier", "LeadDays", "Cost"], True)

@@ -21,6 +21,12 @@ def test_a_job_takes_its_options_and_exports_its_result(spark, awkward_chain, ou
     assert_same_rows(spark.read.parquet(out_dir), expected)
 
 
+@pytest.mark.parametrize("job", ["price_validity_intervals", "stream_latest_stock"])
+def test_a_mistyped_data_folder_is_an_error_and_not_an_empty_result(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError):
+        main([job, "--data-dir", str(tmp_path / "nowhere")])
+
+
 def test_a_job_that_depends_on_the_date_must_be_given_one(capsys):
     with pytest.raises(SystemExit):
         main(["weekly_planning_run", "--data-dir", "anywhere"])

@@ -50,7 +50,7 @@ def test_every_line_is_either_loaded_or_quarantined_with_its_first_fault(spark,
 def test_overlapping_loads_add_up_to_one_load_of_all_files(spark, chain, awkward_chain, out_dir, job):
     landed = read_table(awkward_chain, "landing_files").to_pylist()
     stock = read_table(awkward_chain, "stock_levels").to_pylist()
-    job(spark, chain(landing_files=landed[60:], stock_levels=stock), out_dir)
+    job(spark, chain(landing_files=landed[60:], stock_levels=stock[:5000]), out_dir)
     table = job(spark, chain(landing_files=landed[:120], stock_levels=stock), out_dir)
     assert_same_rows(table, expected_rows(awkward_chain, job.__name__))
 
