@@ -1 +1 @@
-"""DataFrame-to-DataFrame steps. They take all stores at once and neither read nor save tables."""
+"""DataFrame-to-DataFrame steps. They take all stores at once and touch no storage but scratch space."""

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
-from shelfcast.operators.rows import SERIES, join_lookup, join_per_store, series_window, stack
+from shelfcast.operators.rows import SERIES, join_per_store, series_window, stack
 from shelfcast.settings import CHILD_ITEMS_SINCE
+from shelfcast.storage.scratch import with_measured_size
 
 SALE_DAY = (*SERIES, "sale_date")
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
@@ -68,9 +69,9 @@ def last_till_dates(sales: DataFrame) -> DataFrame:
     return till_rows(sales).groupBy("store_id").agg(F.max("sale_date").alias("last_day"))
 
 
-def roll_up_to_parent(sales: DataFrame, item_links: DataFrame) -> DataFrame:
+def roll_up_to_parent(sales: DataFrame, parents: DataFrame) -> DataFrame:
     """Book the till rows of child items to their parent, one hop only. `child_id` says which child it was."""
-    linked = join_lookup(sales, direct_parents(item_links), F.expr("item_id = child_id AND channel = 'till'"), "left")
+    linked = sales.join(parents, F.expr("item_id = child_id AND channel = 'till'"), "left")
     return linked.withColumn("item_id", F.coalesce("parent_id", "item_id")).drop("parent_id")
 
 
@@ -88,7 +89,8 @@ def day_ledger(
     - With `stock`, it has its last count as `stock_qty`.
     - `with_prices` adds `price_base`, the greatest at the till, where an item without one counts with 0.
     """
-    rolled = roll_up_to_parent(sales, item_links)
+    parents = with_measured_size(direct_parents(item_links))
+    rolled = roll_up_to_parent(sales, parents)
     quantities = channel_quantities()
     price = F.expr("CASE WHEN channel = 'till' THEN coalesce(price_base, 0) END AS price_base")
     feeds = [rolled.withColumns(quantities).select(*SALE_DAY, *quantities, price)]
@@ -104,15 +106,15 @@ def day_ledger(
         feeds.append(stock.selectExpr(*SERIES, "stock_date AS sale_date", "seq AS stock_seq", "stock_qty"))
         facts["stock_qty"] = F.max_by("stock_qty", "stock_seq")
     days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in facts.items()))
-    return Ledger(days, series_spans(sales, item_links, children_since))
+    return Ledger(days, _spans(sales, parents, children_since))
 
 
-def series_spans(sales: DataFrame, item_links: DataFrame, children_since: date = CHILD_ITEMS_SINCE) -> DataFrame:
-    """The `spans` of a ledger. A series that includes a child item is observed from `children_since` at the latest."""
+def _spans(sales: DataFrame, parents: DataFrame, children_since: date) -> DataFrame:
+    """A series that includes a child item is observed from `children_since` at the latest."""
     first_sales = till_rows(sales).groupBy(*SERIES).agg(F.min("sale_date").alias("sale_date"))
     on_offer = F.when(F.col("child_id").isNotNull(), F.lit(children_since))
     starts = (
-        roll_up_to_parent(first_sales.withColumn("channel", F.lit("till")), item_links)
+        roll_up_to_parent(first_sales.withColumn("channel", F.lit("till")), parents)
         .groupBy(*SERIES)
         .agg(F.min("sale_date").alias("first_sale"), F.min(F.least("sale_date", on_offer)).alias("first_day"))
     )

@@ -17,7 +17,6 @@ from shelfcast.operators.rows import (
     dedupe_ordered,
     first_received,
     item_first,
-    join_lookup,
     join_per_store,
     select_stores,
     series_window,
@@ -25,6 +24,7 @@ from shelfcast.operators.rows import (
     stack,
 )
 from shelfcast.settings import PROMO_LENDERS
+from shelfcast.storage.scratch import with_measured_size
 
 PROMO_DAY = (*SERIES, "promo_date")
 PROMO_TERMS = ("price_before", "price_promo", "promo_type", "doc_id", "promo_day")
@@ -76,8 +76,8 @@ def batch_days(batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, i
 
 def mark_withdrawn(calendar: DataFrame, batch: DataFrame) -> DataFrame:
     """Flag as `withdrawn` the stored days of every document that the batch mentions, for whichever store."""
-    mentioned = batch.selectExpr("doc_id", "true AS mentioned").distinct()
-    marked = join_lookup(calendar, mentioned, ["doc_id"], "left")
+    mentioned = with_measured_size(batch.selectExpr("doc_id", "true AS mentioned").distinct())
+    marked = calendar.join(mentioned, "doc_id", "left")
     return marked.selectExpr(*CALENDAR_COLUMNS, "false AS from_batch", "mentioned IS NOT NULL AS withdrawn")
 
 
@@ -101,7 +101,8 @@ def upsert_promo_calendar(
     if has_repeats:
         days = dedupe_ordered(stack(stored, new), PROMO_DAY, F.desc("from_batch"), F.desc("seq"))
     else:
-        days = stack(stored.join(new, list(PROMO_DAY), "left_anti"), dedupe_ordered(new, PROMO_DAY, F.desc("seq")))
+        new = with_measured_size(dedupe_ordered(new, PROMO_DAY, F.desc("seq")))
+        days = stack(stored.join(new, list(PROMO_DAY), "left_anti"), new)
     return days.select(*CALENDAR_COLUMNS)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.functions.quantities import channel_quantities
 from shelfcast.operators.ledger import till_rows
-from shelfcast.operators.rows import join_lookup, join_per_store
+from shelfcast.operators.rows import join_per_store
 from shelfcast.operators.stores import with_city, with_holidays, with_temperature
+from shelfcast.storage.scratch import with_measured_size
 
 MIN_WEATHER_DAYS = 30
 # A quantile's rank is off by at most the number of rows over this.
@@ -164,4 +165,5 @@ def active_items(sales: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, items: DataFrame) -> DataFrame:
-    return join_lookup(rows, items.where("item_class IS NOT NULL").select("item_id", "item_class"), ["item_id"])
+    classes = items.where("item_class IS NOT NULL").select("item_id", "item_class")
+    return rows.join(with_measured_size(classes), "item_id")

@@ -32,3 +32,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from the stored copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def with_measured_size(lookup: DataFrame) -> DataFrame:
+    """Store a lookup as Parquet, so that a join is planned on its real size and not on that of its source.
+
+    Spark then broadcasts it if it is below the session's threshold, and the large side is never shuffled for it.
+    Above the threshold the join is an ordinary shuffle, whose hot keys adaptive execution splits.
+    """
+    path = f"{scratch_folder(lookup.sparkSession)}/lookup"
+    lookup.write.parquet(path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import html
+import io
 import os
+import re
+import zipfile
 from datetime import datetime
 from pathlib import Path
 
@@ -96,6 +100,28 @@ def test_workbooks_are_read_by_header_and_broken_ones_skipped(spark, chain, shar
     ]
 
 
+def test_the_sample_workbooks_give_what_a_plain_text_search_finds(spark, sample_chain):
+    def text(markup: str) -> str:
+        return html.unescape(re.sub("<.*?>", "", markup))
+
+    expected = set()
+    for content in read_table(sample_chain, "landing_files")["workbook"].drop_null().to_pylist():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        shared = re.findall("<si>(.*?)</si>", archive.read("xl/sharedStrings.xml").decode())
+        header, *rows = [
+            {
+                column: text(shared[int(text(value))] if 't="s"' in kind else value)
+                for column, kind, value in re.findall(r'<c r="([A-Z]+)\d+"(.*?)>(.*?)</c>', row)
+            }
+            for row in re.findall("<row.*?</row>", archive.read("xl/worksheets/sheet1.xml").decode())
+        ]
+        named = [{header[column]: value for column, value in row.items()} for row in rows]
+        expected |= {(int(row["Код объекта"]), row.get("Формат")) for row in named if "Код объекта" in row}
+    pairs = values(ingest.format_workbook_ingest(spark, sample_chain), "store_id", "format_name")
+    assert len(pairs) == len(set(pairs)) > 100
+    assert set(pairs) == {pair for pair in expected if pair[1] != "Все"}
+
+
 def test_a_real_drop_folder_stands_in_for_the_landing_table(spark, tmp_path: Path):
     contents = {
         "provider/57/insert/2022-03-13 02:30:00.000001.csv": "Item,Supplier\n7,Луч\n".encode("utf-8-sig"),

@@ -18,6 +18,7 @@ from shelfcast.plans import demand, planning
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.saved_table import SavedTable
+from shelfcast.storage.scratch import with_measured_size
 from shelfcast.storage.workspace import Workspace
 from tests.comparison import assert_same_rows, expected_rows
 
@@ -99,13 +100,22 @@ def test_a_million_copies_reach_the_windows_as_a_row_per_day(large, empty_chain)
     assert [row.qty for row in days.collect()] == [100_000] * 10
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(large):
+def test_a_lookup_is_broadcast_by_its_own_size_and_not_by_that_of_its_source(large):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = large.range(500_000).selectExpr("id AS item_id")
+    for items, is_broadcast in [(100, True), (400_000, False)]:
+        lookup = with_measured_size(rows.where(F.col("item_id") < items).distinct())
+        assert ("BroadcastHashJoin" in plan_of(rows.join(lookup, "item_id"))) == is_broadcast
+
+
+@pytest.mark.parametrize("join", [join_lookup, lambda rows, lookup, *how: rows.join(with_measured_size(lookup), *how)])
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(large, join):
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     large.conf.set("spark.sql.shuffle.partitions", "32")
     rows = large.range(300_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS item_id")
     lookup = large.range(1000).groupBy(F.expr("id DIV 2 AS item_id")).count()
-    joined = join_lookup(rows, lookup, ["item_id"], "left")
+    joined = join(rows, lookup, ["item_id"], "left")
     assert joined.toArrow().num_rows == 300_000
     assert "skew=true" in plan_of(joined)
 
