@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import SERIES, dedupe_ordered, first_received, join_per_store, stack
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.rows import SERIES, dedupe_ordered, first_received, stack
 from shelfcast.operators.stores import planning_stores
 
 LISTING_COLUMNS = ("seq", "store_id", "item_id", "item_class", "item_name", "first_seen")

@@ -13,17 +13,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up
 from shelfcast.functions.quantities import channel_quantities, net_quantity
-from shelfcast.operators.ledger import SALE_DAY, last_till_dates, till_rows
-from shelfcast.operators.rows import (
-    SERIES,
-    in_stores,
-    join_lookup,
-    join_per_store,
-    select_stores,
-    series_window,
-    so_far,
-    stack,
-)
+from shelfcast.operators.joins import join_lookup, join_per_store
+from shelfcast.operators.rows import SERIES, in_stores, select_stores, stack
+from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
+from shelfcast.operators.windows import series_window, so_far
 from shelfcast.settings import STORE_SUCCESSORS
 from shelfcast.storage.scratch import checkpoint
 
@@ -96,6 +89,7 @@ def coded_daily_sales(
 
 
 def has_special_price(code: int = SPECIAL_PRICE_CODE) -> Column:
+    """Whether the code in force on a row is the special one. Never null, so it can be negated."""
     return F.col("price_code").eqNullSafe(code)
 
 

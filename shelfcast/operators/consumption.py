@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_spine
 from shelfcast.operators.item_links import production_links
-from shelfcast.operators.rows import SERIES, join_lookup, join_per_store, series_window
+from shelfcast.operators.joins import join_lookup, join_per_store
+from shelfcast.operators.rows import SERIES
+from shelfcast.operators.windows import series_window
 
 USE_DAY = (*SERIES, "use_date")
 

@@ -1,7 +1,7 @@
 """Regular and promotional demand per series, from a day ledger with the promotion calendar.
 
 Demand is measured on the *kept* days: all recent ones, and older ones that have a promotion type, since
-promotions are too rare to go by recent ones alone. A kept day is *regular* unless its type is other than 0.
+promotions are too rare to go by recent ones alone. A kept day is *regular* if its type is null or 0.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ledger import SALE_DAY, Ledger, spell_out_days
-from shelfcast.operators.rows import SERIES, fill_forward_backward, item_first, join_per_store, series_window, so_far
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.ledger import Ledger, spell_out_days
+from shelfcast.operators.rows import SERIES, item_first
+from shelfcast.operators.sales import SALE_DAY
+from shelfcast.operators.windows import fill_forward_backward, series_window, so_far
 from shelfcast.storage.scratch import checkpoint
 
 RECENT_DAYS = 180
@@ -20,10 +23,12 @@ FRAME_DAYS = 14
 
 
 def first_recent_day(run_date: date) -> date:
+    """The first of the recent days, of which the run date is the last."""
     return run_date - timedelta(days=RECENT_DAYS - 1)
 
 
 def is_kept_day(run_date: date) -> Column:
+    """Whether a day is recent or has a promotion type."""
     return (F.col("sale_date") >= first_recent_day(run_date)) | F.col("promo_type").isNotNull()
 
 
@@ -37,39 +42,44 @@ def baseline_demand(ledger: Ledger, run_date: date, frame_days: int = FRAME_DAYS
     """What a series sells per day now: over its last regular days, and over its last promotional days.
 
     Days without a record add to a frame's length but not to its sum, so they are counted instead of generated.
-    Going back from a series' end, every recent day is taken for a regular one, and a `correction` takes off
-    those on promotion and adds the older regular ones.
     """
-    recent_from = F.lit(first_recent_day(run_date))
+    recent_from = first_recent_day(run_date)
+    days = _count_from_end(ledger.where(is_kept_day(run_date)).observed(), recent_from)
+
+    regular_qty = F.expr(f"IF(is_promo OR regular_place > {frame_days}, 0, qty)")
+    regular_days = F.max(_recent_days_since("first_day", recent_from)) + F.sum("correction")
+    promo_qty = F.expr(f"CASE WHEN is_promo AND promo_place <= {frame_days} THEN qty END")
+    ends_recently = F.col("last_day") >= recent_from
+    last_kept = F.when(ends_recently, F.col("last_day")).when(is_kept_day(run_date), F.col("sale_date"))
+    series = days.groupBy(*SERIES).agg(
+        F.try_divide(F.sum(regular_qty), F.least(regular_days, F.lit(frame_days))).alias("regular_mean"),
+        F.avg(promo_qty).alias("promo_mean"),
+        F.stddev_samp(promo_qty).alias("promo_std"),
+        F.max(last_kept).alias("last_kept"),
+    )
+    return latest_snapshot(series, "last_kept")
 
-    def recent_days_since(day: str) -> Column:
-        return F.greatest(F.datediff("last_day", F.greatest(day, recent_from)) + 1, F.lit(0))
 
-    is_kept, is_recent, is_promo = is_kept_day(run_date), F.col("sale_date") >= recent_from, F.col("promo_type") != 0
-    correction = F.when(is_recent & is_promo, -1).when(~is_recent & ~is_promo, 1).otherwise(0)
-    from_end = so_far(series_window(F.desc("sale_date")))
-    regular_place = recent_days_since("sale_date") + F.sum(correction).over(from_end)
-    promo_place = F.count_if(is_promo).over(from_end)
-    in_frame = {
-        "regular_qty": F.when(is_promo | (regular_place > frame_days), 0.0).otherwise(F.col("qty")),
-        "promo_qty": F.when(is_promo & (promo_place <= frame_days), F.col("qty")),
-    }
+def _count_from_end(days: DataFrame, recent_from: date) -> DataFrame:
+    """Give each recorded day its `promo_place` or `regular_place` among the series' kept days, the last being 1.
 
-    regular_days = F.max(recent_days_since("first_day")) + F.sum(correction)
-    last_kept = F.when(F.col("last_day") >= recent_from, F.col("last_day")).when(is_kept, F.col("sale_date"))
-    series = (
-        ledger.where(is_kept)
-        .observed()
-        .withColumns(in_frame)
-        .groupBy(*SERIES)
-        .agg(
-            F.try_divide(F.sum("regular_qty"), F.least(regular_days, F.lit(frame_days))).alias("regular_mean"),
-            F.avg("promo_qty").alias("promo_mean"),
-            F.stddev_samp("promo_qty").alias("promo_std"),
-            F.max(last_kept).alias("last_kept"),
-        )
+    Every recent day is taken for a regular one, recorded or not. A running `correction` takes off those that
+    were on promotion and adds the older regular ones.
+    """
+    is_recent, is_promo = F.col("sale_date") >= recent_from, F.expr("(promo_type != 0) IS TRUE")
+    correction = F.when(is_recent & is_promo, -1).when(~is_recent & (F.col("promo_type") == 0), 1).otherwise(0)
+    from_end = so_far(series_window(F.desc("sale_date")))
+    return days.withColumns({"is_promo": is_promo, "correction": correction}).withColumns(
+        {
+            "promo_place": F.count_if("is_promo").over(from_end),
+            "regular_place": _recent_days_since("sale_date", recent_from) + F.sum("correction").over(from_end),
+        }
     )
-    return latest_snapshot(series, "last_kept")
+
+
+def _recent_days_since(day: str, recent_from: date) -> Column:
+    """The number of recent days from `day` to the end of the series."""
+    return F.greatest(F.datediff("last_day", F.greatest(day, F.lit(recent_from))) + 1, F.lit(0))
 
 
 def latest_snapshot(series: DataFrame, day: str) -> DataFrame:

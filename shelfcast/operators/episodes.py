@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.prices import discount_depth, repair_regular_price
 from shelfcast.functions.quantities import is_out_of_stock
 from shelfcast.operators.demand import is_kept_day
-from shelfcast.operators.ledger import SALE_DAY, Ledger
+from shelfcast.operators.joins import join_on_dates
+from shelfcast.operators.ledger import Ledger
 from shelfcast.operators.promo_calendar import assign_episodes
-from shelfcast.operators.rows import SERIES, fill_forward_backward, join_on_dates, series_window, throughout
+from shelfcast.operators.rows import SERIES
+from shelfcast.operators.sales import SALE_DAY
+from shelfcast.operators.windows import fill_forward_backward, series_window, throughout
 
 # Above this share of promotion days in stock, a series' stock counts are trusted.
 TRUSTED_STOCK_SHARE = 0.8

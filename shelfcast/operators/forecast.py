@@ -18,8 +18,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import SERIES, item_first, join_per_store, stack
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.rows import SERIES, item_first, stack
+from shelfcast.operators.sales import SALE_DAY
 from shelfcast.operators.stores import with_holidays
 from shelfcast.storage.scratch import checkpoint
 

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
-from shelfcast.operators.rows import SERIES, join_per_store, series_window, stack
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.rows import SERIES, stack
+from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
+from shelfcast.operators.windows import series_window
 from shelfcast.settings import CHILD_ITEMS_SINCE
 from shelfcast.storage.scratch import with_measured_size
 
-SALE_DAY = (*SERIES, "sale_date")
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
 
 
@@ -60,15 +62,6 @@ class Ledger:
         )
 
 
-def till_rows(sales: DataFrame) -> DataFrame:
-    return sales.where("channel = 'till'")
-
-
-def last_till_dates(sales: DataFrame) -> DataFrame:
-    """Each store's `last_day` with a till row. Closed and lagging stores end before the others."""
-    return till_rows(sales).groupBy("store_id").agg(F.max("sale_date").alias("last_day"))
-
-
 def roll_up_to_parent(sales: DataFrame, parents: DataFrame) -> DataFrame:
     """Book the till rows of child items to their parent, one hop only. `child_id` says which child it was."""
     linked = sales.join(parents, F.expr("item_id = child_id AND channel = 'till'"), "left")

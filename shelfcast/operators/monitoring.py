@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import local_time
 from shelfcast.functions.numbers import snap_to_zero
-from shelfcast.operators.ledger import SALE_DAY, last_till_dates, till_rows
-from shelfcast.operators.rows import ARRIVAL, dedupe_ordered, join_per_store, stack
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.rows import ARRIVAL, dedupe_ordered, stack
+from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
 from shelfcast.operators.stores import forecast_stores
 from shelfcast.storage.scratch import checkpoint
 

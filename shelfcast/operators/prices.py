@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ledger import last_till_dates, till_rows
-from shelfcast.operators.rows import SERIES, join_on_dates, join_per_store, last_received, series_window
+from shelfcast.operators.joins import join_on_dates, join_per_store
+from shelfcast.operators.rows import SERIES, last_received
+from shelfcast.operators.sales import last_till_dates, till_rows
+from shelfcast.operators.windows import series_window
 
 # Two prices within half a kopeck are the same price.
 PRICE_TOLERANCE = 0.005

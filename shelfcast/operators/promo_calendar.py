@@ -11,18 +11,10 @@ from shelfcast.functions.codes import look_up, promo_code_to_type
 from shelfcast.functions.dates import date_spine
 from shelfcast.functions.numbers import nearest_hundredth
 from shelfcast.functions.prices import plausible_discount
+from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.promo_documents import SENTINEL_BEGIN, leading_date, precedence, real_offers
-from shelfcast.operators.rows import (
-    SERIES,
-    dedupe_ordered,
-    first_received,
-    item_first,
-    join_per_store,
-    select_stores,
-    series_window,
-    so_far,
-    stack,
-)
+from shelfcast.operators.rows import SERIES, dedupe_ordered, first_received, item_first, select_stores, stack
+from shelfcast.operators.windows import series_window, so_far
 from shelfcast.settings import PROMO_LENDERS
 from shelfcast.storage.scratch import with_measured_size
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import promo_label_to_code
 from shelfcast.functions.prices import is_bad_regular_price
 from shelfcast.functions.text import parse_date
-from shelfcast.operators.rows import SERIES, dedupe_ordered, join_on_dates
+from shelfcast.operators.joins import join_on_dates
+from shelfcast.operators.rows import SERIES, dedupe_ordered
 
 # What the source system writes for "no begin date", the item id that cancels a document, and the document
 # id given to legacy rows, which have none.
@@ -23,6 +24,7 @@ def leading_date(column: str) -> Column:
 
 
 def has_sentinel_begin() -> Column:
+    """Whether the source system left the begin date unset. Never null, so it can be negated."""
     return F.col("begin_text").eqNullSafe(SENTINEL_BEGIN)
 
 

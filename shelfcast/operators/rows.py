@@ -1,17 +1,14 @@
-"""Building blocks that stay balanced when one store, item or day holds a large share of the rows.
-
-A *series* is one item in one store. Once a feed has been reduced to a row per series and day, the calendar
-bounds the size of a series, so the operators aggregate to days first and only then open a window.
-"""
+"""Stacking, selecting, deduplicating and numbering rows. A *series* is one item in one store."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.actions import collect_bounded
 from shelfcast.storage.scratch import checkpoint
 
 SERIES = ("store_id", "item_id")
@@ -19,36 +16,12 @@ SERIES = ("store_id", "item_id")
 # The order in which the lines of files arrived. The path parts files of a drop folder that share a time.
 ARRIVAL = ("seq", "file_path", "line_no")
 
-# Stores, deliveries, months and partitions are the only things that a job ever lists in memory.
-MAX_LISTED = 100_000
-
 
 def item_first(keys: Sequence[str]) -> list[str]:
     """`keys` in the order that sorts fastest. Spark compares the first key cheaply, and stores mostly tie."""
     return sorted(keys, key=lambda key: key != "item_id")
 
 
-def series_window(*order: Column | str) -> WindowSpec:
-    """The rows of a series, in the given order if any."""
-    return Window.partitionBy(*item_first(SERIES)).orderBy(*order)
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from the first row to the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def throughout(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows. It keeps the window's order, so it shares a sort with the other frames."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def fill_forward_backward(value: Column | str, window: WindowSpec) -> Column:
-    """The value itself, else the nearest earlier one, else the nearest later one."""
-    earlier = F.last(value, ignorenulls=True).over(so_far(window))
-    return F.coalesce(earlier, F.first(value, ignorenulls=True).over(throughout(window)))
-
-
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, aligned by name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
@@ -81,48 +54,6 @@ def last_received(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFr
     return rows.groupBy(*keys).agg(*(F.max_by(column, "seq").alias(column) for column in columns))
 
 
-def join_per_store(rows: DataFrame, per_store: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table of one row per store.
-
-    The size of the chain bounds it, not that of the data, so it is broadcast and `rows` are never
-    shuffled by store.
-    """
-    return rows.join(F.broadcast(per_store), "store_id", how)
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Column | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may pile up on one key to an aggregated lookup that grows with the data.
-
-    Spark broadcasts the lookup if it finds it small enough. Beyond that it can split a hot key over many
-    tasks, but only if both sides come straight from a shuffle, which an aggregate on the join key does not.
-    """
-    return rows.join(lookup.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
-
-
-def join_on_dates(
-    rows: DataFrame, day: str, intervals: DataFrame, first: str, last: str, how: str = "inner", stretch_days: int = 32
-) -> DataFrame:
-    """Join each row to the intervals of its series that contain its `day`, ends included.
-
-    The calendar is cut into stretches that join the key. So a row meets only the intervals near it, and even
-    the rows of one series spread over many tasks.
-    """
-
-    def stretch_of(column: str) -> Column:
-        return F.floor(F.unix_date(column) / stretch_days)
-
-    keys = {key: f"_interval_{key}" for key in (*SERIES, "_stretch")}
-    pieces = (
-        intervals.where(F.col(first) <= F.col(last))
-        .withColumn("_stretch", F.explode(F.sequence(stretch_of(first), stretch_of(last))))
-        .withColumnsRenamed(keys)
-    )
-    matches = " AND ".join([*(f"{key} = {keys[key]}" for key in item_first(keys)), f"{day} BETWEEN {first} AND {last}"])
-    # Spark's size estimate overlooks what an explode adds, so it must not be the reason for a broadcast.
-    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces.hint("shuffle_hash"), F.expr(matches), how)
-    return joined.drop("_stretch", *keys.values())
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Add a column that counts all rows in the given order, without passing them through one task.
 
@@ -137,20 +68,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
         first += size
     listed = ", ".join(f"{shift}L" for shift in shifts)
     return placed.withColumn(name, F.expr(f"_id + get(array({listed}), _part)")).drop("_part", "_id")
-
-
-def highest_seq(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("seq")).first()[0]
-
-
-def collect_bounded(rows: DataFrame) -> list:
-    """Collect a list that is short by nature, and fail if the data says otherwise."""
-    found = rows.limit(MAX_LISTED + 1).collect()
-    if len(found) > MAX_LISTED:
-        raise ValueError(f"more than {MAX_LISTED} different values of {rows.columns}")
-    return found
-
-
-def distinct_values(rows: DataFrame, column: str) -> list:
-    """The sorted values of a column that has few, and no nulls."""
-    return sorted(value for (value,) in collect_bounded(rows.select(column).distinct()))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.functions.quantities import channel_quantities
-from shelfcast.operators.ledger import till_rows
-from shelfcast.operators.rows import join_per_store
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.sales import till_rows
 from shelfcast.operators.stores import with_city, with_holidays, with_temperature
 from shelfcast.storage.scratch import with_measured_size
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import SEASONS_PER_YEAR, all_seasons, day_of_year_to_date, half_month_season
 from shelfcast.operators.campaigns import CAMPAIGN
-from shelfcast.operators.rows import SERIES, item_first, join_lookup, join_per_store, series_window
+from shelfcast.operators.joins import join_lookup, join_per_store
+from shelfcast.operators.rows import SERIES, item_first
 from shelfcast.operators.stores import mean_by_format
+from shelfcast.operators.windows import series_window
 from shelfcast.settings import SEASON_CURVE_STORE
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import is_out_of_stock
-from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, item_first, last_received, series_window, stack
+from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, item_first, last_received, stack
+from shelfcast.operators.windows import series_window
 
 STOCK_DAY = (*SERIES, "stock_date")
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import first_received, join_per_store
+from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.rows import first_received
 
 CALENDAR_FIELDS = ("cal_year", "cal_month", "cal_day", "weekday")
 HOLIDAY_FLAGS = ("holiday", "before_holiday", "in_jan", "in_mart", "in_apr", "in_may", "in_jun", "in_nov", "in_dec")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import SERIES, dedupe_ordered, series_window, stack
+from shelfcast.operators.rows import SERIES, dedupe_ordered, stack
+from shelfcast.operators.windows import series_window
 from shelfcast.storage.scratch import checkpoint
 
 TERMS = ("supplier", "lead_days", "cost")

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.actions import distinct_values
 from shelfcast.operators import demand, episodes, ledger
-from shelfcast.operators.rows import distinct_values
 from shelfcast.operators.stores import mean_by_format, of_stores, planning_stores
 from shelfcast.plans.state import ChainState
 from shelfcast.settings import DEFAULT_RUN_DATE

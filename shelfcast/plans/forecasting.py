@@ -8,16 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.actions import distinct_values, run_together
 from shelfcast.operators import forecast
 from shelfcast.operators import stores as store_files
 from shelfcast.operators.assortment import edition
 from shelfcast.operators.clean_sales import CODE_CARRY_ROWS, coded_daily_sales, drop_price_code_days, has_special_price
-from shelfcast.operators.ledger import till_rows
 from shelfcast.operators.promo_calendar import promo_features
-from shelfcast.operators.rows import SERIES, distinct_values, first_received, last_received, select_stores
+from shelfcast.operators.rows import SERIES, first_received, last_received, select_stores
+from shelfcast.operators.sales import till_rows
 from shelfcast.operators.stock import STOCK_DAY
 from shelfcast.plans.state import ChainState, PromoInbox
-from shelfcast.session import run_together
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace

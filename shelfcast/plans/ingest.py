@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ledger import SALE_DAY
-from shelfcast.operators.rows import ARRIVAL, highest_seq, number_rows, select_stores, stack
+from shelfcast.actions import highest_seq
+from shelfcast.operators.rows import ARRIVAL, number_rows, select_stores, stack
+from shelfcast.operators.sales import SALE_DAY
 from shelfcast.operators.stock import pooled_counts, standing_counts
 from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, ONLINE, STOCK, TILL, read_feed, refused_lines
 from shelfcast.sources.feeds import Feeds

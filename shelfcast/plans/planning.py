@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.actions import run_together
 from shelfcast.operators import campaigns, response, season_clusters, seasonality
 from shelfcast.operators.assortment import item_master
 from shelfcast.operators.level_season_fit import fit_levels_and_seasons
@@ -16,7 +17,6 @@ from shelfcast.operators.promo_calendar import upsert_promo_calendar
 from shelfcast.operators.rows import in_stores, stack
 from shelfcast.operators.stores import mean_by_format, of_stores, planning_stores
 from shelfcast.plans.promotions import whole_inbox
-from shelfcast.session import run_together
 from shelfcast.settings import BACKTEST_START, DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import read_store_formats
@@ -49,15 +49,19 @@ class PromoRecord:
         return replace(self, items=workspace.table("item_master").save(self.items))
 
     def live(self) -> DataFrame:
+        """The promotions of listed items in campaigns that sold."""
         return seasonality.live_promotions(self.promos, self.items)
 
     def cells(self) -> DataFrame:
+        """Mean daily sales per series, year and season, corrected for drift."""
         return seasonality.drift_corrected_cells(self.live())
 
     def cells_by_type(self) -> DataFrame:
+        """Mean daily sales per series, promotion type and season, with the years pooled."""
         return seasonality.season_cells(self.live(), "promo_type")
 
     def factors(self, cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        """The 24 seasonal factors that follow from either kind of cells."""
         return seasonality.seasonal_factors(cells, self.items, seasonality.class_season_curve(self.stores), by)
 
     def plain_tables(self) -> dict[str, DataFrame]:

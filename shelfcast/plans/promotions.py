@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.actions import distinct_values
 from shelfcast.operators import promo_calendar, promo_documents
-from shelfcast.operators.rows import distinct_values
 from shelfcast.operators.stores import of_stores
 from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.sources.feeds import Feeds

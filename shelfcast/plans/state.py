@@ -12,9 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.actions import collect_bounded, distinct_values
 from shelfcast.operators.assortment import edition, refresh_assortment
 from shelfcast.operators.promo_calendar import stores_reached, upsert_promo_calendar
-from shelfcast.operators.rows import collect_bounded, distinct_values, in_stores
+from shelfcast.operators.rows import in_stores
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.workspace import Workspace
@@ -46,6 +47,7 @@ class PromoInbox:
                 yield (batch if position is None else batch.where(F.col("seq") > position)), changed
 
     def mark_consumed(self) -> None:
+        """Move the stores past the documents that this run saw. Later arrivals go on waiting."""
         if self._end is not None:
             self._positions.commit({str(store): self._end for store in self._stores})
 
@@ -64,9 +66,11 @@ class ChainState:
         return self._calendar.position
 
     def calendar(self, stores: Sequence[int] | None = None) -> DataFrame:
+        """The current promotion calendar, with each row's `seq`."""
         return _saved_or_delivered(self._calendar, self._feeds.table("promo_calendar", stores), stores)
 
     def known_assortment(self, stores: Sequence[int] | None = None) -> DataFrame:
+        """The current known assortment, with each row's `seq`."""
         return _saved_or_delivered(self._known, edition(self._feeds.table("assortment", stores), "known"), stores)
 
     def apply_batch(self, batch: DataFrame, changed: Sequence[int], delivery: int | None = None) -> None:
@@ -76,10 +80,12 @@ class ChainState:
         self._calendar.replace(updated, changed, delivery)
 
     def apply_inbox(self, inbox: PromoInbox) -> None:
+        """Apply all that waits, without consuming it."""
         for batch, changed in inbox.waiting():
             self.apply_batch(batch, changed)
 
     def refresh_assortment(self, run_date: date, stores: Sequence[int] | None = None) -> None:
+        """Save the known assortment as refreshed with today's export."""
         assortment = self._feeds.table("assortment", stores)
         if stores is None:
             # Naming them all lets a store that no longer lists anything be saved as empty.

@@ -8,11 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.actions import distinct_values, run_together
 from shelfcast.functions.dates import local_time
 from shelfcast.operators import suppliers
-from shelfcast.operators.rows import distinct_values
 from shelfcast.plans.ingest import load_new_files
-from shelfcast.session import run_together
 from shelfcast.settings import PAST_SUPPLIER_MERGES
 from shelfcast.sources.csv_feeds import SUPPLIER_CHANGES, feed_files, read_feed
 from shelfcast.sources.feeds import Feeds
@@ -27,6 +26,7 @@ def read_changes(landing: DataFrame) -> DataFrame:
 
 
 def change_archive(workspace: Workspace) -> SavedTable:
+    """The archive of all consumed changes, with a folder per store and operation."""
     return workspace.table("supplier_changes", "store_id", "operation")
 
 

@@ -9,18 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.actions import distinct_values, run_together
 from shelfcast.functions.dates import half_month_season
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.operators.demand import baseline_demand
 from shelfcast.operators.episodes import bears_on_episodes, promo_episodes
 from shelfcast.operators.ledger import Ledger
 from shelfcast.operators.response import discount_response, response_points
-from shelfcast.operators.rows import SERIES, distinct_values
+from shelfcast.operators.rows import SERIES
 from shelfcast.operators.stores import planning_stores
 from shelfcast.plans.demand import read_ledger, save_chain_baselines
 from shelfcast.plans.planning import PromoRecord, save_tables
 from shelfcast.plans.state import ChainState, PromoInbox
-from shelfcast.session import run_together
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.scratch import checkpoint

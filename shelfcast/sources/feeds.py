@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.rows import select_stores
-from shelfcast.sources.files import empty_table, scan_drop_folder
+from shelfcast.session import empty_table
+from shelfcast.sources.files import scan_drop_folder
 from shelfcast.sources.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
 from shelfcast.storage.folder import Folder
 

@@ -1,24 +1,12 @@
-"""Scans of plain files by a declared schema."""
+"""Scans of plain files: headerless CSV, and the drop folders themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.storage.folder import Folder
 
-# CSV options under which any text is read back as it was written, except that empty text becomes null.
-EXACT_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 # Supplier files have colons in their names, which Hadoop's checksummed local file system cannot open.
 _WITHOUT_LOCAL_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -27,16 +15,6 @@ _WITHOUT_LOCAL_CHECKSUMS = {
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions that use them."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """CSV files written with `EXACT_CSV`. A header that differs from `schema` is an error."""
-    return spark.read.load(path, "csv", schema, enforceSchema=False, **EXACT_CSV).select(schema.names)
-
-
 def scan_csv_positional(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
     """Headerless CSV, one record per line so that large files split. An unreadable field becomes null."""
     return spark.read.csv(path, schema, sep=separator, escape='"', encoding="UTF-8", mode="PERMISSIVE")

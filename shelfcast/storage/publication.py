@@ -8,7 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings
-from shelfcast.sources.files import EXACT_CSV, scan_csv
+
+# CSV options under which any text is read back as it was written, except that empty text becomes null.
+EXACT_CSV = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files written with `EXACT_CSV`. A header that differs from `schema` is an error."""
+    return spark.read.load(path, "csv", schema, enforceSchema=False, **EXACT_CSV).select(schema.names)
 
 
 class CsvPublication:

@@ -8,11 +8,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.rows import distinct_values
-from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings
-from shelfcast.sources.files import EXACT_CSV, empty_table
+from shelfcast.actions import distinct_values
+from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings, empty_table
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.journal import Journal
+from shelfcast.storage.publication import EXACT_CSV
 from shelfcast.storage.scratch import checkpoint
 
 _WHOLE_TABLE = ""

@@ -7,10 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.actions import collect_bounded, run_together
 from shelfcast.operators.promo_calendar import stores_reached
-from shelfcast.operators.rows import collect_bounded
 from shelfcast.plans.state import ChainState
-from shelfcast.session import run_together
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.scratch import checkpoint

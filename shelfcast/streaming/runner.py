@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.rows import stack
-from shelfcast.sources.files import empty_table
+from shelfcast.session import empty_table
 from shelfcast.storage.saved_table import SavedTable
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.demand import FRAME_DAYS
-from shelfcast.operators.ledger import SALE_DAY, till_rows
 from shelfcast.operators.promo_calendar import PROMO_DAY
-from shelfcast.operators.rows import SERIES, first_received, item_first, series_window
+from shelfcast.operators.rows import SERIES, first_received, item_first
+from shelfcast.operators.sales import SALE_DAY, till_rows
+from shelfcast.operators.windows import series_window
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.runner import fold_into

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.rows import SERIES, stack
 from shelfcast.operators.stock import latest_stock
+from shelfcast.session import empty_table
 from shelfcast.sources.feeds import Feeds
-from shelfcast.sources.files import empty_table
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.runner import catch_up, progress_dir
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.rows import distinct_values, stack
+from shelfcast.actions import distinct_values, run_together
+from shelfcast.operators.rows import stack
 from shelfcast.operators.suppliers import apply_supplier_changes, last_per_operation, terms_in_force
 from shelfcast.plans.suppliers import archive_changes, read_changes
-from shelfcast.session import run_together
+from shelfcast.session import empty_table
 from shelfcast.sources.csv_feeds import SUPPLIER_CHANGES, feed_files
 from shelfcast.sources.feeds import Feeds
-from shelfcast.sources.files import empty_table
 from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.runner import catch_up, progress_dir

@@ -215,6 +215,7 @@ class AwkwardChain:
         files = [{"file_path": path, "body": body} for path, body in bodies.items()]
         names = ("Гурме", "Premium1", "Premium1 Москва", "Все", "гурме", None)
         rows = [["Формат", "Код объекта"], *([self.pick(*names), self.pick(*STORES)] for _ in range(20))]
+        rows += [["Premium1", 57], ["Premium1 Москва", 57]]
         files.append({"file_path": "formats/a.xlsx", "workbook": workbook(rows)})
         files.append({"file_path": "formats/torn.xlsx", "workbook": workbook(rows)[:200]})
         self.random.shuffle(files)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast import plain_sql
 from shelfcast.jobs import JOBS
 from shelfcast.operators import episodes, ledger
-from shelfcast.operators.rows import join_lookup
+from shelfcast.operators.joins import join_lookup
 from shelfcast.plans import demand, planning
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds

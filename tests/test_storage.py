@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.session import default_settings, run_together
+from shelfcast.actions import run_together
+from shelfcast.session import default_settings
 from shelfcast.storage.publication import CsvPublication
 from shelfcast.storage.scratch import scratch_folder, shared_folder
 from shelfcast.storage.workspace import Workspace
