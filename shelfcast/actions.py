@@ -30,6 +30,7 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 
 
 def highest_seq(rows: DataFrame) -> int | None:
+    """The `seq` of the last row to arrive, or None without rows."""
     return rows.agg(F.max("seq")).first()[0]
 
 

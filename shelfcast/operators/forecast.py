@@ -15,13 +15,14 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import join_per_store
-from shelfcast.operators.rows import SERIES, item_first, stack
+from shelfcast.operators.rows import SERIES, stack
 from shelfcast.operators.sales import SALE_DAY
 from shelfcast.operators.stores import with_holidays
+from shelfcast.operators.windows import series_window
 from shelfcast.storage.scratch import checkpoint
 
 HORIZON_DAYS = 14
@@ -61,32 +62,12 @@ def series_outlooks(history: DataFrame, promos: DataFrame, origin: date, for_tra
     """
     replayed = TRAINING_ORIGINS if for_training else 0
     origins = [origin - timedelta(days=HORIZON_DAYS * back) for back in range(replayed + 1)]
-    days = _days_by_origin(history.where(F.col("sale_date") <= origin), promos, origins)
-
-    def regular(name: str, length: int) -> list[str]:
-        within = f"age BETWEEN 0 AND {length - 1}"
-        irregular = f"count_if({within} AND (level IS NULL OR discount IS NOT NULL))"
-        return [
-            f"coalesce(sum(level) FILTER (WHERE {within} AND discount IS NULL), 0) AS {name}_sum",
-            f"least(max(age) + 1, {length}) - {irregular} AS {name}_days",
-        ]
-
-    sums = [
-        *regular("week", 7),
-        *regular("month", 28),
-        *regular("long", LEVEL_DAYS),
-        "coalesce(sum(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL), 0) AS promo_sum",
-        "count(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL) AS promo_days",
-        f"bool_or(has_row AND age BETWEEN 0 AND {ACTIVE_DAYS - 1}) AS is_active",
-        "map_from_entries(collect_list(CASE WHEN age < 0 THEN struct(-age, struct(level, discount)) END)) AS ahead",
-    ]
+    sums = _sum_up_days(_days_by_origin(history.where(F.col("sale_date") <= origin), promos, origins))
     # Each level counts a broader one as a few more days, which steadies it where it has few of its own.
     return checkpoint(
-        days.groupBy(*item_first(SERIES), "origin")
-        .agg(*map(F.expr, sums))
-        .where("is_active")
-        .selectExpr("*", "(long_sum + promo_sum) / greatest(long_days + promo_days, 1) AS overall")
-        .selectExpr("*", "(long_sum + overall) / (long_days + 1) AS long_level")
+        sums.where("is_active")
+        .withColumn("overall", F.expr("(long_sum + promo_sum) / greatest(long_days + promo_days, 1)"))
+        .withColumn("long_level", F.expr("(long_sum + overall) / (long_days + 1)"))
         .selectExpr(
             *SERIES,
             "origin",
@@ -153,7 +134,7 @@ def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[dat
     """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it."""
     span = (min(origins) - timedelta(days=LEVEL_DAYS - 1), max(origins) + timedelta(days=HORIZON_DAYS))
     offers = promos.selectExpr(*SERIES, "promo_date AS sale_date", "least(coalesce(discount, 0), 1) AS discount")
-    outlook = Window.partitionBy(*item_first(SERIES), "origin")
+    first_row = F.expr("min(CASE WHEN has_row THEN sale_date END)").over(series_window())
     return (
         stack(history.select(*SALE_DAY, "qty", "usable"), offers)
         .where(F.col("sale_date").between(*span))
@@ -163,22 +144,45 @@ def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[dat
             F.expr("count(usable) > 0 AS has_row"),
             F.max("discount").alias("discount"),
         )
-        .repartition(*SERIES)
+        .withColumn("first_row", first_row)
+        .where("sale_date >= first_row")
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.datediff("origin", "sale_date"))
         .where(F.col("age").between(-HORIZON_DAYS, LEVEL_DAYS - 1))
-        .withColumn("first_row_age", F.expr("max(CASE WHEN has_row THEN age END)").over(outlook))
-        .where("age <= first_row_age")
     )
 
 
+def _sum_up_days(days: DataFrame) -> DataFrame:
+    """Per series and origin: the sum and number of its regular and promotional days, and the days `ahead`."""
+
+    def regular(name: str, length: int) -> list[str]:
+        within = f"age BETWEEN 0 AND {length - 1}"
+        irregular = f"count_if({within} AND (level IS NULL OR discount IS NOT NULL))"
+        return [
+            f"coalesce(sum(level) FILTER (WHERE {within} AND discount IS NULL), 0) AS {name}_sum",
+            f"least(datediff(origin, min(first_row)) + 1, {length}) - {irregular} AS {name}_days",
+        ]
+
+    def day_ahead(step: int) -> str:
+        # Levels are never negative, so -1 can carry "not usable" through `max`, apart from "no row".
+        on_day = f"FILTER (WHERE age = {-step})"
+        target = f"nullif(coalesce(max(coalesce(level, -1)) {on_day}, 0), -1)"
+        return f"struct({step} AS step, max(discount) {on_day} AS discount, {target} AS target)"
+
+    sums = [
+        *regular("week", 7),
+        *regular("month", 28),
+        *regular("long", LEVEL_DAYS),
+        "coalesce(sum(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL), 0) AS promo_sum",
+        "count(level) FILTER (WHERE age >= 0 AND discount IS NOT NULL) AS promo_days",
+        f"bool_or(has_row AND age BETWEEN 0 AND {ACTIVE_DAYS - 1}) AS is_active",
+        f"array({', '.join(map(day_ahead, range(1, HORIZON_DAYS + 1)))}) AS ahead",
+    ]
+    return days.groupBy(*SERIES, "origin").agg(*map(F.expr, sums))
+
+
 def _days_ahead(outlooks: DataFrame, stores: DataFrame) -> DataFrame:
     """A row per outlook and day ahead, with its `FEATURES` and, where it is known and usable, its `target`."""
-    days = outlooks.selectExpr("*", f"explode(sequence(1, {HORIZON_DAYS})) AS step").selectExpr(
-        "*",
-        "date_add(origin, step) AS forecast_date",
-        "ahead[step].discount AS discount",
-        "IF(ahead[step] IS NULL, 0, ahead[step].level) AS target",
-    )
+    days = outlooks.select("*", F.inline("ahead")).withColumn("forecast_date", F.date_add("origin", "step"))
     features = (f"{value} AS {name}" for name, value in FEATURES.items())
     return with_holidays(days, stores, "forecast_date").selectExpr(*SERIES, "forecast_date", "target", *features)

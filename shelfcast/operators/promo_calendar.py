@@ -40,7 +40,7 @@ def rebuild_promo_calendar(merged: DataFrame) -> DataFrame:
     """The calendar that the merged exports describe, with raw codes: the winning offer of every day."""
     # Placing the offers by series first spares a shuffle of their far more numerous days.
     days = explode_promos(merged.repartition(*SERIES))
-    winners = dedupe_ordered(days, PROMO_DAY, precedence().desc())
+    winners = dedupe_ordered(days, PROMO_DAY, *map(F.desc, precedence()))
     return winners.select(*PROMO_DAY, "price_before", "price_promo", "promo_code", "doc_id", "promo_day")
 
 

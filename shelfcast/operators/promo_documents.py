@@ -28,9 +28,9 @@ def has_sentinel_begin() -> Column:
     return F.col("begin_text").eqNullSafe(SENTINEL_BEGIN)
 
 
-def precedence() -> Column:
+def precedence() -> list[Column]:
     """Of two merged offers for one day the greater wins: the later begin, then legacy, then the later row."""
-    return F.expr("struct(date_begin, feed = 'legacy' AS is_legacy, seq)")
+    return [F.col("date_begin"), F.col("feed") == "legacy", F.col("seq")]
 
 
 def merge_promo_feeds(documents: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def overlap_conflicts(merged: DataFrame) -> DataFrame:
     The winner never begins before the loser, so they overlap exactly if the winner's first day lies within
     the loser. Joining on that day finds each conflict once and never pairs up a whole series.
     """
-    offers = real_offers(merged).withColumn("rank", precedence())
+    offers = real_offers(merged).withColumn("rank", F.struct(*precedence()))
     winners = offers.selectExpr(*SERIES, "date_begin AS overlap_begin", "struct(rank, date_end, price_promo) AS winner")
     return (
         join_on_dates(winners, "overlap_begin", offers, "date_begin", "date_end", stretch_days=8)

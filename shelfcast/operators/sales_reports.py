@@ -14,7 +14,7 @@ from shelfcast.storage.scratch import with_measured_size
 
 MIN_WEATHER_DAYS = 30
 # A quantile's rank is off by at most the number of rows over this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 5_000
 # Sketches of 2 ** 14 buckets count distinct items with a standard error of 0.8%.
 SKETCH_BITS = 14
 

@@ -18,8 +18,6 @@ SESSION_SETTINGS = {
     # The jobs of a run share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # A task stacks several sorts and aggregations, and each claims a whole page before it has seen a row.
-    "spark.buffer.pageSize": "4m",
     # Let Spark drop a checkpoint once no plan uses it, or a long stream would fill the shared folder.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning the queries does.
@@ -27,19 +25,12 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# A table with a folder per store costs by the file, not by the byte: keep small writes spread over all
-# cores, and list a few hundred folders directly instead of starting a Spark job for it.
-STORE_FOLDER_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-}
-
 _borrowers: Counter = Counter()
 _borrowers_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session. `settings` override the defaults above; `master` defaults to spark-submit's."""
     builder = SparkSession.builder.appName("shelfcast").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -21,7 +21,7 @@ def scan_csv_positional(spark: SparkSession, path: str, schema: str, separator:
 
 
 def scan_drop_folder(spark: SparkSession, root: str, stream_options: dict | None = None) -> DataFrame:
-    """Every file below `root` as a row of the `landing_files` table; a stream if `stream_options` are given.
+    """Every non-empty file below `root` as a `landing_files` row; a stream if `stream_options` are given.
 
     The modification time stands in for the order of arrival. Contents are only read where a query uses them.
     """

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings
+from shelfcast.storage.layout import many_folders, spread_by
 
 # CSV options under which any text is read back as it was written, except that empty text becomes null.
 EXACT_CSV = {
@@ -39,11 +39,11 @@ class CsvPublication:
 
     def write(self, rows: DataFrame) -> None:
         """Overwrite the subfolders of the stores in `rows` and leave all others."""
-        writer = rows.select(self.schema.names).hint("rebalance", "store_id").write.partitionBy("store_id")
-        with default_settings(rows.sparkSession, STORE_FOLDER_SETTINGS):
+        writer = spread_by(rows.select(self.schema.names), "store_id").write.partitionBy("store_id")
+        with many_folders(rows.sparkSession):
             writer.save(self.path, "csv", mode="overwrite", partitionOverwriteMode="dynamic", **EXACT_CSV)
 
     def read(self) -> DataFrame:
         """All stores' rows, with `store_id` taken from the folder names."""
-        with default_settings(self.spark, STORE_FOLDER_SETTINGS):
+        with many_folders(self.spark):
             return scan_csv(self.spark, self.path, self.schema)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.actions import distinct_values
-from shelfcast.session import STORE_FOLDER_SETTINGS, default_settings, empty_table
+from shelfcast.session import empty_table
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.journal import Journal
+from shelfcast.storage.layout import many_folders, spread_by
 from shelfcast.storage.publication import EXACT_CSV
 from shelfcast.storage.scratch import checkpoint
 
@@ -63,7 +64,7 @@ class SavedTable:
         if not folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        with default_settings(self.spark, STORE_FOLDER_SETTINGS):
+        with many_folders(self.spark):
             return reader.load(folders, self._format).select(schema.names)
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, position: int | None = None) -> None:
@@ -136,12 +137,13 @@ class SavedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         version = f"v{uuid4().hex}"
+        folder, options = self._folder(version), _FORMAT_OPTIONS[self._format]
         if self._partition_by:
-            # Rebalancing splits a large store over many tasks and gives a small one a single file.
-            rows = rows.hint("rebalance", self._partition_by[0])
-        writer = rows.write.partitionBy(self._partition_by).options(**_FORMAT_OPTIONS[self._format])
-        with default_settings(rows.sparkSession, STORE_FOLDER_SETTINGS if self._partition_by else {}):
-            writer.save(self._folder(version), self._format)
+            with many_folders(rows.sparkSession):
+                writer = spread_by(rows, self._partition_by[0]).write.partitionBy(self._partition_by)
+                writer.save(folder, self._format, **options)
+        else:
+            rows.write.save(folder, self._format, **options)
         return {key: [version] for key in self._keys_in(version)}
 
     def _commit(self, schema: StructType, versions: dict[str, list[str]], position: int | None) -> None:
