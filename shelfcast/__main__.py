@@ -16,6 +16,7 @@ _OPTIONS = {
     "out_dir": {"help": "folder of the saved tables (default: a scratch folder that ends with the run)"},
     "run_date": {"type": date.fromisoformat, "required": True, "help": "the day of the run, as yyyy-mm-dd"},
     "stores": {"type": int, "nargs": "+", "help": "run for these stores only"},
+    "city": {"help": "this city only"},
     "retrain": {"action": "store_true", "help": "replace the saved models"},
     "past_runs": {"type": datetime.fromisoformat, "nargs": "*", "help": "times of earlier merges to repeat"},
     "files_per_batch": {"type": int, "help": "at most this many input files per micro-batch"},

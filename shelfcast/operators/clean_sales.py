@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up
 from shelfcast.functions.quantities import channel_quantities, net_quantity
-from shelfcast.operators.joins import join_lookup, join_per_store
+from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.rows import SERIES, in_stores, select_stores, stack
 from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
 from shelfcast.operators.windows import series_window, so_far
@@ -62,6 +62,8 @@ def coded_daily_sales(
     per series and `sale_date`; its other columns are added to that day's rows. That is a left join, but one
     that never shuffles the empty days.
     """
+    if stores is not None:
+        sales = select_stores(sales, [*stores, *(earlier for earlier, heir in successors.items() if heir in stores)])
     facts = [name for table in day_facts for name in table.columns if name not in SALE_DAY]
     notes = select_stores(_day_notes(sales, known, price_history, day_facts, facts), stores)
     own_ends = _under_successors(last_till_dates(sales), successors)
@@ -74,7 +76,8 @@ def coded_daily_sales(
         rows = _fill_and_carry(till, notes, store_ends)
     else:
         leading, trailing = _split_days(till, crowded)
-        trailing = join_lookup(trailing, notes, SALE_DAY, "left").withColumn("price_code", F.col("note.price_code"))
+        notes = checkpoint(notes)
+        trailing = trailing.join(notes, list(SALE_DAY), "left").withColumn("price_code", F.col("note.price_code"))
         rows = stack(_fill_and_carry(leading, notes, store_ends), trailing)
 
     return rows.select(

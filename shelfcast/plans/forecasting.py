@@ -13,6 +13,7 @@ from shelfcast.operators import forecast
 from shelfcast.operators import stores as store_files
 from shelfcast.operators.assortment import edition
 from shelfcast.operators.clean_sales import CODE_CARRY_ROWS, coded_daily_sales, drop_price_code_days, has_special_price
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.promo_calendar import promo_features
 from shelfcast.operators.rows import SERIES, first_received, last_received, select_stores
 from shelfcast.operators.sales import till_rows
@@ -43,9 +44,10 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_files.holiday_calendar(Feeds(spark, data_dir).table("stores"))
 
 
-def city_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pool the stores' weather files into a row per city and date."""
-    return store_files.city_weather(Feeds(spark, data_dir).table("stores"))
+def city_weather_history(spark: SparkSession, data_dir: str, *, city: str | None = None) -> DataFrame:
+    """Pool the stores' weather files into a row per city and date, for all cities or one."""
+    stores = Feeds(spark, data_dir).table("stores")
+    return store_files.city_weather(stores if city is None else stores.where(F.col("city") == city))
 
 
 def clean_daily_sales(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
@@ -71,7 +73,7 @@ def forecast_feature_table(
     features = (
         coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
         .transform(drop_price_code_days)
-        .join(first_received(known, SERIES, "item_class"), list(SERIES), "left")
+        .transform(join_lookup, first_received(known, SERIES, "item_class"), SERIES, "left")
         .transform(store_files.with_holidays, store_list, "sale_date")
         .transform(store_files.with_city, store_list)
         .transform(store_files.with_temperature, store_list, "sale_date")

@@ -1,28 +1,13 @@
 -- The calendar after the whole inbox has been applied, with each row's seq.
-WITH batch AS (SELECT * FROM {{dated_promo_docs}} WHERE feed = 'inbox'),
-lent AS (
-    SELECT * FROM batch WHERE store_id NOT IN (956, 1521)
-    UNION ALL SELECT * REPLACE (956 AS store_id) FROM batch WHERE batch.store_id = 1463
-    UNION ALL SELECT * REPLACE (1521 AS store_id) FROM batch WHERE batch.store_id = 1463
-),
+WITH changed AS (SELECT DISTINCT store_id FROM {{lent_inbox}}),
 candidates AS (
     SELECT *, false AS from_batch
-    FROM promo_calendar c
-    WHERE store_id IN (SELECT store_id FROM lent) AND NOT EXISTS (SELECT 1 FROM batch WHERE batch.doc_id = c.doc_id)
+    FROM promo_calendar SEMI JOIN changed USING (store_id)
+    ANTI JOIN (SELECT doc_id FROM promo_docs WHERE feed = 'inbox') USING (doc_id)
     UNION ALL BY NAME
-    SELECT seq, store_id, item_id, date_begin + step::int AS promo_date, price_before, price_promo,
-           CASE WHEN promo_code = 12 THEN 1 WHEN promo_code = 13 THEN 2 WHEN promo_code = 14 THEN 3
-                WHEN promo_code = 22 THEN 4 WHEN promo_code IN (2, 8, 9, 20) THEN 5 WHEN promo_code IN (1, 11) THEN 6
-                WHEN promo_code = 4 THEN 7 WHEN promo_code IN (16, 17, 18, 19) THEN 8 WHEN promo_code IN (7, 15) THEN 9
-                WHEN promo_code = 21 THEN 10 WHEN promo_code IN (23, 27, 28) THEN promo_code
-           END AS promo_type,
-           doc_id, (step + 1)::int AS promo_day, true AS from_batch
-    FROM (
-        SELECT *, unnest(range(date_end - date_begin + 1)) AS step
-        FROM lent WHERE item_id != -1 AND date_begin != DATE '1969-12-31'
-    )
+    SELECT * EXCLUDE (batch_no), true AS from_batch FROM {{inbox_days}}
 )
-SELECT * FROM promo_calendar WHERE store_id NOT IN (SELECT store_id FROM lent)
+SELECT * FROM promo_calendar ANTI JOIN changed USING (store_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (from_batch) FROM candidates
 QUALIFY row_number() OVER (PARTITION BY store_id, item_id, promo_date ORDER BY from_batch DESC, seq DESC) = 1

@@ -36,7 +36,10 @@ class Feeds:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        # By default Spark ignores a file that is a week older than the newest, but a late one may keep its time.
+        options = {"maxFileAge": "36500d"}
+        if files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
         if name == "landing_files" and not self._has(name):
             return scan_drop_folder(self.spark, f"{self.data_dir}/landing", options)
         if not self._has(name):

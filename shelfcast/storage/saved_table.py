@@ -27,17 +27,16 @@ class SavedTable:
     job may read the table that it is replacing, a stop at any point leaves the old rows readable, and
     partitions that a write does not name are not copied. Nothing is deleted here; see `superseded_folders`.
 
-    A *partition* is one value of the first column of `partition_by`, usually a store.
+    A *partition* is one value of the first column of `partition_by`, usually a store. `partition_by` and
+    `file_format` only apply to a new table; an existing one keeps its own.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
-        self._format = file_format
         self._journal = Journal(spark, f"{path}/_journal")
+        self._partition_by = self._journal.record.get("partition_by", list(partition_by))
+        self._format = self._journal.record.get("format", file_format)
 
     def exists(self) -> bool:
         return bool(self._journal.record)
@@ -147,5 +146,12 @@ class SavedTable:
         return {key: [version] for key in self._keys_in(version)}
 
     def _commit(self, schema: StructType, versions: dict[str, list[str]], position: int | None) -> None:
-        position = self.position if position is None else position
-        self._journal.commit({"schema": schema.jsonValue(), "versions": versions, "position": position})
+        self._journal.commit(
+            {
+                "format": self._format,
+                "partition_by": self._partition_by,
+                "schema": schema.jsonValue(),
+                "versions": versions,
+                "position": self.position if position is None else position,
+            }
+        )

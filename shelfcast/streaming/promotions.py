@@ -18,12 +18,7 @@ from shelfcast.streaming.runner import catch_up
 
 
 def stream_promo_calendar(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    run_date: date = DEFAULT_RUN_DATE,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Apply promotion deliveries to the calendar one at a time, and refresh the known assortment with them.
 
@@ -43,6 +38,6 @@ def stream_promo_calendar(
             if state.last_delivery is None or number > state.last_delivery:
                 state.apply_batch(rows.where(F.col("batch_no") == number), stores_reached(addressed), number)
 
-    inbox = feeds.stream("promo_docs", files_per_batch).where("feed = 'inbox' AND batch_no IS NOT NULL")
+    inbox = feeds.stream("promo_docs").where("feed = 'inbox' AND batch_no IS NOT NULL")
     catch_up(inbox, f"{workspace.path}/promo_calendar/_stream", apply_arrivals)
     return state.calendar().drop("seq")

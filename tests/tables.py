@@ -57,11 +57,13 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: pa.Table) -> None:
+def deliver(folder: Path, name: str, rows: pa.Table) -> Path:
     """Add one more file to a table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table / f"part-{len(list(table.iterdir())):03d}.parquet")
+    path = table / f"part-{len(list(table.iterdir())):03d}.parquet"
+    pq.write_table(rows, path)
+    return path
 
 
 def read_table(folder: Path | str, name: str) -> pa.Table:

@@ -14,10 +14,20 @@ def test_help_lists_every_job():
     assert all(name in listing for name in JOBS)
 
 
-def test_a_job_takes_its_options_and_exports_its_result(spark, awkward_chain, out_dir):
-    options = ["--run-date", "2022-09-05", "--stores", "57", "1354", "--export", out_dir]
-    main(["daily_consumption", "--data-dir", awkward_chain, *options])
-    expected = expected_rows(awkward_chain, "daily_consumption", "store_id IN (57, 1354)")
+@pytest.mark.parametrize(
+    "job, options, kept",
+    [
+        ("daily_consumption", "--run-date 2022-09-05 --stores 57 1354", "store_id IN (57, 1354)"),
+        ("restated_write_offs", "--run-date 2022-09-05 --stores 57", "store_id = 57"),
+        ("forecast_freshness", "--run-date 2022-09-05 --stores 57", "store_id = 57"),
+        ("forecast_feature_table", "--stores 571", "store_id = 571"),
+        ("city_weather_history", "--city Север", "city = 'Север'"),
+    ],
+)
+def test_a_job_takes_its_options_and_exports_its_result(spark, awkward_chain, out_dir, job, options, kept):
+    main([job, "--data-dir", awkward_chain, "--export", out_dir, *options.split()])
+    expected = expected_rows(awkward_chain, job, kept)
+    assert expected.num_rows > 0
     assert_same_rows(spark.read.parquet(out_dir), expected)
 
 

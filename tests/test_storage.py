@@ -40,6 +40,13 @@ def test_replacing_some_stores_keeps_the_others_and_deletes_no_file(rows, notes)
     assert sorted(Path(folder).name for folder in notes().superseded_folders()) == ["store_id=1", "store_id=2"]
 
 
+def test_a_reader_need_not_know_how_a_table_is_laid_out(spark, rows, out_dir):
+    Workspace(spark, out_dir).table("notes", "store_id", file_format="csv").replace(rows((1, "a")))
+    by_name_alone = Workspace(spark, out_dir).table("notes")
+    assert by_name_alone.superseded_folders() == []
+    assert values(by_name_alone.read(), "store_id", "note") == [(1, "a")]
+
+
 def test_a_stopped_write_is_never_seen(rows, notes):
     notes().replace(rows((1, "a")))
     with stopped_before_saving("notes"):

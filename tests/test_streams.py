@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +63,15 @@ def test_a_batch_that_was_saved_but_not_acknowledged_is_not_added_twice(spark, a
     assert_same_rows(resumed, expected_rows(awkward_chain, "stream_net_daily_sales"))
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark, awkward_chain, tmp_path, out_dir):
+    rows = read_table(awkward_chain, "stock_levels")
+    deliver(tmp_path, "stock_levels", rows.slice(100))
+    stock.stream_latest_stock(spark, str(tmp_path), out_dir)
+    os.utime(deliver(tmp_path, "stock_levels", rows.slice(0, 100)), (0, 86400))
+    latest = stock.stream_latest_stock(spark, str(tmp_path), out_dir)
+    assert_same_rows(latest, expected_rows(awkward_chain, "stream_latest_stock"))
+
+
 def test_a_late_row_rewrites_only_its_month(spark, awkward_chain, tmp_path, out_dir):
     rows = read_table(awkward_chain, "daily_sales")
     for piece in (rows, rows.slice(0, 1)):
