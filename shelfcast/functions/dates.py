@@ -36,3 +36,11 @@ def date_spine(first: Column, last: Column) -> Column:
 def local_time(moment: datetime) -> Column:
     """A literal time without a zone, which means the same in every session."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def day_then_seq(day: str) -> Column:
+    """One decimal that orders rows by a date and then by `seq`, which spans less than 10 ** 20.
+
+    An aggregate ordered by a struct of the two has to sort its input; one ordered by a number does not.
+    """
+    return F.expr(f"unix_date({day}) * {10**20}BD + seq")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import look_up
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.joins import join_per_store
-from shelfcast.operators.rows import SERIES, in_stores, select_stores, stack
+from shelfcast.operators.rows import SERIES, in_stores, item_first, select_stores, stack
 from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
 from shelfcast.operators.windows import series_window, so_far
 from shelfcast.settings import STORE_SUCCESSORS
@@ -71,11 +71,10 @@ def coded_daily_sales(
 
     till = select_stores(merge_stores(sales, successors), stores)
     series_sizes = select_stores(till_rows(sales), stores).groupBy(*SERIES).count()
-    crowded = checkpoint(series_sizes.where(F.col("count") > max_series_rows))
-    if crowded.isEmpty():
+    if series_sizes.where(F.col("count") > max_series_rows).isEmpty():
         rows = _fill_and_carry(till, notes, store_ends)
     else:
-        leading, trailing = _split_days(till, crowded)
+        leading, trailing = _split_days(till)
         notes = checkpoint(notes)
         trailing = trailing.join(notes, list(SALE_DAY), "left").withColumn("price_code", F.col("note.price_code"))
         rows = stack(_fill_and_carry(leading, notes, store_ends), trailing)
@@ -127,15 +126,15 @@ def _day_notes(
     return entries.groupBy(*SALE_DAY).agg(note.alias("note"))
 
 
-def _split_days(till: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the till rows into those that must be seen in order and the rest of the crowded series' days.
+def _split_days(till: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the till rows into the first few of each day, which must be seen in order, and all the rest.
 
     No code is carried past the first `CODE_CARRY_ROWS` rows of a day, so the rows after them neither take one
     from an earlier day nor change what a later day takes.
     """
-    place = F.row_number().over(Window.partitionBy(*SALE_DAY).orderBy("seq"))
-    ranked = till.join(crowded, list(SERIES), "left_semi").withColumn("place", place)
-    cuts = checkpoint(ranked.where(F.col("place") == CODE_CARRY_ROWS).select(*SALE_DAY, F.col("seq").alias("cut")))
+    place = F.row_number().over(Window.partitionBy(*item_first(SALE_DAY)).orderBy("seq"))
+    last_needed = till.withColumn("place", place).where(F.col("place") == CODE_CARRY_ROWS)
+    cuts = checkpoint(last_needed.select(*SALE_DAY, F.col("seq").alias("cut")))
     marked = till.join(cuts, list(SALE_DAY), "left")
     return marked.where("cut IS NULL OR seq <= cut").drop("cut"), marked.where("seq > cut").drop("cut")
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.rows import stack
 from shelfcast.storage.scratch import checkpoint
 
@@ -66,10 +67,10 @@ def explode_recipes(item_links: DataFrame) -> DataFrame:
     """
     links = checkpoint(production_links(item_links).where("copies > 0"))
     steps = checkpoint(_mark_loops(links).withColumnsRenamed({"entity_id": "source", "item_id": "entity_id"}))
-    finals = links.join(links.selectExpr("store_id", "entity_id AS item_id"), ["store_id", "item_id"], "left_anti")
     frontier = (
-        finals.select("store_id", "item_id")
+        links.select("store_id", "item_id")
         .distinct()
+        .join(_ends(links, "entity_id", "item_id"), ["store_id", "item_id"], "left_anti")
         .selectExpr("*", "item_id AS entity_id", "array(item_id) AS seen", "1L AS paths", "1D AS total_coeff")
     )
     by_length = []
@@ -101,9 +102,8 @@ def _mark_loops(links: DataFrame) -> DataFrame:
     """
 
     def peel(rest: DataFrame) -> DataFrame:
-        entered = rest.selectExpr("store_id", "item_id AS entity_id")
-        left = rest.selectExpr("store_id", "entity_id AS item_id")
-        return rest.join(entered, entered.columns, "left_semi").join(left, left.columns, "left_semi")
+        entered = join_lookup(rest, _ends(rest, "item_id", "entity_id"), ["store_id", "entity_id"], "left_semi")
+        return join_lookup(entered, _ends(rest, "entity_id", "item_id"), ["store_id", "item_id"], "left_semi")
 
     def double_reach(reach: DataFrame) -> DataFrame:
         first, second = (reach.withColumnRenamed(end, "via") for end in ("item_id", "entity_id"))
@@ -114,6 +114,11 @@ def _mark_loops(links: DataFrame) -> DataFrame:
     return links.join(back, list(LINK), "left").fillna({"loops": False})
 
 
+def _ends(links: DataFrame, end: str, name: str) -> DataFrame:
+    """Each store's different ids at one end of its links, under the given column name."""
+    return links.select("store_id", F.col(end).alias(name)).distinct()
+
+
 def _until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], condition: str = "true") -> DataFrame:
     """Repeat `step` until the number of rows that meet `condition` is 0 or stops changing."""
     previous = None

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up, promo_code_to_type
-from shelfcast.functions.dates import date_spine
+from shelfcast.functions.dates import date_spine, day_then_seq
 from shelfcast.functions.numbers import nearest_hundredth
 from shelfcast.functions.prices import plausible_discount
 from shelfcast.operators.joins import join_per_store
@@ -167,8 +167,8 @@ def promo_features(calendar: DataFrame, sales: DataFrame, ignored_type: int = UN
     """
     base_prices = (
         sales.where("channel = 'till' AND price_base IS NOT NULL")
-        .groupBy(*item_first(SERIES))
-        .agg(F.max_by("price_base", F.struct("sale_date", "seq")).alias("price_base"))
+        .groupBy(*SERIES)
+        .agg(F.max_by("price_base", day_then_seq("sale_date")).alias("price_base"))
     )
     return (
         promo_days(calendar.where(~F.col("promo_type").eqNullSafe(ignored_type)))

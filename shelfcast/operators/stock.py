@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import day_then_seq
 from shelfcast.functions.quantities import is_out_of_stock
-from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, item_first, last_received, stack
+from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, last_received, stack
 from shelfcast.operators.windows import series_window
 
 STOCK_DAY = (*SERIES, "stock_date")
@@ -31,15 +32,13 @@ def latest_stock(stock: DataFrame) -> DataFrame:
     This is a plain aggregation, so it runs on a stream as well.
     """
     return (
-        stock.groupBy(*item_first(SERIES))
-        .agg(F.max(F.struct("stock_date", "seq", "stock_qty")).alias("latest"), F.count("*").alias("reports"))
-        .select(
-            *SERIES,
-            "latest.stock_date",
-            "latest.stock_qty",
-            is_out_of_stock("latest.stock_qty").alias("out_of_stock"),
-            "reports",
+        stock.groupBy(*SERIES)
+        .agg(
+            F.max("stock_date").alias("stock_date"),
+            F.max_by("stock_qty", day_then_seq("stock_date")).alias("stock_qty"),
+            F.count("*").alias("reports"),
         )
+        .select(*STOCK_DAY, "stock_qty", is_out_of_stock("stock_qty").alias("out_of_stock"), "reports")
     )
 
 

@@ -12,7 +12,7 @@ from shelfcast.plans.forecasting import daily_forecast_run, demand_forecast
 from shelfcast.plans.state import PromoInbox
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace
-from tests.comparison import assert_same_rows, run_sql, values
+from tests.comparison import assert_same_rows, expected_rows, run_sql, values
 from tests.stops import stopped_before_saving
 from tests.tables import day, days_from, document, promotion, read_table, sales
 
@@ -31,6 +31,10 @@ LEFT JOIN days USING (store_id, item_id, forecast_date)
 """
 
 
+def log_error(predicted, actual) -> float:
+    return ((np.log1p(predicted.clip(lower=0)) - np.log1p(actual.clip(lower=0))) ** 2).sum()
+
+
 @pytest.mark.parametrize("data", ["small_chain", "sample_chain"])
 def test_the_forecast_beats_the_recent_mean_on_unseen_days(request, spark, data):
     data_dir = request.getfixturevalue(data)
@@ -38,11 +42,18 @@ def test_the_forecast_beats_the_recent_mean_on_unseen_days(request, spark, data)
     days = run_sql(data_dir, HELD_OUT_DAYS).to_pandas().merge(predictions, how="outer", validate="1:1")
     assert days.notna().all(axis=None)
     assert np.isfinite(days.prediction).all() and (days.prediction >= 0).all()
-
-    def error(predicted) -> float:
-        return ((np.log1p(predicted.clip(lower=0)) - np.log1p(days.target.clip(lower=0))) ** 2).sum()
-
-    assert error(days.prediction) < error(days.recent_mean)
+    assert log_error(days.prediction, days.target) < log_error(days.recent_mean, days.target)
+
+
+def test_a_daily_run_of_a_fortnight_ago_beats_the_recent_mean_of_clean_sales(spark, sample_chain):
+    series, run_date = ["store_id", "item_id"], day("2022-08-22")
+    sold = expected_rows(sample_chain, "clean_daily_sales").to_pandas().rename(columns={"sale_date": "forecast_date"})
+    sold = sold.groupby([*series, "forecast_date"], as_index=False).qty.sum()
+    recent = sold[sold.forecast_date.between(day("2022-07-25"), run_date, inclusive="left")]
+    means = recent.groupby(series, as_index=False).agg(recent_mean=("qty", "mean"))
+    days = daily_forecast_run(spark, sample_chain, run_date=run_date).toPandas().merge(sold).merge(means)
+    assert len(days) > 5000
+    assert log_error(days.prediction, days.qty) < log_error(days.recent_mean, days.qty)
 
 
 def test_held_out_sales_do_not_reach_the_forecast(spark, chain, awkward_chain):

@@ -99,6 +99,14 @@ def test_function_gives_the_stated_values(spark, case):
     assert apply(spark, function, types, list(expected)) == list(expected.values())
 
 
+def test_a_later_day_outranks_any_seq_and_neighbouring_seqs_stay_apart(spark):
+    seqs = (-(2**63), -1, 0, 2**63 - 2, 2**63 - 1)
+    rows = [(day(on), seq) for on in ("1969-12-31", "1970-01-01", "9999-12-30", "9999-12-31") for seq in seqs]
+    keyed = spark.createDataFrame(rows, "sale_date date, seq long").select(dates.day_then_seq("sale_date"))
+    keys = [key for (key,) in keyed.collect()]
+    assert keys == sorted(set(keys))
+
+
 def test_nearest_hundredth_agrees_with_python_on_every_tie_and_its_neighbours(spark):
     ties = [step / 200 for step in range(-2001, 2001, 2)]
     inputs = [value for tie in ties for value in (math.nextafter(tie, -99), tie, math.nextafter(tie, 99))]

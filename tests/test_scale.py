@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast import plain_sql
 from shelfcast.jobs import JOBS
 from shelfcast.operators import episodes, ledger
+from shelfcast.operators.clean_sales import coded_daily_sales
 from shelfcast.operators.joins import join_lookup
 from shelfcast.plans import demand, planning
 from shelfcast.settings import DEFAULT_RUN_DATE
@@ -20,7 +21,7 @@ from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.scratch import with_measured_size
 from shelfcast.storage.workspace import Workspace
-from tests.comparison import assert_same_rows, expected_rows
+from tests.comparison import assert_same_rows, expected_rows, values
 
 
 @pytest.fixture
@@ -100,6 +101,23 @@ def test_a_million_copies_reach_the_windows_as_a_row_per_day(large, empty_chain)
     assert [row.qty for row in days.collect()] == [100_000] * 10
 
 
+def test_no_task_gets_the_bulk_of_a_crowded_series_whose_rows_stay_apart(large, empty_chain):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    till = large.range(200_000).selectExpr(
+        "id AS seq",
+        "'till' AS channel",
+        "1L AS store_id",
+        "IF(id % 100 = 0, id, 1) AS item_id",
+        "date_add(DATE '2022-01-01', int(id % 211)) AS sale_date",
+        *(f"double(id) AS {name}" for name in ("qty", "price_base", "sum_total")),
+    )
+    feeds = Feeds(large, empty_chain)
+    cleaned = coded_daily_sales(till, feeds.table("assortment"), feeds.table("price_history"))
+    rows_per_task = values(cleaned.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 200_000
+    assert max(rows_per_task) < 50_000
+
+
 def test_a_lookup_is_broadcast_by_its_own_size_and_not_by_that_of_its_source(large):
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     rows = large.range(500_000).selectExpr("id AS item_id")
