@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from shelfcast.jobs import JOBS
 from shelfcast.session import build_session
+from shelfcast.storage.publication import EXACT_CSV
 
 # A job offers the options that it has a parameter for.
 _OPTIONS = {
@@ -31,19 +32,22 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         for parameter in list(inspect.signature(job).parameters)[1:]:
             command.add_argument("--" + parameter.replace("_", "-"), default=argparse.SUPPRESS, **_OPTIONS[parameter])
-        command.add_argument("--export", metavar="PATH", help="write the result as Parquet to this new folder")
+        command.add_argument("--export", metavar="PATH", help="write the result to this new folder, as Parquet")
+        command.add_argument("--csv", action="store_true", help="export as CSV with a header instead")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then export its result or print the first rows."""
     options = vars(build_parser().parse_args(arguments))
-    job, export = JOBS[options.pop("job")], options.pop("export")
+    job, export, as_csv = JOBS[options.pop("job")], options.pop("export"), options.pop("csv")
     result = job(build_session(), **options)
-    if export:
-        result.write.parquet(export)
-    else:
+    if not export:
         result.show()
+    elif as_csv:
+        result.write.save(export, "csv", **EXACT_CSV)
+    else:
+        result.write.parquet(export)
 
 
 if __name__ == "__main__":

@@ -118,6 +118,33 @@ STOCK = CsvFeed(
         Field("stock_qty", DECIMAL, "StockQuantity"),
     ),
 )
+PRICE_HISTORY = CsvFeed(
+    "price_history",
+    (
+        Field("price_date", DATE),
+        Field("item_id", ITEM),
+        Field("price", DECIMAL),
+        Field("price_code", COUNT),
+    ),
+)
+CONSUMPTION = CsvFeed(
+    "consumption",
+    (
+        Field("item_id", ITEM, "Item"),
+        Field("use_date", DATE, "DateFact"),
+        Field("qty", DECIMAL, "Qnty"),
+        Field("entity_type", COUNT, "Type"),
+        Field("operation_code", COUNT, "CodeOperation"),
+    ),
+)
+WRITE_OFF_COEFS = CsvFeed(
+    "write_off_history",
+    (
+        Field("item_id", ITEM, "item_id"),
+        Field("coef_date", DATE, "date"),
+        Field("coef", DECIMAL, "coef"),
+    ),
+)
 FORECASTS = CsvFeed(
     "predictions",
     (
@@ -182,7 +209,7 @@ def _data_lines(files: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
     short, long = (files.where(size).select("*", numbered).drop("body") for size in (~is_long, is_long))
     places = range(max(len(feed.fields) for feed in feeds))
     return (
-        short.union(long.hint("rebalance"))
+        short.union(long.hint("rebalance", "index"))
         .where("index >= layout.header_lines AND line != ''")
         .withColumns({"line_no": F.expr("index + 1"), "fields": text.split_fields(F.col("line"))})
         .withColumns({f"text_{place}": F.expr(f"get(fields, get(layout.positions, {place}))") for place in places})

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from shelfcast.__main__ import build_parser, main
@@ -31,6 +34,16 @@ def test_a_job_takes_its_options_and_exports_its_result(spark, awkward_chain, ou
     assert_same_rows(spark.read.parquet(out_dir), expected)
 
 
+def test_a_result_can_be_exported_as_csv_that_other_tools_read(spark, awkward_chain, out_dir):
+    main(["item_master", "--data-dir", awkward_chain, "--export", out_dir, "--csv"])
+    names = {}
+    for part in Path(out_dir).glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as lines:
+            names |= {int(row["item_id"]): row["item_name"] for row in csv.DictReader(lines)}
+    expected = expected_rows(awkward_chain, "item_master").to_pylist()
+    assert names == {row["item_id"]: row["item_name"] or "" for row in expected}
+
+
 @pytest.mark.parametrize("job", ["price_validity_intervals", "stream_latest_stock"])
 def test_a_mistyped_data_folder_is_an_error_and_not_an_empty_result(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError):

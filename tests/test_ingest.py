@@ -14,6 +14,7 @@ import pytest
 
 from shelfcast.plans import ingest, reports, suppliers
 from shelfcast.sources import csv_feeds
+from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.promo_exports import read_promo_exports
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
@@ -59,6 +60,22 @@ def test_overlapping_loads_add_up_to_one_load_of_all_files(spark, chain, awkward
     assert_same_rows(table, expected_rows(awkward_chain, job.__name__))
 
 
+@pytest.mark.parametrize(
+    "table, feed, body, measures",
+    [
+        ("price_history", csv_feeds.PRICE_HISTORY, "2022-01-31,7,9.5,3\nx,7,1,1", [9.5, 3]),
+        ("consumption", csv_feeds.CONSUMPTION, "Item,Type,CodeOperation,Qnty,DateFact\n7,2,1,4,2022-01-31", [4, 2, 1]),
+        ("write_off_coefs", csv_feeds.WRITE_OFF_COEFS, "date,item_id,coef\n2022-01-31,7.0,1.25\n", [1.25]),
+    ],
+)
+def test_a_feeds_files_give_the_columns_of_its_table(spark, chain, table, feed, body, measures):
+    feeds = Feeds(spark, chain(landing_files=files({f"{feed.folder}/57/a.csv": body})))
+    loaded = feeds.table(table).drop("seq")
+    lines = csv_feeds.read_feed(feeds.table("landing_files"), feed).select(loaded.columns)
+    assert lines.dtypes == loaded.dtypes
+    assert lines.collect() == [(57, 7, day("2022-01-31"), *measures)]
+
+
 def test_spreading_long_files_does_not_change_their_rows(spark, awkward_chain, monkeypatch):
     monkeypatch.setattr(csv_feeds, "LONG_FILE_BYTES", 200)
     assert_same_rows(ingest.till_file_ingest(spark, awkward_chain), expected_rows(awkward_chain, "till_file_ingest"))
