@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -54,5 +56,14 @@ class Folder:
         self._files.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, which goes away when the block ends."""
+        path = self.new_temporary_child(prefix)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +43,16 @@ def with_measured_size(lookup: DataFrame) -> DataFrame:
     Spark then broadcasts it if it is below the session's threshold, and the large side is never shuffled for it.
     Above the threshold the join is an ordinary shuffle, whose hot keys adaptive execution splits.
     """
-    path = f"{scratch_folder(lookup.sparkSession)}/lookup"
-    lookup.write.parquet(path)
-    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)
+    return _stored(lookup, f"{scratch_folder(lookup.sparkSession)}/lookup")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores rows as Parquet and reads them back. The copies last until the block ends."""
+    with Folder(spark, shared_folder(spark)).passing_child("shelfcast") as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
