@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.byte_bpe import ByteVocabulary, decode, encode
+from shelfcast.llm.decontamination import find_leaks, flag_contaminated
+from shelfcast.llm.language_id import fit_language_model, identify_languages
+from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.near_duplicates import find_near_duplicates
+from shelfcast.llm.neighbours import search_neighbours
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.token_counts import PieceVocabulary, count_tokens
+from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
 
 CONTEXT_TOKENS = 4096
 
@@ -44,8 +49,46 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20).neighbours
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence that each document carries, if any, and list every other that it mentions."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    found = F.array_join(F.sort_array(F.array_distinct("license_matches.license")), ", ")
+    return scanned.select("doc_id", "license", "dice", F.size("license_matches").alias("n_matches"), found.alias("all_licenses"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, copied or reworded, and name the closest one."""
+    docs = read_table(spark, data_dir, "documents")
+    return flag_contaminated(docs.select("doc_id"), find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a third of them held out of training to measure it by."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(1, 3).alias("held_out"))
+    identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out of training to measure it by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 20-word passage that occurred earlier, with a digest of the words that each document keeps."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), window=20)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """A split by id that any other tool can repeat. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -9,7 +9,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +67,13 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def lowest_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The `count` first rows of each group. Each task cuts its own share of a group before the shuffle."""
+    place = unused_name()
+    ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    return ranked.where(F.col(place) <= count).drop(place)
+
+
 def map_texts(
     rows: DataFrame, transform: Callable[[pa.RecordBatch], Sequence], fields: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
