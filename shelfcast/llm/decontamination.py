@@ -38,7 +38,7 @@ class LeakRule:
     """
 
     # The cosine that makes two full passages a candidate. It is scaled down for items shorter than a passage.
-    cosine: float = 0.35
+    cosine: float = 0.3
     overlap: float = 0.6
     # Less overlap will do where the answer is there too, which is how a reworded question shows.
     overlap_with_answer: float = 0.4

@@ -42,7 +42,7 @@ IDENTITY_TERMS = (
 )
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A feature counts for 1/2 at one occurrence in this many words, and approaches 1 as it gets denser.
-_HALF_DENSITY_WORDS = 50
+_HALF_DENSITY_WORDS = 100
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 
 
@@ -61,7 +61,7 @@ def fit_toxicity_model(
     pairing: float = 1.0,
     rows_per_class: int = 10_000,
     max_features: int = 2048,
-    sparsity: float = 0.1,
+    sparsity: float = 0.03,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     doc_id: str = "doc_id",
     text: str = "text",
