@@ -7,8 +7,9 @@ limits how far a passage is followed for the templates that remain. Nothing is s
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,23 @@ def scan_licenses(
     return annotate(docs, text, scan, _FIELDS)
 
 
+class _Match(NamedTuple):
+    license_id: str
+    dice: float
+    first_word: int
+    end_word: int
+    shared: int
+
+
+def _without_overlaps(matches: Iterable[_Match], strength: Callable[[_Match], float]) -> Iterator[_Match]:
+    """From the strongest down, the matches that share no word with a stronger one."""
+    taken = set()
+    for match in sorted(matches, key=lambda match: (-strength(match), match)):
+        if taken.isdisjoint(words := range(match.first_word, match.end_word)):
+            taken.update(words)
+            yield match
+
+
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = plain_words(pc.replace_substring_regex(texts, "(?i)licenc", "licens"))
     return window_hashes(words.hashes, 2)[words.window_starts(2)], bounds_of(np.maximum(words.counts - 1, 0))
@@ -88,7 +106,8 @@ class _TemplateIndex:
         docs = np.searchsorted(bounds, hits, side="right") - 1
         docs, numbers = np.divmod(tally(docs * len(self.known) + numbers[hits])[0], len(self.known))
         counts = self.holder_counts[numbers]
-        pairs, shared = tally(docs.repeat(counts) * len(self.sets) + self.holders[ranges(self.holder_starts[numbers], counts)])
+        holders = self.holders[ranges(self.holder_starts[numbers], counts)]
+        pairs, shared = tally(docs.repeat(counts) * len(self.sets) + holders)
         docs, templates = np.divmod(pairs[shared >= self.least[pairs % len(self.sets)]], len(self.sets))
         return ((docs[start], templates[start:end]) for start, end in pairwise(run_bounds(docs)))
 
@@ -98,16 +117,12 @@ class _TemplateIndex:
         previous[order] = np.where(opens_run(bigrams[order]), -1, np.roll(order, 1))
         present = set(bigrams.tolist())
         named = (template for template in candidates if present.issuperset(self.names[template].tolist()))
-        passages = sorted(passage for template in named for passage in self._passages(bigrams, previous, template))
-
-        taken, matches = np.zeros(len(bigrams) + 1, bool), []
-        for _, license_id, first, end, dice in passages:
-            if not taken[first:end].any():
-                taken[first:end] = True
-                matches.append((license_id, dice, first, end))
-        return matches
+        found = []
+        for template in named:
+            found += _without_overlaps(self._passages(bigrams, previous, template), lambda match: match.dice)
+        return [match[:4] for match in _without_overlaps(found, lambda match: match.shared * match.dice)]
 
-    def _passages(self, bigrams: np.ndarray, previous: np.ndarray, template: int) -> Iterator[tuple]:
+    def _passages(self, bigrams: np.ndarray, previous: np.ndarray, template: int) -> Iterator[_Match]:
         """The best passage from each of the template's bigrams on. `previous` is where a bigram last occurred."""
         wanted, name, longest = self.sets[template], self.names[template], self.longest[template]
         in_template, in_name = np.isin(bigrams, wanted), np.isin(bigrams, name)
@@ -121,4 +136,4 @@ class _TemplateIndex:
             dice = 2 * shared / (np.cumsum(is_new) + len(wanted)) * (np.cumsum(is_new & in_name[span]) == len(name))
             last = int(dice.argmax())
             if dice[last] >= self.threshold:
-                yield -shared[last] * dice[last], self.licenses[template], first, first + last + 2, float(dice[last])
+                yield _Match(self.licenses[template], float(dice[last]), first, first + last + 2, int(shared[last]))
