@@ -141,7 +141,8 @@ class _Searcher:
             if closest < 1 and (place := (doc, item, start // STRIDE_WORDS)) not in tried:
                 tried.add(place)
                 overlap, has_answer = self._compare(item, _hashes(words, doc), start)
-                if overlap > closest and overlap >= (self.rule.overlap_with_answer if has_answer else self.rule.overlap):
+                needed = self.rule.overlap_with_answer if has_answer else self.rule.overlap
+                if overlap > closest and overlap >= needed:
                     best[doc, item] = cosine, overlap, has_answer, max(start, 0)
         rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
         return list(zip(*rows)) or [[]] * 6

@@ -73,7 +73,8 @@ def may_reach(
     # The buckets sample the union without replacement, so small sets are estimated almost exactly.
     union = np.add.outer(left_sizes, right_sizes) / (1 + threshold)
     error = np.sqrt(threshold * (1 - threshold) / used * np.clip(1 - used / union, 0, 1))
-    alike_in_size = np.minimum.outer(left_sizes, right_sizes) + 1e-6 >= threshold * np.maximum.outer(left_sizes, right_sizes)
+    ratios = np.divide.outer(left_sizes, right_sizes)
+    alike_in_size = np.minimum(ratios, 1 / ratios) >= threshold - 1e-9
     return alike_in_size & (estimate + DISMISSAL_ERRORS * error + 0.25 / used >= threshold)
 
 

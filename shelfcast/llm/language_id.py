@@ -36,8 +36,8 @@ class LanguageProfile:
 
     language: str
     centroids: np.ndarray
-    letters: np.ndarray
-    usual_cosines: np.ndarray
+    letters: list[float]
+    usual_cosines: list[float]
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ def fit_language_model(
         vectors = _Vectors(features, unpack(rows["weights"], np.float32)[0], bounds, rows["letters"].to_numpy())
         means = _spherical_k_means(vectors, centroids)
         letters, cosines = _usual_cosines(vectors.letters, vectors.cosines(means).max(axis=0))
-        return pa.table({"lang": rows["lang"][:1], "means": [means.tobytes()], "letters": [letters], "usual": [cosines]})
+        profile = {"means": [means.tobytes()], "letters": [letters], "usual": [cosines]}
+        return pa.table({"lang": rows["lang"][:1], **profile})
 
     last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row))[F.col("lang")]
     sample = known.where(F.col("draw") <= last_draw).distinct()
@@ -86,7 +87,7 @@ def fit_language_model(
         .applyInArrow(clustered, "lang string, means binary, letters array<double>, usual array<double>")
     )
     profiles = [
-        LanguageProfile(name, np.frombuffer(means, np.float32).reshape(-1, FEATURES), np.array(letters), np.array(usual))
+        LanguageProfile(name, np.frombuffer(means, np.float32).reshape(-1, FEATURES), letters, usual)
         for name, means, letters, usual in sorted(fitted.collect())
     ]
     return LanguageModel(idf, profiles)

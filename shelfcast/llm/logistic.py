@@ -56,7 +56,8 @@ def fit_paired_logistic(
     current = ahead = np.zeros(width + 1)
     for step in range(_STEPS):
         errors = sigmoid(rows.times(ahead) + ahead[-1]) - labels
-        slopes = rows.transposed_times(errors, width) + pair_weight * changes.transposed_times(changes.times(ahead), width)
+        slopes = rows.transposed_times(errors, width)
+        slopes = slopes + pair_weight * changes.transposed_times(changes.times(ahead), width)
         moved = ahead - step_sizes * np.append(slopes, errors.sum())
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         current, ahead = moved, moved + step / (step + 3) * (moved - current)

@@ -157,7 +157,8 @@ def _cells(keys: DataFrame, size: int, cell_rows: int, store: Store) -> DataFram
     parts = ranged.groupBy("part").agg(F.count_if(~F.col("is_query")).alias("rows"))
     offsets = parts.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("offset"))
     place = F.col("offset") + F.col("before") - F.col("curve") * size
-    return ranged.join(store(offsets), "part").select("id", "is_query", "curve", F.floor(place / cell_rows).alias("cell"))
+    cell = F.floor(place / cell_rows).alias("cell")
+    return ranged.join(store(offsets), "part").select("id", "is_query", "curve", cell)
 
 
 def _exact_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int) -> DataFrame:
@@ -189,7 +190,8 @@ def _seats(cells: DataFrame, reach: int, last_cell: int, cell_rows: int) -> Data
     visits = cells.withColumn("cell", F.explode(F.when(F.col("is_query"), window).otherwise(F.array("cell"))))
     demand = visits.where("is_query").groupBy("curve", "cell").agg(F.ceil(F.count("*") / cell_rows).alias("copies"))
     copies = F.col("copies")
-    chosen = F.when(F.col("is_query"), F.array(F.pmod(F.xxhash64("id"), copies))).otherwise(F.sequence(F.lit(0), copies - 1))
+    one_copy, all_copies = F.array(F.pmod(F.xxhash64("id"), copies)), F.sequence(F.lit(0), copies - 1)
+    chosen = F.when(F.col("is_query"), one_copy).otherwise(all_copies)
     seats = visits.join(demand, ["curve", "cell"]).withColumn("copy", F.explode(chosen))
     return seats.select(F.xxhash64("curve", "cell", "copy").alias("tile"), "id", "is_query")
 
@@ -212,7 +214,8 @@ def _best_matches(queries: pa.RecordBatch, rows: pa.RecordBatch, dimensions: int
         scores += of_queries.take(query) * of_rows.take(row)
     query_ids, _, ids, scores = _top(query_ids[query], ids[row], scores, k)
     bounds = run_bounds(query_ids)
-    return pa.record_batch({"query_id": query_ids[bounds[:-1]], "ids": lists(ids, bounds), "scores": lists(scores, bounds)})
+    matches = {"ids": lists(ids, bounds), "scores": lists(scores, bounds)}
+    return pa.record_batch({"query_id": query_ids[bounds[:-1]], **matches})
 
 
 def _top(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:

@@ -59,7 +59,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence that each document carries, if any, and list every other that it mentions."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     found = F.array_join(F.sort_array(F.array_distinct("license_matches.license")), ", ")
-    return scanned.select("doc_id", "license", "dice", F.size("license_matches").alias("n_matches"), found.alias("all_licenses"))
+    n_matches = F.size("license_matches").alias("n_matches")
+    return scanned.select("doc_id", "license", "dice", n_matches, found.alias("all_licenses"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def remove_repeats(
     result = _with_answers(blocks, _first_seen_elsewhere(blocks, shards, level, window)).applyInArrow(cut, schema)
     added = schema.names[2:]
     kept = [name for name in docs.columns if name.lower() not in added]
-    return result.select(*((F.col("text") if name == text else F.col("others")[name]).alias(name) for name in kept), *added)
+    columns = [(F.col("text") if name == text else F.col("others")[name]).alias(name) for name in kept]
+    return result.select(*columns, *added)
 
 
 def longest_repeats(
@@ -205,7 +206,8 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
 def _questions(block: pa.Table, sorted_shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
     bounds = run_bounds(sorted_shards)
     packed = {name: pack(values, bounds) for name, values in columns.items()}
-    return pa.table({"shard": sorted_shards[bounds[:-1]], "block": pa.repeat(block["block"][0], len(bounds) - 1), **packed})
+    shards = sorted_shards[bounds[:-1]]
+    return pa.table({"shard": shards, "block": pa.repeat(block["block"][0], len(shards)), **packed})
 
 
 def _answers(questions: pa.Table, keys: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:

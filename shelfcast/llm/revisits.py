@@ -27,7 +27,14 @@ HOP_BY_HOP_HEADERS = (
     "transfer-encoding",
     "upgrade",
 )
-PAYLOAD_HEADERS = ("content-digest", "content-encoding", "content-length", "content-md5", "content-range", "content-type")
+PAYLOAD_HEADERS = (
+    "content-digest",
+    "content-encoding",
+    "content-length",
+    "content-md5",
+    "content-range",
+    "content-type",
+)
 _ORDER = ("canonical_url", "captured_at", "is_revisit", "record_id", "row")
 
 
@@ -66,10 +73,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             )
         )
         stored = F.struct("record_id", "captured_at", "headers", "payload_digest", "payload_bytes", "payload_sha256")
-        originals = captures.where(~F.col("is_revisit")).select(F.col("row").alias("original_row"), stored.alias("original"))
-        # A revisit without an original points at itself, which matches nothing and crowds no task with nulls.
+        originals = captures.where("NOT is_revisit")
+        originals = originals.select(F.col("row").alias("original_row"), stored.alias("original"))
         revisits = captures.where("is_revisit").join(_latest_earlier(captures, store), "row", "left")
-        paired = revisits.withColumn("original_row", F.coalesce("original_row", "row")).join(originals, "original_row", "left")
+        # A revisit without an original points at itself, which matches nothing and crowds no task with nulls.
+        revisits = revisits.withColumn("original_row", F.coalesce("original_row", "row"))
+        paired = revisits.join(originals, "original_row", "left")
 
         is_resolved = F.col("outcome") == "resolved"
         return with_measured_size(
@@ -90,16 +99,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
     """The resolved ones among the results of `resolve_revisits`, each with the `payload` of its original."""
-    bodies = records.where(F.col("record_type") == "response").select(F.sha2("payload", 256).alias("payload_sha256"), "payload")
+    bodies = records.where("record_type = 'response'").select(F.sha2("payload", 256).alias("payload_sha256"), "payload")
     return revisits.join(with_measured_size(bodies.dropDuplicates(["payload_sha256"])), "payload_sha256")
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
     """The stored headers, replaced or joined by those of a 304 that it may update."""
     named_by_connection = F.split(F.lower(F.coalesce(fresh["connection"], F.lit(""))), r"[\s,]+")
-    permitted = F.map_filter(
-        fresh, lambda name, _: ~name.isin(*HOP_BY_HOP_HEADERS, *PAYLOAD_HEADERS) & ~F.array_contains(named_by_connection, name)
-    )
+    barred = F.concat(F.lit([*HOP_BY_HOP_HEADERS, *PAYLOAD_HEADERS]), named_by_connection)
+    permitted = F.map_filter(fresh, lambda name, _: ~F.array_contains(barred, name))
     return F.map_zip_with(stored, permitted, lambda _, old, new: F.coalesce(new, old))
 
 
@@ -113,7 +121,11 @@ def _latest_earlier(captures: DataFrame, store: Store) -> DataFrame:
     events = events.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     events = store(
         events.select(
-            "canonical_url", "is_revisit", "row", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
+            "canonical_url",
+            "is_revisit",
+            "row",
+            F.spark_partition_id().alias("range"),
+            F.monotonically_increasing_id().alias("place"),
         )
     )
     response = F.when(~F.col("is_revisit"), F.col("row"))
@@ -122,7 +134,8 @@ def _latest_earlier(captures: DataFrame, store: Store) -> DataFrame:
     inherited = store(
         events.groupBy("canonical_url", "range")
         .agg(F.max_by("row", F.when(~F.col("is_revisit"), F.col("place"))).alias("last_row"))
-        .select("canonical_url", "range", F.last("last_row", ignorenulls=True).over(before_range).alias("inherited_row"))
+        .withColumn("inherited_row", F.last("last_row", ignorenulls=True).over(before_range))
+        .drop("last_row")
         .dropna()
     )
     return (

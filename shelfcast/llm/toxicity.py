@@ -83,7 +83,8 @@ def fit_toxicity_model(
     drawn = drawn[0].limit(rows_per_class).union(drawn[1].limit(rows_per_class))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text_column(text), F.lit("")).alias("text"))
     with working_tables(docs.sparkSession) as store:
-        sample = store(texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+        labelled = texts.join(F.broadcast(drawn), "doc_id")
+        sample = store(labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, total):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log(total + 2) * (1 if toxic else -1))
@@ -96,7 +97,8 @@ def fit_toxicity_model(
 
     pairs = rows.filter(rows["is_paired"])
     changes = sparse("mention", pairs).minus(sparse("swapped", pairs))
-    weights, bias = fit_paired_logistic(sparse("text", rows), rows["toxic"].to_numpy(), changes, len(features), pairing, sparsity)
+    examples, targets = sparse("text", rows), rows["toxic"].to_numpy()
+    weights, bias = fit_paired_logistic(examples, targets, changes, len(features), pairing, sparsity)
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
@@ -118,7 +120,7 @@ class IdentitySwap:
     """Makes counterfactual sentences. Which other group a text gets depends only on its hash."""
 
     def __init__(self, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS):
-        self.others = {term: [*group[at + 1 :], *group[:at]] for group in identity_terms for at, term in enumerate(group)}
+        self.others = {term: sorted({*group} - {term}) for group in identity_terms for term in group}
         self.pattern = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.others)) or '(?!)'})\b")
 
     def pair(self, text: str) -> tuple[str, str]:

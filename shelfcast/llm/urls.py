@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Query parameters that track the visitor and do not choose the page.
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 _PARTS = r"^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+_DEFAULT_PORT_OR_FINAL_DOT = r"^(?:(http://.*?)\.?:80|(https://.*?)\.?:443)$|[.:]$"
 
 
 def canonical_url(url: Column) -> Column:
@@ -18,8 +19,9 @@ def canonical_url(url: Column) -> Column:
     """
     url = F.trim(url)
     scheme, host, path, query = (F.regexp_extract(url, _PARTS, part) for part in range(1, 5))
-    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(?:(http://.*?)\.?:80|(https://.*?)\.?:443)$|[.:]$", "$1$2")
-    parameters = F.filter(F.split(_tidy_escapes(query), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
+    origin = F.regexp_replace(F.lower(F.concat(scheme, host)), _DEFAULT_PORT_OR_FINAL_DOT, "$1$2")
+    parameters = F.split(_tidy_escapes(query), "&")
+    parameters = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     rebuilt = F.concat_ws("?", F.concat(origin, _without_dot_segments(_tidy_escapes(path))), query)
     return F.when(url.rlike(_PARTS), rebuilt).when(url != "", url)

@@ -75,7 +75,9 @@ def read_records(files: DataFrame, path: str = "path", content: str = "content")
     )
 
 
-def format_record(fields: Mapping[str, Column], status: Column, headers: Mapping[str, Column], payload: Column) -> Column:
+def format_record(
+    fields: Mapping[str, Column], status: Column, headers: Mapping[str, Column], payload: Column
+) -> Column:
     """The bytes of a record that holds an HTTP response. Null fields and headers are left out."""
 
     def head(first_line: Column, named: Mapping[str, Column]) -> Column:

@@ -20,7 +20,8 @@ def test_a_language_with_two_scripts_is_known_in_both_and_an_unknown_one_is_reje
 
     scripts = [("twin", "aeiknrst"), ("twin", "аеикнрст"), ("plain", "aeoulmnp")]
     known = [(lang, prose(letters)) for lang, letters in scripts * 60] + [(None, "x"), ("none", None), ("none", "42")]
-    model = fit_language_model(spark.createDataFrame(known + known[:1] * 200, "lang string, text string"), sample_docs=50)
+    with_copies = spark.createDataFrame(known + known[:1] * 200, "lang string, text string")
+    model = fit_language_model(with_copies, sample_docs=50)
     assert [profile.language for profile in model.profiles] == ["plain", "twin"]
 
     unseen = [prose(letters) for _, letters in scripts * 20]
@@ -56,7 +57,8 @@ def test_pairing_stops_neutral_mentions_from_being_flagged_and_still_catches_abu
     trial = documents(spark, neutral + swapped + [sentence("christian", insult) for insult in insults * 2])
 
     def scores(**options) -> np.ndarray:
-        return np.reshape(in_order(score_toxicity(trial, fit_toxicity_model(docs, labels, **options)), "score"), (3, 50))
+        model = fit_toxicity_model(docs, labels, **options)
+        return np.reshape(in_order(score_toxicity(trial, model), "score"), (3, 50))
 
     plain, paired = scores(pairing=0), scores()
     assert (plain[0] >= 0.5).mean() > 0.9

@@ -49,8 +49,10 @@ def test_digests_and_counts_are_those_of_the_libraries(spark, small_chain):
         return hashlib.sha256(text.encode()).hexdigest()
 
     texts = read_table(small_chain, "documents").sort_by("doc_id")["text"].to_pylist()
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ByteVocabulary.load().ranks, special_tokens={})
-    expected = [(len(ids := library.encode_ordinary(text)), digest(" ".join(map(str, ids))), digest(text)) for text in texts]
+    ranks = ByteVocabulary.load().ranks
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = zip(texts, map(library.encode_ordinary, texts))
+    expected = [(len(ids), digest(" ".join(map(str, ids))), digest(text)) for text, ids in encoded]
     assert in_order(queries.bpe_round_trip(spark, small_chain), "n_tokens", "ids_sha256", "decoded_sha256") == expected
     counts = map(len, PieceVocabulary.load().model.encode(texts))
     expected = [(len(text.encode()), count, count > 4096) for text, count in zip(texts, counts)]
@@ -83,13 +85,17 @@ def test_benchmark_passages_are_found_in_the_sample_and_nothing_else(spark, samp
 
 
 def test_held_out_languages_are_recognised(spark, sample_chain):
-    shares = "SELECT avg((lang = lang_pred)::int), avg(rejected::int) FROM result JOIN documents USING (doc_id) WHERE held_out"
+    shares = """
+        SELECT avg((lang = lang_pred)::int), avg(rejected::int)
+        FROM result JOIN documents USING (doc_id) WHERE held_out"""
     right, rejected = one_row(sample_chain, shares, queries.document_languages(spark, sample_chain))
     assert right > 0.98 and rejected < 0.01
 
 
 def test_held_out_toxic_documents_are_recognised(spark, sample_chain):
-    f1 = "SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted) FROM result JOIN labels USING (doc_id) WHERE held_out"
+    f1 = """
+        SELECT 2 * sum(toxic * predicted) / sum(toxic + predicted)
+        FROM result JOIN labels USING (doc_id) WHERE held_out"""
     assert one_row(sample_chain, f1, queries.toxicity_scores(spark, sample_chain)) > (0.85,)
 
 
@@ -133,7 +139,8 @@ def test_each_stage_of_the_pipeline_removes_what_it_is_for(spark, tmp_path):
     clean = [" ".join(made_up_words(source, 150)) for _ in range(40)]
     item, own = (" ".join(made_up_words(source, length)) for length in (30, 100))
     passage = " ".join(clean[1].split()[:60])
-    planted = ["это совсем другой язык", None, clean[0].upper() + " more", f"{own} {passage}", passage, f"{clean.pop()} {item}"]
+    foreign, near_copy, leak = "это совсем другой язык", clean[0].upper() + " more", f"{clean.pop()} {item}"
+    planted = [foreign, None, near_copy, f"{own} {passage}", passage, leak]
     rows = [{"doc_id": at, "text": text, "lang": "aa" if at < 30 else None} for at, text in enumerate(clean + planted)]
     data = write_corpus(tmp_path, documents=[*rows, rows[5], {"text": own}], benchmark=[{"item_id": 1, "text": item}])
     result = corpus_pipeline.run(spark, data, str(tmp_path / "out"))

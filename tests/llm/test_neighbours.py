@@ -35,11 +35,13 @@ def test_narrow_windows_find_nine_in_ten_true_neighbours(spark, spread, length_s
 
     found = search.neighbours.toPandas().sort_values(["query_id", "rank"])
     assert found["rank"].tolist() == list(range(1, 21)) * 300
-    assert found.score.to_numpy() == pytest.approx((vectors[found.query_id] * vectors[found.vec_id]).sum(axis=1), abs=1e-12)
+    products = (vectors[found.query_id] * vectors[found.vec_id]).sum(axis=1)
+    assert found.score.to_numpy() == pytest.approx(products, abs=1e-12)
     assert (np.diff(found.score.to_numpy().reshape(300, 20)) <= 0).all()
     scores = vectors[::20] @ vectors.T
     scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
-    hits = [len({*exact} & {*ids}) for exact, ids in zip(np.argsort(-scores)[:, :20], found.vec_id.to_numpy().reshape(300, 20))]
+    nearest = found.vec_id.to_numpy().reshape(300, 20)
+    hits = [len({*exact} & {*ids}) for exact, ids in zip(np.argsort(-scores)[:, :20], nearest)]
     assert np.mean(hits) / 20 >= 0.9
 
 

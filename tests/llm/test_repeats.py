@@ -46,7 +46,7 @@ def test_every_word_of_a_window_seen_earlier_goes(spark, texts, window, block_by
 
 def test_layout_nulls_repeated_rows_missing_ids_and_clashing_columns(spark):
     rows = [(None, "a b c!"), (None, "a b c"), (2, " é\n\na b  c\ty\n"), (1, "a b c"), (1, "a b c"), (3, None)]
-    docs = spark.createDataFrame([(*row, "own", "old") for row in rows], "doc_id long, text string, block string, n_words string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'own' AS block", "'old' AS n_words")
     cleaned = remove_repeats(docs, window=3)
     assert cleaned.columns == ["doc_id", "text", "block", "n_words", "n_removed", "removed_spans"]
     assert sorted(cleaned.collect(), key=str) == [

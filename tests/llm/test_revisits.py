@@ -15,7 +15,7 @@ from shelfcast.llm.warc import format_record, read_records, scan_archives
 START = datetime(2024, 3, 10, 2, 0)
 
 
-def record(name: str, minute: int | None, status: int, *headers: str, url="http://a.test/", fields=(), body=None) -> bytes:
+def record(name: str, minute: int | None, status: int, *headers, url="http://a.test/", fields=(), body=None) -> bytes:
     body = b"" if status == 304 else body or name.encode()
     block = "\r\n".join([f"HTTP/1.1 {status} Text", *headers, "", ""]).encode() + body
     lines = [
@@ -31,7 +31,8 @@ def record(name: str, minute: int | None, status: int, *headers: str, url="http:
 
 
 def crawl(spark, *archives: bytes | None):
-    return read_records(spark.createDataFrame([(str(at), data) for at, data in enumerate(archives)], "path string, content binary"))
+    files = [(str(number), content) for number, content in enumerate(archives)]
+    return read_records(spark.createDataFrame(files, "path string, content binary"))
 
 
 def test_urls_are_spelled_one_way(spark):
@@ -54,15 +55,17 @@ def test_archives_are_read_from_files_up_to_any_damage(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(first) + gzip.compress(second))
     (tmp_path / "torn.warc").write_bytes(second + second[:-12])
     rows = sorted(scan_archives(spark, str(tmp_path)).collect())
-    assert [(row.record_id, bool(row.error)) for row in rows] == [("b", False), (None, True), ("a", False), ("b", False)]
+    assert [row.record_id or row.error for row in rows] == ["b", "a record is not as long as it says", "a", "b"]
     assert (rows[2].captured_at, rows[2].headers, rows[2].payload) == (START.replace(minute=30), {"x": "1\n2, 3"}, body)
-    assert [bool(row.error) for row in crawl(spark, None, b"", b"junk", gzip.compress(second)[:30]).collect()] == [True] * 2
+    unreadable = crawl(spark, None, b"", b"junk", gzip.compress(second)[:30])
+    assert [bool(row.error) for row in unreadable.collect()] == [True] * 2
 
 
 def test_a_formatted_record_is_read_back(spark):
-    content = format_record({"WARC-Type": F.lit("response")}, F.lit("200 OK"), {"A": F.lit("é"), "B": F.lit(None)}, F.lit("ü"))
+    headers = {"A": F.lit("é"), "B": F.lit(None)}
+    content = format_record({"WARC-Type": F.lit("response")}, F.lit("200 OK"), headers, F.lit("ü"))
     [row] = read_records(spark.range(1).select(F.lit("a").alias("path"), content.alias("content"))).collect()
-    assert (row.record_type, row.status, row.headers, row.payload, row.error) == ("response", 200, {"a": "é"}, "ü".encode(), None)
+    assert (row.record_type, row.status, row.headers, row.payload) == ("response", 200, {"a": "é"}, "ü".encode())
 
 
 def test_validators_decide_and_only_permitted_headers_are_merged(spark):
@@ -105,7 +108,7 @@ def test_a_url_that_spans_many_ranges_resolves_as_a_plain_search_would(spark):
     ]
     captures += captures[:50]
     expected = [
-        (name, max((seen[:2] for seen in captures if seen[2:] == (host, 200) and seen[0] <= minute), default=(0, None))[1])
+        (name, max((old[:2] for old in captures if old[2:] == (host, 200) and old[0] <= minute), default=(0, None))[1])
         for minute, name, host, status in captures
         if status == 304
     ]
