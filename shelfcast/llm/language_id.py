@@ -108,7 +108,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
         cosines, usual = np.zeros((2, len(names), len(texts)))
         for number, profile in enumerate(model.profiles):
             cosines[number] = vectors.cosines(profile.centroids).max(axis=0)
-            usual[number] = np.interp(vectors.letters, profile.letters, profile.usual_cosines)
+            # A short text's cosine grows with the square root of its length.
+            usual[number] = np.interp(np.sqrt(vectors.letters), np.sqrt(profile.letters), profile.usual_cosines)
         has_letter = pc.match_substring_regex(texts, _HAS_LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, cosines.argmax(axis=0), len(names) - 1), np.arange(len(texts))
         return names[best[0]], cosines[best].clip(0, 1), cosines[best] <= (1 - tolerance) * usual[best]

@@ -124,7 +124,7 @@ def test_the_row_by_row_operators_keep_odd_rows_and_replace_only_their_own_colum
     broken = spark.sql("SELECT bigint(NULL), string(X'61FF62')")
     docs = documents(spark, [*ODD_TEXTS, "very long " * 100_000]).union(broken).union(broken)
     added = ["token_ids", "n_tokens", "license", "lang_pred", "predicted"]
-    docs = docs.withColumns(dict.fromkeys([*added, "lang", "odd.name"], F.lit("own")))
+    docs = docs.withColumns(dict.fromkeys([*added, "odd.name"], F.lit("own")) | {"lang": F.lit("aa")})
     docs = count_tokens(encode(docs, ByteVocabulary.load()), PieceVocabulary.load())
     docs = identify_languages(scan_licenses(docs), fit_language_model(docs))
     rows = score_toxicity(docs, ToxicityModel(np.array([1]), np.array([1.0]), 0.0)).drop("text").collect()
