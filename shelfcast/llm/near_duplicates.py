@@ -25,7 +25,7 @@ from shelfcast.llm.arrays import bounds_of, opens_run, owners_of, pack, ranges,
 from shelfcast.llm.components import Store
 from shelfcast.llm.group_links import connect_within_groups
 from shelfcast.llm.hyperminhash import BUCKETS, band_keys, band_width, may_reach, sketch
-from shelfcast.llm.tasks import map_texts, text_column
+from shelfcast.llm.tasks import map_texts, narrow_to, text_column
 from shelfcast.llm.words import split_at_spaces, window_hashes
 from shelfcast.storage.scratch import with_measured_size, working_tables
 
@@ -153,7 +153,8 @@ def _candidate_clusters(nodes: DataFrame, threshold: float, block_docs: int, sto
     bands = nodes.select("node", "sketch").mapInArrow(banded, "group long, node long")
     shared = bands.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = store(bands.join(shared.drop("size"), "group")).withColumn("weight", F.lit(1 / block_docs))
-    return connect_within_groups(members, nodes.select("node", "n_shingles", "sketch"), may_be_alike, store)
+    sketches = narrow_to(nodes.select("node", "n_shingles", "sketch"), members, "node")
+    return connect_within_groups(members, store(sketches), may_be_alike, store)
 
 
 def _confirm(
@@ -184,7 +185,7 @@ def _confirm(
         .join(clusters.withColumnRenamed("component", "group"), "node")
         .withColumns({"leader": F.col("group"), "weight": weight})
     )
-    wanted = texts.join(members.select("doc_id", "digest", "node"), "doc_id")
+    wanted = narrow_to(texts, members, "doc_id").join(members.select("doc_id", "digest", "node"), "doc_id")
     sets = store(map_texts(wanted, as_sets, "node long, shingles binary"))
     return connect_within_groups(members.select("group", "leader", "node", "weight"), sets, alike, store)
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import pack, run_bounds, slices_by_weight
+from shelfcast.llm.arrays import mix, pack, run_bounds, slices_by_weight
 
 # Array code needs some tens of bytes for each byte of text, and is fastest while they fit the processor's cache.
 PIECE_BYTES = 1 << 19
 # What a row counts for beyond its text, so that a piece of tiny texts is bounded too.
 _ROW_BYTES = 128
 _STRIPE_VALUES = 1 << 14
+_FILTER_BITS_PER_KEY, _MAX_FILTER_BITS = 32, 1 << 26
 
 
 def text_column(name: str) -> Column:
@@ -131,7 +132,7 @@ def sum_over(
         totals = {}
         for batch in batches:
             for start, part in zip(batch["start"].to_pylist(), batch["total"]):
-                totals[start] = totals.get(start, 0) + np.frombuffer(part.as_buffer(), dtype)
+                totals[start] = totals.get(start, dtype(0)) + np.frombuffer(part.as_buffer(), dtype)
         for start, total in totals.items():
             yield pa.record_batch({"start": [start], "total": [total.tobytes()]})
 
@@ -141,5 +142,28 @@ def sum_over(
     return result.reshape(shape)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, before a join shuffles them, most wide `rows` whose integer `key` is not among the stored `wanted`.
+
+    The test is a Bloom filter of at most 8 MB. Where that is too small for the keys, it only drops fewer rows.
+    """
+    size = min(_FILTER_BITS_PER_KEY * (wanted.count() + 1), _MAX_FILTER_BITS)
+
+    def places(keys: pa.Array) -> np.ndarray:
+        return mix(keys.fill_null(0).to_numpy().astype(np.uint64)) % size
+
+    def mark(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total[places(batch[key])] = True
+
+    bits = np.packbits(sum_over(wanted.select(key), mark, (size,), np.bool_), bitorder="little")
+
+    @F.arrow_udf("boolean")
+    def may_be_wanted(keys: pa.Array) -> pa.Array:
+        byte, bit = np.divmod(places(keys), 8)
+        return pa.array(bits[byte] >> bit & 1 == 1)
+
+    return rows.where(may_be_wanted.asNondeterministic()(key))
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)
