@@ -17,10 +17,12 @@ from sentencepiece import SentencePieceProcessor
 from shelfcast.llm.tasks import annotate
 from shelfcast.llm.vocabulary_files import read_vocabulary
 
-# Normalised text has U+2581 for a space. No piece has one after another character, so no merge crosses that point.
-_WORD = re.compile("▁*[^▁]+|▁+")
+# Ways to cut normalised text, which has U+2581 for a space, into words. One is safe for a model if it cuts none of
+# its pieces, for then no merge crosses a cut. The finer the cut, the fewer distinct words there are to merge.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ʯḀ-ỿ"
+_WORD_PATTERNS = (f"▁*+(?:[{_LATIN}]+|[^▁{_LATIN}]+)|▁+", "▁*+[^▁]+|▁+", "(?s).+")
 # Together these bound the memory that a task spends on remembering counts.
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LENGTH = 40
 
 
@@ -29,6 +31,7 @@ class PieceVocabulary:
     """The rank of each piece, lowest first. The model itself is kept only for its rules of normalisation."""
 
     ranks: dict[str, float]
+    word_pattern: re.Pattern
     model: SentencePieceProcessor
 
     @classmethod
@@ -40,9 +43,8 @@ class PieceVocabulary:
         ranks = {model.id_to_piece(piece): -model.get_score(piece) for piece in pieces}
         if not model.is_byte(model.piece_to_id("<0x00>")):
             raise ValueError(f"{name} has no byte fallback")
-        if not all(_WORD.fullmatch(piece) for piece in ranks):
-            raise ValueError(f"{name} has pieces that span several words")
-        return cls(ranks, model)
+        patterns = map(re.compile, _WORD_PATTERNS)
+        return cls(ranks, next(pattern for pattern in patterns if all(map(pattern.fullmatch, ranks))), model)
 
 
 def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text") -> DataFrame:
@@ -51,22 +53,16 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "text
     A null or empty text has none, and the strings of special tokens are ordinary text. Rows are independent, so
     repeated rows and null ids stay as they are, and an empty table stays empty. An existing `n_tokens` is replaced.
     """
-    counts = _WordCounts(vocabulary.ranks)
+    counts, split = _WordCounts(vocabulary.ranks), vocabulary.word_pattern.findall
 
     def count(texts: pa.Array) -> list[list[int]]:
         normalised = (vocabulary.model.normalize(text or "") for text in texts.to_pylist())
-        return [[sum(map(counts.__getitem__, _WORD.findall(text))) for text in normalised]]
+        return [[sum(map(counts.__getitem__, split(text))) for text in normalised]]
 
     return annotate(docs, text, count, "n_tokens long")
 
 
-def count_word(word: str, ranks: dict[str, float]) -> int:
-    """The number of tokens in one normalised word. A character that is no piece starts as its UTF-8 bytes."""
-    symbols = len(word) + sum(len(character.encode()) - 1 for character in word if character not in ranks)
-    return symbols - _count_merges(word, ranks)
-
-
-def _count_merges(word: str, ranks: dict[str, float]) -> int:
+def count_merges(word: str, ranks: dict[str, float]) -> int:
     """A symbol is known by the place where it starts. Of two pairs of equal rank, the left one merges first."""
     size, rank_of = len(word), ranks.get
     before, after = list(range(-1, size)), list(range(1, size + 2))
@@ -87,14 +83,18 @@ def _count_merges(word: str, ranks: dict[str, float]) -> int:
 
 
 class _WordCounts(dict):
-    """The counts of the words that a task has met lately."""
+    """The counts of the words that a task has met lately. A character that is no piece starts as its bytes."""
 
     def __init__(self, ranks: dict[str, float]):
         super().__init__()
         self.ranks = ranks
+        self.characters = {piece for piece in ranks if len(piece) == 1}
 
     def __missing__(self, word: str) -> int:
-        tokens = count_word(word, self.ranks)
+        symbols = len(word)
+        if not self.characters.issuperset(word):
+            symbols += sum(len(character.encode()) - 1 for character in word if character not in self.characters)
+        tokens = symbols - count_merges(word, self.ranks)
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
         if len(word) <= _REMEMBERED_LENGTH:
