@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, lists, opens_run, run_bounds, slices_by_weight
+from shelfcast.llm.arrays import bounds_of, lists, opens_run, pack, run_bounds, slices_by_weight, unpack
 from shelfcast.llm.tasks import PIECE_BYTES, annotate
 from shelfcast.llm.vocabulary_files import read_vocabulary
 
@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # How much text shares one replay.
 SLAB_BYTES = 8 << 20
 _NONE = -1
+# In UTF-8, white space outside ASCII begins with one of these four bytes.
+_NEVER_BEGINS_SPACE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -107,12 +109,35 @@ def _lengths(sequences: pa.Array) -> np.ndarray:
 
 
 def _encode_slab(texts: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
-    split = regex.compile(vocabulary.pattern).findall
-    numbers = defaultdict(count().__next__)
-    numbered = [np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), np.int32) for text in texts]
-    encoded = _Replay([word.encode() for word in numbers], vocabulary).run()
-    ids = [encoded.take(words).values for words in numbered]
-    return lists(pa.concat_arrays(ids), bounds_of([len(of_text) for of_text in ids]))
+    data, text_bounds = unpack(texts.fill_null(""), np.uint8)
+    cuts = _sure_cuts(data, text_bounds) if vocabulary.pattern == SPLIT_PATTERN else text_bounds
+    stretches = pack(data, cuts).cast(pa.string()).dictionary_encode()
+
+    split, numbers = regex.compile(vocabulary.pattern).findall, defaultdict(count().__next__)
+    words, word_bounds = [], [0]
+    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
+        words += map(numbers.__getitem__, split(stretch))
+        word_bounds.append(len(words))
+    of_words = _Replay([word.encode() for word in numbers], vocabulary).run()
+    of_stretches = _joined(of_words, np.array(words, np.int32), np.array(word_bounds))
+    return _joined(of_stretches, stretches.indices, np.searchsorted(cuts, text_bounds))
+
+
+def _sure_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Where the standard pattern always begins a word: at a space before anything but white space.
+
+    Cutting there first leaves the pattern to run only once on each distinct stretch.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_BEGINS_SPACE[data[1:]]
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
+
+
+def _joined(parts: pa.Array, chosen: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Lay the chosen lists end to end, and make one list of those between each two bounds."""
+    taken = parts.take(chosen)
+    return lists(taken.values, taken.offsets.to_numpy()[bounds])
 
 
 class _Replay:
