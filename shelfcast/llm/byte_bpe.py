@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -28,7 +29,7 @@ from shelfcast.llm.vocabulary_files import read_vocabulary
 # The pattern by which the 50k byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How much text shares one replay.
-SLAB_BYTES = 8 << 20
+SLAB_BYTES = 6 << 20
 _NONE = -1
 # In UTF-8, white space outside ASCII begins with one of these four bytes.
 _NEVER_BEGINS_SPACE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -65,6 +66,11 @@ class ByteVocabulary:
         lines = (line.split() for line in read_vocabulary(name, folder).splitlines() if line)
         return cls.of({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def tokens_by_id(self) -> pa.Array:
+        """Null where no token has the id."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
     def merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
         wanted = left.astype(np.int64) << 32 | right
@@ -87,23 +93,35 @@ def decode(rows: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids")
     It is binary because a part of a text's ids may end inside a character. No ids give no bytes. A null list, or
     one with a null or unknown id, gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def spell(sequences: pa.Array) -> pa.Array:
-        flat = sequences.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        spelled = lists(tokens.take(pc.if_else(known, flat, None)), bounds_of(_lengths(sequences)))
-        return pc.if_else(sequences.is_valid(), pc.binary_join(spelled, b""), None)
+    tokens = vocabulary.tokens_by_id()
 
     @F.arrow_udf("binary")
-    def decoded(sequences: pa.Array) -> pa.Array:
-        pieces = slices_by_weight(_lengths(sequences), PIECE_BYTES)
-        return pa.concat_arrays([spell(sequences[piece]) for piece in pieces])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sequences in batches:
+            for piece in slices_by_weight(_lengths(sequences), PIECE_BYTES):
+                yield _spell(sequences[piece], tokens)
 
     return rows.withColumn("decoded", decoded(ids))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: ByteVocabulary, text: str = "text") -> DataFrame:
+    """`encode`, then `decode`, within one worker, so that the ids cross to the JVM only once."""
+    tokens = vocabulary.tokens_by_id()
+
+    def round_trip(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = _encode_slab(texts, vocabulary)
+        return ids, _spell(ids, tokens)
+
+    return annotate(docs, text, round_trip, "token_ids array<int>, decoded binary", SLAB_BYTES)
+
+
+def _spell(sequences: pa.Array, tokens: pa.Array) -> pa.Array:
+    flat = sequences.flatten()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    spelled = lists(tokens.take(pc.if_else(known, flat, None)), bounds_of(_lengths(sequences)))
+    return pc.if_else(sequences.is_valid(), pc.binary_join(spelled, b""), None)
+
+
 def _lengths(sequences: pa.Array) -> np.ndarray:
     return sequences.value_lengths().fill_null(0).to_numpy()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.byte_bpe import ByteVocabulary, decode, encode
+from shelfcast.llm.byte_bpe import ByteVocabulary, encode_and_decode
 from shelfcast.llm.decontamination import find_leaks, flag_contaminated
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.licenses import scan_licenses
@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the decoded bytes."""
     vocabulary = ByteVocabulary.load(folder=tokenizer_dir)
-    return decode(encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -49,9 +49,10 @@ def annotate(
     schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def described(texts: pa.Array) -> pa.Array:
-        parts = [_batch(describe(texts[piece]), schema) for piece in text_pieces(texts, piece_bytes)]
-        return pa.concat_batches(parts).to_struct_array()
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for piece in text_pieces(texts, piece_bytes):
+                yield _batch(describe(texts[piece]), schema).to_struct_array()
 
     # Were it known to be deterministic, a filter on a field would make Catalyst run the function twice.
     return with_fields(docs, described.asNondeterministic()(text_column(text)), struct.names)
