@@ -93,7 +93,8 @@ def drop_near_duplicates(
     Rows without an id go. Of several rows with the same id and text, one stays.
     """
     groups = find_near_duplicates(docs, shingle_words, threshold, doc_id, text)
-    verdicts = groups.groupBy(F.col("doc_id").alias(doc_id)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    by_id = groups.groupBy(F.col("doc_id").alias(doc_id))
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     # Most ids are kept and have one row. Only the others are joined, so the texts seldom need a shuffle.
     exceptions = with_measured_size(verdicts.where("NOT kept OR rows > 1"))
     single = docs.dropna(subset=doc_id).join(exceptions, doc_id, "left_anti")
