@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners_of, pack, sums_between, tally, unpack
-from shelfcast.llm.tasks import annotate, lowest_per_group, map_texts, sum_over, text_column, text_pieces
+from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column, text_pieces
 from shelfcast.llm.words import fold
 
 UNDETERMINED = "und"
@@ -27,6 +27,9 @@ MAX_CENTROIDS = 1024
 _K_MEANS_STEPS = 10
 # A cluster below this share of an even split is more likely mislabelled rows than a variety of the language.
 _LEAST_CLUSTER_SHARE = 0.25
+_DRAWS = 1 << 53
+# A language's texts are only counted roughly, so a few more are drawn than the sample takes.
+_OVERDRAW = 1.2
 _HAS_LETTER = r"\p{L}"
 
 
@@ -56,12 +59,11 @@ def fit_language_model(
     """
     known = docs.select(F.col(lang).alias("lang"), text_column(text).alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
-    known = known.withColumn("draw", F.xxhash64("text"))
-    drawn = lowest_per_group(known.select("lang", "draw").distinct(), ["lang"], "draw", sample_docs)
-    last_draws = drawn.groupBy("lang").agg(F.max("draw")).limit(MAX_CENTROIDS + 1).collect()
-    if len(last_draws) * centroids > MAX_CENTROIDS:
+    known = known.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_CENTROIDS + 1).collect()
+    if len(sizes) * centroids > MAX_CENTROIDS:
         raise ValueError(f"the languages would need more than {MAX_CENTROIDS} centroids")
-    if not last_draws:
+    if not sizes:
         return LanguageModel(np.ones(FEATURES, np.float32), [])
     idf = _inverse_frequencies(known.select("text"))
 
@@ -71,7 +73,7 @@ def fit_language_model(
         return rows["lang"], rows["draw"], vectors.letters, *packed
 
     def clustered(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
+        rows = rows.sort_by("draw")[:sample_docs]
         features, bounds = unpack(rows["features"], np.uint32)
         vectors = _Vectors(features, unpack(rows["weights"], np.float32)[0], bounds, rows["letters"].to_numpy())
         means = _spherical_k_means(vectors, centroids)
@@ -79,10 +81,10 @@ def fit_language_model(
         profile = {"means": [means.tobytes()], "letters": [letters], "usual": [cosines]}
         return pa.table({"lang": rows["lang"][:1], **profile})
 
-    last_draw = F.create_map(*(F.lit(value) for row in last_draws for value in row))[F.col("lang")]
-    sample = known.where(F.col("draw") <= last_draw).distinct()
+    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
+    sample = known.where(F.col("draw") * size < _OVERDRAW * sample_docs).distinct()
     fitted = (
-        map_texts(sample, vectorised, "lang string, draw long, letters long, features binary, weights binary")
+        map_texts(sample, vectorised, "lang string, draw double, letters long, features binary, weights binary")
         .groupBy("lang")
         .applyInArrow(clustered, "lang string, means binary, letters array<double>, usual array<double>")
     )
