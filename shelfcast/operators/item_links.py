@@ -1,6 +1,6 @@
 """The item map and the production catalogs, followed through any number of links.
 
-The walks are loops of joins. Each pass is checkpointed, which keeps plans short and lets a lost executor's
+The walks are loops of joins. Each pass is stored, which keeps plans short and lets a lost executor's
 work be read back, and a loop ends when the data says so rather than at a fixed depth.
 """
 
@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.rows import stack
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.scratch import checkpoint, working_tables
 
 LINK = ("store_id", "entity_id", "item_id")
 
@@ -66,7 +66,7 @@ def explode_recipes(item_links: DataFrame) -> DataFrame:
     those are summed into one row, which keeps the work small where their number is exponential.
     """
     links = checkpoint(production_links(item_links).where("copies > 0"))
-    steps = checkpoint(_mark_loops(links).withColumnsRenamed({"entity_id": "source", "item_id": "entity_id"}))
+    steps = mark_loops(links).withColumnsRenamed({"entity_id": "source", "item_id": "entity_id"})
     frontier = (
         links.select("store_id", "item_id")
         .distinct()
@@ -94,24 +94,56 @@ def _one_link_longer(frontier: DataFrame, steps: DataFrame) -> DataFrame:
     )
 
 
-def _mark_loops(links: DataFrame) -> DataFrame:
+def mark_loops(links: DataFrame) -> DataFrame:
     """Add `loops`: whether a link's item leads back to its entity.
 
-    A link that nothing leads to, or that leads to nothing, is on no loop. Peeling those off leaves very few, so
-    only among these is it worked out what leads where.
+    Every id learns the first id that leads to it and the first that it leads to. The ids of a loop
+    agree on both, so a link whose ends differ is on none. Where the two are one id, both ends lie on a loop
+    through it. The links that neither rule settles go through the same again, with the ids in a random order.
     """
+    with working_tables(links.sparkSession) as store:
+        rest, looping = links.select(*LINK), [links.select(*LINK).limit(0)]
+        while not (rest := store(_without_loose_ends(rest))).isEmpty():
+            order = F.col("mark") if len(looping) == 1 else F.xxhash64("mark", F.lit(len(looping)))
+            marks = _first_ids_each_way(rest, order, store)
+            sources, targets = (marks.withColumnRenamed("id", end) for end in ("entity_id", "item_id"))
+            alike = rest.join(sources, ["store_id", "entity_id"]).join(targets, ["store_id", "item_id", "up", "down"])
+            looping.append(alike.where("up = down").select(*LINK))
+            rest = alike.where("up != down").select(*LINK)
+        marked = stack(*looping).withColumn("loops", F.lit(True))
+        return checkpoint(links.join(marked, list(LINK), "left").fillna({"loops": False}))
 
-    def peel(rest: DataFrame) -> DataFrame:
-        entered = join_lookup(rest, _ends(rest, "item_id", "entity_id"), ["store_id", "entity_id"], "left_semi")
-        return join_lookup(entered, _ends(rest, "entity_id", "item_id"), ["store_id", "item_id"], "left_semi")
 
-    def double_reach(reach: DataFrame) -> DataFrame:
-        first, second = (reach.withColumnRenamed(end, "via") for end in ("item_id", "entity_id"))
-        return reach.unionByName(first.join(second, ["store_id", "via"]).drop("via")).distinct()
+def _without_loose_ends(links: DataFrame) -> DataFrame:
+    """A link that nothing leads to, or that leads to nothing, is on no loop. In a catalog, that is nearly all."""
+    entered = join_lookup(links, _ends(links, "item_id", "entity_id"), ["store_id", "entity_id"], "left_semi")
+    return join_lookup(entered, _ends(links, "entity_id", "item_id"), ["store_id", "item_id"], "left_semi")
 
-    reach = _until_stable(_until_stable(links.select(*LINK), peel), double_reach)
-    back = reach.selectExpr("store_id", "item_id AS entity_id", "entity_id AS item_id", "true AS loops")
-    return links.join(back, list(LINK), "left").fillna({"loops": False})
+
+def _first_ids_each_way(links: DataFrame, order: Column, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each `id`, the first id `up` the links and the first `down` them, itself included.
+
+    An id takes over the marks of its neighbours and of the id that it has marked, so marks travel in ever longer jumps.
+    """
+    place = ["store_id", "is_up", "id"]
+    neighbours = stack(
+        links.selectExpr("store_id", "true AS is_up", "item_id AS id", "entity_id AS via"),
+        links.selectExpr("store_id", "false AS is_up", "entity_id AS id", "item_id AS via"),
+    )
+
+    def spread(marks: DataFrame) -> DataFrame:
+        asked = stack(neighbours, marks.selectExpr(*place, "mark AS via"))
+        offers = asked.join(marks.selectExpr("store_id", "is_up", "id AS via", "mark"), ["store_id", "is_up", "via"])
+        first = F.min_by("mark", order)
+        candidates = stack(offers, marks.selectExpr(*place, "mark", "mark AS held")).groupBy(*place)
+        return candidates.agg(first.alias("mark"), (first != F.max("held")).alias("moved"))
+
+    ids = neighbours.select("store_id", "id").distinct()
+    marks = store(spread(ids.selectExpr("*", "id AS mark", "explode(array(true, false)) AS is_up")))
+    while not marks.where("moved").isEmpty():
+        marks = store(spread(marks))
+    up, down = F.max_by("mark", "is_up").alias("up"), F.min_by("mark", "is_up").alias("down")
+    return marks.groupBy("store_id", "id").agg(up, down)
 
 
 def _ends(links: DataFrame, end: str, name: str) -> DataFrame:
@@ -119,7 +151,7 @@ def _ends(links: DataFrame, end: str, name: str) -> DataFrame:
     return links.select("store_id", F.col(end).alias(name)).distinct()
 
 
-def _until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], condition: str = "true") -> DataFrame:
+def _until_stable(rows: DataFrame, step: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
     """Repeat `step` until the number of rows that meet `condition` is 0 or stops changing."""
     previous = None
     while True:

@@ -49,5 +49,5 @@ def join_on_dates(
     )
     matches = " AND ".join([*(f"{key} = {keys[key]}" for key in item_first(keys)), f"{day} BETWEEN {first} AND {last}"])
     # Spark's size estimate overlooks what an explode adds, so it must not be the reason for a broadcast.
-    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces.hint("shuffle_hash"), F.expr(matches), how)
+    joined = rows.withColumn("_stretch", stretch_of(day)).join(pieces.hint("merge"), F.expr(matches), how)
     return joined.drop("_stretch", *keys.values())

@@ -37,10 +37,21 @@ def explode_promos(documents: DataFrame) -> DataFrame:
 
 
 def rebuild_promo_calendar(merged: DataFrame) -> DataFrame:
-    """The calendar that the merged exports describe, with raw codes: the winning offer of every day."""
-    # Placing the offers by series first spares a shuffle of their far more numerous days.
-    days = explode_promos(merged.repartition(*SERIES))
-    winners = dedupe_ordered(days, PROMO_DAY, *map(F.desc, precedence()))
+    """The calendar that the merged exports describe, with raw codes: the winning offer of every day.
+
+    Offers are cut at month ends and placed by series and month. That spreads a series with many offers over many
+    tasks, and still spares a shuffle of their far more numerous days.
+    """
+    months = F.expr("explode(sequence(trunc(date_begin, 'month'), date_end, INTERVAL 1 MONTH))")
+    own_days = F.sequence(F.greatest("date_begin", "month"), F.least("date_end", F.last_day("month")))
+    days = (
+        real_offers(merged)
+        .withColumn("month", months)
+        .repartition(*SERIES, "month")
+        .withColumn("promo_date", F.explode(own_days))
+        .withColumn("promo_day", F.datediff("promo_date", "date_begin") + 1)
+    )
+    winners = dedupe_ordered(days, [*PROMO_DAY, "month"], *map(F.desc, precedence()))
     return winners.select(*PROMO_DAY, "price_before", "price_promo", "promo_code", "doc_id", "promo_day")
 
 

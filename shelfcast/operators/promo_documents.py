@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import promo_label_to_code
 from shelfcast.functions.prices import is_bad_regular_price
 from shelfcast.functions.text import parse_date
-from shelfcast.operators.joins import join_on_dates
+from shelfcast.operators.joins import join_lookup, join_on_dates
 from shelfcast.operators.rows import SERIES, dedupe_ordered
 
 # What the source system writes for "no begin date", the item id that cancels a document, and the document
@@ -82,12 +82,15 @@ def overlap_conflicts(merged: DataFrame) -> DataFrame:
     """Each two merged offers that share a store, item and day, with the one that a rebuild prefers.
 
     The winner never begins before the loser, so they overlap exactly if the winner's first day lies within
-    the loser. Joining on that day finds each conflict once and never pairs up a whole series.
+    the loser. Joining on that day finds each conflict once and never pairs up a whole series. A loser is only
+    followed up to the series' last begin, so an offer without an end costs no more than any other.
     """
     offers = real_offers(merged).withColumn("rank", F.struct(*precedence()))
     winners = offers.selectExpr(*SERIES, "date_begin AS overlap_begin", "struct(rank, date_end, price_promo) AS winner")
+    last_begins = offers.groupBy(*SERIES).agg(F.max("date_begin").alias("last_begin"))
+    losers = join_lookup(offers, last_begins, SERIES).withColumn("contested_until", F.least("date_end", "last_begin"))
     return (
-        join_on_dates(winners, "overlap_begin", offers, "date_begin", "date_end", stretch_days=8)
+        join_on_dates(winners, "overlap_begin", losers, "date_begin", "contested_until", stretch_days=8)
         .where("winner.rank > rank")
         .selectExpr(
             "winner.rank.seq AS winner_seq",

@@ -70,8 +70,9 @@ def _first_centres(items: DataFrame, clusters: int) -> list[list[float]]:
 
 def _settle(items: DataFrame, centres: list, clusters: int) -> tuple[list, list]:
     """Lloyd passes. Returns the centres that define the settled clusters, and those clusters' means."""
-    earlier = None
-    while True:
+    earlier, tried = None, []
+    while (earlier, centres) not in tried:
+        tried.append((earlier, centres))
         groups = _describe_clusters(items, centres, earlier)
         means = [group.mean for group in groups]
         strays = [group.farthest for group in groups if group.is_mixed]
@@ -82,6 +83,7 @@ def _settle(items: DataFrame, centres: list, clusters: int) -> tuple[list, list]
             return earlier, centres
         else:
             earlier, centres = [centres[group.cluster_no] for group in groups], means
+    raise RuntimeError("the season clusters go round in circles instead of settling")
 
 
 def _describe_clusters(items: DataFrame, centres: list, earlier: list | None) -> list[Row]:

@@ -114,6 +114,16 @@ def test_clusters_come_close_to_the_best_split(spark):
     assert check_clusters(vectors, members, 3) <= 1.1 * least_squared_distance(vectors, 3)
 
 
+def test_planted_clusters_and_far_outliers_are_each_found(spark):
+    random = np.random.default_rng(5)
+    sizes = [300, 120, 60, 20, 8, 1, 1, 1]
+    centres = np.vstack([random.lognormal(size=(5, 24)), random.lognormal(4, size=(3, 24))])
+    groups = [centre + random.normal(scale=0.05, size=(size, 24)) for centre, size in zip(centres, sizes)]
+    members, _ = cluster_profiles(profiles(spark, np.vstack(groups)))
+    planted = sum(least_squared_distance(group, 1) for group in groups)
+    assert check_clusters(np.vstack(groups), members, 8) == pytest.approx(planted)
+
+
 def test_there_are_as_many_clusters_as_different_profiles_however_close(spark):
     vectors = np.repeat([[1.0] * 24, [1.000001] * 24, [900.0] * 24], [30, 1, 5], axis=0)
     members, _ = cluster_profiles(profiles(spark, vectors))
