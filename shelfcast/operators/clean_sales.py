@@ -13,38 +13,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up
 from shelfcast.functions.quantities import channel_quantities, net_quantity
-from shelfcast.operators.joins import join_per_store
+from shelfcast.operators.joins import join_lookup, join_per_store
 from shelfcast.operators.rows import SERIES, in_stores, item_first, select_stores, stack
-from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
+from shelfcast.operators.sales import SALE_DAY, till_rows
 from shelfcast.operators.windows import series_window, so_far
 from shelfcast.settings import STORE_SUCCESSORS
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.scratch import checkpoint, with_measured_size
 
 # The price code of days that stay out of forecasting, and for how many further rows a code holds.
 SPECIAL_PRICE_CODE = 3
 CODE_CARRY_ROWS = 7
 
-# A series with more till rows than this is not sorted in one task.
-MAX_SERIES_ROWS = 100_000
-
-_TILL_COLUMNS = (*SALE_DAY, "seq", "qty", "price_base", "sum_total")
+_TILL_VALUES = ("qty", "price_base", "sum_total")
 
 
 def merge_stores(sales: DataFrame, successors: Mapping[int, int] = STORE_SUCCESSORS) -> DataFrame:
-    """The till rows, where a successor store has one row per item and day from its own and inherited sales."""
-    till = till_rows(sales)
-    merged = (
-        _under_successors(select_stores(till, [*successors, *successors.values()]), successors)
-        .where(in_stores(successors.values()))
-        .groupBy(*SALE_DAY)
-        .agg(
-            F.min("seq").alias("seq"),
-            F.expr("coalesce(sum(qty), 0) AS qty"),
-            F.avg("price_base").alias("price_base"),
-            F.expr("coalesce(sum(sum_total), 0) AS sum_total"),
-        )
-    )
-    return till.where(~in_stores(successors.values())).select(*_TILL_COLUMNS).unionByName(merged)
+    """Every row under its own store, and each till row once more under that store's successor if it has one."""
+    heir = F.when(F.col("channel") == "till", look_up("store_id", successors))
+    return sales.withColumn("store_id", F.explode(F.array(F.col("store_id"), heir))).where("store_id IS NOT NULL")
 
 
 def coded_daily_sales(
@@ -54,39 +40,34 @@ def coded_daily_sales(
     stores: Sequence[int] | None = None,
     day_facts: Sequence[DataFrame] = (),
     successors: Mapping[int, int] = STORE_SUCCESSORS,
-    max_series_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Net sales per till row, an empty row for every other day of a listed item, and the price code in force.
 
-    `sales` must include the stores that the listed ones inherit from. Each of `day_facts` has at most one row
-    per series and `sale_date`; its other columns are added to that day's rows. That is a left join, but one
-    that never shuffles the empty days.
+    A successor store has one row per item and day from its own and inherited sales, so `sales` must include the
+    stores that the listed ones inherit from. Each of `day_facts` has at most one row per series and `sale_date`;
+    its other columns are added to that day's rows. That is a left join, but one that never shuffles the empty days.
+
+    Codes are carried over days, each standing for its number of rows, so the calendar bounds what one task sorts.
+    Only the rows that repeat a day are fetched from the sales a second time.
     """
     if stores is not None:
         sales = select_stores(sales, [*stores, *(earlier for earlier, heir in successors.items() if heir in stores)])
     facts = [name for table in day_facts for name in table.columns if name not in SALE_DAY]
-    notes = select_stores(_day_notes(sales, known, price_history, day_facts, facts), stores)
-    own_ends = _under_successors(last_till_dates(sales), successors)
-    store_ends = own_ends.groupBy("store_id").agg(F.max("last_day").alias("last_day"))
-
-    till = select_stores(merge_stores(sales, successors), stores)
-    series_sizes = select_stores(till_rows(sales), stores).groupBy(*SERIES).count()
-    if series_sizes.where(F.col("count") > max_series_rows).isEmpty():
-        rows = _fill_and_carry(till, notes, store_ends)
-    else:
-        leading, trailing = _split_days(till)
-        notes = checkpoint(notes)
-        trailing = trailing.join(notes, list(SALE_DAY), "left").withColumn("price_code", F.col("note.price_code"))
-        rows = stack(_fill_and_carry(leading, notes, store_ends), trailing)
-
-    return rows.select(
+    entries = stack(
+        merge_stores(sales, successors).withColumns(channel_quantities()).drop("loaded_at"),
+        price_history.selectExpr(*SERIES, "price_date AS sale_date", "seq AS price_seq", "price", "price_code"),
+        known.where("first_seen IS NOT NULL").selectExpr(*SERIES, "first_seen AS sale_date", "true AS listed"),
+        *day_facts,
+    )
+    days = checkpoint(_carry_codes(_sum_up_days(select_stores(entries, stores), in_stores(successors.values()), facts)))
+    return stack(_first_rows_and_empty_days(days, facts), _repeated_rows(days, till_rows(sales))).select(
         *SALE_DAY,
-        net_quantity(F.col("qty"), F.col("note.markdown_qty"), F.col("note.online_qty")).alias("qty"),
+        net_quantity(F.col("qty"), F.col("markdown_qty"), F.col("online_qty")).alias("qty"),
         "price_base",
         "sum_total",
-        "note.price",
+        "price",
         "price_code",
-        *(f"note.{name}" for name in facts),
+        *facts,
     )
 
 
@@ -100,74 +81,81 @@ def drop_price_code_days(coded: DataFrame, code: int = SPECIAL_PRICE_CODE) -> Da
     return coded.where(~has_special_price(code))
 
 
-def _under_successors(rows: DataFrame, successors: Mapping[int, int]) -> DataFrame:
-    """Every row under its own store, and once more under that store's successor if it has one."""
-    both = F.explode(F.array(F.col("store_id"), look_up("store_id", successors)))
-    return rows.withColumn("store_id", both).where("store_id IS NOT NULL")
+def _sum_up_days(entries: DataFrame, is_merged: Column, facts: list[str]) -> DataFrame:
+    """One row per series and day with a record: its number of `till_rows`, the first of them, and all that applies."""
 
+    def at_till(name: str) -> Column:
+        return F.when(F.col("channel") == "till", F.col(name))
 
-def _day_notes(
-    sales: DataFrame, known: DataFrame, price_history: DataFrame, day_facts: Sequence[DataFrame], facts: list[str]
-) -> DataFrame:
-    """All that applies to the till rows of a series and day, as one `note`."""
-    side_channels = sales.where("channel IN ('markdown', 'online')").withColumns(channel_quantities())
-    entries = stack(
-        side_channels.select(*SALE_DAY, "markdown_qty", "online_qty"),
-        price_history.selectExpr(*SERIES, "price_date AS sale_date", "seq", "price", "price_code"),
-        known.where("first_seen IS NOT NULL").selectExpr(*SERIES, "first_seen AS sale_date", "true AS listed"),
-        *day_facts,
-    )
-    note = F.struct(
-        F.col("sale_date").alias("day"),
+    def first_or(merged: Column, name: str) -> Column:
+        return F.when(is_merged, merged).otherwise(F.min_by(name, at_till("seq"))).alias(name)
+
+    count = F.count("till_qty")
+    return entries.groupBy(*SALE_DAY).agg(
+        F.when(is_merged, F.least(count, F.lit(1))).otherwise(count).alias("till_rows"),
+        F.min(at_till("seq")).alias("first_seq"),
+        first_or(F.sum("till_qty"), "qty"),
+        first_or(F.avg(at_till("price_base")), "price_base"),
+        first_or(F.when(count > 0, F.coalesce(F.sum(at_till("sum_total")), F.lit(0.0))), "sum_total"),
         *(F.sum(name).alias(name) for name in ("markdown_qty", "online_qty")),
-        *(F.max_by(name, "seq").alias(name) for name in ("price", "price_code")),
+        *(F.max_by(name, "price_seq").alias(name) for name in ("price", "price_code")),
         *(F.max(name).alias(name) for name in ("listed", *facts)),
     )
-    return entries.groupBy(*SALE_DAY).agg(note.alias("note"))
 
 
-def _split_days(till: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part the till rows into the first few of each day, which must be seen in order, and all the rest.
+def _carry_codes(days: DataFrame) -> DataFrame:
+    """Keep the days that have rows, each with the latest `code` and the `code_age` of its first row, counted in rows.
 
-    No code is carried past the first `CODE_CARRY_ROWS` rows of a day, so the rows after them neither take one
-    from an earlier day nor change what a later day takes.
+    A listed item also has an empty row for each day from there `until` its next record.
     """
-    place = F.row_number().over(Window.partitionBy(*item_first(SALE_DAY)).orderBy("seq"))
-    last_needed = till.withColumn("place", place).where(F.col("place") == CODE_CARRY_ROWS)
-    cuts = checkpoint(last_needed.select(*SALE_DAY, F.col("seq").alias("cut")))
-    marked = till.join(cuts, list(SALE_DAY), "left")
-    return marked.where("cut IS NULL OR seq <= cut").drop("cut"), marked.where("seq > cut").drop("cut")
+    by_date = series_window("sale_date")
+    running, own_rows = so_far(by_date), F.greatest("till_rows", F.lit(1))
+    span = own_rows + F.expr("IF(listed, coalesce(datediff(until, sale_date), 0), 0)")
+    coded_at = F.max(F.when(F.col("price_code").isNotNull(), F.col("position") + own_rows - 1)).over(running)
+    code = F.last("price_code", ignorenulls=True).over(running)
+    return (
+        days.withColumns({"listed": F.max("listed").over(running), "until": F.lead("sale_date").over(by_date) - 1})
+        .where("listed OR till_rows > 0")
+        .withColumn("position", F.sum(span).over(running) - span)
+        .withColumns({"code": code, "code_age": F.col("position") - coded_at})
+        .drop("position", "price_code")
+    )
+
+
+def _first_rows_and_empty_days(days: DataFrame, facts: list[str]) -> DataFrame:
+    """Each day's first row and the empty days after it, up to the last day on which the store's tills reported."""
+    store_ends = days.where("till_rows > 0").groupBy("store_id").agg(F.max("sale_date").alias("last_day"))
+    steps = "explode(sequence(0, IF(listed, datediff(least(until, last_day), sale_date), 0))) AS step"
+    recorded = (*_TILL_VALUES, "markdown_qty", "online_qty", "price", *facts)
+    age = "code_age + IF(step = 0, 0, step + greatest(till_rows - 1, 0))"
+    return (
+        join_per_store(days, store_ends)
+        .where("sale_date <= last_day")
+        .selectExpr("*", steps)
+        .selectExpr(
+            *SERIES,
+            "date_add(sale_date, step) AS sale_date",
+            *(f"CASE WHEN step = 0 THEN {name} END AS {name}" for name in recorded),
+            f"CASE WHEN {age} <= {CODE_CARRY_ROWS} THEN code END AS price_code",
+        )
+    )
 
 
-def _fill_and_carry(till: DataFrame, notes: DataFrame, store_ends: DataFrame) -> DataFrame:
-    """Walk each series once: hand notes to their day's rows, add the empty days, carry price codes forward.
+def _repeated_rows(days: DataFrame, till: DataFrame) -> DataFrame:
+    """The till rows after the first of their day.
 
-    Each entry stands for `span` output rows: itself and the empty days after it. A note stands for none when
-    a till row follows on the same day or the item is not listed yet.
+    Their order only matters where a code runs out within the day. That happens among its first few rows, which
+    every task picks from its own share, so not even a crowded day is sorted in one place.
     """
-    in_order = series_window("sale_date", F.asc_nulls_first("seq"))
-    running = so_far(in_order)
-    entries = join_per_store(stack(till, notes), store_ends).withColumns(
-        {
-            "note": F.last("note", ignorenulls=True).over(running),
-            "listed": F.max("note.listed").over(running),
-            "until": F.least(F.date_sub(F.lead("sale_date").over(in_order), 1), "last_day"),
-        }
-    )
-    spans = entries.selectExpr(
-        *_TILL_COLUMNS,
-        "CASE WHEN note.day = sale_date THEN note END AS note",
-        "greatest(IF(listed, datediff(until, sale_date) + 1, 0), IF(seq IS NULL, 0, 1)) AS span",
-    ).where("span > 0")
-
-    placed = spans.withColumn("position", F.sum("span").over(running) - F.col("span"))
-    coded_at = F.max(F.expr("CASE WHEN note.price_code IS NOT NULL THEN position END")).over(running)
-    carried = placed.withColumns(
-        {"code": F.last("note.price_code", ignorenulls=True).over(running), "code_age": F.col("position") - coded_at}
-    )
-    return carried.selectExpr("*", "explode(sequence(0, span - 1)) AS step").selectExpr(
-        *SERIES,
-        "date_add(sale_date, step) AS sale_date",
-        *(f"CASE WHEN step = 0 THEN {name} END AS {name}" for name in ("qty", "price_base", "sum_total", "note")),
-        f"CASE WHEN code_age + step <= {CODE_CARRY_ROWS} THEN code END AS price_code",
+    repeated = with_measured_size(days.where("till_rows > 1").drop(*_TILL_VALUES))
+    rows = checkpoint(till.select(*SALE_DAY, "seq", *_TILL_VALUES).join(repeated, list(SALE_DAY)))
+    coded_rows = CODE_CARRY_ROWS + 1 - F.col("code_age")
+    cuts = (
+        rows.where(coded_rows.between(2, F.col("till_rows") - 1))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*item_first(SALE_DAY)).orderBy("seq")))
+        .where((F.col("place") <= CODE_CARRY_ROWS) & (F.col("place") == coded_rows))
+        .select(*SALE_DAY, F.col("seq").alias("cut"))
     )
+    is_coded = (coded_rows >= F.col("till_rows")) | (F.col("seq") <= F.col("cut"))
+    later = join_lookup(rows.where("seq > first_seq"), cuts, SALE_DAY, "left")
+    return later.withColumn("price_code", F.when(is_coded, F.col("code")))

@@ -13,15 +13,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.actions import run_together
 from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
 from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.rows import SERIES, stack
-from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
+from shelfcast.operators.sales import SALE_DAY, till_rows
 from shelfcast.operators.windows import series_window
 from shelfcast.settings import CHILD_ITEMS_SINCE
-from shelfcast.storage.scratch import with_measured_size
+from shelfcast.storage.scratch import checkpoint, with_measured_size
 
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
 
@@ -46,10 +47,13 @@ class Ledger:
         """Forget the recorded days that a job has no use for, before they are shuffled by series."""
         return replace(self, days=self.days.where(condition))
 
+    def computed(self) -> Ledger:
+        """Work the days out now, for a job that reads them more than once."""
+        return replace(self, days=checkpoint(self.days))
+
     def with_spans(self) -> DataFrame:
-        """All recorded days of the sold series, each with its span, placed by series."""
-        # A hash join spares a sort that the windows after it could not use; a task holds a span per series.
-        return self.days.join(self.spans.hint("shuffle_hash"), list(SERIES))
+        """All recorded days of the sold series, each with its span."""
+        return self.days.join(self.spans, list(SERIES))
 
     def observed(self) -> DataFrame:
         """Like `with_spans`, but only the days within the span. A series without any gets its last day."""
@@ -57,7 +61,7 @@ class Ledger:
         within = F.expr(f"{same_series} AND sale_date BETWEEN first_day AND last_day")
         return (
             self.days.alias("day")
-            .join(self.spans.hint("shuffle_hash").alias("span"), within, "right")
+            .join(self.spans.alias("span"), within, "right")
             .selectExpr("span.*", "coalesce(sale_date, last_day) AS sale_date", "coalesce(qty, 0) AS qty", *self.facts)
         )
 
@@ -82,7 +86,12 @@ def day_ledger(
     - With `stock`, it has its last count as `stock_qty`.
     - `with_prices` adds `price_base`, the greatest at the till, where an item without one counts with 0.
     """
-    parents = with_measured_size(direct_parents(item_links))
+    parents, sold = run_together(
+        sales.sparkSession,
+        lambda: with_measured_size(direct_parents(item_links)),
+        lambda: with_measured_size(_sold_items(sales)),
+    )
+    sold = roll_up_to_parent(sold.withColumn("channel", F.lit("till")), parents)
     rolled = roll_up_to_parent(sales, parents)
     quantities = channel_quantities()
     price = F.expr("CASE WHEN channel = 'till' THEN coalesce(price_base, 0) END AS price_base")
@@ -90,8 +99,7 @@ def day_ledger(
     facts = {"qty": net_quantity(F.expr("coalesce(sum(till_qty), 0)"), F.sum("markdown_qty"), F.sum("online_qty"))}
     if with_prices:
         facts["price_base"] = F.max("price_base")
-        if not till_rows(sales).where("price_base < 0").isEmpty():
-            feeds.append(_idle_item_prices(till_rows(rolled)))
+        feeds.append(_idle_item_prices(sold))
     if calendar is not None:
         feeds.append(calendar.selectExpr(*SERIES, "promo_date AS sale_date", "seq AS promo_seq", *_PROMO_FACTS))
         facts |= {name: F.min_by(name, "promo_seq") for name in _PROMO_FACTS}
@@ -99,29 +107,35 @@ def day_ledger(
         feeds.append(stock.selectExpr(*SERIES, "stock_date AS sale_date", "seq AS stock_seq", "stock_qty"))
         facts["stock_qty"] = F.max_by("stock_qty", "stock_seq")
     days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in facts.items()))
-    return Ledger(days, _spans(sales, parents, children_since))
+    return Ledger(days, _spans(sold, children_since))
+
+
+def _sold_items(sales: DataFrame) -> DataFrame:
+    """All that spans and prices need to know of an item's till rows, from one pass over them."""
+    return (
+        till_rows(sales)
+        .groupBy(*SERIES, F.expr("CASE WHEN price_base < 0 THEN sale_date END AS negative_day"))
+        .agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
+    )
 
 
-def _spans(sales: DataFrame, parents: DataFrame, children_since: date) -> DataFrame:
+def _spans(sold: DataFrame, children_since: date) -> DataFrame:
     """A series that includes a child item is observed from `children_since` at the latest."""
-    first_sales = till_rows(sales).groupBy(*SERIES).agg(F.min("sale_date").alias("sale_date"))
     on_offer = F.when(F.col("child_id").isNotNull(), F.lit(children_since))
-    starts = (
-        roll_up_to_parent(first_sales.withColumn("channel", F.lit("till")), parents)
-        .groupBy(*SERIES)
-        .agg(F.min("sale_date").alias("first_sale"), F.min(F.least("sale_date", on_offer)).alias("first_day"))
+    starts = sold.groupBy(*SERIES).agg(
+        F.min("first_sale").alias("first_sale"), F.min(F.least("first_sale", on_offer)).alias("first_day")
     )
-    return join_per_store(starts, last_till_dates(sales))
+    return join_per_store(starts, sold.groupBy("store_id").agg(F.max("last_sale").alias("last_day")))
 
 
-def _idle_item_prices(till: DataFrame) -> DataFrame:
+def _idle_item_prices(sold: DataFrame) -> DataFrame:
     """A price of 0 for the days with a negative price on which another item of the series has no such price.
 
     An item counts with 0 on the days without a row after its first sale. Beside prices of 0 and more that never
     shows, so these rows are only needed where a feed has negative ones.
     """
-    starts = till.groupBy(*SERIES, "child_id").agg(F.min("sale_date").alias("sale_date"), F.lit(1).alias("started"))
-    negatives = till.where("price_base < 0").select(*SALE_DAY, "child_id", F.lit(1).alias("negative")).distinct()
+    starts = sold.groupBy(*SERIES, "child_id").agg(F.min("first_sale").alias("sale_date"), F.lit(1).alias("started"))
+    negatives = sold.where("negative_day IS NOT NULL").selectExpr(*SERIES, "negative_day AS sale_date", "1 AS negative")
     return (
         stack(starts, negatives)
         .groupBy(*SALE_DAY)
