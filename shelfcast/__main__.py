@@ -9,7 +9,7 @@ from datetime import date, datetime
 
 from shelfcast.jobs import JOBS
 from shelfcast.session import build_session
-from shelfcast.storage.publication import EXACT_CSV
+from shelfcast.storage.layout import EXACT_CSV
 
 # A job offers the options that it has a parameter for.
 _OPTIONS = {
@@ -18,7 +18,11 @@ _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "required": True, "help": "the day of the run, as yyyy-mm-dd"},
     "stores": {"type": int, "nargs": "+", "help": "run for these stores only"},
     "city": {"help": "this city only"},
-    "retrain": {"action": "store_true", "help": "replace the saved models"},
+    "train_missing": {"action": "store_true", "help": "train a model for each store without a usable stored one"},
+    "retrain": {"action": "store_true", "help": "replace the models that earlier runs trained"},
+    "report_only": {"action": "store_true", "help": "report on the last run in the output folder, without a new one"},
+    "inbox_only": {"action": "store_true", "help": "apply new inbox files to the saved calendar, without a rebuild"},
+    "published_in": {"help": "read the forecasts that the daily run published in this output folder"},
     "past_runs": {"type": datetime.fromisoformat, "nargs": "*", "help": "times of earlier merges to repeat"},
     "files_per_batch": {"type": int, "help": "at most this many input files per micro-batch"},
 }

@@ -10,22 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep Java's matcher from recursing on quoted fields of thousands of characters.
-_FIELD_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
+_FIELD_AND_SEPARATOR = r'( *+"(?:[^"]++|"")*+" *+|[^{0}]*+){0}'
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{6}"
 
 
-def split_fields(line: Column) -> Column:
-    """Cut a CSV line at the commas that stand outside quotes. See `field_text` for the pieces."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_fields(line: Column, separator: str = ",") -> Column:
+    """Cut a CSV line at the separators that stand outside quotes. See `field_text` for the pieces."""
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(_FIELD_AND_SEPARATOR.format(separator)))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, separator))
 
 
-def field_text(field: Column) -> Column:
-    """What a CSV field says, without its quotes and outer spaces; null if that is nothing."""
+def field_text(field: Column, keep_spaces: bool = False) -> Column:
+    """What a CSV field says, without its quotes and, as a rule, its outer spaces; null if that is nothing."""
     text = F.trim(field)
     inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(text.like('"%"'), F.trim(inner)).otherwise(text), F.lit(""))
+    unquoted = F.when(text.like('"%"'), inner).otherwise(field)
+    return F.nullif(unquoted if keep_spaces else F.trim(unquoted), F.lit(""))
 
 
 def parse_date(text: Column) -> Column:
@@ -48,6 +49,16 @@ def parse_count(text: Column) -> Column:
     return _matching(text, "[0-9]{1,9}").try_cast("int")
 
 
+def parse_code(text: Column) -> Column:
+    """Like `parse_count`, but a '.0' may follow."""
+    return F.regexp_extract(text, r"\A([0-9]{1,9})(?:\.0)?\z", 1).try_cast("int")
+
+
+def parse_integer(text: Column) -> Column:
+    """A whole number that fits a bigint, with or without a minus before it and a '.0' after it."""
+    return F.regexp_extract(text, r"\A(-?[0-9]+)(?:\.0)?\z", 1).try_cast("bigint")
+
+
 def parse_store_id(text: Column) -> Column:
     """Digits that fit a bigint."""
     return _matching(text, "[0-9]+").try_cast("bigint")

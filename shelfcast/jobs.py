@@ -5,6 +5,7 @@ from shelfcast.plans import (
     forecasting,
     ingest,
     items,
+    landed,
     planning,
     production,
     promotions,
@@ -21,9 +22,12 @@ JOBS = {
     job.__name__: job
     for job in (
         weekly.weekly_planning_run,
+        landed.landed_demand_run,
+        landed.landed_consumption_run,
         promotions.promo_calendar_update,
         promotions.calendar_update_diff,
         promotions.promo_calendar_rebuild,
+        promotions.promo_files_to_calendar,
         promotions.merged_promo_docs,
         promotions.promo_overlap_conflicts,
         promotions.promo_doc_validation,
@@ -70,6 +74,8 @@ JOBS = {
         forecasting.forecast_feature_table,
         forecasting.demand_forecast,
         forecasting.daily_forecast_run,
+        forecasting.forecast_run_report,
+        forecasting.stored_model_backtest,
         production.ingredient_use_by_sku,
         production.daily_consumption,
         production.recipe_explosion,
@@ -80,6 +86,8 @@ JOBS = {
         ingest.markdown_file_ingest,
         ingest.landed_sales_rows,
         ingest.stock_file_upsert,
+        ingest.price_file_upsert,
+        ingest.consumption_file_ingest,
         ingest.positive_forecasts,
         ingest.landing_quarantine,
         ingest.format_workbook_ingest,

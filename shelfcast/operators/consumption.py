@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import date_spine
@@ -23,9 +23,14 @@ ITEM, INGREDIENT = 1, 2
 MAX_QTY = 50_000
 
 
+def is_plausible(max_qty: float = MAX_QTY) -> Column:
+    """Whether a row's quantity is not absurd. Null and negative ones are not."""
+    return F.expr(f"qty IS NULL OR qty <= {max_qty}")
+
+
 def conform_consumption(consumption: DataFrame, operation: int, max_qty: float = MAX_QTY) -> DataFrame:
-    """The rows of one operation without absurd quantities. Null and negative ones stay."""
-    return consumption.where(f"operation_code = {operation} AND (qty IS NULL OR qty <= {max_qty})")
+    """The plausible rows of one operation."""
+    return consumption.where((F.col("operation_code") == operation) & is_plausible(max_qty))
 
 
 def ingredients_to_sku(deliveries: DataFrame, item_links: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A daily demand forecast: a linear model of ln(1 + units) on recent levels, promotions and the calendar.
 
-An *origin* is the last day whose sales a forecast may know. Training replays a few earlier origins, whose
-following fortnights have since been seen. One ridge regression over all stores learns the weights, and each
+An *origin* is the last day whose sales a forecast may know. Training replays an origin every fortnight back
+through the whole history. One ridge regression over all stores learns the weights, and each
 store's model is that one rescaled to the store's own errors. A model is a row of an ordinary table.
 
 `history` has any number of rows per series and `sale_date`, with `qty` and a flag `usable` that is false where
@@ -10,8 +10,7 @@ the day's sales say nothing about demand. After a series' first row, a day witho
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -26,7 +25,6 @@ from shelfcast.operators.windows import series_window
 from shelfcast.storage.scratch import checkpoint
 
 HORIZON_DAYS = 14
-TRAINING_ORIGINS = 3
 # A series is forecast if it has a row within the first span up to the origin; its levels use the second.
 ACTIVE_DAYS = 28
 LEVEL_DAYS = 112
@@ -50,19 +48,15 @@ FEATURES = {
 }
 
 
-def history_start(origin: date) -> date:
-    """The first day that training and forecasting from `origin` look at."""
-    return origin - timedelta(days=TRAINING_ORIGINS * HORIZON_DAYS + LEVEL_DAYS - 1)
-
-
-def series_outlooks(history: DataFrame, promos: DataFrame, origin: date, for_training: bool) -> DataFrame:
+def series_outlooks(
+    history: DataFrame, promos: DataFrame, store_ends: DataFrame, origin: date, for_training: bool
+) -> DataFrame:
     """Each active series' levels at `origin`, and at the training origins if wanted, with its days ahead.
 
-    Later sales are cut off here. The result is computed now, since training and scoring both read it.
+    `store_ends` has the `last_day`, at most `origin`, up to which each store's sales are known. Levels and targets
+    end there, and later sales are cut off. The result is computed now, since training and scoring both read it.
     """
-    replayed = TRAINING_ORIGINS if for_training else 0
-    origins = [origin - timedelta(days=HORIZON_DAYS * back) for back in range(replayed + 1)]
-    sums = _sum_up_days(_days_by_origin(history.where(F.col("sale_date") <= origin), promos, origins))
+    sums = _sum_up_days(_days_by_origin(history, promos, store_ends, origin, for_training))
     # Each level counts a broader one as a few more days, which steadies it where it has few of its own.
     return checkpoint(
         sums.where("is_active")
@@ -130,25 +124,39 @@ def _fit_departures(examples: DataFrame) -> dict[str, float]:
     return {"intercept": fit.intercept, **dict(zip(varying, fit.coefficients.toArray().tolist()))}
 
 
-def _days_by_origin(history: DataFrame, promos: DataFrame, origins: Sequence[date]) -> DataFrame:
-    """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it."""
-    span = (min(origins) - timedelta(days=LEVEL_DAYS - 1), max(origins) + timedelta(days=HORIZON_DAYS))
+def _days_by_origin(
+    history: DataFrame, promos: DataFrame, store_ends: DataFrame, origin: date, for_training: bool
+) -> DataFrame:
+    """The days with a sale or a promotion, once for each origin that needs them, with their `age` at it.
+
+    Training origins go back from the store's last day. The days between that and `origin` are unknown and left out.
+    """
     offers = promos.selectExpr(*SERIES, "promo_date AS sale_date", "least(coalesce(discount, 0), 1) AS discount")
+    is_ahead = F.col("usable").isNull() & F.datediff("sale_date", F.lit(origin)).between(1, HORIZON_DAYS)
     first_row = F.expr("min(CASE WHEN has_row THEN sale_date END)").over(series_window())
+    latest_age = F.datediff(F.when(F.col("sale_date") > origin, origin).otherwise(F.col("last_day")), "sale_date")
+    newest = F.greatest(F.ceil((latest_age - LEVEL_DAYS + 1) / HORIZON_DAYS), F.lit(0))
+    oldest = F.floor(latest_age / HORIZON_DAYS) + 1 if for_training else F.lit(0)
+    days_back = (F.col("fortnights_back") * HORIZON_DAYS).cast("int")
     return (
-        stack(history.select(*SALE_DAY, "qty", "usable"), offers)
-        .where(F.col("sale_date").between(*span))
-        .groupBy(*SALE_DAY)
+        join_per_store(stack(history.select(*SALE_DAY, "qty", "usable"), offers), store_ends)
+        .where((F.col("sale_date") <= F.col("last_day")) | is_ahead)
+        .groupBy(*SALE_DAY, "last_day")
         .agg(
             F.expr("IF(bool_or(NOT usable), NULL, ln(1 + greatest(sum(qty), 0))) AS level"),
             F.expr("count(usable) > 0 AS has_row"),
             F.max("discount").alias("discount"),
         )
         .withColumn("first_row", first_row)
-        .where("sale_date >= first_row")
-        .withColumn("origin", F.explode(F.lit(list(origins))))
-        .withColumn("age", F.datediff("origin", "sale_date"))
-        .where(F.col("age").between(-HORIZON_DAYS, LEVEL_DAYS - 1))
+        .where((F.col("sale_date") >= F.col("first_row")) & (newest <= oldest))
+        .withColumn("fortnights_back", F.explode(F.sequence(newest, oldest)))
+        .withColumns(
+            {
+                "origin": F.when(days_back == 0, origin).otherwise(F.date_sub("last_day", days_back)),
+                "age": latest_age - days_back,
+                "first_age": F.datediff("last_day", "first_row") - days_back,
+            }
+        )
     )
 
 
@@ -160,7 +168,7 @@ def _sum_up_days(days: DataFrame) -> DataFrame:
         irregular = f"count_if({within} AND (level IS NULL OR discount IS NOT NULL))"
         return [
             f"coalesce(sum(level) FILTER (WHERE {within} AND discount IS NULL), 0) AS {name}_sum",
-            f"least(datediff(origin, min(first_row)) + 1, {length}) - {irregular} AS {name}_days",
+            f"least(max(first_age) + 1, {length}) - {irregular} AS {name}_days",
         ]
 
     def day_ahead(step: int) -> str:

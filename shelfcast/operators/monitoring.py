@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import local_time
-from shelfcast.functions.numbers import snap_to_zero
+from shelfcast.functions.numbers import NOISE, snap_to_zero
 from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.rows import ARRIVAL, dedupe_ordered, stack
 from shelfcast.operators.sales import SALE_DAY, last_till_dates, till_rows
@@ -51,6 +51,19 @@ def freshness_report(
     )
 
 
+def run_report(statuses: DataFrame, forecast_files: DataFrame, forecast_lines: DataFrame) -> DataFrame:
+    """Each store's saved status, with counts of the files and lines that were published for it."""
+    is_positive = F.col("prediction") > NOISE
+    entries = stack(forecast_files.select("store_id", "file_path"), forecast_lines.drop("file_path"))
+    counts = entries.groupBy("store_id").agg(
+        F.count("file_path").alias("files"),
+        F.count("line_no").alias("forecast_lines"),
+        F.count_if(is_positive).alias("positive_lines"),
+        F.sum(F.when(is_positive, F.col("prediction"))).alias("predicted_qty"),
+    )
+    return join_per_store(statuses, counts, "left").fillna(0, counts.columns)
+
+
 def forecast_accuracy(forecast_lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Each store's forecast error over the days that its tills have reported. A day's last forecast counts."""
     lines = forecast_lines.withColumnRenamed("forecast_date", "sale_date")

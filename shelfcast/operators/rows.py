@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.actions import collect_bounded
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.scratch import checkpoint, with_measured_size
 
 SERIES = ("store_id", "item_id")
 
@@ -62,9 +61,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     placed = checkpoint(
         rows.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    shifts = []
-    for part, lowest, size in sorted(collect_bounded(placed.groupBy("_part").agg(F.min("_id"), F.count("*")))):
-        shifts += [0] * (part - len(shifts)) + [first - lowest]
-        first += size
-    listed = ", ".join(f"{shift}L" for shift in shifts)
-    return placed.withColumn(name, F.expr(f"_id + get(array({listed}), _part)")).drop("_part", "_id")
+    parts = placed.groupBy("_part").agg(F.min("_id").alias("lowest"), F.count("*").alias("size"))
+    before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
+    shifts = with_measured_size(parts.select("_part", (first + before - F.col("lowest")).alias("_shift")))
+    return placed.join(shifts, "_part").withColumn(name, F.expr("_id + _shift")).drop("_part", "_id", "_shift")

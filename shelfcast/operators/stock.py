@@ -1,4 +1,4 @@
-"""Stock counts: merging new ones in, the latest per series, stock-outs and cover."""
+"""Stock counts: the latest per series, stock-outs and cover."""
 
 from __future__ import annotations
 
@@ -7,25 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import day_then_seq
 from shelfcast.functions.quantities import is_out_of_stock
-from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, last_received, stack
+from shelfcast.operators.rows import SERIES, last_received
 from shelfcast.operators.windows import series_window
 
 STOCK_DAY = (*SERIES, "stock_date")
 
 
-def pooled_counts(stock: DataFrame, file_lines: DataFrame) -> DataFrame:
-    """The counts of the stock table and of stock files in one shape, with their month and order of arrival."""
-    return stack(
-        file_lines.selectExpr(*STOCK_DAY, "stock_qty", "true AS from_file", *ARRIVAL),
-        stock.selectExpr(*STOCK_DAY, "stock_qty", "false AS from_file", "seq"),
-    ).withColumn("stock_month", F.trunc("stock_date", "month"))
-
-
-def standing_counts(pooled: DataFrame) -> DataFrame:
-    """One of the pooled counts per series and day: a file's beats the table's, and a later one an earlier one."""
-    return dedupe_ordered(pooled, STOCK_DAY, F.desc("from_file"), *map(F.desc, ARRIVAL))
-
-
 def latest_stock(stock: DataFrame) -> DataFrame:
     """Each series' count for its latest day, which a late row for an older day never replaces.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.actions import distinct_values
 from shelfcast.operators import demand, episodes, ledger
 from shelfcast.operators.stores import mean_by_format, of_stores, planning_stores
+from shelfcast.plans.loads import LoadedFeeds
 from shelfcast.plans.state import ChainState
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
@@ -56,7 +57,8 @@ def baseline_demand(
     stores: Sequence[int] | None = None,
 ) -> DataFrame:
     """Measure what each series now sells per day, off and on promotion, and save it per store."""
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace = feeds.workspace
     days = read_ledger(feeds, stores, ChainState(feeds, workspace))
     return workspace.store_table("baseline_demand").save(demand.baseline_demand(days, run_date), stores)
 
@@ -65,7 +67,8 @@ def baseline_by_format(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Average the planning stores' regular demand by store format, for stores without a history."""
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace = feeds.workspace
     stores = feeds.table("stores")
     days = read_ledger(feeds, distinct_values(planning_stores(stores), "store_id"), ChainState(feeds, workspace))
     return save_chain_baselines(workspace, demand.baseline_demand(days, run_date), stores)
@@ -105,13 +108,13 @@ def promo_episodes(
     stores: Sequence[int] | None = None,
 ) -> DataFrame:
     """Measure the mean daily sales of every promotion in every store, and save them per store."""
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace = feeds.workspace
     days = read_ledger(feeds, stores, ChainState(feeds, workspace), with_stock=True, with_prices=True)
     return workspace.store_table("promo_episodes").save(episodes.promo_episodes(days, run_date), stores)
 
 
 def promo_uplift(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Show how far each promotion lifted sales, and how far they dipped in the week after it."""
-    feeds = Feeds(spark, data_dir)
-    measured = episodes.promo_episodes(read_ledger(feeds, with_stock=True, with_prices=True), run_date)
-    return episodes.promo_uplift(measured, read_ledger(feeds))
+    days = read_ledger(Feeds(spark, data_dir), with_stock=True, with_prices=True).computed()
+    return episodes.promo_uplift(episodes.promo_episodes(days, run_date), days)

@@ -8,19 +8,24 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.actions import distinct_values, run_together
-from shelfcast.operators import forecast
+from shelfcast.actions import collect_bounded, distinct_values, run_together
+from shelfcast.operators import forecast, model_scoring
 from shelfcast.operators import stores as store_files
 from shelfcast.operators.assortment import edition
-from shelfcast.operators.clean_sales import CODE_CARRY_ROWS, coded_daily_sales, drop_price_code_days, has_special_price
+from shelfcast.operators.clean_sales import coded_daily_sales, drop_price_code_days, has_special_price
 from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.monitoring import run_report
 from shelfcast.operators.promo_calendar import promo_features
 from shelfcast.operators.rows import SERIES, first_received, last_received, select_stores
 from shelfcast.operators.sales import till_rows
 from shelfcast.operators.stock import STOCK_DAY
+from shelfcast.operators.tree_models import read_models
+from shelfcast.plans.loads import LoadedFeeds, forecast_files, published_forecasts
 from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.settings import DEFAULT_RUN_DATE
+from shelfcast.sources.csv_feeds import FORECASTS, read_feed
 from shelfcast.sources.feeds import Feeds
+from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
 
 FEATURE_COLUMNS = (
@@ -39,6 +44,12 @@ FEATURE_COLUMNS = (
 )
 
 
+def read_coded_sales(
+    feeds: Feeds, known: DataFrame, stores: Sequence[int] | None, day_facts: Sequence[DataFrame] = ()
+) -> DataFrame:
+    return coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
+
+
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every store's holiday file into a row per store and date."""
     return store_files.holiday_calendar(Feeds(spark, data_dir).table("stores"))
@@ -53,9 +64,7 @@ def city_weather_history(spark: SparkSession, data_dir: str, *, city: str | None
 def clean_daily_sales(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
     """Prepare sales for forecasting: net of markdowns, with online sales and empty days, without special prices."""
     feeds = Feeds(spark, data_dir)
-    known = edition(feeds.table("assortment"), "known")
-    coded = coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores)
-    return drop_price_code_days(coded)
+    return drop_price_code_days(read_coded_sales(feeds, edition(feeds.table("assortment"), "known"), stores))
 
 
 def forecast_feature_table(
@@ -65,13 +74,14 @@ def forecast_feature_table(
 
     `stores` defaults to those whose forecast is switched on.
     """
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace = feeds.workspace
     stores, state, store_list = _or_switched_on(feeds, stores), ChainState(feeds, workspace), feeds.table("stores")
     known = state.known_assortment(stores)
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
     day_facts = [_stock_by_sale_day(feeds, stores), promos.withColumnRenamed("promo_date", "sale_date")]
     features = (
-        coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
+        read_coded_sales(feeds, known, stores, day_facts)
         .transform(drop_price_code_days)
         .transform(join_lookup, first_received(known, SERIES, "item_class"), SERIES, "left")
         .transform(store_files.with_holidays, store_list, "sale_date")
@@ -94,14 +104,16 @@ def demand_forecast(
 
     Models and forecasts are saved apart from those of the daily run.
     """
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
-    stores = _or_switched_on(feeds, stores)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace, stores = feeds.workspace, _or_switched_on(feeds, stores)
     store_list = feeds.table("stores", stores)
     origin = run_date - timedelta(days=forecast.HORIZON_DAYS + 1)
-    sales = till_rows(feeds.table("daily_sales", stores))
-    sales = sales.where(F.col("sale_date").between(forecast.history_start(origin), origin))
+    sales = till_rows(feeds.table("daily_sales", stores)).where(F.col("sale_date") <= origin)
     promos = promo_features(ChainState(feeds, workspace).calendar(stores), sales)
-    outlooks = forecast.series_outlooks(sales.withColumn("usable", F.lit(True)), promos, origin, for_training=True)
+    # The trial is scored against the tills as they are, where a day that was never reported counts as 0.
+    ends = store_list.select("store_id", F.lit(origin).alias("last_day"))
+    history = sales.withColumn("usable", F.lit(True))
+    outlooks = forecast.series_outlooks(history, promos, ends, origin, for_training=True)
 
     models = workspace.table("trial_models").save(forecast.train_models(outlooks, store_list, origin))
     predictions = forecast.forecast(models, outlooks, store_list, origin)
@@ -115,34 +127,81 @@ def daily_forecast_run(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     stores: Sequence[int] | None = None,
+    train_missing: bool = False,
     retrain: bool = False,
 ) -> DataFrame:
     """Update promotions, then forecast the fortnight from the run date and write it as CSV per store.
 
-    `stores` defaults to those switched on. Each is scored with its saved model; one is trained for a store
-    that has none, or for all with `retrain`. Days at a special price, and days without stock or sales, are
-    not taken as evidence of demand. The inbox is consumed last, so a stopped run is simply started again.
+    `stores` defaults to those switched on. Each store's listed items are scored with its stored model, from its
+    clean sales up to the last day that it has reported. With `train_missing`, or in a chain that has no table of
+    stored models, a store without a usable one gets a linear model, which later runs reuse unless told to `retrain`.
+
+    `forecast_status` says for each store why it has no file, if so. The inbox is consumed last, so a stopped run is
+    simply started again.
     """
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
-    stores = _or_switched_on(feeds, stores)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace, stores = feeds.workspace, _or_switched_on(feeds, stores)
     state, inbox = ChainState(feeds, workspace), PromoInbox(feeds, workspace, stores)
     run_together(spark, lambda: state.refresh_assortment(run_date, stores), lambda: state.apply_inbox(inbox))
 
-    origin, store_list = run_date - timedelta(days=1), feeds.table("stores", stores)
-    models = workspace.store_table("forecast_models")
-    untrained = [store for store in stores if retrain or not models.has_partitions([store])]
-    history = _demand_history(feeds, state, stores, forecast.history_start(origin))
+    stored = read_models(feeds.table("forecast_models", stores))
+    usable = {store: model for store, model in stored.items() if model}
+    may_train = train_missing or retrain or not feeds.has("forecast_models")
+    trained = [store for store in stores if may_train and store not in usable]
+
+    items, store_list = state.known_assortment(stores), feeds.table("stores", stores)
+    coded = read_coded_sales(feeds, items, stores, [_stock_by_sale_day(feeds, stores)] if trained else [])
+    clean = drop_price_code_days(coded).where(F.col("sale_date") < run_date)
+    ends = checkpoint(clean.groupBy("store_id").agg(F.max("sale_date").alias("last_day")))
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
-    outlooks = forecast.series_outlooks(history, promos, origin, for_training=bool(untrained))
+    days, stock = model_scoring.daily_totals(clean), feeds.table("stock_levels", stores)
+    predictions = model_scoring.forecast_fortnight(
+        usable, select_stores(items, usable), days, ends, promos, stock, store_list, run_date
+    )
+    if trained:
+        linear = _trained_forecast(workspace, coded, promos, ends, store_list, trained, run_date, retrain)
+        predictions = predictions.union(linear)
 
-    if untrained or not models.exists():
-        models.replace(select_stores(forecast.train_models(outlooks, store_list, origin), untrained), untrained)
-    predictions = forecast.forecast(models.read(stores), outlooks, store_list, origin)
-    published = workspace.table("forecasts", "store_id", file_format="csv").save(predictions, stores)
+    published = _publish(workspace, predictions, stores)
+    unusable = {store: "bad_model" if store in stored else "no_model" for store in {*stores} - {*usable, *trained}}
+    _save_statuses(workspace, stores, unusable, dict(collect_bounded(ends)), run_date)
     inbox.mark_consumed()
     return published
 
 
+def forecast_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    report_only: bool = False,
+) -> DataFrame:
+    """Do the daily forecast run, then count what it published for each switched-on store, or say why nothing.
+
+    With `report_only`, it reports on the last run in `out_dir` and scores nothing.
+    """
+    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    if not report_only:
+        daily_forecast_run(spark, data_dir, workspace.path, run_date=run_date)
+    switched_on = store_files.forecast_stores(feeds.table("stores"))
+    statuses = store_files.of_stores(workspace.table("forecast_status").read(), switched_on)
+    files = forecast_files(feeds, workspace.path)
+    return run_report(statuses, files, read_feed(files, FORECASTS))
+
+
+def stored_model_backtest(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Replay each store's stored model over every past fortnight, and show whether it beats the recent mean."""
+    feeds = Feeds(spark, data_dir)
+    stored = read_models(feeds.table("forecast_models", _or_switched_on(feeds, None)))
+    usable = {store: model for store, model in stored.items() if model}
+    stores = sorted(usable)
+    days = model_scoring.daily_totals(clean_daily_sales(spark, data_dir, stores=stores))
+    promos = promo_features(feeds.table("promo_calendar", stores), feeds.table("daily_sales", stores))
+    stock = feeds.table("stock_levels", stores)
+    return model_scoring.backtest(usable, checkpoint(days), promos, stock, feeds.table("stores", stores), run_date)
+
+
 def _or_switched_on(feeds: Feeds, stores: Sequence[int] | None) -> Sequence[int]:
     if stores is not None:
         return stores
@@ -154,15 +213,49 @@ def _stock_by_sale_day(feeds: Feeds, stores: Sequence[int]) -> DataFrame:
     return counts.withColumnRenamed("stock_date", "sale_date")
 
 
-def _demand_history(feeds: Feeds, state: ChainState, stores: Sequence[int], first_day: date) -> DataFrame:
-    """Clean sales from `first_day` on, flagged `usable`. The feeds are read only that far back, plus a price code."""
-    since = F.lit(first_day - timedelta(days=CODE_CARRY_ROWS))
-    listed = state.known_assortment(stores).where("first_seen IS NOT NULL")
-    days = coded_daily_sales(
-        feeds.table("daily_sales").where(F.col("sale_date") >= since),
-        listed.withColumn("first_seen", F.greatest("first_seen", since)),
-        feeds.table("price_history").where(F.col("price_date") >= since),
-        stores,
-        [_stock_by_sale_day(feeds, stores).where(F.col("sale_date") >= since)],
-    )
-    return days.withColumn("usable", ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE"))
+def _trained_forecast(
+    workspace: Workspace,
+    coded: DataFrame,
+    promos: DataFrame,
+    store_ends: DataFrame,
+    store_list: DataFrame,
+    stores: Sequence[int],
+    run_date: date,
+    retrain: bool,
+) -> DataFrame:
+    """The linear models' forecast for `stores`. Those that have none saved get one, learned from the whole run.
+
+    Days at a special price, and days without stock or sales, are not taken as evidence of demand.
+    """
+    models, origin = workspace.store_table("forecast_models"), run_date - timedelta(days=1)
+    untrained = [store for store in stores if retrain or not models.has_partitions([store])]
+    history = coded.withColumn("usable", ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE"))
+    outlooks = forecast.series_outlooks(history, promos, store_ends, origin, for_training=bool(untrained))
+    if untrained:
+        models.replace(select_stores(forecast.train_models(outlooks, store_list, origin), untrained), untrained)
+    return forecast.forecast(models.read(stores), outlooks, store_list, origin)
+
+
+def _publish(workspace: Workspace, predictions: DataFrame, stores: Sequence[int]) -> DataFrame:
+    """Replace the stores' forecast files, with numbers as plain decimals, and return the rows that they hold."""
+    plain = f"format_number(prediction, '0.{'#' * 20}') AS prediction"
+    lines = predictions.selectExpr("store_id", "forecast_date AS date", "item_id AS Item", plain)
+    saved = published_forecasts(workspace).save(lines, stores)
+    return saved.selectExpr("store_id", "Item AS item_id", "date AS forecast_date", "double(prediction)")
+
+
+def _save_statuses(
+    workspace: Workspace, stores: Sequence[int], unusable: dict[int, str], last_days: dict[int, date], run_date: date
+) -> None:
+    """Record for each store whether it got a file or why not, and by how many days its sales lag."""
+    published = published_forecasts(workspace)
+
+    def status(store: int) -> str:
+        if store not in last_days:
+            return unusable.get(store, "no_sales")
+        return unusable.get(store, "scored" if published.current_folders([store]) else "no_items")
+
+    lags = {store: (run_date - day).days - 1 for store, day in last_days.items()}
+    rows = [(store, status(store), lags.get(store)) for store in set(stores)]
+    statuses = workspace.spark.createDataFrame(rows, "store_id long, status string, lag_days int")
+    workspace.table("forecast_status").upsert(statuses.coalesce(1), ["store_id"])

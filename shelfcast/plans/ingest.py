@@ -1,35 +1,26 @@
-"""Jobs that load the files of the drop folders."""
+"""Jobs that load the files of the drop folders. Those that save their rows consume each file once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.actions import highest_seq
-from shelfcast.operators.rows import ARRIVAL, number_rows, select_stores, stack
+from shelfcast.operators.rows import ARRIVAL, select_stores
 from shelfcast.operators.sales import SALE_DAY
-from shelfcast.operators.stock import pooled_counts, standing_counts
-from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, ONLINE, STOCK, TILL, read_feed, refused_lines
+from shelfcast.plans.loads import LoadedFeeds, forecast_files
+from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, TILL, feed_files, read_feed, refused_lines
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import read_store_formats
-from shelfcast.storage.saved_table import SavedTable
+from shelfcast.storage.intake import load_new_files
 from shelfcast.storage.workspace import Workspace
 
 
-def load_new_files(table: SavedTable, landing: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:
-    """Append the parsed rows of those files that have none in `table` yet, so that no file is loaded twice."""
-    if table.exists():
-        landing = landing.join(table.read().select("file_path").distinct(), "file_path", "left_anti")
-    table.append(parse(landing))
-
-
 def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load new till files into one typed table with a folder per store, and return that table."""
     table = Workspace(spark, out_dir).store_table("till_lines")
-    landing = Feeds(spark, data_dir).table("landing_files")
-    load_new_files(table, landing, lambda files: read_feed(files, TILL).drop("seq"))
+    files = feed_files(Feeds(spark, data_dir).table("landing_files"), TILL)
+    load_new_files(table, files, lambda new: read_feed(new, TILL).drop("seq"))
     return table.read()
 
 
@@ -39,45 +30,42 @@ def markdown_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_path", "line_no", *SALE_DAY, "price_normal", "price", "qty")
 
 
-def landed_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the till, markdown and online files into the rows that continue the `daily_sales` table.
+def landed_sales_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load new till, markdown and online files as rows that continue `daily_sales`, and return all loaded so far.
 
     Their `seq` goes on from the table's highest, in the order in which files and lines arrived.
     """
-    feeds = Feeds(spark, data_dir)
-    landing, loaded = feeds.table("landing_files"), feeds.table("daily_sales")
-    shared = (*ARRIVAL, *SALE_DAY, "qty", "modified_at AS loaded_at")
-    channels = {
-        TILL: ("'till' AS channel", "price_base", "sum_total"),
-        MARKDOWNS: ("'markdown' AS channel", "price_normal AS price_base", "price * qty AS sum_total"),
-        ONLINE: ("'online' AS channel",),
-    }
-    lines = [read_feed(landing, feed, "modified_at").selectExpr(*shared, *own) for feed, own in channels.items()]
-    return number_rows(stack(*lines), ARRIVAL, "seq", first=(highest_seq(loaded) or 0) + 1).select(loaded.columns)
+    return LoadedFeeds(spark, data_dir, out_dir).load_sales()
 
 
 def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the stock files into the stock table and save one count per series and day.
+    """Merge new stock files and new rows of the stock table into one saved count per series and day."""
+    return LoadedFeeds(spark, data_dir, out_dir).merge_readings("stock_levels").drop("month", *ARRIVAL)
 
-    A later run takes only the stock table's new rows, and rewrites only the months that they or the files touch.
-    """
-    feeds, table = Feeds(spark, data_dir), Workspace(spark, out_dir).table("stock", "stock_month")
-    stock = feeds.table("stock_levels")
-    if table.position is not None:
-        stock = stock.where(F.col("seq") > table.position)
-    counts = standing_counts(pooled_counts(stock, read_feed(feeds.table("landing_files"), STOCK)))
-    table.merge(counts, lambda saved, new: standing_counts(stack(saved, new)), highest_seq(stock))
-    return table.read().drop("stock_month", *ARRIVAL)
+
+def price_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge new price files, if any, and new rows of the price history into one saved price per series and day."""
+    return LoadedFeeds(spark, data_dir, out_dir).merge_readings("price_history").drop("month", *ARRIVAL)
 
 
-def positive_forecasts(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
-    """Read the delivered forecast files, of all or some stores, and keep the lines that expect a sale."""
-    lines = read_feed(Feeds(spark, data_dir).table("landing_files"), FORECASTS)
-    return select_stores(lines, stores).where("prediction > 0").drop("seq")
+def consumption_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load new files of production deliveries and write-offs per store, without absurd quantities."""
+    return LoadedFeeds(spark, data_dir, out_dir).load_consumption()
+
+
+def positive_forecasts(
+    spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None, published_in: str | None = None
+) -> DataFrame:
+    """Read the forecast files, of all or some stores, and keep the lines that expect a sale.
+
+    They are the delivered files, or those that the daily run published in the output folder `published_in`.
+    """
+    files = select_stores(forecast_files(Feeds(spark, data_dir), published_in), stores)
+    return read_feed(files, FORECASTS).where("prediction > 0").drop("seq")
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine each file and line that a CSV load would refuse, with the reason, and return the table."""
+    """Quarantine each new file and line that a CSV load would refuse, with the reason, and return the table."""
     table = Workspace(spark, out_dir).table("landing_quarantine")
     load_new_files(table, Feeds(spark, data_dir).table("landing_files"), refused_lines)
     return table.read()

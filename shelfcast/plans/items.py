@@ -12,7 +12,6 @@ from shelfcast.operators.stores import forecast_stores, of_stores
 from shelfcast.plans.state import ChainState
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.publication import CsvPublication
 from shelfcast.storage.workspace import Workspace
 
 
@@ -47,14 +46,16 @@ def item_root_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_links.root_parents(Feeds(spark, data_dir).table("item_links"))
 
 
-def store_folder_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_folder_overwrite(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Publish the known assortments as CSV per store, then put today's in the forecast stores' folders.
 
-    Returns all folders as read back.
+    The table is `published_assortment`. A later run replaces only its own stores' folders. Returns all as read back.
     """
     feeds = Feeds(spark, data_dir)
-    listings = feeds.table("assortment")
-    folders = CsvPublication(spark, f"{Workspace(spark, out_dir).path}/published_assortment", listings.schema)
-    folders.write(listings.where("edition = 'known'"))
-    folders.write(of_stores(listings.where("edition = 'current'"), forecast_stores(feeds.table("stores"))))
+    listings = feeds.table("assortment", stores)
+    folders = Workspace(spark, out_dir).table("published_assortment", "store_id", file_format="csv")
+    folders.overwrite(listings.where("edition = 'known'"))
+    folders.overwrite(of_stores(listings.where("edition = 'current'"), forecast_stores(feeds.table("stores"))))
     return folders.read()

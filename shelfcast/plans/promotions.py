@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.actions import distinct_values
+from shelfcast.functions.codes import promo_code_to_type
 from shelfcast.operators import promo_calendar, promo_documents
+from shelfcast.operators.rows import in_stores, select_stores, stack
 from shelfcast.operators.stores import of_stores
 from shelfcast.plans.state import ChainState, PromoInbox
+from shelfcast.sources.csv_feeds import feed_files
 from shelfcast.sources.feeds import Feeds
+from shelfcast.sources.promo_files import CURRENT, INBOX, LEGACY, read_promo_files
+from shelfcast.storage.intake import Intake
 from shelfcast.storage.workspace import Workspace
 
 
@@ -50,6 +56,40 @@ def promo_calendar_rebuild(
     return Workspace(spark, out_dir).store_table("rebuilt_promo_calendar").save(rebuilt, stores)
 
 
+def promo_files_to_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    stores: Sequence[int] | None = None,
+    inbox_only: bool = False,
+) -> DataFrame:
+    """Build a calendar from the export files, apply the inbox files to it, and save it apart from the live one.
+
+    With `inbox_only`, the inbox files that no run has consumed are applied to the calendar saved earlier. Files are
+    consumed in one step with the calendar, and only by a run for all stores.
+    """
+    feeds, table = Feeds(spark, data_dir), Workspace(spark, out_dir).store_table("file_promo_calendar")
+    files = feeds.files()
+    intake = Intake(table, feed_files(files, INBOX))
+    if inbox_only and intake.is_idle:
+        return table.read(stores).drop("seq")
+
+    batch = read_promo_files(intake.files if inbox_only else files, INBOX)
+    reached = promo_calendar.stores_reached(distinct_values(batch, "store_id"))
+    changed = [store for store in reached if stores is None or store in stores]
+    if inbox_only:
+        calendar = promo_calendar.upsert_promo_calendar(table.read(changed), batch, changed, has_repeats=False)
+    else:
+        exported = of_stores(select_stores(read_promo_files(files, LEGACY, CURRENT), stores), feeds.table("stores"))
+        rebuilt = promo_calendar.rebuild_promo_calendar(promo_documents.merge_promo_feeds(exported))
+        typed = rebuilt.withColumns({"promo_type": promo_code_to_type("promo_code"), "seq": F.lit(0).cast("long")})
+        updated = promo_calendar.upsert_promo_calendar(typed, batch, changed, has_repeats=False)
+        calendar = stack(updated, typed.where(~in_stores(changed)).select(updated.columns))
+    table.replace(calendar, changed if inbox_only else stores, **(intake.receipt() if stores is None else {}))
+    return table.read(stores).drop("seq")
+
+
 def merged_promo_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every offer of the two exports once."""
     return promo_documents.merge_promo_feeds(Feeds(spark, data_dir).table("promo_docs"))

@@ -13,9 +13,10 @@ from shelfcast.operators.rows import select_stores
 from shelfcast.operators.suppliers import apply_supplier_changes
 from shelfcast.plans.demand import read_ledger
 from shelfcast.plans.items import item_master
+from shelfcast.plans.loads import forecast_files
 from shelfcast.plans.suppliers import read_changes
 from shelfcast.settings import DEFAULT_RUN_DATE
-from shelfcast.sources.csv_feeds import FORECASTS, feed_files, read_feed
+from shelfcast.sources.csv_feeds import FORECASTS, read_feed
 from shelfcast.sources.feeds import Feeds
 
 # The local time of day after which a forecast file counts as that day's.
@@ -28,18 +29,26 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_freshness(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, stores: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    stores: Sequence[int] | None = None,
+    published_in: str | None = None,
 ) -> DataFrame:
-    """Check which stores got a new forecast on the afternoon of the run date."""
+    """Check which stores got a new forecast on the afternoon of the run date.
+
+    It looks at the delivered files, or at those that the daily run published in the output folder `published_in`.
+    """
     feeds = Feeds(spark, data_dir)
-    files = select_stores(feed_files(feeds.table("landing_files"), FORECASTS), stores)
+    files = select_stores(forecast_files(feeds, published_in), stores)
     return monitoring.freshness_report(files, feeds.table("stores", stores), datetime.combine(run_date, FORECAST_DUE))
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per store, how far the delivered forecasts were from what the tills sold."""
+def forecast_accuracy(spark: SparkSession, data_dir: str, *, published_in: str | None = None) -> DataFrame:
+    """Measure, per store, how far the delivered or published forecasts were from what the tills sold."""
     feeds = Feeds(spark, data_dir)
-    lines = read_feed(feeds.table("landing_files"), FORECASTS).where("prediction IS NOT NULL")
+    lines = read_feed(forecast_files(feeds, published_in), FORECASTS).where("prediction IS NOT NULL")
     return monitoring.forecast_accuracy(lines, feeds.table("daily_sales"))
 
 

@@ -77,7 +77,7 @@ class ChainState:
         """Save the new calendar of the stores that a batch changes, in one step with the delivery's number."""
         is_as_delivered = not self._calendar.has_partitions(changed)
         updated = upsert_promo_calendar(self.calendar(changed), batch, changed, has_repeats=is_as_delivered)
-        self._calendar.replace(updated, changed, delivery)
+        self._calendar.replace(updated, changed, position=delivery)
 
     def apply_inbox(self, inbox: PromoInbox) -> None:
         """Apply all that waits, without consuming it."""

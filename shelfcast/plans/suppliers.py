@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.actions import distinct_values, run_together
+from shelfcast.actions import distinct_values
 from shelfcast.functions.dates import local_time
 from shelfcast.operators import suppliers
-from shelfcast.plans.ingest import load_new_files
 from shelfcast.settings import PAST_SUPPLIER_MERGES
 from shelfcast.sources.csv_feeds import SUPPLIER_CHANGES, feed_files, read_feed
 from shelfcast.sources.feeds import Feeds
+from shelfcast.storage.intake import Intake, load_new_files
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
@@ -30,38 +30,40 @@ def change_archive(workspace: Workspace) -> SavedTable:
     return workspace.table("supplier_changes", "store_id", "operation")
 
 
-def archive_changes(workspace: Workspace, changes: DataFrame) -> None:
+def archive_changes(workspace: Workspace, landing: DataFrame) -> None:
     """Add the changes of files that are not archived yet."""
-    load_new_files(change_archive(workspace), changes, lambda new: new.select(changes.columns))
+    load_new_files(change_archive(workspace), feed_files(landing, SUPPLIER_CHANGES), read_changes)
 
 
 def merge_supplier_files(workspace: Workspace, landing: DataFrame) -> None:
     """One run: archive and apply the change files that no earlier run consumed.
 
-    Files are marked consumed last. If the run stops before that, the next one applies them again, which
-    leaves both the archive and the saved terms as they are.
+    Files are marked consumed last, in one step with the new terms, so a stopped run leaves them waiting.
     """
-    consumed, terms = workspace.table("consumed_supplier_files"), workspace.store_table("supplier_terms")
-    files = feed_files(landing, SUPPLIER_CHANGES).select("seq", "file_path", "body")
-    if consumed.exists():
-        files = files.join(consumed.read(), "file_path", "left_anti")
-    if terms.exists() and files.isEmpty():
+    terms = workspace.store_table("supplier_terms")
+    intake = Intake(terms, feed_files(landing, SUPPLIER_CHANGES))
+    if intake.is_idle:
         return
-    changes = checkpoint(read_changes(files))
+    archive_changes(workspace, intake.files)
+    changes = checkpoint(read_changes(intake.files))
     changed = distinct_values(changes, "store_id")
     merged = suppliers.apply_supplier_changes(changes, terms.read(changed) if terms.exists() else None)
-    run_together(workspace.spark, lambda: archive_changes(workspace, changes), lambda: terms.replace(merged, changed))
-    consumed.append(files.select("file_path"))
+    terms.replace(merged, changed, **intake.receipt())
 
 
-def supplier_state_merge(
+def supplier_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the waiting change files into each store's saved supplier terms, and return those."""
+    return supplier_state_replay(spark, data_dir, out_dir, past_runs=())
+
+
+def supplier_state_replay(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     past_runs: Sequence[datetime] = PAST_SUPPLIER_MERGES,
 ) -> DataFrame:
-    """Merge the waiting change files into each store's saved supplier terms, and return those.
+    """Rebuild the supplier terms by repeating the past merges, then merge what has arrived since.
 
     A run forgets the removals of earlier runs, so the outcome depends on how the files fall into runs. To
     arrive at the same terms from an empty state, the files older than each of `past_runs` are merged first.
@@ -75,9 +77,9 @@ def supplier_state_merge(
 
 def supplier_change_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive new supplier change files by store and operation, and return the archive."""
-    archive = change_archive(Workspace(spark, out_dir))
-    load_new_files(archive, Feeds(spark, data_dir).table("landing_files"), read_changes)
-    return archive.read()
+    workspace = Workspace(spark, out_dir)
+    archive_changes(workspace, Feeds(spark, data_dir).table("landing_files"))
+    return change_archive(workspace).read()
 
 
 def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:

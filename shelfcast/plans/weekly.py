@@ -14,11 +14,11 @@ from shelfcast.functions.dates import half_month_season
 from shelfcast.functions.numbers import snap_to_zero
 from shelfcast.operators.demand import baseline_demand
 from shelfcast.operators.episodes import bears_on_episodes, promo_episodes
-from shelfcast.operators.ledger import Ledger
 from shelfcast.operators.response import discount_response, response_points
 from shelfcast.operators.rows import SERIES
 from shelfcast.operators.stores import planning_stores
 from shelfcast.plans.demand import read_ledger, save_chain_baselines
+from shelfcast.plans.loads import LoadedFeeds
 from shelfcast.plans.planning import PromoRecord, save_tables
 from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.settings import DEFAULT_RUN_DATE
@@ -42,7 +42,8 @@ def weekly_planning_run(
 
     Returns a row per series of this run's baseline, with its level, current seasonal factor and model.
     """
-    feeds, workspace = Feeds(spark, data_dir), Workspace(spark, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    workspace = feeds.workspace
     if stores is None:
         stores = distinct_values(planning_stores(feeds.table("stores")), "store_id")
     state, inbox = ChainState(feeds, workspace), PromoInbox(feeds, workspace, stores)
@@ -55,11 +56,11 @@ def weekly_planning_run(
 
 
 def measure_stores(
-    feeds: Feeds, workspace: Workspace, state: ChainState, run_date: date, stores: Sequence[int]
+    feeds: Feeds, workspace: Workspace, state: ChainState, run_date: date, stores: Sequence[int] | None
 ) -> None:
     """Save the listed stores' baselines and episodes, both from one pass over their feeds."""
     ledger = read_ledger(feeds, stores, state, with_stock=True, with_prices=True).where(bears_on_episodes(run_date))
-    days = Ledger(*run_together(workspace.spark, lambda: checkpoint(ledger.days), lambda: checkpoint(ledger.spans)))
+    days = ledger.computed()
     run_together(
         workspace.spark,
         lambda: workspace.store_table("baseline_demand").replace(baseline_demand(days, run_date), stores),

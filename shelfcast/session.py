@@ -1,11 +1,8 @@
-"""Creating a Spark session, and borrowing one that belongs to the caller."""
+"""Creating a Spark session."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +12,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables have a folder per store, so cost goes by the file as much as by the byte: keep small writes spread
+    # over the cores, split a large store early, and list a few hundred folders without starting a job.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # The jobs of a run share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -25,9 +27,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_borrowers: Counter = Counter()
-_borrowers_lock = Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` override the defaults above; `master` defaults to spark-submit's."""
@@ -35,28 +34,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of `settings` that the session's owner has not chosen.
-
-    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
-    """
-    with _borrowers_lock:
-        borrowed = [key for key in settings if _borrowers[spark, key] or spark.conf.get(key, None) is None]
-        for key in borrowed:
-            spark.conf.set(key, settings[key])
-            _borrowers[spark, key] += 1
-    try:
-        yield
-    finally:
-        with _borrowers_lock:
-            for key in borrowed:
-                _borrowers[spark, key] -= 1
-                if not _borrowers[spark, key]:
-                    del _borrowers[spark, key]
-                    spark.conf.unset(key)
-
-
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that use them."""
     return spark.createDataFrame([], schema).limit(0)

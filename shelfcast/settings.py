@@ -21,5 +21,5 @@ CHILD_ITEMS_SINCE = date(2021, 3, 9)
 # Backtests learn from the promotions that began before this day and are scored on the others.
 BACKTEST_START = date(2020, 1, 1)
 
-# Times of the past supplier merges that a catch-up from an empty state repeats.
+# Times of the chain's past supplier merges. Only a replay of the supplier terms from an empty state repeats them.
 PAST_SUPPLIER_MERGES = (datetime(2022, 8, 1),)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import text
 
-# The lines of a larger file are shuffled over the cluster before they are parsed.
-LONG_FILE_BYTES = 8 << 20
+# Lines are dealt out to tasks in runs of this many before they are parsed, so that a long file holds up no one.
+_LINES_TOGETHER = 1024
 
 
 @dataclass(frozen=True)
@@ -28,18 +28,20 @@ class Kind:
     parse: Callable[[Column], Column]
     fault: str | None = None
     required: bool = False
+    keeps_spaces: bool = False
 
 
 ITEM = Kind(text.parse_item_id, "bad_item", required=True)
 DATE = Kind(text.parse_date, "bad_date", required=True)
 DECIMAL = Kind(text.parse_decimal, "bad_number")
 COUNT = Kind(text.parse_count, "bad_number")
+CODE = Kind(text.parse_code, "bad_number")
 TEXT = Kind(lambda value: value)
 STORE = Kind(text.parse_store_id)
 TIME = Kind(text.parse_timestamp)
 
 # A line with several faults is refused for the first of these.
-_CHECK_ORDER = (ITEM, DATE, DECIMAL, COUNT)
+_CHECK_ORDER = (ITEM, DATE, DECIMAL, COUNT, CODE)
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Field:
 
 @dataclass(frozen=True)
 class CsvFeed:
-    """Files at `<folder>/<store>/<name>.csv`.
+    """Files at `<folder>/<store>/<name>.csv`, or at `<folder>/<name>.csv` for a feed that is not `per_store`.
 
     Fields are found by header name. If they have none, files have no header and fields go by position.
     With `path_fields`, the path below the store holds one segment for each of them instead of a free name.
@@ -62,6 +64,8 @@ class CsvFeed:
     folder: str
     fields: tuple[Field, ...]
     path_fields: tuple[Field, ...] = ()
+    per_store: bool = True
+    separator: str = ","
 
     @property
     def has_header(self) -> bool:
@@ -69,6 +73,9 @@ class CsvFeed:
 
     def path_values(self) -> dict[str, Column]:
         """`store_id` and the `path_fields`, read from `file_path`."""
+        if not self.per_store:
+            name = F.regexp_extract("file_path", rf"\A{self.folder}/([^/]+)\.csv\z", 1)
+            return {"file_name": F.nullif(name, F.lit(""))}
         pattern = rf"\A{self.folder}/([0-9]+)" + "/([^/]+)" * max(len(self.path_fields), 1) + r"\.csv\z"
         return {
             field.column: field.kind.parse(F.regexp_extract("file_path", pattern, group))
@@ -124,7 +131,7 @@ PRICE_HISTORY = CsvFeed(
         Field("price_date", DATE),
         Field("item_id", ITEM),
         Field("price", DECIMAL),
-        Field("price_code", COUNT),
+        Field("price_code", CODE),
     ),
 )
 CONSUMPTION = CsvFeed(
@@ -133,8 +140,8 @@ CONSUMPTION = CsvFeed(
         Field("item_id", ITEM, "Item"),
         Field("use_date", DATE, "DateFact"),
         Field("qty", DECIMAL, "Qnty"),
-        Field("entity_type", COUNT, "Type"),
-        Field("operation_code", COUNT, "CodeOperation"),
+        Field("entity_type", CODE, "Type"),
+        Field("operation_code", CODE, "CodeOperation"),
     ),
 )
 WRITE_OFF_COEFS = CsvFeed(
@@ -168,6 +175,10 @@ SUPPLIER_CHANGES = CsvFeed(
 QUARANTINED_FEEDS = (TILL, MARKDOWNS, STOCK, FORECASTS, SUPPLIER_CHANGES)
 
 
+def in_folders_of(*feeds: CsvFeed) -> Column:
+    return reduce(or_, (feed.is_in_folder() for feed in feeds))
+
+
 def feed_files(landing: DataFrame, feed: CsvFeed) -> DataFrame:
     """The landing files whose path fits `feed`, with `store_id` and the other values in the path."""
     values = feed.path_values()
@@ -177,7 +188,7 @@ def feed_files(landing: DataFrame, feed: CsvFeed) -> DataFrame:
 def read_feed(landing: DataFrame, feed: CsvFeed, *file_columns: str) -> DataFrame:
     """One typed row per well-formed line, with where it came from and any further `file_columns` of its file."""
     typed = [_value(field, place).alias(field.column) for place, field in enumerate(feed.fields)]
-    origin = ("seq", "file_path", "line_no", "store_id", *(field.column for field in feed.path_fields), *file_columns)
+    origin = ("seq", "file_path", "line_no", *feed.path_values(), *file_columns)
     return (
         _data_lines(feed_files(landing, feed), [feed])
         .select(*origin, _once(*typed, _reason(feed).alias("reason")))
@@ -188,7 +199,7 @@ def read_feed(landing: DataFrame, feed: CsvFeed, *file_columns: str) -> DataFram
 
 def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = QUARANTINED_FEEDS) -> DataFrame:
     """All that `read_feed` leaves out of any feed, with the reason. A file with a bad path is listed as line 0."""
-    files = landing.where(reduce(or_, (feed.is_in_folder() for feed in feeds)))
+    files = landing.where(in_folders_of(*feeds))
     path_fits = _by_feed(feeds, CsvFeed.path_fits)
     return (
         _data_lines(files.where(path_fits), feeds)
@@ -200,19 +211,20 @@ def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = QUARANTINED_FEE
 
 def _data_lines(files: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
     """A row per non-empty data line: `line_no`, `line`, its `fields`, and its feed's fields as `text_0` and so on."""
+    (separator,) = {feed.separator for feed in feeds}
     first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
-    files = files.withColumn("header", F.transform(text.split_fields(first_line), text.field_text))
-    files = files.withColumn("layout", _by_feed(feeds, _layout))
-
-    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("index", "line")
-    is_long = F.octet_length("body") > LONG_FILE_BYTES
-    short, long = (files.where(size).select("*", numbered).drop("body") for size in (~is_long, is_long))
+    header = F.transform(text.split_fields(first_line, separator), lambda name: text.field_text(name))
+    files = files.withColumn("header", header)
     places = range(max(len(feed.fields) for feed in feeds))
     return (
-        short.union(long.hint("rebalance", "index"))
+        files.withColumn("layout", _by_feed(feeds, _layout))
+        .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+        .drop("body", "header")
         .where("index >= layout.header_lines AND line != ''")
-        .withColumns({"line_no": F.expr("index + 1"), "fields": text.split_fields(F.col("line"))})
-        .withColumns({f"text_{place}": F.expr(f"get(fields, get(layout.positions, {place}))") for place in places})
+        .withColumn("run", F.expr(f"index DIV {_LINES_TOGETHER}"))
+        .hint("rebalance", "file_path", "run")
+        .withColumns({"line_no": F.expr("index + 1"), "fields": text.split_fields(F.col("line"), separator)})
+        .withColumns({f"text_{place}": _field_at(place) for place in places})
         .withColumns({f"text_{place}": text.field_text(F.col(f"text_{place}")) for place in places})
     )
 
@@ -227,7 +239,13 @@ def _layout(feed: CsvFeed) -> Column:
     return F.expr(f"struct({int(feed.has_header)} AS header_lines, {width} AS width, {listed} AS positions)")
 
 
+def _field_at(place: int) -> Column:
+    return F.expr(f"get(fields, get(layout.positions, {place}))")
+
+
 def _value(field: Field, place: int) -> Column:
+    if field.kind.keeps_spaces:
+        return field.kind.parse(text.field_text(_field_at(place), keep_spaces=True))
     return field.kind.parse(F.col(f"text_{place}"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.rows import select_stores
 from shelfcast.session import empty_table
-from shelfcast.sources.files import scan_drop_folder
+from shelfcast.sources.files import scan_drop_folder, stream_drop_folder
 from shelfcast.sources.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
 from shelfcast.storage.folder import Folder
 
@@ -16,7 +16,7 @@ from shelfcast.storage.folder import Folder
 class Feeds:
     """Reads `<data_dir>/<table>.parquet`, a file or a folder, by the table's declared schema.
 
-    In place of the `landing_files` table there may be the files themselves, in `<data_dir>/landing/`.
+    In place of the tables of files there may be the files themselves, in `<data_dir>/landing/`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -27,26 +27,30 @@ class Feeds:
 
     def table(self, name: str, stores: Sequence[int] | None = None) -> DataFrame:
         """A whole table, or the rows of some stores."""
-        if name in OPTIONAL_TABLES and not self._has(name):
+        if name in OPTIONAL_TABLES and not self.has(name):
             return empty_table(self.spark, TABLE_SCHEMAS[name])
-        if name == "landing_files" and not self._has(name):
+        if name == "landing_files" and not self.has(name):
             return scan_drop_folder(self.spark, f"{self.data_dir}/landing")
         rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
         return select_stores(rows, stores)
 
+    def files(self) -> DataFrame:
+        """The CSV files of all drop folders."""
+        return self.table("landing_files").drop("workbook").unionByName(self.table("feed_files"))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
         # By default Spark ignores a file that is a week older than the newest, but a late one may keep its time.
         options = {"maxFileAge": "36500d"}
         if files_per_batch is not None:
             options["maxFilesPerTrigger"] = str(files_per_batch)
-        if name == "landing_files" and not self._has(name):
-            return scan_drop_folder(self.spark, f"{self.data_dir}/landing", options)
-        if not self._has(name):
+        if name == "landing_files" and not self.has(name):
+            return stream_drop_folder(self.spark, f"{self.data_dir}/landing", options)
+        if not self.has(name):
             raise FileNotFoundError(f"there is no table {name}.parquet in {self.data_dir}")
         # A plain path would have to be a folder; a pattern matches a single file as well.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
         return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
 
-    def _has(self, name: str) -> bool:
+    def has(self, name: str) -> bool:
         return Folder(self.spark, f"{self.data_dir}/{name}.parquet").exists()

@@ -46,7 +46,12 @@ TABLE_SCHEMAS = {
     """,
     "write_off_coefs": "store_id bigint, item_id bigint, coef_date date, coef double",
     "landing_files": "seq bigint, file_path string, modified_at timestamp_ntz, body string, workbook binary",
+    "feed_files": "seq bigint, file_path string, modified_at timestamp_ntz, body string",
+    "forecast_models": """
+        store_id bigint, bias double,
+        trees array<struct<splits: array<struct<feature: string, border: double>>, leaves: array<double>>>
+    """,
 }
 
 # A chain that lacks one of these has nothing to apply from it. Any other missing table is an error.
-OPTIONAL_TABLES = frozenset({"price_history"})
+OPTIONAL_TABLES = frozenset({"price_history", "feed_files", "forecast_models"})

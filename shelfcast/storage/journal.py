@@ -19,12 +19,12 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         entries = [name for name in self._folder.names() if name.endswith(".json")]
-        self._number = int(entries[-1].removesuffix(".json")) if entries else 0
+        self.number = int(entries[-1].removesuffix(".json")) if entries else 0
         self.record: dict = json.loads(self._folder.read_text(entries[-1])) if entries else {}
 
     def commit(self, changes: dict) -> None:
         """Set the record's keys that are named in `changes`, all in one step."""
         record = {**self.record, **changes}
-        self._folder.add_text(f"{self._number + 1:010d}.json", json.dumps(record))
-        self._number += 1
+        self._folder.add_text(f"{self.number + 1:010d}.json", json.dumps(record))
+        self.number += 1
         self.record = record

@@ -1,34 +1,25 @@
-"""Writing and listing tables that have a folder per store, or per value of another column."""
+"""How saved tables lie in their files."""
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from shelfcast.session import default_settings
+# CSV options under which any text is read back as it was written, except that empty text becomes null.
+EXACT_CSV = {
+    "header": True,
+    "enforceSchema": False,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # More shuffle partitions than a chain has stores, so that a store is sized, and split, on its own.
 _PLACES = 1024
-_LARGEST_TASK_KB = 64 * 1024
-_TASK_KB_PER_CORE = 512
 
 
 def spread_by(rows: DataFrame, column: str) -> DataFrame:
     """Place rows so that a large folder is written by many tasks and a small one gets a single file."""
     return rows.hint("rebalance", _PLACES, column)
-
-
-def many_folders(spark: SparkSession) -> AbstractContextManager:
-    """Settings for a block that writes or lists such a table, where cost goes by the file as much as by the byte.
-
-    Small writes stay spread over all cores, and a small cluster splits a large store sooner than Spark would, so
-    that its other cores do not wait for one task. A few hundred folders are listed without starting a job.
-    """
-    task_kb = min(spark.sparkContext.defaultParallelism * _TASK_KB_PER_CORE, _LARGEST_TASK_KB)
-    settings = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{task_kb}k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
-    }
-    return default_settings(spark, settings)

@@ -6,18 +6,21 @@ from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.actions import distinct_values
+from shelfcast.operators.rows import dedupe_ordered, stack
 from shelfcast.session import empty_table
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.journal import Journal
-from shelfcast.storage.layout import many_folders, spread_by
-from shelfcast.storage.publication import EXACT_CSV
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.layout import EXACT_CSV, spread_by
+from shelfcast.storage.scratch import working_tables
 
 _WHOLE_TABLE = ""
 _FORMAT_OPTIONS = {"parquet": {}, "csv": EXACT_CSV}
+# A partition that lies in more folders than this has its newer ones merged into one.
+MAX_PIECES = 16
 
 
 class SavedTable:
@@ -28,7 +31,8 @@ class SavedTable:
     partitions that a write does not name are not copied. Nothing is deleted here; see `superseded_folders`.
 
     A *partition* is one value of the first column of `partition_by`, usually a store. `partition_by` and
-    `file_format` only apply to a new table; an existing one keeps its own.
+    `file_format` only apply to a new table; an existing one keeps its own. CSV is for readers outside Spark, who
+    get one file for each partition.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
@@ -37,6 +41,7 @@ class SavedTable:
         self._journal = Journal(spark, f"{path}/_journal")
         self._partition_by = self._journal.record.get("partition_by", list(partition_by))
         self._format = self._journal.record.get("format", file_format)
+        self._key = self._journal.record.get("key", [])
 
     def exists(self) -> bool:
         return bool(self._journal.record)
@@ -52,21 +57,19 @@ class SavedTable:
     @property
     def position(self) -> int | None:
         """How far the table has got in its input, as given with the last write."""
-        return self._journal.record.get("position")
+        return self.note("position")
+
+    def note(self, name: str):
+        """A small value that was saved in one step with some rows, or None. Writes take notes by keyword."""
+        return self._journal.record.get(name)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been saved to {self.path}")
-        schema = StructType.fromJson(self._journal.record["schema"])
-        folders = self.current_folders(partitions)
-        if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        with many_folders(self.spark):
-            return reader.load(folders, self._format).select(schema.names)
+        return self._scan(self.current_folders(partitions))
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None, position: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes) -> None:
         """Replace the whole table, or only `partitions`. One of them without new rows becomes empty."""
         written = self._write(rows)
         if partitions is not None:
@@ -74,36 +77,38 @@ class SavedTable:
             if stray := sorted(written.keys() - emptied.keys()):
                 raise ValueError(f"rows for partitions that are not being replaced: {stray}")
             written = {**self._versions, **emptied, **written}
-        self._commit(rows.schema, written, position)
+        self._commit(rows.schema, written, notes)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` have, and leave all others."""
+        self._commit(rows.schema, {**self._versions, **self._write(rows)}, {})
 
     def save(self, rows: DataFrame, partitions: Sequence | None = None) -> DataFrame:
         """`replace`, then return the new rows as they were saved."""
         self.replace(rows, partitions)
         return self.read(partitions)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, **notes) -> None:
         """Add rows to those already saved."""
         added = {key: self._versions.get(key, []) + new for key, new in self._write(rows).items()}
-        self._commit(rows.schema, {**self._versions, **added}, None)
+        self._commit(rows.schema, {**self._versions, **added}, notes)
+        self._compact()
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        position: int | None = None,
+    def upsert(
+        self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame] | None = None, **notes
     ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their saved rows, changes)`.
+        """Write only the rows of `changes`, one per `key`. Readers see them in place of the saved rows of that key.
 
-        `changes` have the table's columns, and are its first rows if it does not exist yet.
+        With `combine`, each is first reduced to one row with the saved row that it replaces.
         """
-        if not self.exists():
-            self.replace(changes, position=position)
+        self._key = list(key)
+        if combine is None or not self.exists():
+            self.append(changes, **notes)
             return
-        touched = None
-        if self._partition_by:
-            changes = checkpoint(changes)
-            touched = distinct_values(changes, self._partition_by[0])
-        self.replace(combine(self.read(touched), changes), touched, position)
+        with working_tables(self.spark) as store:
+            changes = store(changes)
+            touched = distinct_values(changes, self._partition_by[0]) if self._partition_by else None
+            self.append(combine(stack(self._scan(self.current_folders(touched), changes), changes)), **notes)
 
     def current_folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark."""
@@ -134,24 +139,42 @@ class SavedTable:
             return [_WHOLE_TABLE]
         return [name.partition("=")[2] for name in Folder(self.spark, self._folder(version)).names() if "=" in name]
 
+    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(self._journal.record["schema"])
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
+        rows = reader.load(folders, self._format)
+        if matching is not None:
+            rows = rows.join(matching, self._key, "left_semi")
+        if self._key and max(map(len, self._versions.values())) > 1:
+            rows = dedupe_ordered(rows, self._key, F.desc("version"))
+        return rows.select(schema.names)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        version = f"v{uuid4().hex}"
-        folder, options = self._folder(version), _FORMAT_OPTIONS[self._format]
+        version = f"v{self._journal.number:010d}-{uuid4().hex}"
         if self._partition_by:
-            with many_folders(rows.sparkSession):
-                writer = spread_by(rows, self._partition_by[0]).write.partitionBy(self._partition_by)
-                writer.save(folder, self._format, **options)
-        else:
-            rows.write.save(folder, self._format, **options)
+            column = self._partition_by[0]
+            rows = rows.repartition(column) if self._format == "csv" else spread_by(rows, column)
+        writer = rows.write.partitionBy(self._partition_by)
+        writer.save(self._folder(version), self._format, **_FORMAT_OPTIONS[self._format])
         return {key: [version] for key in self._keys_in(version)}
 
-    def _commit(self, schema: StructType, versions: dict[str, list[str]], position: int | None) -> None:
-        self._journal.commit(
-            {
-                "format": self._format,
-                "partition_by": self._partition_by,
-                "schema": schema.jsonValue(),
-                "versions": versions,
-                "position": self.position if position is None else position,
-            }
-        )
+    def _compact(self) -> None:
+        """Merge the pieces of crowded partitions, but spare each old one that is larger than all after it."""
+        spared, folders = {}, []
+        for key, versions in self._versions.items():
+            if len(versions) > MAX_PIECES:
+                sizes = [Folder(self.spark, self._folder(version, key)).size() for version in versions]
+                first = next((at for at in range(MAX_PIECES) if sizes[at] <= sum(sizes[at + 1 :])), 0)
+                spared[key] = versions[:first]
+                folders += [self._folder(version, key) for version in versions[first:]]
+        if folders:
+            rows = self._scan(folders)
+            merged = {key: spared[key] + new for key, new in self._write(rows).items()}
+            self._commit(rows.schema, {**self._versions, **merged}, {})
+
+    def _commit(self, schema: StructType, versions: dict[str, list[str]], notes: dict) -> None:
+        layout = {"format": self._format, "partition_by": self._partition_by, "key": self._key}
+        given = {name: value for name, value in notes.items() if value is not None}
+        self._journal.commit({**layout, "schema": schema.jsonValue(), "versions": versions, **given})

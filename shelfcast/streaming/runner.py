@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.rows import stack
 from shelfcast.session import empty_table
 from shelfcast.storage.saved_table import SavedTable
 
@@ -26,6 +25,7 @@ def progress_dir(table: SavedTable) -> str:
 
 def fold_into(
     table: SavedTable,
+    key: Sequence[str],
     stream: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
@@ -33,13 +33,13 @@ def fold_into(
     """Keep an aggregate of the whole stream in `table`, and return it.
 
     `summarize` reduces a batch to the table's columns, and `combine` reduces saved and new rows of that shape to
-    one per key. The table is the only state, so executors hold nothing that grows with history. It records the
-    batch number with its rows, and so recognises a batch that comes again.
+    one per `key`. A batch writes only the keys that it touches. The table is the only state, so executors hold
+    nothing that grows with history. It records the batch number with its rows, and so knows one that comes again.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if table.position is None or batch_id > table.position:
-            table.merge(summarize(batch), lambda saved, new: combine(stack(saved, new)), batch_id)
+            table.upsert(summarize(batch), key, combine, position=batch_id)
 
     catch_up(stream, progress_dir(table), merge_batch)
     return table.read() if table.exists() else summarize(empty_table(table.spark, stream.schema))

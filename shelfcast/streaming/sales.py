@@ -21,12 +21,12 @@ def stream_net_daily_sales(
 ) -> DataFrame:
     """Keep each day's net sales current while its till, markdown and online rows arrive apart.
 
-    The table has a folder per month, and a batch rewrites only the months that it touches. A markdown or online
+    The table has a folder per month, and a batch reads only the months that it touches. A markdown or online
     row that comes before its till row waits there, with a null `till_qty`, and is not returned until then.
     """
     table = Workspace(spark, out_dir).table("net_daily_sales", "sale_month")
     sales = Feeds(spark, data_dir).stream("daily_sales", files_per_batch).withColumns(channel_quantities())
-    days = fold_into(table, sales.select(*SALE_DAY, *channel_quantities()), _net_days, _net_days)
+    days = fold_into(table, SALE_DAY, sales.select(*SALE_DAY, *channel_quantities()), _net_days, _net_days)
     return days.where("till_qty IS NOT NULL").drop("sale_month")
 
 
@@ -41,6 +41,7 @@ def stream_recent_demand(
     till = till_rows(Feeds(spark, data_dir).stream("daily_sales", files_per_batch))
     frames = fold_into(
         table,
+        SERIES,
         till.selectExpr(*SALE_DAY, "qty", "sale_date AS first_date"),
         _recent_frames,
         lambda saved: _recent_frames(saved.select(*SERIES, "first_date", F.inline("days"))),
@@ -56,7 +57,11 @@ def stream_promo_sales(
     calendar = feeds.table("promo_calendar")
     till = till_rows(feeds.stream("daily_sales", files_per_batch)).select(*SALE_DAY, "qty", "sum_total")
     table = Workspace(spark, out_dir).table("promo_sales")
-    return fold_into(table, till, lambda batch: _document_totals(_promo_day_sales(batch, calendar)), _document_totals)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return _document_totals(_promo_day_sales(batch, calendar))
+
+    return fold_into(table, ("doc_id", "item_id"), till, summarize, _document_totals)
 
 
 def _net_days(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.rows import SERIES, stack
+from shelfcast.operators.rows import SERIES
 from shelfcast.operators.stock import latest_stock
 from shelfcast.session import empty_table
 from shelfcast.sources.feeds import Feeds
@@ -20,11 +20,7 @@ def stream_latest_stock(
     Spark's state store holds one small row per series and emits those that a batch changed. They replace their
     saved rows, so a batch that comes again after a stop changes nothing.
     """
-    table = Workspace(spark, out_dir).store_table("latest_stock")
+    table = Workspace(spark, out_dir).table("latest_stock")
     latest = latest_stock(Feeds(spark, data_dir).stream("stock_levels", files_per_batch))
-    catch_up(latest, progress_dir(table), lambda changed, _: table.merge(changed, _upsert), "update")
+    catch_up(latest, progress_dir(table), lambda changed, _: table.upsert(changed, SERIES), "update")
     return table.read() if table.exists() else empty_table(spark, latest.schema)
-
-
-def _upsert(saved: DataFrame, changed: DataFrame) -> DataFrame:
-    return stack(saved.join(changed, list(SERIES), "left_anti"), changed)

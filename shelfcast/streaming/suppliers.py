@@ -28,6 +28,7 @@ def stream_supplier_state(
     memory, terms = workspace.store_table("last_supplier_changes"), workspace.store_table("live_supplier_terms")
 
     def apply_files(files: DataFrame, _: int) -> None:
+        files = checkpoint(files)
         changes = checkpoint(read_changes(files))
         changed = distinct_values(changes, "store_id")
         if not changed:
@@ -35,7 +36,7 @@ def stream_supplier_state(
         last = last_per_operation(stack(changes, memory.read(changed)) if memory.exists() else changes)
         run_together(
             files.sparkSession,
-            lambda: archive_changes(workspace, changes),
+            lambda: archive_changes(workspace, files),
             lambda: memory.replace(last, changed),
             lambda: terms.replace(terms_in_force(last), changed),
         )

@@ -11,7 +11,9 @@ import random
 from datetime import date, datetime, timedelta
 
 from shelfcast.operators.stores import CALENDAR_FIELDS, HOLIDAY_FLAGS
-from tests.tables import day, workbook
+from shelfcast.operators.tree_models import MODEL_FEATURES
+from tests.tables import INBOX_HEADER, day, workbook
+from tests.tables import files as file_rows
 
 STORES = (57, 561, 571, 956, 1354, 1463, 1521, 2000)
 CLOSED_STORE, UNKNOWN_STORE = 2000, 9999
@@ -66,7 +68,10 @@ class AwkwardChain:
             {"link_kind": "parent", "entity_id": child, "item_id": parent}
             for child, parent in [(2, 1), (3, 1), (3, 5), (4, 2), (6, 6), (20, 21), (21, 20), (22, 20), (2, 1)]
         ]
-        return tables | {"stores": [self.store(store) for store in STORES], "landing_files": self.landing_files()}
+        tables |= {"stores": [self.store(store) for store in STORES], "landing_files": self.landing_files()}
+        models = [self.model(store) for store in (*STORES[1:], UNKNOWN_STORE)]
+        models[0]["trees"][0]["leaves"].pop()
+        return tables | {"feed_files": self.feed_files(), "forecast_models": models}
 
     def pick(self, *options):
         return self.random.choice(options)
@@ -222,6 +227,43 @@ class AwkwardChain:
         moments = (datetime(2022, 7, 1), datetime(2022, 8, 1), datetime(2022, 9, 5, 12), datetime(2022, 9, 5, 12, 0, 1))
         return [file | {"modified_at": self.pick(moments[0], *moments)} for file in files]
 
+    def model(self, store: int) -> dict:
+        def tree(depth: int) -> dict:
+            borders = (0.11, 3.01, 9.01)
+            splits = [{"feature": self.pick(*MODEL_FEATURES), "border": self.pick(*borders)} for _ in range(depth)]
+            return {"splits": splits, "leaves": [self.pick(-2.0, 0.125, 0.5, 1.0) for _ in range(2**depth)]}
+
+        return {"store_id": store, "bias": 1.0, "trees": [tree(self.pick(0, 1, 3, 5)) for _ in range(8)]}
+
+    def feed_files(self) -> list[dict]:
+        layouts = {
+            "online": ["DateFact", "Item", "Qnty"],
+            "price_history": ["date", "Item", "price", "code"],
+            "consumption": ["DateFact", "Item", "Qnty", "Type", "CodeOperation"],
+            "write_off_history": ["date", "item_id", "coef"],
+        }
+        bodies = {
+            f"{feed}/{self.pick(*STORES, 'x')}/{number}.csv": self.csv_body(columns, feed != "price_history")
+            for feed, columns in layouts.items()
+            for number in range(25)
+        }
+        for feed in ("legacy", "current", "inbox"):
+            bodies |= {f"promo_{feed}/{name}.csv": self.promo_body(feed) for name in ("a", "b", "c", "old/d")}
+        return self.random.sample(file_rows(bodies), len(bodies))
+
+    def promo_body(self, feed: str) -> str:
+        lines = [INBOX_HEADER] if feed == "inbox" else []
+        for _ in range(30):
+            store, item = self.pick(*STORES[: 4 if feed == "inbox" else None], "1463.0", 9999), self.pick(*ITEMS, -1)
+            dates = [self.near("2022-08-20", spread=3), self.near("2022-08-29")]
+            prices = [self.pick(*PRICES[:-1]), self.pick(*PRICES[:-1])]
+            fields = [store, item, self.pick(2, "12.0", 28, 99), *dates, *prices, self.pick(*DOC_IDS[:-1])]
+            if feed == "legacy":
+                fields = [self.pick("удар", " удар", '"1+1"', '"a;b"'), *dates, item, store, *prices]
+            fields = [self.pick(*[str(field)] * 20, self.pick(*BROKEN_FIELDS)) for field in fields]
+            lines.append((";" if feed == "legacy" else ",").join(fields + ["today"] * (feed == "current")))
+        return self.pick("\n", "\r\n").join(lines)
+
     def csv_body(self, columns: list[str], has_header: bool) -> str | None:
         if has_header:
             columns = self.random.sample([*columns, "Note"], len(columns) + self.pick(0, 1, 1))
@@ -237,7 +279,9 @@ class AwkwardChain:
             return self.pick(*BROKEN_FIELDS)
         if name in ("Supplier", "Note"):
             return self.pick("Луч", " луч ", '"ООО ""Луч"", опт"', f'"{"да, " * 3000}"', '""', "")
-        if name == "Item":
+        if name in ("code", "Type", "CodeOperation"):
+            value = self.pick("1", "2", "1.0", "3.0", "")
+        elif name in ("Item", "item_id"):
             value = f"{self.pick('', '', '0')}{self.pick(*ITEMS)}{self.pick('', '', '.0')}"
         elif name.lower().startswith("date"):
             value = str(self.near("2022-08-29"))

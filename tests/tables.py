@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -18,6 +18,8 @@ from shelfcast.sources.schemas import TABLE_SCHEMAS
 
 day = date.fromisoformat
 
+INBOX_HEADER = "store_id,Item,PromoTypeCode,DateBegin,DateEnd,SalePriceBeforePromo,SalePriceTimePromo,doc_id"
+
 
 def days_from(first: str, count: int) -> list[date]:
     return [day(first) + timedelta(days=step) for step in range(count)]
@@ -43,6 +45,17 @@ def document(begin: str, end: str, **columns) -> dict:
     return base | {"begin_text": begin, "date_end": day(end), "price_before": 100.0, "price_promo": 70.0} | columns
 
 
+def counts(first: str, quantities: Sequence[float | None], item: int = 1) -> list[dict]:
+    """Stock counts of an item in store 1 on consecutive days."""
+    dates = days_from(first, len(quantities))
+    return [{"store_id": 1, "item_id": item, "stock_date": d, "stock_qty": qty} for d, qty in zip(dates, quantities)]
+
+
+def files(bodies: dict[str, str]) -> list[dict]:
+    """Files of the drop folders, by their paths."""
+    return [{"file_path": path, "body": body, "modified_at": datetime(2022, 9, 1)} for path, body in bodies.items()]
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows under a table's schema, with `seq` counting them where they do not give one."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))

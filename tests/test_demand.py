@@ -7,18 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.operators.assortment import edition
-from shelfcast.operators.clean_sales import coded_daily_sales, drop_price_code_days
 from shelfcast.plans import demand, forecasting
-from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace
 from tests.comparison import assert_same_rows, expected_rows, values
-from tests.tables import arrow_table, day, days_from, deliver, promotion, sales
-
-
-def counts(first: str, quantities: list[float], item: int = 1) -> list[dict]:
-    dates = days_from(first, len(quantities))
-    return [{"store_id": 1, "item_id": item, "stock_date": d, "stock_qty": qty} for d, qty in zip(dates, quantities)]
+from tests.tables import arrow_table, counts, day, deliver, promotion, sales
 
 
 def test_rolling_means_follow_their_own_kind_of_day_and_fill_the_others(spark, chain):
@@ -87,11 +79,13 @@ def test_a_successor_store_inherits_sales_even_when_run_alone(spark, awkward_cha
     assert_same_rows(alone, expected_rows(awkward_chain, "clean_daily_sales", "store_id = 571"))
 
 
-def test_splitting_crowded_series_does_not_change_clean_sales(spark, awkward_chain):
-    feeds = Feeds(spark, awkward_chain)
-    tables = feeds.table("daily_sales"), edition(feeds.table("assortment"), "known"), feeds.table("price_history")
-    split = drop_price_code_days(coded_daily_sales(*tables, max_series_rows=10))
-    assert_same_rows(split, expected_rows(awkward_chain, "clean_daily_sales"))
+def test_a_code_can_run_out_in_the_middle_of_a_crowded_day(spark, chain):
+    crowded = [row for qty in range(10, 30) for row in sales("2022-08-04", [qty])]
+    data = chain(
+        daily_sales=sales("2022-08-01", [1, 2, 3]) + crowded + sales("2022-08-05", [4]),
+        price_history=[{"store_id": 1, "item_id": 1, "price_date": day("2022-08-01"), "price_code": 3}],
+    )
+    assert values(forecasting.clean_daily_sales(spark, data), "qty") == [4, *range(15, 30)]
 
 
 def test_a_missing_price_feed_leaves_the_columns_but_a_missing_sales_feed_fails(spark, tmp_path: Path):

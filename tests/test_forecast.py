@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +31,8 @@ FROM (SELECT *, DATE '2022-08-22' + unnest(range(14))::int AS forecast_date FROM
 LEFT JOIN days USING (store_id, item_id, forecast_date)
 """
 
+trained_run = partial(daily_forecast_run, train_missing=True)
+
 
 def log_error(predicted, actual) -> float:
     return ((np.log1p(predicted.clip(lower=0)) - np.log1p(actual.clip(lower=0))) ** 2).sum()
@@ -45,13 +48,16 @@ def test_the_forecast_beats_the_recent_mean_on_unseen_days(request, spark, data)
     assert log_error(days.prediction, days.target) < log_error(days.recent_mean, days.target)
 
 
-def test_a_daily_run_of_a_fortnight_ago_beats_the_recent_mean_of_clean_sales(spark, sample_chain):
+def test_a_daily_run_of_a_fortnight_ago_beats_the_recent_mean_of_clean_sales(spark, sample_chain, tmp_path):
+    without_models = str(tmp_path)
+    for table in set(Path(sample_chain).iterdir()) - {Path(sample_chain, "forecast_models.parquet")}:
+        (tmp_path / table.name).symlink_to(table)
     series, run_date = ["store_id", "item_id"], day("2022-08-22")
     sold = expected_rows(sample_chain, "clean_daily_sales").to_pandas().rename(columns={"sale_date": "forecast_date"})
     sold = sold.groupby([*series, "forecast_date"], as_index=False).qty.sum()
     recent = sold[sold.forecast_date.between(day("2022-07-25"), run_date, inclusive="left")]
     means = recent.groupby(series, as_index=False).agg(recent_mean=("qty", "mean"))
-    days = daily_forecast_run(spark, sample_chain, run_date=run_date).toPandas().merge(sold).merge(means)
+    days = daily_forecast_run(spark, without_models, run_date=run_date).toPandas().merge(sold).merge(means)
     assert len(days) > 5000
     assert log_error(days.prediction, days.qty) < log_error(days.recent_mean, days.qty)
 
@@ -73,6 +79,28 @@ def test_unvarying_sales_are_forecast_as_they_are(spark, chain):
     assert values(demand_forecast(spark, data), "prediction") == pytest.approx([5] * 14, rel=0.02)
 
 
+def test_a_holiday_effect_seen_only_long_ago_is_still_learned(spark, chain):
+    history, coming = days_from("2021-01-01", 598), day("2022-08-25")
+    holidays = [*history[30:330:25], coming]
+    calendar = [{"cal_date": date, "holiday": 1, "before_holiday": 0} for date in holidays]
+    data = chain(
+        stores=[{"store_id": 1, "forecast_on": True, "holidays": calendar}],
+        daily_sales=sales("2021-01-01", [40 if date in holidays else 10 for date in history]),
+    )
+    predictions = dict(values(demand_forecast(spark, data), "forecast_date", "prediction"))
+    assert predictions.pop(coming) > 25
+    assert list(predictions.values()) == pytest.approx([10] * 13, rel=0.05)
+
+
+def test_stores_that_lag_are_forecast_from_the_days_that_they_have_reported(spark, chain):
+    lags = (0, 7, 30)
+    data = chain(
+        stores=[{"store_id": lag, "forecast_on": True} for lag in lags],
+        daily_sales=[row for lag in lags for row in sales("2022-03-01", [10] * (188 - lag), store_id=lag)],
+    )
+    assert values(trained_run(spark, data), "prediction") == pytest.approx([10] * 42, rel=0.02)
+
+
 @pytest.fixture
 def promoted_chain(chain) -> str:
     """Three stores that sell 4 a day, and 12 on promotion. The inbox holds the next promotion of store 1."""
@@ -93,9 +121,9 @@ def test_the_daily_run_forecasts_the_promotions_in_the_inbox_and_consumes_it_las
         return list(PromoInbox(Feeds(spark, promoted_chain), Workspace(spark, out_dir)).waiting())
 
     with stopped_before_saving("forecasts"):
-        daily_forecast_run(spark, promoted_chain, out_dir)
+        trained_run(spark, promoted_chain, out_dir)
     assert waiting()
-    forecast = values(daily_forecast_run(spark, promoted_chain, out_dir), "store_id", "forecast_date", "prediction")
+    forecast = values(trained_run(spark, promoted_chain, out_dir), "store_id", "forecast_date", "prediction")
     assert not waiting()
 
     assert [row[:2] for row in forecast] == [(store, date) for store in (1, 2) for date in days_from("2022-09-05", 14)]
@@ -104,12 +132,12 @@ def test_the_daily_run_forecasts_the_promotions_in_the_inbox_and_consumes_it_las
 
 
 def test_the_daily_run_scores_with_saved_models_and_trains_only_missing_ones(spark, promoted_chain, out_dir):
-    daily_forecast_run(spark, promoted_chain, out_dir, stores=[2])
+    trained_run(spark, promoted_chain, out_dir, stores=[2])
     models = Workspace(spark, out_dir).store_table("forecast_models")
     models.replace(models.read().withColumn("weights", F.col("weights").withField("intercept", F.lit(-99.0))))
 
     def stores_expecting_sales(**options) -> set[int]:
-        forecast = daily_forecast_run(spark, promoted_chain, out_dir, **options)
+        forecast = trained_run(spark, promoted_chain, out_dir, **options)
         return set(values(forecast.where("prediction > 0"), "store_id"))
 
     assert stores_expecting_sales() == {1}

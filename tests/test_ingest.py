@@ -18,11 +18,7 @@ from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.promo_exports import read_promo_exports
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
-from tests.tables import day, read_table, workbook
-
-
-def files(bodies: dict[str, str]) -> list[dict]:
-    return [{"file_path": path, "body": body, "modified_at": datetime(2022, 9, 1)} for path, body in bodies.items()]
+from tests.tables import arrow_table, day, deliver, files, read_table, workbook
 
 
 def test_every_line_is_either_loaded_or_quarantined_with_its_first_fault(spark, chain):
@@ -77,7 +73,7 @@ def test_a_feeds_files_give_the_columns_of_its_table(spark, chain, table, feed,
 
 
 def test_spreading_long_files_does_not_change_their_rows(spark, awkward_chain, monkeypatch):
-    monkeypatch.setattr(csv_feeds, "LONG_FILE_BYTES", 200)
+    monkeypatch.setattr(csv_feeds, "_LINES_TOGETHER", 2)
     assert_same_rows(ingest.till_file_ingest(spark, awkward_chain), expected_rows(awkward_chain, "till_file_ingest"))
 
 
@@ -158,6 +154,29 @@ def test_a_real_drop_folder_stands_in_for_the_landing_table(spark, tmp_path: Pat
         assert changes == [(7, "Луч", datetime(2022, 3, 13, 2, 30, 0, 1))]
 
 
+def test_empty_files_and_hidden_names_of_a_real_folder_are_listed_and_loaded(spark, tmp_path: Path, out_dir):
+    line = "DateFact,Item,Qnty\n2022-09-01,7,{}\n"
+    contents = {
+        "check/57/a.csv": line.format(1),
+        "check/57/_a.csv": line.format(2),
+        "check/57/.a.csv": line.format(3),
+        "check/_old/a.csv": line.format(4),
+        "predictions/57/empty.csv": "",
+    }
+    for name, content in contents.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_text(content)
+    deliver(tmp_path, "stores", arrow_table("stores", [{"store_id": 57, "forecast_on": True}]))
+    data = str(tmp_path)
+    manifest = values(reports.landing_manifest(spark, data), "file_path", "size_bytes")
+    assert manifest == [(name, len(content)) for name, content in sorted(contents.items())]
+    assert values(reports.forecast_freshness(spark, data), "status") == ["fresh"]
+    assert values(ingest.landing_quarantine(spark, data), "file_path", "reason") == [("check/_old/a.csv", "bad_path")]
+    assert values(ingest.till_file_ingest(spark, data, out_dir), "qty") == [1, 2, 3]
+    (tmp_path / "landing/check/57/b.csv").write_text(line.format(5))
+    assert values(ingest.till_file_ingest(spark, data, out_dir), "qty") == [1, 2, 3, 5]
+
+
 def test_the_exports_are_read_by_position_and_a_bad_date_only_blanks_itself(spark, tmp_path: Path):
     (tmp_path / "legacy.csv").write_text(' Удар ;скоро;2020-01-05;7;57;100;80\n"a;b";2020-01-01;нет;8;57;;1\n', "utf-8")
     (tmp_path / "current.csv").write_text(

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from shelfcast import plain_sql
 from shelfcast.jobs import JOBS
-from shelfcast.operators import episodes, ledger
+from shelfcast.operators import episodes, item_links, ledger, promo_documents
 from shelfcast.operators.clean_sales import coded_daily_sales
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.joins import join_lookup, join_on_dates
+from shelfcast.operators.promo_calendar import rebuild_promo_calendar
 from shelfcast.plans import demand, planning
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
+from shelfcast.storage import scratch
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.scratch import with_measured_size
 from shelfcast.storage.workspace import Workspace
@@ -36,8 +38,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_all_jobs_keep_their_rows_and_sound_plans_without_automatic_broadcasts(large, awkward_chain, monkeypatch):
-    large.conf.set("spark.sql.ansi.enabled", "false")
+@pytest.fixture
+def plans(large, monkeypatch) -> list[str]:
+    """The plans of all that is stored or fetched during the test."""
+    large.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plans = []
 
     def recording(method, position: int):
@@ -51,14 +55,22 @@ def test_all_jobs_keep_their_rows_and_sound_plans_without_automatic_broadcasts(l
     monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint, 0))
     monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow, 0))
     monkeypatch.setattr(SavedTable, "_write", recording(SavedTable._write, 1))
+    monkeypatch.setattr(scratch, "_stored", recording(scratch._stored, 0))
+    return plans
+
+
+def test_all_jobs_keep_their_rows_and_sound_plans_without_automatic_broadcasts(large, awkward_chain, plans):
+    large.conf.set("spark.sql.ansi.enabled", "false")
     with ThreadPoolExecutor(4) as pool:
         for name, rows in zip(JOBS, pool.map(lambda job: job(large, awkward_chain).toArrow(), JOBS.values())):
             if plain_sql.has_statement(name):
                 assert_same_rows(rows, expected_rows(awkward_chain, name))
 
     assert len(plans) > len(JOBS)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition"):
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert not [plan for plan in plans if operator in plan]
+    # Numbering rows brings together one row for each partition, and nothing else may meet in one task.
+    assert all("AS _shift" in plan for plan in plans if "Exchange SinglePartition" in plan)
 
 
 def test_a_store_list_and_the_needed_columns_reach_every_scan(large, small_chain):
@@ -77,9 +89,63 @@ def test_empty_days_are_generated_after_the_last_shuffle(large, small_chain):
 
 def test_all_episode_steps_share_one_sort(large, small_chain):
     days = demand.read_ledger(Feeds(large, small_chain), with_stock=True, with_prices=True)
-    above_the_last_shuffle = plan_of(episodes.promo_episodes(days, DEFAULT_RUN_DATE)).split("Exchange")[0]
-    assert above_the_last_shuffle.count("Sort [") == 1
-    assert "ShuffledHashJoin" in above_the_last_shuffle
+    above_the_spans = plan_of(episodes.promo_episodes(days, DEFAULT_RUN_DATE)).split("SortMergeJoin")[0]
+    assert above_the_spans.count("Sort [") == 1
+    assert "Exchange" not in above_the_spans
+
+
+@pytest.mark.parametrize("name", ["baseline_demand", "promo_episodes", "promo_uplift", "clean_daily_sales"])
+def test_a_demand_job_scans_the_sales_at_most_twice_and_forces_no_hash_join(large, small_chain, plans, name):
+    JOBS[name](large, small_chain).toArrow()
+    assert len(re.findall(r"FileScan.*daily_sales", "\n".join(plans))) <= 2
+    assert not [plan for plan in plans if "ShuffledHashJoin" in plan]
+
+
+def offers(session, count: int, begin: str, end: str) -> DataFrame:
+    return session.range(count).selectExpr(
+        "id AS seq",
+        "'current' AS feed",
+        "1L AS store_id",
+        "1L AS item_id",
+        f"{begin} AS date_begin",
+        f"{end} AS date_end",
+        *(f"1 AS {name}" for name in ("price_before", "price_promo", "promo_code", "doc_id")),
+    )
+
+
+def test_the_offers_of_one_crowded_series_are_rebuilt_by_many_tasks(large):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowded = offers(large, 7300, "DATE '2019-01-01' + int(id % 730)", "DATE '2019-01-01' + int(id % 730 + id DIV 730)")
+    days_per_task = values(rebuild_promo_calendar(crowded).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(days_per_task) == 739 and max(days_per_task) < 739 / 3
+
+
+def test_offers_without_an_end_are_followed_only_as_far_as_a_rival_can_begin(large, monkeypatch):
+    followed = []
+
+    def recording(rows, day, intervals, first, last, **options):
+        followed.extend(values(intervals.select(F.datediff(last, first).alias("days")), "days"))
+        return join_on_dates(rows, day, intervals, first, last, **options)
+
+    monkeypatch.setattr(promo_documents, "join_on_dates", recording)
+    endless = offers(large, 3, "DATE '2020-01-01' + int(id)", "DATE '9999-12-31'")
+    assert values(promo_documents.overlap_conflicts(endless), "winner_seq", "loser_seq") == [(1, 0), (2, 0), (2, 1)]
+    assert followed == [0, 1, 2]
+
+
+def test_marking_loops_stays_linear_on_a_long_chain_between_two_of_them(large, monkeypatch):
+    pairs = [(place, place + 1) for place in range(60)] + [(1, 0), (60, 58)]
+    sizes, stored = [], scratch._stored
+
+    def counting(rows: DataFrame, path: str) -> DataFrame:
+        sizes.append((rows := stored(rows, path)).count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_stored", counting)
+    links = large.createDataFrame([(1, *pair) for pair in pairs], "store_id long, entity_id long, item_id long")
+    looping = values(item_links.mark_loops(scratch.checkpoint(links)).where("loops"), "entity_id", "item_id")
+    assert looping == [(0, 1), (1, 0), (58, 59), (59, 60), (60, 58)]
+    assert max(sizes) <= 2 * len(pairs)
 
 
 def test_promotional_levels_need_no_shuffle_after_the_one_by_item(large, small_chain):

@@ -10,9 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.actions import run_together
-from shelfcast.session import default_settings
-from shelfcast.storage.publication import CsvPublication
-from shelfcast.storage.scratch import scratch_folder, shared_folder
+from shelfcast.storage import saved_table
+from shelfcast.storage.scratch import shared_folder, working_tables
 from shelfcast.storage.workspace import Workspace
 from tests.comparison import values
 from tests.stops import stopped_before_saving
@@ -70,12 +69,12 @@ def test_rows_of_an_unlisted_store_are_refused(rows, notes):
 
 
 def test_a_publication_overwrites_only_the_stores_that_it_is_given(spark, rows, out_dir):
-    folders = CsvPublication(spark, out_dir, rows().schema)
-    folders.write(rows((57, "old"), (57, "older"), (571, "old")))
+    folders = Workspace(spark, out_dir).table("notes", "store_id", file_format="csv")
+    folders.overwrite(rows((57, "old"), (57, "older"), (571, "old")))
     for _ in range(2):
-        folders.write(rows((57, "новая")))
+        folders.overwrite(rows((57, "новая")))
     assert values(folders.read(), "store_id", "note") == [(57, "новая"), (571, "old")]
-    [published] = Path(folders.path, "store_id=57").glob("*.csv")
+    [published] = Path(*folders.current_folders([57])).glob("*.csv")
     assert published.read_text("utf-8") == "note\nновая\n"
 
 
@@ -83,8 +82,8 @@ def test_a_publication_overwrites_only_the_stores_that_it_is_given(spark, rows,
 @given(st.lists(st.none() | st.text(' ,;"\\\r\n\t#я😀', max_size=5), min_size=150, max_size=150))
 def test_any_text_survives_a_publication(spark, texts):
     table = spark.createDataFrame([(1, *row) for row in enumerate(texts)], "store_id long, seq long, note string")
-    folders = CsvPublication(spark, scratch_folder(spark), table.schema)
-    folders.write(table)
+    folders = Workspace(spark).table("notes", "store_id", file_format="csv")
+    folders.overwrite(table)
     assert values(folders.read(), "seq", "note") == [(seq, text or None) for seq, text in enumerate(texts)]
 
 
@@ -94,11 +93,23 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_default_settings_yield_to_the_caller_and_do_not_outlast_the_block(spark):
-    chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {chosen: "3", free: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
-    assert spark.conf.get(free, None) is None
+def test_upserts_replace_their_keys_and_are_merged_without_copying_the_large_first_write(spark, notes, monkeypatch):
+    monkeypatch.setattr(saved_table, "MAX_PIECES", 3)
+    items = spark.range(50_000).selectExpr("1L AS store_id", "id AS item_id", "xxhash64(id) AS value")
+    notes().upsert(items, ["item_id"])
+    [first] = notes().current_folders()
+    for value in range(5):
+        notes().upsert(items.where("item_id < 2").selectExpr("store_id", "item_id", f"{value}L AS value"), ["item_id"])
+    assert first in notes().current_folders() and len(notes().current_folders()) <= 3
+    assert values(notes().read().where("item_id < 2"), "value") == [4, 4]
+    assert notes().read().count() == 50_000
+
+
+def test_working_tables_are_gone_after_their_block(spark):
+    with working_tables(spark) as store:
+        paths = [Path(name.removeprefix("file:")) for name in store(spark.range(3)).inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
 
 
 def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):

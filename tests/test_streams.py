@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.plans.suppliers import change_archive
@@ -15,7 +16,8 @@ from shelfcast.streaming import runner, sales, stock, suppliers
 from shelfcast.streaming.promotions import stream_promo_calendar
 from tests.comparison import assert_same_rows, expected_rows
 from tests.stops import stopped_before_saving
-from tests.tables import deliver, read_table
+from tests.tables import arrow_table, counts, deliver, promotion, read_table
+from tests.tables import sales as till_rows
 
 # Each stream with its input and the table that it saves.
 STREAMS = [
@@ -72,13 +74,19 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_not_skipped(spark,
     assert_same_rows(latest, expected_rows(awkward_chain, "stream_latest_stock"))
 
 
-def test_a_late_row_rewrites_only_its_month(spark, awkward_chain, tmp_path, out_dir):
-    rows = read_table(awkward_chain, "daily_sales")
-    for piece in (rows, rows.slice(0, 1)):
-        deliver(tmp_path, "daily_sales", piece)
-        sales.stream_net_daily_sales(spark, str(tmp_path), out_dir)
-    replaced = Workspace(spark, out_dir).table("net_daily_sales", "sale_month").superseded_folders()
-    assert [Path(folder).name for folder in replaced] == [f"sale_month={rows['sale_date'][0].as_py().replace(day=1)}"]
+@pytest.mark.parametrize("job, source, table", STREAMS[:4])
+def test_a_batch_of_one_row_writes_one_row(spark, awkward_chain, tmp_path, out_dir, job, source, table):
+    late = {"daily_sales": till_rows("2020-01-01", [5]), "stock_levels": counts("2020-01-01", [5])}[source]
+    deliver(tmp_path, "promo_calendar", read_table(awkward_chain, "promo_calendar"))
+    deliver(tmp_path, "promo_calendar", arrow_table("promo_calendar", promotion("2020-01-01", 1)))
+    deliver(tmp_path, source, read_table(awkward_chain, source))
+    written = []
+    for _ in range(2):
+        deliver(tmp_path, source, arrow_table(source, late))
+        job(spark, str(tmp_path), out_dir)
+        written.append(sum(pq.read_metadata(path).num_rows for path in Path(out_dir, table).rglob("*.parquet")))
+    assert written[1] - 1 == written[0] > 50
+    assert Workspace(spark, out_dir).table(table).read().count() == written[0]
 
 
 @pytest.mark.parametrize("data", ["awkward_chain", "small_chain"])

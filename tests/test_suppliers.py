@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.plans.suppliers import change_archive, supplier_state_merge
+from shelfcast.plans.suppliers import change_archive, supplier_state_merge, supplier_state_replay
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
@@ -35,20 +35,20 @@ def test_a_term_comes_from_the_last_row_of_any_operation_that_states_it(spark, c
 def test_a_late_older_insert_revives_an_item_in_the_merge_but_not_in_the_stream(spark, chain):
     late = change("insert", "2022-01-01", "1,a", arrived="2022-08-01")
     data = chain(landing_files=[change("delete", "2022-01-02", "1,"), late])
-    assert values(supplier_state_merge(spark, data), "item_id") == [1]
-    assert supplier_state_merge(spark, data, past_runs=()).isEmpty()
+    assert values(supplier_state_replay(spark, data), "item_id") == [1]
+    assert supplier_state_merge(spark, data).isEmpty()
     assert stream_supplier_state(spark, data).isEmpty()
 
 
-@pytest.mark.parametrize("table, after", [("supplier_terms", 1), ("consumed_supplier_files", 0)])
+@pytest.mark.parametrize("table, after", [("supplier_terms", 1), ("supplier_terms", 0), ("supplier_changes", 1)])
 def test_a_stopped_merge_loses_nothing_and_an_idle_one_writes_nothing(spark, awkward_chain, out_dir, table, after):
     with stopped_before_saving(table, after):
-        supplier_state_merge(spark, awkward_chain, out_dir)
-    supplier_state_merge(spark, awkward_chain, out_dir)
+        supplier_state_replay(spark, awkward_chain, out_dir)
+    supplier_state_replay(spark, awkward_chain, out_dir)
     written = set(Path(out_dir).rglob("*"))
     terms = supplier_state_merge(spark, awkward_chain, out_dir)
 
     assert set(Path(out_dir).rglob("*")) == written
-    assert_same_rows(terms, expected_rows(awkward_chain, "supplier_state_merge"))
+    assert_same_rows(terms, expected_rows(awkward_chain, "supplier_state_replay"))
     archive = change_archive(Workspace(spark, out_dir)).read()
     assert_same_rows(archive, expected_rows(awkward_chain, "supplier_change_archive"))
