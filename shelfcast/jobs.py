@@ -92,6 +92,7 @@ JOBS = {
         ingest.landing_quarantine,
         ingest.format_workbook_ingest,
         suppliers.supplier_state_merge,
+        suppliers.supplier_state_replay,
         suppliers.supplier_change_archive,
         suppliers.supplier_history,
         reports.landing_manifest,
