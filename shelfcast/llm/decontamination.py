@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.latent_space import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace, Passages, fit_latent_space, terms_of
 from shelfcast.llm.tasks import map_texts, text_column, unused_name
-from shelfcast.llm.words import Words, plain_words
+from shelfcast.llm.words import Words, plain_words, window_hashes
 from shelfcast.session import empty_table
 from shelfcast.storage.scratch import with_measured_size
 
@@ -42,6 +42,8 @@ class LeakRule:
     overlap: float = 0.6
     # Less overlap will do where the answer is there too, which is how a reworded question shows.
     overlap_with_answer: float = 0.4
+    # So many consecutive words of an item are a leak however long the rest of it is.
+    quoted_words: int = 16
     # An item without an answer is taken as a completion task, whose answer is its closing words.
     closing_words: int = 3
     # A shorter item cannot be told from ordinary prose, and is not searched for.
@@ -140,9 +142,8 @@ class _Searcher:
             closest = best.get((doc, item), (0, 0))[1]
             if closest < 1 and (place := (doc, item, start // STRIDE_WORDS)) not in tried:
                 tried.add(place)
-                overlap, has_answer = self._compare(item, _hashes(words, doc), start)
-                needed = self.rule.overlap_with_answer if has_answer else self.rule.overlap
-                if overlap > closest and overlap >= needed:
+                overlap, has_answer, is_leak = self._compare(item, _hashes(words, doc), start)
+                if is_leak and overlap > closest:
                     best[doc, item] = cosine, overlap, has_answer, max(start, 0)
         rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
         return list(zip(*rows)) or [[]] * 6
@@ -161,15 +162,18 @@ class _Searcher:
                 sure = cosines >= self.least_cosines[columns]
                 yield from zip(cosines[sure].tolist(), (start + rows[sure]).tolist(), columns[sure].tolist())
 
-    def _compare(self, item: int, doc: np.ndarray, start: int) -> tuple[float, bool]:
-        """The overlap of an item with the words around `start`, and whether its answer stands there or just after."""
+    def _compare(self, item: int, doc: np.ndarray, start: int) -> tuple[float, bool, bool]:
+        """The overlap of an item with the words around `start`, whether its answer is there, and the verdict."""
         wanted, answer = _hashes(self.words, item), _hashes(self.answers, item)
         answer = answer if len(answer) else wanted[-self.rule.closing_words :]
         slack = PASSAGE_WORDS + len(wanted) // 4
         first, end = max(start - slack, 0), max(start + len(wanted) + slack, 0)
         weights = self.space.idf[terms_of(wanted)].astype(np.float64)
         overlap = round(common_subsequence_weight(wanted, weights, doc[first:end]) / weights.sum(), 9)
-        return overlap, answer.tobytes() in doc[first : end + len(answer)].tobytes()
+        has_answer = answer.tobytes() in doc[first : end + len(answer)].tobytes()
+        is_quoted = np.isin(*(window_hashes(words, self.rule.quoted_words) for words in (wanted, doc[first:end]))).any()
+        needed = self.rule.overlap_with_answer if has_answer else self.rule.overlap
+        return overlap, has_answer, is_quoted or overlap >= needed
 
 
 def _hashes(words: Words, text: int) -> np.ndarray:
