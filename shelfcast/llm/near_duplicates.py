@@ -186,7 +186,7 @@ def _confirm(
         .join(clusters.withColumnRenamed("component", "group"), "node")
         .withColumns({"leader": F.col("group"), "weight": weight})
     )
-    wanted = narrow_to(texts, members, "doc_id").join(members.select("doc_id", "digest", "node"), "doc_id")
+    wanted = store(narrow_to(texts, members, "doc_id")).join(members.select("doc_id", "digest", "node"), "doc_id")
     sets = store(map_texts(wanted, as_sets, "node long, shingles binary"))
     return connect_within_groups(members.select("group", "leader", "node", "weight"), sets, alike, store)
 

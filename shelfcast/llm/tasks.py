@@ -20,6 +20,8 @@ from shelfcast.llm.arrays import mix, pack, run_bounds, slices_by_weight
 PIECE_BYTES = 1 << 19
 # What a row counts for beyond its text, so that a piece of tiny texts is bounded too.
 _ROW_BYTES = 128
+# The JVM and each worker hold several copies of a batch and keep that memory. Spark's default batch is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
 _STRIPE_VALUES = 1 << 14
 _FILTER_BITS_PER_KEY, _MAX_FILTER_BITS = 32, 1 << 26
 
@@ -45,6 +47,7 @@ def annotate(
 
     `describe` takes some texts and returns one array for each field.
     """
+    _prefer_small_batches(docs)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -53,6 +56,7 @@ def annotate(
         for texts in batches:
             for piece in text_pieces(texts, piece_bytes):
                 yield _batch(describe(texts[piece]), schema).to_struct_array()
+            pa.default_memory_pool().release_unused()
 
     # Were it known to be deterministic, a filter on a field would make Catalyst run the function twice.
     return with_fields(docs, described.asNondeterministic()(text_column(text)), struct.names)
@@ -80,6 +84,7 @@ def map_texts(
     rows: DataFrame, transform: Callable[[pa.RecordBatch], Sequence], fields: str, piece_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Turn pieces of rows that have a `text` into any number of rows of `fields`."""
+    _prefer_small_batches(rows)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def transformed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +123,7 @@ def sum_over(
 
     The tasks' totals are summed in stripes on the executors, so one array comes back however many tasks there are.
     """
+    _prefer_small_batches(rows)
     size = int(np.prod(shape))
     stripes = np.append(np.arange(0, size, _STRIPE_VALUES), size)
     fields = "start long, total binary"
@@ -166,5 +172,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.where(may_be_wanted.asNondeterministic()(key))
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Set the session's batch size once, unless its owner has chosen one. No result depends on it."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)
