@@ -14,9 +14,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables have a folder per store, so cost goes by the file as much as by the byte: keep small writes spread
     # over the cores, split a large store early, and list a few hundred folders without starting a job.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # With a large heap Spark would give every sort and aggregate 64 MB pages. This is 4 MiB less an array's header,
+    # since exactly 4 MiB would take two regions of the G1 collector.
+    "spark.buffer.pageSize": "4194288b",
     # The jobs of a run share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
