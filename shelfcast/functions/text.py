@@ -21,12 +21,16 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, separator))
 
 
-def field_text(field: Column, keep_spaces: bool = False) -> Column:
-    """What a CSV field says, without its quotes and, as a rule, its outer spaces; null if that is nothing."""
+def field_text(field: Column) -> Column:
+    """What a CSV field says, without its quotes and outer spaces; null if that is nothing."""
+    return F.nullif(F.trim(unquoted(field)), F.lit(""))
+
+
+def unquoted(field: Column) -> Column:
+    """A CSV field without its quotes, but with its spaces."""
     text = F.trim(field)
     inner = F.replace(text.substr(F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-    unquoted = F.when(text.like('"%"'), inner).otherwise(field)
-    return F.nullif(unquoted if keep_spaces else F.trim(unquoted), F.lit(""))
+    return F.when(text.like('"%"'), inner).otherwise(field)
 
 
 def parse_date(text: Column) -> Column:

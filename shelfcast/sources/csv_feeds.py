@@ -213,7 +213,7 @@ def _data_lines(files: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
     """A row per non-empty data line: `line_no`, `line`, its `fields`, and its feed's fields as `text_0` and so on."""
     (separator,) = {feed.separator for feed in feeds}
     first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
-    header = F.transform(text.split_fields(first_line, separator), lambda name: text.field_text(name))
+    header = F.transform(text.split_fields(first_line, separator), text.field_text)
     files = files.withColumn("header", header)
     places = range(max(len(feed.fields) for feed in feeds))
     return (
@@ -245,7 +245,7 @@ def _field_at(place: int) -> Column:
 
 def _value(field: Field, place: int) -> Column:
     if field.kind.keeps_spaces:
-        return field.kind.parse(text.field_text(_field_at(place), keep_spaces=True))
+        return field.kind.parse(F.nullif(text.unquoted(_field_at(place)), F.lit("")))
     return field.kind.parse(F.col(f"text_{place}"))
 
 
