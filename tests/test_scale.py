@@ -69,8 +69,9 @@ def test_all_jobs_keep_their_rows_and_sound_plans_without_automatic_broadcasts(l
     assert len(plans) > len(JOBS)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert not [plan for plan in plans if operator in plan]
-    # Numbering rows brings together one row for each partition, and nothing else may meet in one task.
-    assert all("AS _shift" in plan for plan in plans if "Exchange SinglePartition" in plan)
+    # Only a row per partition may meet in one task: its size when rows are numbered, or Spark's own join filter.
+    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", "\n".join(plans))
+    assert not [step for step in gathered if not re.search(r"keys=\[_part#|partial_bloom_filter_agg", step)]
 
 
 def test_a_store_list_and_the_needed_columns_reach_every_scan(large, small_chain):
