@@ -25,7 +25,7 @@ from shelfcast.llm.arrays import bounds_of, opens_run, owners_of, pack, ranges,
 from shelfcast.llm.components import Store
 from shelfcast.llm.group_links import connect_within_groups
 from shelfcast.llm.hyperminhash import BUCKETS, band_keys, band_width, may_reach, sketch
-from shelfcast.llm.tasks import map_texts, narrow_to, text_column
+from shelfcast.llm.tasks import map_texts, narrow_to, text_column, unused_name
 from shelfcast.llm.words import split_at_spaces, window_hashes
 from shelfcast.storage.scratch import with_measured_size, working_tables
 
@@ -93,13 +93,14 @@ def drop_near_duplicates(
     Rows without an id go. Of several rows with the same id and text, one stays.
     """
     groups = find_near_duplicates(docs, shingle_words, threshold, doc_id, text)
-    by_id = groups.groupBy(F.col("doc_id").alias(doc_id))
+    key = unused_name()
+    by_id, same_id = groups.groupBy(F.col("doc_id").alias(key)), F.col(doc_id) == F.col(key)
     verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     # Most ids are kept and have one row. Only the others are joined, so the texts seldom need a shuffle.
     exceptions = with_measured_size(verdicts.where("NOT kept OR rows > 1"))
-    single = docs.dropna(subset=doc_id).join(exceptions, doc_id, "left_anti")
-    repeated = docs.join(with_measured_size(exceptions.where("kept")), doc_id, "left_semi")
-    return single.union(repeated.dropDuplicates([doc_id, text])).select(docs.columns)
+    single = docs.dropna(subset=doc_id).join(exceptions.select(key), same_id, "left_anti")
+    repeated = docs.join(with_measured_size(exceptions.where("kept").select(key)), same_id, "left_semi")
+    return single.union(repeated.dropDuplicates([doc_id, text]))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
