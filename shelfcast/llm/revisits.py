@@ -7,11 +7,12 @@ Only headers and ids are shuffled. Bodies stay in the archives until `with_paylo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import Store
 from shelfcast.llm.urls import canonical_url
+from shelfcast.llm.warc import scan_archives
 from shelfcast.storage.scratch import with_measured_size, working_tables
 
 # Headers that concern one connection, and headers that describe the stored bytes. A 304 may update neither kind.
@@ -97,6 +98,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
 
 
+def resolve_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolve the not-modified revisits of all web archives below a folder."""
+    return resolve_revisits(scan_archives(spark, data_dir))
+
+
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
     """The resolved ones among the results of `resolve_revisits`, each with the `payload` of its original."""
     bodies = records.where("record_type = 'response'").select(F.sha2("payload", 256).alias("payload_sha256"), "payload")
