@@ -32,6 +32,9 @@ CELL_ROWS = 512
 # Grids are shifted by up to this many standard deviations of the projected values.
 _SHIFT = 0.25
 _BLOCK_ROWS = 4096
+# These bound a tile, and the matrix of scores that is worked out at once within it.
+_MAX_TILE_CELLS = 32
+_SCORES_AT_ONCE = 1 << 20
 _FOUND = "query_id long, ids array<long>, scores array<double>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -86,7 +89,9 @@ def search_neighbours(
 
         def rerank(tile: pa.RecordBatch) -> list:
             is_query = tile["is_query"].to_numpy(zero_copy_only=False)
-            return _best_matches(tile.filter(is_query), tile.filter(~is_query), dimensions, k).columns
+            visitors, held = tile.filter(is_query), tile.filter(~is_query)
+            parts = _blocks([visitors], max(_SCORES_AT_ONCE // len(held), 1))
+            return pa.concat_batches(list(_best_matches(parts, held, dimensions, k))).columns
 
         found = map_groups(seats.join(points, ["id", "is_query"]), "tile", rerank, _FOUND)
         return Search(with_measured_size(_merge(found, k)), reach, reached)
@@ -165,7 +170,8 @@ def _exact_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int
     (queries,) = sample.combine_chunks().to_batches()
 
     def scanned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_best_matches(queries, block, dimensions, k) for block in _blocks(batches))
+        for block in _blocks(batches):
+            yield from _best_matches([queries], block, dimensions, k)
 
     return _merge(rows.mapInArrow(scanned, _FOUND), k)
 
@@ -185,37 +191,45 @@ def _needed_reach(exact: DataFrame, cells: DataFrame, recall: float) -> tuple[in
 
 
 def _seats(cells: DataFrame, reach: int, last_cell: int, cell_rows: int) -> DataFrame:
-    """The tiles that each row and query joins. A cell with many visitors is copied to as many tiles as they need."""
-    window = F.sequence(F.greatest(F.col("cell") - reach, F.lit(0)), F.least(F.col("cell") + reach, F.lit(last_cell)))
-    visits = cells.withColumn("cell", F.explode(F.when(F.col("is_query"), window).otherwise(F.array("cell"))))
-    demand = visits.where("is_query").groupBy("curve", "cell").agg(F.ceil(F.count("*") / cell_rows).alias("copies"))
-    copies = F.col("copies")
+    """The tiles that each row and query joins. A stretch with many visitors is copied to as many tiles as they need.
+
+    The wider the windows, the more cells make one stretch, so a query is sent to a few tiles and not to every cell.
+    """
+    span = min(max(reach // 2, 1), _MAX_TILE_CELLS)
+    first, last = F.greatest(F.col("cell") - reach, F.lit(0)), F.least(F.col("cell") + reach, F.lit(last_cell))
+    window, home = F.sequence(F.floor(first / span), F.floor(last / span)), F.array(F.floor(F.col("cell") / span))
+    visits = cells.withColumn("stretch", F.explode(F.when(F.col("is_query"), window).otherwise(home)))
+    visitors = visits.where("is_query").groupBy("curve", "stretch")
+    demand, copies = visitors.agg(F.ceil(F.count("*") / (span * cell_rows)).alias("copies")), F.col("copies")
     one_copy, all_copies = F.array(F.pmod(F.xxhash64("id"), copies)), F.sequence(F.lit(0), copies - 1)
     chosen = F.when(F.col("is_query"), one_copy).otherwise(all_copies)
-    seats = visits.join(demand, ["curve", "cell"]).withColumn("copy", F.explode(chosen))
-    return seats.select(F.xxhash64("curve", "cell", "copy").alias("tile"), "id", "is_query")
-
-
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _BLOCK_ROWS) for batch in batches for start in range(0, len(batch), _BLOCK_ROWS))
-
-
-def _best_matches(queries: pa.RecordBatch, rows: pa.RecordBatch, dimensions: int, k: int) -> pa.RecordBatch:
-    """Shortlist by one matrix product, then score in a fixed order, so that equal vectors tie in every tile."""
-    asked, held = _matrix(queries, dimensions), _matrix(rows, dimensions)
-    query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, asked @ held.T, -np.inf)
-    kth = max(len(ids) - k, 0)
-    rounding = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(held, axis=1).max()
-    query, row = np.nonzero(is_other & (rough >= (np.partition(rough, kth)[:, kth] - rounding)[:, None]))
-    scores = np.zeros(len(query))
-    for of_queries, of_rows in zip(asked.T.copy(), held.T.copy()):
-        scores += of_queries.take(query) * of_rows.take(row)
-    query_ids, _, ids, scores = _top(query_ids[query], ids[row], scores, k)
-    bounds = run_bounds(query_ids)
-    matches = {"ids": lists(ids, bounds), "scores": lists(scores, bounds)}
-    return pa.record_batch({"query_id": query_ids[bounds[:-1]], **matches})
+    seats = visits.join(demand, ["curve", "stretch"]).withColumn("copy", F.explode(chosen))
+    return seats.select(F.xxhash64("curve", "stretch", "copy").alias("tile"), "id", "is_query")
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], rows: int = _BLOCK_ROWS) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
+def _best_matches(
+    blocks: Iterable[pa.RecordBatch], rows: pa.RecordBatch, dimensions: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Shortlist for each block of queries by one product, then score in a fixed order, so that equal vectors tie."""
+    held, ids = _matrix(rows, dimensions), rows["id"].to_numpy()
+    columns, longest, kth = held.T.copy(), np.linalg.norm(held, axis=1).max(), max(len(ids) - k, 0)
+    for queries in blocks:
+        asked, query_ids = _matrix(queries, dimensions), queries["id"].to_numpy()
+        is_own, rough = query_ids[:, None] == ids, asked @ columns
+        rough[is_own] = -np.inf
+        least = np.partition(rough, kth)[:, kth] - 1e-12 * np.linalg.norm(asked, axis=1) * longest
+        query, row = np.divmod(np.flatnonzero(~is_own & (rough >= least[:, None])), len(ids))
+        scores = np.zeros(len(query))
+        for of_queries, of_rows in zip(asked.T.copy(), columns):
+            scores += of_queries.take(query) * of_rows.take(row)
+        query_ids, _, found, scores = _top(query_ids[query], ids[row], scores, k)
+        bounds = run_bounds(query_ids)
+        matches = {"ids": lists(found, bounds), "scores": lists(scores, bounds)}
+        yield pa.record_batch({"query_id": query_ids[bounds[:-1]], **matches})
 
 
 def _top(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
