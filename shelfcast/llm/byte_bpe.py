@@ -18,11 +18,11 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, lists, opens_run, pack, run_bounds, slices_by_weight, unpack
+from shelfcast.llm.split_patterns import compile_for
 from shelfcast.llm.tasks import PIECE_BYTES, annotate
 from shelfcast.llm.vocabulary_files import read_vocabulary
 
@@ -131,7 +131,7 @@ def _encode_slab(texts: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
     cuts = _sure_cuts(data, text_bounds) if vocabulary.pattern == SPLIT_PATTERN else text_bounds
     stretches = pack(data, cuts).cast(pa.string()).dictionary_encode()
 
-    split, numbers = regex.compile(vocabulary.pattern).findall, defaultdict(count().__next__)
+    split, numbers = compile_for(vocabulary.pattern, stretches.dictionary).findall, defaultdict(count().__next__)
     words, word_bounds = [], [0]
     for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
         words += map(numbers.__getitem__, split(stretch))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from shelfcast.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, decode, encode
+from shelfcast.llm.split_patterns import compile_for
 from shelfcast.llm.token_counts import PieceVocabulary, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, made_up_words
 
@@ -37,6 +39,21 @@ def test_the_replay_gives_the_librarys_ids_and_they_decode_to_the_text(spark, na
     assert in_order(coded, "token_ids", "decoded") == expected
 
 
+@pytest.mark.parametrize("category", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_code_point_falls_into_the_librarys_category(category):
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=category, mergeable_ranks=ranks, special_tokens={})
+    found = compile_for(category, pa.array([text])).findall(text)
+    assert not set(found) ^ set(library.decode(library.encode_ordinary(text)))
+
+
+def test_characters_that_the_library_does_not_know_yet_are_signs(spark):
+    vocabulary, texts = ByteVocabulary.load(), ["a\u0558's", "\U000323b0'll do", "1\U00011de0't", "it's"]
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    assert in_order(encode(documents(spark, texts), vocabulary), "token_ids") == library.encode_ordinary_batch(texts)
+
+
 def test_ids_that_are_missing_or_unknown_decode_to_null(spark):
     sequences = [[0], [], None, [0, None], [-1], [50_256], [127]]
     rows = spark.createDataFrame(list(enumerate(sequences)), "doc_id long, token_ids array<int>")
