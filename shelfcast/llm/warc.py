@@ -6,10 +6,12 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import takewhile
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,9 +27,13 @@ CRLF = "\r\n"
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every .warc and .warc.gz file below a folder. A file is one task's work, and at most 2 GB."""
+    """The records of every .warc and .warc.gz file below a folder, as `read_records` gives them.
+
+    Spark lists the files and deals them to tasks, which stream them, so a task holds a batch of records and never a
+    whole archive. For a file system that PyArrow cannot open, pass Spark's binary files to `read_records` instead.
+    """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return read_records(files)
+    return _read(files.select("path", F.col("_metadata.file_path").alias("source")), _open_file)
 
 
 def read_records(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
@@ -39,13 +45,24 @@ def read_records(files: DataFrame, path: str = "path", content: str = "content")
 
     A damaged file gives its records up to the damage, then one row with an `error`. A null or empty file gives none.
     """
+    archives = files.select(F.col(path).alias("path"), F.col(content).cast("binary").alias("source"))
+    return _read(archives, lambda archive: io.BytesIO(archive or b""))
+
+
+def _open_file(uri: str) -> pa.NativeFile:
+    """Hadoop has its own names for S3, and leaves characters outside ASCII unescaped."""
+    files, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+    return files.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
+
+
+def _read(archives: DataFrame, open_source: Callable) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_PARSED))
 
     def parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for name, archive in zip(batch["path"].to_pylist(), batch["content"]):
-                for number, (*parts, payload, error) in enumerate(_records(archive.as_py() or b"")):
+            for name, source in zip(batch["path"].to_pylist(), batch["source"]):
+                for number, (*parts, payload, error) in enumerate(_records(open_source(source.as_py()))):
                     rows.append((name, number, *parts, payload, error))
                     size += len(payload or b"") + 1024
                     if size >= _BATCH_BYTES:
@@ -57,7 +74,6 @@ def read_records(files: DataFrame, path: str = "path", content: str = "content")
     def field(name: str) -> Column:
         return F.col("fields")[f"warc-{name}"]
 
-    archives = files.select(F.col(path).alias("path"), F.col(content).cast("binary").alias("content"))
     return archives.mapInArrow(parsed, _PARSED).select(
         "path",
         "record_no",
@@ -92,10 +108,11 @@ def format_record(
     return F.concat(head(F.lit("WARC/1.1"), {**fields, **framing}), http_head, payload, F.lit(b"\r\n\r\n"))
 
 
-def _records(archive: bytes) -> Iterator[tuple]:
-    """Each record's fields, status, headers, payload and error."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(archive)) if archive.startswith(b"\x1f\x8b") else io.BytesIO(archive)
+def _records(source: io.IOBase) -> Iterator[tuple]:
+    """Each record's fields, status, headers, payload and error. A failed read is no damage: it fails the task."""
+    archive = io.BufferedReader(source)
     try:
+        stream = gzip.GzipFile(fileobj=archive, mode="rb") if archive.peek(2).startswith(b"\x1f\x8b") else archive
         for line in stream:
             if line.isspace():
                 continue
@@ -104,8 +121,10 @@ def _records(archive: bytes) -> Iterator[tuple]:
             fields = _named_values(b"".join(takewhile(bytes.strip, stream)))
             block = _read_exactly(stream, int(fields.get("content-length", "")))
             yield fields, *_http_response(block), None
-    except (ValueError, EOFError, OSError, zlib.error) as error:
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield None, None, None, None, str(error)
+    finally:
+        archive.close()
 
 
 def _read_exactly(stream: io.IOBase, length: int) -> bytes:

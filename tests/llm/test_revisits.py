@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.revisits import resolve_revisits, with_payloads
+from shelfcast.llm.revisits import resolve_archives, resolve_revisits, with_payloads
 from shelfcast.llm.urls import canonical_url
 from shelfcast.llm.warc import format_record, read_records, scan_archives
 
@@ -61,6 +61,15 @@ def test_archives_are_read_from_files_up_to_any_damage(spark, tmp_path):
     assert [bool(row.error) for row in unreadable.collect()] == [True] * 2
 
 
+def test_archives_are_streamed_whatever_their_size_and_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    (tmp_path / "first crawl 100%.warc").write_bytes(record("a", 0, 200, 'ETag: "1"'))
+    (tmp_path / "é#2.warc.gz").write_bytes(gzip.compress(record("b", 1, 304, 'ETag: "1"')))
+    [revisit] = resolve_archives(session, str(tmp_path)).collect()
+    assert (revisit.record_id, revisit.outcome, revisit.original_id) == ("b", "resolved", "a")
+
+
 def test_a_formatted_record_is_read_back(spark):
     headers = {"A": F.lit("é"), "B": F.lit(None)}
     content = format_record({"WARC-Type": F.lit("response")}, F.lit("200 OK"), headers, F.lit("ü"))
