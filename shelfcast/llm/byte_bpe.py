@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ from shelfcast.llm.vocabulary_files import read_vocabulary
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # How much text shares one replay.
 SLAB_BYTES = 6 << 20
+_FILED_AT_ONCE = 1 << 17
 _NONE = -1
 # In UTF-8, white space outside ASCII begins with one of these four bytes.
 _NEVER_BEGINS_SPACE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
@@ -130,15 +132,20 @@ def _encode_slab(texts: pa.Array, vocabulary: ByteVocabulary) -> pa.Array:
     data, text_bounds = unpack(texts.fill_null(""), np.uint8)
     cuts = _sure_cuts(data, text_bounds) if vocabulary.pattern == SPLIT_PATTERN else text_bounds
     stretches = pack(data, cuts).cast(pa.string()).dictionary_encode()
+    stretch_bounds = np.searchsorted(cuts, text_bounds)
+    words, numbers, word_bounds = _split(stretches.dictionary, vocabulary.pattern)
+    of_stretches = _joined(_Replay(words, vocabulary).run(), numbers, word_bounds)
+    return _joined(of_stretches, stretches.indices, stretch_bounds)
 
-    split, numbers = compile_for(vocabulary.pattern, stretches.dictionary).findall, defaultdict(count().__next__)
-    words, word_bounds = [], [0]
-    for stretch in stretches.dictionary.to_numpy(zero_copy_only=False):
-        words += map(numbers.__getitem__, split(stretch))
-        word_bounds.append(len(words))
-    of_words = _Replay([word.encode() for word in numbers], vocabulary).run()
-    of_stretches = _joined(of_words, np.array(words, np.int32), np.array(word_bounds))
-    return _joined(of_stretches, stretches.indices, np.searchsorted(cuts, text_bounds))
+
+def _split(stretches: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the numbers of each stretch's words, and their bounds. No Python object outlives this."""
+    split, known = compile_for(pattern, stretches).findall, defaultdict(count().__next__)
+    numbers, bounds = array("i"), array("i", [0])
+    for stretch in stretches.to_numpy(zero_copy_only=False):
+        numbers.extend(map(known.__getitem__, split(stretch)))
+        bounds.append(len(numbers))
+    return pa.array(list(known), pa.binary()), np.asarray(numbers), np.asarray(bounds)
 
 
 def _sure_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -161,14 +168,13 @@ def _joined(parts: pa.Array, chosen: np.ndarray | pa.Array, bounds: np.ndarray)
 class _Replay:
     """The symbols of many words as doubly linked lists, with the index from each merge to its positions."""
 
-    def __init__(self, words: list[bytes], vocabulary: ByteVocabulary):
+    def __init__(self, words: pa.Array, vocabulary: ByteVocabulary):
         self.vocabulary = vocabulary
         # A word that is a token already starts, and so ends, as that one symbol.
-        whole = np.array([vocabulary.ranks.get(word, _NONE) for word in words], np.int32)
-        spellings = [word if token == _NONE else word[:1] for word, token in zip(words, whole.tolist())]
-        self.bounds = bounds_of([len(spelling) for spelling in spellings])
+        whole = np.array([vocabulary.ranks.get(word, _NONE) for word in words.to_numpy(zero_copy_only=False)], np.int32)
+        spellings, self.bounds = unpack(pc.if_else(whole == _NONE, words, b" "), np.uint8)
         byte_tokens = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self.tokens = byte_tokens[np.frombuffer(b"".join(spellings), np.uint8)]
+        self.tokens = byte_tokens[spellings]
         self.tokens[self.bounds[:-1][whole != _NONE]] = whole[whole != _NONE]
 
         positions = np.arange(len(self.tokens), dtype=np.int32)
@@ -178,7 +184,8 @@ class _Replay:
         self.awaited = np.full(len(positions), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
-        self._file(positions)
+        for start in range(0, len(positions), _FILED_AT_ONCE):
+            self._file(positions[start : start + _FILED_AT_ONCE])
 
     def run(self) -> pa.Array:
         """Apply every merge, and return the tokens of each word."""
