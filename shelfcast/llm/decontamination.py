@@ -1,6 +1,7 @@
 """Finding benchmark items in a corpus, copied or reworded, by latent semantic retrieval.
 
-Every passage of the corpus is compared by cosine with the benchmark's passages in a latent space. Around each
+Every passage of the corpus is compared by cosine with the benchmark's passages in a latent space. The same scan
+looks up quotations and whole items exactly, since common words may leave even a copy with a low cosine. Around each
 candidate, the longest common subsequence with the item and a search for its answer decide. The benchmark goes to
 the executors in blocks of a bounded size, and the corpus is only ever scanned.
 """
@@ -11,12 +12,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import opens_run, ranges
+from shelfcast.llm.excerpts import Excerpts
 from shelfcast.llm.latent_space import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace, Passages, fit_latent_space, terms_of
 from shelfcast.llm.tasks import map_texts, text_column, unused_name
 from shelfcast.llm.words import Words, plain_words, window_hashes
@@ -131,14 +135,17 @@ class _Searcher:
         # The space holds only a share of each passage. Dividing by that share lets a copy score a cosine of 1.
         points = space.project(self.passages.terms)
         self.probes = (points.T / ((points**2).sum(axis=1).clip(1e-12) * self.least_cosines)).astype(np.float32)
+        counts = self.words.counts
+        widths = np.minimum(counts, rule.quoted_words)
+        windows = np.where(counts >= max(rule.least_words, 1), counts - widths + 1, 0)
+        starts = ranges(self.words.bounds[:-1], windows)
+        self.quotes = Excerpts(self.words.hashes, self.words.bounds, starts, widths.repeat(windows))
 
     def leaks(self, docs: pa.RecordBatch) -> list:
         words = plain_words(docs["text"])
         passages = Passages.of(words)
         best, tried = {}, set()
-        for cosine, row, column in sorted(self._candidates(passages), reverse=True):
-            doc, item = int(passages.owners[row]), int(self.passages.owners[column])
-            start = int(passages.offsets[row] - self.passages.offsets[column])
+        for cosine, doc, item, start in chain(self._similar(passages), self._quoted(words, passages)):
             closest = best.get((doc, item), (0, 0))[1]
             if closest < 1 and (place := (doc, item, start // STRIDE_WORDS)) not in tried:
                 tried.add(place)
@@ -148,6 +155,24 @@ class _Searcher:
         rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
         return list(zip(*rows)) or [[]] * 6
 
+    def _similar(self, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+        """The cosine, document, item and the item's start in the document for all close passages, closest first."""
+        for cosine, row, column in sorted(self._candidates(passages), reverse=True):
+            start = int(passages.offsets[row] - self.passages.offsets[column])
+            yield cosine, int(passages.owners[row]), int(self.passages.owners[column]), start
+
+    def _quoted(self, words: Words, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+        """The same, whatever the cosine, wherever `quoted_words` of an item or all of a shorter one stand in a row."""
+        for places, sources in self.quotes.find(words.hashes, words.bounds):
+            docs, items = words.text_of(places), self.words.text_of(sources)
+            in_doc, in_item = places - words.bounds[docs], sources - self.words.bounds[items]
+            starts = in_doc - in_item
+            order = np.lexsort((starts, items, docs))
+            new = order[opens_run(docs[order]) | opens_run(items[order]) | opens_run(starts[order])]
+            terms = passages.terms[passages.holding(docs[new], in_doc[new])]
+            cosines = self._cosines(terms, self.passages.holding(items[new], in_item[new]))
+            yield from zip(cosines.tolist(), docs[new].tolist(), items[new].tolist(), starts[new].tolist())
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
         """The pairs of passages that are close in the latent space and, on a second look, as TF-IDF vectors."""
         step = max(1, _SCORES_AT_ONCE // max(len(self.lengths), 1))
@@ -155,13 +180,16 @@ class _Searcher:
             close = np.flatnonzero(self.space.project(passages.terms[start : start + step]) @ self.probes >= 1)
             for first in range(0, len(close), _PAIRS_AT_ONCE):
                 rows, columns = np.divmod(close[first : first + _PAIRS_AT_ONCE], len(self.lengths))
-                terms = passages.terms[start + rows]
-                both = np.sort(np.hstack([terms, self.passages.terms[columns]]))
-                products = (self.space.idf.take(both[:, 1:]) ** 2 * (both[:, 1:] == both[:, :-1])).sum(axis=1)
-                cosines = np.minimum(products / self.space.lengths(terms) / self.lengths[columns], 1)
+                cosines = self._cosines(passages.terms[start + rows], columns)
                 sure = cosines >= self.least_cosines[columns]
                 yield from zip(cosines[sure].tolist(), (start + rows[sure]).tolist(), columns[sure].tolist())
 
+    def _cosines(self, terms: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The TF-IDF cosine of each passage with the benchmark's passage that it is paired with."""
+        both = np.sort(np.hstack([terms, self.passages.terms[columns]]))
+        products = (self.space.idf.take(both[:, 1:]) ** 2 * (both[:, 1:] == both[:, :-1])).sum(axis=1)
+        return np.minimum(products / self.space.lengths(terms) / self.lengths[columns], 1)
+
     def _compare(self, item: int, doc: np.ndarray, start: int) -> tuple[float, bool, bool]:
         """The overlap of an item with the words around `start`, whether its answer is there, and the verdict."""
         wanted, answer = _hashes(self.words, item), _hashes(self.answers, item)
