@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
+from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,10 @@ class LeakRule:
     quoted_words: int = 16
     # An item without an answer is taken as a completion task, whose answer is its closing words.
     closing_words: int = 3
-    # A shorter item cannot be told from ordinary prose, and is not searched for.
+    # A rewording of a shorter item cannot be told from ordinary prose, so only its exact letters are searched for.
     least_words: int = 5
+    # The letters and digits needed for that, as many as five short words have. A wide East Asian one counts as three.
+    least_letters: int = 20
 
 
 def find_leaks(
@@ -69,6 +72,10 @@ def find_leaks(
     item begins. Case, punctuation and layout make no difference. Null and empty texts, on either side, match
     nothing. Repeated rows give repeated results, null ids are passed on, and other columns are ignored. If either
     table is empty, so is the result.
+
+    In a script without spaces a word is a whole clause. So an item of fewer than `rule.quoted_words` words is also
+    found by its exact letters, wherever words begin and end, if it has `rule.least_letters`. An item with neither
+    so many letters nor `rule.least_words` words is not searched for.
     """
     corpus = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_column(text).alias("text"))
     answers = text_column(answer) if answer else F.lit(None).cast("string")
@@ -126,10 +133,9 @@ class _Searcher:
     def __init__(self, items: pa.Table, space: LatentSpace, rule: LeakRule):
         self.space, self.rule, self.item_ids = space, rule, items["item_id"].to_pylist()
         self.words, self.answers = plain_words(items["text"]), plain_words(items["answer"])
-        passages = Passages.of(self.words)
+        passages = self.all_passages = Passages.of(self.words)
         searched = self.words.counts[passages.owners] >= rule.least_words
         self.passages = Passages(passages.owners[searched], passages.offsets[searched], passages.terms[searched])
-        self.lengths = space.lengths(self.passages.terms)
         fullness = np.minimum(self.words.counts[self.passages.owners] / PASSAGE_WORDS, 1)
         self.least_cosines = rule.cosine * np.sqrt(fullness)
         # The space holds only a share of each passage. Dividing by that share lets a copy score a cosine of 1.
@@ -140,6 +146,11 @@ class _Searcher:
         windows = np.where(counts >= max(rule.least_words, 1), counts - widths + 1, 0)
         starts = ranges(self.words.bounds[:-1], windows)
         self.quotes = Excerpts(self.words.hashes, self.words.bounds, starts, widths.repeat(windows))
+        letters, word_bounds = self.words.joined()
+        bounds = self.letter_bounds = word_bounds[self.words.bounds]
+        short = np.flatnonzero((counts > 0) & (counts < max(rule.quoted_words, rule.least_words)))
+        short = short[[_letter_count(letters[bounds[item] : bounds[item + 1]]) >= rule.least_letters for item in short]]
+        self.spellings = Excerpts(letters, bounds, bounds[short], np.diff(bounds)[short])
 
     def leaks(self, docs: pa.RecordBatch) -> list:
         words = plain_words(docs["text"])
@@ -152,6 +163,9 @@ class _Searcher:
                 overlap, has_answer, is_leak = self._compare(item, _hashes(words, doc), start)
                 if is_leak and overlap > closest:
                     best[doc, item] = cosine, overlap, has_answer, max(start, 0)
+        for cosine, doc, item, start in self._spelled(words, passages):
+            if best.get((doc, item), (0, 0))[1] < 1:
+                best[doc, item] = cosine, 1.0, self._spells_answer(item, words, doc, start), start
         rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
         return list(zip(*rows)) or [[]] * 6
 
@@ -170,25 +184,43 @@ class _Searcher:
             order = np.lexsort((starts, items, docs))
             new = order[opens_run(docs[order]) | opens_run(items[order]) | opens_run(starts[order])]
             terms = passages.terms[passages.holding(docs[new], in_doc[new])]
-            cosines = self._cosines(terms, self.passages.holding(items[new], in_item[new]))
+            cosines = self._cosines(terms, self.passages.terms[self.passages.holding(items[new], in_item[new])])
             yield from zip(cosines.tolist(), docs[new].tolist(), items[new].tolist(), starts[new].tolist())
 
+    def _spelled(self, words: Words, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+        """The same wherever all letters of a short item stand in a row."""
+        if not len(self.spellings.keys):
+            return
+        letters, word_bounds = words.joined()
+        for places, sources in self.spellings.find(letters, word_bounds[words.bounds]):
+            first_words = np.searchsorted(word_bounds, places, side="right") - 1
+            docs, items = words.text_of(first_words), np.searchsorted(self.letter_bounds, sources, side="right") - 1
+            starts = first_words - words.bounds[docs]
+            terms = passages.terms[passages.holding(docs, starts)]
+            cosines = self._cosines(terms, self.all_passages.terms[self.all_passages.holding(items, 0)])
+            yield from zip(cosines.tolist(), docs.tolist(), items.tolist(), starts.tolist())
+
+    def _spells_answer(self, item: int, words: Words, doc: int, start: int) -> bool:
+        """Whether the letters of its answer are near a whole item. Without an answer, its own closing words are."""
+        end = start + len(_hashes(self.words, item)) + PASSAGE_WORDS + len(_hashes(self.answers, item))
+        return _letters(self.answers, item) in _letters(words, doc, slice(max(start - PASSAGE_WORDS, 0), end))
+
     def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
         """The pairs of passages that are close in the latent space and, on a second look, as TF-IDF vectors."""
-        step = max(1, _SCORES_AT_ONCE // max(len(self.lengths), 1))
+        step = max(1, _SCORES_AT_ONCE // max(len(self.least_cosines), 1))
         for start in range(0, len(passages.terms), step):
             close = np.flatnonzero(self.space.project(passages.terms[start : start + step]) @ self.probes >= 1)
             for first in range(0, len(close), _PAIRS_AT_ONCE):
-                rows, columns = np.divmod(close[first : first + _PAIRS_AT_ONCE], len(self.lengths))
-                cosines = self._cosines(passages.terms[start + rows], columns)
+                rows, columns = np.divmod(close[first : first + _PAIRS_AT_ONCE], len(self.least_cosines))
+                cosines = self._cosines(passages.terms[start + rows], self.passages.terms[columns])
                 sure = cosines >= self.least_cosines[columns]
                 yield from zip(cosines[sure].tolist(), (start + rows[sure]).tolist(), columns[sure].tolist())
 
-    def _cosines(self, terms: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    def _cosines(self, terms: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The TF-IDF cosine of each passage with the benchmark's passage that it is paired with."""
-        both = np.sort(np.hstack([terms, self.passages.terms[columns]]))
+        both = np.sort(np.hstack([terms, wanted]))
         products = (self.space.idf.take(both[:, 1:]) ** 2 * (both[:, 1:] == both[:, :-1])).sum(axis=1)
-        return np.minimum(products / self.space.lengths(terms) / self.lengths[columns], 1)
+        return np.minimum(products / self.space.lengths(terms) / self.space.lengths(wanted), 1)
 
     def _compare(self, item: int, doc: np.ndarray, start: int) -> tuple[float, bool, bool]:
         """The overlap of an item with the words around `start`, whether its answer is there, and the verdict."""
@@ -206,3 +238,12 @@ class _Searcher:
 
 def _hashes(words: Words, text: int) -> np.ndarray:
     return words.hashes[words.bounds[text] : words.bounds[text + 1]]
+
+
+def _letters(words: Words, text: int, part: slice = slice(None)) -> bytes:
+    places = range(words.bounds[text], words.bounds[text + 1])[part]
+    return b"".join(words.data[words.starts[place] : words.ends[place]] for place in places)
+
+
+def _letter_count(letters: np.ndarray) -> int:
+    return sum(3 if east_asian_width(letter) == "W" else 1 for letter in letters.tobytes().decode())

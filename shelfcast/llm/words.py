@@ -32,6 +32,11 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with nothing between them, and the bounds of each word there."""
+        lengths = self.ends - self.starts
+        return np.frombuffer(self.data, np.uint8)[ranges(self.starts, lengths)], bounds_of(lengths)
+
     def window_starts(self, length: int) -> np.ndarray:
         """The words that begin `length` consecutive words of one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
