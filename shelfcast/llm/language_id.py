@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners_of, pack, sums_between, tally, unpack
+from shelfcast.llm.near_duplicates import find_near_duplicates
 from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column, text_pieces
 from shelfcast.llm.words import fold
+from shelfcast.storage.scratch import working_tables
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
@@ -55,7 +57,8 @@ def fit_language_model(
     """Learn from the rows that have a language and a letter. Without any, the model knows no language.
 
     Document frequencies are counted over all of them. Each language's centroids are fitted, in a task of its own,
-    to at most `sample_docs` of its distinct texts, chosen by their hash.
+    to at most `sample_docs` of its distinct texts, chosen by their hash. Its usual cosines are then measured on all
+    its texts, with each group of exact or near copies counted once.
     """
     known = docs.select(F.col(lang).alias("lang"), text_column(text).alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
@@ -76,23 +79,18 @@ def fit_language_model(
         rows = rows.sort_by("draw")[:sample_docs]
         features, bounds = unpack(rows["features"], np.uint32)
         vectors = _Vectors(features, unpack(rows["weights"], np.float32)[0], bounds, rows["letters"].to_numpy())
-        means = _spherical_k_means(vectors, centroids)
-        letters, cosines = _usual_cosines(vectors.letters, vectors.cosines(means).max(axis=0))
-        profile = {"means": [means.tobytes()], "letters": [letters], "usual": [cosines]}
-        return pa.table({"lang": rows["lang"][:1], **profile})
+        return pa.table({"lang": rows["lang"][:1], "means": [_spherical_k_means(vectors, centroids).tobytes()]})
 
     size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
     sample = known.where(F.col("draw") * size < _OVERDRAW * sample_docs).distinct()
     fitted = (
         map_texts(sample, vectorised, "lang string, draw double, letters long, features binary, weights binary")
         .groupBy("lang")
-        .applyInArrow(clustered, "lang string, means binary, letters array<double>, usual array<double>")
+        .applyInArrow(clustered, "lang string, means binary")
     )
-    profiles = [
-        LanguageProfile(name, np.frombuffer(means, np.float32).reshape(-1, FEATURES), letters, usual)
-        for name, means, letters, usual in sorted(fitted.collect())
-    ]
-    return LanguageModel(idf, profiles)
+    means = {name: np.frombuffer(values, np.float32).reshape(-1, FEATURES) for name, values in fitted.collect()}
+    usual = _usual_cosines(known.select("lang", "text"), idf, means)
+    return LanguageModel(idf, [LanguageProfile(name, means[name], *usual[name]) for name in sorted(means)])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5, text: str = "text") -> DataFrame:
@@ -182,8 +180,37 @@ def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
     return centroids
 
 
-def _usual_cosines(letters: np.ndarray, cosines: np.ndarray) -> tuple[list[float], list[float]]:
-    """The median length and cosine for each doubling of length, beginning with none and 0."""
-    doublings = np.log2(letters).astype(int)
-    bins = [doublings == doubling for doubling in np.unique(doublings)]
-    return tuple([0.0, *(float(np.median(values[chosen])) for chosen in bins)] for values in (letters, cosines))
+def _usual_cosines(
+    known: DataFrame, idf: np.ndarray, centroids: dict[str, np.ndarray]
+) -> dict[str, tuple[list[float], list[float]]]:
+    """Each language's median length and cosine for each doubling of length, beginning with none and 0."""
+
+    def measured(rows: pa.RecordBatch) -> tuple:
+        letters, cosines = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for name in rows["lang"].unique():
+            own = pc.equal(rows["lang"], name).to_numpy(zero_copy_only=False)
+            vectors = _Vectors.of(rows["text"].filter(own), idf)
+            letters[own], cosines[own] = vectors.letters, vectors.cosines(centroids[name.as_py()]).max(axis=0)
+        return rows["doc_id"], rows["lang"], letters, cosines
+
+    known = known.select(F.xxhash64("lang", "text").alias("doc_id"), "lang", "text")
+    with working_tables(known.sparkSession) as store:
+        # Only the texts that have exact copies are shuffled to fold them.
+        repeated = store(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+        folded = store(known.join(repeated, "doc_id", "left_semi").distinct())
+        texts = known.join(repeated, "doc_id", "left_anti").union(folded)
+        medians = (
+            map_texts(texts, measured, "doc_id long, lang string, letters long, cosine double")
+            .join(find_near_duplicates(texts, shingle_words=2, threshold=0.8), "doc_id")
+            .groupBy("lang", "component_id")
+            .agg(*(F.min_by(name, "doc_id").alias(name) for name in ("letters", "cosine")))
+            .groupBy("lang", F.floor(F.log2("letters")))
+            # A median keeps a count for each distinct value, so rounding bounds its memory.
+            .agg(F.median("letters"), F.median(F.round("cosine", 4)))
+            .collect()
+        )
+    usual = {name: ([0.0], [0.0]) for name in centroids}
+    for name, _, letters, cosine in sorted(medians):
+        usual[name][0].append(letters)
+        usual[name][1].append(cosine)
+    return usual

@@ -32,6 +32,20 @@ def test_a_language_with_two_scripts_is_known_in_both_and_an_unknown_one_is_reje
     assert found[62:] == [("und", True, 0)] * 3
 
 
+def test_usual_cosines_come_from_all_texts_and_count_near_copies_once(spark):
+    source = random.Random(8)
+    ordinary = [made_up_words(source, length) for length in [110] * 40 + [3, 28, 900]]
+    template = made_up_words(source, 109)
+    copies = [[*template, word] for word in made_up_words(source, 200)]
+    known = [("plain", " ".join(words)) for words in ordinary + copies + copies[:1] * 50]
+    model = fit_language_model(spark.createDataFrame(known, "lang string, text string").coalesce(2), sample_docs=30)
+    [profile] = model.profiles
+    usual = dict(zip(np.log2(profile.letters[1:]).astype(int), profile.usual_cosines[1:]))
+    scores = in_order(identify_languages(documents(spark, map(" ".join, ordinary[:40] + copies[:1])), model), "score")
+    assert usual[9] == pytest.approx(np.median(scores), abs=1e-4)
+    assert set(usual) == {int(np.log2(len("".join(words)))) for words in ordinary}
+
+
 def test_equally_near_languages_go_by_name_and_a_model_without_any_rejects_all(spark):
     known = spark.createDataFrame([("b", "word"), ("a", "word")], "lang string, text string")
     for rows, expected in [(known, ("a", False)), (known.limit(0), ("und", True))]:
