@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import empty_table
+from shelfcast.sources.skipped_files import is_skipped, scan_skipped_files
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.scratch import scratch_folder
 
@@ -57,8 +58,14 @@ def _below(reader, folder: Folder) -> DataFrame:
 
 
 def _files_that_spark_skips(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Empty files, and those whose names Spark takes for hidden. These are read from copies with plain names."""
-    skipped = [file for file in folder.walk() if not file.size or any(map(_is_hidden, file.name.split("/")))]
+    """Empty files, and those whose names Spark takes for hidden.
+
+    Tasks list and read those of a mounted folder. Other stores need Hadoop's API, which Python tasks do not have, so
+    there the files are listed here and read from copies with plain names.
+    """
+    if (uri := folder.uri()).startswith("file:"):
+        return scan_skipped_files(spark, uri.removeprefix("file:"))
+    skipped = [file for file in folder.walk() if is_skipped(file.name, file.size)]
     if not skipped:
         return empty_table(spark, "seq long, file_path string, content binary")
     copies = scratch_folder(spark)
@@ -71,13 +78,6 @@ def _files_that_spark_skips(spark: SparkSession, folder: Folder) -> DataFrame:
     return listed.select("seq", "file_path", F.coalesce("content", F.lit(b"")).alias("content"))
 
 
-def _is_hidden(name: str) -> bool:
-    """Spark's rule for the files and folders that it does not list."""
-    if name.startswith(("_metadata", "_common_metadata")):
-        return False
-    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)
-
-
 def _landing_rows(files: DataFrame) -> DataFrame:
     is_workbook = F.col("file_path").endswith(".xlsx")
     return files.select(

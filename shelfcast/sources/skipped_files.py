@@ -1,0 +1,84 @@
+"""The files that Spark's own readers pass over: empty ones, and those whose names they take for hidden."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterable, Iterator
+from itertools import islice
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.session import empty_table
+from shelfcast.storage.scratch import scratch_folder
+
+_ENTRIES = "file_path string, is_folder boolean, seq long"
+_ENTRIES_AT_ONCE = 10_000
+
+
+def is_skipped(name: str, size: int) -> bool:
+    return not size or any(map(_is_hidden, name.split("/")))
+
+
+def scan_skipped_files(spark: SparkSession, root: str) -> DataFrame:
+    """`seq`, `file_path` and `content` of the skipped files below a folder that all executors have mounted.
+
+    Tasks list the folders one level at a time. Contents are only read where a query uses them.
+    """
+
+    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
+        entries = (entry for folder in folders for entry in _entries(root, folder))
+        while rows := list(islice(entries, _ENTRIES_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(rows)
+
+    @F.arrow_udf("binary")
+    def content(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for names in batches:
+            for name in names.to_pylist():
+                yield pa.array([_read(Path(root, name))], pa.binary())
+
+    scratch, levels, n_files = scratch_folder(spark), [], 0
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), 1
+    while n_folders:
+        levels.append(f"{scratch}/{len(levels)}")
+        tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+        folders.repartition(tasks).mapInArrow(listed, _ENTRIES).write.parquet(levels[-1])
+        level = spark.read.schema(_ENTRIES).parquet(levels[-1])
+        n_folders, n_entries = level.agg(F.count_if("is_folder"), F.count("*")).first()
+        folders, n_files = level.where("is_folder").select("file_path"), n_files + n_entries - n_folders
+    if not n_files:
+        return empty_table(spark, "seq long, file_path string, content binary")
+    files = spark.read.schema(_ENTRIES).parquet(*levels).where("NOT is_folder")
+    files = files.repartition(min(n_files, spark.sparkContext.defaultParallelism))
+    return files.select("seq", "file_path", content("file_path").alias("content"))
+
+
+def _entries(root: str, folder: str) -> Iterator[dict]:
+    """One folder's subfolders and skipped files. Like Hadoop, this follows links and keeps whole milliseconds."""
+    with os.scandir(f"{root}/{folder}") as entries:
+        for entry in entries:
+            name = folder + entry.name
+            if entry.is_dir():
+                yield {"file_path": f"{name}/", "is_folder": True, "seq": 0}
+                continue
+            try:
+                status = entry.stat()
+            except FileNotFoundError:
+                # A broken link, or an upload that was renamed since the folder was opened.
+                continue
+            if is_skipped(name, status.st_size):
+                yield {"file_path": name, "is_folder": False, "seq": status.st_mtime_ns // 1_000_000 * 1000}
+
+
+def _read(path: Path) -> bytes:
+    return path.read_bytes() if path.stat().st_size else b""
+
+
+def _is_hidden(name: str) -> bool:
+    """Spark's rule for the files and folders that it does not list."""
+    if name.startswith(("_metadata", "_common_metadata")):
+        return False
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)

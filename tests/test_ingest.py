@@ -16,6 +16,7 @@ from shelfcast.plans import ingest, reports, suppliers
 from shelfcast.sources import csv_feeds
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.promo_exports import read_promo_exports
+from shelfcast.storage.folder import Folder
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
 from tests.tables import arrow_table, day, deliver, files, read_table, workbook
@@ -154,6 +155,19 @@ def test_a_real_drop_folder_stands_in_for_the_landing_table(spark, tmp_path: Pat
         assert changes == [(7, "Луч", datetime(2022, 3, 13, 2, 30, 0, 1))]
 
 
+def test_tasks_list_and_read_the_skipped_files_of_a_mounted_folder(spark, tmp_path: Path, monkeypatch):
+    contents = {".top": "one", "a b/_10:30%20.csv": "два", "a b/empty.csv": "", "a b/plain.csv": "3", "_old/x": "4"}
+    for name, content in contents.items():
+        path = tmp_path / "landing" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(content)
+        os.utime(path, ns=(0, 1_600_000_000_123_456_789))
+    for method in ("walk", "copy"):
+        monkeypatch.setattr(Folder, method, lambda *_: pytest.fail("files were handled outside the tasks"))
+    found = values(Feeds(spark, str(tmp_path)).table("landing_files"), "file_path", "body", "seq")
+    assert found == [(name, content, 1_600_000_000_123_000) for name, content in sorted(contents.items())]
+
+
 def test_empty_files_and_hidden_names_of_a_real_folder_are_listed_and_loaded(spark, tmp_path: Path, out_dir):
     line = "DateFact,Item,Qnty\n2022-09-01,7,{}\n"
     contents = {
