@@ -20,6 +20,9 @@ JOBS = (
     queries.bpe_round_trip,
     queries.token_counts,
     queries.nearest_neighbours,
+    queries.language_model_scores,
+    queries.conversation_trie,
+    queries.conversation_repairs,
     resolve_archives,
 )
 

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.byte_bpe import ByteVocabulary, encode_and_decode
+from shelfcast.llm.conversation_repair import plan_repairs, summarize_repairs
 from shelfcast.llm.decontamination import find_leaks, flag_contaminated
+from shelfcast.llm.katz import fit_katz_model, score_texts
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.near_duplicates import find_near_duplicates
 from shelfcast.llm.neighbours import search_neighbours
+from shelfcast.llm.prefix_trie import build_prefix_trie
 from shelfcast.llm.repeats import remove_repeats
 from shelfcast.llm.token_counts import PieceVocabulary, count_tokens
 from shelfcast.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -90,6 +93,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a Katz trigram model, with a tenth of them held out of training to measure it by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
+    model = fit_katz_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the conversations, with how much text is saved by keeping it only once."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every conversation's faults, and give the cheapest edits that make its roles alternate."""
+    return summarize_repairs(plan_repairs(read_table(spark, data_dir, "conversations")))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """A split by id that any other tool can repeat. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

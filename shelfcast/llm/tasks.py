@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from contextlib import contextmanager
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,7 @@ PIECE_BYTES = 1 << 19
 _ROW_BYTES = 128
 # The JVM and each worker hold several copies of a batch and keep that memory. Spark's default batch is 64 MB.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STRIPE_VALUES = 1 << 14
 _FILTER_BITS_PER_KEY, _MAX_FILTER_BITS = 32, 1 << 26
 
@@ -116,6 +119,74 @@ def map_groups(rows: DataFrame, key: str, transform: Callable[[pa.RecordBatch],
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(transformed, fields)
 
 
+def stream_batches(
+    rows: DataFrame, transform: Callable[[Iterable[pa.RecordBatch]], Iterable[dict]], fields: str
+) -> DataFrame:
+    """Turn a task's batches into rows of `fields`, given one by one and handed on whenever they fill a batch."""
+    _prefer_small_batches(rows)
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+
+    def transformed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in transform(batches):
+            held.append(row)
+            size += sum(len(value) if isinstance(value, (str, bytes, list)) else _ROW_BYTES for value in row.values())
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    return rows.mapInArrow(transformed, fields)
+
+
+def stream_rows(rows: DataFrame, transform: Callable[[dict], Iterable[dict]], fields: str) -> DataFrame:
+    """Turn each row into any number of rows of `fields`. This suits rows that are few and large."""
+    return stream_batches(rows, lambda batches: chain.from_iterable(map(transform, _rows_of(batches))), fields)
+
+
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    transform: Callable[[Iterator[dict]], Iterable[dict]],
+    fields: str,
+) -> DataFrame:
+    """Pass the rows of each group to `transform` one after the other, in ascending order with nulls first.
+
+    Spark's sort spills, and only a batch is held at a time, so a group of any size fits.
+    """
+    # Spark 4.1 skips a shuffle by the bare keys after a union whose sides are placed by them, and may then coalesce
+    # each side differently, which splits groups. A shuffle by their hash always takes place.
+    placed = rows.repartition(F.xxhash64(*keys))
+    return stream_runs(placed.sortWithinPartitions(*keys, *order), keys, transform, fields)
+
+
+def stream_runs(
+    rows: DataFrame, keys: Sequence[str], transform: Callable[[Iterator[dict]], Iterable[dict]], fields: str
+) -> DataFrame:
+    """The same for rows that the caller has just placed and sorted."""
+
+    def transformed(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        return chain.from_iterable(transform(run) for _, run in groupby(_rows_of(batches), itemgetter(*keys)))
+
+    return stream_batches(rows, transformed, fields)
+
+
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, and not at some later garbage collection.
+
+    For a chain of steps that each store their result, the disks then need room for only the largest step.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def sum_over(
     rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type = np.float64
 ) -> np.ndarray:
@@ -178,5 +249,9 @@ def _prefer_small_batches(rows: DataFrame) -> None:
         rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns), schema=schema)

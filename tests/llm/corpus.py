@@ -18,6 +18,7 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>",
     "benchmark": "item_id long, text string",
     "labels": "doc_id long, toxic int",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 ODD_TEXTS = [
     None,
