@@ -25,9 +25,10 @@ from shelfcast.llm.arrays import bounds_of, owners_of, sums_between
 from shelfcast.llm.packed_rows import (
     Rows,
     concatenate,
-    distinct,
+    counted,
     key_runs,
     pack_rows,
+    ranks,
     summed,
     take,
     unpack_rows,
@@ -70,7 +71,11 @@ class Summary:
         return counts * self.discounts[order - 1].take(counts, mode="clip")
 
     def pair_counts(self, shard: Rows, pairs: Rows) -> np.ndarray:
-        return np.maximum(values_at(_pairs_in(shard), pairs), values_at(self.cut_pairs, pairs))
+        """The whole counts of pairs in a shard's range. Only those at its ends can have been cut."""
+        counts = values_at(_pairs_in(shard), pairs)
+        outer = np.flatnonzero((pairs[0] <= shard[0][0]) | (pairs[0] >= shard[0][-1]))
+        counts[outer] = np.maximum(counts[outer], values_at(self.cut_pairs, take(pairs, outer)))
+        return counts
 
     @property
     def unknown_probability(self) -> float:
@@ -159,7 +164,7 @@ def score_texts(
             blocks = number_words(cut_into_blocks(texts, block_tokens, hold), model.vocabulary, summary.words, store)
         counts = ask(
             blocks.drop("doc_ids"),
-            lambda block: _trigrams(block)[0],
+            lambda block: _trigram_counts(block)[:3],
             model.trigrams,
             Layout.cut_at(summary.bounds),
             lambda shard, keys: [summary.pair_counts(shard, keys[:2]), values_at(shard, keys)],
@@ -203,20 +208,15 @@ def _token_keys(block: dict) -> tuple[np.ndarray, Rows]:
     return words, [np.roll(tokens, 1), tokens, first]
 
 
-def _trigrams(block: dict) -> tuple[Rows, np.ndarray]:
-    """A block's different trigrams in order, and each token's place among them."""
-    words, keys = _token_keys(block)
-    keys, places = distinct(keys)
-    return [words[column] for column in keys], places
-
-
 def _trigram_counts(block: dict) -> Rows:
-    keys, places = _trigrams(block)
-    return [*keys, np.bincount(places)]
+    words, keys = _token_keys(block)
+    *keys, counts = counted(keys)
+    return [*(words[column] for column in keys), counts]
 
 
 def _pairs_in(shard: Rows) -> Rows:
-    return summed([*shard[:2], shard[3]], 2)
+    starts = key_runs(shard[:2])[:-1]
+    return [*take(shard[:2], starts), np.add.reduceat(shard[3], starts)]
 
 
 def _sample_bounds(blocks: DataFrame, n_tokens: int, shards: int) -> np.ndarray:
@@ -231,14 +231,14 @@ def _sample_bounds(blocks: DataFrame, n_tokens: int, shards: int) -> np.ndarray:
 
     ranked = number_rows(checkpoint(stream_rows(blocks, sample, "middle long, last long, first long")), names, "rank")
     chosen = ranked.where(F.col("rank") % _SAMPLES_PER_SHARD == 1).toArrow()
-    return np.array(distinct([chosen[name].to_numpy() for name in names])[0])[:, 1:]
+    return np.array(counted([chosen[name].to_numpy() for name in names]))[:3, 1:]
 
 
 def _count_counts(
     trigrams: DataFrame, words: WordCounts, bounds: np.ndarray, max_discounted: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """How many n-grams of each order have each low count, and the whole counts of the pairs at the bounds."""
-    size, (cut, _) = max_discounted + 2, distinct(bounds[:2])
+    size, cut = max_discounted + 2, counted(list(bounds[:2]))[:2]
     n_cut = len(cut[0])
 
     def frequencies(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
@@ -265,13 +265,13 @@ def _history_sums(shard: Rows, summary: Summary) -> Rows:
     def sums(order: int, history: Rows, own: np.ndarray, whole: np.ndarray, shorter: np.ndarray) -> Rows:
         # Of an n-gram that several shards have, each reports its share.
         share, freed = own / whole, whole - summary.discounted(order, whole)
-        return summed([*history, own, share * freed, share * summary.discounted(order - 1, shorter)], 2)
+        return [*history, own, share * freed, share * summary.discounted(order - 1, shorter)]
 
     middle, last, in_shard = _pairs_in(shard)
     of_pair = np.maximum(in_shard, values_at(summary.cut_pairs, [middle, last]))
     of_words = sums(2, [middle, np.zeros_like(middle)], in_shard, of_pair, summary.words.of(last))
     of_pairs = sums(3, [shard[2], shard[0]], shard[3], shard[3], np.repeat(of_pair, np.diff(key_runs(shard[:2]))))
-    return concatenate([of_words, of_pairs])
+    return summed(concatenate([summed(of_words, 2), of_pairs]), 2)
 
 
 def _backoff_weights(sums: Rows, summary: Summary) -> Rows:
@@ -284,7 +284,7 @@ def _backoff_weights(sums: Rows, summary: Summary) -> Rows:
 def _score_seen_ngrams(summary: Summary, block: dict, answers: Answers) -> Iterator[dict]:
     """Score each token by its longest n-gram that was seen, and list the histories that it backed off from."""
     words, (middle, last, first) = _token_keys(block)
-    (lengths,), places = unpack_rows(block["lengths"]), distinct([middle, last, first])[1]
+    (lengths,), places = unpack_rows(block["lengths"]), ranks([middle, last, first])
     texts, word_counts = bounds_of(lengths), summary.words.of(words)
     counts = {1: word_counts[last]} | {order: answers.column(order - 2, places.max() + 1)[places] for order in (2, 3)}
     # A history is counted as often as the n-gram that ends one token earlier.
@@ -302,7 +302,8 @@ def _score_seen_ngrams(summary: Summary, block: dict, answers: Answers) -> Itera
 
     evaluate(3, np.arange(len(last)))
     of_words = [words[middle[weighted[2]]], np.zeros_like(weighted[2])]
-    histories, asked = distinct(concatenate([of_words, [words[first[weighted[3]]], words[middle[weighted[3]]]]]))
+    left = concatenate([of_words, [words[first[weighted[3]]], words[middle[weighted[3]]]]])
+    histories = counted(left)[:2]
     base = (word_counts + BASE_PSEUDOCOUNT) / (summary.words.n_tokens + BASE_PSEUDOCOUNT * (summary.words.n_words + 1))
     per_token = [np.minimum(counts[1], 1), np.log10(base)[last], np.log10(probabilities)]
     yield {
@@ -311,7 +312,7 @@ def _score_seen_ngrams(summary: Summary, block: dict, answers: Answers) -> Itera
         "sums": pack_rows([lengths, *(sums_between(values, texts) for values in per_token)]),
         "n_histories": len(histories[0]),
         "histories": pack_rows(histories, 2),
-        "backoffs": pack_rows([owners_of(texts)[np.append(weighted[2], weighted[3])], asked]),
+        "backoffs": pack_rows([owners_of(texts)[np.append(weighted[2], weighted[3])], ranks(left)]),
     }
 
 

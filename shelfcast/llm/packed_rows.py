@@ -6,17 +6,19 @@ Keys are non-negative 64-bit integers. Other columns are such integers too, or d
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import zstandard
 
-from shelfcast.llm.arrays import opens_run, run_bounds, sums_between
+from shelfcast.llm.arrays import opens_run, tally
 
 Rows = Sequence[np.ndarray]
 
 # How a column is packed: as steps within the runs of the keys before it, as steps throughout, or as it is.
 _KEY, _ASCENDING, _INTEGERS, _DOUBLES = range(4)
+_LONG_RUN = 256
 
 
 def take(rows: Rows, places: np.ndarray | slice | list[int]) -> Rows:
@@ -29,38 +31,48 @@ def concatenate(parts: Sequence[Rows]) -> Rows:
 
 def ordered(rows: Rows, width: int) -> Rows:
     """The rows sorted by their first `width` columns."""
-    codes = _codes(rows[:width])
-    return rows if _ascends(codes) else take(rows, np.argsort(codes))
+    return take(rows, _order(_codes(rows[:width])))
 
 
-def distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
-    """The different keys in order, and the place of each given one among them."""
+def ranks(keys: Rows) -> np.ndarray:
+    """The place of each key among the different ones."""
     codes = _codes(keys)
-    order = np.argsort(codes)
-    opens, places = opens_run(codes[order]), np.empty(len(order), np.int64)
-    places[order] = np.cumsum(opens) - 1
-    return take(keys, order[opens]), places
+    order, places = _order(codes), np.empty(len(codes), np.int64)
+    places[order] = np.cumsum(opens_run(codes[order])) - 1
+    return places
+
+
+def counted(keys: Rows) -> Rows:
+    """The different keys in order, and how often each occurs."""
+    sizes = [int(column.max(initial=0)) + 1 for column in keys]
+    if math.prod(sizes) >= 2**63:
+        return summed([*keys, np.ones_like(keys[0])], len(keys))
+    codes, counts = tally(np.ravel_multi_index(keys, sizes))
+    return [*np.unravel_index(codes, sizes), counts]
 
 
 def key_runs(keys: Rows) -> np.ndarray:
     """The bounds of the runs of equal keys."""
-    return run_bounds(_codes(keys))
+    return np.append(np.flatnonzero(np.any(list(map(opens_run, keys)), axis=0)), len(keys[0]))
 
 
 def summed(rows: Rows, width: int) -> Rows:
     """One row per key, in order, with the sums of the other columns."""
     rows = ordered(rows, width)
     runs = key_runs(rows[:width])
-    return [*take(rows[:width], runs[:-1]), *(sums_between(column, runs) for column in rows[width:])]
+    return [*take(rows[:width], runs[:-1]), *(np.add.reduceat(column, runs[:-1]) for column in rows[width:])]
 
 
 def values_at(table: Rows, keys: Rows, missing: float = 0) -> np.ndarray:
     """The last column of a table, which is sorted and has each key once, at each of `keys`."""
     size = len(table[0])
     codes = _codes(concatenate([table[:-1], keys]))
-    places = np.searchsorted(codes[:size], codes[size:])
-    is_found = np.append(codes[:size], -1)[places] == codes[size:]
-    return np.where(is_found, np.append(table[-1], missing)[places], missing)
+    order, values = _order(codes[size:]), np.empty(len(keys[0]), table[-1].dtype)
+    wanted = codes[size:][order]
+    places = np.searchsorted(codes[:size], wanted)
+    places[codes.take(places, mode="clip") != wanted] = size
+    values[order] = np.append(table[-1], missing)[places]
+    return values
 
 
 def pack_rows(rows: Rows, width: int = 0) -> bytes:
@@ -69,14 +81,15 @@ def pack_rows(rows: Rows, width: int = 0) -> bytes:
     streams, continues = [np.array([len(rows[0]), len(rows), *kinds])], np.ones(len(rows[0]), bool)
     for kind, column in zip(kinds, rows):
         if kind == _KEY:
-            before = np.append(0, column)[:-1]
+            before = np.concatenate([[0], column])[:-1]
             column, continues = column - before * continues, continues & (column == before)
         elif kind == _ASCENDING:
-            column = np.diff(column, prepend=0)
-        streams += [column] if kind == _DOUBLES else _byte_streams(column)
+            column = column - np.concatenate([[0], column])[:-1]
+        streams += [np.ascontiguousarray(column)] if kind == _DOUBLES else _byte_streams(column)
     # A block of its own gives each stream an entropy code of its own.
-    packer, block = zstandard.ZstdCompressor(level=1).compressobj(), zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    return b"".join([*(packer.compress(stream.tobytes()) + packer.flush(block) for stream in streams), packer.flush()])
+    packer = zstandard.ZstdCompressor(level=1).compressobj(sum(stream.nbytes for stream in streams))
+    blocks = [packer.compress(stream) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for stream in streams]
+    return b"".join([*blocks, packer.flush()])
 
 
 def unpack_rows(packed: bytes) -> Rows:
@@ -87,7 +100,9 @@ def unpack_rows(packed: bytes) -> Rows:
         column = _read(source, np.float64, size) if kind == _DOUBLES else _read_integers(source, size)
         if kind == _KEY:
             totals = np.cumsum(column)
-            column, opens = totals - np.maximum.accumulate((totals - column) * opens), opens | (column != 0)
+            if rows:
+                totals -= np.maximum.accumulate((totals - column) * opens)
+            column, opens = totals, opens | (column != 0)
         rows.append(np.cumsum(column) if kind == _ASCENDING else column)
     return rows
 
@@ -101,18 +116,36 @@ def _codes(keys: Rows) -> np.ndarray:
         radix = int(column.max()) + 1
         if (int(codes.max()) + 1) * radix >= 2**63:
             codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * radix + column
+        codes *= radix
+        codes += column
     return codes
 
 
-def _ascends(values: np.ndarray) -> bool:
-    return bool(np.all(values[1:] >= values[:-1]))
+def _order(codes: np.ndarray) -> np.ndarray | slice:
+    """What `argsort` gives, faster: by merging long sorted runs, or else by sorting digits that carry their row."""
+    if not (descents := _descents(codes)):
+        return slice(None)
+    if descents * _LONG_RUN < len(codes):
+        return np.argsort(codes, kind="stable")
+    rows, row_bits, order = np.arange(len(codes), dtype=np.uint64), len(codes).bit_length(), None
+    for shift in range(0, int(codes.max()).bit_length(), 64 - row_bits):
+        digits = (codes if order is None else codes[order]).view(np.uint64) >> shift
+        digits <<= row_bits
+        digits |= rows
+        digits.sort()
+        digits &= 2**row_bits - 1
+        order = digits.view(np.int64) if order is None else order[digits.view(np.int64)]
+    return order
+
+
+def _descents(values: np.ndarray) -> int:
+    return np.count_nonzero(values[1:] < values[:-1])
 
 
 def _kind_of(column: np.ndarray) -> int:
     if column.dtype.kind == "f":
         return _DOUBLES
-    return _ASCENDING if _ascends(column) else _INTEGERS
+    return _INTEGERS if _descents(column) else _ASCENDING
 
 
 def _byte_streams(values: np.ndarray) -> Iterator[np.ndarray]:
@@ -122,20 +155,25 @@ def _byte_streams(values: np.ndarray) -> Iterator[np.ndarray]:
         lengths += values >= 256**length
     yield lengths
     for length in range(1, longest + 1):
-        chosen = values.take(np.flatnonzero(lengths == length))
-        yield from chosen.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:length]
+        chosen = values[_places_of(lengths == length)]
+        if len(chosen):
+            yield from ((chosen >> 8 * position).astype(np.uint8) for position in range(length))
 
 
 def _read_integers(source: io.BytesIO, size: int) -> np.ndarray:
     lengths, values = _read(source, np.uint8, size), np.zeros(size, np.int64)
     for length in range(1, int(lengths.max(initial=0)) + 1):
-        places = np.flatnonzero(lengths == length)
-        octets = np.zeros((len(places), 8), np.uint8)
+        has_length = lengths == length
+        octets = np.zeros((np.count_nonzero(has_length), 8), np.uint8)
         for position in range(length):
-            octets[:, position] = _read(source, np.uint8, len(places))
-        values[places] = octets.view("<i8").ravel()
+            octets[:, position] = _read(source, np.uint8, len(octets))
+        values[_places_of(has_length)] = octets.view("<i8").ravel()
     return values
 
 
+def _places_of(chosen: np.ndarray) -> np.ndarray | slice:
+    return slice(None) if np.count_nonzero(chosen) == len(chosen) else chosen.nonzero()[0]
+
+
 def _read(source: io.BytesIO, dtype: type, size: int) -> np.ndarray:
     return np.frombuffer(source.read(size * np.dtype(dtype).itemsize), dtype)

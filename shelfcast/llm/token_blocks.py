@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -141,13 +142,12 @@ def shards_for(blocks: DataFrame, entries: str, shard_size: int) -> int:
 
 
 def _block(doc_ids: list[int | None], lengths: np.ndarray, hashes: np.ndarray) -> dict:
-    encoded = pc.dictionary_encode(hashes)
-    words, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    tokens, words = pd.factorize(hashes, sort=True)
     return {
         "doc_ids": doc_ids,
         "n_tokens": len(hashes),
         "n_words": len(words),
         "lengths": pack_rows([lengths]),
         "words": pack_rows([words], 1),
-        "tokens": pack_rows([places[encoded.indices.to_numpy()]]),
+        "tokens": pack_rows([tokens]),
     }

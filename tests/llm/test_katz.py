@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import sharded_tables
 from shelfcast.llm.katz import RESERVE, KatzModel, fit_katz_model, good_turing_discounts, score_texts
-from shelfcast.llm.packed_rows import ordered, pack_rows, summed, unpack_rows, values_at
+from shelfcast.llm.packed_rows import counted, ordered, pack_rows, ranks, summed, unpack_rows, values_at
 from shelfcast.llm.queries import language_model_scores
 from shelfcast.llm.sharded_tables import Layout
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, made_up_words
@@ -144,3 +144,5 @@ def test_rows_survive_packing_and_are_summed_and_found_by_key(rows):
         totals[tuple(key)] += value
     assert list(zip(*summed(columns, 3))) == sorted((*key, total) for key, total in totals.items())
     assert values_at(summed(columns, 3), columns[1:]).tolist() == [totals[row[1:]] for row in rows]
+    assert list(zip(*counted(columns))) == sorted((*row, count) for row, count in Counter(rows).items())
+    assert ranks(columns).tolist() == list(map(sorted(set(rows)).index, rows))
