@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up, promo_code_to_type
-from shelfcast.functions.dates import date_spine, day_then_seq
+from shelfcast.functions.dates import day_then_seq
 from shelfcast.functions.numbers import nearest_hundredth
 from shelfcast.functions.prices import plausible_discount
 from shelfcast.operators.joins import join_per_store
@@ -27,31 +27,26 @@ UNFORECAST_PROMO_TYPE = 28
 
 
 def explode_promos(documents: DataFrame) -> DataFrame:
-    """A row per offer and day. `promo_day` counts an offer's own days, whether or not it wins them."""
-    days = F.explode(date_spine(F.col("date_begin"), F.col("date_end")))
-    return (
-        real_offers(documents)
-        .withColumn("promo_date", days)
-        .withColumn("promo_day", F.datediff("promo_date", "date_begin") + 1)
-    )
-
-
-def rebuild_promo_calendar(merged: DataFrame) -> DataFrame:
-    """The calendar that the merged exports describe, with raw codes: the winning offer of every day.
+    """A row per offer and day. `promo_day` counts an offer's own days, whether or not it wins them.
 
-    Offers are cut at month ends and placed by series and month. That spreads a series with many offers over many
-    tasks, and still spares a shuffle of their far more numerous days.
+    Offers are first cut at month ends and placed by series and `month`. That spreads an offer without a real end, or
+    a series with many offers, over many tasks. A step that groups by day and `month` then needs no further shuffle.
     """
     months = F.expr("explode(sequence(trunc(date_begin, 'month'), date_end, INTERVAL 1 MONTH))")
     own_days = F.sequence(F.greatest("date_begin", "month"), F.least("date_end", F.last_day("month")))
-    days = (
-        real_offers(merged)
+    return (
+        real_offers(documents)
+        .where("date_begin <= date_end")
         .withColumn("month", months)
         .repartition(*SERIES, "month")
         .withColumn("promo_date", F.explode(own_days))
         .withColumn("promo_day", F.datediff("promo_date", "date_begin") + 1)
     )
-    winners = dedupe_ordered(days, [*PROMO_DAY, "month"], *map(F.desc, precedence()))
+
+
+def rebuild_promo_calendar(merged: DataFrame) -> DataFrame:
+    """The calendar that the merged exports describe, with raw codes: the winning offer of every day."""
+    winners = dedupe_ordered(explode_promos(merged), [*PROMO_DAY, "month"], *map(F.desc, precedence()))
     return winners.select(*PROMO_DAY, "price_before", "price_promo", "promo_code", "doc_id", "promo_day")
 
 
@@ -74,7 +69,7 @@ def batch_days(batch: DataFrame, changed: Sequence[int], lenders: Mapping[int, i
         .where(~F.col("begin_text").startswith(SENTINEL_BEGIN[:10]))
         .withColumns({"date_begin": leading_date("begin_text"), "promo_type": promo_code_to_type("promo_code")})
     )
-    return explode_promos(offers).selectExpr(*CALENDAR_COLUMNS, "true AS from_batch")
+    return explode_promos(offers).selectExpr(*CALENDAR_COLUMNS, "month", "true AS from_batch")
 
 
 def mark_withdrawn(calendar: DataFrame, batch: DataFrame) -> DataFrame:
@@ -104,7 +99,7 @@ def upsert_promo_calendar(
     if has_repeats:
         days = dedupe_ordered(stack(stored, new), PROMO_DAY, F.desc("from_batch"), F.desc("seq"))
     else:
-        new = with_measured_size(dedupe_ordered(new, PROMO_DAY, F.desc("seq")))
+        new = with_measured_size(dedupe_ordered(new, [*PROMO_DAY, "month"], F.desc("seq")))
         days = stack(stored.join(new, list(PROMO_DAY), "left_anti"), new)
     return days.select(*CALENDAR_COLUMNS)
 
