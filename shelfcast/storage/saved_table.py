@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.actions import distinct_values
-from shelfcast.operators.rows import dedupe_ordered, stack
+from shelfcast.operators.rows import stack
 from shelfcast.session import empty_table
 from shelfcast.storage.folder import Folder
 from shelfcast.storage.journal import Journal
@@ -31,16 +31,24 @@ class SavedTable:
     partitions that a write does not name are not copied. Nothing is deleted here; see `superseded_folders`.
 
     A *partition* is one value of the first column of `partition_by`, usually a store. `partition_by` and
-    `file_format` only apply to a new table; an existing one keeps its own. CSV is for readers outside Spark, who
-    get one file for each partition.
+    `file_format` only apply to a new table; an existing one keeps its own. CSV is for readers outside Spark.
+    A large partition is written by many tasks, unless those readers need `one_file_each`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        one_file_each: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
         self._partition_by = self._journal.record.get("partition_by", list(partition_by))
         self._format = self._journal.record.get("format", file_format)
+        self._one_file_each = one_file_each
         self._key = self._journal.record.get("key", [])
 
     def exists(self) -> bool:
@@ -67,7 +75,7 @@ class SavedTable:
         """The current rows of the whole table, or of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"nothing has been saved to {self.path}")
-        return self._scan(self.current_folders(partitions))
+        return self._scan(self._pieces(partitions))
 
     def replace(self, rows: DataFrame, partitions: Iterable | None = None, **notes) -> None:
         """Replace the whole table, or only `partitions`. One of them without new rows becomes empty."""
@@ -108,12 +116,11 @@ class SavedTable:
         with working_tables(self.spark) as store:
             changes = store(changes)
             touched = distinct_values(changes, self._partition_by[0]) if self._partition_by else None
-            self.append(combine(stack(self._scan(self.current_folders(touched), changes), changes)), **notes)
+            self.append(combine(stack(self._scan(self._pieces(touched), changes), changes)), **notes)
 
     def current_folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark."""
-        wanted = self._versions if partitions is None else dict.fromkeys(map(str, partitions))
-        return [self._folder(version, key) for key in wanted for version in self._versions.get(key, ())]
+        return self._folders(self._pieces(partitions))
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are not current. They can be expired while no job is using the table."""
@@ -130,6 +137,14 @@ class SavedTable:
     def _versions(self) -> dict[str, list[str]]:
         return self._journal.record.get("versions", {})
 
+    def _pieces(self, partitions: Iterable | None) -> dict[str, list[str]]:
+        """The versions that make up each of some partitions, oldest first."""
+        wanted = self._versions if partitions is None else map(str, partitions)
+        return {key: self._versions.get(key, []) for key in wanted}
+
+    def _folders(self, pieces: dict[str, list[str]], which: slice = slice(None)) -> list[str]:
+        return [self._folder(version, key) for key, versions in pieces.items() for version in versions[which]]
+
     def _folder(self, version: str, key: str = _WHOLE_TABLE) -> str:
         folder = f"{self.path}/version={version}"
         return folder if key == _WHOLE_TABLE else f"{folder}/{self._partition_by[0]}={key}"
@@ -139,38 +154,48 @@ class SavedTable:
             return [_WHOLE_TABLE]
         return [name.partition("=")[2] for name in Folder(self.spark, self._folder(version)).names() if "=" in name]
 
-    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, pieces: dict[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        """The rows that no later piece replaces, or those of them whose key is in `matching`.
+
+        The newest piece of a partition is passed straight on. Older ones are tested against the keys written since,
+        which Spark broadcasts while their files are small. So a few changes never cause a shuffle of the rest.
+        """
         schema = StructType.fromJson(self._journal.record["schema"])
-        if not folders:
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self._key]
+
+        def load(which: slice) -> DataFrame:
+            reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
+            rows = reader.load(self._folders(pieces, which), self._format)
+            return rows if matching is None else rows.join(_apart(matching, self._key), same_key, "left_semi")
+
+        most_pieces = max(map(len, pieces.values()), default=0)
+        if not most_pieces:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        rows = reader.load(folders, self._format)
-        if matching is not None:
-            rows = rows.join(matching, self._key, "left_semi")
-        if self._key and max(map(len, self._versions.values())) > 1:
-            rows = dedupe_ordered(rows, self._key, F.desc("version"))
-        return rows.select(schema.names)
+        if not self._key or most_pieces == 1:
+            return load(slice(None)).select(schema.names)
+        later = _apart(load(slice(1, None)), [*self._key, "version"])
+        standing = load(slice(-1)).join(later, [*same_key, F.expr("version < _version")], "left_anti")
+        return stack(standing, load(slice(-1, None))).select(schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         version = f"v{self._journal.number:010d}-{uuid4().hex}"
         if self._partition_by:
             column = self._partition_by[0]
-            rows = rows.repartition(column) if self._format == "csv" else spread_by(rows, column)
+            rows = rows.repartition(column) if self._one_file_each else spread_by(rows, column)
         writer = rows.write.partitionBy(self._partition_by)
         writer.save(self._folder(version), self._format, **_FORMAT_OPTIONS[self._format])
         return {key: [version] for key in self._keys_in(version)}
 
     def _compact(self) -> None:
         """Merge the pieces of crowded partitions, but spare each old one that is larger than all after it."""
-        spared, folders = {}, []
+        spared, crowded = {}, {}
         for key, versions in self._versions.items():
             if len(versions) > MAX_PIECES:
                 sizes = [Folder(self.spark, self._folder(version, key)).size() for version in versions]
                 first = next((at for at in range(MAX_PIECES) if sizes[at] <= sum(sizes[at + 1 :])), 0)
-                spared[key] = versions[:first]
-                folders += [self._folder(version, key) for version in versions[first:]]
-        if folders:
-            rows = self._scan(folders)
+                spared[key], crowded[key] = versions[:first], versions[first:]
+        if crowded:
+            rows = self._scan(crowded)
             merged = {key: spared[key] + new for key, new in self._write(rows).items()}
             self._commit(rows.schema, {**self._versions, **merged}, {})
 
@@ -178,3 +203,8 @@ class SavedTable:
         layout = {"format": self._format, "partition_by": self._partition_by, "key": self._key}
         given = {name: value for name, value in notes.items() if value is not None}
         self._journal.commit({**layout, "schema": schema.jsonValue(), "versions": versions, **given})
+
+
+def _apart(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some columns under names with a leading underscore, for a join with rows that have the plain ones."""
+    return rows.select(*(F.col(name).alias(f"_{name}") for name in names))

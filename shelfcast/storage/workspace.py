@@ -16,9 +16,11 @@ class Workspace:
         self.spark = spark
         self.path = scratch_folder(spark) if out_dir is None else str(out_dir).rstrip("/")
 
-    def table(self, name: str, *partition_by: str, file_format: str = "parquet") -> SavedTable:
+    def table(
+        self, name: str, *partition_by: str, file_format: str = "parquet", one_file_each: bool = False
+    ) -> SavedTable:
         """A table that is replaced whole, unless it is partitioned."""
-        return SavedTable(self.spark, f"{self.path}/{name}", partition_by, file_format)
+        return SavedTable(self.spark, f"{self.path}/{name}", partition_by, file_format, one_file_each)
 
     def store_table(self, name: str) -> SavedTable:
         """A table with a folder per store."""

@@ -15,6 +15,8 @@ from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.runner import fold_into
 
+_DOCUMENT_BUCKETS = 32
+
 
 def stream_net_daily_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
@@ -52,16 +54,19 @@ def stream_recent_demand(
 def stream_promo_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep running totals of what each promotion document has sold of each item."""
+    """Keep running totals of what each promotion document has sold of each item.
+
+    Documents are hashed into folders, and a batch reads only those of the documents that it sold under.
+    """
     feeds = Feeds(spark, data_dir)
     calendar = feeds.table("promo_calendar")
     till = till_rows(feeds.stream("daily_sales", files_per_batch)).select(*SALE_DAY, "qty", "sum_total")
-    table = Workspace(spark, out_dir).table("promo_sales")
+    table = Workspace(spark, out_dir).table("promo_sales", "doc_bucket")
 
     def summarize(batch: DataFrame) -> DataFrame:
         return _document_totals(_promo_day_sales(batch, calendar))
 
-    return fold_into(table, ("doc_id", "item_id"), till, summarize, _document_totals)
+    return fold_into(table, ("doc_id", "item_id"), till, summarize, _document_totals).drop("doc_bucket")
 
 
 def _net_days(rows: DataFrame) -> DataFrame:
@@ -107,10 +112,11 @@ def _promo_day_sales(batch: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _document_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc_id", "item_id").agg(
+    totals = rows.groupBy("doc_id", "item_id").agg(
         F.sum("till_rows").alias("till_rows"),
         F.expr("coalesce(sum(qty), 0) AS qty"),
         F.expr("coalesce(sum(takings), 0) AS takings"),
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),
     )
+    return totals.withColumn("doc_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(_DOCUMENT_BUCKETS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -105,6 +106,18 @@ def test_upserts_replace_their_keys_and_are_merged_without_copying_the_large_fir
     assert notes().read().count() == 50_000
 
 
+def test_any_series_of_upserts_reads_like_a_dictionary_of_them(spark, notes, monkeypatch):
+    monkeypatch.setattr(saved_table, "MAX_PIECES", 4)
+    source, expected = random.Random(0), {}
+    for number in range(7):
+        changes = {(source.randrange(3), source.choice([None, *range(6)])): number for _ in range(source.randint(1, 6))}
+        rows = [(*key, value) for key, value in changes.items()]
+        notes().upsert(spark.createDataFrame(rows, "store_id long, item_id long, value long"), ["store_id", "item_id"])
+        expected |= changes
+    found = notes().read().collect()
+    assert len(found) == len(expected) and {(store, item): value for store, item, value in found} == expected
+
+
 def test_working_tables_are_gone_after_their_block(spark):
     with working_tables(spark) as store:
         paths = [Path(name.removeprefix("file:")) for name in store(spark.range(3)).inputFiles()]
