@@ -1,3 +1,10 @@
 """Retail demand and promotion planning on Spark, for all stores of a chain at once."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Whatever code of this package a task runs travels with that task, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,11 +21,12 @@ UTC_OFFSET_HOURS = 3
 
 def file_manifest(landing: DataFrame) -> DataFrame:
     """Every landing file with its feed, store, size and time, whether or not any load would accept it."""
+    held_bytes = "bigint(coalesce(octet_length(body), octet_length(workbook), 0)) AS size_bytes"
     return landing.selectExpr(
         "file_path",
         "CASE WHEN contains(file_path, '/') THEN substring_index(file_path, '/', 1) END AS feed",
         "try_cast(regexp_extract(file_path, '^[^/]*/([0-9]{1,18})/') AS bigint) AS store_id",
-        "bigint(coalesce(octet_length(body), octet_length(workbook), 0)) AS size_bytes",
+        "size_bytes" if "size_bytes" in landing.columns else held_bytes,
         "modified_at",
     )
 

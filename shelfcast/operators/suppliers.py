@@ -22,18 +22,13 @@ def last_per_operation(changes: DataFrame) -> DataFrame:
     return dedupe_ordered(columns, [*SERIES, "operation"], *map(F.desc_nulls_last, CHANGE_ORDER))
 
 
-def terms_in_force(last_changes: DataFrame) -> DataFrame:
-    """The series whose last change is an insert, each term from the last of `last_changes` that states it."""
+def latest_terms(last_changes: DataFrame) -> DataFrame:
+    """Each term from the last of `last_changes` that states it. They are `in_force` if the very last is an insert."""
     order = F.struct(*CHANGE_ORDER)
-    return (
-        last_changes.groupBy(*SERIES)
-        .agg(
-            *(F.max_by(term, F.when(F.col(term).isNotNull(), order)).alias(term) for term in TERMS),
-            F.max("change_time").alias("change_time"),
-            F.max_by("operation", order).alias("operation"),
-        )
-        .where(F.col("operation") == INSERT)
-        .drop("operation")
+    return last_changes.groupBy(*SERIES).agg(
+        *(F.max_by(term, F.when(F.col(term).isNotNull(), order)).alias(term) for term in TERMS),
+        F.max("change_time").alias("change_time"),
+        (F.max_by("operation", order) == INSERT).alias("in_force"),
     )
 
 
@@ -43,7 +38,7 @@ def apply_supplier_changes(changes: DataFrame, saved: DataFrame | None = None) -
     The saved rows do not remember removals, so an older insert that arrives late brings its item back.
     """
     pooled = changes if saved is None else stack(changes, saved.withColumn("operation", F.lit(INSERT)))
-    return terms_in_force(last_per_operation(pooled))
+    return latest_terms(last_per_operation(pooled)).where("in_force").drop("in_force")
 
 
 def supplier_history(changes: DataFrame) -> DataFrame:

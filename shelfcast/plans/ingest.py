@@ -6,12 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.rows import ARRIVAL, select_stores
+from shelfcast.operators.rows import ARRIVAL
 from shelfcast.operators.sales import SALE_DAY
 from shelfcast.plans.loads import LoadedFeeds, forecast_files
-from shelfcast.sources.csv_feeds import FORECASTS, MARKDOWNS, TILL, feed_files, read_feed, refused_lines
+from shelfcast.sources.csv_feeds import (
+    FORECASTS,
+    MARKDOWNS,
+    QUARANTINED_FEEDS,
+    TILL,
+    feed_files,
+    read_feed,
+    refused_lines,
+)
 from shelfcast.sources.feeds import Feeds
-from shelfcast.sources.workbooks import read_store_formats
+from shelfcast.sources.workbooks import FORMATS_FOLDER, read_store_formats
 from shelfcast.storage.intake import load_new_files
 from shelfcast.storage.workspace import Workspace
 
@@ -19,23 +27,25 @@ from shelfcast.storage.workspace import Workspace
 def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load new till files into one typed table with a folder per store, and return that table."""
     table = Workspace(spark, out_dir).store_table("till_lines")
-    files = feed_files(Feeds(spark, data_dir).table("landing_files"), TILL)
+    files = feed_files(Feeds(spark, data_dir).landing(TILL.folder), TILL)
     load_new_files(table, files, lambda new: read_feed(new, TILL).drop("seq"))
     return table.read()
 
 
 def markdown_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the headerless markdown files. A chain without any gets no rows, but the same columns."""
-    lines = read_feed(Feeds(spark, data_dir).table("landing_files"), MARKDOWNS)
+    lines = read_feed(Feeds(spark, data_dir).landing(MARKDOWNS.folder), MARKDOWNS)
     return lines.select("file_path", "line_no", *SALE_DAY, "price_normal", "price", "qty")
 
 
 def landed_sales_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load new till, markdown and online files as rows that continue `daily_sales`, and return all loaded so far.
 
-    Their `seq` goes on from the table's highest, in the order in which files and lines arrived.
+    Their `seq` goes on from the highest that the table has now, in the order in which files and lines arrived.
     """
-    return LoadedFeeds(spark, data_dir, out_dir).load_sales()
+    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    feeds.load_sales()
+    return feeds.loaded_sales()
 
 
 def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,18 +69,19 @@ def positive_forecasts(
     """Read the forecast files, of all or some stores, and keep the lines that expect a sale.
 
     They are the delivered files, or those that the daily run published in the output folder `published_in`.
+    The folders of other stores and feeds are neither listed nor read.
     """
-    files = select_stores(forecast_files(Feeds(spark, data_dir), published_in), stores)
+    files = forecast_files(Feeds(spark, data_dir), published_in, stores)
     return read_feed(files, FORECASTS).where("prediction > 0").drop("seq")
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine each new file and line that a CSV load would refuse, with the reason, and return the table."""
     table = Workspace(spark, out_dir).table("landing_quarantine")
-    load_new_files(table, Feeds(spark, data_dir).table("landing_files"), refused_lines)
+    load_new_files(table, Feeds(spark, data_dir).landing(*(feed.folder for feed in QUARANTINED_FEEDS)), refused_lines)
     return table.read()
 
 
 def format_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stores' format names from the Excel workbooks, each with its base format."""
-    return read_store_formats(Feeds(spark, data_dir).table("landing_files"))
+    return read_store_formats(Feeds(spark, data_dir).landing(FORMATS_FOLDER))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from shelfcast.operators.consumption import is_plausible
 from shelfcast.operators.rows import ARRIVAL, SERIES, dedupe_ordered, number_rows, select_stores, stack
 from shelfcast.operators.sales import SALE_DAY
 from shelfcast.sources import csv_feeds
-from shelfcast.sources.csv_feeds import CsvFeed, feed_files, in_folders_of, read_feed
+from shelfcast.sources.csv_feeds import CsvFeed, feed_files, read_feed
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.files import scan_store_folders
 from shelfcast.storage.intake import Intake, load_new_files
@@ -28,11 +27,15 @@ _CHANNELS = {
 }
 # The tables of which one reading stands per series and day, each with its feed and its date column.
 _READINGS = {"stock_levels": (csv_feeds.STOCK, "stock_date"), "price_history": (csv_feeds.PRICE_HISTORY, "price_date")}
-_AFTER_ALL_ROWS = 2**63 - 1
+# A table may grow and use any bigint as `seq`. Loaded lines are ordered beyond all of those, in a wider type.
+_AFTER_ALL_ROWS, _WIDE_SEQ = f"{2**63}BD", "decimal(20, 0)"
 
 
 class LoadedFeeds(Feeds):
-    """The input tables, each followed by the file lines that have been loaded for it into `out_dir`."""
+    """The input tables, each followed by the file lines that have been loaded for it into `out_dir`.
+
+    The lines follow every row of the table, also those that it gained after they were loaded.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None):
         super().__init__(spark, data_dir)
@@ -43,26 +46,32 @@ class LoadedFeeds(Feeds):
         if not loaded.exists():
             return delivered
         if name in _READINGS:
-            lines = select_stores(loaded.read(), stores).where("from_file").withColumn("seq", F.lit(_AFTER_ALL_ROWS))
+            lines = select_stores(loaded.read(), stores).where("from_file").withColumn("seq", F.lit(0))
         else:
             lines = loaded.read(stores)
+        if "seq" in delivered.columns:
+            lines = lines.withColumn("seq", F.expr(f"{_AFTER_ALL_ROWS} + seq").cast(_WIDE_SEQ))
         return delivered.union(lines.select(delivered.columns))
 
-    def load_sales(self) -> DataFrame:
-        """Load the waiting till, markdown and online files, and return all rows loaded so far."""
-        delivered, loaded = super().table("daily_sales"), self._loaded("daily_sales")
+    def load_sales(self) -> None:
+        """Load the waiting till, markdown and online files. Their lines are numbered among themselves, from 1."""
+        columns, loaded = super().table("daily_sales").columns, self._loaded("daily_sales")
 
         def parse(files: DataFrame) -> DataFrame:
             shared = (*ARRIVAL, *SALE_DAY, "qty", "modified_at AS loaded_at")
             lines = (read_feed(files, feed, "modified_at").selectExpr(*shared, *own) for feed, own in _CHANNELS.items())
-            first = (highest_seq(self.table("daily_sales")) or 0) + 1
-            return number_rows(stack(*lines), ARRIVAL, "seq", first).select(delivered.columns)
+            last = highest_seq(loaded.read()) if loaded.exists() else None
+            return number_rows(stack(*lines), ARRIVAL, "seq", (last or 0) + 1).select(columns)
 
-        load_new_files(loaded, self._files.where(in_folders_of(*_CHANNELS)), parse)
-        return loaded.read()
+        load_new_files(loaded, self.files(*(feed.folder for feed in _CHANNELS)), parse)
+
+    def loaded_sales(self) -> DataFrame:
+        """All sales lines loaded so far, with the `seq` that they would have if appended to the table now."""
+        last = highest_seq(super().table("daily_sales"))
+        return self._loaded("daily_sales").read().withColumn("seq", F.col("seq") + (last or 0))
 
     def load_consumption(self) -> DataFrame:
-        """The same for the files of production deliveries and write-offs."""
+        """Load the waiting files of production deliveries and write-offs, and return all rows loaded so far."""
         return self._load_lines("consumption", csv_feeds.CONSUMPTION, is_plausible())
 
     def load_coefficients(self) -> DataFrame:
@@ -77,7 +86,7 @@ class LoadedFeeds(Feeds):
         (feed, day), loaded, rows = _READINGS[name], self._loaded(name), super().table(name)
         if loaded.position is not None:
             rows = rows.where(F.col("seq") > loaded.position)
-        intake, position = Intake(loaded, feed_files(self._files, feed)), highest_seq(rows)
+        intake, position = Intake(loaded, feed_files(self.files(feed.folder), feed)), highest_seq(rows)
 
         def standing(readings: DataFrame) -> DataFrame:
             return dedupe_ordered(readings, [*SERIES, day], F.desc("from_file"), *map(F.desc, ARRIVAL))
@@ -88,30 +97,26 @@ class LoadedFeeds(Feeds):
             loaded.upsert(standing(news), [*SERIES, day], standing, position=position, **intake.receipt())
         return loaded.read()
 
-    @cached_property
-    def _files(self) -> DataFrame:
-        return self.files()
-
     def _loaded(self, name: str) -> SavedTable:
         return self.workspace.table(f"loaded_{name}", "month" if name in _READINGS else "store_id")
 
     def _load_lines(self, name: str, feed: CsvFeed, is_accepted: Column) -> DataFrame:
-        loaded, files = self._loaded(name), feed_files(self._files, feed)
+        loaded, files = self._loaded(name), feed_files(self.files(feed.folder), feed)
         load_new_files(loaded, files, lambda new: read_feed(new, feed).where(is_accepted).drop("seq"))
         return loaded.read()
 
 
 def published_forecasts(workspace: Workspace) -> SavedTable:
     """The daily run's forecasts: a CSV file per store, in the layout of the delivered ones."""
-    return workspace.table("forecasts", "store_id", file_format="csv")
+    return workspace.table("forecasts", "store_id", file_format="csv", one_file_each=True)
 
 
-def forecast_files(feeds: Feeds, published_in: str | None = None) -> DataFrame:
-    """The delivered forecast files, or those that the daily run published in an output folder."""
+def forecast_files(feeds: Feeds, published_in: str | None = None, stores: Sequence[int] | None = None) -> DataFrame:
+    """The delivered forecast files of all or some stores, or those that the daily run published in an output folder."""
     if published_in is None:
-        return feed_files(feeds.table("landing_files"), csv_feeds.FORECASTS)
+        return feed_files(feeds.landing(csv_feeds.FORECASTS.folder, stores=stores), csv_feeds.FORECASTS)
     table = published_forecasts(Workspace(feeds.spark, published_in))
     if not table.exists():
         raise FileNotFoundError(f"no daily run has published forecasts in {published_in}")
-    files = scan_store_folders(feeds.spark, table.current_folders(), csv_feeds.FORECASTS.folder)
+    files = scan_store_folders(feeds.spark, table.current_folders(stores), csv_feeds.FORECASTS.folder)
     return feed_files(files, csv_feeds.FORECASTS)

@@ -19,7 +19,7 @@ from shelfcast.operators.stores import mean_by_format, of_stores, planning_store
 from shelfcast.plans.promotions import whole_inbox
 from shelfcast.settings import BACKTEST_START, DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
-from shelfcast.sources.workbooks import read_store_formats
+from shelfcast.sources.workbooks import FORMATS_FOLDER, read_store_formats
 from shelfcast.storage.scratch import checkpoint
 from shelfcast.storage.workspace import Workspace
 
@@ -147,7 +147,7 @@ def promo_level_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promo_level_by_base_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the levels of all promotion types by the base formats that the workbooks give the stores."""
-    formats = read_store_formats(Feeds(spark, data_dir).table("landing_files"))
+    formats = read_store_formats(Feeds(spark, data_dir).landing(FORMATS_FOLDER))
     return seasonality.promo_level_by_base_format(promo_level_by_type(spark, data_dir), formats)
 
 

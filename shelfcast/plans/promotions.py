@@ -70,7 +70,7 @@ def promo_files_to_calendar(
     consumed in one step with the calendar, and only by a run for all stores.
     """
     feeds, table = Feeds(spark, data_dir), Workspace(spark, out_dir).store_table("file_promo_calendar")
-    files = feeds.files()
+    files = feeds.files(*(feed.folder for feed in ([INBOX] if inbox_only else [INBOX, LEGACY, CURRENT])))
     intake = Intake(table, feed_files(files, INBOX))
     if inbox_only and intake.is_idle:
         return table.read(stores).drop("seq")

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import monitoring, prices, sales_reports, stock
 from shelfcast.operators.demand import baseline_demand
-from shelfcast.operators.rows import select_stores
 from shelfcast.operators.suppliers import apply_supplier_changes
 from shelfcast.plans.demand import read_ledger
 from shelfcast.plans.items import item_master
 from shelfcast.plans.loads import forecast_files
 from shelfcast.plans.suppliers import read_changes
 from shelfcast.settings import DEFAULT_RUN_DATE
-from shelfcast.sources.csv_feeds import FORECASTS, read_feed
+from shelfcast.sources.csv_feeds import FORECASTS, SUPPLIER_CHANGES, read_feed
 from shelfcast.sources.feeds import Feeds
 
 # The local time of day after which a forecast file counts as that day's.
@@ -25,7 +24,7 @@ FORECAST_DUE = time(15)
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what lies in the drop folders."""
-    return monitoring.file_manifest(Feeds(spark, data_dir).table("landing_files"))
+    return monitoring.file_manifest(Feeds(spark, data_dir).landing())
 
 
 def forecast_freshness(
@@ -41,7 +40,7 @@ def forecast_freshness(
     It looks at the delivered files, or at those that the daily run published in the output folder `published_in`.
     """
     feeds = Feeds(spark, data_dir)
-    files = select_stores(forecast_files(feeds, published_in), stores)
+    files = forecast_files(feeds, published_in, stores)
     return monitoring.freshness_report(files, feeds.table("stores", stores), datetime.combine(run_date, FORECAST_DUE))
 
 
@@ -93,7 +92,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cover(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Flag the series whose stock will not last until their supplier can deliver."""
     feeds = Feeds(spark, data_dir)
-    terms = apply_supplier_changes(read_changes(feeds.table("landing_files")))
+    terms = apply_supplier_changes(read_changes(feeds.landing(SUPPLIER_CHANGES.folder)))
     return stock.stock_cover(baseline_demand(read_ledger(feeds), run_date), feeds.table("stock_levels"), terms)
 
 

@@ -68,7 +68,7 @@ def supplier_state_replay(
     A run forgets the removals of earlier runs, so the outcome depends on how the files fall into runs. To
     arrive at the same terms from an empty state, the files older than each of `past_runs` are merged first.
     """
-    landing, workspace = Feeds(spark, data_dir).table("landing_files"), Workspace(spark, out_dir)
+    landing, workspace = Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder), Workspace(spark, out_dir)
     for moment in sorted(past_runs):
         merge_supplier_files(workspace, landing.where(F.col("modified_at") < local_time(moment)))
     merge_supplier_files(workspace, landing)
@@ -78,10 +78,10 @@ def supplier_state_replay(
 def supplier_change_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive new supplier change files by store and operation, and return the archive."""
     workspace = Workspace(spark, out_dir)
-    archive_changes(workspace, Feeds(spark, data_dir).table("landing_files"))
+    archive_changes(workspace, Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder))
     return change_archive(workspace).read()
 
 
 def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out from all supplier changes which terms held for each series at any time."""
-    return suppliers.supplier_history(read_changes(Feeds(spark, data_dir).table("landing_files")))
+    return suppliers.supplier_history(read_changes(Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder)))

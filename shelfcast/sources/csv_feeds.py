@@ -1,7 +1,7 @@
 """The CSV feeds of the drop folders: where their files lie and what their lines must hold.
 
 Files of one feed differ in the order and number of their columns, and every refused line must be traceable
-to its file and line number. Spark's CSV source offers neither, so the lines of a `landing_files` row are
+to its file and line number. Spark's CSV source offers neither, so the pieces of a file's text are
 split and checked here with column expressions.
 """
 
@@ -16,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import text
-
-# Lines are dealt out to tasks in runs of this many before they are parsed, so that a long file holds up no one.
-_LINES_TOGETHER = 1024
+from shelfcast.sources.file_text import text_pieces
 
 
 @dataclass(frozen=True)
@@ -212,18 +210,17 @@ def refused_lines(landing: DataFrame, feeds: Sequence[CsvFeed] = QUARANTINED_FEE
 def _data_lines(files: DataFrame, feeds: Sequence[CsvFeed]) -> DataFrame:
     """A row per non-empty data line: `line_no`, `line`, its `fields`, and its feed's fields as `text_0` and so on."""
     (separator,) = {feed.separator for feed in feeds}
-    first_line = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
-    header = F.transform(text.split_fields(first_line, separator), text.field_text)
-    files = files.withColumn("header", header)
+    header = F.transform(text.split_fields(F.regexp_replace("first_line", r"\r\z", ""), separator), text.field_text)
     places = range(max(len(feed.fields) for feed in feeds))
     return (
-        files.withColumn("layout", _by_feed(feeds, _layout))
-        .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
-        .drop("body", "header")
-        .where("index >= layout.header_lines AND line != ''")
-        .withColumn("run", F.expr(f"index DIV {_LINES_TOGETHER}"))
-        .hint("rebalance", "file_path", "run")
-        .withColumns({"line_no": F.expr("index + 1"), "fields": text.split_fields(F.col("line"), separator)})
+        text_pieces(files)
+        .withColumn("header", header)
+        .withColumn("layout", _by_feed(feeds, _layout))
+        .select("*", F.posexplode(F.split("text", r"\r?\n")).alias("index", "line"))
+        .drop("text", "first_line", "header")
+        .withColumn("line_no", F.expr("int(lines_before + index + 1)"))
+        .where("line_no > layout.header_lines AND line != ''")
+        .withColumn("fields", text.split_fields(F.col("line"), separator))
         .withColumns({f"text_{place}": _field_at(place) for place in places})
         .withColumns({f"text_{place}": text.field_text(F.col(f"text_{place}")) for place in places})
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import select_stores
+from shelfcast.operators.rows import select_stores, stack
 from shelfcast.session import empty_table
-from shelfcast.sources.files import scan_drop_folder, stream_drop_folder
+from shelfcast.sources.drop_folders import in_store_folders, list_drop_folder
 from shelfcast.sources.schemas import OPTIONAL_TABLES, TABLE_SCHEMAS
 from shelfcast.storage.folder import Folder
 
@@ -29,28 +32,42 @@ class Feeds:
         """A whole table, or the rows of some stores."""
         if name in OPTIONAL_TABLES and not self.has(name):
             return empty_table(self.spark, TABLE_SCHEMAS[name])
-        if name == "landing_files" and not self.has(name):
-            return scan_drop_folder(self.spark, f"{self.data_dir}/landing")
         rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
         return select_stores(rows, stores)
 
-    def files(self) -> DataFrame:
-        """The CSV files of all drop folders."""
-        return self.table("landing_files").drop("workbook").unionByName(self.table("feed_files"))
+    def landing(self, *folders: str, stores: Sequence[int] | None = None) -> DataFrame:
+        """The files that have landed, in all or some feeds' folders, for all or some stores.
+
+        They are rows of `landing_files`, which hold their contents, or else a listing of `landing/`.
+        """
+        if self.has("landing_files"):
+            return _in_folders(self.table("landing_files"), folders).where(in_store_folders(stores))
+        if not Folder(self.spark, root := f"{self.data_dir}/landing").exists():
+            raise FileNotFoundError(f"there is neither landing_files.parquet nor landing/ in {self.data_dir}")
+        return list_drop_folder(self.spark, root, folders, stores)
+
+    def files(self, *folders: str) -> DataFrame:
+        """The CSV files in some feeds' folders, those in the table `feed_files` included."""
+        return stack(self.landing(*folders).drop("workbook"), _in_folders(self.table("feed_files"), folders))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""
-        # By default Spark ignores a file that is a week older than the newest, but a late one may keep its time.
-        options = {"maxFileAge": "36500d"}
-        if files_per_batch is not None:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
-        if name == "landing_files" and not self.has(name):
-            return stream_drop_folder(self.spark, f"{self.data_dir}/landing", options)
         if not self.has(name):
             raise FileNotFoundError(f"there is no table {name}.parquet in {self.data_dir}")
         # A plain path would have to be a folder; a pattern matches a single file as well.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(pattern)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**file_stream_options(files_per_batch))
+        return reader.parquet(pattern)
 
     def has(self, name: str) -> bool:
         return Folder(self.spark, f"{self.data_dir}/{name}.parquet").exists()
+
+
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """By default Spark ignores a file that is a week older than the newest, but a late one may keep its time."""
+    return {"maxFileAge": "36500d"} | ({} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)})
+
+
+def _in_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
+    tests = [F.col("file_path").startswith(f"{folder}/") for folder in folders]
+    return files.where(reduce(or_, tests)) if tests else files

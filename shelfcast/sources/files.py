@@ -1,4 +1,4 @@
-"""Scans of plain files: headerless CSV, and the drop folders themselves."""
+"""Scans of plain files that Spark can list by itself: headerless CSV, and its own output."""
 
 from __future__ import annotations
 
@@ -8,16 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import empty_table
-from shelfcast.sources.skipped_files import is_skipped, scan_skipped_files
-from shelfcast.storage.folder import Folder
-from shelfcast.storage.scratch import scratch_folder
-
-# Supplier files have colons in their names, which Hadoop's checksummed local file system cannot open.
-_WITHOUT_LOCAL_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from shelfcast.sources.drop_folders import time_of_seq
+from shelfcast.sources.schemas import TABLE_SCHEMAS
 
 
 def scan_csv_positional(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
@@ -25,65 +17,14 @@ def scan_csv_positional(spark: SparkSession, path: str, schema: str, separator:
     return spark.read.csv(path, schema, sep=separator, escape='"', encoding="UTF-8", mode="PERMISSIVE")
 
 
-def scan_drop_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below `root` as a `landing_files` row.
-
-    The modification time stands in for the order of arrival. Contents are only read where a query uses them.
-    """
-    folder = Folder(spark, root, _WITHOUT_LOCAL_CHECKSUMS)
-    return _landing_rows(_below(spark.read, folder).unionByName(_files_that_spark_skips(spark, folder)))
-
-
-def stream_drop_folder(spark: SparkSession, root: str, options: dict) -> DataFrame:
-    """The same as a stream. Spark's source passes over empty files, and names that begin with '_' or '.'."""
-    return _landing_rows(_below(spark.readStream.options(**options), Folder(spark, root)))
-
-
 def scan_store_folders(spark: SparkSession, folders: Sequence[str], feed_folder: str) -> DataFrame:
     """Files that Spark wrote to `store_id=...` folders, as if they lay in the named drop folder."""
-    files = _scan(spark.read, list(folders)) if folders else empty_table(spark, "seq long, path string, content binary")
-    file_path = F.regexp_replace("path", ".*/store_id=", f"{feed_folder}/")
-    return _landing_rows(files.withColumn("file_path", file_path))
-
-
-def _scan(reader, paths: str | list[str]) -> DataFrame:
-    files = reader.load(paths, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, **_WITHOUT_LOCAL_CHECKSUMS)
-    # Spark applies a filter on metadata to the list of files, before it opens any.
-    return files.select(F.unix_micros("_metadata.file_modification_time").alias("seq"), "path", "content")
-
-
-def _below(reader, folder: Folder) -> DataFrame:
-    uri = folder.uri()
-    return _scan(reader, uri).select("seq", F.substr("path", F.lit(len(uri) + 2)).alias("file_path"), "content")
-
-
-def _files_that_spark_skips(spark: SparkSession, folder: Folder) -> DataFrame:
-    """Empty files, and those whose names Spark takes for hidden.
-
-    Tasks list and read those of a mounted folder. Other stores need Hadoop's API, which Python tasks do not have, so
-    there the files are listed here and read from copies with plain names.
-    """
-    if (uri := folder.uri()).startswith("file:"):
-        return scan_skipped_files(spark, uri.removeprefix("file:"))
-    skipped = [file for file in folder.walk() if is_skipped(file.name, file.size)]
-    if not skipped:
-        return empty_table(spark, "seq long, file_path string, content binary")
-    copies = scratch_folder(spark)
-    for number, file in enumerate(skipped):
-        if file.size:
-            folder.copy(file.name, f"{copies}/{number}")
-    entries = [(str(number), file.modified_ms * 1000, file.name) for number, file in enumerate(skipped)]
-    contents = _scan(spark.read, copies).select(F.substring_index("path", "/", -1).alias("copy"), "content")
-    listed = spark.createDataFrame(entries, "copy string, seq long, file_path string").join(contents, "copy", "left")
-    return listed.select("seq", "file_path", F.coalesce("content", F.lit(b"")).alias("content"))
-
-
-def _landing_rows(files: DataFrame) -> DataFrame:
-    is_workbook = F.col("file_path").endswith(".xlsx")
-    return files.select(
+    if not folders:
+        return empty_table(spark, TABLE_SCHEMAS["feed_files"])
+    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    return files.withColumn("seq", F.unix_micros("modificationTime")).select(
         "seq",
-        "file_path",
-        F.timestamp_add("MICROSECOND", "seq", F.expr("TIMESTAMP_NTZ '1970-01-01'")).alias("modified_at"),
-        F.when(~is_workbook, F.regexp_replace(F.col("content").cast("string"), "^\ufeff", "")).alias("body"),
-        F.when(is_workbook, F.col("content")).alias("workbook"),
+        F.regexp_replace("path", ".*/store_id=", f"{feed_folder}/").alias("file_path"),
+        time_of_seq().alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
     )

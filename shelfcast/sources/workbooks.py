@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import canonical_format
 from shelfcast.functions.text import parse_store_id
-from shelfcast.sources import xlsx
+from shelfcast.sources.file_systems import FileAccess, deal_out
+from shelfcast.sources.xlsx import read_columns
 
-# The decoder is the only Python that runs on executors. It travels with the task, so they need no install.
-cloudpickle.register_pickle_by_value(xlsx)
+ROWS_AT_ONCE = 10_000
 
+FORMATS_FOLDER = "formats"
 # Header names in the store format workbooks, and the format name of their "all formats" summary rows.
 FORMAT_HEADERS = {"store_code": "Код объекта", "format_name": "Формат"}
 ALL_FORMATS = "Все"
@@ -23,23 +24,29 @@ ALL_FORMATS = "Все"
 
 def scan_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The first sheets of all readable workbooks as text columns; `headers` maps each to its header name."""
-    columns, names = list(headers), list(headers.values())
-    read_columns = xlsx.read_columns
+    columns, names, access = list(headers), list(headers.values()), FileAccess.of(files.sparkSession)
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for workbook in batch["workbook"]:
-                yield pd.DataFrame(read_columns(workbook, names), columns=columns, dtype=object)
+    def content(source: bytes | str) -> bytes:
+        if isinstance(source, bytes):
+            return source
+        with access.open(source) as file:
+            return file.read()
 
-    workbooks = files.select("workbook").where("workbook IS NOT NULL")
-    return workbooks.mapInPandas(decode, ", ".join(f"{column} string" for column in columns))
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for source in batch[0] for row in read_columns(content(source.as_py()), names))
+        while held := list(islice(rows, ROWS_AT_ONCE)):
+            yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*held)], names=columns)
+
+    sources = deal_out(files.select("location")) if "location" in files.columns else files.select("workbook").dropna()
+    return sources.mapInArrow(decode, ", ".join(f"{column} string" for column in columns))
 
 
 def read_store_formats(landing: DataFrame) -> DataFrame:
     """The distinct store and format name pairs of all `formats/*.xlsx` files, with their base format."""
-    rows = scan_workbooks(landing.where(F.col("file_path").rlike(r"\Aformats/[^/]+\.xlsx\z")), FORMAT_HEADERS)
+    workbooks = landing.where(F.col("file_path").rlike(rf"\A{FORMATS_FOLDER}/[^/]+\.xlsx\z"))
     return (
-        rows.select(parse_store_id(F.col("store_code")).alias("store_id"), "format_name")
+        scan_workbooks(workbooks, FORMAT_HEADERS)
+        .select(parse_store_id(F.col("store_code")).alias("store_id"), "format_name")
         .where(F.col("store_id").isNotNull() & ~F.col("format_name").eqNullSafe(ALL_FORMATS))
         .distinct()
         .withColumn("base_format", canonical_format("format_name"))

@@ -1,4 +1,4 @@
-"""Decoding the first sheet of an .xlsx workbook inside a Spark task, with the standard library alone."""
+"""Decoding the first sheet of an .xlsx workbook inside a Spark task, row by row, with the standard library alone."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
 from xml.etree import ElementTree
 
@@ -23,37 +23,75 @@ _UNREADABLE = (
     ValueError,
 )
 
+# A cell's text, or the number of that text among the workbook's shared strings.
+Cell = str | int
 
-def read_columns(workbook: bytes, headers: Sequence[str]) -> list[list[str | None]]:
-    """The rows below the header row, as the text under each of `headers`. An unreadable workbook has none."""
-    try:
-        rows = dict(_sheet_rows(zipfile.ZipFile(io.BytesIO(workbook))))
-    except _UNREADABLE:
-        return []
-    column_of = {name: column for column, name in sorted(rows.pop(1, {}).items(), reverse=True)}
-    return [[cells.get(column_of.get(name)) or None for name in headers] for cells in rows.values()]
-
-
-def _sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
-    """Row numbers with their cells by column number. Rows and cells without an address follow the last."""
 
-    def part(name: str) -> ElementTree.Element:
-        return ElementTree.fromstring(archive.read(posixpath.normpath(posixpath.join("/xl", name)).lstrip("/")))
+def read_columns(workbook: bytes, headers: Sequence[str]) -> Iterator[list[str | None]]:
+    """The rows below the header row, as the text under each of `headers`. An unreadable workbook has none.
 
-    links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
-    string_parts = [link["Target"] for link in links.values() if link["Type"].endswith("/sharedStrings")]
-    shared = [_rich_text(entry) for name in string_parts for entry in part(name).iterfind("{*}si")]
-    first_sheet = part("workbook.xml").findall("{*}sheets/{*}sheet")[0]
-    link_id = [value for name, value in first_sheet.items() if name.endswith("}id")][0]
-
-    row_number = 0
-    for row in part(links[link_id]["Target"]).iterfind("{*}sheetData/{*}row"):
-        row_number = int(row.get("r", row_number + 1))
-        cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell_text(cell, shared)
-        yield row_number, cells
+    The sheet is streamed twice. The first pass finds any damage before a row is given out, and shows which shared
+    strings the wanted columns use. Those and one row are all that is held of the unpacked workbook.
+    """
+    try:
+        sheet = _FirstSheet(zipfile.ZipFile(io.BytesIO(workbook)))
+        column_of = sheet.columns_by_header()
+        columns = [column_of.get(name) for name in headers]
+        strings = sheet.shared_strings(cell for row in sheet.cells_in(columns) for cell in row)
+    except _UNREADABLE:
+        return iter(())
+    return ([strings.get(cell, cell) or None for cell in row] for row in sheet.cells_in(columns))
+
+
+class _FirstSheet:
+    def __init__(self, archive: zipfile.ZipFile):
+        self._archive = archive
+        links = {link.get("Id"): link.attrib for link in self._elements("_rels/workbook.xml.rels", "Relationship")}
+        self._string_parts = [link["Target"] for link in links.values() if link["Type"].endswith("/sharedStrings")]
+        first_sheet = list(self._elements("workbook.xml", "sheet"))[0]
+        self._part = links[[value for name, value in first_sheet.items() if name.endswith("}id")][0]]["Target"]
+
+    def columns_by_header(self) -> dict[str, int]:
+        """The first column under each text of row 1."""
+        number, cells = next(self._rows(), (0, {}))
+        header = cells if number == 1 else {}
+        strings = self.shared_strings(header.values())
+        return {strings.get(cell, cell): column for column, cell in sorted(header.items(), reverse=True)}
+
+    def cells_in(self, columns: Sequence[int | None]) -> Iterator[list[Cell | None]]:
+        return ([cells.get(column) for column in columns] for number, cells in self._rows() if number != 1)
+
+    def shared_strings(self, cells: Iterable[Cell | None]) -> dict[int, str]:
+        wanted, found = {cell for cell in cells if isinstance(cell, int)}, {}
+        for number, entry in enumerate(entry for part in self._string_parts for entry in self._elements(part, "si")):
+            if number in wanted:
+                found[number] = _rich_text(entry)
+        return {number: found[number] for number in wanted}
+
+    def _rows(self) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Row numbers with their cells by column number. Rows and cells without an address follow the last."""
+        number = 0
+        for row in self._elements(self._part, "row", within="sheetData"):
+            number, cells, column = int(row.get("r", number + 1)), {}, 0
+            for cell in row.iterfind("{*}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                cells[column] = _cell(cell)
+            yield number, cells
+
+    def _elements(self, part: str, tag: str, within: str | None = None) -> Iterator[ElementTree.Element]:
+        """The elements of one name in a part of the archive. Each is taken out of the tree once it is complete."""
+        parents = []
+        with self._archive.open(posixpath.normpath(posixpath.join("/xl", part)).lstrip("/")) as stream:
+            for event, element in ElementTree.iterparse(stream, ("start", "end")):
+                if event == "start":
+                    parents.append(element)
+                elif _name(parents.pop()) == tag and within in (None, _name(parents[-1])):
+                    parents[-1].remove(element)
+                    yield element
+
+
+def _name(element: ElementTree.Element) -> str:
+    return element.tag.rpartition("}")[2]
 
 
 def _column_number(address: str) -> int:
@@ -67,15 +105,15 @@ def _rich_text(element: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in element.findall("{*}t") + element.findall("{*}r/{*}t"))
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
-    """A cell as text. A whole number comes out as plain digits, however it was stored."""
+def _cell(cell: ElementTree.Element) -> Cell:
+    """A whole number comes out as plain digits, however it was stored."""
     kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
     if kind == "inlineStr":
         return "".join(_rich_text(inline) for inline in cell.iterfind("{*}is"))
     if not value:
         return ""
     if kind == "s":
-        return shared[int(value)]
+        return int(value)
     if kind == "b":
         return "FALSE" if value == "0" else "TRUE"
     if kind == "n" and float(value).is_integer():

@@ -2,43 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class File(NamedTuple):
-    """A file, by its path below some folder."""
-
-    name: str
-    size: int
-    modified_ms: int
-
-
 class Folder:
     """The few file operations that DataFrame readers and writers do not offer, through Hadoop's API."""
 
-    def __init__(self, spark: SparkSession, path: str, hadoop_settings: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
-        self._settings = spark._jsc.hadoopConfiguration()
-        if hadoop_settings:
-            self._settings = self._jvm.org.apache.hadoop.conf.Configuration(self._settings)
-            for key, value in hadoop_settings.items():
-                self._settings.set(key, value)
-        self._files = self._location.getFileSystem(self._settings)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def uri(self) -> str:
-        """The path in full, with its scheme, as Spark reports the files below it."""
-        return self._files.makeQualified(self._location).toString()
+    def location(self) -> str:
+        """Where the folder really lies: its path in full, with its scheme and through any mount table."""
+        return self._files.resolvePath(self._location).toString()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder is missing."""
@@ -50,20 +35,6 @@ class Folder:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def walk(self, below: str = "") -> Iterator[File]:
-        """Every file below the folder, whatever its name or size."""
-        for entry in self._files.listStatus(self._entry(below)):
-            name = below + entry.getPath().getName()
-            if entry.isDirectory():
-                yield from self.walk(f"{name}/")
-            else:
-                yield File(name, entry.getLen(), entry.getModificationTime())
-
-    def copy(self, name: str, target: str) -> None:
-        """Copy a file to a new path, which may lie on another file system."""
-        copy, path = self._jvm.org.apache.hadoop.fs.FileUtil.copy, self._hadoop_path(target)
-        copy(self._files, self._entry(name), path.getFileSystem(self._settings), path, False, False, self._settings)
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.actions import distinct_values, run_together
-from shelfcast.operators.rows import stack
-from shelfcast.operators.suppliers import apply_supplier_changes, last_per_operation, terms_in_force
+from shelfcast.operators.rows import SERIES, stack
+from shelfcast.operators.suppliers import apply_supplier_changes, last_per_operation, latest_terms
 from shelfcast.plans.suppliers import archive_changes, read_changes
 from shelfcast.session import empty_table
-from shelfcast.sources.csv_feeds import SUPPLIER_CHANGES, feed_files
+from shelfcast.sources.csv_feeds import SUPPLIER_CHANGES
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.scratch import working_tables
 from shelfcast.storage.workspace import Workspace
+from shelfcast.streaming.arrivals import stream_landing
 from shelfcast.streaming.runner import catch_up, progress_dir
 
+_OPERATION = [*SERIES, "operation"]
+
 
 def stream_supplier_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
@@ -22,26 +25,29 @@ def stream_supplier_state(
     """Keep the supplier terms current as change files arrive, and archive the changes.
 
     Unlike the batch merge this remembers each series' last change of every operation, removals included, so the
-    order of arrival never matters and a batch that comes again changes nothing.
+    order of arrival never matters and a batch that comes again changes nothing. A batch writes only the series that
+    it changes. In the published table `live_supplier_terms`, a removed one has `in_force` false.
     """
     workspace = Workspace(spark, out_dir)
     memory, terms = workspace.store_table("last_supplier_changes"), workspace.store_table("live_supplier_terms")
 
     def apply_files(files: DataFrame, _: int) -> None:
-        files = checkpoint(files)
-        changes = checkpoint(read_changes(files))
-        changed = distinct_values(changes, "store_id")
-        if not changed:
-            return
-        last = last_per_operation(stack(changes, memory.read(changed)) if memory.exists() else changes)
-        run_together(
-            files.sparkSession,
-            lambda: archive_changes(workspace, files),
-            lambda: memory.replace(last, changed),
-            lambda: terms.replace(terms_in_force(last), changed),
-        )
-
-    landing = Feeds(spark, data_dir).stream("landing_files", files_per_batch)
-    arrivals = feed_files(landing, SUPPLIER_CHANGES).select("seq", "file_path", "body")
+        with working_tables(files.sparkSession) as store:
+            files = store(files)
+            last = news = store(last_per_operation(read_changes(files)))
+            if not (stores := distinct_values(news, "store_id")):
+                return
+            if memory.exists():
+                last = store(last_per_operation(stack(news, memory.read(stores).join(news, list(SERIES), "left_semi"))))
+            run_together(
+                files.sparkSession,
+                lambda: archive_changes(workspace, files),
+                lambda: memory.upsert(last.join(news, _OPERATION, "left_semi"), _OPERATION),
+                lambda: terms.upsert(latest_terms(last), SERIES),
+            )
+
+    arrivals = stream_landing(Feeds(spark, data_dir), SUPPLIER_CHANGES, memory, files_per_batch)
     catch_up(arrivals, progress_dir(memory), apply_files)
-    return terms.read() if terms.exists() else apply_supplier_changes(read_changes(empty_table(spark, arrivals.schema)))
+    if not terms.exists():
+        return apply_supplier_changes(read_changes(empty_table(spark, arrivals.schema)))
+    return terms.read().where("in_force IS NOT FALSE").drop("in_force")

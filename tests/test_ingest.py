@@ -6,6 +6,7 @@ import html
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 from datetime import datetime
 from pathlib import Path
@@ -13,10 +14,10 @@ from pathlib import Path
 import pytest
 
 from shelfcast.plans import ingest, reports, suppliers
-from shelfcast.sources import csv_feeds
+from shelfcast.sources import csv_feeds, file_text
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.promo_exports import read_promo_exports
-from shelfcast.storage.folder import Folder
+from shelfcast.sources.xlsx import read_columns
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
 from tests.tables import arrow_table, day, deliver, files, read_table, workbook
@@ -74,7 +75,7 @@ def test_a_feeds_files_give_the_columns_of_its_table(spark, chain, table, feed,
 
 
 def test_spreading_long_files_does_not_change_their_rows(spark, awkward_chain, monkeypatch):
-    monkeypatch.setattr(csv_feeds, "_LINES_TOGETHER", 2)
+    monkeypatch.setattr(file_text, "LINES_TOGETHER", 2)
     assert_same_rows(ingest.till_file_ingest(spark, awkward_chain), expected_rows(awkward_chain, "till_file_ingest"))
 
 
@@ -114,6 +115,24 @@ def test_workbooks_are_read_by_header_and_broken_ones_skipped(spark, chain, shar
     ]
 
 
+@pytest.mark.parametrize("shared_strings", [True, False])
+def test_a_long_sheet_is_read_in_the_memory_of_a_few_rows(shared_strings):
+    content = workbook([["Код", "Заметка"], *([n, f"{n} " * 100] for n in range(8000))], shared_strings)
+    tracemalloc.start()
+    total = sum(int(code) for code, _ in read_columns(content, ["Код", "Формат"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == sum(range(8000)) and peak < 1_000_000
+
+
+def test_a_sheet_that_breaks_off_after_many_good_rows_gives_none():
+    sound, damaged = zipfile.ZipFile(io.BytesIO(workbook([["Код"], *([n] for n in range(5000))]))), io.BytesIO()
+    with zipfile.ZipFile(damaged, "w") as archive:
+        for name in sound.namelist():
+            archive.writestr(name, sound.read(name)[: -40 if name.endswith("sheet2.xml") else None])
+    assert list(read_columns(damaged.getvalue(), ["Код"])) == []
+
+
 def test_the_sample_workbooks_give_what_a_plain_text_search_finds(spark, sample_chain):
     def text(markup: str) -> str:
         return html.unescape(re.sub("<.*?>", "", markup))
@@ -155,16 +174,16 @@ def test_a_real_drop_folder_stands_in_for_the_landing_table(spark, tmp_path: Pat
         assert changes == [(7, "Луч", datetime(2022, 3, 13, 2, 30, 0, 1))]
 
 
-def test_tasks_list_and_read_the_skipped_files_of_a_mounted_folder(spark, tmp_path: Path, monkeypatch):
+def test_tasks_list_and_read_the_skipped_files_of_a_mounted_folder(spark, tmp_path: Path):
     contents = {".top": "one", "a b/_10:30%20.csv": "два", "a b/empty.csv": "", "a b/plain.csv": "3", "_old/x": "4"}
     for name, content in contents.items():
         path = tmp_path / "landing" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(content)
         os.utime(path, ns=(0, 1_600_000_000_123_456_789))
-    for method in ("walk", "copy"):
-        monkeypatch.setattr(Folder, method, lambda *_: pytest.fail("files were handled outside the tasks"))
-    found = values(Feeds(spark, str(tmp_path)).table("landing_files"), "file_path", "body", "seq")
+    listing = Feeds(spark, str(tmp_path)).landing()
+    texts = file_text.text_pieces(listing).select("file_path", "text")
+    found = values(listing.join(texts, "file_path", "left").fillna(""), "file_path", "text", "seq")
     assert found == [(name, content, 1_600_000_000_123_000) for name, content in sorted(contents.items())]
 
 

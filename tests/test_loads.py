@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from shelfcast.plans import demand, ingest, items, landed, promotions, suppliers
+from shelfcast.plans import demand, forecasting, ingest, items, landed, promotions, suppliers
 from shelfcast.storage.workspace import Workspace
-from tests.comparison import values
+from tests.comparison import assert_same_rows, values
 from tests.stops import stopped_before_saving
 from tests.tables import INBOX_HEADER, day, files, sales
 
@@ -68,6 +68,24 @@ def test_a_new_till_file_changes_the_next_baseline_once(spark, chain, out_dir):
     assert values(demand.baseline_demand(spark, data, out_dir), "regular_mean") == [4.5]
 
 
+@pytest.mark.parametrize("new_seq", [3, 2**63 - 5])
+def test_loaded_lines_follow_the_rows_that_the_sales_table_gains_later(spark, chain, out_dir, new_seq):
+    landing = files({"check/1/a.csv": "DateFact,Item,Qnty\n2022-09-01,1,100"})
+    history = sales("2022-08-25", [1, 1])
+    ingest.landed_sales_rows(spark, chain(daily_sales=history, landing_files=landing), out_dir)
+
+    grown = {"daily_sales": history + sales("2022-09-01", [5], seq=new_seq), "landing_files": landing}
+    assert values(landed.landed_demand_run(spark, chain(**grown), out_dir), "clean_rows", "clean_qty") == [(4, 107)]
+    rows = ingest.landed_sales_rows(spark, chain(**grown), out_dir)
+    assert values(rows, "seq") == [new_seq + 1]
+    assert_same_rows(rows, ingest.landed_sales_rows(spark, chain(**grown)))
+
+    # This code runs out after the first row of 1 September, which must be the table's.
+    series = {"store_id": 1, "item_id": 1, "price_date": day("2022-08-25"), "first_seen": day("2022-08-25")}
+    coded = chain(**grown, price_history=[series | {"price_code": 3}], assortment=[series | {"edition": "known"}])
+    assert values(forecasting.forecast_feature_table(spark, coded, out_dir, stores=[1]), "qty") == [100]
+
+
 def test_landed_consumption_and_coefficients_are_spread_and_restated(spark, chain, out_dir):
     deliveries, write_off = ["2022-08-30,1,8,1,1", "2022-09-01,1,4,1.0,1"], "2022-08-20,1,3,1,2"
     lines = ["DateFact,Item,Qnty,Type,CodeOperation", *deliveries, write_off]
