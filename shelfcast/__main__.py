@@ -21,6 +21,8 @@ _OPTIONS = {
     "train_missing": {"action": "store_true", "help": "train a model for each store without a usable stored one"},
     "retrain": {"action": "store_true", "help": "replace the models that earlier runs trained"},
     "report_only": {"action": "store_true", "help": "report on the last run in the output folder, without a new one"},
+    "propose_only": {"action": "store_true", "help": "use the forecasts in the output folder, without a new run"},
+    "models_in": {"help": "score with the models that were trained into this output folder"},
     "inbox_only": {"action": "store_true", "help": "apply new inbox files to the saved calendar, without a rebuild"},
     "published_in": {"help": "read the forecasts that the daily run published in this output folder"},
     "past_runs": {"type": datetime.fromisoformat, "nargs": "*", "help": "times of earlier merges to repeat"},

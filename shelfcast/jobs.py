@@ -9,6 +9,7 @@ from shelfcast.plans import (
     planning,
     production,
     promotions,
+    replenishment,
     reports,
     suppliers,
     weekly,
@@ -76,6 +77,8 @@ JOBS = {
         forecasting.daily_forecast_run,
         forecasting.forecast_run_report,
         forecasting.stored_model_backtest,
+        forecasting.store_model_training,
+        replenishment.replenishment_run,
         production.ingredient_use_by_sku,
         production.daily_consumption,
         production.recipe_explosion,

@@ -2,29 +2,36 @@
 
 Unlike the planning ledger, this keeps repeated till rows apart, and it fills a series from the day on which
 the store listed the item rather than from its first sale.
+
+Most of those days are empty, so they are kept as *runs*: one row that also stands for the `empty_days` after it. Sums,
+counts and last dates are read from the runs, and only `spell_out` makes a row per day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import look_up
 from shelfcast.functions.quantities import channel_quantities, net_quantity
-from shelfcast.operators.joins import join_lookup, join_per_store
+from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.rows import SERIES, in_stores, item_first, select_stores, stack
 from shelfcast.operators.sales import SALE_DAY, till_rows
-from shelfcast.operators.windows import series_window, so_far
+from shelfcast.operators.windows import so_far
 from shelfcast.settings import STORE_SUCCESSORS
-from shelfcast.storage.scratch import checkpoint, with_measured_size
+from shelfcast.storage.scratch import with_measured_size
 
 # The price code of days that stay out of forecasting, and for how many further rows a code holds.
 SPECIAL_PRICE_CODE = 3
 CODE_CARRY_ROWS = 7
 
 _TILL_VALUES = ("qty", "price_base", "sum_total")
+_DAY_VALUES = ("markdown_qty", "online_qty", "price", "price_code")
+# A day is crowded if a sample of one till row in so many has a few of its rows. No result depends on this.
+_SAMPLE_ONE_IN, _CROWDED_SAMPLE = 64, 4
+_LANE_ROWS = 100_000
 
 
 def merge_stores(sales: DataFrame, successors: Mapping[int, int] = STORE_SUCCESSORS) -> DataFrame:
@@ -33,7 +40,7 @@ def merge_stores(sales: DataFrame, successors: Mapping[int, int] = STORE_SUCCESS
     return sales.withColumn("store_id", F.explode(F.array(F.col("store_id"), heir))).where("store_id IS NOT NULL")
 
 
-def coded_daily_sales(
+def sales_runs(
     sales: DataFrame,
     known: DataFrame,
     price_history: DataFrame,
@@ -41,33 +48,50 @@ def coded_daily_sales(
     day_facts: Sequence[DataFrame] = (),
     successors: Mapping[int, int] = STORE_SUCCESSORS,
 ) -> DataFrame:
-    """Net sales per till row, an empty row for every other day of a listed item, and the price code in force.
+    """Net sales per till row, and the other days of listed items, with the latest price `code` and its age in rows.
 
     A successor store has one row per item and day from its own and inherited sales, so `sales` must include the
     stores that the listed ones inherit from. Each of `day_facts` has at most one row per series and `sale_date`;
     its other columns are added to that day's rows. That is a left join, but one that never shuffles the empty days.
 
-    Codes are carried over days, each standing for its number of rows, so the calendar bounds what one task sorts.
-    Only the rows that repeat a day are fetched from the sales a second time.
+    A first pass sums the little that applies to whole days, such as markdowns, into *notes*. The till rows are then
+    shuffled once, by series, and each day's note is sorted in before them.
     """
     if stores is not None:
         sales = select_stores(sales, [*stores, *(earlier for earlier, heir in successors.items() if heir in stores)])
-    facts = [name for table in day_facts for name in table.columns if name not in SALE_DAY]
     entries = stack(
-        merge_stores(sales, successors).withColumns(channel_quantities()).drop("loaded_at"),
+        merge_stores(sales, successors).withColumns(channel_quantities()),
         price_history.selectExpr(*SERIES, "price_date AS sale_date", "seq AS price_seq", "price", "price_code"),
         known.where("first_seen IS NOT NULL").selectExpr(*SERIES, "first_seen AS sale_date", "true AS listed"),
-        *day_facts,
     )
-    days = checkpoint(_carry_codes(_sum_up_days(select_stores(entries, stores), in_stores(successors.values()), facts)))
-    return stack(_first_rows_and_empty_days(days, facts), _repeated_rows(days, till_rows(sales))).select(
-        *SALE_DAY,
-        net_quantity(F.col("qty"), F.col("markdown_qty"), F.col("online_qty")).alias("qty"),
-        "price_base",
-        "sum_total",
-        "price",
-        "price_code",
-        *facts,
+    is_merged = in_stores(successors.values())
+    notes = with_measured_size(_day_notes(select_stores(entries, stores), is_merged))
+    store_ends = notes.groupBy("store_id").agg(F.max("last_sale").alias("last_day"))
+    crowded = notes.where(F.col("sampled") >= _CROWDED_SAMPLE)
+
+    till = select_stores(till_rows(sales), stores).where(~is_merged).select(*SALE_DAY, "seq", *_TILL_VALUES)
+    days = notes.where("item_id IS NOT NULL").drop("last_sale", "sampled")
+    for table in day_facts:
+        days = days.join(table, list(SALE_DAY), "full")
+    facts = [name for table in day_facts for name in table.columns if name not in SALE_DAY]
+    note = F.struct("sale_date", *_DAY_VALUES, *facts).alias("note")
+    days = days.select(*SALE_DAY, *_TILL_VALUES, "is_sale", "listed", note)
+    rows = stack(till.withColumn("is_sale", F.lit(True)), days).withColumn("lane", F.lit(0).cast("long"))
+    if not crowded.isEmpty():
+        rows = _spread_crowded_days(rows, till, crowded)
+    return _carry_codes(_apply_notes(rows, store_ends, facts))
+
+
+def spell_out(runs: DataFrame) -> DataFrame:
+    """A row for every till row and every empty day, with the `price_code` in force."""
+    of_run = (*SALE_DAY, "lane", "empty_days", "closes_day", "code", "code_age")
+    own = [F.expr(f"CASE WHEN step = 0 THEN {name} END AS {name}") for name in runs.drop(*of_run, "qty").columns]
+    return runs.withColumn("step", F.expr("explode(sequence(0, empty_days))")).select(
+        *SERIES,
+        F.expr("date_add(sale_date, step) AS sale_date"),
+        F.expr("IF(step = 0, qty, 0) AS qty"),
+        *own,
+        F.expr(f"CASE WHEN code_age + step <= {CODE_CARRY_ROWS} THEN code END AS price_code"),
     )
 
 
@@ -81,81 +105,117 @@ def drop_price_code_days(coded: DataFrame, code: int = SPECIAL_PRICE_CODE) -> Da
     return coded.where(~has_special_price(code))
 
 
-def _sum_up_days(entries: DataFrame, is_merged: Column, facts: list[str]) -> DataFrame:
-    """One row per series and day with a record: its number of `till_rows`, the first of them, and all that applies."""
+def clean_spans(runs: DataFrame, code: int = SPECIAL_PRICE_CODE) -> DataFrame:
+    """The days from `sale_date` `until` a date that `drop_price_code_days` leaves of each run; the first has `qty`.
+
+    A code can only cover the beginning of a run, or of a day's rows. So a day has clean rows if its last one is clean,
+    and the spans with `closes_day` cover each such day exactly once.
+    """
+    covered = f"IF(code <=> {code}, greatest({CODE_CARRY_ROWS + 1} - code_age, 0), 0)"
+    return (
+        runs.withColumn("covered", F.expr(f"int({covered})"))
+        .where("covered <= empty_days")
+        .selectExpr(
+            *SERIES,
+            "lane",
+            "closes_day",
+            "date_add(sale_date, covered) AS sale_date",
+            "date_add(sale_date, empty_days) AS until",
+            "IF(covered = 0, qty, 0) AS qty",
+        )
+    )
+
+
+def latest_spans(spans: DataFrame, days: int) -> DataFrame:
+    """The spans that reach into their series' last `days`, and so all that reach into its store's. No shuffle."""
+    age = F.datediff(F.max("until").over(_lane_window()), "until")
+    return spans.withColumn("age", age).where(F.col("age") < days).drop("age", "lane")
+
+
+def _lane_window(*order: str) -> WindowSpec:
+    return Window.partitionBy(*item_first(SERIES), "lane").orderBy(*order)
 
-    def at_till(name: str) -> Column:
-        return F.when(F.col("channel") == "till", F.col(name))
 
-    def first_or(merged: Column, name: str) -> Column:
-        return F.when(is_merged, merged).otherwise(F.min_by(name, at_till("seq"))).alias(name)
+def _day_notes(entries: DataFrame, is_merged: Column) -> DataFrame:
+    """A note for each day with anything but plain till rows. A merged store's note is also its one sale of the day.
 
-    count = F.count("till_qty")
-    return entries.groupBy(*SALE_DAY).agg(
-        F.when(is_merged, F.least(count, F.lit(1))).otherwise(count).alias("till_rows"),
-        F.min(at_till("seq")).alias("first_seq"),
-        first_or(F.sum("till_qty"), "qty"),
-        first_or(F.avg(at_till("price_base")), "price_base"),
-        first_or(F.when(count > 0, F.coalesce(F.sum(at_till("sum_total")), F.lit(0.0))), "sum_total"),
+    All till rows count towards their store's `last_sale`. Those outside the sample leave nothing else: they fall into
+    one row per store, without an item.
+    """
+    is_till = F.col("channel").eqNullSafe("till")
+    is_sampled = is_till & ~is_merged & (F.xxhash64("seq") % _SAMPLE_ONE_IN == 0)
+    is_noted = ~is_till | is_merged | is_sampled
+
+    def merged(name: str) -> Column:
+        return F.when(is_till & is_merged, F.col(name))
+
+    return entries.groupBy("store_id", *(F.when(is_noted, F.col(name)).alias(name) for name in SALE_DAY[1:])).agg(
+        F.max(F.when(is_till, F.col("sale_date"))).alias("last_sale"),
+        F.count_if(is_sampled).alias("sampled"),
+        F.bool_or(is_till & is_merged).alias("is_sale"),
+        F.sum(merged("till_qty")).alias("qty"),
+        F.avg(merged("price_base")).alias("price_base"),
+        F.sum(F.when(is_till & is_merged, F.expr("coalesce(sum_total, 0)"))).alias("sum_total"),
         *(F.sum(name).alias(name) for name in ("markdown_qty", "online_qty")),
         *(F.max_by(name, "price_seq").alias(name) for name in ("price", "price_code")),
-        *(F.max(name).alias(name) for name in ("listed", *facts)),
+        F.max("listed").alias("listed"),
     )
 
 
-def _carry_codes(days: DataFrame) -> DataFrame:
-    """Keep the days that have rows, each with the latest `code` and the `code_age` of its first row, counted in rows.
+def _spread_crowded_days(rows: DataFrame, till: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Salt the crowded days, so that the calendar bounds what one task sorts.
 
-    A listed item also has an empty row for each day from there `until` its next record.
+    No earlier code reaches beyond a day's first few rows, and no later row can tell how many more there were. Only
+    those first rows stay in lane 0 with their series. The others go to further lanes, each with a copy of the note.
     """
-    by_date = series_window("sale_date")
-    running, own_rows = so_far(by_date), F.greatest("till_rows", F.lit(1))
-    span = own_rows + F.expr("IF(listed, coalesce(datediff(until, sale_date), 0), 0)")
-    coded_at = F.max(F.when(F.col("price_code").isNotNull(), F.col("position") + own_rows - 1)).over(running)
-    code = F.last("price_code", ignorenulls=True).over(running)
-    return (
-        days.withColumns({"listed": F.max("listed").over(running), "until": F.lead("sale_date").over(by_date) - 1})
-        .where("listed OR till_rows > 0")
-        .withColumn("position", F.sum(span).over(running) - span)
-        .withColumns({"code": code, "code_age": F.col("position") - coded_at})
-        .drop("position", "price_code")
-    )
+    lanes = F.ceil(F.col("sampled") * _SAMPLE_ONE_IN / _LANE_ROWS).alias("lanes")
+    place = F.row_number().over(Window.partitionBy(*item_first(SALE_DAY)).orderBy("seq"))
+    ranked = till.join(with_measured_size(crowded.select(*SALE_DAY, lanes)), list(SALE_DAY)).withColumn("place", place)
+    cuts = ranked.where(F.col("place") == CODE_CARRY_ROWS + 1).selectExpr(*SALE_DAY, "lanes", "seq AS cut")
+    salts = """CASE WHEN seq > cut THEN array(1 + pmod(xxhash64(seq, sale_date), lanes))
+        WHEN note IS NOT NULL THEN sequence(0L, coalesce(lanes, 0)) ELSE array(0L) END"""
+    salted = rows.join(with_measured_size(cuts), list(SALE_DAY), "left").withColumn("salt", F.explode(F.expr(salts)))
+    lane = F.expr("IF(salt = 0, 0, shiftleft(bigint(unix_date(sale_date)), 32) + salt)")
+    return salted.withColumns({"lane": lane, "listed": F.expr("listed AND salt = 0")}).select(rows.columns)
+
 
+def _apply_notes(rows: DataFrame, store_ends: DataFrame, facts: list[str]) -> DataFrame:
+    """Hand each note to its day's sales. Without any, it stands for an empty day if the item has been listed.
 
-def _first_rows_and_empty_days(days: DataFrame, facts: list[str]) -> DataFrame:
-    """Each day's first row and the empty days after it, up to the last day on which the store's tills reported."""
-    store_ends = days.where("till_rows > 0").groupBy("store_id").agg(F.max("sale_date").alias("last_day"))
-    steps = "explode(sequence(0, IF(listed, datediff(least(until, last_day), sale_date), 0))) AS step"
-    recorded = (*_TILL_VALUES, "markdown_qty", "online_qty", "price", *facts)
-    age = "code_age + IF(step = 0, 0, step + greatest(till_rows - 1, 0))"
+    Empty days go on up to the last day on which the store's tills reported.
+    """
+    in_order = _lane_window("sale_date", "seq")
+    seen = {
+        "note": F.last("note", ignorenulls=True).over(so_far(in_order)),
+        "listed": F.max("listed").over(so_far(in_order)),
+        "next_date": F.lead("sale_date").over(in_order),
+    }
+    noted = {name: F.expr(f"IF(note.sale_date = sale_date, note.{name}, NULL)") for name in (*_DAY_VALUES, *facts)}
     return (
-        join_per_store(days, store_ends)
-        .where("sale_date <= last_day")
-        .selectExpr("*", steps)
-        .selectExpr(
-            *SERIES,
-            "date_add(sale_date, step) AS sale_date",
-            *(f"CASE WHEN step = 0 THEN {name} END AS {name}" for name in recorded),
-            f"CASE WHEN {age} <= {CODE_CARRY_ROWS} THEN code END AS price_code",
+        join_per_store(rows.withColumns(seen), store_ends)
+        .withColumn("closes_day", F.expr("lane = 0 AND next_date IS DISTINCT FROM sale_date"))
+        .where("sale_date <= last_day AND (is_sale OR listed AND closes_day)")
+        .select(
+            *SALE_DAY,
+            "lane",
+            "seq",
+            "closes_day",
+            F.expr("IF(listed AND closes_day, datediff(least(next_date - 1, last_day), sale_date), 0) AS empty_days"),
+            net_quantity(F.col("qty"), noted.pop("markdown_qty"), noted.pop("online_qty")).alias("qty"),
+            "price_base",
+            "sum_total",
+            *(value.alias(name) for name, value in noted.items()),
         )
     )
 
 
-def _repeated_rows(days: DataFrame, till: DataFrame) -> DataFrame:
-    """The till rows after the first of their day.
-
-    Their order only matters where a code runs out within the day. That happens among its first few rows, which
-    every task picks from its own share, so not even a crowded day is sorted in one place.
-    """
-    repeated = with_measured_size(days.where("till_rows > 1").drop(*_TILL_VALUES))
-    rows = checkpoint(till.select(*SALE_DAY, "seq", *_TILL_VALUES).join(repeated, list(SALE_DAY)))
-    coded_rows = CODE_CARRY_ROWS + 1 - F.col("code_age")
-    cuts = (
-        rows.where(coded_rows.between(2, F.col("till_rows") - 1))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*item_first(SALE_DAY)).orderBy("seq")))
-        .where((F.col("place") <= CODE_CARRY_ROWS) & (F.col("place") == coded_rows))
-        .select(*SALE_DAY, F.col("seq").alias("cut"))
+def _carry_codes(runs: DataFrame) -> DataFrame:
+    """Replace each day's own `price_code` by the latest `code`, and its `code_age` at the run's first row."""
+    running = so_far(_lane_window("sale_date", "seq"))
+    coded_at = F.max(F.when(F.col("price_code").isNotNull(), F.col("position"))).over(running)
+    code = F.last("price_code", ignorenulls=True).over(running)
+    return (
+        runs.withColumn("position", F.sum(F.col("empty_days") + 1).over(running) - F.col("empty_days"))
+        .withColumns({"code": code, "code_age": F.col("position") - coded_at})
+        .drop("seq", "position", "price_code")
     )
-    is_coded = (coded_rows >= F.col("till_rows")) | (F.col("seq") <= F.col("cut"))
-    later = join_lookup(rows.where("seq > first_seq"), cuts, SALE_DAY, "left")
-    return later.withColumn("price_code", F.when(is_coded, F.col("code")))

@@ -1,7 +1,7 @@
 """Forecasting with the stores' stored models, for the coming fortnight or for every past one.
 
-A fortnight's forecast knows only the sales and stock from before its first day, its `start`. Recent means end on the
-store's last day with sales before that, so the days that a store has not reported yet never count as days without.
+Recent means end on the store's last day with clean sales, so the days that a store has not reported yet never count
+as days without. A past fortnight is forecast from the sales and stock before its first day, its `start`.
 """
 
 from __future__ import annotations
@@ -34,39 +34,31 @@ def daily_totals(clean_sales: DataFrame) -> DataFrame:
 def forecast_fortnight(
     models: Mapping[int, TreeModel],
     items: DataFrame,
-    days: DataFrame,
+    spans: DataFrame,
     store_ends: DataFrame,
     promos: DataFrame,
     stock: DataFrame,
     stores: DataFrame,
     start: date,
 ) -> DataFrame:
-    """A prediction for each series in `items` and each day from `start`.
+    """A prediction for each series in `items` and each day from `start`, given the spans of its clean sales.
 
     `store_ends` has each store's `last_day`. A store without one has sold nothing, and is left out.
     """
-    aged = join_per_store(days, store_ends).withColumn("age", F.datediff("last_day", "sale_date"))
-    means = aged.where(F.col("age").between(0, max(MEAN_DAYS) - 1)).groupBy(*SERIES).agg(*_recent_means())
+    means = join_per_store(spans, store_ends).groupBy(*SERIES).agg(*map(_mean_of_spans, MEAN_DAYS))
     counts = latest_stock(stock.where(F.col("stock_date") < start)).select(*SERIES, "stock_qty")
     series = of_stores(items, store_ends).select(*SERIES)
     series = series.join(means, list(SERIES), "left").join(counts, list(SERIES), "left")
     end = start + timedelta(days=HORIZON_DAYS - 1)
     ahead = series.withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-    scored = _score(ahead, models, promos.where(F.col("promo_date").between(start, end)), stores)
-    return scored.select(*SERIES, "forecast_date", "prediction")
+    described = _with_day_features(ahead, promos.where(F.col("promo_date").between(start, end)), stores)
+    return described.select(*SERIES, "forecast_date", predicted_units(models).alias("prediction"))
 
 
-def backtest(
-    models: Mapping[int, TreeModel],
-    days: DataFrame,
-    promos: DataFrame,
-    stock: DataFrame,
-    stores: DataFrame,
-    run_date: date,
-) -> DataFrame:
-    """Each store's mean absolute error over all fortnights before the run date, beside that of the 28-day mean.
+def past_examples(days: DataFrame, promos: DataFrame, stock: DataFrame, stores: DataFrame, run_date: date) -> DataFrame:
+    """The days of all fortnights before the run date, each with its `qty` and the features known at its `start`.
 
-    A day is tested if its series had sales rows before the day's fortnight began.
+    A day counts if its series had sales rows before the day's fortnight began.
     """
 
     def start_of(day: str) -> Column:
@@ -94,14 +86,20 @@ def backtest(
         .where("forecast_date IS NOT NULL AND first_day < start")
         .selectExpr(
             *SERIES,
+            "start",
             "forecast_date",
             "qty",
             "counted.stock_qty",
             *(f"IF(means.start = start, means.mean_{length}, NULL) AS mean_{length}" for length in MEAN_DAYS),
         )
     )
+    return _with_day_features(tested, promos, stores)
+
+
+def backtest(models: Mapping[int, TreeModel], examples: DataFrame) -> DataFrame:
+    """Each store's mean absolute error over the examples, beside that of the 28-day mean."""
     return (
-        _score(tested, models, promos, stores)
+        examples.withColumn("prediction", predicted_units(models))
         .groupBy("store_id")
         .agg(
             F.count("*").alias("test_days"),
@@ -117,8 +115,14 @@ def _recent_means() -> list[Column]:
     return [F.avg(F.when(F.col("age") < length, F.col("qty"))).alias(f"mean_{length}") for length in MEAN_DAYS]
 
 
-def _score(days: DataFrame, models: Mapping[int, TreeModel], promos: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the features of the `forecast_date`, and the `prediction`. Off promotion, those features are missing."""
+def _mean_of_spans(length: int) -> Column:
+    """The same mean over the `length` days up to `last_day`, with the days counted and not spelled out."""
+    since = f"date_sub(last_day, {length - 1})"
+    days = f"IF(closes_day AND until >= {since}, datediff(until, greatest(sale_date, {since})) + 1, 0)"
+    return F.expr(f"try_divide(sum(IF(sale_date >= {since}, qty, 0)), sum({days})) AS mean_{length}")
+
+
+def _with_day_features(days: DataFrame, promos: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the features of the `forecast_date`. Off promotion, those of the promotion are missing."""
     promoted = days.join(promos.withColumnRenamed("promo_date", "forecast_date"), [*SERIES, "forecast_date"], "left")
-    features = with_holidays(promoted, stores, "forecast_date").withColumn("weekday", F.weekday("forecast_date"))
-    return features.withColumn("prediction", predicted_units(models))
+    return with_holidays(promoted, stores, "forecast_date").withColumn("weekday", F.weekday("forecast_date"))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import sys
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The models travel to the executors with their code, so those need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfcast.functions.numbers import NOISE
 
 MODEL_FEATURES = (
     "mean_7",
@@ -56,13 +54,31 @@ class TreeModel:
                 borders[level, number] = split["border"]
         return cls(bias, features, borders, leaves)
 
-    def values(self, rows: np.ndarray) -> np.ndarray:
-        """The bias plus one leaf per tree. A missing feature, NaN here, is never above a border."""
+    def leaves_reached(self, rows: np.ndarray) -> np.ndarray:
+        """For each tree, the leaf of each row. A missing feature, NaN here, is never above a border."""
         trees, width = self.leaves.shape
-        leaf = np.tile(np.arange(trees) * width, (len(rows), 1))
+        columns, reached = np.ascontiguousarray(rows.T), np.zeros((trees, len(rows)), np.min_scalar_type(width))
         for level, (features, borders) in enumerate(zip(self.features, self.borders)):
-            leaf += (rows[:, features] > borders) << level
-        return self.bias + self.leaves.take(leaf).sum(axis=1)
+            reached += (columns[features] > borders[:, None]) * reached.dtype.type(2**level)
+        return reached
+
+    def values(self, rows: np.ndarray) -> np.ndarray:
+        """The bias plus one leaf per tree."""
+        return self.bias + np.take_along_axis(self.leaves, self.leaves_reached(rows), axis=1).sum(axis=0)
+
+    def stored_trees(self, leaves: Column) -> Column:
+        """This model's questions in the form of the stored ones, with other leaves, which are given end to end."""
+        width = self.leaves.shape[1]
+        questions = [
+            [{"feature": MODEL_FEATURES[feature], "border": border} for feature, border in zip(*tree)]
+            for tree in zip(self.features.T, self.borders.T)
+        ]
+
+        def stored(splits: Column, tree: Column) -> Column:
+            return F.struct(splits.alias("splits"), F.slice(leaves, tree * width + 1, width).alias("leaves"))
+
+        kind = "array<array<struct<feature: string, border: double>>>"
+        return F.transform(F.from_json(F.lit(json.dumps(questions)), kind), stored)
 
 
 def read_models(stored: DataFrame) -> dict[int, TreeModel | None]:
@@ -71,7 +87,7 @@ def read_models(stored: DataFrame) -> dict[int, TreeModel | None]:
 
 
 def predicted_units(models: Mapping[int, TreeModel]) -> Column:
-    """The value of the store's model for a row with `MODEL_FEATURES`, but at least 0.
+    """The value of the store's model for a row with `MODEL_FEATURES`, or 0 if that is not above noise.
 
     As a column expression, each row would carry a copy of its store's trees through a join.
     """
@@ -83,7 +99,7 @@ def predicted_units(models: Mapping[int, TreeModel]) -> Column:
         units = np.zeros(len(stores))
         for store in np.unique(stores):
             units[stores == store] = models[store].values(rows[stores == store])
-        return pa.array(np.maximum(units, 0))
+        return pa.array(np.where(units < NOISE, 0, units))
 
     return predict("store_id", F.struct(*(F.col(name).cast("double").alias(name) for name in MODEL_FEATURES)))
 

@@ -12,20 +12,28 @@ from shelfcast.actions import collect_bounded, distinct_values, run_together
 from shelfcast.operators import forecast, model_scoring
 from shelfcast.operators import stores as store_files
 from shelfcast.operators.assortment import edition
-from shelfcast.operators.clean_sales import coded_daily_sales, drop_price_code_days, has_special_price
-from shelfcast.operators.joins import join_lookup
+from shelfcast.operators.clean_sales import (
+    clean_spans,
+    drop_price_code_days,
+    has_special_price,
+    latest_spans,
+    sales_runs,
+    spell_out,
+)
+from shelfcast.operators.joins import join_lookup, join_per_store
 from shelfcast.operators.monitoring import run_report
 from shelfcast.operators.promo_calendar import promo_features
 from shelfcast.operators.rows import SERIES, first_received, last_received, select_stores
 from shelfcast.operators.sales import till_rows
 from shelfcast.operators.stock import STOCK_DAY
-from shelfcast.operators.tree_models import read_models
+from shelfcast.operators.tree_models import TreeModel, read_models
+from shelfcast.operators.tree_training import train_store_models
 from shelfcast.plans.loads import LoadedFeeds, forecast_files, published_forecasts
 from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.csv_feeds import FORECASTS, read_feed
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.scratch import checkpoint
+from shelfcast.storage.scratch import checkpoint, with_measured_size, working_tables
 from shelfcast.storage.workspace import Workspace
 
 FEATURE_COLUMNS = (
@@ -44,10 +52,34 @@ FEATURE_COLUMNS = (
 )
 
 
-def read_coded_sales(
+def read_sales_runs(
     feeds: Feeds, known: DataFrame, stores: Sequence[int] | None, day_facts: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    return coded_daily_sales(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
+    return sales_runs(feeds.table("daily_sales"), known, feeds.table("price_history"), stores, day_facts)
+
+
+def read_past_examples(feeds: Feeds, stores: Sequence[int], run_date: date) -> DataFrame:
+    days = checkpoint(model_scoring.daily_totals(clean_daily_sales(feeds.spark, feeds.data_dir, stores=stores)))
+    promos = promo_features(feeds.table("promo_calendar", stores), feeds.table("daily_sales", stores))
+    stock, store_list = feeds.table("stock_levels", stores), feeds.table("stores", stores)
+    return model_scoring.past_examples(days, promos, stock, store_list, run_date)
+
+
+def or_switched_on(feeds: Feeds, stores: Sequence[int] | None) -> Sequence[int]:
+    """The listed stores, or without a list those whose forecast is switched on."""
+    if stores is not None:
+        return stores
+    return distinct_values(store_files.forecast_stores(feeds.table("stores")), "store_id")
+
+
+def read_published(workspace: Workspace, stores: Sequence[int], run_date: date | None = None) -> DataFrame:
+    """The rows of the stores' forecast files. Given a run date, it refuses files that are for another fortnight."""
+    lines = published_forecasts(workspace).read(stores)
+    if run_date is not None:
+        starts = collect_bounded(lines.groupBy("store_id").agg(F.min("date")))
+        if stale := sorted(store for store, start in starts if start != run_date):
+            raise ValueError(f"the forecasts of stores {stale} do not begin on {run_date}")
+    return lines.selectExpr("store_id", "Item AS item_id", "date AS forecast_date", "double(prediction)")
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +96,7 @@ def city_weather_history(spark: SparkSession, data_dir: str, *, city: str | None
 def clean_daily_sales(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
     """Prepare sales for forecasting: net of markdowns, with online sales and empty days, without special prices."""
     feeds = Feeds(spark, data_dir)
-    return drop_price_code_days(read_coded_sales(feeds, edition(feeds.table("assortment"), "known"), stores))
+    return drop_price_code_days(spell_out(read_sales_runs(feeds, edition(feeds.table("assortment"), "known"), stores)))
 
 
 def forecast_feature_table(
@@ -76,12 +108,12 @@ def forecast_feature_table(
     """
     feeds = LoadedFeeds(spark, data_dir, out_dir)
     workspace = feeds.workspace
-    stores, state, store_list = _or_switched_on(feeds, stores), ChainState(feeds, workspace), feeds.table("stores")
+    stores, state, store_list = or_switched_on(feeds, stores), ChainState(feeds, workspace), feeds.table("stores")
     known = state.known_assortment(stores)
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
     day_facts = [_stock_by_sale_day(feeds, stores), promos.withColumnRenamed("promo_date", "sale_date")]
     features = (
-        read_coded_sales(feeds, known, stores, day_facts)
+        spell_out(read_sales_runs(feeds, known, stores, day_facts))
         .transform(drop_price_code_days)
         .transform(join_lookup, first_received(known, SERIES, "item_class"), SERIES, "left")
         .transform(store_files.with_holidays, store_list, "sale_date")
@@ -105,7 +137,7 @@ def demand_forecast(
     Models and forecasts are saved apart from those of the daily run.
     """
     feeds = LoadedFeeds(spark, data_dir, out_dir)
-    workspace, stores = feeds.workspace, _or_switched_on(feeds, stores)
+    workspace, stores = feeds.workspace, or_switched_on(feeds, stores)
     store_list = feeds.table("stores", stores)
     origin = run_date - timedelta(days=forecast.HORIZON_DAYS + 1)
     sales = till_rows(feeds.table("daily_sales", stores)).where(F.col("sale_date") <= origin)
@@ -127,39 +159,41 @@ def daily_forecast_run(
     *,
     run_date: date = DEFAULT_RUN_DATE,
     stores: Sequence[int] | None = None,
+    models_in: str | None = None,
     train_missing: bool = False,
     retrain: bool = False,
 ) -> DataFrame:
     """Update promotions, then forecast the fortnight from the run date and write it as CSV per store.
 
     `stores` defaults to those switched on. Each store's listed items are scored with its stored model, from its
-    clean sales up to the last day that it has reported. With `train_missing`, or in a chain that has no table of
+    clean sales up to the last day that it has reported. A model that `store_model_training` saved in the output folder
+    `models_in` takes the place of the stored one. With `train_missing`, or in a chain that has no table of
     stored models, a store without a usable one gets a linear model, which later runs reuse unless told to `retrain`.
 
     `forecast_status` says for each store why it has no file, if so. The inbox is consumed last, so a stopped run is
     simply started again.
     """
     feeds = LoadedFeeds(spark, data_dir, out_dir)
-    workspace, stores = feeds.workspace, _or_switched_on(feeds, stores)
+    workspace, stores = feeds.workspace, or_switched_on(feeds, stores)
     state, inbox = ChainState(feeds, workspace), PromoInbox(feeds, workspace, stores)
     run_together(spark, lambda: state.refresh_assortment(run_date, stores), lambda: state.apply_inbox(inbox))
 
-    stored = read_models(feeds.table("forecast_models", stores))
+    stored = _models(feeds, stores, models_in)
     usable = {store: model for store, model in stored.items() if model}
     may_train = train_missing or retrain or not feeds.has("forecast_models")
     trained = [store for store in stores if may_train and store not in usable]
 
     items, store_list = state.known_assortment(stores), feeds.table("stores", stores)
-    coded = read_coded_sales(feeds, items, stores, [_stock_by_sale_day(feeds, stores)] if trained else [])
-    clean = drop_price_code_days(coded).where(F.col("sale_date") < run_date)
-    ends = checkpoint(clean.groupBy("store_id").agg(F.max("sale_date").alias("last_day")))
+    runs = read_sales_runs(feeds, items, stores, [_stock_by_sale_day(feeds, stores)] if trained else [])
+    spans = with_measured_size(latest_spans(clean_spans(runs), max(model_scoring.MEAN_DAYS)))
+    ends = spans.groupBy("store_id").agg(F.max("until").alias("last_day"))
     promos = promo_features(state.calendar(stores), feeds.table("daily_sales", stores))
-    days, stock = model_scoring.daily_totals(clean), feeds.table("stock_levels", stores)
+    stock = feeds.table("stock_levels", stores)
     predictions = model_scoring.forecast_fortnight(
-        usable, select_stores(items, usable), days, ends, promos, stock, store_list, run_date
+        usable, select_stores(items, usable), spans, ends, promos, stock, store_list, run_date
     )
     if trained:
-        linear = _trained_forecast(workspace, coded, promos, ends, store_list, trained, run_date, retrain)
+        linear = _trained_forecast(workspace, spell_out(runs), promos, ends, store_list, trained, run_date, retrain)
         predictions = predictions.union(linear)
 
     published = _publish(workspace, predictions, stores)
@@ -190,22 +224,51 @@ def forecast_run_report(
     return run_report(statuses, files, read_feed(files, FORECASTS))
 
 
-def stored_model_backtest(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Replay each store's stored model over every past fortnight, and show whether it beats the recent mean."""
+def stored_model_backtest(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, models_in: str | None = None
+) -> DataFrame:
+    """Replay each store's stored model over every past fortnight, and show whether it beats the recent mean.
+
+    A model that `store_model_training` saved in the output folder `models_in` takes the place of the stored one.
+    """
     feeds = Feeds(spark, data_dir)
-    stored = read_models(feeds.table("forecast_models", _or_switched_on(feeds, None)))
-    usable = {store: model for store, model in stored.items() if model}
-    stores = sorted(usable)
-    days = model_scoring.daily_totals(clean_daily_sales(spark, data_dir, stores=stores))
-    promos = promo_features(feeds.table("promo_calendar", stores), feeds.table("daily_sales", stores))
-    stock = feeds.table("stock_levels", stores)
-    return model_scoring.backtest(usable, checkpoint(days), promos, stock, feeds.table("stores", stores), run_date)
+    usable = {store: model for store, model in _models(feeds, or_switched_on(feeds, None), models_in).items() if model}
+    return model_scoring.backtest(usable, read_past_examples(feeds, sorted(usable), run_date))
 
 
-def _or_switched_on(feeds: Feeds, stores: Sequence[int] | None) -> Sequence[int]:
-    if stores is not None:
-        return stores
-    return distinct_values(store_files.forecast_stores(feeds.table("stores")), "store_id")
+def store_model_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    stores: Sequence[int] | None = None,
+) -> DataFrame:
+    """Train each store a new tree model on its past fortnights, and save it apart from the stored ones.
+
+    `stores` defaults to those switched on. The last fortnight before the run date is held out: `test_days` counts
+    its examples, which never affect a model. The models go to `store_models`, where a rerun replaces only its own
+    stores'. Pass `out_dir` as `models_in` to the daily run or the backtest to score with them.
+    """
+    feeds = Feeds(spark, data_dir)
+    stores = or_switched_on(feeds, stores)
+    is_held_out = F.col("start") == run_date - timedelta(days=forecast.HORIZON_DAYS)
+    with working_tables(spark) as store:
+        examples = store(read_past_examples(feeds, stores, run_date))
+        days = examples.groupBy("store_id").agg(
+            F.count_if(~is_held_out).alias("train_days"), F.count_if(is_held_out).alias("test_days")
+        )
+        trained = train_store_models(examples.where(~is_held_out))
+        models = join_per_store(trained, days).select(*days.columns, "bias", "trees")
+        return Workspace(spark, out_dir).store_table("store_models").save(models, stores)
+
+
+def _models(feeds: Feeds, stores: Sequence[int], models_in: str | None) -> dict[int, TreeModel | None]:
+    """Each store's model as trained into the output folder `models_in`, or else as stored; None if it is unusable."""
+    models = read_models(feeds.table("forecast_models", stores))
+    if models_in is not None:
+        models |= read_models(Workspace(feeds.spark, models_in).store_table("store_models").read(stores))
+    return models
 
 
 def _stock_by_sale_day(feeds: Feeds, stores: Sequence[int]) -> DataFrame:
@@ -230,6 +293,7 @@ def _trained_forecast(
     models, origin = workspace.store_table("forecast_models"), run_date - timedelta(days=1)
     untrained = [store for store in stores if retrain or not models.has_partitions([store])]
     history = coded.withColumn("usable", ~has_special_price() & F.expr("(stock_qty <= 0 AND qty <= 0) IS NOT TRUE"))
+    store_ends = store_ends.withColumn("last_day", F.least("last_day", F.lit(origin)))
     outlooks = forecast.series_outlooks(history, promos, store_ends, origin, for_training=bool(untrained))
     if untrained:
         models.replace(select_stores(forecast.train_models(outlooks, store_list, origin), untrained), untrained)
@@ -240,8 +304,8 @@ def _publish(workspace: Workspace, predictions: DataFrame, stores: Sequence[int]
     """Replace the stores' forecast files, with numbers as plain decimals, and return the rows that they hold."""
     plain = f"format_number(prediction, '0.{'#' * 20}') AS prediction"
     lines = predictions.selectExpr("store_id", "forecast_date AS date", "item_id AS Item", plain)
-    saved = published_forecasts(workspace).save(lines, stores)
-    return saved.selectExpr("store_id", "Item AS item_id", "date AS forecast_date", "double(prediction)")
+    published_forecasts(workspace).replace(lines, stores)
+    return read_published(workspace, stores)
 
 
 def _save_statuses(

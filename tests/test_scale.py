@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from shelfcast import plain_sql
 from shelfcast.jobs import JOBS
 from shelfcast.operators import episodes, item_links, ledger, promo_documents
-from shelfcast.operators.clean_sales import coded_daily_sales
+from shelfcast.operators.clean_sales import sales_runs, spell_out
 from shelfcast.operators.joins import join_lookup, join_on_dates
-from shelfcast.operators.promo_calendar import rebuild_promo_calendar
+from shelfcast.operators.promo_calendar import explode_promos, rebuild_promo_calendar
 from shelfcast.plans import demand, planning
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
@@ -121,6 +121,32 @@ def test_the_offers_of_one_crowded_series_are_rebuilt_by_many_tasks(large):
     assert sum(days_per_task) == 739 and max(days_per_task) < 739 / 3
 
 
+def test_the_days_of_an_offer_without_an_end_are_made_by_many_tasks(large):
+    days = explode_promos(offers(large, 1, "DATE '2020-01-15'", "DATE '9999-12-31'"))
+    per_task = days.groupBy(F.spark_partition_id()).agg(F.count("*").alias("days"), F.max("promo_day").alias("last"))
+    counts, last_numbers = zip(*values(per_task, "days", "last"))
+    assert sum(counts) == max(last_numbers) == 2_914_621 and max(counts) < sum(counts) / 3
+
+
+def test_the_daily_run_makes_no_row_for_an_empty_day(large, small_chain, plans):
+    JOBS["daily_forecast_run"](large, small_chain).toArrow()
+    assert [plan for plan in plans if "empty_days" in plan]
+    assert not re.findall(r"Generate explode\(sequence\(0, empty_days", "\n".join(plans))
+
+
+def test_clean_sales_store_no_plain_till_day_and_sort_once(large, sample_chain, monkeypatch):
+    sizes, stored = [], scratch._stored
+
+    def counting(rows: DataFrame, path: str) -> DataFrame:
+        sizes.append((rows := stored(rows, path)).count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_stored", counting)
+    plan = plan_of(JOBS["clean_daily_sales"](large, sample_chain))
+    assert len(sizes) == 1 and sizes[0] < Feeds(large, sample_chain).table("daily_sales").count() / 3
+    assert plan.count("Sort [") == 1 and "ExistingRDD" not in plan
+
+
 def test_offers_without_an_end_are_followed_only_as_far_as_a_rival_can_begin(large, monkeypatch):
     followed = []
 
@@ -179,7 +205,7 @@ def test_no_task_gets_the_bulk_of_a_crowded_series_whose_rows_stay_apart(large,
         *(f"double(id) AS {name}" for name in ("qty", "price_base", "sum_total")),
     )
     feeds = Feeds(large, empty_chain)
-    cleaned = coded_daily_sales(till, feeds.table("assortment"), feeds.table("price_history"))
+    cleaned = spell_out(sales_runs(till, feeds.table("assortment"), feeds.table("price_history")))
     rows_per_task = values(cleaned.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(rows_per_task) == 200_000
     assert max(rows_per_task) < 50_000
@@ -205,10 +231,26 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(large, joi
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_large_store_is_written_by_many_tasks_and_a_small_one_to_one_file(large, out_dir):
+@pytest.mark.parametrize("file_format, one_file_each", [("parquet", False), ("csv", False), ("csv", True)])
+def test_a_large_store_is_written_by_many_tasks_and_a_small_one_to_one_file(large, out_dir, file_format, one_file_each):
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = large.range(300_000, numPartitions=8).selectExpr("id", "IF(id % 1000 = 0, 57, 1354) AS store_id")
-    Workspace(large, out_dir).store_table("rows").replace(rows)
-    files = [path.parent.name for path in Path(out_dir).rglob("*.parquet")]
+    table = Workspace(large, out_dir).table("rows", "store_id", file_format=file_format, one_file_each=one_file_each)
+    assert_same_rows(table.save(rows), rows)
+    files = [path.parent.name for path in Path(out_dir).rglob(f"*.{file_format}")]
     assert files.count("store_id=57") == 1
-    assert files.count("store_id=1354") >= 4
+    assert files.count("store_id=1354") == 1 if one_file_each else files.count("store_id=1354") >= 4
+
+
+def test_a_few_upserted_rows_cause_no_shuffle_and_many_only_that_of_their_partitions(spark, large, out_dir):
+    rows = spark.range(100_000).selectExpr("id % 2 AS store_id", "id AS item_id", "0 AS value")
+    table = Workspace(spark, out_dir).store_table("rows")
+    table.upsert(rows, ["item_id"])
+    for value in (1, 2):
+        table.upsert(rows.where("item_id = 1").withColumn("value", F.lit(value)), ["item_id"])
+    assert values(table.read().groupBy("value").count(), "value", "count") == [(0, 99_999), (2, 1)]
+    assert not re.findall(r"\bExchange|Sort|Window", plan_of(table.read()))
+
+    unbroadcast = Workspace(large, out_dir).table("rows")
+    assert not re.findall("Exchange|Join", plan_of(unbroadcast.read([0])))
+    assert_same_rows(unbroadcast.read(), table.read())
