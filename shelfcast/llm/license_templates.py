@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -13,8 +14,13 @@ class LicenseTemplate(NamedTuple):
     name: str = ""
 
 
+# The published texts of the long licences, each in a file named by its SPDX identifier.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+
 # The ways in which a notice introduces a licence.
 LEAD_INS = ("licensed under", "released under", "distributed under", "available under", "under the terms of")
+# The last word of what turns such a notice into its opposite, as in "no longer" and "isn't".
+DENIALS = ("not", "never", "longer", "t")
 
 # The usual names of licences, by SPDX identifier. An identifier without a version is for notices that give none.
 LICENSE_NAMES = {
@@ -98,7 +104,10 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Gen
 
 
 def standard_templates() -> list[LicenseTemplate]:
-    """The texts above, a notice for every lead-in and name, and every SPDX tag."""
+    """The texts above, the full texts, a notice for every lead-in and name, and every SPDX tag.
+
+    A full text shares far more bigrams with its copy than any notice does, and so outranks those that it quotes.
+    """
     lesser_header = GPL_HEADER.replace("General Public", "Lesser General Public")
     affero_header = GPL_HEADER.replace("General Public", "Affero General Public")
     texts = [
@@ -114,6 +123,7 @@ def standard_templates() -> list[LicenseTemplate]:
         LicenseTemplate("AGPL-3.0", affero_header.format(version=3), "version 3 of"),
         LicenseTemplate("All-Rights-Reserved", "All rights reserved", "All rights reserved"),
     ]
+    texts += [LicenseTemplate(path.stem, path.read_text("utf-8")) for path in sorted(FULL_TEXTS.glob("*.txt"))]
     notices = [
         LicenseTemplate(license_id, f"{lead_in} {article} {name}", f"{article or lead_in} {name}")
         for license_id, names in LICENSE_NAMES.items()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.llm.arrays import bounds_of, opens_run, owners_of, ranges, run_bounds, tally
-from shelfcast.llm.license_templates import LicenseTemplate, standard_templates
+from shelfcast.llm.license_templates import DENIALS, LEAD_INS, LicenseTemplate, standard_templates
 from shelfcast.llm.tasks import annotate
 from shelfcast.llm.words import plain_words, window_hashes
 
@@ -32,7 +32,8 @@ def scan_licenses(
 
     Case, punctuation, comment marks, line breaks and the spelling "licence" make no difference. Matches do not
     overlap, and are ordered by evidence, the shared bigrams times the coefficient; ties go by identifier, then by
-    place. The first gives `license`. Places count runs of letters and digits from 0, the end excluded.
+    place. The first gives `license`. Places count runs of letters and digits from 0, the end excluded. What
+    follows "not licensed", "never released" and the like is no match.
 
     A null or empty text, like any without a match, gets a null licence, a coefficient of 0 and no matches. Rows are
     independent, columns of these names are replaced, and an empty table stays empty.
@@ -90,6 +91,8 @@ class _TemplateIndex:
             raise ValueError("a scan needs templates, each of two words or more")
         self.sets = [np.unique(wording) for wording in wordings]
         self.names = [np.unique(name) for name in _bigram_lists([template.name for template in templates])]
+        denials = (f"{denial} {lead_in.split()[0]}" for denial in DENIALS for lead_in in LEAD_INS)
+        self.denials = set(np.concatenate(_bigram_lists(list(denials))).tolist())
         sizes = np.array([len(bigrams) for bigrams in self.sets])
         self.least = np.ceil(sizes * ratio - 1e-9)
         self.longest = [int(len(wording) / ratio + 1e-9) for wording in wordings]
@@ -135,5 +138,5 @@ class _TemplateIndex:
             shared = np.cumsum(is_new & in_template[span])
             dice = 2 * shared / (np.cumsum(is_new) + len(wanted)) * (np.cumsum(is_new & in_name[span]) == len(name))
             last = int(dice.argmax())
-            if dice[last] >= self.threshold:
+            if dice[last] >= self.threshold and self.denials.isdisjoint(bigrams[max(first - 2, 0) : first].tolist()):
                 yield _Match(self.licenses[template], float(dice[last]), first, first + last + 2, int(shared[last]))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations, pairwise
+from pathlib import Path
 
+import pyarrow
 import pytest
 
 from shelfcast.llm import license_templates as known
@@ -30,10 +33,24 @@ def test_edits_are_tolerated_but_another_name_or_version_is_not(spark):
         "Licensed under the Example License, Version 2.0.": None,
         "She studied at MIT and lost her driving license under the bridge.": None,
         known.MIT_TEXT[:300]: None,
+        "This is not licensed under the MIT License.": None,
+        "It isn't released under the MIT License but released under the ISC License.": "ISC",
     }
     assert in_order(scan_licenses(documents(spark, cases)), "license") == list(cases.values())
 
 
+def test_a_long_licence_outranks_those_that_it_mentions_with_or_without_its_appendix(spark):
+    names = ("Apache-2.0", "GPL-2", "GPL-3", "LGPL-2", "MPL-1.1")
+    installed = {Path("/usr/share/common-licenses", name): name if "." in name else f"{name}.0" for name in names}
+    installed |= dict.fromkeys(Path(pyarrow.__file__).parents[1].glob("pyarrow-*/**/LICENSE.txt"), "Apache-2.0")
+    cases = {}
+    for path in filter(Path.exists, installed):
+        whole = path.read_text("utf-8")
+        terms = whole.partition("END OF TERMS AND CONDITIONS")[0]
+        cases |= dict.fromkeys([whole, terms, re.sub(r"(?m)^.*\bpatent.*$", "", terms)], installed[path])
+    assert cases and in_order(scan_licenses(documents(spark, cases)), "license") == list(cases.values())
+
+
 def test_all_matches_are_listed_with_their_places_and_ties_go_by_identifier(spark):
     text = "All rights reserved. Released under the MIT License, or released under the ISC License."
     assert in_order(scan_licenses(documents(spark, [text])), "license_matches") == [
