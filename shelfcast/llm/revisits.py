@@ -53,16 +53,21 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     Also returns `record_id`, `url`, `canonical_url`, `captured_at`, `original_id` and `original_at`. Repeated
     revisits give repeated rows. Other records and columns are ignored, and an empty table gives an empty result.
+
+    Records may have been lost where an archive is damaged. So each such place gives a row too, with the outcome
+    "damaged_archive" and `<path>#<record_no>` as its `record_id`.
     """
     says_unchanged = F.coalesce(F.col("profile").contains("server-not-modified"), F.col("status") == 304)
     is_revisit = (F.col("record_type") == "revisit") & says_unchanged
     is_whole = ~F.col("is_partial").eqNullSafe(True) & F.col("payload").isNotNull()
     is_original = (F.col("record_type") == "response") & (F.col("status") == 200) & is_whole
+    is_damage = F.col("error").isNotNull()
     with working_tables(records.sparkSession) as store:
         captures = store(
-            records.where(is_revisit | is_original).select(
+            records.where(is_revisit | is_original | is_damage).select(
                 F.monotonically_increasing_id().alias("row"),
-                "record_id",
+                F.expr("IF(error IS NULL, record_id, concat_ws('#', path, record_no)) AS record_id"),
+                is_damage.alias("is_damage"),
                 "url",
                 canonical_url(F.col("url")).alias("canonical_url"),
                 "captured_at",
@@ -76,7 +81,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         stored = F.struct("record_id", "captured_at", "headers", "payload_digest", "payload_bytes", "payload_sha256")
         originals = captures.where("NOT is_revisit")
         originals = originals.select(F.col("row").alias("original_row"), stored.alias("original"))
-        revisits = captures.where("is_revisit").join(_latest_earlier(captures, store), "row", "left")
+        revisits = captures.where("is_revisit OR is_damage").join(_latest_earlier(captures, store), "row", "left")
         # A revisit without an original points at itself, which matches nothing and crowds no task with nulls.
         revisits = revisits.withColumn("original_row", F.coalesce("original_row", "row"))
         paired = revisits.join(originals, "original_row", "left")
@@ -104,9 +109,13 @@ def resolve_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_payloads(revisits: DataFrame, records: DataFrame) -> DataFrame:
-    """The resolved ones among the results of `resolve_revisits`, each with the `payload` of its original."""
+    """The resolved ones among the results of `resolve_revisits`, each with the `payload` of its original.
+
+    Repeated revisits stay, repeated or null bodies add no rows, and a column named `payload` is replaced.
+    """
     bodies = records.where("record_type = 'response'").select(F.sha2("payload", 256).alias("payload_sha256"), "payload")
-    return revisits.join(with_measured_size(bodies.dropDuplicates(["payload_sha256"])), "payload_sha256")
+    bodies = with_measured_size(bodies.dropDuplicates(["payload_sha256"]))
+    return revisits.drop("payload").join(bodies, "payload_sha256")
 
 
 def merge_headers(stored: Column, fresh: Column) -> Column:
@@ -165,7 +174,8 @@ def _outcome() -> Column:
     comparable = algorithm("payload_digest") == algorithm("original.payload_digest")
     same_digest = F.when(comparable, F.lower("payload_digest") == F.lower("original.payload_digest"))
     return (
-        F.when(F.isnull("canonical_url") | F.isnull("captured_at"), "unplaced")
+        F.when(F.col("is_damage"), "damaged_archive")
+        .when(F.isnull("canonical_url") | F.isnull("captured_at"), "unplaced")
         .when(F.isnull("original"), "no_earlier_response")
         .when(~same_version | ~same_digest, "validator_mismatch")
         .when(same_version | same_digest, "resolved")

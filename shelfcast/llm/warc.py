@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -23,6 +22,8 @@ _BATCH_BYTES = 8 << 20
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\n]*\n?")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_CHUNK_BYTES = 1 << 14
 CRLF = "\r\n"
 
 
@@ -43,7 +44,8 @@ def read_records(files: DataFrame, path: str = "path", content: str = "content")
     `profile`, `payload_digest`, `is_partial`, the HTTP `status`, `headers` and `payload` as sent, and `error`. Header
     names are in lower case, and the values of a repeated header are joined by line feeds. What a record lacks is null.
 
-    A damaged file gives its records up to the damage, then one row with an `error`. A null or empty file gives none.
+    Each damaged stretch of a file gives one row with an `error`, and reading goes on at the next record header or
+    gzip member. A null or empty file gives no rows.
     """
     archives = files.select(F.col(path).alias("path"), F.col(content).cast("binary").alias("source"))
     return _read(archives, lambda archive: io.BytesIO(archive or b""))
@@ -110,21 +112,55 @@ def format_record(
 
 def _records(source: io.IOBase) -> Iterator[tuple]:
     """Each record's fields, status, headers, payload and error. A failed read is no damage: it fails the task."""
-    archive = io.BufferedReader(source)
-    try:
-        stream = gzip.GzipFile(fileobj=archive, mode="rb") if archive.peek(2).startswith(b"\x1f\x8b") else archive
-        for line in stream:
-            if line.isspace():
-                continue
-            if not line.startswith(b"WARC/"):
-                raise ValueError("a record does not begin with a WARC version")
-            fields = _named_values(b"".join(takewhile(bytes.strip, stream)))
-            block = _read_exactly(stream, int(fields.get("content-length", "")))
-            yield fields, *_http_response(block), None
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield None, None, None, None, str(error)
-    finally:
-        archive.close()
+    with io.BufferedReader(source) as archive:
+        stream = io.BufferedReader(_GzipMembers(archive)) if archive.peek(3).startswith(_GZIP_START) else archive
+        is_reported = False
+        while True:
+            try:
+                if (record := _next_record(stream)) is None:
+                    return
+                is_reported = False
+                yield *record, None
+            except (ValueError, zlib.error) as error:
+                if not is_reported:
+                    yield None, None, None, None, str(error)
+                is_reported = True
+
+
+def _next_record(stream: io.BufferedReader) -> tuple | None:
+    if (line := next(filter(bytes.strip, stream), None)) is None:
+        return None
+    if not line.startswith(b"WARC/"):
+        raise ValueError("a record does not begin with a WARC version")
+    fields = _named_values(b"".join(takewhile(bytes.strip, stream)))
+    return fields, *_http_response(_read_exactly(stream, int(fields.get("content-length", ""))))
+
+
+class _GzipMembers(io.RawIOBase):
+    """The content of a row of gzip members. After raising an error for a damaged one, it can be read on."""
+
+    def __init__(self, source: io.BufferedReader):
+        self._source, self._pending, self._member = source, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            self._pending += self._source.read(_GZIP_CHUNK_BYTES - len(self._pending))
+            if not self._pending and self._member is None:
+                return 0
+            packed, member = self._pending, self._member or zlib.decompressobj(zlib.MAX_WBITS | 16)
+            # Should this member fail, the next attempt is where another may begin, also across the chunk's end.
+            further = packed.find(_GZIP_START, 1)
+            self._pending, self._member = packed[further if further > 0 else max(len(packed) - 2, 1) :], None
+            content = member.decompress(packed, len(buffer))
+            if not (packed or content or member.eof):
+                raise ValueError("a gzip member is cut off")
+            self._pending, self._member = (member.unused_data, None) if member.eof else (member.unconsumed_tail, member)
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
 
 
 def _read_exactly(stream: io.IOBase, length: int) -> bytes:

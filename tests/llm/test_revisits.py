@@ -6,6 +6,7 @@ import gzip
 import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.revisits import resolve_archives, resolve_revisits, with_payloads
@@ -61,6 +62,24 @@ def test_archives_are_read_from_files_up_to_any_damage(spark, tmp_path):
     assert [bool(row.error) for row in unreadable.collect()] == [True] * 2
 
 
+@pytest.mark.parametrize(
+    "pack, damage",
+    [
+        (bytes, b"junk\r\nmore junk\r\n"),
+        (bytes, b"WARC/1.1\r\nContent-Length: many\r\n\r\nlost\r\n"),
+        (gzip.compress, gzip.compress(b"junk\r\n")),
+        (gzip.compress, gzip.compress(record("lost", 0, 304))[:-8] + bytes(8)),
+        (gzip.compress, gzip.compress(record("lost", 0, 304))[:11]),
+        (gzip.compress, random.Random(0).randbytes(50_000)),
+    ],
+    ids=range(6),
+)
+def test_damage_is_reported_and_the_revisits_after_it_are_resolved(spark, pack, damage):
+    first, *later = (pack(record(name, at, 304 if at else 200, 'ETag: "1"')) for at, name in enumerate("abc"))
+    found = resolve_revisits(crawl(spark, b"".join([first, damage, *later]))).select("record_id", "outcome")
+    assert sorted(found.collect()) == [("0#1", "damaged_archive"), ("b", "resolved"), ("c", "resolved")]
+
+
 def test_archives_are_streamed_whatever_their_size_and_name(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
@@ -101,7 +120,8 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
     outcomes = {row.record_id: row.outcome for row in resolved.collect()}
     assert [outcomes.pop(row.record_id) for row in sorted(crawl(spark, *revisits).collect())] == list(revisits.values())
     assert not outcomes
-    pages = {row.record_id: row for row in with_payloads(resolved, records).collect()}
+    with_bodies = with_payloads(resolved.withColumn("payload", F.lit("own")), records)
+    pages = {row.record_id: row for row in with_bodies.collect()}
     assert [(name, page.payload) for name, page in sorted(pages.items())] == [("date", b"page"), ("weak tag", b"page")]
     merged = {"etag": 'W/"1"', "last-modified": "Friday", "content-length": "4", "expires": "soon", "age": "5"}
     assert pages["weak tag"].headers == merged
