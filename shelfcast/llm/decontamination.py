@@ -29,7 +29,8 @@ from shelfcast.session import empty_table
 from shelfcast.storage.scratch import with_measured_size
 
 BLOCK_BYTES = 4 << 20
-_LEAKS = "doc_id long, item_id long, cosine double, overlap double, answer_found boolean, near_word long"
+_LEAKS = """doc_id long, item_id long, cosine double, overlap double, answer_found boolean, near_word long,
+    is_leak boolean"""
 _SCORES_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 4096
 
@@ -75,7 +76,10 @@ def find_leaks(
 
     In a script without spaces a word is a whole clause. So an item of fewer than `rule.quoted_words` words is also
     found by its exact letters, wherever words begin and end, if it has `rule.least_letters`. An item with neither
-    so many letters nor `rule.least_words` words is not searched for.
+    so many letters nor `rule.least_words` words is found by its exact words. That is a leak if its answer is near and
+    the two together are long enough. Otherwise ordinary prose may hold it by chance, and `is_leak` is false.
+
+    A text is never split, and takes some tens of bytes in its task for each of its own.
     """
     corpus = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_column(text).alias("text"))
     answers = text_column(answer) if answer else F.lit(None).cast("string")
@@ -95,26 +99,31 @@ def find_leaks(
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Add `contaminated` to every row, with the `item_id` and `overlap` of its closest leak: null and 0 if none.
 
+    `short_matches` counts the items that it holds although they are too short to prove anything.
     Of equally close items the smaller id is named. Rows with the same id, or with none, share their verdict.
     Columns of these names are replaced.
     """
-    key, closest = unused_name(), unused_name()
+    key, closest, short = unused_name(), unused_name(), unused_name()
     by_closeness = F.struct((-F.col("overlap")).alias("lack"), "item_id", "overlap")
-    verdicts = leaks.groupBy(F.col("doc_id").alias(key)).agg(F.min(by_closeness).alias(closest))
+    verdicts = leaks.groupBy(F.col("doc_id").alias(key)).agg(
+        F.min(F.when(F.col("is_leak"), by_closeness)).alias(closest),
+        F.count_distinct(F.when(~F.col("is_leak"), F.struct("item_id"))).alias(short),
+    )
     flagged = docs.join(with_measured_size(verdicts), F.col(doc_id).eqNullSafe(F.col(key)), "left")
     return flagged.withColumns(
         {
             "contaminated": F.col(closest).isNotNull(),
             "item_id": F.col(closest)["item_id"],
             "overlap": F.coalesce(F.col(closest)["overlap"], F.lit(0.0)),
+            "short_matches": F.coalesce(F.col(short), F.lit(0)),
         }
-    ).drop(key, closest)
+    ).drop(key, closest, short)
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """The rows, with all their columns, that `flag_contaminated` would not flag."""
     key = unused_name()
-    ids = with_measured_size(leaks.select(F.col("doc_id").alias(key)).distinct())
+    ids = with_measured_size(leaks.where("is_leak").select(F.col("doc_id").alias(key)).distinct())
     return docs.join(ids, F.col(doc_id).eqNullSafe(F.col(key)), "left_anti")
 
 
@@ -151,6 +160,8 @@ class _Searcher:
         short = np.flatnonzero((counts > 0) & (counts < max(rule.quoted_words, rule.least_words)))
         short = short[[_letter_count(letters[bounds[item] : bounds[item + 1]]) >= rule.least_letters for item in short]]
         self.spellings = Excerpts(letters, bounds, bounds[short], np.diff(bounds)[short])
+        tiny = np.setdiff1d(np.flatnonzero((counts > 0) & (counts < rule.least_words)), short)
+        self.tiny_items = Excerpts(self.words.hashes, self.words.bounds, self.words.bounds[tiny], counts[tiny])
 
     def leaks(self, docs: pa.RecordBatch) -> list:
         words = plain_words(docs["text"])
@@ -162,12 +173,16 @@ class _Searcher:
                 tried.add(place)
                 overlap, has_answer, is_leak = self._compare(item, _hashes(words, doc), start)
                 if is_leak and overlap > closest:
-                    best[doc, item] = cosine, overlap, has_answer, max(start, 0)
+                    best[doc, item] = cosine, overlap, has_answer, max(start, 0), True
         for cosine, doc, item, start in self._spelled(words, passages):
             if best.get((doc, item), (0, 0))[1] < 1:
-                best[doc, item] = cosine, 1.0, self._spells_answer(item, words, doc, start), start
+                best[doc, item] = cosine, 1.0, self._spells_answer(item, words, doc, start), start, True
+        for cosine, doc, item, start in self._mentioned(words, passages):
+            has_answer = len(_hashes(self.answers, item)) > 0 and self._spells_answer(item, words, doc, start)
+            if (doc, item) not in best or has_answer > best[doc, item][2]:
+                best[doc, item] = cosine, 1.0, has_answer, start, has_answer and self._is_long_with_answer(item)
         rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
-        return list(zip(*rows)) or [[]] * 6
+        return list(zip(*rows)) or [[]] * 7
 
     def _similar(self, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
         """The cosine, document, item and the item's start in the document for all close passages, closest first."""
@@ -200,6 +215,20 @@ class _Searcher:
             cosines = self._cosines(terms, self.all_passages.terms[self.all_passages.holding(items, 0)])
             yield from zip(cosines.tolist(), docs.tolist(), items.tolist(), starts.tolist())
 
+    def _mentioned(self, words: Words, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+        """The same wherever the words of an item stand that is too short for any of those."""
+        for places, sources in self.tiny_items.find(words.hashes, words.bounds):
+            docs, items = words.text_of(places), self.words.text_of(sources)
+            starts = places - words.bounds[docs]
+            terms = passages.terms[passages.holding(docs, starts)]
+            cosines = self._cosines(terms, self.all_passages.terms[self.all_passages.holding(items, 0)])
+            yield from zip(cosines.tolist(), docs.tolist(), items.tolist(), starts.tolist())
+
+    def _is_long_with_answer(self, item: int) -> bool:
+        n_words = len(_hashes(self.words, item)) + len(_hashes(self.answers, item))
+        letters = np.frombuffer(_letters(self.words, item) + _letters(self.answers, item), np.uint8)
+        return n_words >= self.rule.least_words or _letter_count(letters) >= self.rule.least_letters
+
     def _spells_answer(self, item: int, words: Words, doc: int, start: int) -> bool:
         """Whether the letters of its answer are near a whole item. Without an answer, its own closing words are."""
         end = start + len(_hashes(self.words, item)) + PASSAGE_WORDS + len(_hashes(self.answers, item))

@@ -96,6 +96,7 @@ def longest_repeats(
 
     Returns `doc_id` and `repeat_words`, the greatest of those lengths at which the document has a window that
     occurs twice in the corpus. Documents without one are left out, and rows with the same id, or none, count as one.
+    A null or empty text has no window, and an empty table gives no rows.
     """
     blocks, shards = _deal(docs.select(doc_id, text), doc_id, text, block_bytes)
     level = _Level(0, np.uint64, empty_table(docs.sparkSession, _ANSWERS))
