@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _STEPS = 1000
 
@@ -31,6 +33,12 @@ class SparseRows:
         cells, values = cells[values != 0], values[values != 0]
         return SparseRows(cells >> 32, cells.astype(np.int32), values, self.height)
 
+    def narrowed(self, columns: np.ndarray) -> SparseRows:
+        """The matrix of some columns, in the order given."""
+        numbers = pc.index_in(self.columns, pa.array(columns, pa.int32())).fill_null(-1).to_numpy()
+        kept = np.flatnonzero(numbers >= 0)
+        return SparseRows(self.rows[kept], numbers[kept], self.values[kept], self.height)
+
     def curvature_bound(self, width: int) -> np.ndarray:
         """A diagonal that is nowhere below X'X."""
         sizes = SparseRows(self.rows, self.columns, np.abs(self.values), self.height)
@@ -41,24 +49,28 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def loss_slopes(
+    rows: SparseRows, labels: np.ndarray, changes: SparseRows, pair_weight: float, weights: np.ndarray
+) -> np.ndarray:
+    """The gradient of: log loss + pair_weight * sum((changes @ w)^2). The bias is the last of the weights."""
+    errors, width = sigmoid(rows.times(weights) + weights[-1]) - labels, len(weights) - 1
+    of_pairs = 2 * pair_weight * changes.transposed_times(changes.times(weights), width)
+    return np.append(rows.transposed_times(errors, width) + of_pairs, errors.sum())
+
+
 def fit_paired_logistic(
-    rows: SparseRows, labels: np.ndarray, changes: SparseRows, width: int, pairing: float, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """The weights w and bias that minimise: log loss + pairing * rows * mean((changes @ w)^2) + sparsity * |w|.
+    rows: SparseRows, labels: np.ndarray, changes: SparseRows, pair_weight: float, prices: np.ndarray, start: np.ndarray
+) -> np.ndarray:
+    """The weights that minimise that loss plus `prices @ |w|`, by accelerated proximal gradient steps from `start`.
 
-    By accelerated proximal gradient steps. Each weight has a step size of its own, as features differ widely in
-    frequency. The bias is the last value of each vector here.
+    Each weight has a step size of its own, as features differ widely in frequency.
     """
-    pair_weight = 2 * pairing * rows.height / max(changes.height, 1)
-    curvature = rows.curvature_bound(width) / 2 + pair_weight * changes.curvature_bound(width)
+    curvature = rows.curvature_bound(len(prices)) / 2 + 2 * pair_weight * changes.curvature_bound(len(prices))
     step_sizes = 1 / np.append(curvature + 1e-9, rows.height / 2)
-    shrinkage = np.append(sparsity * step_sizes[:-1], 0)
-    current = ahead = np.zeros(width + 1)
+    shrinkage = np.append(prices, 0) * step_sizes
+    current = ahead = start
     for step in range(_STEPS):
-        errors = sigmoid(rows.times(ahead) + ahead[-1]) - labels
-        slopes = rows.transposed_times(errors, width)
-        slopes = slopes + pair_weight * changes.transposed_times(changes.times(ahead), width)
-        moved = ahead - step_sizes * np.append(slopes, errors.sum())
+        moved = ahead - step_sizes * loss_slopes(rows, labels, changes, pair_weight, ahead)
         moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         current, ahead = moved, moved + step / (step + 3) * (moved - current)
-    return current[:-1], float(current[-1])
+    return current

@@ -4,24 +4,25 @@ classification through robustness").
 Abuse often names a group, so a plain classifier learns the name and flags neutral mentions of it. Here each
 labelled sentence with an identity term is paired with a copy that names another group, and the logistic regression
 pays for any difference between the two scores. Its features are words and their beginnings, which stand for stems.
+All of them are hashed into one fixed space, and an L1 penalty alone decides which get a weight.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import owners_of, pack, tally, unpack
-from shelfcast.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
-from shelfcast.llm.tasks import annotate, map_texts, text_column
+from shelfcast.llm.logistic import SparseRows, fit_paired_logistic, loss_slopes, sigmoid
+from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column
 from shelfcast.llm.words import hash_spans, plain_words
 from shelfcast.storage.scratch import working_tables
 
@@ -41,6 +42,12 @@ IDENTITY_TERMS = (
     ("young", "elderly", "disabled", "deaf", "blind", "autistic"),
 )
 STEM_BYTES = (4, 5, 6, 7, 8)
+FEATURES = 1 << 20
+# A round of the fit takes in this many features, or as many as all rounds before it.
+_FIRST_ROUND = 256
+# The fit ends when no feature left out would gain more than this many times its price.
+_TOLERANCE = 1.1
+_PACKED = "text_columns binary, text_values binary, change_columns binary, change_values binary"
 # A feature counts for 1/2 at one occurrence in this many words, and approaches 1 as it gets denser.
 _HALF_DENSITY_WORDS = 100
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
@@ -48,7 +55,7 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s|\n")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features in use, a weight for each, and the logit of a text that has none."""
+    """The features in use, a weight for each, and the logit of a text that has none."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -60,7 +67,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     pairing: float = 1.0,
     rows_per_class: int = 10_000,
-    max_features: int = 2048,
     sparsity: float = 0.03,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     doc_id: str = "doc_id",
@@ -69,9 +75,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `rows_per_class` toxic and as many other ids, chosen by their hash.
 
-    Spark picks the `max_features` that say most about the label, and the fit sees only those of that sample.
     `pairing` weighs the squared change of the logit under a swap of identity terms; 0 gives a plain classifier.
-    `sparsity` is the L1 penalty.
+    `sparsity` is the L1 penalty. It grows with the length of a feature's column, as its chance correlations do.
 
     A label counts if it is 0 or 1 and has an id and a document; an id with both labels is toxic. A null text is an
     empty one, and of rows that share an id the text that sorts first is used. With labels of one class only, every
@@ -88,25 +93,16 @@ def fit_toxicity_model(
         total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         if toxic in (0, total):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log(total + 2) * (1 if toxic else -1))
-        features = _telling_features(sample, toxic / total, max_features)
-        rows = _training_rows(sample, features, identity_terms).toArrow().sort_by("doc_id")
-
-    def sparse(name: str, table: pa.Table) -> SparseRows:
-        columns, bounds = unpack(table[f"{name}_columns"], np.int32)
-        return SparseRows(owners_of(bounds), columns, unpack(table[f"{name}_values"], np.float32)[0], len(table))
-
-    pairs = rows.filter(rows["is_paired"])
-    changes = sparse("mention", pairs).minus(sparse("swapped", pairs))
-    examples, targets = sparse("text", rows), rows["toxic"].to_numpy()
-    weights, bias = fit_paired_logistic(examples, targets, changes, len(features), pairing, sparsity)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
+        examples = store(_examples(sample, identity_terms))
+        return _fit(examples, pairing * total / max(examples.where("is_paired").count(), 1), sparsity)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add `score` (0 to 1) and `predicted` (1 from a score of 0.5) to every row, from its whole text alone.
 
     A null or empty text gets the score of a text without any telling feature. Rows are independent, columns of
-    these names are replaced, and an empty table stays empty.
+    these names are replaced, and an empty table stays empty. A text is never split, and takes some tens of bytes
+    in its task for each of its own.
     """
 
     def scored(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +127,7 @@ class IdentitySwap:
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text and the hash of every word and stem, and each text's number of words."""
+    """The text and the feature of every word and stem, and each text's number of words."""
     words = plain_words(texts)
     owners, lengths = owners_of(words.bounds), words.ends - words.starts
     holders, hashes = [owners], [~words.hashes]
@@ -139,12 +135,14 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = words.starts[lengths >= size]
         holders.append(owners[lengths >= size])
         hashes.append(hash_spans(words.data, starts, np.full(len(starts), size)))
-    return np.concatenate(holders), np.concatenate(hashes).view(np.int64), words.counts
+    return np.concatenate(holders), (np.concatenate(hashes) % FEATURES).view(np.int64), words.counts
 
 
-def _vectors(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    owners, hashes, lengths = _occurrences(texts)
-    numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
+def _vectors(texts: pa.Array, features: np.ndarray | None = None) -> SparseRows:
+    """A column for each of some features, or of all."""
+    owners, numbers, lengths = _occurrences(texts)
+    if features is not None:
+        numbers = pc.index_in(numbers, pa.array(features)).fill_null(-1).to_numpy()
     cells, counts = tally(owners[numbers >= 0] << 32 | numbers[numbers >= 0])
     owners = cells >> 32
     # The 2 keeps one stray occurrence in a very short text from counting as dense.
@@ -152,36 +150,66 @@ def _vectors(texts: pa.Array, features: np.ndarray) -> SparseRows:
     return SparseRows(owners, cells.astype(np.int32), values.astype(np.float32), len(texts))
 
 
-def _telling_features(sample: DataFrame, toxic_share: float, count: int) -> np.ndarray:
-    """The features whose texts are the least like a random draw of the labels, by the G statistic."""
+def _examples(sample: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
+    """Each labelled text's vector, and the change that a swap makes to that of its sentences with identity terms."""
+    swap = IdentitySwap(identity_terms)
 
-    def counted(rows: pa.RecordBatch) -> tuple:
-        owners, hashes, _ = _occurrences(rows["text"])
-        encoded = pa.array(hashes).dictionary_encode()
-        cells, _ = tally(owners << 32 | encoded.indices.to_numpy())
-        numbers, is_toxic = cells.astype(np.int32), rows["toxic"].to_numpy()[cells >> 32] == 1
-        size = len(encoded.dictionary)
-        return encoded.dictionary, *(np.bincount(numbers[side], minlength=size) for side in (is_toxic, ~is_toxic))
+    def vectorised(rows: pa.RecordBatch) -> list:
+        mentions, swapped = zip(*map(swap.pair, rows["text"].to_pylist()))
+        changes = _vectors(pa.array(mentions)).minus(_vectors(pa.array(swapped)))
+        is_paired = list(map(bool, mentions))
+        return [rows["doc_id"], rows["toxic"], is_paired, *_packed(_vectors(rows["text"])), *_packed(changes)]
 
-    def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(seen * F.log(seen / (share * (F.sum("toxic") + F.sum("clean")))), F.lit(0.0))
+    return map_texts(sample, vectorised, f"doc_id long, toxic int, is_paired boolean, {_PACKED}")
 
-    counts = map_texts(sample, counted, "feature long, toxic long, clean long").groupBy("feature")
-    ranked = counts.agg((surprise(F.sum("toxic"), toxic_share) + surprise(F.sum("clean"), 1 - toxic_share)).alias("g"))
-    return ranked.orderBy(F.desc("g"), "feature").limit(count).toArrow()["feature"].to_numpy()
 
+def _fit(examples: DataFrame, pair_weight: float, sparsity: float) -> ToxicityModel:
+    """Minimise the penalised loss over all features, without ever gathering all their columns.
 
-def _training_rows(sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    swap = IdentitySwap(identity_terms)
+    A feature belongs in the solution only if the loss's slope along it exceeds its price. So tasks sum the slopes of
+    all features, the steepest of those that pass join the working set, and the fit on that set is repeated until
+    none is left that passes.
+    """
 
-    def vectorised(rows: pa.RecordBatch) -> list:
-        mentions, swapped = zip(*map(swap.pair, rows["text"].to_pylist()))
-        columns = [rows["doc_id"], rows["toxic"], [bool(sentences) for sentences in mentions]]
-        for texts in (rows["text"], pa.array(mentions), pa.array(swapped)):
-            vectors = _vectors(texts, features)
-            bounds = np.searchsorted(vectors.rows, np.arange(len(rows) + 1))
-            columns += [pack(vectors.columns, bounds), pack(vectors.values, bounds)]
-        return columns
-
-    packed = ", ".join(f"{name}_columns binary, {name}_values binary" for name in ("text", "mention", "swapped"))
-    return map_texts(sample, vectorised, f"doc_id long, toxic int, is_paired boolean, {packed}")
+    def add_squares(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for vectors in _unpacked(batch):
+            total += np.bincount(vectors.columns, vectors.values**2, FEATURES)
+
+    def add_slopes(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        (texts, changes), spread = _unpacked(batch), np.zeros(FEATURES + 1)
+        spread[np.append(features, FEATURES)] = weights
+        total += loss_slopes(texts, batch["toxic"].to_numpy(), changes, pair_weight, spread)[:-1]
+
+    def narrowed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = (column for vectors in _unpacked(batch) for column in _packed(vectors.narrowed(features)))
+            yield pa.record_batch([*batch.columns[:3], *packed], batch.schema)
+
+    prices = sparsity * np.sqrt(1 + sum_over(examples, add_squares, (FEATURES,)))
+    features, weights, times_added = np.empty(0, np.int64), np.zeros(1), np.zeros(FEATURES, np.int8)
+    while True:
+        rows = examples.mapInArrow(narrowed, examples.schema).toArrow().sort_by("doc_id")
+        (texts, changes), labels = _unpacked(rows), rows["toxic"].to_numpy()
+        weights = fit_paired_logistic(texts, labels, changes, pair_weight, prices[features], weights)
+        gains = np.round(np.abs(sum_over(examples, add_slopes, (FEATURES,))) / np.maximum(prices, 1e-12), 6)
+        gains[features] = 0
+        passing, is_used = np.flatnonzero(gains > _TOLERANCE), weights[:-1] != 0
+        if not len(passing):
+            return ToxicityModel(features[is_used], weights[:-1][is_used], float(weights[-1]))
+        new = passing[np.argsort(-gains[passing], kind="stable")[: max(_FIRST_ROUND, times_added.sum())]]
+        # A feature without a weight leaves the set, but only once, so the rounds come to an end.
+        stays = is_used | (times_added[features] > 1)
+        times_added[new] += 1
+        features = np.append(features[stays], new)
+        weights = np.concatenate([weights[:-1][stays], np.zeros(len(new)), weights[-1:]])
+
+
+def _packed(vectors: SparseRows) -> tuple[pa.Array, pa.Array]:
+    bounds = np.searchsorted(vectors.rows, np.arange(vectors.height + 1))
+    return pack(vectors.columns, bounds), pack(vectors.values.astype(np.float32), bounds)
+
+
+def _unpacked(examples: pa.Table | pa.RecordBatch) -> Iterator[SparseRows]:
+    for name in ("text", "change"):
+        columns, bounds = unpack(examples[f"{name}_columns"], np.int32)
+        yield SparseRows(owners_of(bounds), columns, unpack(examples[f"{name}_values"], np.float32)[0], len(examples))
