@@ -7,25 +7,28 @@ centroid with the highest cosine, and is rejected when it lies much farther from
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, owners_of, pack, sums_between, tally, unpack
-from shelfcast.llm.near_duplicates import find_near_duplicates
-from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column, text_pieces
+from shelfcast.llm.arrays import bounds_of, mix, owners_of, pack, slices_by_weight, sums_between, tally, unpack
+from shelfcast.llm.near_duplicates import shingle_sets
+from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column, text_pieces, unused_name, with_fields
 from shelfcast.llm.words import fold
-from shelfcast.storage.scratch import working_tables
+from shelfcast.storage.scratch import with_measured_size
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
-# This bounds the model that is sent to every executor: a centroid takes 128 kB.
-MAX_CENTROIDS = 1024
+# This bounds what is sent to the executors at once: a centroid takes 128 kB. More take further passes over the texts.
+CENTROIDS_AT_ONCE = 1024
+# Texts are taken for copies if they share the least of their five-word shingles under one of this many hashes.
+_COPY_KEYS = 4
 _K_MEANS_STEPS = 10
 # A cluster below this share of an even split is more likely mislabelled rows than a variety of the language.
 _LEAST_CLUSTER_SHARE = 0.25
@@ -33,6 +36,7 @@ _DRAWS = 1 << 53
 # A language's texts are only counted roughly, so a few more are drawn than the sample takes.
 _OVERDRAW = 1.2
 _HAS_LETTER = r"\p{L}"
+_VERDICT = ("lang_pred", "score", "rejected")
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,11 @@ class LanguageModel:
     profiles: list[LanguageProfile]
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text can have a language at all."""
+    return F.col(text).rlike(_HAS_LETTER)
+
+
 def fit_language_model(
     docs: DataFrame, centroids: int = 4, sample_docs: int = 1000, text: str = "text", lang: str = "lang"
 ) -> LanguageModel:
@@ -58,14 +67,13 @@ def fit_language_model(
 
     Document frequencies are counted over all of them. Each language's centroids are fitted, in a task of its own,
     to at most `sample_docs` of its distinct texts, chosen by their hash. Its usual cosines are then measured on all
-    its texts, with each group of exact or near copies counted once.
+    its texts, with each group of exact or near copies counted once. There may be any number of languages; the
+    model takes 128 kB for each centroid.
     """
     known = docs.select(F.col(lang).alias("lang"), text_column(text).alias("text"))
-    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
+    known = known.where(F.col("lang").isNotNull() & has_letter("text"))
     known = known.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS)
-    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_CENTROIDS + 1).collect()
-    if len(sizes) * centroids > MAX_CENTROIDS:
-        raise ValueError(f"the languages would need more than {MAX_CENTROIDS} centroids")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
     if not sizes:
         return LanguageModel(np.ones(FEATURES, np.float32), [])
     idf = _inverse_frequencies(known.select("text"))
@@ -89,8 +97,10 @@ def fit_language_model(
         .applyInArrow(clustered, "lang string, means binary")
     )
     means = {name: np.frombuffer(values, np.float32).reshape(-1, FEATURES) for name, values in fitted.collect()}
-    usual = _usual_cosines(known.select("lang", "text"), idf, means)
-    return LanguageModel(idf, [LanguageProfile(name, means[name], *usual[name]) for name in sorted(means)])
+    usual, names = {}, sorted(means)
+    for block in _blocks([means[name] for name in names]):
+        usual |= _usual_cosines(known.select("lang", "text"), idf, {name: means[name] for name in names[block]})
+    return LanguageModel(idf, [LanguageProfile(name, means[name], *usual[name]) for name in names])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float = 0.5, text: str = "text") -> DataFrame:
@@ -99,8 +109,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     A text is rejected, though it keeps its nearest language, if its cosine falls short of the usual one for that
     language and length by the share `tolerance`. A null text, one without a letter, and any text under a model
     without languages, is "und", scores 0 and is rejected. Of equally near languages the first by name wins.
-    Rows are independent, columns of these names are replaced, and an empty table stays empty.
+    Rows are independent, columns of these names are replaced, and an empty table stays empty. A text is never
+    split, and takes some tens of bytes in its task for each of its own.
     """
+    first, *further = list(_blocks([profile.centroids for profile in model.profiles])) or [slice(0)]
+    identified = _nearest(docs, LanguageModel(model.idf, model.profiles[first]), tolerance, text)
+    verdict, earlier = F.struct(*_VERDICT), unused_name()
+    for block in further:
+        stored = with_measured_size(identified.withColumn(earlier, verdict))
+        rivalled = _nearest(stored, LanguageModel(model.idf, model.profiles[block]), tolerance, text)
+        best = F.when(F.col("score") > F.col(earlier)["score"], verdict).otherwise(F.col(earlier))
+        identified = with_fields(rivalled, best, _VERDICT).drop(earlier)
+    return identified
+
+
+def _blocks(centroids: Sequence[np.ndarray]) -> Iterator[slice]:
+    """Cut the languages, given by their centroids, into blocks that tasks can hold."""
+    return slices_by_weight(np.array(list(map(len, centroids))), CENTROIDS_AT_ONCE)
+
+
+def _nearest(docs: DataFrame, model: LanguageModel, tolerance: float, text: str) -> DataFrame:
     names = np.array([profile.language for profile in model.profiles] + [UNDETERMINED], object)
 
     def nearest(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -110,8 +138,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
             cosines[number] = vectors.cosines(profile.centroids).max(axis=0)
             # A short text's cosine grows with the square root of its length.
             usual[number] = np.interp(np.sqrt(vectors.letters), np.sqrt(profile.letters), profile.usual_cosines)
-        has_letter = pc.match_substring_regex(texts, _HAS_LETTER).fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, cosines.argmax(axis=0), len(names) - 1), np.arange(len(texts))
+        is_text = pc.match_substring_regex(texts, _HAS_LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+        best = np.where(is_text, cosines.argmax(axis=0), len(names) - 1), np.arange(len(texts))
         return names[best[0]], cosines[best].clip(0, 1), cosines[best] <= (1 - tolerance) * usual[best]
 
     return annotate(docs, text, nearest, "lang_pred string, score double, rejected boolean")
@@ -191,24 +219,27 @@ def _usual_cosines(
             own = pc.equal(rows["lang"], name).to_numpy(zero_copy_only=False)
             vectors = _Vectors.of(rows["text"].filter(own), idf)
             letters[own], cosines[own] = vectors.letters, vectors.cosines(centroids[name.as_py()]).max(axis=0)
-        return rows["doc_id"], rows["lang"], letters, cosines
-
-    known = known.select(F.xxhash64("lang", "text").alias("doc_id"), "lang", "text")
-    with working_tables(known.sparkSession) as store:
-        # Only the texts that have exact copies are shuffled to fold them.
-        repeated = store(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-        folded = store(known.join(repeated, "doc_id", "left_semi").distinct())
-        texts = known.join(repeated, "doc_id", "left_anti").union(folded)
-        medians = (
-            map_texts(texts, measured, "doc_id long, lang string, letters long, cosine double")
-            .join(find_near_duplicates(texts, shingle_words=2, threshold=0.8), "doc_id")
-            .groupBy("lang", "component_id")
-            .agg(*(F.min_by(name, "doc_id").alias(name) for name in ("letters", "cosine")))
-            .groupBy("lang", F.floor(F.log2("letters")))
-            # A median keeps a count for each distinct value, so rounding bounds its memory.
-            .agg(F.median("letters"), F.median(F.round("cosine", 4)))
-            .collect()
-        )
+        (shingles, bounds), keys = shingle_sets(rows["text"], 5), []
+        for _ in range(_COPY_KEYS):
+            shingles = mix(shingles)
+            keys.append(np.minimum.reduceat(shingles, bounds[:-1]).view(np.int64))
+        return rows["doc_id"], rows["lang"], letters, cosines, list(np.transpose(keys))
+
+    known = known.where(F.col("lang").isin(*centroids)).withColumn("doc_id", F.xxhash64("lang", "text"))
+    medians = (
+        map_texts(known, measured, "doc_id long, lang string, letters long, cosine double, keys array<long>")
+        .withColumn("key", F.explode("keys"))
+        .groupBy("lang", "key")
+        .agg(*(F.min_by(name, "doc_id").alias(name) for name in ("doc_id", "letters", "cosine")))
+        # Of a group of copies, only one text comes first under all its keys.
+        .groupBy("lang", "doc_id", "letters", "cosine")
+        .count()
+        .where(F.col("count") == _COPY_KEYS)
+        .groupBy("lang", F.floor(F.log2("letters")))
+        # A median keeps a count for each distinct value, so rounding bounds its memory.
+        .agg(F.median("letters"), F.median(F.round("cosine", 4)))
+        .collect()
+    )
     usual = {name: ([0.0], [0.0]) for name in centroids}
     for name, _, letters, cosine in sorted(medians):
         usual[name][0].append(letters)

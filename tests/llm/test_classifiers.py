@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from shelfcast.llm import language_id
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.toxicity import IdentitySwap, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, in_order, made_up_words
@@ -53,6 +56,73 @@ def test_equally_near_languages_go_by_name_and_a_model_without_any_rejects_all(s
         assert in_order(identified, "lang_pred", "rejected") == [expected]
 
 
+def test_scores_are_those_of_plain_tf_idf_vectors_and_their_mean(spark):
+    def grams(text: str) -> Counter:
+        padded = f" {text} "
+        spans = ((at + start, at + end) for at in range(len(text)) for start, end in ((1, 2), (0, 2), (0, 3)))
+        return Counter(padded[start:end] for start, end in spans if padded[start + (end - start > 1)] != " ")
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+    source = random.Random(3)
+    texts = [" ".join(made_up_words(source, 40, letters)) for letters in ["abcd"] * 10 + ["cdef"] * 10 + ["bcde"] * 5]
+    counted, holders = list(map(grams, texts)), Counter(gram for text in texts[:20] for gram in grams(text))
+    idf = {gram: 1 + np.log(21 / (1 + holders[gram])) for counts in counted for gram in counts}
+    vectors = unit(np.array([[own[gram] and (1 + np.log(own[gram])) * idf[gram] for gram in idf] for own in counted]))
+    cosines = vectors @ unit(vectors[:20].reshape(2, 10, -1).sum(axis=1)).T
+
+    known = spark.createDataFrame(list(zip("x" * 10 + "y" * 10, texts)), "lang string, text string")
+    identified = identify_languages(documents(spark, texts), fit_language_model(known, centroids=1))
+    expected = [("xy"[row.argmax()], pytest.approx(row.max(), abs=0.01)) for row in cosines]
+    assert in_order(identified, "lang_pred", "score") == expected
+
+
+def test_three_hundred_languages_are_told_apart_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "CENTROIDS_AT_ONCE", 250)
+    source, scripts = random.Random(1), [[chr(0x4E00 + 4 * n + step) for step in range(4)] for n in range(300)]
+    texts = [" ".join(made_up_words(source, 20, letters)) for letters in scripts * 3]
+    known = spark.createDataFrame([(str(n % 300), texts[n]) for n in range(600)], "lang string, text string")
+    identified = identify_languages(documents(spark, [*texts[600:], None]), fit_language_model(known.coalesce(4)))
+    assert in_order(identified, "lang_pred", "rejected") == [*((str(n), False) for n in range(300)), ("und", True)]
+
+
+def test_toxicity_scores_are_those_of_a_plain_fit_with_every_feature_and_the_paired_loss(spark):
+    def features(text: str) -> dict:
+        words = re.findall("[a-z]+", text)
+        counts = Counter([*words, *((word[:size],) for word in words for size in range(4, min(len(word), 8) + 1))])
+        return {feature: count / (count + 2 + len(words) / 100) for feature, count in counts.items()}
+
+    source, swap = random.Random(2), IdentitySwap([("men", "women")])
+    filler, labels = made_up_words(source, 25), np.array([source.random() < 0.4 for _ in range(150)])
+    signs = [["men", "women", "women", "kind", "rude"], ["men", "men", "rude", "rudely", "kind"]]
+    texts = [" ".join(source.choices(filler, k=6) + source.choices(signs[int(label)], k=3)) for label in labels]
+    pairs = [pair for pair in map(swap.pair, texts) if pair[0]]
+    columns = list({feature: None for text in texts for feature in features(text)})
+    rows, mentions, swapped = (
+        np.array([[*(own.get(column, 0) for column in columns), 1] for own in map(features, some)])
+        for some in (texts, *zip(*pairs))
+    )
+    changes, pair_weight = mentions - swapped, 0.1 * len(texts) / len(pairs)
+    prices = np.append(0.1 * np.sqrt(1 + (rows**2).sum(axis=0) + (changes**2).sum(axis=0))[:-1], 0)
+    pull, weights = 2 * pair_weight * changes.T @ changes, np.zeros(len(prices))
+    step = 1 / np.linalg.norm(rows.T @ rows / 4 + pull, 2)
+    for _ in range(30_000):
+        weights -= step * (rows.T @ (1 / (1 + np.exp(-rows @ weights)) - labels) + pull @ weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * prices, 0)
+
+    docs, labelled = documents(spark, texts), spark.createDataFrame(enumerate(labels.tolist()), ["doc_id", "toxic"])
+    model = fit_toxicity_model(docs, labelled, pairing=0.1, sparsity=0.1, identity_terms=[("men", "women")])
+    assert in_order(score_toxicity(docs, model), "score") == pytest.approx(1 / (1 + np.exp(-rows @ weights)), abs=0.03)
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    insults = sorted({word[:3] for word in made_up_words(random.Random(5), 9000, "abcdefghijklmnopqrst")})[:3000]
+    docs = documents(spark, [f"{word} {word} you" for word in [*insults, *["zzz"] * 3000]])
+    model = fit_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id < 3000) AS toxic"))
+    assert in_order(score_toxicity(docs, model), "predicted") == [1] * 3000 + [0] * 3000
+
+
 def test_pairing_stops_neutral_mentions_from_being_flagged_and_still_catches_abuse(spark):
     source = random.Random(9)
     filler = made_up_words(source, 60)

@@ -39,6 +39,12 @@ def test_a_stage_has_a_result_for_nulls_repeats_ties_long_texts_and_clashing_col
     assert name == "byte_bpe" or result.dtypes == docs.drop(*CLASHING_NAMES).dtypes
 
 
+def test_an_unlabelled_corpus_passes_language_identification_with_a_warning(spark):
+    docs = spark.createDataFrame([(1, "Some text", None, None, 9), (2, "42", None, None, 2)], SCHEMAS["documents"])
+    with pytest.warns(UserWarning, match="no document has a language"):
+        assert in_order(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "lang") == [(1, "und")]
+
+
 def test_dropping_near_duplicates_keeps_all_columns_in_their_order(spark):
     docs = documents(spark, ["a b", "A b", "c"]).select(*(F.lit("own").alias(name) for name in CLASHING_NAMES), "*")
     kept = drop_near_duplicates(docs)
