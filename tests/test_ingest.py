@@ -116,13 +116,17 @@ def test_workbooks_are_read_by_header_and_broken_ones_skipped(spark, chain, shar
 
 
 @pytest.mark.parametrize("shared_strings", [True, False])
-def test_a_long_sheet_is_read_in_the_memory_of_a_few_rows(shared_strings):
-    content = workbook([["Код", "Заметка"], *([n, f"{n} " * 100] for n in range(8000))], shared_strings)
-    tracemalloc.start()
-    total = sum(int(code) for code, _ in read_columns(content, ["Код", "Формат"]))
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert total == sum(range(8000)) and peak < 1_000_000
+def test_a_long_sheet_takes_no_more_memory_than_a_short_one(shared_strings):
+    def peak_bytes(n_rows: int) -> int:
+        content = workbook([["Код", "Заметка"], *([n, f"{n} " * 100] for n in range(n_rows))], shared_strings)
+        tracemalloc.start()
+        total = sum(int(code) for code, _ in read_columns(content, ["Код", "Формат"]))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert total == sum(range(n_rows))
+        return peak
+
+    assert 1.5 * peak_bytes(1000) > peak_bytes(12_000)
 
 
 def test_a_sheet_that_breaks_off_after_many_good_rows_gives_none():
