@@ -2,7 +2,8 @@
 
 Members are compared in tiles of at most two bounded blocks, and a tile reports only enough links to connect what
 it found. A first pass costs one tile per block and connects nearly all of a family of copies. A second pass compares
-whatever is still outside a group's largest component with the rest of the group, so the result is exact.
+whatever is still outside a group's largest component with the rest of the group, so the result is exact. That
+would be quadratic for a *loose* group, one with many outsiders, so such a group is first handed back to be split.
 """
 
 from __future__ import annotations
@@ -22,13 +23,25 @@ Relation = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 # One part in so many of a group's first block visits all its other blocks, to tie them together.
 _VISITING_PART = 8
+# A group is loose if its outsiders fill more blocks than this.
+_LOOSE_BLOCKS = 2
 
 
-def connect_within_groups(members: DataFrame, items: DataFrame, related: Relation, store: Store) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame,
+    items: DataFrame,
+    related: Relation,
+    store: Store,
+    split: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Components, as `node` and `component`, that join every two related nodes that share a group.
 
     Stored `members` have `group`, `leader` (its smallest node), `node` and `weight`, the share of a block that the
     node takes. `items` have one row per `node`, with what `related` reads. Nodes without a link are left out.
+
+    `split` takes the `group` and `node` of loose groups' members. It returns those that may have a link, each with a
+    finer `group` and with `is_passive`, true for nodes of which no two are related. Without it, all members of a loose
+    group are joined unchecked, which suits a caller that only looks for candidates.
     """
     # Groups with one leader are mostly the same nodes again, so the first pass takes them as one.
     circles = members.select("leader", "node", "weight").distinct()
@@ -40,6 +53,16 @@ def connect_within_groups(members: DataFrame, items: DataFrame, related: Relatio
 
     placed = members.join(crowded, "leader", "left_semi").join(components, "node", "left")
     placed = store(placed.withColumn("component", F.coalesce("component", "node")))
+    placed = placed.withColumn("side", F.col("component"))
+    loose = store(_cores(placed).where(F.col("outer_blocks") > _LOOSE_BLOCKS).select("group"))
+    if not loose.isEmpty():
+        apart, placed = placed.join(loose, "group"), placed.join(loose, "group", "left_anti")
+        if split is None:
+            links = links.union(apart.select("node", "leader").distinct())
+        else:
+            finer = apart.drop("group").join(split(apart.select("group", "node")), "node")
+            finer = finer.withColumn("side", F.when(~F.col("is_passive"), F.col("component")))
+            placed = store(placed.unionByName(finer.drop("is_passive")))
     return connected_components(links.union(store(_compare(_remaining_tiles(placed), items, related))), store)
 
 
@@ -64,19 +87,20 @@ def _first_tiles(circles: DataFrame, crowded: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Pair each block of a group's outsiders with each other block. Blocks of its core need not meet."""
-    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    groups = (
-        parts.groupBy("group")
-        .agg(
-            F.max_by("component", F.struct("weight", "component")).alias("core"),
-            F.ceil(F.max("weight")).alias("core_blocks"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-        )
-        .where("outer_blocks > 0")
+def _cores(members: DataFrame) -> DataFrame:
+    """Each group's heaviest `side`, whose members need not meet each other, and the blocks in it and outside it."""
+    sides = members.groupBy("group", "side").agg(F.sum("weight").alias("weight"))
+    return sides.groupBy("group").agg(
+        F.max_by("side", F.struct("weight", "side")).alias("core"),
+        F.ceil(F.max("weight")).alias("core_blocks"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
     )
-    in_core, outer, core = F.col("component") == F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Pair each block of a group's outsiders with each other block."""
+    groups = _cores(members).where("outer_blocks > 0")
+    in_core, outer, core = F.col("side").eqNullSafe(F.col("core")), F.col("outer_blocks"), F.col("core_blocks")
     block, partner = F.col("block"), F.col("partner")
     return (
         members.join(groups, "group")
@@ -95,7 +119,8 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
 def _compare(seats: DataFrame, items: DataFrame, related: Relation) -> DataFrame:
     def spanning_links(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         rows, columns = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("is_row", "is_column"))
-        row, column = np.nonzero(related(tile, rows, columns))
+        # Members are hashed into blocks, so a small block may have got none.
+        row, column = np.nonzero(related(tile, rows, columns) if len(rows) and len(columns) else [[]])
         known = tile["component"].to_numpy()
         nodes, roots = local_components(known[rows[row]], known[columns[column]])
         linked = nodes != nodes[roots]

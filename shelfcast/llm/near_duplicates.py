@@ -5,13 +5,15 @@
 3. Within buckets, the collision-corrected estimate joins the nodes that may be alike into clusters.
 4. Only the clusters' texts are read again. Links are confirmed on their full sets and closed into components.
 
-Buckets and clusters of any size are compared in bounded tiles, so nothing is capped and no pairs are listed.
+Buckets and clusters of any size are compared in bounded tiles, so nothing is capped and no pairs are listed. A
+cluster of pages that only share a template is first split by their rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +27,7 @@ from shelfcast.llm.arrays import bounds_of, opens_run, owners_of, pack, ranges,
 from shelfcast.llm.components import Store
 from shelfcast.llm.group_links import connect_within_groups
 from shelfcast.llm.hyperminhash import BUCKETS, band_keys, band_width, may_reach, sketch
+from shelfcast.llm.prefix_filter import split_by_rarest_shingles
 from shelfcast.llm.tasks import map_texts, narrow_to, text_column, unused_name
 from shelfcast.llm.words import split_at_spaces, window_hashes
 from shelfcast.storage.scratch import with_measured_size, working_tables
@@ -52,7 +55,7 @@ def find_near_duplicates(
 
     A null or blank text has no shingles and no links. A row without an id has no links, a null component and is not
     kept. Rows that share an id are each judged by their own text. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. A text is never split, and takes some tens of bytes in its task for each of its own.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle has at least one word, and the threshold lies above 0 and at most at 1")
@@ -189,7 +192,8 @@ def _confirm(
     )
     wanted = store(narrow_to(texts, members, "doc_id")).join(members.select("doc_id", "digest", "node"), "doc_id")
     sets = store(map_texts(wanted, as_sets, "node long, shingles binary"))
-    return connect_within_groups(members.select("group", "leader", "node", "weight"), sets, alike, store)
+    split = partial(split_by_rarest_shingles, sets=sets, least=least, store=store)
+    return connect_within_groups(members.select("group", "leader", "node", "weight"), sets, alike, store, split)
 
 
 def _intersection_sizes(shingles: np.ndarray, bounds: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
