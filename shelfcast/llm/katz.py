@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, owners_of, sums_between
+from shelfcast.llm.components import Store
 from shelfcast.llm.packed_rows import (
     Rows,
     concatenate,
@@ -42,6 +43,8 @@ from shelfcast.storage.folder import Folder
 from shelfcast.storage.scratch import checkpoint, scratch_folder, with_measured_size, working_tables
 
 BLOCK_TOKENS = 1 << 20
+# Higher counts are taken as reliable.
+MAX_DISCOUNTED = 5
 # Counts above the discounted ones give up nothing. So that no text is impossible, each history holds this much back.
 RESERVE = 0.1
 # What the baseline, a model of single words, adds to every count.
@@ -106,7 +109,7 @@ def fit_katz_model(
     folder: str | None = None,
     *,
     text: str = "text",
-    max_discounted: int = 5,
+    max_discounted: int = MAX_DISCOUNTED,
     block_tokens: int = BLOCK_TOKENS,
 ) -> KatzModel:
     """Count all n-grams of all texts, and save the model in a new folder, by default a scratch one.
@@ -114,35 +117,8 @@ def fit_katz_model(
     A null or blank text is an end mark alone, and a repeated row counts again. Without rows, the model knows no word
     and gives every text the probability 1. A text is never split, and takes about 200 bytes a word in its task.
     """
-    spark = docs.sparkSession
-    folder = folder or scratch_folder(spark)
-    texts = docs.select(F.lit(None).cast("long").alias("doc_id"), text_column(text).alias("text"))
-
-    def save(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}", compression="none")
-        return spark.read.schema(SHARDS).parquet(f"{folder}/{name}")
-
-    with passing_shuffles(spark):
-        with working_tables(spark) as store:
-            with working_tables(spark) as hold:
-                hashed = cut_into_blocks(texts, block_tokens, hold)
-                vocabulary, words = build_vocabulary(hashed, block_tokens, hold)
-                blocks = number_words(hashed, save("vocabulary", vocabulary), words, store)
-            n_texts, blocks = blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0, blocks.drop("doc_ids")
-            bounds = _sample_bounds(blocks, words.n_tokens, shards_for(blocks, "n_tokens", block_tokens))
-            trigrams = save("trigrams", sum_by_key(blocks, _trigram_counts, Layout.cut_at(bounds)))
-
-        frequencies, cut_pairs = _count_counts(trigrams, words, bounds, max_discounted)
-        summary = Summary(words, n_texts, np.array(list(map(good_turing_discounts, frequencies))), bounds, cut_pairs)
-        weights = sum_by_key(
-            trigrams,
-            lambda shard: _history_sums(unpack_rows(shard["rows"]), summary),
-            Layout.cut_at(bounds[:2]),
-            lambda sums: _backoff_weights(sums, summary),
-        )
-        save("weights", weights)
-    Folder(spark, folder).add_text("summary.json", json.dumps(asdict(summary), default=np.ndarray.tolist))
-    return KatzModel(spark, folder)
+    with passing_shuffles(docs.sparkSession), working_tables(docs.sparkSession) as store:
+        return _fit(_texts(docs, F.lit(None), text), folder, max_discounted, block_tokens, store)[0]
 
 
 def score_texts(
@@ -156,30 +132,21 @@ def score_texts(
     Every row gives one row, also a repeated one or one without an id, and other columns are ignored. A null or blank
     text is an end mark alone. A text is never split, and takes about 200 bytes a word in its task.
     """
-    spark, summary = docs.sparkSession, model.summary
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_column(text).alias("text"))
-
-    with passing_shuffles(spark), working_tables(spark) as store:
-        with working_tables(spark) as hold:
-            blocks = number_words(cut_into_blocks(texts, block_tokens, hold), model.vocabulary, summary.words, store)
-        counts = ask(
-            blocks.drop("doc_ids"),
-            lambda block: _trigram_counts(block)[:3],
-            model.trigrams,
-            Layout.cut_at(summary.bounds),
-            lambda shard, keys: [summary.pair_counts(shard, keys[:2]), values_at(shard, keys)],
-        )
-        blocks = store(with_answers(blocks, store(counts), partial(_score_seen_ngrams, summary), _PARTLY_SCORED))
-        weights = ask(
-            blocks.select("shard", "histories"),
-            lambda block: unpack_rows(block["histories"]),
-            model.weights,
-            Layout.cut_at(summary.bounds[:2]),
-            lambda shard, histories: [np.log10(values_at(shard, histories, missing=1.0))],
-        )
-        fields = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scored = with_measured_size(with_answers(blocks.drop("histories"), weights, _add_weights, fields))
-    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+    with passing_shuffles(docs.sparkSession), working_tables(docs.sparkSession) as store:
+        return _score(_numbered_blocks(_texts(docs, F.col(doc_id), text), model, block_tokens, store), model, store)
+
+
+def fit_and_score(
+    docs: DataFrame, is_training: Column, folder: str | None = None, *, doc_id: str = "doc_id", text: str = "text"
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the rows where `is_training` is true, and the scores of all, with every text tokenised only once."""
+    is_training = is_training.eqNullSafe(True)
+    training, others = (_texts(docs.where(side), F.col(doc_id), text) for side in (is_training, ~is_training))
+    with passing_shuffles(docs.sparkSession), working_tables(docs.sparkSession) as store:
+        model, trained = _fit(training, folder, MAX_DISCOUNTED, BLOCK_TOKENS, store)
+        after_those = F.col("shard") + (trained.agg(F.max("shard")).first()[0] or 0) + 1
+        further = _numbered_blocks(others, model, BLOCK_TOKENS, store).withColumn("shard", after_those)
+        return model, _score(trained.union(further), model, store)
 
 
 def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:
@@ -200,6 +167,70 @@ def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:
     return factors
 
 
+def _texts(docs: DataFrame, doc_id: Column, text: str) -> DataFrame:
+    return docs.select(doc_id.cast("long").alias("doc_id"), text_column(text).alias("text"))
+
+
+def _fit(
+    texts: DataFrame, folder: str | None, max_discounted: int, block_tokens: int, store: Store
+) -> tuple[KatzModel, DataFrame]:
+    """The saved model, and the texts as numbered blocks."""
+    spark = texts.sparkSession
+    folder = folder or scratch_folder(spark)
+
+    def save(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}", compression="none")
+        return spark.read.schema(SHARDS).parquet(f"{folder}/{name}")
+
+    with working_tables(spark) as hold:
+        hashed = cut_into_blocks(texts, block_tokens, hold)
+        vocabulary, words = build_vocabulary(hashed, block_tokens, hold)
+        blocks = number_words(hashed, save("vocabulary", vocabulary), words, store)
+    n_texts, tokens = blocks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0, blocks.drop("doc_ids")
+    bounds = _sample_bounds(tokens, words.n_tokens, shards_for(blocks, "n_tokens", block_tokens))
+    trigrams = save("trigrams", sum_by_key(tokens, _trigram_counts, Layout.cut_at(bounds)))
+
+    frequencies, cut_pairs = _count_counts(trigrams, words, bounds, max_discounted)
+    summary = Summary(words, n_texts, np.array(list(map(good_turing_discounts, frequencies))), bounds, cut_pairs)
+    weights = sum_by_key(
+        trigrams,
+        lambda shard: _history_sums(unpack_rows(shard["rows"]), summary),
+        Layout.cut_at(bounds[:2]),
+        lambda sums: _backoff_weights(sums, summary),
+    )
+    save("weights", weights)
+    Folder(spark, folder).add_text("summary.json", json.dumps(asdict(summary), default=np.ndarray.tolist))
+    return KatzModel(spark, folder), blocks
+
+
+def _numbered_blocks(texts: DataFrame, model: KatzModel, block_tokens: int, store: Store) -> DataFrame:
+    with working_tables(texts.sparkSession) as hold:
+        return number_words(cut_into_blocks(texts, block_tokens, hold), model.vocabulary, model.summary.words, store)
+
+
+def _score(blocks: DataFrame, model: KatzModel, store: Store) -> DataFrame:
+    """Ask for the counts of all n-grams, and then for the weights of only those histories that a token leaves."""
+    summary = model.summary
+    counts = ask(
+        blocks.drop("doc_ids"),
+        lambda block: _trigram_counts(block)[:3],
+        model.trigrams,
+        Layout.cut_at(summary.bounds),
+        lambda shard, keys: [summary.pair_counts(shard, keys[:2]), values_at(shard, keys)],
+    )
+    blocks = store(with_answers(blocks, store(counts), partial(_score_seen_ngrams, summary), _PARTLY_SCORED))
+    weights = ask(
+        blocks.select("shard", "histories"),
+        lambda block: unpack_rows(block["histories"]),
+        model.weights,
+        Layout.cut_at(summary.bounds[:2]),
+        lambda shard, histories: [np.log10(values_at(shard, histories, missing=1.0))],
+    )
+    fields = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scored = with_measured_size(with_answers(blocks.drop("histories"), weights, _add_weights, fields))
+    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
 def _token_keys(block: dict) -> tuple[np.ndarray, Rows]:
     """A block's word ids, and each token's trigram as places among them."""
     words, tokens, lengths = (unpack_rows(block[name])[0] for name in ("words", "tokens", "lengths"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.byte_bpe import ByteVocabulary, encode_and_decode
 from shelfcast.llm.conversation_repair import plan_repairs, summarize_repairs
 from shelfcast.llm.decontamination import find_leaks, flag_contaminated
-from shelfcast.llm.katz import fit_katz_model, score_texts
+from shelfcast.llm.katz import fit_and_score
 from shelfcast.llm.language_id import fit_language_model, identify_languages
 from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.near_duplicates import find_near_duplicates
@@ -96,9 +96,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Katz trigram model, with a tenth of them held out of training to measure it by."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 10)
-    model = fit_katz_model(docs.where(~held_out))
+    model, scores = fit_and_score(docs, ~held_out)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

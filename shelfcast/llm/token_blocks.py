@@ -11,7 +11,7 @@ among those.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, ranges, tally
+from shelfcast.llm.components import Store
 from shelfcast.llm.packed_rows import Rows, pack_rows, unpack_rows, values_at
 from shelfcast.llm.sharded_tables import SHARDS, Answers, Layout, ask, sum_by_key, with_answers
 from shelfcast.llm.tasks import stream_batches, stream_rows, text_pieces
@@ -58,7 +59,7 @@ class WordCounts:
         return bounds_of(self.sizes)[np.searchsorted(-self.counts, -counts)] + 1
 
 
-def cut_into_blocks(texts: DataFrame, block_tokens: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def cut_into_blocks(texts: DataFrame, block_tokens: int, store: Store) -> DataFrame:
     """Store rows of `doc_id` and `text` as blocks whose words are hashes. No text is shuffled, or read again later."""
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -83,9 +84,7 @@ def cut_into_blocks(texts: DataFrame, block_tokens: int, store: Callable[[DataFr
     return stored.withColumn("shard", F.col("place") * n_tasks + F.col("task")).drop("place", "task")
 
 
-def build_vocabulary(
-    blocks: DataFrame, shard_size: int, store: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, WordCounts]:
+def build_vocabulary(blocks: DataFrame, shard_size: int, store: Store) -> tuple[DataFrame, WordCounts]:
     """A sharded table from the hash of every word in the blocks to its id, and the counts that go with the ids."""
 
     def block_counts(block: dict) -> Rows:
@@ -114,9 +113,7 @@ def build_vocabulary(
     return stream_rows(counted.join(offsets, "shard"), with_ids, SHARDS), words
 
 
-def number_words(
-    blocks: DataFrame, vocabulary: DataFrame, words: WordCounts, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def number_words(blocks: DataFrame, vocabulary: DataFrame, words: WordCounts, store: Store) -> DataFrame:
     """Store the blocks again, with ids in place of their hashes."""
 
     def numbered(block: dict, answers: Answers) -> Iterator[dict]:
