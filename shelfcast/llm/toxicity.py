@@ -43,8 +43,8 @@ IDENTITY_TERMS = (
 )
 STEM_BYTES = (4, 5, 6, 7, 8)
 FEATURES = 1 << 20
-# A round of the fit takes in this many features, or as many as all rounds before it.
-_FIRST_ROUND = 256
+# A step of the fit takes in this many features, or as many as all steps before it.
+_FIRST_INTAKE = 256
 # The fit ends when no feature left out would gain more than this many times its price.
 _TOLERANCE = 1.1
 _PACKED = "text_columns binary, text_values binary, change_columns binary, change_values binary"
@@ -196,8 +196,8 @@ def _fit(examples: DataFrame, pair_weight: float, sparsity: float) -> ToxicityMo
         passing, is_used = np.flatnonzero(gains > _TOLERANCE), weights[:-1] != 0
         if not len(passing):
             return ToxicityModel(features[is_used], weights[:-1][is_used], float(weights[-1]))
-        new = passing[np.argsort(-gains[passing], kind="stable")[: max(_FIRST_ROUND, times_added.sum())]]
-        # A feature without a weight leaves the set, but only once, so the rounds come to an end.
+        new = passing[np.argsort(-gains[passing], kind="stable")[: max(_FIRST_INTAKE, times_added.sum())]]
+        # A feature without a weight leaves the set, but only once, so the steps come to an end.
         stays = is_used | (times_added[features] > 1)
         times_added[new] += 1
         features = np.append(features[stays], new)

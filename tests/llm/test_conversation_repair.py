@@ -17,7 +17,6 @@ from shelfcast.llm.conversation_repair import (
     repaired_turns,
     summarize_repairs,
 )
-from tests.comparison import values
 from tests.llm.conversations import faults_of, plain_repair, plain_summary, sha256, turn_table
 from tests.llm.corpus import SCHEMAS
 

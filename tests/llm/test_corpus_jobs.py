@@ -32,7 +32,9 @@ DOCUMENT_JOBS = [
     queries.document_languages,
     queries.repeated_passages,
     queries.toxicity_scores,
+    queries.language_model_scores,
 ]
+CONVERSATION_JOBS = [queries.conversation_trie, queries.conversation_repairs]
 
 
 def one_row(data_dir: str, statement: str, result) -> tuple:
@@ -109,7 +111,7 @@ def test_held_out_labels_do_not_reach_a_model(spark, small_chain, tmp_path, job,
     assert_same_rows(job(spark, data), job(spark, small_chain))
 
 
-@pytest.mark.parametrize("job", [*DOCUMENT_JOBS, queries.nearest_neighbours, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*DOCUMENT_JOBS, *CONVERSATION_JOBS, queries.nearest_neighbours, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
