@@ -4,8 +4,8 @@ A window of words can only be repeated if both of its halves are. So all short w
 repeated are extended to twice the length and counted again, and so on while candidates survive.
 
 Documents are dealt into blocks of a bounded size. At each level a block sends the keys of its candidates to shards,
-packed into one value per shard, and the shards answer which keys are repeated. A block sends a key at most twice,
-so a passage that a third of the corpus shares weighs no more on a shard than two keys for each block.
+and the shards answer which keys are repeated; see `key_exchange`. A block sends a key at most twice, so a passage
+that a third of the corpus shares weighs no more on a shard than two keys for each sender.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.llm.arrays import lists, opens_run, pack, run_bounds, sums_between, unpack
+from shelfcast.llm.arrays import lists, opens_run, pack, sums_between, unpack
+from shelfcast.llm.key_exchange import ANSWERS, Exchange, which_came_earlier, which_repeat
 from shelfcast.llm.tasks import text_column
 from shelfcast.llm.words import Words, split_at_spaces, window_hashes
 from shelfcast.session import empty_table
 from shelfcast.storage.scratch import with_measured_size, working_tables
 
 BLOCK_BYTES = 6 << 20
-_ANSWERS = "block long, keys binary"
 _REMOVAL = "text string, n_words long, n_removed long, removed_spans array<struct<first_word: long, end_word: long>>"
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -70,10 +70,10 @@ def remove_repeats(
     while (half := math.ceil(lengths[0] / 2)) >= shortest:
         lengths.insert(0, half)
 
-    blocks, shards = _deal(docs, doc_id, text, block_bytes)
-    level = _Level(0, np.uint32, empty_table(docs.sparkSession, _ANSWERS))
+    blocks, exchange = _deal(docs, doc_id, text, block_bytes)
+    level = _Level(0, np.uint32, empty_table(docs.sparkSession, ANSWERS))
     for length in lengths[:-1]:
-        level = _extend(blocks, shards, level, length, np.uint32)
+        level = _extend(blocks, exchange, level, length, np.uint32)
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows, words = _read_block(rows)
@@ -83,7 +83,8 @@ def remove_repeats(
         return pa.table({"others": rows["others"], **_cut_windows(rows["text"], words, repeats, window)})
 
     schema = StructType([blocks.schema["others"], *StructType.fromDDL(_REMOVAL)])
-    result = _with_answers(blocks, _first_seen_elsewhere(blocks, shards, level, window)).applyInArrow(cut, schema)
+    seen_elsewhere = _first_seen_elsewhere(blocks, exchange, level, window)
+    result = _with_answers(blocks, exchange, seen_elsewhere).applyInArrow(cut, schema)
     added = schema.names[2:]
     kept = [name for name in docs.columns if name.lower() not in added]
     columns = [(F.col("text") if name == text else F.col("others")[name]).alias(name) for name in kept]
@@ -99,20 +100,20 @@ def longest_repeats(
     occurs twice in the corpus. Documents without one are left out, and rows with the same id, or none, count as one.
     A null or empty text has no window, and an empty table gives no rows.
     """
-    blocks, shards = _deal(docs.select(doc_id, text), doc_id, text, block_bytes)
-    level = _Level(0, np.uint64, empty_table(docs.sparkSession, _ANSWERS))
+    blocks, exchange = _deal(docs.select(doc_id, text), doc_id, text, block_bytes)
+    level = _Level(0, np.uint64, empty_table(docs.sparkSession, ANSWERS))
     reached = []
     with working_tables(docs.sparkSession) as store:
         while not reached or not level.answers.isEmpty():
             length = 2 * level.length or shortest
-            level = _Level(length, np.uint64, store(_extend(blocks, shards, level, length, np.uint64).answers))
-            reached.append(_holders(blocks, level))
+            level = _Level(length, np.uint64, store(_extend(blocks, exchange, level, length, np.uint64).answers))
+            reached.append(_holders(blocks, exchange, level))
         longest = reduce(DataFrame.union, reached).groupBy("doc_id").agg(F.max("length").alias("repeat_words"))
         return with_measured_size(longest)
 
 
-def _deal(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
-    """Give each row a block, and say how many there are. All levels of one plan share one shuffle of the texts."""
+def _deal(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, Exchange]:
+    """Give each row a block, and lay the routes between them. All levels of one plan share one shuffle of the texts."""
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 128)).first()[0] or 0
     count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     blocks = docs.select(
@@ -121,11 +122,11 @@ def _deal(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[Da
         text_column(text).alias("text"),
         F.struct("*").dropFields(text).alias("others"),
     )
-    return blocks, count
+    return blocks, Exchange.between(count)
 
 
-def _with_answers(blocks: DataFrame, answers: DataFrame):
-    return blocks.groupBy("block").cogroup(answers.groupBy("block"))
+def _with_answers(blocks: DataFrame, exchange: Exchange, answers: DataFrame):
+    return exchange.grouped(blocks, "block").cogroup(exchange.grouped(answers, "block"))
 
 
 def _read_block(rows: pa.Table) -> tuple[pa.Table, Words]:
@@ -143,7 +144,7 @@ def _candidates(words: Words, length: int, half: int, repeated_keys: np.ndarray)
     return starts[repeated[starts] & repeated[starts + length - half]]
 
 
-def _extend(blocks: DataFrame, shards: int, level: _Level, length: int, key_type: type) -> _Level:
+def _extend(blocks: DataFrame, exchange: Exchange, level: _Level, length: int, key_type: type) -> _Level:
     """Find the repeated windows of `length` words among the extensions of those of `level`."""
     half, half_type = level.length, level.key_type
 
@@ -152,17 +153,14 @@ def _extend(blocks: DataFrame, shards: int, level: _Level, length: int, key_type
         starts = _candidates(words, length, half, unpack(answers["keys"], half_type)[0])
         hashes = np.sort(window_hashes(words.hashes, length)[starts])
         hashes = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
-        return _questions(rows, _shard_of(hashes, shards), keys=hashes.astype(key_type))
+        return exchange.messages(rows["block"][0], exchange.shard_of(hashes), keys=hashes.astype(key_type))
 
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, bounds = unpack(questions["keys"], key_type)
-        return _answers(questions, keys, bounds, pd.Series(keys).duplicated(keep=False).to_numpy())
+    question = which_repeat(key_type)
+    messages = _with_answers(blocks, exchange, level.answers).applyInArrow(ask, exchange.fields(question))
+    return _Level(length, key_type, exchange.answers(messages, question))
 
-    questions = _with_answers(blocks, level.answers).applyInArrow(ask, f"shard long, {_ANSWERS}")
-    return _Level(length, key_type, questions.groupBy("shard").applyInArrow(answer, _ANSWERS))
 
-
-def _first_seen_elsewhere(blocks: DataFrame, shards: int, level: _Level, length: int) -> DataFrame:
+def _first_seen_elsewhere(blocks: DataFrame, exchange: Exchange, level: _Level, length: int) -> DataFrame:
     """Extend once more, and tell each block the keys of its windows that another block holds earlier."""
     half, half_type = level.length, level.key_type
 
@@ -171,24 +169,17 @@ def _first_seen_elsewhere(blocks: DataFrame, shards: int, level: _Level, length:
         starts = _candidates(words, length, half, unpack(answers["keys"], half_type)[0])
         keys = window_hashes(words.hashes, length)
         starts = starts[~pd.Series(keys[starts]).duplicated().to_numpy()]
-        shard = _shard_of(window_hashes(~words.hashes, length)[starts], shards)
+        shard = exchange.shard_of(window_hashes(~words.hashes, length)[starts])
         order = np.argsort(shard, kind="stable")
         ids = rows["doc_id"].fill_null(_LAST_ID).to_numpy()[words.text_of(starts)]
-        return _questions(rows, shard[order], keys=keys[starts[order]], ids=ids[order])
-
-    def answer(questions: pa.Table) -> pa.Table:
-        questions = questions.sort_by("block")
-        keys, bounds = unpack(questions["keys"], np.uint64)
-        order = np.argsort(unpack(questions["ids"], np.int64)[0], kind="stable")
-        later = np.empty(len(keys), bool)
-        later[order] = pd.Series(keys[order]).duplicated()
-        return _answers(questions, keys, bounds, later)
+        return exchange.messages(rows["block"][0], shard[order], keys=keys[starts[order]], ids=ids[order])
 
-    questions = _with_answers(blocks, level.answers).applyInArrow(ask, f"shard long, {_ANSWERS}, ids binary")
-    return questions.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    question = which_came_earlier()
+    messages = _with_answers(blocks, exchange, level.answers).applyInArrow(ask, exchange.fields(question))
+    return exchange.answers(messages, question)
 
 
-def _holders(blocks: DataFrame, level: _Level) -> DataFrame:
+def _holders(blocks: DataFrame, exchange: Exchange, level: _Level) -> DataFrame:
     """The documents that hold a repeated window of this level."""
     length, key_type = level.length, level.key_type
 
@@ -197,25 +188,8 @@ def _holders(blocks: DataFrame, level: _Level) -> DataFrame:
         starts = _candidates(words, length, length, unpack(answers["keys"], key_type)[0])
         return rows.select(["doc_id"]).take(np.unique(words.text_of(starts)))
 
-    return _with_answers(blocks, level.answers).applyInArrow(find, "doc_id long").withColumn("length", F.lit(length))
-
-
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """By the high bits, so sorted hashes give sorted shards and the low bits are free to serve as a key."""
-    return ((hashes >> 32) * shards >> 32).astype(np.int64)
-
-
-def _questions(block: pa.Table, sorted_shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    bounds = run_bounds(sorted_shards)
-    packed = {name: pack(values, bounds) for name, values in columns.items()}
-    shards = sorted_shards[bounds[:-1]]
-    return pa.table({"shard": shards, "block": pa.repeat(block["block"][0], len(shards)), **packed})
-
-
-def _answers(questions: pa.Table, keys: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> pa.Table:
-    places = np.flatnonzero(chosen)
-    bounds = np.searchsorted(places, bounds)
-    return pa.table({"block": questions["block"], "keys": pack(keys[places], bounds)}).filter(np.diff(bounds) > 0)
+    holders = _with_answers(blocks, exchange, level.answers).applyInArrow(find, "doc_id long")
+    return holders.withColumn("length", F.lit(length))
 
 
 def _cut_windows(texts: pa.ChunkedArray, words: Words, starts: np.ndarray, window: int) -> dict[str, pa.Array]:

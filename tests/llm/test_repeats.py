@@ -6,7 +6,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfcast.llm import key_exchange
 from shelfcast.llm.repeats import longest_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, made_up_words
 
@@ -59,6 +61,14 @@ def test_layout_nulls_repeated_rows_missing_ids_and_clashing_columns(spark):
     ]
 
 
+def test_relays_change_no_result(spark, texts, monkeypatch):
+    docs = documents(spark, texts)
+    docs = docs.union(docs.where("doc_id < 40").withColumn("doc_id", F.lit(None)))
+    direct = remove_repeats(docs, block_bytes=6000).collect()
+    monkeypatch.setattr(key_exchange, "DIRECT_BLOCKS", 1)
+    assert sorted(remove_repeats(docs, block_bytes=6000).collect(), key=str) == sorted(direct, key=str)
+
+
 def test_all_levels_share_one_shuffle_of_the_texts(spark, texts):
     cleaned = remove_repeats(documents(spark, texts))
     cleaned.collect()
