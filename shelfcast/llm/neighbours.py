@@ -4,12 +4,14 @@ Each curve projects the vectors at random, shifts its grid and orders them by Hi
 the keys, which numbers the rows along every curve and cuts it into cells of equal size. A query visits the cells
 around its own key, is scored against their original vectors, and the best of all its windows are merged.
 
-How wide the windows must be depends on the data, so it is measured: a bounded sample of the queries is answered by
-brute force, and the windows are made just wide enough to hold the wanted share of their true neighbours.
+How many curves it takes, and how wide their windows must be, depends on the data. So it is measured: a bounded sample
+of the queries is answered by brute force, and of all windows that hold the wanted share of their true neighbours,
+those that score the fewest pairs are searched.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,24 +30,46 @@ from shelfcast.storage.scratch import with_measured_size, working_tables
 
 CURVE_DIMENSIONS = 20
 CURVE_BITS = 3
-CELL_ROWS = 512
+CELL_ROWS = 32
 # Grids are shifted by up to this many standard deviations of the projected values.
 _SHIFT = 0.25
 _BLOCK_ROWS = 4096
 # These bound a tile, and the matrix of scores that is worked out at once within it.
-_MAX_TILE_CELLS = 32
+_MAX_STRETCH_ROWS = 1 << 14
 _SCORES_AT_ONCE = 1 << 20
+# A wide window is made of about this many stretches on either side, so a query is sent to a few tiles a curve.
+_STRETCHES_A_SIDE = 4
+# A stretch is not copied for fewer visitors than this.
+_MIN_VISITORS = 256
+# Each curve shuffles every vector once more, so fewer curves are preferred while they score at most this much more.
+_NEARLY_AS_CHEAP = 1.1
+# The sample must clear the wanted recall by this many standard errors, as it stands for all queries.
+_STANDARD_ERRORS = 2
 _FOUND = "query_id long, ids array<long>, scores array<double>"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
 
+@dataclass(frozen=True)
+class Windows:
+    """A query visits its own stretch of `stretch_rows` and `reach` on either side, on each of the first `curves`.
+
+    For the sampled queries that finds the share `recall` of the true neighbours, and scores `pairs_per_query`.
+    """
+
+    curves: int
+    stretch_rows: int
+    reach: int
+    recall: float
+    pairs_per_query: float
+
+
 @dataclass(frozen=True)
 class Search:
-    """The neighbours, the cells searched on either side of a query, and the recall of the sampled queries."""
+    """The neighbours, the windows in which they were found, and how many pairs all queries together scored."""
 
     neighbours: DataFrame
-    reach: int
-    sample_recall: float
+    windows: Windows | None
+    scored_pairs: int
 
 
 def search_neighbours(
@@ -53,7 +77,7 @@ def search_neighbours(
     queries: DataFrame,
     k: int = 20,
     curves: int = 16,
-    recall: float = 0.96,
+    recall: float = 0.92,
     sample_queries: int = 256,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
@@ -64,13 +88,16 @@ def search_neighbours(
 
     The neighbours have `query_id`, `rank` (from 1; ties go to the smaller id), `vec_id` and `score`, summed in
     double precision from the original vectors. Every row is indexed; `sample_queries` only bounds the measurement.
+    Up to `curves` orderings are searched, in windows that hold at least the share `recall` of the true neighbours.
 
     A row takes no part if it has no id, or if its vector is null, zero, or holds a null or non-finite value. A
     shorter vector counts as padded with zeros. Of rows that share an id, the one whose vector sorts first stands
     for it. Other columns are ignored, and without vectors or queries there are no neighbours.
     """
-    if not 0 < k < cell_rows:
-        raise ValueError("k must be positive and below cell_rows")
+    if min(k, curves) < 1 or not 0 <= recall <= 1:
+        raise ValueError("k and curves must be positive, and recall a share from 0 to 1")
+    # Every window holds a whole cell, and so enough rows to answer its query.
+    cell_rows = max(cell_rows, k + 1)
     with working_tables(vectors.sparkSession) as store:
         # Of more than k + 1 equal vectors, those with the higher ids can never be among anyone's nearest.
         rows = store(lowest_per_group(_usable(vectors, vec_id, embedding), ["vector"], "id", k + 1))
@@ -80,12 +107,13 @@ def search_neighbours(
         size, dimensions, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
         sample = asked.orderBy(F.xxhash64("id")).limit(sample_queries).toArrow()
         if not size or not len(sample):
-            return Search(empty_table(vectors.sparkSession, _RESULT), 0, 1.0)
+            return Search(empty_table(vectors.sparkSession, _RESULT), None, 0)
 
         keys = _curve_keys(points, curves, dimensions, longest, seed)
         cells = store(_cells(keys, size, cell_rows, store))
-        reach, reached = _needed_reach(_exact_neighbours(rows, sample, dimensions, k), cells, recall)
-        seats = _seats(cells, reach, (size - 1) // cell_rows, cell_rows)
+        sampled = _SampledPairs.of(_exact_neighbours(rows, sample, dimensions, k), cells, curves)
+        windows = sampled.cheapest_windows(size, cell_rows, recall)
+        seats, scored_pairs = _seats(cells, windows, size, cell_rows, store)
 
         def rerank(tile: pa.RecordBatch) -> list:
             is_query = tile["is_query"].to_numpy(zero_copy_only=False)
@@ -94,7 +122,7 @@ def search_neighbours(
             return pa.concat_batches(list(_best_matches(parts, held, dimensions, k))).columns
 
         found = map_groups(seats.join(points, ["id", "is_query"]), "tile", rerank, _FOUND)
-        return Search(with_measured_size(_merge(found, k)), reach, reached)
+        return Search(with_measured_size(_merge(found, k)), windows, scored_pairs)
 
 
 def _usable(rows: DataFrame, vec_id: str, embedding: str) -> DataFrame:
@@ -176,35 +204,73 @@ def _exact_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int
     return _merge(rows.mapInArrow(scanned, _FOUND), k)
 
 
-def _needed_reach(exact: DataFrame, cells: DataFrame, recall: float) -> tuple[int, float]:
-    """The fewest cells on either side that hold this share of the true neighbours, and the share that they hold."""
-    of_queries = cells.where("is_query").select(F.col("id").alias("query_id"), "curve", F.col("cell").alias("home"))
-    of_rows = cells.where(~F.col("is_query")).withColumnRenamed("id", "vec_id")
-    # The sample bounds both broadcasts: at most one row per sampled query, neighbour and curve.
-    homes = of_queries.join(F.broadcast(exact.select("query_id", "vec_id")), "query_id")
-    pairs = of_rows.join(F.broadcast(homes), ["vec_id", "curve"]).groupBy("query_id", "vec_id")
-    gaps = np.array([row.gap for row in pairs.agg(F.min(F.abs(F.col("cell") - F.col("home"))).alias("gap")).collect()])
-    if not len(gaps):
-        return 1, 1.0
-    reach = max(1, int(np.quantile(gaps, recall, method="higher")))
-    return reach, float(np.mean(gaps <= reach))
-
-
-def _seats(cells: DataFrame, reach: int, last_cell: int, cell_rows: int) -> DataFrame:
-    """The tiles that each row and query joins. A stretch with many visitors is copied to as many tiles as they need.
-
-    The wider the windows, the more cells make one stretch, so a query is sent to a few tiles and not to every cell.
+@dataclass(frozen=True)
+class _SampledPairs:
+    """For each true neighbour of a sampled query: that query's number, and on each curve the cells of the two."""
+
+    queries: np.ndarray
+    homes: np.ndarray
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, exact: DataFrame, cells: DataFrame, curves: int) -> _SampledPairs:
+        of_queries = cells.where("is_query").selectExpr("id AS query_id", "curve", "cell AS home")
+        of_rows = cells.where("NOT is_query").selectExpr("id AS vec_id", "curve", "cell")
+        # The sample bounds both broadcasts and the result: at most one row per sampled query, neighbour and curve.
+        homes = of_queries.join(F.broadcast(exact.select("query_id", "vec_id")), "query_id")
+        pairs = of_rows.join(F.broadcast(homes), ["vec_id", "curve"]).toArrow()
+        pairs = pairs.sort_by([(name, "ascending") for name in ("query_id", "vec_id", "curve")])
+        ids, homes, cells = (pairs[name].to_numpy().reshape(-1, curves) for name in ("query_id", "home", "cell"))
+        return cls(np.unique(ids[:, 0], return_inverse=True)[1], homes, cells)
+
+    def cheapest_windows(self, size: int, cell_rows: int, recall: float) -> Windows:
+        """Of the windows that reach the recall on two or more curves, those with the fewest pairs, or nearly."""
+        most = self.homes.shape[1]
+        if not len(self.queries):
+            return Windows(most, cell_rows, 1, 1.0, most * size)
+        options = []
+        for curves in range(min(2, most), most + 1):
+            cells_a_side = self._narrowest(curves, 1, recall)[0]
+            for parts in range(_STRETCHES_A_SIDE - 1, _STRETCHES_A_SIDE + 2):
+                span = min(-(-cells_a_side // parts), max(_MAX_STRETCH_ROWS // cell_rows, 1))
+                reach, reached = self._narrowest(curves, span, recall)
+                homes, rows = self.homes[:, :curves] // span, span * cell_rows
+                held = np.minimum((homes + reach + 1) * rows, size) - np.maximum(homes - reach, 0) * rows
+                options.append(Windows(curves, rows, reach, reached, float(held.sum(axis=1).mean())))
+        limit = _NEARLY_AS_CHEAP * min(option.pairs_per_query for option in options)
+        cheap = (option for option in options if option.pairs_per_query <= limit)
+        return min(cheap, key=lambda option: (option.curves, option.pairs_per_query))
+
+    def _narrowest(self, curves: int, span: int, recall: float) -> tuple[int, float]:
+        """The fewest stretches of `span` cells on either side that reach the recall, and the recall that they give."""
+        gaps = np.abs(self.cells[:, :curves] // span - self.homes[:, :curves] // span).min(axis=1)
+
+        def is_enough(reach: int) -> bool:
+            shares = np.bincount(self.queries, gaps <= reach) / np.bincount(self.queries)
+            return shares.mean() - _STANDARD_ERRORS * shares.std() / np.sqrt(len(shares)) >= recall
+
+        reach = max(bisect_left(range(gaps.max()), True, key=is_enough), 1)
+        return reach, float(np.mean(gaps <= reach))
+
+
+def _seats(cells: DataFrame, windows: Windows, size: int, cell_rows: int, store: Store) -> tuple[DataFrame, int]:
+    """The tiles that each row and query joins, and the number of pairs that meet in them.
+
+    A stretch with many visitors is copied to as many tiles as they need, and one without any is not sent at all.
     """
-    span = min(max(reach // 2, 1), _MAX_TILE_CELLS)
-    first, last = F.greatest(F.col("cell") - reach, F.lit(0)), F.least(F.col("cell") + reach, F.lit(last_cell))
-    window, home = F.sequence(F.floor(first / span), F.floor(last / span)), F.array(F.floor(F.col("cell") / span))
-    visits = cells.withColumn("stretch", F.explode(F.when(F.col("is_query"), window).otherwise(home)))
-    visitors = visits.where("is_query").groupBy("curve", "stretch")
-    demand, copies = visitors.agg(F.ceil(F.count("*") / (span * cell_rows)).alias("copies")), F.col("copies")
+    rows, reach = windows.stretch_rows, windows.reach
+    home = F.expr(f"cell DIV {rows // cell_rows}")
+    window = F.sequence(F.greatest(home - reach, F.lit(0)), F.least(home + reach, F.lit((size - 1) // rows)))
+    stretches = F.when(F.col("is_query"), window).otherwise(F.array(home))
+    visits = cells.where(F.col("curve") < windows.curves).withColumn("stretch", F.explode(stretches))
+    demand = store(visits.where("is_query").groupBy("curve", "stretch").agg(F.count("*").alias("visitors")))
+    held = F.least(size - F.col("stretch") * rows, F.lit(rows))
+    (pairs,) = demand.agg(F.sum(F.col("visitors") * held.cast("decimal(10, 0)"))).first()
+    copies = F.ceil(F.col("visitors") / max(rows, _MIN_VISITORS))
     one_copy, all_copies = F.array(F.pmod(F.xxhash64("id"), copies)), F.sequence(F.lit(0), copies - 1)
     chosen = F.when(F.col("is_query"), one_copy).otherwise(all_copies)
     seats = visits.join(demand, ["curve", "stretch"]).withColumn("copy", F.explode(chosen))
-    return seats.select(F.xxhash64("curve", "stretch", "copy").alias("tile"), "id", "is_query")
+    return seats.select(F.xxhash64("curve", "stretch", "copy").alias("tile"), "id", "is_query"), int(pairs)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int = _BLOCK_ROWS) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.llm import queries
 from shelfcast.llm.hilbert import hilbert_keys
 from shelfcast.llm.neighbours import search_neighbours
 
@@ -31,7 +34,7 @@ def test_narrow_windows_find_nine_in_ten_true_neighbours(spark, spread, length_s
     vectors = (vectors * lengths).astype(np.float32).astype(float)
     rows = table(spark, enumerate(vectors.tolist()))
     search = search_neighbours(rows, rows.where("vec_id % 20 = 0"), sample_queries=60, cell_rows=32)
-    assert search.reach <= widest_reach
+    assert search.scored_pairs <= 300 * 16 * (2 * widest_reach + 1) * 32
 
     found = search.neighbours.toPandas().sort_values(["query_id", "rank"])
     assert found["rank"].tolist() == list(range(1, 21)) * 300
@@ -45,6 +48,26 @@ def test_narrow_windows_find_nine_in_ten_true_neighbours(spark, spread, length_s
     assert np.mean(hits) / 20 >= 0.9
 
 
+@pytest.mark.parametrize("spread, share_of_all_pairs", [(0.3, 0.1), (100.0, 1.0)])
+def test_the_job_keeps_its_recall_with_fewer_pairs_than_a_full_scan(spark, tmp_path, spread, share_of_all_pairs):
+    random, size = np.random.default_rng(6), 20_000
+    vectors = random.normal(size=(200, 32))[random.integers(200, size=size)] + spread * random.normal(size=(size, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": np.arange(size), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    rows = queries.read_table(spark, tmp_path, "embeddings")
+    search = search_neighbours(rows, rows.where("vec_id % 20 = 0"))
+    assert search.windows.curves > 1
+    assert search.scored_pairs < share_of_all_pairs * 1000 * size
+    assert search.scored_pairs == pytest.approx(1000 * search.windows.pairs_per_query, rel=0.05)
+
+    found = sorted(queries.nearest_neighbours(spark, tmp_path).collect())
+    assert found == sorted(search.neighbours.collect())
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(1000), np.arange(0, size, 20)] = -np.inf
+    exact = {(20 * query, other) for query, ids in enumerate(np.argpartition(-scores, 20)[:, :20]) for other in ids}
+    assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(exact)
+
+
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     vectors = np.random.default_rng(5).normal(size=(900, 8))
     vectors[::3] = 5
