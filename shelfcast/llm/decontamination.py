@@ -2,37 +2,45 @@
 
 Every passage of the corpus is compared by cosine with the benchmark's passages in a latent space. The same scan
 looks up quotations and whole items exactly, since common words may leave even a copy with a low cosine. Around each
-candidate, the longest common subsequence with the item and a search for its answer decide. The benchmark goes to
-the executors in blocks of a bounded size, and the corpus is only ever scanned.
+candidate, the longest common subsequence with the item and a search for its answer decide. The corpus is never
+shuffled, and one scan searches it for the whole benchmark. A small benchmark travels with the tasks. A larger one is
+shelved in shared storage in blocks of a bounded size, and a task projects a slab of texts once and holds it against
+one block after the other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import opens_run, ranges
 from shelfcast.llm.excerpts import Excerpts
 from shelfcast.llm.latent_space import PASSAGE_WORDS, STRIDE_WORDS, LatentSpace, Passages, fit_latent_space, terms_of
-from shelfcast.llm.tasks import map_texts, text_column, unused_name
+from shelfcast.llm.tasks import stream_batches, text_column, text_pieces, unused_name
 from shelfcast.llm.words import Words, plain_words, window_hashes
 from shelfcast.session import empty_table
-from shelfcast.storage.scratch import with_measured_size
+from shelfcast.sources.file_systems import FileAccess, locate
+from shelfcast.storage.scratch import scratch_folder, with_measured_size
 
 BLOCK_BYTES = 4 << 20
+# The text for which a task fetches the shelved blocks once. Projected, it takes about eight times as much.
+SLAB_BYTES = 16 << 20
 _LEAKS = """doc_id long, item_id long, cosine double, overlap double, answer_found boolean, near_word long,
     is_leak boolean"""
+_LEAK_COLUMNS = [field.split()[0] for field in _LEAKS.split(",")]
 _SCORES_AT_ONCE = 1 << 19
 _PAIRS_AT_ONCE = 4096
+# Even the shortest text is a whole passage.
+_LEAST_TEXT_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -89,11 +97,19 @@ def find_leaks(
         return empty_table(docs.sparkSession, _LEAKS)
 
     space, blocks = fit_latent_space(corpus, items), math.ceil(size / block_bytes)
-    found = []
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        found.append(with_measured_size(map_texts(corpus, _Searcher(chosen.toArrow(), space, rule).leaks, _LEAKS)))
-    return reduce(DataFrame.union, found)
+    if blocks == 1:
+        searchers, slab_bytes = [_Searcher(items.distinct().toArrow(), space, rule)], 0
+    else:
+        searchers, slab_bytes = _Shelf(items.distinct(), blocks, space, rule), SLAB_BYTES
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for slab in _slabs(batches, slab_bytes):
+            pieces = [_Projected.of(rows, space) for rows in slab]
+            leaks = (leak for searcher in searchers for piece in pieces for leak in searcher.leaks(piece))
+            yield from (dict(zip(_LEAK_COLUMNS, leak)) for leak in leaks)
+            pieces.clear()
+
+    return with_measured_size(stream_batches(corpus, search, _LEAKS))
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
@@ -136,6 +152,52 @@ def common_subsequence_weight(item: np.ndarray, weights: np.ndarray, region: np.
     return float(best[-1])
 
 
+def _slabs(batches: Iterable[pa.RecordBatch], slab_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Small pieces of the rows, gathered until they have `slab_bytes`."""
+    slab, size = [], 0
+    for rows in (batch[piece] for batch in batches for piece in text_pieces(batch["text"])):
+        slab.append(rows)
+        size += rows.nbytes + len(rows) * _LEAST_TEXT_BYTES
+        if size >= slab_bytes:
+            yield slab
+            slab, size = [], 0
+    if slab:
+        yield slab
+
+
+@dataclass(frozen=True)
+class _Projected:
+    """Some documents as words, as passages and as points of the latent space, whatever is to be found in them."""
+
+    doc_ids: pa.Array
+    words: Words
+    passages: Passages
+    points: np.ndarray
+
+    @classmethod
+    def of(cls, docs: pa.RecordBatch, space: LatentSpace) -> _Projected:
+        passages = Passages.of(words := plain_words(docs["text"]))
+        return cls(docs["doc_id"], words, passages, space.project(passages.terms))
+
+
+class _Shelf:
+    """A benchmark in shared storage. Going through it in a task fetches and holds one block at a time."""
+
+    def __init__(self, items: DataFrame, blocks: int, space: LatentSpace, rule: LeakRule):
+        folder = f"{scratch_folder(items.sparkSession)}/items"
+        dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text", "answer"), F.lit(blocks)))
+        dealt.repartition("block").write.partitionBy("block").parquet(folder, compression="zstd")
+        self.root, self.access = locate(items.sparkSession, folder), FileAccess.of(items.sparkSession)
+        self.blocks, self.space, self.rule = blocks, space, rule
+
+    def __iter__(self) -> Iterator[_Searcher]:
+        for folder in (f"{self.root}/block={block}" for block in range(self.blocks)):
+            for name in (entry.base_name for entry in self.access.entries(folder) if entry.extension == "parquet"):
+                with self.access.open(f"{folder}/{name}") as file:
+                    items = pq.ParquetFile(pa.BufferReader(file.read())).read(use_threads=False)
+                yield _Searcher(items, self.space, self.rule)
+
+
 class _Searcher:
     """One block of the benchmark, ready to be searched for."""
 
@@ -163,11 +225,10 @@ class _Searcher:
         tiny = np.setdiff1d(np.flatnonzero((counts > 0) & (counts < rule.least_words)), short)
         self.tiny_items = Excerpts(self.words.hashes, self.words.bounds, self.words.bounds[tiny], counts[tiny])
 
-    def leaks(self, docs: pa.RecordBatch) -> list:
-        words = plain_words(docs["text"])
-        passages = Passages.of(words)
+    def leaks(self, docs: _Projected) -> list[tuple]:
+        words, passages = docs.words, docs.passages
         best, tried = {}, set()
-        for cosine, doc, item, start in chain(self._similar(passages), self._quoted(words, passages)):
+        for cosine, doc, item, start in chain(self._similar(passages, docs.points), self._quoted(words, passages)):
             closest = best.get((doc, item), (0, 0))[1]
             if closest < 1 and (place := (doc, item, start // STRIDE_WORDS)) not in tried:
                 tried.add(place)
@@ -181,12 +242,11 @@ class _Searcher:
             has_answer = len(_hashes(self.answers, item)) > 0 and self._spells_answer(item, words, doc, start)
             if (doc, item) not in best or has_answer > best[doc, item][2]:
                 best[doc, item] = cosine, 1.0, has_answer, start, has_answer and self._is_long_with_answer(item)
-        rows = [(docs["doc_id"][doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
-        return list(zip(*rows)) or [[]] * 7
+        return [(docs.doc_ids[doc].as_py(), self.item_ids[item], *leak) for (doc, item), leak in best.items()]
 
-    def _similar(self, passages: Passages) -> Iterator[tuple[float, int, int, int]]:
+    def _similar(self, passages: Passages, points: np.ndarray) -> Iterator[tuple[float, int, int, int]]:
         """The cosine, document, item and the item's start in the document for all close passages, closest first."""
-        for cosine, row, column in sorted(self._candidates(passages), reverse=True):
+        for cosine, row, column in sorted(self._candidates(passages, points), reverse=True):
             start = int(passages.offsets[row] - self.passages.offsets[column])
             yield cosine, int(passages.owners[row]), int(self.passages.owners[column]), start
 
@@ -234,11 +294,11 @@ class _Searcher:
         end = start + len(_hashes(self.words, item)) + PASSAGE_WORDS + len(_hashes(self.answers, item))
         return _letters(self.answers, item) in _letters(words, doc, slice(max(start - PASSAGE_WORDS, 0), end))
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[float, int, int]]:
+    def _candidates(self, passages: Passages, points: np.ndarray) -> Iterator[tuple[float, int, int]]:
         """The pairs of passages that are close in the latent space and, on a second look, as TF-IDF vectors."""
         step = max(1, _SCORES_AT_ONCE // max(len(self.least_cosines), 1))
         for start in range(0, len(passages.terms), step):
-            close = np.flatnonzero(self.space.project(passages.terms[start : start + step]) @ self.probes >= 1)
+            close = np.flatnonzero(points[start : start + step] @ self.probes >= 1)
             for first in range(0, len(close), _PAIRS_AT_ONCE):
                 rows, columns = np.divmod(close[first : first + _PAIRS_AT_ONCE], len(self.least_cosines))
                 cosines = self._cosines(passages.terms[start + rows], self.passages.terms[columns])
