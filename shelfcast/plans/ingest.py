@@ -1,4 +1,8 @@
-"""Jobs that load the files of the drop folders. Those that save their rows consume each file once."""
+"""Jobs that load the files of the drop folders. Those that save their rows consume each file once.
+
+Given `stores`, a job lists, opens, consumes and returns only what lies in those stores' folders. So a store whose
+files came late can be caught up alone, and the files of the others wait for their own run.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.rows import ARRIVAL
+from shelfcast.operators.rows import ARRIVAL, select_stores
 from shelfcast.operators.sales import SALE_DAY
 from shelfcast.plans.loads import LoadedFeeds, forecast_files
 from shelfcast.sources.csv_feeds import (
@@ -18,49 +22,62 @@ from shelfcast.sources.csv_feeds import (
     read_feed,
     refused_lines,
 )
+from shelfcast.sources.drop_folders import in_store_folders
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.workbooks import FORMATS_FOLDER, read_store_formats
 from shelfcast.storage.intake import load_new_files
 from shelfcast.storage.workspace import Workspace
 
 
-def till_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def till_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Load new till files into one typed table with a folder per store, and return that table."""
     table = Workspace(spark, out_dir).store_table("till_lines")
-    files = feed_files(Feeds(spark, data_dir).landing(TILL.folder), TILL)
+    files = feed_files(Feeds(spark, data_dir).landing(TILL.folder, stores=stores), TILL)
     load_new_files(table, files, lambda new: read_feed(new, TILL).drop("seq"))
-    return table.read()
+    return table.read(stores)
 
 
-def markdown_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_file_ingest(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
     """Read the headerless markdown files. A chain without any gets no rows, but the same columns."""
-    lines = read_feed(Feeds(spark, data_dir).landing(MARKDOWNS.folder), MARKDOWNS)
+    lines = read_feed(Feeds(spark, data_dir).landing(MARKDOWNS.folder, stores=stores), MARKDOWNS)
     return lines.select("file_path", "line_no", *SALE_DAY, "price_normal", "price", "qty")
 
 
-def landed_sales_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def landed_sales_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Load new till, markdown and online files as rows that continue `daily_sales`, and return all loaded so far.
 
     Their `seq` goes on from the highest that the table has now, in the order in which files and lines arrived.
     """
-    feeds = LoadedFeeds(spark, data_dir, out_dir)
+    feeds = LoadedFeeds(spark, data_dir, out_dir, stores)
     feeds.load_sales()
-    return feeds.loaded_sales()
+    return select_stores(feeds.loaded_sales(), stores)
 
 
-def stock_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stock_file_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Merge new stock files and new rows of the stock table into one saved count per series and day."""
-    return LoadedFeeds(spark, data_dir, out_dir).merge_readings("stock_levels").drop("month", *ARRIVAL)
+    counts = LoadedFeeds(spark, data_dir, out_dir, stores).merge_readings("stock_levels")
+    return select_stores(counts, stores).drop("month", *ARRIVAL)
 
 
-def price_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def price_file_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Merge new price files, if any, and new rows of the price history into one saved price per series and day."""
-    return LoadedFeeds(spark, data_dir, out_dir).merge_readings("price_history").drop("month", *ARRIVAL)
+    prices = LoadedFeeds(spark, data_dir, out_dir, stores).merge_readings("price_history")
+    return select_stores(prices, stores).drop("month", *ARRIVAL)
 
 
-def consumption_file_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def consumption_file_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Load new files of production deliveries and write-offs per store, without absurd quantities."""
-    return LoadedFeeds(spark, data_dir, out_dir).load_consumption()
+    return select_stores(LoadedFeeds(spark, data_dir, out_dir, stores).load_consumption(), stores)
 
 
 def positive_forecasts(
@@ -75,11 +92,14 @@ def positive_forecasts(
     return read_feed(files, FORECASTS).where("prediction > 0").drop("seq")
 
 
-def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def landing_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Quarantine each new file and line that a CSV load would refuse, with the reason, and return the table."""
     table = Workspace(spark, out_dir).table("landing_quarantine")
-    load_new_files(table, Feeds(spark, data_dir).landing(*(feed.folder for feed in QUARANTINED_FEEDS)), refused_lines)
-    return table.read()
+    files = Feeds(spark, data_dir).landing(*(feed.folder for feed in QUARANTINED_FEEDS), stores=stores)
+    load_new_files(table, files, refused_lines)
+    return table.read().where(in_store_folders(stores))
 
 
 def format_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfcast.operators.sales import SALE_DAY
 from shelfcast.sources import csv_feeds
 from shelfcast.sources.csv_feeds import CsvFeed, feed_files, read_feed
 from shelfcast.sources.feeds import Feeds
-from shelfcast.sources.files import scan_store_folders
+from shelfcast.sources.files import list_store_folders
 from shelfcast.storage.intake import Intake, load_new_files
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.workspace import Workspace
@@ -34,12 +34,14 @@ _AFTER_ALL_ROWS, _WIDE_SEQ = f"{2**63}BD", "decimal(20, 0)"
 class LoadedFeeds(Feeds):
     """The input tables, each followed by the file lines that have been loaded for it into `out_dir`.
 
-    The lines follow every row of the table, also those that it gained after they were loaded.
+    The lines follow every row of the table, also those that it gained after they were loaded. With `loading`, only
+    the folders of those stores are listed and loaded; the files of the others wait for a later run.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, loading: Sequence[int] | None = None):
         super().__init__(spark, data_dir)
         self.workspace = Workspace(spark, out_dir)
+        self._loading = loading
 
     def table(self, name: str, stores: Sequence[int] | None = None) -> DataFrame:
         delivered, loaded = super().table(name, stores), self._loaded(name)
@@ -63,7 +65,7 @@ class LoadedFeeds(Feeds):
             last = highest_seq(loaded.read()) if loaded.exists() else None
             return number_rows(stack(*lines), ARRIVAL, "seq", (last or 0) + 1).select(columns)
 
-        load_new_files(loaded, self.files(*(feed.folder for feed in _CHANNELS)), parse)
+        load_new_files(loaded, self._files_of(*_CHANNELS), parse)
 
     def loaded_sales(self) -> DataFrame:
         """All sales lines loaded so far, with the `seq` that they would have if appended to the table now."""
@@ -86,7 +88,7 @@ class LoadedFeeds(Feeds):
         (feed, day), loaded, rows = _READINGS[name], self._loaded(name), super().table(name)
         if loaded.position is not None:
             rows = rows.where(F.col("seq") > loaded.position)
-        intake, position = Intake(loaded, feed_files(self.files(feed.folder), feed)), highest_seq(rows)
+        intake, position = Intake(loaded, feed_files(self._files_of(feed), feed)), highest_seq(rows)
 
         def standing(readings: DataFrame) -> DataFrame:
             return dedupe_ordered(readings, [*SERIES, day], F.desc("from_file"), *map(F.desc, ARRIVAL))
@@ -97,11 +99,14 @@ class LoadedFeeds(Feeds):
             loaded.upsert(standing(news), [*SERIES, day], standing, position=position, **intake.receipt())
         return loaded.read()
 
+    def _files_of(self, *feeds: CsvFeed) -> DataFrame:
+        return self.files(*(feed.folder for feed in feeds), stores=self._loading)
+
     def _loaded(self, name: str) -> SavedTable:
         return self.workspace.table(f"loaded_{name}", "month" if name in _READINGS else "store_id")
 
     def _load_lines(self, name: str, feed: CsvFeed, is_accepted: Column) -> DataFrame:
-        loaded, files = self._loaded(name), feed_files(self.files(feed.folder), feed)
+        loaded, files = self._loaded(name), feed_files(self._files_of(feed), feed)
         load_new_files(loaded, files, lambda new: read_feed(new, feed).where(is_accepted).drop("seq"))
         return loaded.read()
 
@@ -118,5 +123,5 @@ def forecast_files(feeds: Feeds, published_in: str | None = None, stores: Sequen
     table = published_forecasts(Workspace(feeds.spark, published_in))
     if not table.exists():
         raise FileNotFoundError(f"no daily run has published forecasts in {published_in}")
-    files = scan_store_folders(feeds.spark, table.current_folders(stores), csv_feeds.FORECASTS.folder)
+    files = list_store_folders(feeds.spark, table.path, table.current_folders(stores), csv_feeds.FORECASTS.folder)
     return feed_files(files, csv_feeds.FORECASTS)

@@ -1,4 +1,4 @@
-"""Jobs on the supplier change files."""
+"""Jobs on the supplier change files. Given `stores`, the files of the others are not listed, and go on waiting."""
 
 from __future__ import annotations
 
@@ -51,9 +51,11 @@ def merge_supplier_files(workspace: Workspace, landing: DataFrame) -> None:
     terms.replace(merged, changed, **intake.receipt())
 
 
-def supplier_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def supplier_state_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Merge the waiting change files into each store's saved supplier terms, and return those."""
-    return supplier_state_replay(spark, data_dir, out_dir, past_runs=())
+    return supplier_state_replay(spark, data_dir, out_dir, past_runs=(), stores=stores)
 
 
 def supplier_state_replay(
@@ -62,24 +64,28 @@ def supplier_state_replay(
     out_dir: str | None = None,
     *,
     past_runs: Sequence[datetime] = PAST_SUPPLIER_MERGES,
+    stores: Sequence[int] | None = None,
 ) -> DataFrame:
     """Rebuild the supplier terms by repeating the past merges, then merge what has arrived since.
 
     A run forgets the removals of earlier runs, so the outcome depends on how the files fall into runs. To
     arrive at the same terms from an empty state, the files older than each of `past_runs` are merged first.
     """
-    landing, workspace = Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder), Workspace(spark, out_dir)
+    landing = Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder, stores=stores)
+    workspace = Workspace(spark, out_dir)
     for moment in sorted(past_runs):
         merge_supplier_files(workspace, landing.where(F.col("modified_at") < local_time(moment)))
     merge_supplier_files(workspace, landing)
-    return workspace.store_table("supplier_terms").read()
+    return workspace.store_table("supplier_terms").read(stores)
 
 
-def supplier_change_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def supplier_change_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[int] | None = None
+) -> DataFrame:
     """Archive new supplier change files by store and operation, and return the archive."""
     workspace = Workspace(spark, out_dir)
-    archive_changes(workspace, Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder))
-    return change_archive(workspace).read()
+    archive_changes(workspace, Feeds(spark, data_dir).landing(SUPPLIER_CHANGES.folder, stores=stores))
+    return change_archive(workspace).read(stores)
 
 
 def supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:

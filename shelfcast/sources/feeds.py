@@ -46,9 +46,10 @@ class Feeds:
             raise FileNotFoundError(f"there is neither landing_files.parquet nor landing/ in {self.data_dir}")
         return list_drop_folder(self.spark, root, folders, stores)
 
-    def files(self, *folders: str) -> DataFrame:
-        """The CSV files in some feeds' folders, those in the table `feed_files` included."""
-        return stack(self.landing(*folders).drop("workbook"), _in_folders(self.table("feed_files"), folders))
+    def files(self, *folders: str, stores: Sequence[int] | None = None) -> DataFrame:
+        """The CSV files in some feeds' folders, for all or some stores, those in the table `feed_files` included."""
+        further = _in_folders(self.table("feed_files"), folders).where(in_store_folders(stores))
+        return stack(self.landing(*folders, stores=stores).drop("workbook"), further)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""

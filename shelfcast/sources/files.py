@@ -1,4 +1,4 @@
-"""Scans of plain files that Spark can list by itself: headerless CSV, and its own output."""
+"""Scans of plain files outside the drop folders: headerless CSV, and the CSV that Spark itself wrote."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import empty_table
-from shelfcast.sources.drop_folders import time_of_seq
+from shelfcast.sources.drop_folders import list_drop_folder
 from shelfcast.sources.schemas import TABLE_SCHEMAS
 
 
@@ -17,14 +17,14 @@ def scan_csv_positional(spark: SparkSession, path: str, schema: str, separator:
     return spark.read.csv(path, schema, sep=separator, escape='"', encoding="UTF-8", mode="PERMISSIVE")
 
 
-def scan_store_folders(spark: SparkSession, folders: Sequence[str], feed_folder: str) -> DataFrame:
-    """Files that Spark wrote to `store_id=...` folders, as if they lay in the named drop folder."""
+def list_store_folders(spark: SparkSession, root: str, folders: Sequence[str], feed_folder: str) -> DataFrame:
+    """The files that Spark wrote to some `store_id=...` folders below `root`, as if they lay in a feed's drop folder.
+
+    None is opened. Like any landed file, a large store's is later read in byte ranges, by many tasks.
+    """
     if not folders:
         return empty_table(spark, TABLE_SCHEMAS["feed_files"])
-    files = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
-    return files.withColumn("seq", F.unix_micros("modificationTime")).select(
-        "seq",
-        F.regexp_replace("path", ".*/store_id=", f"{feed_folder}/").alias("file_path"),
-        time_of_seq().alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    files = list_drop_folder(spark, root, [folder.removeprefix(f"{root}/") for folder in folders])
+    is_checksum_or_marker = F.col("file_path").rlike(r"/[._][^/]*\z")
+    as_landed = F.regexp_replace("file_path", ".*/store_id=", f"{feed_folder}/")
+    return files.where(~is_checksum_or_marker).withColumn("file_path", as_landed)

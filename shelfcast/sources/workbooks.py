@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import nullcontext
 from itertools import islice
 
 import pyarrow as pa
@@ -26,14 +27,12 @@ def scan_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The first sheets of all readable workbooks as text columns; `headers` maps each to its header name."""
     columns, names, access = list(headers), list(headers.values()), FileAccess.of(files.sparkSession)
 
-    def content(source: bytes | str) -> bytes:
-        if isinstance(source, bytes):
-            return source
-        with access.open(source) as file:
-            return file.read()
+    def rows_of(source: bytes | str) -> Iterator[list[str | None]]:
+        with nullcontext(source) if isinstance(source, bytes) else access.open(source) as workbook:
+            yield from read_columns(workbook, names)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for source in batch[0] for row in read_columns(content(source.as_py()), names))
+        rows = (row for batch in batches for source in batch[0] for row in rows_of(source.as_py()))
         while held := list(islice(rows, ROWS_AT_ONCE)):
             yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*held)], names=columns)
 

@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 # What a damaged, encrypted or merely misnamed workbook raises on the way through zip, XML and cell values.
@@ -27,14 +28,19 @@ _UNREADABLE = (
 Cell = str | int
 
 
-def read_columns(workbook: bytes, headers: Sequence[str]) -> Iterator[list[str | None]]:
+class StorageError(Exception):
+    """A workbook's bytes could not be fetched. Unlike damage, that fails the task, so that Spark tries it again."""
+
+
+def read_columns(workbook: bytes | BinaryIO, headers: Sequence[str]) -> Iterator[list[str | None]]:
     """The rows below the header row, as the text under each of `headers`. An unreadable workbook has none.
 
     The sheet is streamed twice. The first pass finds any damage before a row is given out, and shows which shared
-    strings the wanted columns use. Those and one row are all that is held of the unpacked workbook.
+    strings the wanted columns use. Those and one row are all that is held; an open file is read where it lies.
     """
+    source = io.BytesIO(workbook) if isinstance(workbook, bytes) else _StoredFile(workbook)
     try:
-        sheet = _FirstSheet(zipfile.ZipFile(io.BytesIO(workbook)))
+        sheet = _FirstSheet(zipfile.ZipFile(source))
         column_of = sheet.columns_by_header()
         columns = [column_of.get(name) for name in headers]
         strings = sheet.shared_strings(cell for row in sheet.cells_in(columns) for cell in row)
@@ -43,6 +49,19 @@ def read_columns(workbook: bytes, headers: Sequence[str]) -> Iterator[list[str |
     return ([strings.get(cell, cell) or None for cell in row] for row in sheet.cells_in(columns))
 
 
+class _StoredFile:
+    """An open file whose failed reads cannot be mistaken for a damaged workbook."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.seek, self.tell, self.seekable = file, file.seek, file.tell, file.seekable
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
 class _FirstSheet:
     def __init__(self, archive: zipfile.ZipFile):
         self._archive = archive

@@ -6,7 +6,9 @@ import io
 import os
 import subprocess
 import sys
+import zipfile
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,12 +19,15 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+from shelfcast.actions import run_together
 from shelfcast.plans import ingest, reports, suppliers
+from shelfcast.plans.loads import forecast_files, published_forecasts
 from shelfcast.sources import file_systems, file_text
 from shelfcast.sources.csv_feeds import FORECASTS, read_feed
 from shelfcast.sources.drop_folders import list_drop_folder
 from shelfcast.sources.feeds import Feeds
 from shelfcast.sources.file_text import pieces_of_range, text_pieces
+from shelfcast.sources.xlsx import StorageError, read_columns
 from shelfcast.storage.workspace import Workspace
 from shelfcast.streaming.suppliers import stream_supplier_state
 from tests.comparison import assert_same_rows, expected_rows, values
@@ -142,6 +147,78 @@ def test_jobs_open_only_the_files_that_they_load(spark, tmp_path, out_dir, monke
     assert opened_by(reports.landing_manifest) == opened_by(reports.forecast_freshness) == set()
 
 
+def test_one_store_is_caught_up_alone_and_the_others_files_go_on_waiting(spark, tmp_path, monkeypatch):
+    bodies = {
+        "check/{}/a.csv": "DateFact,Item,Qnty\n2022-09-01,1,3\nno date,1,3",
+        "markdown/{}/a.csv": "2022-09-01,1,9,8,1",
+        "stock/{}/a.csv": "DateEnd,Item,StockQuantity\n2022-09-01,1,3",
+        "price_history/{}/a.csv": "2022-09-01,1,9,1",
+        "consumption/{}/a.csv": "DateFact,Item,Qnty,Type,CodeOperation\n2022-09-01,1,3,1,1",
+        "provider/{}/insert/2022-09-01 00:00:00.000000.csv": "Item,Supplier\n1,A",
+    }
+    data, log = land(tmp_path, {"mounted": ""}), tmp_path / "log"
+    objects = {f"{data}/landing/{path.format(store)}": bodies[path].encode() for path in bodies for store in (57, 571)}
+    monkeypatch.setitem(file_systems.FILE_SYSTEMS, "file", object_store(objects, log))
+    for name in ("daily_sales", "stock_levels", "price_history"):
+        deliver(tmp_path, name, arrow_table(name, []))
+    loads = (ingest.till_file_ingest, ingest.stock_file_upsert, ingest.price_file_upsert, ingest.landed_sales_rows)
+    loads += (ingest.consumption_file_ingest, suppliers.supplier_state_merge, suppliers.supplier_change_archive)
+
+    def stores_loaded(stores: list[int] | None) -> list[list[int]]:
+        def run(job) -> list[int]:
+            return values(job(spark, data, str(tmp_path / job.__name__), stores=stores), "store_id")
+
+        return list(run_together(spark, *(partial(run, job) for job in loads)))
+
+    lines = [2 if job is ingest.landed_sales_rows else 1 for job in loads]
+    assert stores_loaded([57]) == [[57] * count for count in lines]
+    assert values(ingest.markdown_file_ingest(spark, data, stores=[57]), "store_id") == [57]
+    assert values(ingest.landing_quarantine(spark, data, stores=[57]), "file_path") == ["check/57/a.csv"]
+    assert not [request for request in requests_in(log) if "/571" in request.partition("/landing/")[2]]
+    assert stores_loaded(None) == [[57] * count + [571] * count for count in lines]
+
+
+def test_a_large_stores_published_forecast_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_text, "RANGE_BYTES", 20_000)
+    out_dir, columns = str(tmp_path / "the plans"), ("DATE '2022-09-05' AS date", "id AS Item", "1.5 AS prediction")
+    forecasts = spark.range(1, 50_001).selectExpr("IF(id = 1, 2L, 1L) AS store_id", *columns)
+    published_forecasts(Workspace(spark, out_dir)).replace(forecasts)
+    published = forecast_files(Feeds(spark, tmp_path), out_dir)
+    assert values(published, "store_id") == [1, 2]
+    shares = text_pieces(published).groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("share"))
+    assert shares.agg(F.max("share") / F.sum("share")).first()[0] < 1 / 3
+    lines = ingest.positive_forecasts(spark, tmp_path, stores=[1], published_in=out_dir)
+    assert values(lines, "line_no") == values(lines, "item_id") == list(range(2, 50_001))
+
+
+def test_a_stored_workbook_is_read_in_place_and_a_failing_storage_is_not_taken_for_damage():
+    class Metered(io.BytesIO):
+        allowance = 100_000
+
+        def read(self, size: int = -1) -> bytes:
+            self.allowance -= len(part := super().read(size))
+            if self.allowance < 0:
+                raise ConnectionResetError("the storage went away")
+            return part
+
+    content = io.BytesIO(workbook([["store"], [57]]))
+    with zipfile.ZipFile(content, "a") as archive:
+        archive.writestr("xl/media/photo.bmp", bytes(5_000_000))
+    file = Metered(content.getvalue())
+    assert list(read_columns(file, ["store"])) == [["57"]]
+    for file.allowance in (0, 1000):
+        with pytest.raises(StorageError):
+            list(read_columns(file, ["store"]))
+
+
+def test_damaged_workbooks_in_a_folder_are_passed_over(spark, tmp_path):
+    whole = workbook([["Код объекта", "Формат"], [57, "Гурме"]])
+    other = workbook([["Код объекта", "Формат"], [58, "Гурме"]])
+    contents = (whole, b"", b"PK", other[:-30], other[200:], b"not a workbook" * 10)
+    data = land(tmp_path, {f"formats/{number}.xlsx": content for number, content in enumerate(contents)})
+    assert values(ingest.format_workbook_ingest(spark, data), "store_id") == [57]
+
+
 def test_a_folder_behind_a_mount_table_is_loaded_together_with_a_table_of_files(spark, tmp_path):
     land(tmp_path, {"check/1/a.csv": "DateFact,Item,Qnty\n2022-09-01,1,3"})
     deliver(tmp_path, "feed_files", arrow_table("feed_files", files({"online/1/a.csv": "DateFact,Item\n2022-09-01,1"})))
