@@ -6,6 +6,7 @@ as days without. A past fortnight is forecast from the sales and stock before it
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date, timedelta
 
@@ -17,18 +18,14 @@ from shelfcast.functions.numbers import NOISE, snap_to_zero
 from shelfcast.operators.forecast import HORIZON_DAYS
 from shelfcast.operators.joins import join_per_store
 from shelfcast.operators.rows import SERIES, stack
-from shelfcast.operators.sales import SALE_DAY
 from shelfcast.operators.stock import latest_stock
 from shelfcast.operators.stores import of_stores, with_holidays
 from shelfcast.operators.tree_models import TreeModel, predicted_units
 from shelfcast.operators.windows import series_window, so_far
 
 MEAN_DAYS = (7, 28, 112)
-
-
-def daily_totals(clean_sales: DataFrame) -> DataFrame:
-    """The clean sales with the repeated rows of a day summed."""
-    return clean_sales.groupBy(*SALE_DAY).agg(F.sum("qty").alias("qty"))
+_DAY_TOTALS = [f"qty_{day}" for day in range(HORIZON_DAYS)]
+_FORTNIGHT = [*SERIES, "start"]
 
 
 def forecast_fortnight(
@@ -55,45 +52,57 @@ def forecast_fortnight(
     return described.select(*SERIES, "forecast_date", predicted_units(models).alias("prediction"))
 
 
-def past_examples(days: DataFrame, promos: DataFrame, stock: DataFrame, stores: DataFrame, run_date: date) -> DataFrame:
-    """The days of all fortnights before the run date, each with its `qty` and the features known at its `start`.
+def past_fortnights(spans: DataFrame, run_date: date) -> DataFrame:
+    """A row for each series and fortnight before the run date in which it has clean sales, given their spans.
 
-    A day counts if its series had sales rows before the day's fortnight began.
+    It has the `start`, the `last_sale` and each day's total, null for a day without clean rows. Spans are only cut
+    where a fortnight ends, so an empty day never has a row of its own.
     """
-
-    def start_of(day: str) -> Column:
-        return F.date_sub(day, F.pmod(F.datediff(day, F.lit(run_date)), F.lit(HORIZON_DAYS)))
-
-    days = days.where(F.col("sale_date") < run_date)
-    fortnights = days.groupBy("store_id", start_of("sale_date").alias("start")).agg(F.max("sale_date").alias("end"))
-    last_day = F.lag("end").over(Window.partitionBy("store_id").orderBy("start"))
-    recent = F.posexplode(F.sequence("last_day", F.date_sub("last_day", max(MEAN_DAYS) - 1))).alias("age", "sale_date")
-    # Stores and calendar days bound this: a day lies in the recent past of about eight fortnights.
-    ages = F.broadcast(fortnights.withColumn("last_day", last_day).select("store_id", "start", recent))
-    means = days.join(ages, ["store_id", "sale_date"]).groupBy(*SERIES, "start").agg(*_recent_means())
-    counts = stock.groupBy(*SERIES, F.date_add(start_of("stock_date"), HORIZON_DAYS).alias("start"))
-
-    # One sort by series hands each day its fortnight's means and the latest count before it.
-    entries = stack(
-        days.select(*SERIES, start_of("sale_date").alias("start"), F.col("sale_date").alias("forecast_date"), "qty"),
-        means.select(*SERIES, "start", F.struct("start", *(f"mean_{length}" for length in MEAN_DAYS)).alias("means")),
-        counts.agg(F.struct(F.max_by("stock_qty", day_then_seq("stock_date")).alias("stock_qty")).alias("counted")),
+    last = F.least("until", F.lit(run_date - timedelta(days=1)))
+    starts = F.sequence(_start_of("sale_date", run_date), last, F.expr(f"INTERVAL {HORIZON_DAYS} DAYS"))
+    totals = (
+        F.expr(f"sum(CASE WHEN opens = {day} THEN qty WHEN opens < {day} AND closes >= {day} THEN 0 END) AS {name}")
+        for day, name in enumerate(_DAY_TOTALS)
+    )
+    return (
+        spans.where(F.col("sale_date") < run_date)
+        .withColumn("start", F.explode(starts))
+        .withColumns({"opens": F.datediff("sale_date", "start"), "closes": F.datediff("until", "start")})
+        .groupBy(*_FORTNIGHT)
+        .agg(F.max(F.least("until", F.date_add("start", HORIZON_DAYS - 1))).alias("last_sale"), *totals)
     )
-    running = so_far(series_window("start", F.asc_nulls_first("forecast_date")))
-    carried = {name: F.last(name, ignorenulls=True).over(running) for name in ("means", "counted")}
+
+
+def past_examples(
+    fortnights: DataFrame, promos: DataFrame, stock: DataFrame, stores: DataFrame, run_date: date
+) -> DataFrame:
+    """The days of `past_fortnights`, each with its `qty` and the features known at its `start`.
+
+    A day counts if its series had sales rows before the day's fortnight began. All features are joined to whole
+    fortnights, whose days are spelled out after the last shuffle.
+    """
+    counts = stock.groupBy(*SERIES, F.date_add(_start_of("stock_date", run_date), HORIZON_DAYS).alias("start"))
+    counted = F.struct(F.max_by("stock_qty", day_then_seq("stock_date")).alias("stock_qty")).alias("counted")
+    offer = F.struct("promo_date", F.struct(*promos.drop(*SERIES, "promo_date").columns))
+    offers = F.map_from_entries(F.collect_list(offer)).alias("offers")
+    promoted = promos.groupBy(*SERIES, _start_of("promo_date", run_date).alias("start")).agg(offers)
+
+    # One sort by series hands each fortnight the latest count before it.
+    running = so_far(series_window("start", F.asc_nulls_first("last_sale")))
+    carried = {"counted": F.last("counted", ignorenulls=True).over(running), "sold": F.min("last_sale").over(running)}
     tested = (
-        entries.withColumns({**carried, "first_day": F.min("forecast_date").over(running)})
-        .where("forecast_date IS NOT NULL AND first_day < start")
-        .selectExpr(
-            *SERIES,
-            "start",
-            "forecast_date",
-            "qty",
-            "counted.stock_qty",
-            *(f"IF(means.start = start, means.mean_{length}, NULL) AS mean_{length}" for length in MEAN_DAYS),
-        )
+        stack(fortnights, counts.agg(counted))
+        .withColumns(carried)
+        .where("last_sale IS NOT NULL AND sold < start")
+        .join(_recent_means(fortnights), _FORTNIGHT, "left")
+        .join(promoted, _FORTNIGHT, "left")
+        .select("*", F.posexplode(F.array(*_DAY_TOTALS)).alias("day", "qty"))
+        .where("qty IS NOT NULL")
+        .withColumn("forecast_date", F.date_add("start", "day"))
+        .withColumn("offer", F.try_element_at("offers", "forecast_date"))
+        .select(*_FORTNIGHT, "forecast_date", "qty", "counted.*", *(f"mean_{days}" for days in MEAN_DAYS), "offer.*")
     )
-    return _with_day_features(tested, promos, stores)
+    return _with_calendar(tested, stores)
 
 
 def backtest(models: Mapping[int, TreeModel], examples: DataFrame) -> DataFrame:
@@ -110,9 +119,30 @@ def backtest(models: Mapping[int, TreeModel], examples: DataFrame) -> DataFrame:
     )
 
 
-def _recent_means() -> list[Column]:
-    """Over the clean days that there are; null without any."""
-    return [F.avg(F.when(F.col("age") < length, F.col("qty"))).alias(f"mean_{length}") for length in MEAN_DAYS]
+def _start_of(day: str, run_date: date) -> Column:
+    return F.date_sub(day, F.pmod(F.datediff(day, F.lit(run_date)), F.lit(HORIZON_DAYS)))
+
+
+def _recent_means(fortnights: DataFrame) -> DataFrame:
+    """Each series' means as known at each `start`, over the clean days that there are; null without any."""
+    ends = fortnights.groupBy("store_id", "start").agg(F.max("last_sale").alias("last_sale"))
+    ends = ends.withColumn("last_day", F.lag("last_sale").over(Window.partitionBy("store_id").orderBy("start")))
+    skipped = f"(datediff(start, last_day) - 1) DIV {HORIZON_DAYS}"
+    back = f"explode(sequence({skipped} + 1, {skipped} + {math.ceil(max(MEAN_DAYS) / HORIZON_DAYS) + 1})) AS back"
+    # Stores and calendar days bound this: a fortnight lies in the recent past of about nine others.
+    recent = ends.selectExpr("*", back).selectExpr(
+        "store_id", "start AS origin", "last_day", f"date_sub(start, int(back * {HORIZON_DAYS})) AS start"
+    )
+
+    def mean(length: int) -> Column:
+        days = [(name, f"age < {length + day} AND {name} IS NOT NULL") for day, name in enumerate(_DAY_TOTALS)]
+        total = " + ".join(f"IF({counts}, {name}, 0)" for name, counts in days)
+        number = " + ".join(f"int({counts})" for _, counts in days)
+        return F.expr(f"try_divide(sum({total}), sum({number})) AS mean_{length}")
+
+    aged = fortnights.join(F.broadcast(recent), ["store_id", "start"])
+    aged = aged.withColumn("age", F.datediff("last_day", "start"))
+    return aged.groupBy(*SERIES, F.col("origin").alias("start")).agg(*map(mean, MEAN_DAYS))
 
 
 def _mean_of_spans(length: int) -> Column:
@@ -125,4 +155,8 @@ def _mean_of_spans(length: int) -> Column:
 def _with_day_features(days: DataFrame, promos: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the features of the `forecast_date`. Off promotion, those of the promotion are missing."""
     promoted = days.join(promos.withColumnRenamed("promo_date", "forecast_date"), [*SERIES, "forecast_date"], "left")
-    return with_holidays(promoted, stores, "forecast_date").withColumn("weekday", F.weekday("forecast_date"))
+    return _with_calendar(promoted, stores)
+
+
+def _with_calendar(days: DataFrame, stores: DataFrame) -> DataFrame:
+    return with_holidays(days, stores, "forecast_date").withColumn("weekday", F.weekday("forecast_date"))

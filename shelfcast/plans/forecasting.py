@@ -33,7 +33,7 @@ from shelfcast.plans.state import ChainState, PromoInbox
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.csv_feeds import FORECASTS, read_feed
 from shelfcast.sources.feeds import Feeds
-from shelfcast.storage.scratch import checkpoint, with_measured_size, working_tables
+from shelfcast.storage.scratch import with_measured_size, working_tables
 from shelfcast.storage.workspace import Workspace
 
 FEATURE_COLUMNS = (
@@ -59,10 +59,11 @@ def read_sales_runs(
 
 
 def read_past_examples(feeds: Feeds, stores: Sequence[int], run_date: date) -> DataFrame:
-    days = checkpoint(model_scoring.daily_totals(clean_daily_sales(feeds.spark, feeds.data_dir, stores=stores)))
+    spans = clean_spans(read_sales_runs(feeds, edition(feeds.table("assortment"), "known"), stores))
+    fortnights = with_measured_size(model_scoring.past_fortnights(spans, run_date))
     promos = promo_features(feeds.table("promo_calendar", stores), feeds.table("daily_sales", stores))
     stock, store_list = feeds.table("stock_levels", stores), feeds.table("stores", stores)
-    return model_scoring.past_examples(days, promos, stock, store_list, run_date)
+    return model_scoring.past_examples(fortnights, promos, stock, store_list, run_date)
 
 
 def or_switched_on(feeds: Feeds, stores: Sequence[int] | None) -> Sequence[int]:

@@ -17,6 +17,7 @@ from shelfcast.operators.clean_sales import sales_runs, spell_out
 from shelfcast.operators.joins import join_lookup, join_on_dates
 from shelfcast.operators.promo_calendar import explode_promos, rebuild_promo_calendar
 from shelfcast.plans import demand, planning
+from shelfcast.plans.forecasting import or_switched_on, read_past_examples
 from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage import scratch
@@ -134,6 +135,13 @@ def test_the_daily_run_makes_no_row_for_an_empty_day(large, small_chain, plans):
     assert not re.findall(r"Generate explode\(sequence\(0, empty_days", "\n".join(plans))
 
 
+def test_past_examples_are_shuffled_as_fortnights_and_never_as_days(large, small_chain, plans):
+    feeds = Feeds(large, small_chain)
+    plan = plan_of(read_past_examples(feeds, or_switched_on(feeds, None), DEFAULT_RUN_DATE))
+    assert plan.index("Generate posexplode(array(qty_0") < plan.index("Exchange")
+    assert not re.findall(r"Generate explode\(sequence\(0, empty_days", "\n".join([*plans, plan]))
+
+
 def test_clean_sales_store_no_plain_till_day_and_sort_once(large, sample_chain, monkeypatch):
     sizes, stored = [], scratch._stored
 
