@@ -22,9 +22,9 @@ from shelfcast.sources.feeds import Feeds
 FORECAST_DUE = time(15)
 
 
-def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what lies in the drop folders."""
-    return monitoring.file_manifest(Feeds(spark, data_dir).landing())
+def landing_manifest(spark: SparkSession, data_dir: str, *, stores: Sequence[int] | None = None) -> DataFrame:
+    """List what lies in the drop folders, or in some stores' folders of every feed."""
+    return monitoring.file_manifest(Feeds(spark, data_dir).landing(stores=stores))
 
 
 def forecast_freshness(

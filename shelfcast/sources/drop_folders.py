@@ -40,10 +40,11 @@ def list_drop_folder(
 
     scratch, levels, tops = scratch_folder(spark), [], sorted({f"{feed}/" for feed in feeds}) or [""]
     folders, n_folders = spark.range(1, numPartitions=1).select(F.explode(F.lit(tops)).alias("file_path")), len(tops)
+    is_feed_folder = F.col("file_path").rlike(r"\A[^/]+/\z")
     while n_folders:
         levels.append(f"{scratch}/{len(levels)}")
         level = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism)).mapInArrow(listed, _ENTRIES)
-        level.where(in_store_folders(stores)).write.parquet(levels[-1])
+        level.where(is_feed_folder | in_store_folders(stores)).write.parquet(levels[-1])
         folders = spark.read.schema(_ENTRIES).parquet(levels[-1]).where("is_folder").select("file_path")
         n_folders = folders.count()
     files = spark.read.schema(_ENTRIES).parquet(*levels).where("NOT is_folder")

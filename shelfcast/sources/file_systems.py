@@ -6,15 +6,22 @@ A *location* is a path with its scheme, written as Hadoop writes it: `s3a://buck
 from __future__ import annotations
 
 import io
+import math
+import os
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.storage.folder import Folder
 
+# What one task reads, and so what is read again if its executor is lost. Opening a file counts as `OPEN_BYTES`.
+TASK_BYTES = 256 << 20
+OPEN_BYTES = 1 << 20
+
 _LOCATION = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 # The options of PyArrow's S3 client, and the Hadoop settings that give Spark the same.
 _S3_SETTINGS = {
@@ -58,11 +65,17 @@ class FileAccess:
         options = {option: value for option, name in _S3_SETTINGS.items() if (value := settings.get(name))}
         return cls(dict(FILE_SYSTEMS), options)
 
-    def entries(self, folder: str) -> list[fs.FileInfo]:
-        """The files and folders directly in a folder; none if it is missing."""
+    def entries(self, folder: str) -> Iterator[fs.FileInfo]:
+        """The files and folders directly in a folder; none if it is missing.
+
+        A mounted folder of any size is streamed. PyArrow's other clients can only give a folder's entries at once.
+        """
         files, path = self._find(folder)
-        found = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+        if isinstance(files, fs.LocalFileSystem):
+            found = map(files.get_file_info, _mounted_paths(path))
+        else:
+            found = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return (entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory))
 
     def open(self, location: str) -> io.BufferedReader:
         files, path = self._find(location)
@@ -84,8 +97,22 @@ def locate(spark: SparkSession, path: str) -> str:
     return location.rstrip("/")
 
 
-def deal_out(work: DataFrame) -> DataFrame:
+def tasks_to_read(files: DataFrame) -> int:
+    """How many tasks it takes to read the listed files, by their `size_bytes`, if each reads `TASK_BYTES`."""
+    return math.ceil((files.agg(F.sum(F.col("size_bytes") + OPEN_BYTES)).first()[0] or 0) / TASK_BYTES)
+
+
+def deal_out(work: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Spread rows that each stand for a read over many tasks. By their own small size, Spark would pool them."""
     spark = work.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return work.repartition(tasks)
+    usual = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return work.repartition(max(usual, least_tasks))
+
+
+def _mounted_paths(folder: str) -> Iterator[str]:
+    try:
+        entries = os.scandir(folder)
+    except FileNotFoundError:
+        return
+    with entries:
+        yield from (entry.path for entry in entries)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.rows import stack
-from shelfcast.sources.file_systems import FileAccess, deal_out
+from shelfcast.sources.file_systems import FileAccess, deal_out, tasks_to_read
 
 RANGE_BYTES = 32 << 20
 # A task holds about this much of a range at a time. A single line is never cut.
@@ -35,11 +35,12 @@ def text_pieces(files: DataFrame) -> DataFrame:
     if "body" in files.columns:
         kinds.append(_held_pieces(files.where("body IS NOT NULL").drop("workbook", "location", "size_bytes")))
     if "location" in files.columns:
-        kinds.append(_stored_pieces(byte_ranges(files.drop("body", "workbook"))))
+        tasks = tasks_to_read(files)
+        kinds.append(_stored_pieces(byte_ranges(files.drop("body", "workbook"), tasks), tasks))
     return stack(*kinds)
 
 
-def byte_ranges(files: DataFrame) -> DataFrame:
+def byte_ranges(files: DataFrame, tasks: int = 1) -> DataFrame:
     """The listed files' ranges from `start` up to `end`, with the number of line `feeds_before` each.
 
     A file counts up to its listed size, so one that is still growing looks the same to every task and retry.
@@ -60,7 +61,7 @@ def byte_ranges(files: DataFrame) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(RANGE_BYTES)))
     earlier = Window.partitionBy("location").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        deal_out(files.where("size_bytes > 0").withColumn("start", starts))
+        deal_out(files.where("size_bytes > 0").withColumn("start", starts), tasks)
         .withColumn("end", F.least(F.col("start") + RANGE_BYTES, "size_bytes"))
         .withColumn("feeds", line_feeds(F.expr("IF(end < size_bytes, location, NULL)"), "start", "end"))
         .withColumn("feeds_before", F.coalesce(F.sum("feeds").over(earlier), F.lit(0)))
@@ -86,7 +87,7 @@ def pieces_of_range(
         lines_before += piece.count(b"\n")
 
 
-def _stored_pieces(ranges: DataFrame) -> DataFrame:
+def _stored_pieces(ranges: DataFrame, tasks: int) -> DataFrame:
     access, piece_bytes = FileAccess.of(ranges.sparkSession), PIECE_BYTES
     kept = ranges.drop(*_RANGE).schema
     schema, names = StructType([*kept, *StructType.fromDDL(_PIECE)]), kept.names
@@ -103,7 +104,7 @@ def _stored_pieces(ranges: DataFrame) -> DataFrame:
                 yield pa.record_batch([*batch.select(names).take(rows).columns, *added], names=schema.names)
 
     as_text = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("first_line", "text")}
-    return deal_out(ranges).mapInArrow(read, schema).withColumns(as_text)
+    return deal_out(ranges, tasks).mapInArrow(read, schema).withColumns(as_text)
 
 
 def _in_batches(pieces: Iterable[tuple], batch_bytes: int) -> Iterator[list[tuple]]:

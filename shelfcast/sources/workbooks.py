@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import canonical_format
 from shelfcast.functions.text import parse_store_id
-from shelfcast.sources.file_systems import FileAccess, deal_out
+from shelfcast.sources.file_systems import FileAccess, deal_out, tasks_to_read
 from shelfcast.sources.xlsx import read_columns
 
 ROWS_AT_ONCE = 10_000
@@ -36,7 +36,10 @@ def scan_workbooks(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         while held := list(islice(rows, ROWS_AT_ONCE)):
             yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*held)], names=columns)
 
-    sources = deal_out(files.select("location")) if "location" in files.columns else files.select("workbook").dropna()
+    if "location" in files.columns:
+        sources = deal_out(files.select("location"), tasks_to_read(files))
+    else:
+        sources = files.select("workbook").dropna()
     return sources.mapInArrow(decode, ", ".join(f"{column} string" for column in columns))
 
 

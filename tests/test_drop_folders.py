@@ -6,6 +6,7 @@ import io
 import os
 import subprocess
 import sys
+import tracemalloc
 import zipfile
 from datetime import datetime
 from functools import partial
@@ -116,6 +117,51 @@ def test_one_long_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
     assert loaded.agg(F.count("*"), F.count_if(F.expr("line_no = item_id"))).first() == (49_999, 49_999)
 
 
+def test_the_tasks_of_a_load_grow_in_number_with_its_bytes_and_not_in_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_text, "RANGE_BYTES", 500)
+    monkeypatch.setattr(file_systems, "TASK_BYTES", 4000)
+    monkeypatch.setattr(file_systems, "OPEN_BYTES", 0)
+    feeds = Feeds(spark, land(tmp_path, {f"check/{store}/a.csv": "123456789\n" * 4000 for store in (1, 2, 3)}))
+
+    for stores in ([1], [1, 2, 3]):
+        pieces = text_pieces(feeds.landing("check", stores=stores))
+        by_task = pieces.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")))
+        sizes = [size for _, size in by_task.collect()]
+        assert (len(sizes), sum(sizes)) == (10 * len(stores), 40_000 * len(stores))
+        assert max(sizes) <= 2 * 4000
+
+
+def test_a_crowded_mounted_folder_is_listed_without_being_held(spark, tmp_path):
+    land(tmp_path, {f"check/{count}/{number}.csv": "" for count in (50, 5000) for number in range(count)})
+    access = file_systems.FileAccess.of(spark)
+
+    def peak_of_listing(count: int) -> int:
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in access.entries(f"file:{tmp_path}/landing/check/{count}")) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    few, many = peak_of_listing(50), peak_of_listing(5000)
+    assert many < few + 10 * 5000
+    assert not list(access.entries(f"file:{tmp_path}/landing/missing"))
+
+
+def test_one_stores_manifest_covers_every_feed_in_a_folder_as_in_a_table(spark, chain, tmp_path, monkeypatch):
+    own = ["check/1/a.csv", "provider/1/insert/b.csv", "stock/01/c.csv"]
+    paths = [*own, "check/2/a.csv", "check/1.csv", "provider/2/insert/b.csv", "loose.csv"]
+    table = chain(landing_files=files(dict.fromkeys(paths, "x")))
+    folder = land(tmp_path, dict.fromkeys(paths, "x"))
+    for data in (table, folder):
+        assert values(reports.landing_manifest(spark, data, stores=[1]), "file_path") == own
+
+    store = object_store({f"chain/in/{path}": b"x" for path in paths}, tmp_path / "log")
+    monkeypatch.setitem(file_systems.FILE_SYSTEMS, "s3a", store)
+    assert values(list_drop_folder(spark, "s3a://chain/in", stores=[1]), "file_path") == own
+    assert not [request for request in requests_in(tmp_path / "log") if "/2" in request]
+
+
 def test_tasks_list_an_object_store_and_a_one_store_run_touches_no_other(spark, tmp_path, monkeypatch):
     paths = ["predictions/57/a.csv", "predictions/057/_b.csv", "predictions/571/a.csv", "stock/57/a.csv"]
     store = object_store({f"chain/in/{path}": FORECAST.encode() for path in paths}, tmp_path / "log")
