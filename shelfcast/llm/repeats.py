@@ -11,6 +11,7 @@ that a third of the corpus shares weighs no more on a shard than two keys for ea
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -84,7 +85,7 @@ def remove_repeats(
 
     schema = StructType([blocks.schema["others"], *StructType.fromDDL(_REMOVAL)])
     seen_elsewhere = _first_seen_elsewhere(blocks, exchange, level, window)
-    result = _with_answers(blocks, exchange, seen_elsewhere).applyInArrow(cut, schema)
+    result = _map_blocks(blocks, exchange, seen_elsewhere, cut, schema)
     added = schema.names[2:]
     kept = [name for name in docs.columns if name.lower() not in added]
     columns = [(F.col("text") if name == text else F.col("others")[name]).alias(name) for name in kept]
@@ -125,8 +126,26 @@ def _deal(docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[Da
     return blocks, Exchange.between(count)
 
 
-def _with_answers(blocks: DataFrame, exchange: Exchange, answers: DataFrame):
-    return exchange.grouped(blocks, "block").cogroup(exchange.grouped(answers, "block"))
+def _map_blocks(
+    blocks: DataFrame,
+    exchange: Exchange,
+    answers: DataFrame,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    fields: StructType | str,
+) -> DataFrame:
+    """Turn each block's rows and the answers that it got into rows of `fields`.
+
+    Spark takes its idle workers in turn, and each would keep the room that a block needed. So they hand it back:
+    Arrow's own pool holds that of the tables, and the system's that of the NumPy arrays.
+    """
+
+    def stepped(rows: pa.Table, answered: pa.Table) -> pa.Table:
+        result = step(rows, answered)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
+
+    return exchange.grouped(blocks, "block").cogroup(exchange.grouped(answers, "block")).applyInArrow(stepped, fields)
 
 
 def _read_block(rows: pa.Table) -> tuple[pa.Table, Words]:
@@ -156,7 +175,7 @@ def _extend(blocks: DataFrame, exchange: Exchange, level: _Level, length: int, k
         return exchange.messages(rows["block"][0], exchange.shard_of(hashes), keys=hashes.astype(key_type))
 
     question = which_repeat(key_type)
-    messages = _with_answers(blocks, exchange, level.answers).applyInArrow(ask, exchange.fields(question))
+    messages = _map_blocks(blocks, exchange, level.answers, ask, exchange.fields(question))
     return _Level(length, key_type, exchange.answers(messages, question))
 
 
@@ -175,7 +194,7 @@ def _first_seen_elsewhere(blocks: DataFrame, exchange: Exchange, level: _Level,
         return exchange.messages(rows["block"][0], shard[order], keys=keys[starts[order]], ids=ids[order])
 
     question = which_came_earlier()
-    messages = _with_answers(blocks, exchange, level.answers).applyInArrow(ask, exchange.fields(question))
+    messages = _map_blocks(blocks, exchange, level.answers, ask, exchange.fields(question))
     return exchange.answers(messages, question)
 
 
@@ -188,7 +207,7 @@ def _holders(blocks: DataFrame, exchange: Exchange, level: _Level) -> DataFrame:
         starts = _candidates(words, length, length, unpack(answers["keys"], key_type)[0])
         return rows.select(["doc_id"]).take(np.unique(words.text_of(starts)))
 
-    holders = _with_answers(blocks, exchange, level.answers).applyInArrow(find, "doc_id long")
+    holders = _map_blocks(blocks, exchange, level.answers, find, "doc_id long")
     return holders.withColumn("length", F.lit(length))
 
 
