@@ -1,11 +1,13 @@
 """A latent semantic space of passages: TF-IDF over hashed words, reduced by a distributed randomised SVD.
 
 The SVD follows Halko, Martinsson and Tropp, "Finding structure with randomness". The passage matrix A stays in
-Spark. Each pass sums A'(AQ) over its partitions, and only matrices of terms by rank leave the executors.
+Spark. Each pass sums A'(AQ) over its partitions, and only matrices of terms by rank leave the executors. Their Nyström
+form takes the singular vectors from the last pass itself, so a single scan of the corpus is enough.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from shelfcast.llm.arrays import pack, ranges, unpack
 from shelfcast.llm.tasks import map_texts, sum_over, text_pieces
 from shelfcast.llm.words import Words, plain_words
-from shelfcast.storage.scratch import working_tables
 
 PASSAGE_WORDS = 48
 STRIDE_WORDS = 32
@@ -25,6 +26,9 @@ TERM_BITS = 15
 BLANK = 1 << TERM_BITS
 _OVERSAMPLING = 8
 _ROWS_AT_ONCE = 512
+_ROWS_SUMMED_AT_ONCE = 2048
+# Every task of a pass sends a whole matrix of terms by rank, so it should have much more text than that.
+_TASK_PASSAGES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -79,23 +83,22 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - TERM_BITS)).astype(np.int32)
 
 
-def fit_latent_space(
-    corpus: DataFrame, targets: DataFrame, rank: int = 96, sample_passages: int = 20_000, seed: int = 0
-) -> LatentSpace:
+def fit_latent_space(corpus: DataFrame, targets: DataFrame, rank: int = 96, seed: int = 0) -> LatentSpace:
     """Fit a space in which to search `corpus` for `targets`. Both have a `text`.
 
-    Frequencies are counted over all passages of both. The SVD takes all passages of the targets and at most
-    `sample_passages` of the corpus, weighted so that the two sides count the same however they differ in size.
+    Frequencies and the SVD both take all passages of both. In the SVD they are weighted so that the two sides count
+    the same however they differ in size.
     """
-    counts = sum_over(corpus.select("text").union(targets.select("text")), _count_passages, (BLANK + 1,), np.int64)
+    sides = corpus.select("text"), targets.select("text")
+    side_counts = [sum_over(side, _count_passages, (BLANK + 1,), np.int64) for side in sides]
+    counts = sum(side_counts)
     idf = np.append(np.log((2 + counts[BLANK]) / (1 + counts[:BLANK])), 0).astype(np.float32)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53)
-    drawn = _passage_rows(corpus.where(draw < 2 * sample_passages / max(int(counts[BLANK]), 1)))
-    with working_tables(corpus.sparkSession) as store:
-        sample = drawn.distinct().orderBy(F.xxhash64("terms")).limit(sample_passages)
-        sides = store(sample), store(_passage_rows(targets))
-        first, second = (side.withColumn("weight", F.lit(1 / max(side.count(), 1))) for side in sides)
-        return LatentSpace(idf, idf[:, None] * right_singular_vectors(first.union(second), idf, rank, seed))
+    weights = [1 / max(int(own[BLANK]), 1) for own in side_counts]
+    first, second = (_passage_rows(side).withColumn("weight", F.lit(weight)) for side, weight in zip(sides, weights))
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(counts[BLANK] / (cores * _TASK_PASSAGES)), 1)
+    passages = first.coalesce(tasks).union(second.coalesce(tasks))
+    return LatentSpace(idf, idf[:, None] * right_singular_vectors(passages, idf, rank, seed))
 
 
 def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed: int, passes: int = 1) -> np.ndarray:
@@ -104,19 +107,36 @@ def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, seed
     def gram_times(basis: np.ndarray) -> np.ndarray:
         space = LatentSpace(idf, idf[:, None] * basis)
 
-        def add(total: np.ndarray, rows: pa.RecordBatch) -> None:
-            terms = unpack(rows["terms"], np.int32)[0].reshape(-1, PASSAGE_WORDS).astype(np.intp)
-            points = space.project(terms) * (rows["weight"].to_numpy() / space.lengths(terms))[:, None]
-            for sums, coordinates in zip(total, points.T):
-                sums += idf * np.bincount(terms.ravel(), coordinates.repeat(PASSAGE_WORDS), len(idf))
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            all_terms = unpack(batch["terms"], np.int32)[0].reshape(-1, PASSAGE_WORDS)
+            scales = (batch["weight"].to_numpy() / space.lengths(all_terms)).astype(np.float32)
+            for start in range(0, len(all_terms), _ROWS_SUMMED_AT_ONCE):
+                rows = slice(start, start + _ROWS_SUMMED_AT_ONCE)
+                _add_by_term(total, all_terms[rows], space.project(all_terms[rows]) * scales[rows, None])
 
-        return sum_over(passages, add, basis.T.shape, np.float32).T
+        return idf[:, None] * sum_over(passages, add, basis.shape, np.float32)
 
     basis = np.random.default_rng(seed).standard_normal((len(idf), rank + _OVERSAMPLING), np.float32)
-    for _ in range(passes):
+    for _ in range(passes - 1):
         basis = np.linalg.qr(gram_times(basis)).Q
-    _, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
-    return basis @ rotation[:, : -rank - 1 : -1].copy()
+    product = gram_times(basis)
+    strengths, axes = np.linalg.eigh(basis.T @ product)
+    # With fewer different passages than directions, the weakest ones hold only rounding errors.
+    real = strengths > max(strengths[-1], 0) * 1e-6
+    span, within = np.linalg.qr(product)
+    rotation = np.linalg.svd(within @ axes * real / np.sqrt(np.where(real, strengths, 1))).U
+    return span @ rotation[:, :rank].copy()
+
+
+def _add_by_term(total: np.ndarray, terms: np.ndarray, points: np.ndarray) -> None:
+    """Add each passage's point to the rows of its terms. Terms that equally many passages hold are summed together."""
+    holders = np.argsort(terms.ravel().astype(np.min_scalar_type(BLANK)), kind="stable") // PASSAGE_WORDS
+    counts = np.bincount(terms.ravel())[:BLANK]
+    starts, held = counts.cumsum() - counts, np.flatnonzero(counts)
+    held = held[np.argsort(counts[held])]
+    sizes, firsts = np.unique(counts[held], return_index=True)
+    for size, alike in zip(sizes, np.split(held, firsts[1:])):
+        total[alike] += points.take(holders[starts[alike] + np.arange(size)[:, None]], axis=0).sum(axis=0)
 
 
 def _count_passages(total: np.ndarray, rows: pa.RecordBatch) -> None:

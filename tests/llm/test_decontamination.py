@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import decontamination
 from shelfcast.llm.decontamination import common_subsequence_weight, drop_contaminated, find_leaks, flag_contaminated
-from shelfcast.llm.latent_space import PASSAGE_WORDS, right_singular_vectors
+from shelfcast.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space, right_singular_vectors
+from shelfcast.llm.words import plain_words
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, made_up_words
 
 
@@ -169,3 +171,13 @@ def test_the_distributed_decomposition_finds_the_leading_directions(spark):
     passages = spark.createDataFrame([(row.tobytes(), 1.0) for row in terms], "terms binary, weight double")
     found = right_singular_vectors(passages, idf, rank=5, seed=0)
     assert np.linalg.svd(exact @ found).S == pytest.approx(np.ones(5), abs=0.01)
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    source = random.Random(4)
+    rare = [" ".join(made_up_words(source, 20)) for _ in range(30)]
+    usual = spark.range(100_000).selectExpr("concat('page number ', id % 3) AS text")
+    corpus = usual.union(documents(spark, rare).select("text"))
+    space = fit_latent_space(corpus, documents(spark, ["page number 0", "page number 1"]))
+    held = np.linalg.norm(space.project(Passages.of(plain_words(pa.array(rare))).terms), axis=1)
+    assert held == pytest.approx(np.ones(30), abs=0.05)
