@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import decontamination
+from corpus_pipeline import drop_benchmark_leaks
+from shelfcast.llm import decontamination, latent_space
 from shelfcast.llm.decontamination import common_subsequence_weight, drop_contaminated, find_leaks, flag_contaminated
 from shelfcast.llm.latent_space import PASSAGE_WORDS, Passages, fit_latent_space, right_singular_vectors
 from shelfcast.llm.words import plain_words
@@ -181,3 +182,19 @@ def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
     space = fit_latent_space(corpus, documents(spark, ["page number 0", "page number 1"]))
     held = np.linalg.norm(space.project(Passages.of(plain_words(pa.array(rare))).terms), axis=1)
     assert held == pytest.approx(np.ones(30), abs=0.05)
+
+
+def test_the_pipeline_fits_its_space_on_all_passages(spark, tmp_path, monkeypatch):
+    fitted, decompose = [], latent_space.right_singular_vectors
+
+    def counting(passages, *arguments):
+        fitted.append(passages.count())
+        return decompose(passages, *arguments)
+
+    monkeypatch.setattr(latent_space, "right_singular_vectors", counting)
+    question = "which winding river carries melted glacier water past seven ruined castles"
+    spark.sql(f"SELECT 1L AS item_id, '{question}' AS text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    text = f"IF(id = 0, '{question}', concat('page ', id)) AS text"
+    docs = spark.range(25_000).selectExpr("id AS doc_id", text, "'en' AS lang", "'web' AS source", "0L AS n_chars")
+    assert drop_benchmark_leaks(spark, docs, str(tmp_path)).count() == 24_999
+    assert fitted == [25_001]
