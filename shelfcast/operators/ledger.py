@@ -22,6 +22,7 @@ from shelfcast.operators.rows import SERIES, stack
 from shelfcast.operators.sales import SALE_DAY, till_rows
 from shelfcast.operators.windows import series_window
 from shelfcast.settings import CHILD_ITEMS_SINCE
+from shelfcast.sizing import tasks_for
 from shelfcast.storage.scratch import checkpoint, with_measured_size
 
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
@@ -65,6 +66,12 @@ class Ledger:
             .selectExpr("span.*", "coalesce(sale_date, last_day) AS sale_date", "coalesce(qty, 0) AS qty", *self.facts)
         )
 
+    def spread(self) -> Ledger:
+        """Deal the series to as many tasks as all their observed days need, however few of those have a record."""
+        observed_days = self.spans.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()[0]
+        tasks = tasks_for(self.spans.sparkSession, observed_days)
+        return Ledger(self.days.repartition(tasks, *SERIES), self.spans.repartition(tasks, *SERIES))
+
 
 def roll_up_to_parent(sales: DataFrame, parents: DataFrame) -> DataFrame:
     """Book the till rows of child items to their parent, one hop only. `child_id` says which child it was."""
@@ -153,7 +160,7 @@ def spell_out_days(ledger: Ledger, empty_from: date | None = None) -> DataFrame:
     """
     by_date = series_window("sale_date")
     # A row brings the empty days after it, and a series' first row also those before it.
-    rows = ledger.observed().withColumns(
+    rows = ledger.spread().observed().withColumns(
         {
             "since": F.when(F.row_number().over(by_date) == 1, F.col("first_day")).otherwise(F.col("sale_date")),
             "until": F.coalesce(F.date_sub(F.lead("sale_date").over(by_date), 1), "last_day"),
