@@ -48,3 +48,9 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 def test_rolling_demand_is_spread_by_its_days_and_not_by_its_few_records(tight, idle_items):
     sizes = rows_per_task(JOBS["rolling_demand_history"](tight, idle_items))
     assert sum(sizes) == 60 * 179 and max(sizes) < sum(sizes) / 4
+
+
+def test_lost_sales_are_spread_by_the_days_that_they_roll_over(tight, idle_items):
+    sizes = rows_per_task(lost := JOBS["lost_sales"](tight, idle_items))
+    assert values(lost, "out_days", "lost_regular") == [(1, 1)] * 60
+    assert max(sizes) < 60 / 4
