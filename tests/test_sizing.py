@@ -54,3 +54,8 @@ def test_lost_sales_are_spread_by_the_days_that_they_roll_over(tight, idle_items
     sizes = rows_per_task(lost := JOBS["lost_sales"](tight, idle_items))
     assert values(lost, "out_days", "lost_regular") == [(1, 1)] * 60
     assert max(sizes) < 60 / 4
+
+
+def test_rolling_medians_are_spread_by_their_days(tight, idle_items):
+    sizes = rows_per_task(JOBS["rolling_median_demand"](tight, idle_items))
+    assert sum(sizes) == 60 * 179 and max(sizes) < sum(sizes) / 4
