@@ -59,3 +59,34 @@ def test_lost_sales_are_spread_by_the_days_that_they_roll_over(tight, idle_items
 def test_rolling_medians_are_spread_by_their_days(tight, idle_items):
     sizes = rows_per_task(JOBS["rolling_median_demand"](tight, idle_items))
     assert sum(sizes) == 60 * 179 and max(sizes) < sum(sizes) / 4
+
+
+def shuffled_rows(session, action) -> int:
+    """How many rows are written to shuffles while the action runs."""
+    context = session.sparkContext._jsc.sc()
+
+    def jobs() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        return set(session.sparkContext.statusTracker().getJobIdsForGroup())
+
+    earlier = jobs()
+    action()
+    tracker = session.sparkContext.statusTracker()
+    stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    known = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def test_the_feature_table_shuffles_no_empty_day_and_gives_crowded_days_their_facts(tight, chain):
+    listed = {"edition": "known", "store_id": 1, "first_seen": date(2021, 9, 5)}
+    data_dir = chain(
+        stores=ONE_STORE,
+        assortment=[{**listed, "item_id": item, "item_class": f"class {item}"} for item in range(1, 61)],
+        daily_sales=sales("2022-09-04", [1]) * 1000 + sales("2021-01-01", [2], item_id=2),
+        stock_levels=counts("2022-09-03", [4, 5]),
+        promo_calendar=promotion("2022-09-02", 3),
+    )
+    tables = []
+    moved = shuffled_rows(tight, lambda: tables.append(JOBS["forecast_feature_table"](tight, data_dir)))
+    assert_same_rows(tables[0], expected_rows(data_dir, "forecast_feature_table"))
+    assert 1000 < moved < 60 * 365 / 4
