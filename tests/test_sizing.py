@@ -90,3 +90,14 @@ def test_the_feature_table_shuffles_no_empty_day_and_gives_crowded_days_their_fa
     moved = shuffled_rows(tight, lambda: tables.append(JOBS["forecast_feature_table"](tight, data_dir)))
     assert_same_rows(tables[0], expected_rows(data_dir, "forecast_feature_table"))
     assert 1000 < moved < 60 * 365 / 4
+
+
+def test_training_examples_travel_to_their_shards_in_blocks(spark):
+    examples = spark.range(20_000).selectExpr(
+        "1L AS store_id",
+        "id DIV 200 AS item_id",
+        "DATE '2022-01-01' + int(id % 200) AS forecast_date",
+        *(f"id % 7 AS {name}" for name in (*MODEL_FEATURES, "qty")),
+    )
+    models = train_store_models(examples, Boosting(trees=2, depth=2, shard_rows=5000))
+    assert 0 < shuffled_rows(spark, models.collect) < 2000
