@@ -101,3 +101,27 @@ def test_training_examples_travel_to_their_shards_in_blocks(spark):
     )
     models = train_store_models(examples, Boosting(trees=2, depth=2, shard_rows=5000))
     assert 0 < shuffled_rows(spark, models.collect) < 2000
+
+
+def test_the_linear_model_equals_a_ridge_fit_without_a_copy_of_its_examples(spark, empty_chain, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda rows: pytest.fail("the examples were copied"))
+    levels = ("base", "week_level", "month_level", "promo_lift", "response")
+    day = "named_struct('step', n, 'discount', IF((id + n) % 3 = 0, n / 20, NULL), 'target', abs(sin(id * n)))"
+    outlooks = spark.range(200).selectExpr(
+        "1L AS store_id",
+        "id AS item_id",
+        "DATE '2022-01-01' AS origin",
+        f"transform(sequence(1, 14), n -> {day}) AS ahead",
+        *(f"abs(cos(id * {number + 1})) AS {name}" for number, name in enumerate(levels)),
+    )
+    stores = Feeds(spark, empty_chain).table("stores").unionByName(spark.sql("SELECT 1L AS store_id"), True)
+    weights = forecast.train_models(outlooks, stores, date(2022, 2, 1)).first().weights
+
+    days = forecast._days_ahead(outlooks, stores).toArrow()
+    rows = np.column_stack([np.ones(days.num_rows), *(days[name] for name in forecast.FEATURES)])
+    target, penalty = days["target"].to_numpy(), np.diag([0] + [forecast.RIDGE_PENALTY] * len(forecast.FEATURES))
+    expected = np.linalg.solve(rows.T @ rows + penalty, rows.T @ (target - rows[:, 1]))
+    expected[1] += 1
+    fitted = (rows @ expected).clip(0)
+    scale = (fitted @ target + forecast.CHAIN_PRIOR) / (fitted @ fitted + forecast.CHAIN_PRIOR)
+    assert list(weights) == pytest.approx(expected * scale, abs=1e-9)
