@@ -20,6 +20,9 @@ from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.workspace import Workspace
 
+# Each update that leaves the history where it lies adds a file per store. After so many, the files are merged.
+MAX_UNMERGED_UPDATES = 8
+
 
 class PromoInbox:
     """The promotion documents that wait for some stores, as they stood when the run began.
@@ -76,8 +79,12 @@ class ChainState:
     def apply_batch(self, batch: DataFrame, changed: Sequence[int], delivery: int | None = None) -> None:
         """Save the new calendar of the stores that a batch changes, in one step with the delivery's number."""
         is_as_delivered = not self._calendar.has_partitions(changed)
-        updated = upsert_promo_calendar(self.calendar(changed), batch, changed, has_repeats=is_as_delivered)
-        self._calendar.replace(updated, changed, position=delivery)
+        unmerged = self._calendar.note("unmerged_updates") or {}
+        placed = not is_as_delivered and all(unmerged.get(str(store), 0) < MAX_UNMERGED_UPDATES for store in changed)
+        unmerged = unmerged | {str(store): unmerged.get(str(store), 0) + 1 if placed else 0 for store in changed}
+        calendar = self.calendar(changed)
+        updated = upsert_promo_calendar(calendar, batch, changed, has_repeats=is_as_delivered, by_store=placed)
+        self._calendar.replace(updated, changed, placed, position=delivery, unmerged_updates=unmerged)
 
     def apply_inbox(self, inbox: PromoInbox) -> None:
         """Apply all that waits, without consuming it."""

@@ -125,3 +125,13 @@ def test_the_linear_model_equals_a_ridge_fit_without_a_copy_of_its_examples(spar
     fitted = (rows @ expected).clip(0)
     scale = (fitted @ target + forecast.CHAIN_PRIOR) / (fitted @ fitted + forecast.CHAIN_PRIOR)
     assert list(weights) == pytest.approx(expected * scale, abs=1e-9)
+
+
+def test_a_later_delivery_shuffles_the_history_only_to_merge_its_files(spark, chain, out_dir, monkeypatch):
+    monkeypatch.setattr(state, "MAX_UNMERGED_UPDATES", 2)
+    offer = document("2022-09-06", "2022-09-08", doc_id="late")
+    feeds = Feeds(spark, chain(promo_calendar=promotion("2017-01-01", 2000), promo_docs=[offer]))
+    kept = state.ChainState(feeds, Workspace(spark, out_dir))
+    moved = [shuffled_rows(spark, lambda: kept.apply_batch(feeds.table("promo_docs"), [1])) for _ in range(4)]
+    assert 0 < max(moved[1:3]) < 100
+    assert kept.calendar().count() == 2003 and len(kept.calendar([1]).inputFiles()) == 1
