@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast import sizing
 from shelfcast.session import empty_table
 from shelfcast.storage.saved_table import SavedTable
 
@@ -39,7 +41,24 @@ def fold_into(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if table.position is None or batch_id > table.position:
-            table.upsert(summarize(batch), key, combine, position=batch_id)
+            table.upsert(summarize(_in_bounded_tasks(batch)), key, combine, position=batch_id)
 
     catch_up(stream, progress_dir(table), merge_batch)
     return table.read() if table.exists() else summarize(empty_table(table.spark, stream.schema))
+
+
+def _in_bounded_tasks(batch: DataFrame) -> DataFrame:
+    """Give a large batch, such as a backlog, enough tasks that each aggregates a bounded number of rows.
+
+    A repartition by key would send all rows of a hot key to one task. So the aggregate's own shuffle is sized, in the
+    stream's own session, and the rows of overlong file splits are dealt out in runs, as they lie in their files.
+    """
+    session = batch.sparkSession
+    sizes = [size for _, size in batch.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = sizing.tasks_for(session, sum(sizes))
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    for name, value in {"initialPartitionNum": tasks, "minPartitionNum": tasks, "minPartitionSize": "1k"}.items():
+        session.conf.set(f"spark.sql.adaptive.coalescePartitions.{name}", value)
+    if max(sizes, default=0) <= 2 * sizing.TASK_ROWS:
+        return batch
+    return batch.repartition(tasks, F.shiftright(F.monotonically_increasing_id(), 10))

@@ -103,6 +103,20 @@ def test_training_examples_travel_to_their_shards_in_blocks(spark):
     assert 0 < shuffled_rows(spark, models.collect) < 2000
 
 
+def test_a_backlog_is_summed_by_many_tasks_and_leaves_the_callers_settings_alone(tight, chain, monkeypatch):
+    data_dir = chain(daily_sales=[row for item in range(60) for row in sales("2022-01-01", [1] * 200, item_id=item)])
+    sizes, upsert, settings = [], SavedTable.upsert, tight.conf.getAll
+
+    def recording(table, changes, *arguments, **notes):
+        sizes.extend(rows_per_task(changes))
+        upsert(table, changes, *arguments, **notes)
+
+    monkeypatch.setattr(SavedTable, "upsert", recording)
+    assert JOBS["stream_net_daily_sales"](tight, data_dir).count() == sum(sizes) == 12_000
+    assert max(sizes) < 2 * sizing.TASK_ROWS
+    assert tight.conf.getAll == settings
+
+
 def test_the_linear_model_equals_a_ridge_fit_without_a_copy_of_its_examples(spark, empty_chain, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda rows: pytest.fail("the examples were copied"))
     levels = ("base", "week_level", "month_level", "promo_lift", "response")
