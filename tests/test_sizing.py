@@ -149,3 +149,15 @@ def test_a_later_delivery_shuffles_the_history_only_to_merge_its_files(spark, ch
     moved = [shuffled_rows(spark, lambda: kept.apply_batch(feeds.table("promo_docs"), [1])) for _ in range(4)]
     assert 0 < max(moved[1:3]) < 100
     assert kept.calendar().count() == 2003 and len(kept.calendar([1]).inputFiles()) == 1
+
+
+def test_a_fortnight_is_shuffled_once_for_all_the_means_that_look_back_on_it(spark):
+    fortnights = spark.range(4000).selectExpr(
+        "1L AS store_id",
+        "id % 200 AS item_id",
+        "DATE '2021-01-04' + int(id DIV 200 * 14) AS start",
+        "DATE '2021-01-17' + int(id DIV 200 * 14) AS last_sale",
+        *(f"1D AS qty_{day}" for day in range(14)),
+    )
+    means = model_scoring._recent_means(fortnights.repartition(16).localCheckpoint())
+    assert 4000 <= shuffled_rows(spark, means.collect) < 5000
