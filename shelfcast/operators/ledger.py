@@ -2,7 +2,8 @@
 
 Planning reasons about every day of a series, and most of those saw no sale. The ledger holds only the days
 with a record, plus the span over which each series was observed. The feeds are stacked and aggregated rather
-than joined, so they meet in one shuffle by day and one by series. Empty days are generated after both, if at all.
+than joined, so they meet in one shuffle by series, which is sized by their rows. Most records are alone on their day,
+so only a crowded series is summed before it. Empty days are generated after the last shuffle, if at all.
 """
 
 from __future__ import annotations
@@ -18,14 +19,16 @@ from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
 from shelfcast.operators.joins import join_per_store
-from shelfcast.operators.rows import SERIES, stack
+from shelfcast.operators.rows import SERIES, item_first, stack
 from shelfcast.operators.sales import SALE_DAY, till_rows
 from shelfcast.operators.windows import series_window
 from shelfcast.settings import CHILD_ITEMS_SINCE
-from shelfcast.sizing import tasks_for
+from shelfcast.sizing import GroupSizes, tasks_for
 from shelfcast.storage.scratch import checkpoint, with_measured_size
 
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
+# A join sorts by its keys in the order in which its sides were placed.
+_PLACE = item_first(SERIES)
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,7 @@ class Ledger:
         """Deal the series to as many tasks as all their observed days need, however few of those have a record."""
         observed_days = self.spans.agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()[0]
         tasks = tasks_for(self.spans.sparkSession, observed_days)
-        return Ledger(self.days.repartition(tasks, *SERIES), self.spans.repartition(tasks, *SERIES))
+        return Ledger(self.days.repartition(tasks, *_PLACE), self.spans.repartition(tasks, *_PLACE))
 
 
 def roll_up_to_parent(sales: DataFrame, parents: DataFrame) -> DataFrame:
@@ -93,36 +96,45 @@ def day_ledger(
     - With `stock`, it has its last count as `stock_qty`.
     - `with_prices` adds `price_base`, the greatest at the till, where an item without one counts with 0.
     """
-    parents, sold = run_together(
+    parents, tallies = run_together(
         sales.sparkSession,
         lambda: with_measured_size(direct_parents(item_links)),
         lambda: with_measured_size(_sold_items(sales)),
     )
-    sold = roll_up_to_parent(sold.withColumn("channel", F.lit("till")), parents)
-    rolled = roll_up_to_parent(sales, parents)
+    tallies = roll_up_to_parent(tallies, parents)
+    sold, rolled = till_rows(tallies), roll_up_to_parent(sales, parents)
+    others = [feed.selectExpr(*SERIES, "1L AS records") for feed in (calendar, stock) if feed is not None]
+    sizes = GroupSizes.of(stack(tallies, *others), SERIES, "records")
+
     quantities = channel_quantities()
     price = F.expr("CASE WHEN channel = 'till' THEN coalesce(price_base, 0) END AS price_base")
     feeds = [rolled.withColumns(quantities).select(*SALE_DAY, *quantities, price)]
-    facts = {"qty": net_quantity(F.expr("coalesce(sum(till_qty), 0)"), F.sum("markdown_qty"), F.sum("online_qty"))}
+    working, facts = {name: F.sum(name) for name in quantities}, {}
     if with_prices:
         facts["price_base"] = F.max("price_base")
         feeds.append(_idle_item_prices(sold))
     if calendar is not None:
         feeds.append(calendar.selectExpr(*SERIES, "promo_date AS sale_date", "seq AS promo_seq", *_PROMO_FACTS))
         facts |= {name: F.min_by(name, "promo_seq") for name in _PROMO_FACTS}
+        working["promo_seq"] = F.min("promo_seq")
     if stock is not None:
         feeds.append(stock.selectExpr(*SERIES, "stock_date AS sale_date", "seq AS stock_seq", "stock_qty"))
         facts["stock_qty"] = F.max_by("stock_qty", "stock_seq")
-    days = stack(*feeds).groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in facts.items()))
-    return Ledger(days, _spans(sold, children_since))
+        working["stock_seq"] = F.max("stock_seq")
+
+    def per_day(records: DataFrame) -> DataFrame:
+        return records.groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in (working | facts).items()))
+
+    records = stack(*feeds)
+    days = per_day(sizes.thin(records, per_day).repartition(sizes.tasks, *_PLACE))
+    qty = net_quantity(F.expr("coalesce(till_qty, 0)"), F.col("markdown_qty"), F.col("online_qty"))
+    return Ledger(days.select(*SALE_DAY, qty.alias("qty"), *facts), _spans(sold, children_since))
 
 
 def _sold_items(sales: DataFrame) -> DataFrame:
-    """All that spans and prices need to know of an item's till rows, from one pass over them."""
-    return (
-        till_rows(sales)
-        .groupBy(*SERIES, F.expr("CASE WHEN price_base < 0 THEN sale_date END AS negative_day"))
-        .agg(F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
+    """All that spans, prices and the sizing of tasks need to know of an item's sales, from one pass over them."""
+    return sales.groupBy(*SERIES, "channel", F.expr("CASE WHEN price_base < 0 THEN sale_date END AS negative_day")).agg(
+        F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"), F.count("*").alias("records")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import sizing
 from shelfcast.jobs import JOBS
-from shelfcast.operators import forecast, model_scoring
+from shelfcast.operators import forecast, ledger, model_scoring
 from shelfcast.operators.tree_models import MODEL_FEATURES
 from shelfcast.operators.tree_training import Boosting, train_store_models
 from shelfcast.plans import state
@@ -161,3 +161,28 @@ def test_a_fortnight_is_shuffled_once_for_all_the_means_that_look_back_on_it(spa
     )
     means = model_scoring._recent_means(fortnights.repartition(16).localCheckpoint())
     assert 4000 <= shuffled_rows(spark, means.collect) < 5000
+
+
+def ledger_days(session, data_dir: str, **options) -> DataFrame:
+    tables = map(Feeds(session, data_dir).table, ("daily_sales", "item_links", "promo_calendar", "stock_levels"))
+    return ledger.day_ledger(*tables, **options).days
+
+
+@pytest.mark.parametrize("items", [200, 600])
+def test_the_days_that_one_task_sums_do_not_grow_with_the_feeds(tight, chain, items):
+    sold = [row for item in range(items) for row in sales("2022-01-01", [1] * 10, item_id=item)]
+    counted = [row for item in range(items) for row in counts("2022-02-01", [1] * 10, item)]
+    sizes = rows_per_task(ledger_days(tight, chain(daily_sales=sold, stock_levels=counted)))
+    assert sum(sizes) == 20 * items and max(sizes) < 2 * sizing.TASK_ROWS
+
+
+def test_a_crowded_series_is_summed_before_it_meets_in_one_task(tight, chain):
+    data_dir = chain(
+        daily_sales=sales("2022-09-01", [1, 2]) * 2000 + sales("2022-09-01", [7], item_id=2),
+        promo_calendar=promotion("2022-09-01", 1) + promotion("2022-09-01", 1, promo_type=9) * 2000,
+        stock_levels=counts("2022-09-02", [3]) * 2000 + counts("2022-09-02", [4]),
+    )
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    days = ledger_days(tight, data_dir)
+    assert 0 < shuffled_rows(tight, days.collect) < 100
+    assert values(days, "qty", "promo_type", "stock_qty") == [(7, None, None), (2000, 5, None), (4000, None, 4)]
