@@ -29,6 +29,8 @@ from shelfcast.storage.scratch import checkpoint, with_measured_size
 _PROMO_FACTS = ("promo_type", "promo_day", "price_before", "price_promo")
 # A join sorts by its keys in the order in which its sides were placed.
 _PLACE = item_first(SERIES)
+# The filter of promoted days has at most this many words of 64 days, which bounds its broadcast.
+_FILTER_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,14 @@ def day_ledger(
     stock: DataFrame | None = None,
     with_prices: bool = False,
     children_since: date = CHILD_ITEMS_SINCE,
+    regular_from: date | None = None,
 ) -> Ledger:
     """The ledger of the given feeds. A day's `qty` is its till sales less markdowns plus online sales.
 
     - With `calendar`, a day has the type, day number and prices of its first calendar row.
     - With `stock`, it has its last count as `stock_qty`.
     - `with_prices` adds `price_base`, the greatest at the till, where an item without one counts with 0.
+    - `regular_from` says that earlier days are only needed if `calendar` has them. Others may then be left out.
     """
     parents, tallies = run_together(
         sales.sparkSession,
@@ -126,11 +130,31 @@ def day_ledger(
         return records.groupBy(*SALE_DAY).agg(*(value.alias(name) for name, value in (working | facts).items()))
 
     records = stack(*feeds)
+    if calendar is not None and regular_from is not None:
+        records = _recent_or_promoted(records, calendar, regular_from)
     days = per_day(sizes.thin(records, per_day).repartition(sizes.tasks, *_PLACE))
     qty = net_quantity(F.expr("coalesce(till_qty, 0)"), F.col("markdown_qty"), F.col("online_qty"))
     return Ledger(days.select(*SALE_DAY, qty.alias("qty"), *facts), _spans(sold, children_since))
 
 
+def _recent_or_promoted(records: DataFrame, calendar: DataFrame, recent_from: date) -> DataFrame:
+    """Drop, without a shuffle, the earlier records of days on which no store promoted their item.
+
+    Each item and day has a bit in a hashed filter. Where items share a word of it, it only drops fewer records.
+    """
+
+    def word_and_bit(day: str) -> tuple[Column, Column]:
+        word = F.expr(f"pmod(xxhash64(bigint(item_id), shiftright(unix_date({day}), 6)), {_FILTER_WORDS})")
+        return word, F.expr(f"shiftleft(1L, unix_date({day}) & 63)")
+
+    word, bit = word_and_bit("promo_date")
+    promoted = calendar.where(F.col("promo_date") < recent_from).groupBy(word.alias("word"))
+    words = F.broadcast(promoted.agg(F.bit_or(bit).alias("bits")))
+    word, bit = word_and_bit("sale_date")
+    is_needed = (F.col("sale_date") >= recent_from) | (F.col("bits").bitwiseAND(bit) != 0)
+    return records.withColumn("word", word).join(words, "word", "left").where(is_needed).drop("word", "bits")
+
+
 def _sold_items(sales: DataFrame) -> DataFrame:
     """All that spans, prices and the sizing of tasks need to know of an item's sales, from one pass over them."""
     return sales.groupBy(*SERIES, "channel", F.expr("CASE WHEN price_base < 0 THEN sale_date END AS negative_day")).agg(

@@ -24,14 +24,19 @@ def read_ledger(
     *,
     with_stock: bool = False,
     with_prices: bool = False,
+    kept_on: date | None = None,
 ) -> ledger.Ledger:
-    """The day ledger with the calendar of `state`, or else with the delivered one."""
+    """The day ledger with the calendar of `state`, or else with the delivered one.
+
+    With `kept_on`, it need only hold the calendar's days and those that are recent on that run date.
+    """
     return ledger.day_ledger(
         feeds.table("daily_sales", stores),
         feeds.table("item_links"),
         feeds.table("promo_calendar", stores) if state is None else state.calendar(stores),
         feeds.table("stock_levels", stores) if with_stock else None,
         with_prices,
+        regular_from=None if kept_on is None else demand.first_recent_day(kept_on),
     )
 
 
@@ -76,17 +81,17 @@ def baseline_by_format(
 
 def rolling_demand_history(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Show, day by day, how each series' regular and promotional demand arrived at its baseline."""
-    return demand.rolling_demand(demand.kept_days(read_ledger(Feeds(spark, data_dir)), run_date))
+    return demand.rolling_demand(demand.kept_days(read_ledger(Feeds(spark, data_dir), kept_on=run_date), run_date))
 
 
 def rolling_median_demand(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Set the rolling median of regular demand beside the mean, which bulk purchases pull up."""
-    return demand.rolling_median(demand.kept_days(read_ledger(Feeds(spark, data_dir)), run_date))
+    return demand.rolling_median(demand.kept_days(read_ledger(Feeds(spark, data_dir), kept_on=run_date), run_date))
 
 
 def lost_sales(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Estimate the units that empty shelves cost each series, off and on promotion."""
-    return demand.lost_sales(read_ledger(Feeds(spark, data_dir), with_stock=True), run_date)
+    return demand.lost_sales(read_ledger(Feeds(spark, data_dir), with_stock=True, kept_on=run_date), run_date)
 
 
 def priced_promo_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -186,3 +186,18 @@ def test_a_crowded_series_is_summed_before_it_meets_in_one_task(tight, chain):
     days = ledger_days(tight, data_dir)
     assert 0 < shuffled_rows(tight, days.collect) < 100
     assert values(days, "qty", "promo_type", "stock_qty") == [(7, None, None), (2000, 5, None), (4000, None, 4)]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_rolling_medians_shuffle_few_old_days_and_keep_those_in_the_calendar(spark, chain, monkeypatch, words):
+    monkeypatch.setattr(ledger, "_FILTER_WORDS", words)
+    history = [row for item in range(1, 11) for row in sales("2021-01-01", range(400), item_id=item)]
+    data_dir = chain(
+        daily_sales=history + sales("2022-03-12", [1]),
+        promo_calendar=promotion("2021-02-20", 3, promo_type=0),
+        item_links=[{"entity_id": 2, "item_id": 1, "link_kind": "parent"}],
+    )
+    tables = []
+    moved = shuffled_rows(spark, lambda: tables.append(JOBS["rolling_median_demand"](spark, data_dir).toArrow()))
+    assert_same_rows(tables[0], expected_rows(data_dir, "rolling_median_demand"))
+    assert 0 < moved < len(history) / 4
