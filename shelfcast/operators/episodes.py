@@ -42,13 +42,18 @@ def priced_promo_days(ledger: Ledger, run_date: date) -> DataFrame:
     """
     is_needed = bears_on_episodes(run_date) & F.expr("item_id > 0 AND (promo_day IS NOT NULL OR price_base != 0)")
     before, promo = F.col("price_before"), F.col("price_promo")
-    return (
-        assign_episodes(ledger.where(is_needed).with_spans(), "sale_date")
-        .where(F.expr("sale_date BETWEEN first_day AND last_day") & is_kept_day(run_date))
-        .withColumn("price_base", F.expr("CASE WHEN promo_day IS NULL THEN price_base END"))
+    promoted = (
+        ledger.where(is_needed)
+        .with_spans()
+        .withColumn("is_kept", F.expr("sale_date BETWEEN first_day AND last_day") & is_kept_day(run_date))
+        .withColumn("price_base", F.expr("CASE WHEN is_kept AND promo_day IS NULL THEN price_base END"))
         .withColumn("price_base", fill_forward_backward("price_base", series_window("sale_date")))
         .where("promo_day IS NOT NULL")
         .withColumn("price_before", repair_regular_price(before, promo, F.col("price_base")))
+    )
+    return (
+        assign_episodes(promoted, "sale_date")
+        .where("is_kept")
         .select(
             *SALE_DAY,
             "episode_no",

@@ -8,9 +8,12 @@ so only a crowded series is summed before it. Empty days are generated after the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from shelfcast.functions.dates import date_spine
 from shelfcast.functions.quantities import channel_quantities, net_quantity
 from shelfcast.operators.item_links import direct_parents
 from shelfcast.operators.joins import join_per_store
-from shelfcast.operators.rows import SERIES, item_first, stack
+from shelfcast.operators.rows import SERIES, item_first, series_day_key, stack
 from shelfcast.operators.sales import SALE_DAY, till_rows
 from shelfcast.operators.windows import series_window
 from shelfcast.settings import CHILD_ITEMS_SINCE
@@ -57,6 +60,18 @@ class Ledger:
         """Work the days out now, for a job that reads them more than once."""
         return replace(self, days=checkpoint(self.days))
 
+    @contextmanager
+    def held(self) -> Iterator[Ledger]:
+        """Like `computed`, but until the block ends the days stay placed and sorted, so no reader shuffles them."""
+        # The cheap sort leaves the exact one only runs to merge. The filter keeps Catalyst from dropping it.
+        runs = self.days.sortWithinPartitions(series_day_key("sale_date")).where(F.spark_partition_id() >= 0)
+        days = runs.sortWithinPartitions(*_PLACE, "sale_date").persist(StorageLevel.DISK_ONLY)
+        try:
+            days.count()
+            yield replace(self, days=days)
+        finally:
+            days.unpersist()
+
     def with_spans(self) -> DataFrame:
         """All recorded days of the sold series, each with its span."""
         return self.days.join(self.spans, list(SERIES))

@@ -59,13 +59,13 @@ def measure_stores(
     feeds: Feeds, workspace: Workspace, state: ChainState, run_date: date, stores: Sequence[int] | None
 ) -> None:
     """Save the listed stores' baselines and episodes, both from one pass over their feeds."""
-    ledger = read_ledger(feeds, stores, state, with_stock=True, with_prices=True).where(bears_on_episodes(run_date))
-    days = ledger.computed()
-    run_together(
-        workspace.spark,
-        lambda: workspace.store_table("baseline_demand").replace(baseline_demand(days, run_date), stores),
-        lambda: workspace.store_table("promo_episodes").replace(promo_episodes(days, run_date), stores),
-    )
+    ledger = read_ledger(feeds, stores, state, with_stock=True, with_prices=True, kept_on=run_date)
+    with ledger.where(bears_on_episodes(run_date)).held() as days:
+        run_together(
+            workspace.spark,
+            lambda: workspace.store_table("baseline_demand").replace(baseline_demand(days, run_date), stores),
+            lambda: workspace.store_table("promo_episodes").replace(promo_episodes(days, run_date), stores),
+        )
 
 
 def plan_chain(feeds: Feeds, workspace: Workspace) -> None:

@@ -14,12 +14,14 @@ from shelfcast.jobs import JOBS
 from shelfcast.operators import forecast, ledger, model_scoring
 from shelfcast.operators.tree_models import MODEL_FEATURES
 from shelfcast.operators.tree_training import Boosting, train_store_models
-from shelfcast.plans import state
+from shelfcast.plans import state, weekly
+from shelfcast.plans.loads import LoadedFeeds
+from shelfcast.settings import DEFAULT_RUN_DATE
 from shelfcast.sources.feeds import Feeds
 from shelfcast.storage.saved_table import SavedTable
 from shelfcast.storage.workspace import Workspace
 from tests.comparison import assert_same_rows, expected_rows, values
-from tests.tables import counts, document, promotion, sales
+from tests.tables import counts, document, files, promotion, sales
 
 ONE_STORE = [{"store_id": 1, "forecast_on": True, "planning_pos": 1}]
 
@@ -201,3 +203,27 @@ def test_rolling_medians_shuffle_few_old_days_and_keep_those_in_the_calendar(spa
     moved = shuffled_rows(spark, lambda: tables.append(JOBS["rolling_median_demand"](spark, data_dir).toArrow()))
     assert_same_rows(tables[0], expected_rows(data_dir, "rolling_median_demand"))
     assert 0 < moved < len(history) / 4
+
+
+def test_baselines_and_episodes_share_one_shuffle_of_the_records(tight, chain, out_dir):
+    sold = [row for item in range(1, 41) for row in sales("2022-05-01", [1] * 100, item_id=item)]
+    data_dir = chain(daily_sales=sold, promo_calendar=promotion("2022-06-01", 5))
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    feeds = LoadedFeeds(tight, data_dir, out_dir)
+    saved, kept = feeds.workspace, state.ChainState(feeds, feeds.workspace)
+    moved = shuffled_rows(tight, lambda: weekly.measure_stores(feeds, saved, kept, DEFAULT_RUN_DATE, None))
+    for name in ("baseline_demand", "promo_episodes"):
+        assert_same_rows(saved.store_table(name).read(), expected_rows(data_dir, name))
+    assert len(sold) <= moved < 1.5 * len(sold)
+
+
+def test_stock_counts_are_merged_in_one_shuffle_and_still_ordered_by_a_bigint(spark, chain, out_dir):
+    counted = [row for item in range(1, 21) for row in counts("2022-01-01", [1] * 200, item)]
+    # The file is made up for the test.
+    landing = files({"stock/1/a.csv": "DateEnd,Item,StockQuantity\n2022-01-01,1,5\n2022-01-01,1,9"})
+    feeds = LoadedFeeds(spark, chain(stock_levels=counted + counts("2022-01-02", [2]), landing_files=landing), out_dir)
+    assert len(counted) <= shuffled_rows(spark, lambda: feeds.merge_readings("stock_levels")) < 1.5 * len(counted)
+    merged = feeds.merge_readings("stock_levels").groupBy("stock_qty").count()
+    assert values(merged, "stock_qty", "count") == [(1, len(counted) - 2), (2, 1), (9, 1)]
+    stock = feeds.table("stock_levels")
+    assert dict(stock.dtypes)["seq"] == "bigint" and stock.agg(F.max_by("stock_qty", "seq")).first()[0] == 9
