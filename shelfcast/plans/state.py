@@ -80,9 +80,9 @@ class ChainState:
         """Save the new calendar of the stores that a batch changes, in one step with the delivery's number."""
         is_as_delivered = not self._calendar.has_partitions(changed)
         unmerged = self._calendar.note("unmerged_updates") or {}
-        placed = not is_as_delivered and all(unmerged.get(str(store), 0) < MAX_UNMERGED_UPDATES for store in changed)
-        unmerged = unmerged | {str(store): unmerged.get(str(store), 0) + 1 if placed else 0 for store in changed}
-        calendar = self.calendar(changed)
+        in_place = not is_as_delivered and all(unmerged.get(str(store), 0) < MAX_UNMERGED_UPDATES for store in changed)
+        unmerged = unmerged | {str(store): unmerged.get(str(store), 0) + 1 if in_place else 0 for store in changed}
+        calendar, placed = self.calendar(changed), is_as_delivered or in_place
         updated = upsert_promo_calendar(calendar, batch, changed, has_repeats=is_as_delivered, by_store=placed)
         self._calendar.replace(updated, changed, placed, position=delivery, unmerged_updates=unmerged)
 

@@ -227,3 +227,12 @@ def test_stock_counts_are_merged_in_one_shuffle_and_still_ordered_by_a_bigint(sp
     assert values(merged, "stock_qty", "count") == [(1, len(counted) - 2), (2, 1), (9, 1)]
     stock = feeds.table("stock_levels")
     assert dict(stock.dtypes)["seq"] == "bigint" and stock.agg(F.max_by("stock_qty", "seq")).first()[0] == 9
+
+
+def test_a_delivered_calendar_loses_its_repeats_and_is_saved_in_one_shuffle(spark, chain, out_dir):
+    stored = promotion("2017-01-01", 2000) + promotion("2017-01-01", 2, doc_id="resent")
+    feeds = Feeds(spark, chain(promo_calendar=stored, promo_docs=[document("2017-01-02", "2017-01-04", doc_id="late")]))
+    kept = state.ChainState(feeds, Workspace(spark, out_dir))
+    assert 2000 <= shuffled_rows(spark, lambda: kept.apply_batch(feeds.table("promo_docs"), [1])) < 3000
+    days = kept.calendar().groupBy("doc_id").count()
+    assert values(days, "doc_id", "count") == [("A", 1996), ("late", 3), ("resent", 1)]
