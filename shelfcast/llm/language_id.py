@@ -7,7 +7,7 @@ centroid with the highest cosine, and is rejected when it lies much farther from
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import bounds_of, mix, owners_of, pack, slices_by_weight, sums_between, tally, unpack
 from shelfcast.llm.near_duplicates import shingle_sets
-from shelfcast.llm.tasks import annotate, map_texts, sum_over, text_column, text_pieces, unused_name, with_fields
+from shelfcast.llm.tasks import (
+    annotate,
+    map_texts,
+    narrow_to,
+    sum_over,
+    text_column,
+    text_pieces,
+    unused_name,
+    with_fields,
+)
 from shelfcast.llm.words import fold
-from shelfcast.storage.scratch import with_measured_size
+from shelfcast.storage.scratch import with_measured_size, working_tables
 
 UNDETERMINED = "und"
 FEATURE_BITS = 15
@@ -30,6 +39,10 @@ CENTROIDS_AT_ONCE = 1024
 # Texts are taken for copies if they share the least of their five-word shingles under one of this many hashes.
 _COPY_KEYS = 4
 _K_MEANS_STEPS = 10
+# The further steps of k-means over all texts, each of which is a pass over them.
+_FULL_STEPS = 2
+# Weights are summed as whole multiples of one in so many, so that no sum depends on how the texts are partitioned.
+_WEIGHT_UNITS = 1 << 24
 # A cluster below this share of an even split is more likely mislabelled rows than a variety of the language.
 _LEAST_CLUSTER_SHARE = 0.25
 _DRAWS = 1 << 53
@@ -65,10 +78,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows that have a language and a letter. Without any, the model knows no language.
 
-    Document frequencies are counted over all of them. Each language's centroids are fitted, in a task of its own,
-    to at most `sample_docs` of its distinct texts, chosen by their hash. Its usual cosines are then measured on all
-    its texts, with each group of exact or near copies counted once. There may be any number of languages; the
-    model takes 128 kB for each centroid.
+    Document frequencies are counted over all of them. Each language's centroids are the means of all its distinct
+    texts, clustered by distributed steps of k-means. Only the starting points of those steps come from at most
+    `sample_docs` texts, chosen by their hash. Its usual cosines are then measured on all its texts, with each group
+    of exact or near copies counted once. There may be any number of languages; the model takes 128 kB a centroid.
     """
     known = docs.select(F.col(lang).alias("lang"), text_column(text).alias("text"))
     known = known.where(F.col("lang").isNotNull() & has_letter("text"))
@@ -98,8 +111,12 @@ def fit_language_model(
     )
     means = {name: np.frombuffer(values, np.float32).reshape(-1, FEATURES) for name, values in fitted.collect()}
     usual, names = {}, sorted(means)
-    for block in _blocks([means[name] for name in names]):
-        usual |= _usual_cosines(known.select("lang", "text"), idf, {name: means[name] for name in names[block]})
+    with working_tables(docs.sparkSession) as store:
+        counted = _counted_once(known.select("lang", "text"), store)
+        for block in _blocks([means[name] for name in names]):
+            for _ in range(_FULL_STEPS):
+                means |= _cluster_means(counted, idf, {name: means[name] for name in names[block]})
+            usual |= _usual_cosines(known.select("lang", "text"), idf, {name: means[name] for name in names[block]})
     return LanguageModel(idf, [LanguageProfile(name, means[name], *usual[name]) for name in names])
 
 
@@ -208,6 +225,34 @@ def _spherical_k_means(vectors: _Vectors, clusters: int) -> np.ndarray:
     return centroids
 
 
+def _counted_once(known: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows whose `times` add up to 1 for each distinct text of a language. Only likely copies are shuffled."""
+    keyed = known.withColumn("key", F.xxhash64("lang", "text"))
+    repeated = store(keyed.groupBy("key").count().where("count > 1"))
+    copies = narrow_to(keyed, repeated, "key").groupBy("lang", "text").count().where("count > 1")
+    return known.withColumn("times", F.lit(1)).union(store(copies.selectExpr("lang", "text", "1 - count AS times")))
+
+
+def _cluster_means(counted: DataFrame, idf: np.ndarray, centroids: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """One step of k-means over all texts: each joins its language's nearest centroid, which moves to their mean."""
+    bounds = bounds_of(np.array(list(map(len, centroids.values()))))
+    places = dict(zip(centroids, map(slice, bounds[:-1], bounds[1:])))
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for name in batch["lang"].unique().to_pylist():
+            rows, sums = batch.filter(pc.equal(batch["lang"], name)), total[places[name]].reshape(-1)
+            for piece in text_pieces(rows["text"]):
+                vectors = _Vectors.of(rows["text"][piece], idf)
+                nearest, sizes = vectors.cosines(centroids[name]).argmax(axis=0), np.diff(vectors.bounds)
+                units = np.rint(vectors.weights * _WEIGHT_UNITS).astype(np.int64)
+                times = rows["times"][piece].to_numpy().repeat(sizes)
+                np.add.at(sums, (nearest * FEATURES).repeat(sizes) + vectors.features, units * times)
+
+    total = sum_over(counted.where(F.col("lang").isin(*centroids)), add, (bounds[-1], FEATURES), np.int64)
+    sums = {name: total[place][total[place].any(axis=1)] for name, place in places.items()}
+    return {name: (own / np.linalg.norm(own, axis=1, keepdims=True)).astype(np.float32) for name, own in sums.items()}
+
+
 def _usual_cosines(
     known: DataFrame, idf: np.ndarray, centroids: dict[str, np.ndarray]
 ) -> dict[str, tuple[list[float], list[float]]]:

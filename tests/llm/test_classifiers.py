@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import language_id
@@ -35,6 +36,16 @@ def test_a_language_with_two_scripts_is_known_in_both_and_an_unknown_one_is_reje
     assert found[62:] == [("und", True, 0)] * 3
 
 
+def test_centroids_are_the_means_of_all_distinct_texts_however_few_start_them(spark):
+    source = random.Random(9)
+    texts = [" ".join(made_up_words(source, 30, letters)) for letters in ["abcd", "efgh", "ijkl"] * 20]
+    known = spark.createDataFrame([("plain", text) for text in texts + texts[:2] * 40], "lang string, text string")
+    model = fit_language_model(known.coalesce(3), centroids=1, sample_docs=10)
+    vectors = language_id._Vectors.of(pa.array(texts), model.idf)
+    total = np.bincount(vectors.features, vectors.weights, language_id.FEATURES)
+    np.testing.assert_allclose(model.profiles[0].centroids, [total / np.linalg.norm(total)], atol=1e-6)
+
+
 def test_usual_cosines_come_from_all_texts_and_count_near_copies_once(spark):
     source = random.Random(8)
     ordinary = [made_up_words(source, length) for length in [110] * 40 + [3, 28, 900]]
